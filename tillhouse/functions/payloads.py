@@ -49,7 +49,7 @@ def _gunzip_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 def unpacked(payload: str) -> Column:
     """The content of a gzip or plain payload; null if it is damaged gzip. Plain payloads never leave the JVM."""
-    gunzip = F.arrow_udf(_gunzip_batches, BinaryType(), F.ArrowUDFType.SCALAR_ITER)
+    gunzip = F.arrow_udf(_gunzip_batches, BinaryType())
     return F.coalesce(
         F.expr(f"IF({is_gzip(payload)}, NULL, {payload})"), gunzip(F.expr(f"IF({is_gzip(payload)}, {payload}, NULL)"))
     )

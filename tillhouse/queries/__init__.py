@@ -7,3 +7,21 @@ Queries that depend on the time take it as `run_at`.
 Where SQL can state a result, a DuckDB statement named `<QUERY>_SQL` stands next to the query, and the tests compare
 the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query of this package by name."""
+    modules = (importlib.import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ != f"{__name__}.common" and not name.startswith("_")
+    }

@@ -67,7 +67,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
         return list_entries
 
-    @F.arrow_udf(BinaryType(), F.ArrowUDFType.SCALAR_ITER)
+    @F.arrow_udf(BinaryType())
     def fetch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         files, root = open_folder(folder)
         for keys in batches:
