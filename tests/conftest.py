@@ -57,3 +57,21 @@ def empty_warehouse(spark, tmp_path) -> Warehouse:
 def warehouse(spark, inputs, tmp_path) -> Warehouse:
     """A warehouse that starts from the odd tables."""
     return set_up(adopt(Warehouse(spark, str(tmp_path / "warehouse")), inputs, *EXPORTED_TABLES, JOB_LOG))
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for the length of a test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

@@ -94,15 +94,13 @@ def _comparable(name: str, value):
     return value
 
 
-def _sort_key(row: tuple) -> list:
-    exact_first = sorted(row, key=lambda value: isinstance(value, float))
-    return [(0, "") if v is None else (1, v) if isinstance(v, float) else (2, str(type(v)), v) for v in exact_first]
+def _sorted_rows(rows: list[dict], exact: list[str], inexact: list[str]) -> list[tuple[tuple, tuple]]:
+    split = [(tuple(_comparable(n, row[n]) for n in exact), tuple(row[n] for n in inexact)) for row in rows]
+    return sorted(split, key=lambda parts: [(value is not None, value) for part in parts for value in part])
 
 
-def _same(left, right) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
-    return left == right
+def _close(left: float | None, right: float | None) -> bool:
+    return left == right or (None not in (left, right) and math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9))
 
 
 def assert_same_rows(actual, expected, ignore: Iterable[str] = ()) -> None:
@@ -110,9 +108,8 @@ def assert_same_rows(actual, expected, ignore: Iterable[str] = ()) -> None:
     actual, expected = rows_of(actual), rows_of(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     columns = [name for name in (actual[0] if actual else ()) if name not in ignore]
-    got, wanted = (
-        sorted((tuple(_comparable(name, row[name]) for name in columns) for row in rows), key=_sort_key)
-        for rows in (actual, expected)
-    )
-    for left, right in zip(got, wanted):
-        assert all(map(_same, left, right)), f"{columns}\n     got {left}\nexpected {right}"
+    inexact = [name for name in columns if any(isinstance(row[name], float) for row in actual)]
+    exact = [name for name in columns if name not in inexact]
+    for got, wanted in zip(_sorted_rows(actual, exact, inexact), _sorted_rows(expected, exact, inexact)):
+        same = got[0] == wanted[0] and all(map(_close, got[1], wanted[1]))
+        assert same, f"{exact + inexact}\n     got {got}\nexpected {wanted}"

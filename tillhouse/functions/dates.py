@@ -6,10 +6,14 @@ def utc_date(moment: str) -> str:
     return f"date_from_unix_date(int(floor(unix_seconds({moment}) / 86400)))"
 
 
+def utc_text(moment: str) -> str:
+    """A timestamp as ISO text in UTC. `date_format` would pass it through the session's zone and its clock changes."""
+    return f"string(TIMESTAMP_NTZ '1970-01-01' + unix_micros({moment}) * INTERVAL 1 MICROSECOND)"
+
+
 def utc_minute(moment: str) -> str:
     """A timestamp as 'yyyy-MM-dd HH:mm' in UTC."""
-    wall_clock = f"TIMESTAMP_NTZ '1970-01-01' + unix_seconds({moment}) * INTERVAL 1 SECOND"
-    return f"date_format({wall_clock}, 'yyyy-MM-dd HH:mm')"
+    return f"substring_index({utc_text(moment)}, ':', 2)"
 
 
 def month_start(day: str) -> str:

@@ -1,8 +1,5 @@
 """Setting up, checking and publishing the warehouse."""
 
-from pathlib import Path
-from urllib.parse import urlsplit
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import constraints
@@ -10,6 +7,7 @@ from tillhouse.plans import publishing, quality, setup
 from tillhouse.queries.common import trial_warehouse
 from tillhouse.schemas import DIM_PRODUCT, EXPORTED_TABLES, FCT_INVENTORY, FCT_SALES, IDENTITY_MAP, STG_INVENTORY, STG_SALES
 from tillhouse.sources.database import database_at
+from tillhouse.sources.folders import local_path
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.warehouse import Warehouse
 
@@ -43,10 +41,10 @@ PUBLISH_TO_DATABASE_SQL = " UNION ALL ".join(
 
 
 def _sqlite_beside(warehouse: Warehouse) -> str:
-    root = urlsplit(warehouse.root)
-    if root.scheme != "file":
+    root = local_path(warehouse.root)
+    if not root:
         raise ValueError(f"Name the database to publish to, as `url` or in {DATABASE_SETTING}.")
-    return f"sqlite:{Path(root.path) / 'dashboards.sqlite'}"
+    return f"sqlite:{root}/dashboards.sqlite"
 
 
 def publish_to_database(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.dates import utc_text
 from tillhouse.functions.sql import listed
 from tillhouse.schemas import TableSpec
 
@@ -29,8 +30,7 @@ _NATIVE_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64()}
 def _sent(name: str, kind: str) -> str:
     """Dates, times and decimals travel as ISO text, which every database reads alike."""
     if kind == "timestamp":
-        wall_clock = f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({name}) * INTERVAL 1 MICROSECOND"
-        return f"concat(string({wall_clock}), '+00:00') AS {name}"
+        return f"concat({utc_text(name)}, '+00:00') AS {name}"
     return name if kind in _NATIVE_TYPES else f"string({name}) AS {name}"
 
 

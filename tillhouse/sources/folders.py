@@ -8,6 +8,7 @@ import itertools
 import math
 import os
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from urllib.parse import urlsplit
@@ -28,11 +29,16 @@ _UNSAFE_KEY = r"(?:^|/)\.{0,2}(?:/|\z)|\x00"
 _MAX_NAME_BYTES = 255
 
 
+def local_path(folder: str) -> str | None:
+    """The absolute path of a folder on the local or a mounted file system; None for any other."""
+    scheme = urlsplit(folder).scheme
+    return os.path.abspath(re.sub("^file:(//)?", "", folder)) if scheme in ("", "file") else None
+
+
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a folder that is named as Spark would name it."""
-    location = urlsplit(folder)
-    if location.scheme in ("", "file"):
-        return fs.LocalFileSystem(), os.path.abspath(location.path if location.scheme else folder)
+    if path := local_path(folder):
+        return fs.LocalFileSystem(), path
     files, path = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
     return files, path.rstrip("/")
 
@@ -56,6 +62,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     Bytes are fetched after any filters on the other columns, and not at all if `payload` goes unused.
     """
+    folder = local_path(folder) or folder
 
     def descend(levels: float):
         def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,6 +113,7 @@ def stored_path(key: str) -> str:
 
 def write_folder(objects: DataFrame, folder: str) -> None:
     """Store each `payload` as the file `s3_key` below the folder. Repeating a task only rewrites the same bytes."""
+    folder = local_path(folder) or folder
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = open_folder(folder)

@@ -3,7 +3,7 @@
 Plain Parquet has no MERGE, and overwriting in place loses rows if the job stops half way. So Spark writes each batch
 to a new folder, and a small version file then names the folders that make up the table. Hence a write shows whole or
 not at all, a merge can read the table that it replaces, and a DataFrame keeps the version that it was read from.
-Nothing is ever deleted. Each table expects one writer at a time.
+No data is ever deleted. Each table expects one writer at a time.
 """
 
 import json
@@ -55,6 +55,9 @@ class _Files:
         if self._system.exists(final) or not self._system.rename(draft, final):
             raise FileExistsError(f"Another job wrote {path} first; run this one again.")
 
+    def remove(self, folder: str) -> None:
+        self._system.delete(self._path(folder), True)
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -160,15 +163,20 @@ class Table:
         return [*self.spec.columns.items(), *([(flag, "boolean")] if flag else [])]
 
     def _write(self, rows: DataFrame, flag: str | None = None) -> list[str]:
+        """Write a batch to a folder of its own, and return its data folders. Without rows, that folder goes again."""
         batch = f"batch=b{uuid.uuid4().hex}"
         rows, day = self._conform(rows, flag), self.spec.partition_date
         if day:
             # Rebalancing splits big dates and merges small ones; sorting lets Parquet statistics skip marketplaces.
             clustered = rows.hint("rebalance", day).sortWithinPartitions(day, "marketplace")
             clustered.write.partitionBy(day).parquet(f"{self.path}/{batch}")
-            return self._parts(batch)
-        rows.write.parquet(f"{self.path}/{batch}")
-        return [] if self._scan([batch]).isEmpty() else [batch]
+            folders = self._parts(batch)
+        else:
+            rows.write.parquet(f"{self.path}/{batch}")
+            folders = [] if self._scan([batch]).isEmpty() else [batch]
+        if not folders:
+            self._files.remove(f"{self.path}/{batch}")
+        return folders
 
     def _parts(self, batch: str) -> list[str]:
         return [f"{batch}/{name}" for name in self._files.names(f"{self.path}/{batch}") if "=" in name]
