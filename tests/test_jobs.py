@@ -1,9 +1,9 @@
 """What the jobs do besides their result: archive, log and quarantine; reruns, restarts and failures."""
 
 import hashlib
-from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -11,12 +11,12 @@ from tests.support import brute_force
 from tests.support.odd_tables import LAST_WEEK, NOW
 from tests.support.tables import assert_same_rows, frame, read_tables, rows_of, tuples
 from tillhouse import schemas
-from tillhouse.plans import catalog, inventory, listings, quality, recovery, sales, weekly
+from tillhouse.plans import catalog, inventory, listings, loading, quality, recovery, sales, weekly
 from tillhouse.plans.job_log import merge_events, read_log
 from tillhouse.plans.setup import adopt, set_up
 from tillhouse.schemas import CATALOG_RESPONSES, MARKETPLACES, REPORT_FILES, STG_SALES
 from tillhouse.sources.inputs import Inputs
-from tillhouse.sources.warehouse import MissingTableError, Table, Warehouse
+from tillhouse.sources.warehouse import MissingTableError, Warehouse
 
 # Made up for the tests: a good and a truncated sales report, and truncated gzip.
 GOOD = b'{"salesAndTrafficByAsin": [{"childAsin": "A1", "salesByAsin": {"unitsOrdered": 3}}, {"childAsin": "A2"}]}'
@@ -164,19 +164,10 @@ class Stopped(BaseException):
     """Stands for the process being killed."""
 
 
-def test_a_week_that_is_stopped_and_repeated_ends_like_one_that_ran_once(warehouse, inputs, finished_week, monkeypatch):
-    commit, commits = Table._commit, Counter()
-
-    def commit_or_stop(table, version):
-        commits[table.spec.name] += 1
-        # First between staging the sales and logging that, then between the dimension and the identity map.
-        if (table.spec.name, commits[table.spec.name]) in (("job_log", 2), ("identity_map", 1)):
-            raise Stopped
-        commit(table, version)
-
-    monkeypatch.setattr(Table, "_commit", commit_or_stop)
-    for _ in range(2):
-        with pytest.raises(Stopped):
+def test_a_week_that_is_stopped_and_repeated_ends_like_one_that_ran_once(warehouse, inputs, finished_week):
+    # First between staging the reports and logging that, then between the dimension and the identity map.
+    for module, step in ((loading, "log_outcomes"), (catalog, "build_identity_map")):
+        with patch.object(module, step, side_effect=Stopped), pytest.raises(Stopped):
             run_week(warehouse, inputs)
     assert_same_rows(run_week(warehouse, inputs).summary, finished_week.summary)
     assert run_week(warehouse, inputs).fact_update.counts.isEmpty()
@@ -196,7 +187,7 @@ def test_after_failed_steps_the_fact_is_repaired_but_gets_no_rows(spark, warehou
     statuses = {"sales": "failed", "inventory": "failed", "catalog": "success", "sales_fact": "success"}
     assert dict(tuples(run.steps, "step", "step_status")) == statuses
     assert run.failed() and list(run.errors) == ["sales"]
-    assert run.fact_update.inserted.isEmpty() and not run.fact_update.repaired.isEmpty()
+    assert tuples(run.fact_update.counts, "sum(rows_inserted)", "sum(rows_repaired) > 0") == [(0, True)]
     logged = read_log(warehouse).where("document_id = 'D'")
     assert tuples(logged, "request_status", "error_message") == [("failed", "OSError: no space left")]
 

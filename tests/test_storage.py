@@ -80,7 +80,7 @@ def test_an_empty_batch_writes_nothing(table, notes, tmp_path):
 def test_replacing_a_date_leaves_other_dates_and_earlier_readers_alone(table):
     before, tuesday_files = table.read(), table.read([TUESDAY]).inputFiles()
     changed = table.read([MONDAY]).selectExpr("day", "marketplace", "'new' AS note", "marketplace = '' AS marked")
-    assert tuples(table.replace(changed, [MONDAY], flag="marked"), "marked") == [(False,), (True,)]
+    assert tuples(table.replace(changed, [MONDAY], flags=["marked"]), "marked") == [(False,), (True,)]
     assert tuples(table.read(), "note") == [("new",), ("new",), ("x",)]
     assert table.read([TUESDAY]).inputFiles() == tuesday_files
     assert tuples(before) == ROWS
@@ -105,7 +105,7 @@ def test_the_second_of_two_overlapping_writers_is_refused(empty_warehouse, table
     write = table._write
 
     def overtaken(*arguments):
-        empty_warehouse[NOTES].append(notes(ROWS[0]))
+        Warehouse(empty_warehouse.spark, empty_warehouse.root)[NOTES].append(notes(ROWS[0]))
         return write(*arguments)
 
     monkeypatch.setattr(table, "_write", overtaken)

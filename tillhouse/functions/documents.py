@@ -11,7 +11,7 @@ TEXT = "text"
 NUMBER = "number"
 Shape = str | list | dict
 
-_JSON_NUMBER = r"^-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
+_JSON_NUMBER = r'^"?(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"?\z'
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
 
 
@@ -50,7 +50,7 @@ def as_text(leaf: str) -> str:
 
 def as_number(leaf: str, kind: str) -> str:
     """A JSON number, or a string holding just one, rounded half away from zero to `kind`; null if it does not fit."""
-    digits = f"regexp_substr({as_text(leaf)}, r'{_JSON_NUMBER}')"
+    digits = f"regexp_extract(to_json({leaf}), r'{_JSON_NUMBER}', 1)"
     if kind == "int":
         digits = f"try_cast({digits} AS decimal(10,0))"
     return f"try_cast({digits} AS {kind})"

@@ -8,8 +8,8 @@ would only blur the regression, so it enters as an independent base rate.
 import math
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.sql import listed, literal, named
@@ -96,7 +96,8 @@ def _log_odds(training: DataFrame, rows: int, sold_out: int) -> str:
     if sold_out in (0, rows):
         return f"{math.log((sold_out + 0.5) / (rows - sold_out + 0.5))}D"
     vectors = training.select(array_to_vector("features").alias("features"), "label")
-    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(vectors)
+    # With so few features, Newton steps need about five passes where LogisticRegression's L-BFGS needs thirty.
+    model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2).fit(vectors)
     terms = (f"{weight:.4f}D * features[{i}]" for i, weight in enumerate(model.coefficients.toArray()))
     return " + ".join([f"{model.intercept:.4f}D", *terms])
 

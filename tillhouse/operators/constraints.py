@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.sql import listed, literal, named
-from tillhouse.operators.joins import look_up
+from tillhouse.functions.sql import listed, literal
 from tillhouse.schemas import SALES_REPORT_KEY, SALES_WEEK_KEY, SKU_KEY, SNAPSHOT_KEY
+from tillhouse.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -19,9 +19,6 @@ class Check:
     table: str
     condition: str
 
-    def violators(self, rows: DataFrame) -> DataFrame:
-        return rows.where(f"NOT ({self.condition})")
-
 
 @dataclass(frozen=True)
 class Unique:
@@ -31,9 +28,6 @@ class Unique:
     table: str
     key: tuple[str, ...]
 
-    def violators(self, rows: DataFrame) -> DataFrame:
-        return look_up(rows, rows.groupBy(*self.key).count().where("count > 1"), self.key, "left_semi")
-
 
 Rule = Check | Unique
 
@@ -48,15 +42,30 @@ WAREHOUSE_RULES = (
 )
 
 
-def violations(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
-    """`rule_name`, `marketplace` and the whole `record` as JSON, for every row and rule that it breaks."""
-    found = (
-        rule.violators(tables[rule.table]).selectExpr(
-            f"{literal(rule.name)} AS rule_name", "marketplace", "to_json(struct(*)) AS record"
-        )
+def _repeated_keys(tables: Mapping[str, DataFrame], rules: Sequence[Unique]) -> DataFrame:
+    """The repeated keys of all rules. Written down, their size is known, so few of them need no shuffle of the rows."""
+    counted = (
+        tables[rule.table].groupBy(*rule.key).count().selectExpr("*", f"{literal(rule.name)} AS rule_name")
         for rule in rules
     )
-    return reduce(DataFrame.union, found)
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counted)
+    return materialize(stacked.where("count > 1"), "repeated-keys")
+
+
+def violations(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
+    """`rule_name`, `marketplace` and the whole `record` as JSON, for every row and rule that it breaks."""
+    unique = [rule for rule in rules if isinstance(rule, Unique)]
+    repeated = _repeated_keys(tables, unique) if unique else None
+
+    def violators(rule: Rule) -> DataFrame:
+        rows, name = tables[rule.table], literal(rule.name)
+        if isinstance(rule, Unique):
+            broken = rows.join(repeated.where(f"rule_name = {name}"), list(rule.key), "left_semi")
+        else:
+            broken = rows.where(f"NOT ({rule.condition})")
+        return broken.selectExpr(f"{name} AS rule_name", "marketplace", "to_json(struct(*)) AS record")
+
+    return reduce(DataFrame.union, map(violators, rules))
 
 
 def violation_counts(tables: Mapping[str, DataFrame], rules: Sequence[Rule], found: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ family of any size, whose titles share most of their words, from turning into a
 - Sets meet on their first *two* common words, so a word that is merely fairly rare makes no big bucket.
 - The bound is tested once per bucket, before any of its members is paired.
 - Sets that differ only in words which the other side never uses are interchangeable, and take part once.
+
+Spark estimates exploded rows at the size of their source, so the joins on them are kept from broadcasting.
 """
 
 from fractions import Fraction
@@ -35,7 +37,7 @@ def _profiles(queries: DataFrame, candidates: DataFrame, threshold: Fraction) ->
         .where("is_asked AND frequency > 0")
     )
     return (
-        look_up(uses, vocabulary, ["marketplace", "word"], "inner")
+        look_up(uses.hint("merge"), vocabulary, ["marketplace", "word"], "inner")
         .groupBy("id", "is_query", "marketplace", "label", "size")
         .agg(*named(shared="sort_array(collect_list(struct(frequency, word))).word"))
         .where(f"size(shared) * {threshold.denominator} >= size * {threshold.numerator}")
@@ -80,10 +82,10 @@ def best_matches(queries: DataFrame, candidates: DataFrame, threshold: Fraction)
     def similar_enough(overlap: str) -> str:
         return f"{overlap} * {threshold.denominator} >= (size + their_size - {overlap}) * {threshold.numerator}"
 
-    buckets = look_up(probes, postings.select(*_BUCKET).distinct(), ["marketplace", "signature"], "inner")
+    buckets = look_up(probes.hint("merge"), postings.select(*_BUCKET).distinct(), ["marketplace", "signature"], "inner")
     scored = (
         buckets.where(similar_enough("least(reach, their_reach)"))
-        .join(postings, _BUCKET)
+        .join(postings.hint("merge"), _BUCKET)
         .selectExpr("*", "size(array_intersect(shared, their_shared)) AS overlap")
         .where(similar_enough("overlap"))
         .selectExpr(*_PROFILE, "match", "overlap / (size + their_size - overlap) AS similarity")

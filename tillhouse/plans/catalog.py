@@ -71,7 +71,7 @@ def build_dim_product(warehouse: Warehouse, run_at: datetime | None) -> DataFram
     dimension = warehouse[DIM_PRODUCT]
     updated_at = f"{literal(run_at)} AS updated_at" if run_at else "updated_at"
     staged = warehouse[STG_CATALOG].read().selectExpr(*PRODUCT_KEY, *ATTRIBUTES, updated_at)
-    return dimension.replace(assign_product_ids(upsert(dimension.read(), staged, PRODUCT_KEY)), flag="is_new")
+    return dimension.replace(assign_product_ids(upsert(dimension.read(), staged, PRODUCT_KEY)), flags=["is_new"])
 
 
 def build_identity_map(warehouse: Warehouse, run_at: datetime, sold: DataFrame | None = None) -> DataFrame:

@@ -65,14 +65,15 @@ def stage_listings(
 def backfill_dim_sku(warehouse: Warehouse, run_at: datetime) -> DataFrame:
     """Set the products' SKUs from listings staging, and return the dimension with `changed`."""
     dimension = warehouse[DIM_PRODUCT]
-    return dimension.replace(with_listed_skus(dimension.read(), warehouse[STG_LISTINGS].read(), run_at), flag="changed")
+    updated = with_listed_skus(dimension.read(), warehouse[STG_LISTINGS].read(), run_at)
+    return dimension.replace(updated, flags=["changed"])
 
 
 def backfill_identity_sku(warehouse: Warehouse, run_at: datetime) -> DataFrame:
     """Copy the products' SKUs into the identity map, and return the map with `changed`."""
     identity_map = warehouse[IDENTITY_MAP]
     updated = with_product_skus(identity_map.read(), warehouse[DIM_PRODUCT].read(), run_at)
-    return identity_map.replace(updated, flag="changed")
+    return identity_map.replace(updated, flags=["changed"])
 
 
 def refresh_listings(

@@ -10,46 +10,39 @@ from tillhouse.operators.facts import new_sales_facts, repair_sales_facts
 from tillhouse.schemas import DIM_PRODUCT, FCT_SALES, STG_SALES
 from tillhouse.sources.warehouse import Warehouse
 
+UPDATE_COUNTS = {"rows_inserted": "count_if(inserted)", "rows_repaired": "count_if(repaired)"}
+
 
 @dataclass(frozen=True)
 class FactUpdate:
-    """The fact rows that a run added and repaired."""
+    """The whole fact after a run, in which the flags `inserted` and `repaired` mark what that run did."""
 
-    inserted: DataFrame
-    repaired: DataFrame
+    fact: DataFrame
 
     @property
     def counts(self) -> DataFrame:
         """`rows_inserted` and `rows_repaired` for each marketplace that had any."""
-        added = self.inserted.selectExpr("marketplace", "true AS added")
-        both = added.union(self.repaired.selectExpr("marketplace", "false"))
-        return both.groupBy("marketplace").agg(
-            *named(rows_inserted="count_if(added)", rows_repaired="count_if(NOT added)")
-        )
-
-
-def repair_sales_fact(warehouse: Warehouse) -> DataFrame:
-    """Fill in rows whose product got its SKU late, and return the whole fact with these rows marked `repaired`.
-
-    A first pass over the key columns finds the weeks that need it; no other week is rewritten.
-    """
-    fact, products = warehouse[FCT_SALES], warehouse[DIM_PRODUCT].read()
-    weeks = fact.dates_of(repair_sales_facts(fact.read(), products).where("repaired"))
-    rewritten = fact.replace(repair_sales_facts(fact.read(weeks), products), weeks, flag="repaired")
-    return rewritten.union(fact.read().where(f"NOT {fact.on_dates(weeks)}").selectExpr("*", "false"))
+        return self.fact.where("inserted OR repaired").groupBy("marketplace").agg(*named(**UPDATE_COUNTS))
 
 
-def append_sales_facts(warehouse: Warehouse, run_at: datetime) -> DataFrame:
-    """Add the staged weeks and products that the fact lacks, and return them. Figures in the fact are not restated."""
-    fact = warehouse[FCT_SALES]
-    return fact.append(new_sales_facts(warehouse[STG_SALES].read(), fact.read(), warehouse[DIM_PRODUCT].read(), run_at))
+def untouched(fact: DataFrame) -> DataFrame:
+    """Fact rows with both flags off."""
+    return fact.selectExpr("*", "false AS inserted", "false AS repaired")
 
 
 def build_sales_fact(warehouse: Warehouse, run_at: datetime, insert: bool = True) -> FactUpdate:
-    """Repair the fact and, unless `insert` is off, bring it up to date with staging.
+    """Fill in rows whose product got its SKU late and, unless `insert` is off, add what staging has and the fact lacks.
 
-    New rows take their product's current SKU anyway, so repairing first saves rewriting them.
+    Figures in the fact are never restated. A first pass over the key columns finds the weeks that need repair, and no
+    other week is rewritten. Repairs and new rows take effect together.
     """
     warehouse.require(STG_SALES, DIM_PRODUCT, FCT_SALES)
-    repaired = repair_sales_fact(warehouse).where("repaired")
-    return FactUpdate(append_sales_facts(warehouse, run_at) if insert else repaired.limit(0), repaired)
+    table, products = warehouse[FCT_SALES], warehouse[DIM_PRODUCT].read()
+    before = table.read()
+    weeks = table.dates_of(repair_sales_facts(before, products).where("repaired"))
+    rows = repair_sales_facts(table.read(weeks), products).selectExpr("*", "false AS inserted")
+    if insert:
+        new = new_sales_facts(warehouse[STG_SALES].read(), before, products, run_at)
+        rows = rows.unionByName(new.selectExpr(*FCT_SALES.columns, "true AS inserted", "false AS repaired"))
+    written = table.replace(rows, weeks, flags=["inserted", "repaired"])
+    return FactUpdate(written.union(untouched(before.where(f"NOT {table.on_dates(weeks)}"))))

@@ -1,8 +1,7 @@
 """The Monday run: sales, inventory, catalog, optionally listings, and then the sales fact."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from functools import reduce
@@ -14,8 +13,9 @@ from tillhouse.operators.marketplaces import Marketplaces, marketplace_table
 from tillhouse.plans.catalog import refresh_catalog
 from tillhouse.plans.inventory import ingest_inventory
 from tillhouse.plans.listings import refresh_listings
+from tillhouse.plans.overlap import side_by_side
 from tillhouse.plans.sales import ingest_sales
-from tillhouse.plans.sales_fact import FactUpdate, build_sales_fact
+from tillhouse.plans.sales_fact import UPDATE_COUNTS, FactUpdate, build_sales_fact, untouched
 from tillhouse.reports.jobs import step_statuses
 from tillhouse.reports.sales import sales_summary
 from tillhouse.schemas import FCT_INVENTORY, FCT_SALES
@@ -51,16 +51,10 @@ class WeeklyRun:
     @property
     def summary(self) -> DataFrame:
         """What each marketplace sold according to the fact, what this run changed there, and today's stock rows."""
-        fact = self.warehouse[FCT_SALES].read()
-        update = self.fact_update or FactUpdate(fact.limit(0), fact.limit(0))
-        stock = self.warehouse[FCT_INVENTORY].read([self.day])
-        return (
-            sales_summary(fact, with_product="count(product_id)")
-            .join(update.counts, "marketplace", "left")
-            .join(stock.groupBy("marketplace").agg(*named(stocked="count(*)")), "marketplace", "left")
-            .fillna(0, ["rows_inserted", "rows_repaired", "stocked"])
-            .selectExpr("* EXCEPT (with_product, stocked)", "with_product rows_with_product", "stocked inventory_rows")
-        )
+        fact = self.fact_update.fact if self.fact_update else untouched(self.warehouse[FCT_SALES].read())
+        sales = sales_summary(fact, **UPDATE_COUNTS, rows_with_product="count(product_id)")
+        stock = self.warehouse[FCT_INVENTORY].read([self.day]).groupBy("marketplace")
+        return sales.join(stock.agg(*named(inventory_rows="count(*)")), "marketplace", "left").fillna(0, "inventory_rows")
 
 
 def weekly_refresh(
@@ -79,24 +73,30 @@ def weekly_refresh(
     run = WeeklyRun(warehouse, as_utc(run_at).date())
     everywhere = marketplace_table(warehouse.spark, marketplaces)
 
-    @contextmanager
-    def step(name: str) -> Iterator[None]:
-        run.outcomes[name] = everywhere.selectExpr("*", "true AS ok")
+    def step(name: str, job: Callable[[], DataFrame]) -> None:
         try:
-            yield
+            run.outcomes[name] = job()
         except Exception as error:
             logger.exception("The %s step failed; going on with the next.", name)
             run.outcomes[name], run.errors[name] = everywhere.selectExpr("*", "false AS ok"), error
 
-    with step("sales"):
-        run.outcomes["sales"] = ingest_sales(warehouse, report_files, marketplaces, run_at).marketplaces
-    with step("inventory"):
-        run.outcomes["inventory"] = ingest_inventory(warehouse, report_files, marketplaces, run_at).marketplaces
-    with step("catalog"):
+    def load_reports(name: str, job: Callable) -> None:
+        step(name, lambda: job(warehouse, report_files, marketplaces, run_at).marketplaces)
+
+    def catalog() -> DataFrame:
         refresh_catalog(warehouse, catalog_responses, marketplaces, run_at)
-    if listings:
-        with step("listings"):
-            run.outcomes["listings"] = refresh_listings(warehouse, report_files, marketplaces, run_at).marketplaces
-    with step("sales_fact"):
+        return everywhere.selectExpr("*", "true AS ok")
+
+    def sales_fact() -> DataFrame:
         run.fact_update = build_sales_fact(warehouse, run_at, insert=not run.step_failed("sales"))
+        return everywhere.selectExpr("*", "true AS ok")
+
+    # Neither of the first two reads what the other writes.
+    side_by_side(
+        warehouse.spark, lambda: load_reports("sales", ingest_sales), lambda: load_reports("inventory", ingest_inventory)
+    )
+    step("catalog", catalog)
+    if listings:
+        load_reports("listings", refresh_listings)
+    step("sales_fact", sales_fact)
     return run

@@ -257,9 +257,9 @@ FROM repaired_fact
 
 def backfill_sales_identity(spark: SparkSession, folder: str) -> DataFrame:
     """Repair the sales fact without inserting, and return it with the repaired rows marked."""
-    warehouse, _ = trial_warehouse(spark, folder, FCT_SALES, DIM_PRODUCT)
+    warehouse, _ = trial_warehouse(spark, folder, STG_SALES, DIM_PRODUCT, FCT_SALES)
     product = ("child_asin", "sku", "product_id", "title", "brand")
-    fact = sales_fact.repair_sales_fact(warehouse)
+    fact = sales_fact.build_sales_fact(warehouse, RUN_AT, insert=False).fact
     return fact.selectExpr("start_date", "marketplace", *product, *FIGURES, "loaded_at", "repaired")
 
 
@@ -277,5 +277,4 @@ WHERE NOT {_IN_FACT}
 def build_sales_fact(spark: SparkSession, folder: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Bring the sales fact up to date with staging and the dimension, and return all of it."""
     warehouse, _ = trial_warehouse(spark, folder, STG_SALES, DIM_PRODUCT, FCT_SALES)
-    sales_fact.build_sales_fact(warehouse, run_at)
-    return warehouse[FCT_SALES].read()
+    return sales_fact.build_sales_fact(warehouse, run_at).fact.drop("inserted", "repaired")

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import utc_date
-from tillhouse.functions.sql import as_utc, literal, named
+from tillhouse.functions.sql import as_utc, listed, literal, named
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.ordered import Ordering
 
@@ -63,14 +63,23 @@ def run_status_summary(events: DataFrame) -> DataFrame:
     return step_statuses(outcomes, "run_date", "report_type").selectExpr("*", run_failed)
 
 
-def requests(events: DataFrame, **aggregates: str) -> DataFrame:
-    """One row per request with its `requested_ts`, and aggregates over its events, which may use that time."""
-    asked = events.where("request_status = 'requested'").groupBy(*REQUEST_KEY).agg(*named(requested_ts="min(event_ts)"))
-    return look_up(events, asked, REQUEST_KEY, "inner").groupBy(*REQUEST_KEY, "requested_ts").agg(*named(**aggregates))
+def request_times(events: DataFrame) -> DataFrame:
+    """One row per request with its `requested_ts`, the time of its first 'requested' message."""
+    return events.where("request_status = 'requested'").groupBy(*REQUEST_KEY).agg(*named(requested_ts="min(event_ts)"))
+
+
+def per_request(events: DataFrame, requests: DataFrame, **aggregates: str) -> DataFrame:
+    """Add aggregates over each request's events, which may use its `requested_ts`.
+
+    Grouping by a struct keeps Spark from reusing the join's partitions, which would stop it splitting a hot one.
+    """
+    request = named(request=f"struct({listed(REQUEST_KEY)}, requested_ts)")
+    totals = look_up(events, requests, REQUEST_KEY, "inner").groupBy(*request).agg(*named(**aggregates))
+    return totals.selectExpr("request.*", *aggregates)
 
 
 def first_since_request(condition: str) -> str:
-    """An aggregate for `requests`: the time of the first such event that is not older than the request."""
+    """An aggregate for `per_request`: the time of the first such event that is not older than the request."""
     return f"min(event_ts) FILTER (WHERE {condition} AND event_ts >= requested_ts)"
 
 
@@ -79,8 +88,9 @@ def job_durations(events: DataFrame) -> DataFrame:
 
     Spark's exact `percentile` gathers a group's values in one task. Ranking them in slices does not.
     """
-    jobs = requests(
+    jobs = per_request(
         events,
+        request_times(events),
         finished_ts=first_since_request("request_status = 'completed'"),
         has_failure="bool_or(request_status = 'failed')",
     ).selectExpr(

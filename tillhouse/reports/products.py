@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.numbers import coverage_pct
 from tillhouse.functions.sql import listed, named
+from tillhouse.functions.stock import AVAILABLE_QUANTITY
 from tillhouse.functions.text import words
 from tillhouse.operators.graphs import chain_ends, connected_components
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.merges import first_per_key, last_per_key
 from tillhouse.operators.ordered import Ordering
 from tillhouse.operators.similarity import best_matches
-from tillhouse.reports.inventory import product_stock
 from tillhouse.reports.sales import TOTALS, product_totals
 from tillhouse.schemas import ARRIVAL, PRODUCT_KEY, SKU_KEY, SOLD_PRODUCT_KEY
 from tillhouse.scratch import materialize
@@ -154,13 +154,13 @@ def product_overview(products: DataFrame, weekly: DataFrame, listings: DataFrame
     key = list(PRODUCT_KEY)
     last_days = stock.groupBy("marketplace").agg(*named(snapshot_date="max(snapshot_date)"))
     last_days = materialize(last_days, "snapshot-days")
-    last_stock = product_stock(stock.join(last_days, ["marketplace", "snapshot_date"], "left_semi"))
+    last_stock = stock.join(last_days, ["marketplace", "snapshot_date"], "left_semi")
     sales = product_totals(weekly, last_sold_week="max(IF(units > 0, start_date, NULL))")
     return (
         products.join(last_days, "marketplace", "left")
         .join(sales.withColumnRenamed("child_asin", "asin"), key, "left")
         .join(listings.groupBy(*key).agg(*named(listings="count(*)")), key, "left")
-        .join(last_stock.drop("snapshot_date"), key, "left")
+        .join(last_stock.groupBy(*key).agg(*named(available_quantity=f"sum({AVAILABLE_QUANTITY})")), key, "left")
         .selectExpr(
             "product_id",
             *key,
@@ -169,7 +169,7 @@ def product_overview(products: DataFrame, weekly: DataFrame, listings: DataFrame
             "last_sold_week",
             "listings",
             "snapshot_date AS stock_date",
-            "available AS available_quantity",
+            "available_quantity",
         )
         .fillna(0, [*TOTALS, "listings"])
     )

@@ -30,7 +30,7 @@ SOLD_PRODUCT_KEY = ("marketplace", "child_asin")
 SKU_KEY = ("marketplace", "sku")
 SNAPSHOT_KEY = ("snapshot_date", "marketplace", "sku")
 SALES_REPORT_KEY = ("report_id", "marketplace", "child_asin")
-SALES_WEEK_KEY = ("child_asin", "marketplace", "start_date")
+SALES_WEEK_KEY = ("marketplace", "start_date", "child_asin")
 JOB_KEY = ("source_system", "report_type", "marketplace", "report_id", "document_id")
 
 SALES_METRICS = {

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.documents import TEXT, as_text, first_array_value, parse_document
 from tillhouse.functions.sql import once
+from tillhouse.sources.parsed import spread
 
 ITEM_SHAPE = {
     "summaries": [{"itemName": TEXT, "brand": TEXT, "productType": TEXT}],
@@ -36,7 +37,8 @@ def resolve_parent_asin(relationships: str) -> str:
 def parse_catalog_items(responses: DataFrame) -> DataFrame:
     """Add `readable` and the seven product attributes, which are null for an unreadable `payload`."""
     item = parse_document("try_validate_utf8(payload)", ITEM_SHAPE)
-    return responses.selectExpr("*", f"{once(item)} AS item").selectExpr(
+    items = spread(responses).selectExpr("*", f"{once(item)} AS item")
+    return items.selectExpr(
         "* EXCEPT (item)",
         "item IS NOT NULL AS readable",
         f"{resolve_parent_asin('item.relationships')} AS parent_asin",

@@ -56,11 +56,13 @@ class Database:
             connection.commit()
 
     def upsert(self, rows: DataFrame, spec: TableSpec) -> None:
-        """Insert absent keys and overwrite present ones. Tasks get disjoint keys, so they cannot deadlock."""
+        """Insert absent keys and overwrite those that differ. Tasks get disjoint keys, so they cannot deadlock."""
         names = [*spec.columns, SHARD]
+        others = [name for name in spec.columns if name not in spec.key]
+        old, new = (listed(f"{row}.{name}" for name in others) for row in (spec.name, "excluded"))
         statement = f"""INSERT INTO {spec.name} ({listed(names)}) VALUES ({listed([self.placeholder] * len(names))})
-            ON CONFLICT ({listed(spec.key)})
-            DO UPDATE SET {listed(f"{name} = excluded.{name}" for name in names if name not in spec.key)}"""
+            ON CONFLICT ({listed(spec.key)}) DO UPDATE SET {listed(f"{name} = excluded.{name}" for name in others)}
+            WHERE ({old}) IS DISTINCT FROM ({new})"""
         connect = self.connect
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,8 +77,8 @@ class Database:
             *(_sent(name, kind) for name, kind in spec.columns.items()),
             f"int(pmod(xxhash64({listed(spec.key)}), {SHARDS})) AS {SHARD}",
         )
-        sent = outgoing.repartition(self.connections, SHARD).mapInArrow(send, "sent bigint")
-        sent.write.format("noop").mode("append").save()
+        in_index_order = outgoing.repartition(self.connections, SHARD).sortWithinPartitions(*spec.key)
+        in_index_order.mapInArrow(send, "sent bigint").write.format("noop").mode("append").save()
 
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         """A published table with its declared types, fetched in parallel."""

@@ -10,6 +10,16 @@ from tillhouse.scratch import materialize
 REJECTED_PAYLOAD = "IF(reason IS NULL, NULL, payload) AS payload"
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Give every core some of the files, if their scan does not already.
+
+    Spark sizes scan tasks by stored bytes, and a megabyte of compressed reports is a second of parsing. A large
+    input has splits enough and is not shuffled.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files if files.isStreaming or 2 * files.rdd.getNumPartitions() > cores else files.repartition(cores)
+
+
 @dataclass(frozen=True)
 class ParsedFiles:
     """`lines` has a row per record, and one with a null `row_pos` for each file that is rejected or empty.

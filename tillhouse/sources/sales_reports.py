@@ -12,7 +12,7 @@ from tillhouse.functions.payloads import unpacked
 from tillhouse.functions.sql import listed, once
 from tillhouse.schemas import SALES_METRICS
 from tillhouse.sources.folders import read_folder
-from tillhouse.sources.parsed import REJECTED_PAYLOAD, ParsedFiles
+from tillhouse.sources.parsed import REJECTED_PAYLOAD, ParsedFiles, spread
 
 REPORT_SHAPE = {
     "salesAndTrafficByAsin": [
@@ -65,7 +65,8 @@ def read_sales_reports(files: DataFrame) -> DataFrame:
     report = parse_document("try_validate_utf8(string(content))", REPORT_SHAPE)
     metrics_read = " + ".join(f"int(e.{name} IS NOT NULL)" for name in METRIC_FIELDS)
     return (
-        files.withColumn("content", unpacked("payload"))
+        spread(files)
+        .withColumn("content", unpacked("payload"))
         .selectExpr("* EXCEPT (content)", f"{once(f'struct(content IS NULL AS cut, {report} AS report)')} AS raw")
         .selectExpr("*", f"{once(_typed_elements('raw.report'))} AS elements")
         .selectExpr(

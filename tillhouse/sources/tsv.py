@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.payloads import unpacked
 from tillhouse.functions.sql import listed, literal, once
 from tillhouse.sources.folders import read_folder
-from tillhouse.sources.parsed import REJECTED_PAYLOAD, ParsedFiles
+from tillhouse.sources.parsed import REJECTED_PAYLOAD, ParsedFiles, spread
 
 # All repetition is possessive, so matching takes linear time and no stack however long a cell is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -47,7 +47,8 @@ def read_tsv_files(files: DataFrame) -> DataFrame:
     """
     lines = f"array_remove(regexp_extract_all({_TEXT}, r'{_RECORD}', 1), '')"
     return (
-        files.withColumn("content", unpacked("payload"))
+        spread(files)
+        .withColumn("content", unpacked("payload"))
         .selectExpr("* EXCEPT (content)", f"{once(lines)} AS lines")
         .selectExpr(
             "* EXCEPT (lines, payload)",

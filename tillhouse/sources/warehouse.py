@@ -3,19 +3,22 @@
 Plain Parquet has no MERGE, and overwriting in place loses rows if the job stops half way. So Spark writes each batch
 to a new folder, and a small version file then names the folders that make up the table. Hence a write shows whole or
 not at all, a merge can read the table that it replaces, and a DataFrame keeps the version that it was read from.
-No data is ever deleted. Each table expects one writer at a time.
+No data is ever deleted. Each table expects one writing job at a time.
 """
 
 import json
+import threading
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.sql import listed, literal
-from tillhouse.schemas import TableSpec
+from tillhouse.schemas import TableSpec, typed
 
 
 class MissingTableError(LookupError):
@@ -27,16 +30,18 @@ class _Files:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._system = self._path(root).getFileSystem(self._settings)
 
-    def qualified(self, path: str) -> str:
-        return self._system.makeQualified(self._path(path)).toString()
+    def qualified(self, name: str) -> str:
+        path = self._path(name)
+        return path.getFileSystem(self._settings).makeQualified(path).toString()
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
 
     def names(self, folder: str) -> list[str]:
-        path = self._path(folder)
-        if not self._system.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(path))
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
     def read(self, path: str) -> bytes:
         stream = self._system.open(self._path(path))
@@ -75,132 +80,138 @@ def _dated(folders: Sequence[str], dates: Collection[date]) -> list[str]:
 
 
 class Table:
-    def __init__(self, warehouse: "Warehouse", spec: TableSpec):
+    """One table. Threads of a job take turns at writing it; `lock` lets one of them keep its turn over several calls."""
+
+    def __init__(self, spark: SparkSession, files: _Files, root: str, spec: TableSpec):
         self.spec = spec
-        self.path = f"{warehouse.root}/{spec.name}"
-        self._spark = warehouse.spark
-        self._files = warehouse.files
+        self.path = f"{root}/{spec.name}"
+        self.lock = threading.RLock()
+        self._spark = spark
+        self._files = files
+        self._seen = _Version()
 
     def exists(self) -> bool:
-        return bool(self._version_files())
+        return self._seen.number > 0 or self._files.exists(self._version_file(1))
 
     def create(self, adopt: str | None = None) -> "Table":
         """Create the table unless it exists: empty, or starting from the Parquet table at `adopt`.
 
         An adopted table is neither copied nor ever changed, and has to stay where it is.
         """
-        if not self.exists():
-            self._commit(_Version(adopted=adopt))
+        with self.lock:
+            if not self.exists():
+                self._commit(_Version(adopted=adopt and self._files.qualified(adopt)))
         return self
 
     def create_from(self, rows: DataFrame) -> "Table":
         """Create the table with a copy of the rows unless it exists. It appears only once all are written."""
-        if not self.exists():
-            self._commit(_Version(folders=self._write(rows)))
+        with self.lock:
+            if not self.exists():
+                self._commit(_Version(folders=self._write(rows)))
         return self
 
     def read(self, dates: Collection[date] | None = None, marketplace: str | None = None) -> DataFrame:
         """The current rows, optionally of some partition dates or one marketplace. Other dates are not even listed."""
         version = self._current()
-        rows = self._scan(version.folders if dates is None else _dated(version.folders, dates))
+        folders = version.folders if dates is None else _dated(version.folders, dates)
+        parts = [self._scan(folders)] if folders or not version.adopted else []
         if version.adopted:
-            adopted = self._conform(self._spark.read.schema(self.spec.ddl).parquet(version.adopted))
-            if dates is not None:
-                adopted = adopted.where(self.on_dates(dates))
-            if version.replaced_dates:
-                adopted = adopted.where(f"NOT {self.on_dates(version.replaced_dates)}")
-            rows = adopted.union(rows)
+            wanted = "true" if dates is None else self.on_dates(dates)
+            adopted = self._spark.read.schema(self.spec.ddl).parquet(version.adopted)
+            adopted = adopted.where(f"{wanted} AND NOT {self.on_dates(version.replaced_dates)}")
+            parts.append(self._conform(adopted) if self.spec.derived else adopted)
+        rows = reduce(DataFrame.union, parts)
         return rows if marketplace is None else rows.where(f"marketplace = {literal(marketplace)}")
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Add the rows and return them as stored. An empty batch leaves the table as it is."""
-        version = self._current()
-        folders = self._write(rows)
-        if folders:
-            self._commit(replace(version, folders=version.folders + folders))
-        return self._scan(folders)
+        """Add the rows and return them as stored, so that their `count()` is true. An empty batch leaves no trace."""
+        return self.replace(rows, dates=[])
 
-    def replace(self, rows: DataFrame, dates: Collection[date] | None = None, flag: str | None = None) -> DataFrame:
-        """Put the rows in place of the whole table, or of the given partition dates, and return them as stored.
+    def replace(self, rows: DataFrame, dates: Collection[date] | None = None, flags: Sequence[str] = ()) -> DataFrame:
+        """In one step, drop all rows or those of the given partition dates, add the new ones, and return these.
 
-        `flag` names a boolean column, such as "this row changed", that comes back with them but is no part of the
-        table. It lets a job report what it did without running its merge a second time.
+        `flags` names boolean columns, such as "this row changed", that come back with the stored rows but are no part
+        of the table. They let a job report what it did without running its merge a second time.
         """
-        version = self._current()
-        if dates is not None and not dates:
-            return self._scan([], flag)
-        folders = self._write(rows, flag)
-        if dates is None:
-            self._commit(_Version(version.number, folders))
-        else:
-            kept = sorted(set(version.folders) - set(_dated(version.folders, dates)))
-            replaced = sorted({*version.replaced_dates, *map(str, dates)}) if version.adopted else []
-            self._commit(replace(version, folders=kept + folders, replaced_dates=replaced))
-        return self._scan(folders, flag)
+        with self.lock:
+            before = self._current()
+            folders = self._write(rows, flags)
+            if dates is None:
+                after = _Version(before.number, folders)
+            else:
+                dropped = set(_dated(before.folders, dates))
+                kept = [folder for folder in before.folders if folder not in dropped]
+                replaced = sorted({*before.replaced_dates, *map(str, dates)}) if before.adopted else []
+                after = _Version(before.number, kept + folders, before.adopted, replaced)
+            if after != before:
+                self._commit(after)
+        return self._scan(folders, flags)
 
     def dates_of(self, rows: DataFrame) -> list[date]:
         """The partition dates that the rows fall on. The calendar bounds their number, however many rows there are."""
         return sorted(day for (day,) in rows.select(self.spec.partition_date).distinct().collect())
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished batches, which may be expired while no job is running."""
-        used = set(self._current().folders)
-        batches = [name for name in self._files.names(self.path) if name.startswith("batch=")]
-        return [f"{self.path}/{part}" for batch in batches for part in self._parts(batch) or [batch] if part not in used]
-
     def on_dates(self, dates: Collection[date | str]) -> str:
         """The SQL condition for rows of the given partition dates."""
         days = listed(f"DATE '{day}'" for day in dates)
         return f"({self.spec.partition_date} IN ({days}))" if dates else "false"
 
-    def _conform(self, rows: DataFrame, flag: str | None = None) -> DataFrame:
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced or unfinished batches, which may be expired while no job is running."""
+        used = set(self._current().folders)
+        batches = [name for name in self._files.names(self.path) if name.startswith("batch=")]
+        folders = [folder for batch in batches for folder in self._partitions(batch) or [batch]]
+        return [f"{self.path}/{folder}" for folder in folders if folder not in used]
+
+    def _conform(self, rows: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
         """Select the declared columns: derived ones are computed, and absent ones are null."""
         sources = {name: name for name in rows.columns} | self.spec.derived
-        declared = [f"CAST({sources.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in self._columns(flag)]
-        return rows.selectExpr(*declared)
-
-    def _columns(self, flag: str | None) -> list[tuple[str, str]]:
-        return [*self.spec.columns.items(), *([(flag, "boolean")] if flag else [])]
+        declared = (f"CAST({sources.get(name, 'NULL')} AS {kind}) {name}" for name, kind in self.spec.columns.items())
+        return rows.selectExpr(*declared, *flags)
 
-    def _write(self, rows: DataFrame, flag: str | None = None) -> list[str]:
+    def _write(self, rows: DataFrame, flags: Sequence[str] = ()) -> list[str]:
         """Write a batch to a folder of its own, and return its data folders. Without rows, that folder goes again."""
         batch = f"batch=b{uuid.uuid4().hex}"
-        rows, day = self._conform(rows, flag), self.spec.partition_date
+        rows, day = self._conform(rows, flags), self.spec.partition_date
         if day:
             # Rebalancing splits big dates and merges small ones; sorting lets Parquet statistics skip marketplaces.
             clustered = rows.hint("rebalance", day).sortWithinPartitions(day, "marketplace")
             clustered.write.partitionBy(day).parquet(f"{self.path}/{batch}")
-            folders = self._parts(batch)
+            folders = self._partitions(batch)
         else:
             rows.write.parquet(f"{self.path}/{batch}")
-            folders = [] if self._scan([batch]).isEmpty() else [batch]
+            folders = [] if self._spark.read.schema(StructType()).parquet(f"{self.path}/{batch}").isEmpty() else [batch]
         if not folders:
             self._files.remove(f"{self.path}/{batch}")
         return folders
 
-    def _parts(self, batch: str) -> list[str]:
+    def _partitions(self, batch: str) -> list[str]:
         return [f"{batch}/{name}" for name in self._files.names(f"{self.path}/{batch}") if "=" in name]
 
-    def _scan(self, folders: Sequence[str], flag: str | None = None) -> DataFrame:
-        columns = self._columns(flag)
+    def _scan(self, folders: Sequence[str], flags: Sequence[str] = ()) -> DataFrame:
+        layout = TableSpec(self.spec.name, self.spec.columns | typed("boolean", *flags))
         if not folders:
-            return self._spark.sql(f"SELECT {listed(f'CAST(NULL AS {kind}) {name}' for name, kind in columns)} LIMIT 0")
-        reader = self._spark.read.schema(listed(f"{name} {kind}" for name, kind in columns))
-        stored = reader.option("basePath", self.path).parquet(*(f"{self.path}/{folder}" for folder in folders))
-        return stored.selectExpr(*(name for name, _ in columns))
+            nulls = listed(f"CAST(NULL AS {kind}) {name}" for name, kind in layout.columns.items())
+            return self._spark.sql(f"SELECT {nulls} LIMIT 0")
+        reader = self._spark.read.schema(layout.ddl).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).selectExpr(*layout.columns)
 
-    def _version_files(self) -> list[str]:
-        return [name for name in self._files.names(f"{self.path}/_versions") if name.endswith(".json")]
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010}.json"
 
     def _current(self) -> _Version:
-        names = self._version_files()
-        if not names:
+        """The newest version. The folder of versions is listed only if it has one that this object has not seen."""
+        if self._files.exists(self._version_file(self._seen.number + 1)):
+            newest = max(name for name in self._files.names(f"{self.path}/_versions") if name.endswith(".json"))
+            self._seen = _Version(**json.loads(self._files.read(f"{self.path}/_versions/{newest}")))
+        if not self._seen.number:
             raise MissingTableError(f"Table {self.spec.name} does not exist at {self.path}; set up the warehouse.")
-        return _Version(**json.loads(self._files.read(f"{self.path}/_versions/{names[-1]}")))
+        return self._seen
 
     def _commit(self, changed: _Version) -> None:
         version = replace(changed, number=changed.number + 1)
-        self._files.create(f"{self.path}/_versions/{version.number:010}.json", json.dumps(asdict(version)).encode())
+        self._files.create(self._version_file(version.number), json.dumps(asdict(version)).encode())
+        self._seen = version
 
 
 class Warehouse:
@@ -208,12 +219,13 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, archive_folder: str | None = None):
         self.spark = spark
-        self.files = _Files(spark, root)
-        self.root = self.files.qualified(root)
+        self._files = _Files(spark, root)
+        self._tables: dict[str, Table] = {}
+        self.root = self._files.qualified(root)
         self.archive_folder = archive_folder or f"{self.root}/archive"
 
     def __getitem__(self, spec: TableSpec) -> Table:
-        return Table(self, spec)
+        return self._tables.setdefault(spec.name, Table(self.spark, self._files, self.root, spec))
 
     def create(self, *specs: TableSpec) -> "Warehouse":
         """Create those of the tables that are absent, empty."""

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.functions.sql import named
 from tillhouse.plans.job_log import merge_events
-from tillhouse.reports.jobs import ENDINGS, REQUEST_KEY, first_since_request, requests
+from tillhouse.reports.jobs import ENDINGS, REQUEST_KEY, first_since_request, per_request, request_times
 from tillhouse.schemas import JOB_LOG, TableSpec, typed
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import keep_aggregate, start
@@ -76,7 +76,7 @@ def stream_overdue_requests(
         mentioned = history.append(batch).select(*key).distinct()
         seen = history.read()
         answer = first_since_request("request_status != 'requested'")
-        judged = requests(seen.join(mentioned, key, "left_semi"), answered_ts=answer)
+        judged = per_request(seen, request_times(seen).join(mentioned, key, "left_semi"), answered_ts=answer)
         unchanged = alerts.read().drop("overdue").join(mentioned, key, "left_anti")
         alerts.replace(
             unchanged.unionByName(judged.where(f"answered_ts IS NULL OR unix_micros(answered_ts) > {deadline}"))
