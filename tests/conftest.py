@@ -20,8 +20,11 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     session = build_session(
         {
-            **local_settings(8),
+            **local_settings(4),
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
+            # Without a checksum file beside each of the many tiny files.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Far from UTC, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -43,6 +46,12 @@ def odd(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
 
 
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    """A folder of tables without rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def inputs(spark, odd) -> Inputs:
     return Inputs(spark, odd)

@@ -241,6 +241,11 @@ def scan_tsv_reports(t):
             yield record | {"column_name": name, "cell": cell, "cleaned": formats.cleaned(cell)}
 
 
+def unreadable_tsv_reports(t):
+    files = landed(t, "inventory", "listings")
+    return [file | {"reason": "bad_gzip"} for file in files if formats.unpack(file["payload"]) is None]
+
+
 def clean_text(t):
     return [row for row in scan_tsv_reports(t) if row["cell"] and row["cell"] != row["cleaned"]]
 
@@ -457,7 +462,8 @@ def match_unlinked_listings(t):
     titles = grouped([product | {"words": words(product["title"])} for product in t.dim_product], marketplace)
     for listing in t.stg_listings:
         if listing["asin"] is None and (name := words(listing["item_name"])):
-            scores = [(-len(name & p["words"]) / len(name | p["words"]), p["asin"]) for p in titles[marketplace(listing)]]
+            rivals = titles[listing["marketplace"]]
+            scores = [(-len(name & p["words"]) / len(name | p["words"]), p["asin"]) for p in rivals]
             score, asin = min(scores, default=(0, None))
             if -score >= 0.6:
                 yield listing | {"suggested_asin": asin, "similarity": -score}

@@ -135,7 +135,7 @@ def tsv_table(payload: bytes) -> list[list[str]] | None:
     content = unpack(payload)
     if content is None:
         return None
-    text = content.decode("utf-8", "replace").removeprefix("﻿")
+    text = content.decode("utf-8", "replace").removeprefix("\ufeff")
     table, cells, record_start, cell_start, quoted, i = [], [""], 0, 0, False, 0
     while i < len(text):
         step = 2 if text[i : i + 2] == ('""' if quoted else "\r\n") else 1

@@ -20,14 +20,14 @@ LAST_WEEK = date(2026, 3, 8)
 
 PLACES = ["US", "US", "US", "CA", "CA", "us ", "É'=%20_x", "unlisted"]
 # The last two sort differently by code point than in UTF-16.
-ASINS = ["A1", "A2", "A3", "A4", "A5", "A6", "a1", " A1", "", "S1", "Ａ", "\U0001f381"]
-SKUS = ["S1", "S2", "S3", "S4", "S5", "S6", "S7", "s1", "S1 x", "A1", "Ｓ", "\U0001f4e6"]
+ASINS = ["A1", "A2", "A3", "A4", "A5", "A6", "a1", " A1", "", "S1", "\uff21", "\U0001f381"]
+SKUS = ["S1", "S2", "S3", "S4", "S5", "S6", "S7", "s1", "S1 x", "A1", "\uff33", "\U0001f4e6"]
 REPORTS = [f"R{n}" for n in range(8)]
 WEEKS = [LAST_WEEK - timedelta(weeks=n) for n in (*range(14), 53, 54, 61)] + [date(2026, 2, 25), date(2024, 12, 29)]
 DAYS = [NOW.date() - timedelta(n) for n in (-1, 0, 1, 2, 5, 6, 9, 10, 11, 17, 18, 19, 24, 25)]
 TIMES = [NOW - timedelta(minutes=n) for n in (-7, 0, 15, 16, 30.5, 720, 721, 1440, 1440.001, 12000, 200000)]
 COUNTS = [0, 0, 0, 1, 2, 3, 3, 4, 4, 5, 8, 40, -3, 2**31 - 1, -(2**31)]
-TITLES = ["Steel pan, red", "steel PAN red 30 cm", "pan steel blue", "Wool rug", "wool rug K", "", "—", "é" * 300]
+TITLES = ["Steel pan, red", "steel PAN red 30 cm", "pan steel blue", "Wool rug", "wool rug \u212a", "", "—", "é" * 300]
 POOLS = {
     "marketplace": PLACES,
     "sku": SKUS,
@@ -54,13 +54,13 @@ POOLS = {
 GOOD_METRICS = ["0", "7", '"7"', "3.0", "2.5", "-2.5", "1.005", "1.00499999999999999999", "1e2", '"15E-1"', "null"]
 BAD_METRICS = ['"n/a"', '""', '" 7"', '"+7"', '"07"', "true", "[1]", "{}", "1e400", "999999999999.995"]
 BAD_DOCUMENTS = ["", " ", "null", "[]", "[{}]", "7", "{", "{}{}", "{},{}", "{}]", "{} x", "{'a': 1}", '{"a": NaN}']
-BAD_DOCUMENTS += ["﻿{}", '{"a": [1,]}', '{"a": 01}', '{"a": "\t"}']
+BAD_DOCUMENTS += ["\ufeff{}", '{"a": [1,]}', '{"a": 01}', '{"a": "\t"}']
 BAD_ELEMENTS = ["1", "[]", '"x"', '{"childAsin": 5}', '{"sku": {}}', '{"salesByAsin": [4]}', '{"trafficByAsin": ""}']
 BAD_ITEMS = ['{"summaries": "withheld"}', '{"summaries": [{}, {"brand": 5}]}', '{"attributes": []}']
 BAD_ITEMS += ['{"relationships": [{"childAsins": [1]}]}', '{"attributes": {"size": [{"value": true}]}}']
-QUANTITY_CELLS = ["0", "3", "12", "+8", "-3", "007", " 5 ", "", "N/A", "1.0", "1,000", "1_000", "٣", "\x015"]
+QUANTITY_CELLS = ["0", "3", "12", "+8", "-3", "007", " 5\u00a0", "", "N/A", "1.0", "1,000", "1_000", "\u0663", "\x015"]
 QUANTITY_CELLS += ["2147483647", "2147483648"]
-NAME_CELLS = ["pan", ' 12" pan ', '"Big" pan', '"two\tparts"', '"two\r\nlines ""quoted"""', '""', "a\rb", "\x1cx　"]
+NAME_CELLS = ["pan", ' 12" pan ', '"Big" pan', '"two\tparts"', '"two\r\nlines ""quoted"""', '""', "a\rb", "\x1cx\u3000"]
 
 
 class _Maker(Random):
@@ -126,16 +126,16 @@ class _Maker(Random):
             record = [self.choice(cells.get(name, NAME_CELLS)) for name in header] + ["surplus"]
             lines.append(record[: self.randrange(len(record) + 1)] if self.sometimes() else record[:-1])
         text = self.choice(["\n", "\r\n"]).join(map("\t".join, lines))
-        text = self.choice(["", "", "﻿", "\n"]) + text + self.choice(["", "\n", "\r\n\r\n", '\n"open\tend'])
+        text = self.choice(["", "", "\ufeff", "\n"]) + text + self.choice(["", "\n", "\r\n\r\n", '\n"open\tend'])
         return self.delivered(b"" if self.sometimes(0.05) else text.encode())
 
     def inventory(self) -> bytes:
         cells = dict.fromkeys(STOCK_TEXTS.values(), NAME_CELLS) | dict.fromkeys(STOCK_COUNTS.values(), QUANTITY_CELLS)
-        return self.tsv(cells | {"sku": [*SKUS, "", " S1 ", "new"], "asin": ASINS})
+        return self.tsv(cells | {"sku": [*SKUS, "", "\u00a0S1 ", "new"], "asin": ASINS})
 
     def listings(self) -> bytes:
         cells = dict.fromkeys(LISTING_TEXTS.values(), NAME_CELLS) | {"asin1": ASINS[:4], "status": POOLS["status"]}
-        return self.tsv(cells | {"seller-sku": [*SKUS, " ", " S2", "new"]})
+        return self.tsv(cells | {"seller-sku": [*SKUS, " ", "\u2003S2", "new"]})
 
     def catalog(self) -> str:
         def array(element) -> str:

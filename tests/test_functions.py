@@ -26,18 +26,18 @@ def check(spark):
 
 
 def test_clean_text_strips_all_unicode_white_space(check):
-    cases = {" a b\t": "a b", "\xa0\x1f　a\x85": "a", "​a": "​a", " \n": None, "": None, None: None}
+    cases = {" a b\t": "a b", "\xa0\x1f\u3000a\x85": "a", "\u200ba": "\u200ba", " \n": None, "": None, None: None}
     check(text.clean_text("x"), "x string", cases)
 
 
 def test_safe_int_takes_only_plain_32_bit_integers(check):
     good = {"+5": 5, "-3": -3, "\xa0007 ": 7, str(INT_MAX): INT_MAX, "0" * 40 + "1": 1}
-    bad = ["1.0", "1e3", "1_000", "1,000", "N/A", "", "+", "1 2", "٣", "\x005", str(INT_MAX + 1), None]
+    bad = ["1.0", "1e3", "1_000", "1,000", "N/A", "", "+", "1 2", "\u0663", "\x005", str(INT_MAX + 1), None]
     check(text.safe_int("x"), "x string", good | dict.fromkeys(bad))
 
 
 def test_words_are_distinct_ascii_runs(check):
-    cases = {"Red pan, RED 12\"": ["red", "pan", "12"], "caf\xe9s K": ["caf", "s"], "--": [], None: None}
+    cases = {"Red pan, RED 12\"": ["red", "pan", "12"], "caf\xe9s \u212a": ["caf", "s"], "--": [], None: None}
     check(text.words("x"), "x string", cases)
 
 

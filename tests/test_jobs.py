@@ -11,11 +11,12 @@ from tests.support import brute_force
 from tests.support.odd_tables import LAST_WEEK, NOW
 from tests.support.tables import assert_same_rows, frame, read_tables, rows_of, tuples
 from tillhouse import schemas
-from tillhouse.plans import catalog, inventory, listings, loading, quality, recovery, sales, weekly
+from tillhouse.feeds import SALES
+from tillhouse.plans import catalog, inventory, listings, loading, quality, recovery, sales, sales_fact, weekly
 from tillhouse.plans.job_log import merge_events, read_log
 from tillhouse.plans.setup import adopt, set_up
 from tillhouse.schemas import CATALOG_RESPONSES, MARKETPLACES, REPORT_FILES, STG_SALES
-from tillhouse.sources.inputs import Inputs
+from tillhouse.sources.inputs import Inputs, landed_reports
 from tillhouse.sources.warehouse import MissingTableError, Warehouse
 
 # Made up for the tests: a good and a truncated sales report, and truncated gzip.
@@ -90,7 +91,8 @@ def test_a_dry_run_stages_nothing_and_spoils_nothing(spark, empty_warehouse):
 
 
 def test_a_backfill_resumes_with_the_weeks_still_missing(spark, empty_warehouse):
-    warehouse, files = set_up(empty_warehouse), landed(spark, ("US", "R1", GOOD), ("CA", "R2", BAD), ("MX", "R3", b"{}"))
+    warehouse = set_up(empty_warehouse)
+    files = landed(spark, ("US", "R1", GOOD), ("CA", "R2", BAD), ("MX", "R3", b"{}"))
 
     def outcomes() -> dict:
         weeks = sales.backfill_sales(warehouse, files, ["US", "CA", "MX", "BR"], NOW, first_day=date(2026, 3, 2))
@@ -101,6 +103,24 @@ def test_a_backfill_resumes_with_the_weeks_still_missing(spark, empty_warehouse)
     assert warehouse[STG_SALES].read().count() == 2
 
 
+def test_the_fact_looks_only_at_weeks_staged_since_its_last_build(spark, empty_warehouse):
+    warehouse, earlier = set_up(empty_warehouse), LAST_WEEK - timedelta(weeks=30)
+
+    def stage_and_build(week: date, insert: bool = True) -> list:
+        sales.stage_sales(warehouse, landed_reports(landed(spark, ("US", str(week), GOOD), day=week), SALES), NOW)
+        with patch.object(sales_fact, "new_sales_facts", wraps=sales_fact.new_sales_facts) as compare:
+            sales_fact.build_sales_fact(warehouse, NOW, insert)
+        return [warehouse[STG_SALES].dates_of(call.args[0]) for call in compare.call_args_list]
+
+    assert stage_and_build(LAST_WEEK) == [[LAST_WEEK]]
+    assert stage_and_build(earlier, insert=False) == []
+    assert stage_and_build(LAST_WEEK) == [[earlier]]
+    fact = warehouse[schemas.FCT_SALES]
+    fact.replace(fact.read([]), [LAST_WEEK])
+    assert stage_and_build(LAST_WEEK) == [[earlier, LAST_WEEK]]
+    assert fact.read().count() == 4
+
+
 def test_inventory_load_logs_its_jobs_and_leaves_other_days_alone(spark, warehouse):
     fact, today = warehouse[schemas.FCT_INVENTORY], NOW.date()
     other_days = rows_of(fact.read().where(f"snapshot_date != '{today}'"))

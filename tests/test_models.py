@@ -9,7 +9,18 @@ from operator import itemgetter
 import numpy as np
 import pytest
 
-from tests.support.brute_force import AMOUNT, firsts, grouped, lasts, product_key, sku_key, sold_key, staging_order, total, week_key
+from tests.support.brute_force import (
+    AMOUNT,
+    firsts,
+    grouped,
+    lasts,
+    product_key,
+    sku_key,
+    sold_key,
+    staging_order,
+    total,
+    week_key,
+)
 from tests.support.formats import with_stock_totals
 from tests.support.odd_tables import LAST_WEEK, NOW
 from tests.support.tables import assert_same_rows, read_tables, rows_of, tuples, write_tables
@@ -25,7 +36,8 @@ def folder(request) -> str:
 
 
 def weekly_rows(folder: str) -> list[dict]:
-    return [row for row in firsts(read_tables(folder).stg_sales, week_key, staging_order) if row["child_asin"] is not None]
+    with_asin = [row for row in read_tables(folder).stg_sales if row["child_asin"] is not None]
+    return firsts(with_asin, week_key, staging_order)
 
 
 def sales_rows(series: dict[str, list], last_week: date, **columns) -> list[dict]:
@@ -60,9 +72,9 @@ def test_large_distinct_counts_are_close_and_blind_to_repeats(spark):
 
 
 def test_conversion_quantiles_are_within_a_percent_of_their_rank(spark, folder):
-    products = lasts(read_tables(folder).dim_product, product_key)
+    types = {product_key(product): product["product_type"] for product in read_tables(folder).dim_product}
     visited = [r for r in weekly_rows(folder) if (r["sessions"] or 0) > 0 and r["unit_session_percentage"] is not None]
-    groups = grouped(visited, lambda r: (products.get(sold_key(r), {}).get("product_type"), r["start_date"].replace(day=1)))
+    groups = grouped(visited, lambda r: (types.get(sold_key(r)), r["start_date"].replace(day=1)))
     result = rows_of(sales.approx_conversion_quantiles(spark, folder))
     assert len(result) == len(groups)
     for row in result:
@@ -161,7 +173,8 @@ def test_restock_plan_covers_every_sku_once(spark, folder):
 
 def test_every_untrained_title_gets_a_known_type(spark, folder):
     titled = [p for p in read_tables(folder).dim_product if p["title"] is not None]
-    training = {p["product_id"]: p["product_type"] for p in titled if p["product_type"] is not None and p["product_id"] % 5}
+    typed = [p for p in titled if p["product_type"] is not None]
+    training = {p["product_id"]: p["product_type"] for p in typed if p["product_id"] % 5}
     others = [p | {"held_out": p["product_type"] is not None} for p in titled if p["product_id"] not in training]
     predicted = rows_of(predictions.predict_product_type(spark, folder))
     assert_same_rows(predicted, others, ignore=["predicted_type"])
@@ -185,8 +198,8 @@ def test_segments_are_built_on_lifetime_totals(spark, folder):
     for rows in grouped(weekly_rows(folder), sold_key).values():
         sessions, units, revenue = (total(rows, name, 0) for name in ("sessions", "units_ordered", AMOUNT))
         if min(sessions, units, revenue) > 0:
-            ratios = {"log_sessions": sessions / len(rows), "log_conversion": units / sessions, "log_price": revenue / units}
-            expected.append(rows[0] | {name: math.log(value) for name, value in ratios.items()})
+            ratios = {"sessions": sessions / len(rows), "conversion": units / sessions, "price": revenue / units}
+            expected.append(rows[0] | {f"log_{name}": math.log(value) for name, value in ratios.items()})
     assert_same_rows(predictions.product_segments(spark, folder), expected, ignore=["segment"])
 
 
@@ -215,6 +228,8 @@ def test_segments_are_compact_and_reproducible(spark, request, tables, settings)
 def test_elasticity_is_found_unless_prices_lie_within_five_percent(spark, tmp_path):
     weeks = {"elastic": [(10, 400), (20, 100)] * 4, "flat": [(20, 7), (22, 7)] * 4, "narrow": [(20, 7), (21, 3)] * 4}
     rows = sales_rows(weeks, LAST_WEEK, sessions=1000)
-    rows = [row | {"units_ordered": row["units_ordered"][1], AMOUNT: Decimal(math.prod(row["units_ordered"]))} for row in rows]
+    for row in rows:
+        price, units = row["units_ordered"]
+        row |= {"units_ordered": units, AMOUNT: Decimal(price * units)}
     fitted = predictions.price_elasticity(spark, write_tables(tmp_path, {"stg_sales": rows}))
     assert tuples(fitted, "child_asin", "elasticity") == [("elastic", pytest.approx(-2)), ("flat", 0)]

@@ -1,6 +1,7 @@
 import itertools
 from fractions import Fraction
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
@@ -56,7 +57,7 @@ def test_existing_products_may_not_share_an_id(spark):
 
 
 def test_running_sums_and_neighbours_carry_across_slices(spark, settings):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings({"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     random = Random(5)
     rows = [(random.choice(["hot"] * 5 + ["b", "c"]), n, random.choice([None, 1, 2, -7])) for n in range(400)]
     ordering = Ordering(("name",), ("n",))
@@ -73,11 +74,10 @@ def test_running_sums_and_neighbours_carry_across_slices(spark, settings):
 
 
 @pytest.fixture
-def passes(monkeypatch) -> list:
-    """One entry for each pass that a graph algorithm writes."""
-    written, materialize = [], graphs.materialize
-    monkeypatch.setattr(graphs, "materialize", lambda rows, purpose: written.append(purpose) or materialize(rows, purpose))
-    return written
+def passes():
+    """Counts the passes that a graph algorithm writes."""
+    with patch.object(graphs, "materialize", wraps=graphs.materialize) as written:
+        yield written
 
 
 def test_components_of_a_long_chain_and_a_hub_take_few_passes(spark, passes):
@@ -87,7 +87,7 @@ def test_components_of_a_long_chain_and_a_hub_take_few_passes(spark, passes):
     components = graphs.connected_components(frame(spark, "marketplace string, high int, low int", edges))
     expected = [("CA", 5, 4), *(("US", n, 0) for n in range(1, 300))]
     assert tuples(components) == expected + [("US", n, 1000) for n in (*range(1001, 1200), 2000)]
-    assert len(passes) <= 12
+    assert passes.call_count <= 12
 
 
 def test_chains_end_at_roots_and_rings_are_flagged(spark, passes):
@@ -103,7 +103,7 @@ def test_chains_end_at_roots_and_rings_are_flagged(spark, passes):
         ("US", 601, 600, 1),
         ("US", 700, 700, 0),
     ]
-    assert len(passes) <= 10
+    assert passes.call_count <= 10
 
 
 @pytest.mark.parametrize("threshold", [Fraction(3, 5), Fraction(1, 3), Fraction(1)], ids=str)

@@ -1,7 +1,8 @@
-"""Every query with a fixed result, against its SQL or against a brute-force version, on realistic and on odd rows."""
+"""Every query with a fixed result, against its SQL or a brute-force version, on realistic, odd and no rows."""
 
 import functools
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -32,24 +33,45 @@ ASSIGN_IDS = {
 tables_in = functools.cache(read_tables)
 
 
-@pytest.fixture(params=["odd", "sample"])
-def folder(request) -> str:
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The results of all selected queries, as futures. One small query alone would leave most cores idle."""
 
+    def run(name: str, folder: str):
+        return QUERIES[name](spark, folder).toArrow()
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if STATEMENTS[name]])
-def test_query_equals_its_sql(spark, folder, name):
-    result, expected = QUERIES[name](spark, folder), run_sql(folder, STATEMENTS[name])
-    assert not expected or result.columns == list(expected[0])
-    assert_same_rows(result, expected)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {(p["name"], p["tables"]): pool.submit(run, p["name"], request.getfixturevalue(p["tables"])) for p in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if not STATEMENTS[name] and name not in ESTIMATES])
-def test_query_equals_brute_force(spark, folder, name):
-    rows, expected = rows_of(QUERIES[name](spark, folder)), list(getattr(brute_force, name)(tables_in(folder)))
-    if name in ASSIGN_IDS:
-        known = {None, *(row["product_id"] for row in expected)}
-        new_ids = [row["product_id"] for row in rows if row["product_id"] not in known]
-        assert len(new_ids) == len(set(new_ids))
-        rows = [row if row["product_id"] in known else row | {"product_id": brute_force.NEW_ID} for row in rows]
-    assert_same_rows(rows, expected)
+def with_new_ids_masked(rows: list[dict], expected: list[dict]) -> list[dict]:
+    """A new product may get any id that no other product has."""
+    known = {None, *(row["product_id"] for row in expected)}
+    new_ids = [row["product_id"] for row in rows if row["product_id"] not in known]
+    assert len(new_ids) == len(set(new_ids))
+    return [row if row["product_id"] in known else row | {"product_id": brute_force.NEW_ID} for row in rows]
+
+
+def assert_right(name: str, folder: str, result) -> None:
+    rows = rows_of(result)
+    if STATEMENTS[name]:
+        expected = run_sql(folder, STATEMENTS[name])
+        assert not expected or result.column_names == list(expected[0])
+    else:
+        expected = list(getattr(brute_force, name)(tables_in(folder)))
+    assert_same_rows(with_new_ids_masked(rows, expected) if name in ASSIGN_IDS else rows, expected)
+
+
+@pytest.mark.parametrize("tables", ["odd", "sample", "empty"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in ESTIMATES])
+def test_query_equals_its_sql_or_brute_force(request, results, name, tables):
+    assert_right(name, request.getfixturevalue(tables), results[name, tables].result())
+
+
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", sorted(ESTIMATES))
+def test_estimates_cope_without_rows(results, name, tables):
+    overall = [{"sales_month": None, "marketplace": None, "active_asins": 0}]
+    assert rows_of(results[name, tables].result()) == (overall if name == "approx_active_asins" else [])

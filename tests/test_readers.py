@@ -54,6 +54,25 @@ def test_anything_but_one_well_shaped_object_is_bad_json(spark):
     assert set(reasons(spark, [*odd_tables.BAD_DOCUMENTS, *shapes, b'{"a": "\xff"}'])) == {"bad_json"}
 
 
+def test_extreme_documents_get_a_verdict_like_any_other(spark):
+    deep = "[" * 5000 + "]" * 5000
+    numbers = ['"1e-999999999"', '"0e99"', "1e-999999999", '"1e999999999"', '"1e99999999999999999999"', "9" * 900]
+    assert reasons(spark, [report(sold(number)) for number in numbers]) == [None] * 3 + ["bad_value"] * 3
+    assert None not in reasons(spark, [deep, report(sold(deep)), "{" * 5000])
+
+
+def test_randomly_damaged_reports_get_the_verdict_of_a_strict_json_parser(spark):
+    random, payloads = Random(6), []
+    whole = report('{"childAsin": "A\\u00e9", "x": [1, {"y": null}], "trafficByAsin": {}}', sold('"7"', "-10.25"))
+    for _ in range(4000):
+        text = whole
+        for _ in range(random.choice([1, 1, 2])):
+            at = random.randrange(len(text) + 1)
+            text = text[:at] + random.choice(["", *'{}[]",:\\ \n\x0c0-.e/']) + text[at + random.choice([0, 1, 1, 4]) :]
+        payloads.append(text.encode())
+    assert reasons(spark, payloads) == [formats.sales_report(payload)[0] for payload in payloads]
+
+
 def test_gzip_has_to_be_complete(spark):
     packed = gzip.compress(report("{}").encode())
     assert reasons(spark, [packed, packed[:-1], packed + b"tail", packed[:2]]) == [None, *["bad_gzip"] * 3]
@@ -87,12 +106,12 @@ def test_later_array_elements_never_fill_in(spark):
 def test_each_file_is_read_by_its_own_header(spark):
     payloads = [
         "sku\tafn-reserved-quantity\n A \t1\n\t9\n",
-        gzip.compress("﻿afn-reserved-quantity\tsku\r\n\r\nN/A\tB".encode()),
+        gzip.compress("\ufeffafn-reserved-quantity\tsku\r\n\r\nN/A\tB".encode()),
         "SKU\nC",
         b"sku\tsku\nfirst\tD\xff\tsurplus",
     ]
     rows = parse_inventory_files(files_of(spark, payloads)).rows
-    assert tuples(rows, "sku", "reserved_quantity") == [("A", 1), ("B", None), ("D�", None)]
+    assert tuples(rows, "sku", "reserved_quantity") == [("A", 1), ("B", None), ("D\ufffd", None)]
 
 
 def test_listings_keep_their_whole_source_record(spark):

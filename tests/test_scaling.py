@@ -65,7 +65,7 @@ def test_a_payload_is_unpacked_and_parsed_once(spark, odd, query, parser, python
 def test_filters_reach_the_scan(spark, odd):
     assert "EqualTo(feed,sales)" in plan_of(parsing.flatten_sales_traffic(spark, odd))
     assert "StringStartsWith(s3_key,amazon/GET_SALES" in plan_of(archive.latest_raw_files(spark, odd))
-    assert "EqualTo(marketplace,US)" in plan_of(sales_loads.select_slice(spark, odd))
+    assert "EqualTo(marketplace,US)" in plan_of(sales_loads.select_slice(spark, odd, "US"))
 
 
 def test_unused_columns_are_not_read(spark, odd, tmp_path):

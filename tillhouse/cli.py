@@ -4,6 +4,7 @@ import argparse
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +24,6 @@ from tillhouse.plans import (
 )
 from tillhouse.queries import all_queries
 from tillhouse.reports import archive, jobs
-from tillhouse.scratch import materialize
 from tillhouse.session import build_session
 from tillhouse.sources.archive import open_archive
 from tillhouse.sources.database import database_at
@@ -58,6 +58,7 @@ OPTIONS = {
     "--interval": {"help": "keep running with a batch this often, such as '5 minutes' (default: catch up and stop)"},
     "--output": {"help": "a new folder to write the whole result to as Parquet"},
     "stream": {"choices": STREAMS},
+    "statement": {"help": "Spark SQL, in which the tables go by their names"},
     "query": {"help": "a function of tillhouse.queries"},
 }
 
@@ -69,7 +70,7 @@ class Run:
     spark: SparkSession
     options: argparse.Namespace
 
-    @property
+    @cached_property
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.options.warehouse, getattr(self.options, "archive", None))
 
@@ -81,7 +82,7 @@ class Run:
     def marketplaces(self) -> Sequence[str] | DataFrame:
         return self.options.marketplace or self.inputs[schemas.MARKETPLACES]
 
-    @property
+    @cached_property
     def run_at(self) -> datetime:
         return self.options.run_at or datetime.now(timezone.utc)
 
@@ -93,6 +94,12 @@ class Run:
         for report in reports:
             report.orderBy(report.columns[0]).show(self.options.rows, truncate=100)
 
+    def deliver(self, result: DataFrame) -> None:
+        if self.options.output:
+            result.write.parquet(self.options.output)
+        else:
+            result.show(self.options.rows, truncate=100)
+
 
 # A command returns False to signal failure.
 COMMANDS: dict[Callable[[Run], bool | None], tuple[str, ...]] = {}
@@ -115,8 +122,8 @@ def _any_succeeded(marketplaces: DataFrame) -> bool:
 @command("--warehouse", "--export")
 def set_up(run: Run) -> None:
     """Create the tables that are absent."""
-    export = Inputs(run.spark, run.options.export) if run.options.export else None
-    run.show(setup.table_sizes(setup.set_up(run.warehouse, export)))
+    existing = Inputs(run.spark, run.options.export) if run.options.export else None
+    run.show(setup.table_sizes(setup.set_up(run.warehouse, existing)))
 
 
 @command(*LOAD, "--listings")
@@ -189,9 +196,9 @@ def rebuild_warehouse(run: Run) -> None:
 @command("--warehouse", "--archive")
 def audit_archive(run: Run) -> bool:
     """Count the archive's files and show the newest; fails if it is empty."""
-    listing = materialize(open_archive(run.spark, run.warehouse.archive_folder).drop("payload"), "listing")
-    census = archive.archive_audit(listing)
-    run.show(census, archive.latest_raw_files(listing))
+    objects = open_archive(run.spark, run.warehouse.archive_folder)
+    census = archive.archive_audit(objects)
+    run.show(census, archive.latest_raw_files(objects))
     return not census.where("has_files").isEmpty()
 
 
@@ -229,11 +236,20 @@ def query(run: Run) -> None:
     queries = all_queries()
     if run.options.query not in queries:
         raise SystemExit(f"Unknown query. Choose from: {', '.join(sorted(queries))}")
-    result = queries[run.options.query](run.spark, run.options.inputs)
-    if run.options.output:
-        result.write.parquet(run.options.output)
-    else:
-        run.show(result)
+    run.deliver(queries[run.options.query](run.spark, run.options.inputs))
+
+
+@command("statement", "--warehouse", "--output")
+def sql(run: Run) -> None:
+    """Run a SQL query over the warehouse's tables."""
+    setup.register_views(run.warehouse)
+    run.deliver(run.spark.sql(run.options.statement))
+
+
+@command("--warehouse", "--inputs")
+def export(run: Run) -> None:
+    """Copy the warehouse's tables into a folder that does not have them yet, for the ready-made queries."""
+    setup.export_tables(run.warehouse, run.inputs)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -11,7 +11,7 @@ TEXT = "text"
 NUMBER = "number"
 Shape = str | list | dict
 
-_JSON_NUMBER = r'^"?(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"?\z'
+_MANTISSA = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?"
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
 
 
@@ -34,12 +34,13 @@ def _text_faults(value: str, shape: Shape, depth: int = 0) -> list[str]:
 def parse_document(text: str, shape: dict) -> str:
     """The text as a struct; null unless it is exactly one JSON object whose declared fields hold the right kinds.
 
-    `from_json` ignores whatever follows the first value. Parsing the text as the first of two array elements turns
-    such a tail into a syntax error or a wrong length.
+    `from_json` ignores whatever follows the first value. So the text is parsed inside an envelope, whose closing part
+    comes out as it was written only if the text neither has such a tail nor closes more than it opened.
     """
-    wrapped = f"""concat('{{"pair":[', {text}, ',null]}}')"""
-    parsed = f"from_json({wrapped}, 'pair array<{_schema(shape)}>, error string', {_OPTIONS})"
-    faults = ["parsed.error IS NOT NULL", "size(parsed.pair) != 2", *_text_faults("get(parsed.pair, 0)", shape)]
+    envelope = f"""concat('{{"pair":[', {text}, ',null],"sealed":true}}')"""
+    parsed = f"from_json({envelope}, 'pair array<{_schema(shape)}>, sealed boolean, error string', {_OPTIONS})"
+    intact = "parsed.error IS NULL AND parsed.sealed AND size(parsed.pair) = 2 AND get(parsed.pair, 1) IS NULL"
+    faults = [f"({intact}) IS NOT TRUE", *_text_faults("get(parsed.pair, 0)", shape)]
     return f"transform(array({parsed}), parsed -> IF({' OR '.join(faults)}, NULL, get(parsed.pair, 0)))[0]"
 
 
@@ -49,11 +50,17 @@ def as_text(leaf: str) -> str:
 
 
 def as_number(leaf: str, kind: str) -> str:
-    """A JSON number, or a string holding just one, rounded half away from zero to `kind`; null if it does not fit."""
-    digits = f"regexp_extract(to_json({leaf}), r'{_JSON_NUMBER}', 1)"
-    if kind == "int":
-        digits = f"try_cast({digits} AS decimal(10,0))"
-    return f"try_cast({digits} AS {kind})"
+    """A JSON number, or a string holding just one, rounded half away from zero to `kind`; null if it does not fit.
+
+    Only a number with an exponent passes through a double, since one like 1e-999999999 would crash a decimal cast.
+    """
+
+    def digits(pattern: str) -> str:
+        return rf"""regexp_extract(to_json({leaf}), r'^"?({pattern})"?\z', 1)"""
+
+    decimal = "decimal(10,0)" if kind == "int" else kind
+    plain, scientific = digits(_MANTISSA), f"try_cast({digits(_MANTISSA + '[eE][+-]?[0-9]++')} AS double)"
+    return f"try_cast(coalesce(try_cast({plain} AS {decimal}), try_cast({scientific} AS {decimal})) AS {kind})"
 
 
 def is_present(leaf: str) -> str:

@@ -26,7 +26,10 @@ class RestockPolicy:
     planning_days: int = 90
 
 
-def restock_plan(stock: DataFrame, weekly: DataFrame, today: date, policy: RestockPolicy = RestockPolicy()) -> DataFrame:
+USUAL_POLICY = RestockPolicy()
+
+
+def restock_plan(stock: DataFrame, weekly: DataFrame, today: date, policy: RestockPolicy = USUAL_POLICY) -> DataFrame:
     """One recommendation per SKU: 'order_now', 'order_later', 'enough_stock' or 'no_demand', with date and quantity.
 
     The `stock_position` is the last snapshot's available stock, less the demand expected since, plus inbound units.

@@ -1,15 +1,24 @@
-"""The many-to-one join that the library uses wherever a key on the big side may be hot."""
+"""Two ways to combine tables that hold up when one of them is huge."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def look_up(rows: DataFrame, entries: DataFrame, key: Iterable[str] | Column, how: str = "left") -> DataFrame:
     """Join `rows` to `entries`, an aggregate with one row per key.
 
-    Joined directly, an aggregate lends the join its own partitioning, and adaptive execution can then neither see
-    its size nor split a skewed partition. Giving it a shuffle of its own restores both: Spark broadcasts it if its
-    measured size is below the threshold, and otherwise spreads each hot key of `rows` over many tasks.
+    Joined directly, an aggregate lends the join its own partitioning, and adaptive execution then cannot split a
+    skewed partition. So it gets a shuffle of its own: Spark still broadcasts it if it is below the size threshold, and
+    otherwise spreads each hot key of `rows` over many tasks.
     """
     return rows.join(entries.hint("rebalance"), key if isinstance(key, Column) else list(key), how)
+
+
+def at_least(rows: DataFrame, column: str, other: DataFrame, bound: str) -> DataFrame:
+    """The rows whose column reaches `bound`, an aggregate over `other`.
+
+    Spark computes this scalar subquery first and pushes its value into the scan of `rows`, which then skips old data.
+    """
+    return rows.where(F.col(column) >= other.selectExpr(bound).scalar())

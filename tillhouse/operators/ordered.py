@@ -29,7 +29,9 @@ class Ordering:
         ranges = rows.repartitionByRange(*self.key, *map(F.expr, self.order))
         return materialize(ranges.selectExpr("*", "spark_partition_id() AS slice"), "slices")
 
-    def scan(self, sliced: DataFrame, sums: Mapping[str, str] | None = None, neighbours: Sequence[str] = ()) -> DataFrame:
+    def scan(
+        self, sliced: DataFrame, sums: Mapping[str, str] | None = None, neighbours: Sequence[str] = ()
+    ) -> DataFrame:
         """Add running sums and the values of adjacent rows.
 
         Each `name: value` in `sums` gives `name`, the sum up to and including the row, and `name_total`, the

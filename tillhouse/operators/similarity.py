@@ -53,7 +53,8 @@ def _signatures(profiles: DataFrame, threshold: Fraction, paired: str, single: s
     entry = "struct(xxhash64({}) AS signature, size(shared) - i AS reach)"
     starts = f"sequence(0, int(size(shared) - {needed}))"
     singles = f"transform({starts}, i -> {entry.format('shared[i]')})"
-    pairs = f"transform({starts}, i -> transform(slice(shared, 1, i + 1), w -> {entry.format('w, get(shared, i + 1)')}))"
+    pair = entry.format("earlier, get(shared, i + 1)")
+    pairs = f"transform({starts}, i -> transform(slice(shared, 1, i + 1), earlier -> {pair}))"
     both = f"concat(IF({single}, {singles}, array()), IF({paired}, flatten({pairs}), array()))"
     return profiles.selectExpr("*", f"inline({both})")
 

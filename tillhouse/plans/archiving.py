@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tillhouse.feeds import CATALOG
 from tillhouse.functions.archive_keys import catalog_key
 from tillhouse.functions.payloads import file_checksum
+from tillhouse.operators.joins import at_least
 from tillhouse.operators.merges import last_per_key, rows_to_insert
 from tillhouse.plans.overlap import side_by_side
 from tillhouse.schemas import ARCHIVE_MANIFEST, QUARANTINE
@@ -32,7 +33,7 @@ def archive_files(warehouse: Warehouse, files: DataFrame) -> None:
     choice, without their bytes: retrying an old file never overwrites a newer one.
     """
     manifest = warehouse[ARCHIVE_MANIFEST].create()
-    known = manifest.read()
+    known = at_least(manifest.read(), "landed_at", files, "min(landed_at)")
     entries = files.selectExpr("* EXCEPT (payload)", "octet_length(payload) AS size_bytes")
     deliveries = files.unionByName(known, allowMissingColumns=True)
     current = last_per_key(deliveries, ["s3_key"], ["landed_at", "file_id", "payload IS NOT NULL"])

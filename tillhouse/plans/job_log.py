@@ -31,7 +31,8 @@ def merge_events(warehouse: Warehouse, events: DataFrame) -> DataFrame:
 def _record(warehouse: Warehouse, feed: Feed, messages: DataFrame, run_at: datetime) -> None:
     """Append one message per job, numbered after everything that the log holds."""
     log = warehouse[JOB_LOG].create()
-    stamp = (f"{literal(run_at)} AS event_ts", f"'{SOURCE_SYSTEM}' AS source_system", f"'{feed.report_type}' report_type")
+    shared = {"event_ts": run_at, "source_system": SOURCE_SYSTEM, "report_type": feed.report_type}
+    stamp = [f"{literal(value)} AS {name}" for name, value in shared.items()]
     with log.lock:
         (last_seq,) = log.read().selectExpr("coalesce(max(seq), 0)").first()
         log.append(messages.selectExpr("*", *stamp, f"{last_seq + 1}L + monotonically_increasing_id() AS seq"))

@@ -120,12 +120,14 @@ def replay_product_identity(warehouse: Warehouse, archive: Archive, run_at: date
 def rebuild_warehouse(warehouse: Warehouse, archive: Archive, run_at: datetime) -> DataFrame:
     """Replay all feeds, build the identity map and both facts, and summarize the result per selling marketplace."""
     set_up(warehouse)
+    objects = open_archive(warehouse.spark, archive)
     replays = (replay_sales, replay_inventory, replay_product_identity)
-    side_by_side(warehouse.spark, *(partial(replay, warehouse, archive, run_at) for replay in replays))
+    side_by_side(warehouse.spark, *(partial(replay, warehouse, objects, run_at) for replay in replays))
     builds = (build_identity_map, build_sales_fact, build_inventory_fact)
     side_by_side(warehouse.spark, *(partial(build, warehouse, run_at) for build in builds))
 
-    sales = sales_summary(warehouse[FCT_SALES].read(), rows_with_product="count(product_id)", rows_with_sku="count(sku)")
+    sales_counts = {"rows_with_product": "count(product_id)", "rows_with_sku": "count(sku)"}
     stock_counts = {"inventory_rows": "count(*)", "inventory_resolved": "count(product_id)"}
+    sales = sales_summary(warehouse[FCT_SALES].read(), **sales_counts)
     stock = warehouse[FCT_INVENTORY].read().groupBy("marketplace").agg(*named(**stock_counts))
     return sales.join(stock, "marketplace", "left").fillna(0, list(stock_counts))

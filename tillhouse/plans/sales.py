@@ -10,6 +10,7 @@ from tillhouse.functions.dates import last_full_week
 from tillhouse.functions.numbers import money, sum_or_zero
 from tillhouse.functions.sql import as_utc, literal, named
 from tillhouse.operators.job_log import with_job_status
+from tillhouse.operators.joins import at_least
 from tillhouse.operators.marketplaces import (
     Marketplaces,
     marketplace_outcomes,
@@ -63,14 +64,17 @@ class SalesLoad:
         return marketplace_outcomes(self.requested, self.files.where("outcome != 'failed'"))
 
 
-def weeks_of_reports(files: DataFrame, staging: DataFrame) -> list[date]:
-    """The weeks that the files are for, and those under which their report ids are staged already.
+def weeks_of_reports(landed: DataFrame, staging: DataFrame) -> list[date]:
+    """The weeks that some landed files or rows are for, and those under which their reports are staged already.
 
-    The staging key has no date. This pass, which shuffles a row per report, lets a merge skip all other weeks.
+    The staging key has no date. This pass, which shuffles a row per report, lets a merge skip all other weeks. Since
+    report ids tend to grow, Parquet statistics spare it most of the history.
     """
     report = ["report_id", "marketplace"]
-    staged = staging.select(*report, "start_date").distinct().join(files, report, "left_semi")
-    return [week for (week,) in staged.select("start_date").union(files.select("report_date")).distinct().collect()]
+    incoming = landed.selectExpr(*report, "report_date AS start_date").distinct()
+    candidates = at_least(staging, "report_id", landed, "min(report_id)").select(*report, "start_date").distinct()
+    weeks = incoming.union(candidates.join(incoming, report, "left_semi")).select("start_date").distinct()
+    return [week for (week,) in weeks.collect()]
 
 
 def stage_sales(warehouse: Warehouse, files: DataFrame, run_at: datetime) -> Staged:

@@ -31,18 +31,21 @@ def untouched(fact: DataFrame) -> DataFrame:
 
 
 def build_sales_fact(warehouse: Warehouse, run_at: datetime, insert: bool = True) -> FactUpdate:
-    """Fill in rows whose product got its SKU late and, unless `insert` is off, add what staging has and the fact lacks.
+    """Fill in rows whose product got its SKU late and, unless `insert` is off, add the staged rows that are missing.
 
-    Figures in the fact are never restated. A first pass over the key columns finds the weeks that need repair, and no
-    other week is rewritten. Repairs and new rows take effect together.
+    Figures in the fact are never restated, and repairs and new rows take effect together. Only weeks that need repair
+    are rewritten. The fact remembers how far it has taken staging in, so after the first run only the weeks staged
+    since are compared, not the whole history.
     """
     warehouse.require(STG_SALES, DIM_PRODUCT, FCT_SALES)
-    table, products = warehouse[FCT_SALES], warehouse[DIM_PRODUCT].read()
-    before = table.read()
-    weeks = table.dates_of(repair_sales_facts(before, products).where("repaired"))
-    rows = repair_sales_facts(table.read(weeks), products).selectExpr("*", "false AS inserted")
+    staging, fact, products = warehouse[STG_SALES], warehouse[FCT_SALES], warehouse[DIM_PRODUCT].read()
+    before, taken_in = fact.read(), fact.version().source_version
+    to_repair = fact.dates_of(repair_sales_facts(before, products).where("repaired"))
+    rows = repair_sales_facts(before.where(fact.on_dates(to_repair)), products).selectExpr("*", "false AS inserted")
     if insert:
-        new = new_sales_facts(warehouse[STG_SALES].read(), before, products, run_at)
+        since, taken_in = taken_in, staging.version().number
+        weeks = staging.dates_written_since(since) if since else None
+        new = new_sales_facts(staging.read(weeks), fact.read(weeks), products, run_at)
         rows = rows.unionByName(new.selectExpr(*FCT_SALES.columns, "true AS inserted", "false AS repaired"))
-    written = table.replace(rows, weeks, flags=["inserted", "repaired"])
-    return FactUpdate(written.union(untouched(before.where(f"NOT {table.on_dates(weeks)}"))))
+    written = fact.replace(rows, to_repair, flags=["inserted", "repaired"], source_version=taken_in)
+    return FactUpdate(written.union(untouched(before.where(f"NOT {fact.on_dates(to_repair)}"))))

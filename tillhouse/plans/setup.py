@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.functions.sql import named
+from tillhouse.plans.job_log import read_log
 from tillhouse.plans.overlap import side_by_side
-from tillhouse.schemas import EXPORTED_TABLES, JOB_EVENTS, JOB_LOG, WAREHOUSE_TABLES, TableSpec
+from tillhouse.schemas import AUDIT_TABLES, EXPORTED_TABLES, JOB_EVENTS, JOB_LOG, WAREHOUSE_TABLES, TableSpec
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.warehouse import Warehouse
 
@@ -27,6 +28,20 @@ def adopt(warehouse: Warehouse, export: Inputs, *specs: TableSpec) -> Warehouse:
     return warehouse
 
 
+def export_tables(warehouse: Warehouse, export: Inputs) -> None:
+    """Write the tables as plain Parquet, in the layout that `set_up` takes over. No existing table is overwritten."""
+    for spec in EXPORTED_TABLES:
+        warehouse[spec].read().write.parquet(export.path(spec))
+
+
+def register_views(warehouse: Warehouse) -> None:
+    """Make the tables, as they are now, available to `spark.sql` under their names."""
+    for spec in (*WAREHOUSE_TABLES, *AUDIT_TABLES):
+        if warehouse[spec].exists():
+            rows = read_log(warehouse) if spec == JOB_LOG else warehouse[spec].read()
+            rows.createOrReplaceTempView(spec.name)
+
+
 def table_sizes(warehouse: Warehouse) -> DataFrame:
     """The number of rows and of marketplaces in each table."""
 

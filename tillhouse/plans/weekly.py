@@ -53,8 +53,9 @@ class WeeklyRun:
         """What each marketplace sold according to the fact, what this run changed there, and today's stock rows."""
         fact = self.fact_update.fact if self.fact_update else untouched(self.warehouse[FCT_SALES].read())
         sales = sales_summary(fact, **UPDATE_COUNTS, rows_with_product="count(product_id)")
-        stock = self.warehouse[FCT_INVENTORY].read([self.day]).groupBy("marketplace")
-        return sales.join(stock.agg(*named(inventory_rows="count(*)")), "marketplace", "left").fillna(0, "inventory_rows")
+        stock = self.warehouse[FCT_INVENTORY].read([self.day])
+        stocked = stock.groupBy("marketplace").agg(*named(inventory_rows="count(*)"))
+        return sales.join(stocked, "marketplace", "left").fillna(0, "inventory_rows")
 
 
 def weekly_refresh(
@@ -93,7 +94,9 @@ def weekly_refresh(
 
     # Neither of the first two reads what the other writes.
     side_by_side(
-        warehouse.spark, lambda: load_reports("sales", ingest_sales), lambda: load_reports("inventory", ingest_inventory)
+        warehouse.spark,
+        lambda: load_reports("sales", ingest_sales),
+        lambda: load_reports("inventory", ingest_inventory),
     )
     step("catalog", catalog)
     if listings:

@@ -55,7 +55,8 @@ _DELIVERIES = f"""{_FEEDS}, deliveries AS (
                concat_ws('_', feed, marketplace, report_id) || '.tsv') AS s3_key
     FROM report_files JOIN feeds USING (feed) WHERE feed != 'catalog'
     UNION ALL
-    SELECT 'catalog', response_id, fetched_at, encode(payload), '{CATALOG.prefix}' || marketplace || '/' || asin || '.json'
+    SELECT 'catalog', response_id, fetched_at, encode(payload),
+           '{CATALOG.prefix}' || marketplace || '/' || asin || '.json'
     FROM catalog_responses
 )"""
 
@@ -133,7 +134,9 @@ def _size_label(size: str) -> str:
         ELSE printf('%.2f GB', round_even({size} * 100 / 1024 ** 3, 0) / 100) END AS size_label"""
 
 
-FORMAT_SIZE_SQL = f"SELECT s3_key, octet_length(payload) AS size_bytes, {_size_label('size_bytes')} FROM archive_objects"
+FORMAT_SIZE_SQL = f"""
+SELECT s3_key, octet_length(payload) AS size_bytes, {_size_label("size_bytes")} FROM archive_objects
+"""
 
 
 def format_size(spark: SparkSession, folder: str, archive_folder: str | None = None) -> DataFrame:

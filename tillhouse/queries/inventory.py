@@ -91,7 +91,8 @@ def available_quantity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 INVENTORY_SUMMARY_SQL = f"""
-SELECT snapshot_date, marketplace, count(*) AS skus, sum(coalesce(fulfillable_quantity, 0))::BIGINT AS total_fulfillable,
+SELECT snapshot_date, marketplace, count(*) AS skus,
+       sum(coalesce(fulfillable_quantity, 0))::BIGINT AS total_fulfillable,
        sum({AVAILABLE})::BIGINT AS total_available, sum(coalesce(reserved_quantity, 0))::BIGINT AS total_reserved,
        sum(coalesce({INBOUND}, 0))::BIGINT AS total_inbound, count(*) FILTER ({AVAILABLE} = 0) AS out_of_stock
 FROM stg_inventory GROUP BY ALL

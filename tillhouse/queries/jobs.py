@@ -64,11 +64,13 @@ def job_failure_summary(spark: SparkSession, folder: str, run_at: datetime = RUN
 
 RUN_STATUS_SUMMARY_SQL = f"""
 WITH outcomes AS (
-    SELECT {utc("event_ts")}::DATE AS run_date, report_type, marketplace, arg_max(request_status, seq) = 'completed' AS ok
+    SELECT {utc("event_ts")}::DATE AS run_date, report_type, marketplace,
+           arg_max(request_status, seq) = 'completed' AS ok
     FROM job_events WHERE request_status IN ('completed', 'failed') GROUP BY ALL
 ), steps AS (
     SELECT run_date, report_type,
-           CASE count(*) FILTER (ok) WHEN 0 THEN 'failed' WHEN count(*) THEN 'success' ELSE 'partial' END AS step_status,
+           CASE count(*) FILTER (ok) WHEN 0 THEN 'failed' WHEN count(*) THEN 'success' ELSE 'partial' END
+               AS step_status,
            coalesce(string_agg(marketplace, ',' ORDER BY marketplace) FILTER (ok), '') AS ok_list,
            coalesce(string_agg(marketplace, ',' ORDER BY marketplace) FILTER (NOT ok), '') AS failed_list
     FROM outcomes GROUP BY ALL

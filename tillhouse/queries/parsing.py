@@ -30,7 +30,7 @@ from tillhouse.sources.inventory_reports import INVENTORY_HEADERS, parse_invento
 from tillhouse.sources.listings_reports import parse_listings_files
 from tillhouse.sources.parsed import REJECTED_PAYLOAD
 from tillhouse.sources.sales_reports import parse_sales_files, read_sales_reports
-from tillhouse.sources.tsv import read_tsv_cells, read_tsv_records
+from tillhouse.sources.tsv import read_tsv_cells, read_tsv_files, read_tsv_records
 
 RECORD_KEY = ("file_id", "row_pos")
 
@@ -74,6 +74,12 @@ def scan_tsv_reports(spark: SparkSession, folder: str) -> DataFrame:
     return cells.selectExpr(*RECORD_KEY, "column_name", "cell")
 
 
+def unreadable_tsv_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed inventory and listings reports that give no cells because they cannot be unpacked."""
+    files = read_tsv_files(Inputs(spark, folder).reports(INVENTORY, LISTINGS))
+    return files.where("reason IS NOT NULL").selectExpr("file_id", "feed", "marketplace", "report_date", "reason")
+
+
 def clean_text(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of landed reports that cleaning alters, other than empty ones, before and after."""
     cells = scan_tsv_reports(spark, folder).selectExpr("*", f"{text.clean_text('cell')} AS cleaned")
@@ -118,7 +124,8 @@ def scan_catalog_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_catalog_items(spark: SparkSession, folder: str) -> DataFrame:
     """The flat product attributes of every catalog document."""
-    return catalog_items(Inputs(spark, folder)).selectExpr("response_id", "asin", "marketplace", "readable", *ATTRIBUTES)
+    items = catalog_items(Inputs(spark, folder))
+    return items.selectExpr("response_id", "asin", "marketplace", "readable", *ATTRIBUTES)
 
 
 def first_array_value(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,7 +34,8 @@ def refresh_catalog(spark: SparkSession, folder: str, run_at: datetime = RUN_AT)
     """Run the catalog refresh and return the identity map; `kept_product_id` is null where the id is new."""
     warehouse, inputs = trial_warehouse(spark, folder, STG_SALES, DIM_PRODUCT, IDENTITY_MAP)
     refresh = catalog.refresh_catalog(warehouse, inputs[CATALOG_RESPONSES], inputs[MARKETPLACES], run_at)
-    return refresh.identity_map.join(refresh.products.select("product_id", "is_new").where("is_new"), "product_id", "left").selectExpr(
+    new_ids = refresh.products.where("is_new").select("product_id", "is_new")
+    return refresh.identity_map.join(new_ids, "product_id", "left").selectExpr(
         "child_asin",
         "marketplace",
         "parent_asin",
@@ -101,7 +102,8 @@ BUILD_IDENTITY_MAP_SQL = f"""
 WITH resolved AS ({RESOLVE_IDENTITY_SQL})
 SELECT child_asin, marketplace, parent_asin, product_id, sku, title, brand, {RUN_TIME} AS updated_at FROM resolved
 UNION ALL BY NAME
-SELECT * REPLACE ({utc("updated_at")} AS updated_at) FROM identity_map ANTI JOIN resolved USING (marketplace, child_asin)
+SELECT * REPLACE ({utc("updated_at")} AS updated_at)
+FROM identity_map ANTI JOIN resolved USING (marketplace, child_asin)
 """
 
 
@@ -258,7 +260,8 @@ SELECT product_id, marketplace, asin, title, coalesce(units, 0)::BIGINT AS units
        (SELECT count(*) FROM stg_listings l WHERE l.marketplace = p.marketplace AND l.asin = p.asin) AS listings,
        stock_date,
        (SELECT sum({AVAILABLE})::BIGINT FROM stg_inventory s
-        WHERE s.marketplace = p.marketplace AND s.asin = p.asin AND s.snapshot_date = p.stock_date) AS available_quantity
+        WHERE s.marketplace = p.marketplace AND s.asin = p.asin AND s.snapshot_date = p.stock_date
+       ) AS available_quantity
 FROM dated p LEFT JOIN sold USING (marketplace, asin)
 """
 

@@ -200,7 +200,8 @@ WITH {FIRST_STAGED}, staged AS (
 SELECT marketplace, start_date, coalesce(staged.n, 0) AS staged_rows,
        coalesce(staged.revenue, 0)::DECIMAL(24,2) AS staged_revenue, coalesce(fact.n, 0) AS fact_rows,
        coalesce(fact.revenue, 0)::DECIMAL(24,2) AS fact_revenue, coalesce(surplus, 0) AS surplus_rows,
-       CASE WHEN fact.n IS NULL THEN 'not_loaded' WHEN staged.n IS NULL THEN 'not_staged' WHEN surplus > 0 THEN 'repeated'
+       CASE WHEN fact.n IS NULL THEN 'not_loaded' WHEN staged.n IS NULL THEN 'not_staged'
+            WHEN surplus > 0 THEN 'repeated'
             WHEN (staged_rows, staged_revenue) = (fact_rows, fact_revenue) THEN 'equal' ELSE 'differs' END AS verdict
 FROM staged FULL JOIN fact USING (marketplace, start_date)
 """

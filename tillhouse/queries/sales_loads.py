@@ -1,5 +1,6 @@
 """Loading sales: from landed reports through staging to the fact, and the whole weekly run."""
 
+import logging
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,8 @@ from tillhouse.schemas import (
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.sales_reports import parse_sales_files
 
+logger = logging.getLogger(__name__)
+
 STAGED_COLUMNS = ("report_id", *SALES_ROW, "report_document_id", "s3_key", "file_checksum", "loaded_at")
 FIGURES = ("units_ordered", "ordered_product_sales_amount")
 
@@ -48,10 +51,11 @@ def ingest_sales_dry_run(spark: SparkSession, folder: str, run_at: datetime = RU
     """Rehearse the weekly sales load, and return the log rows that it touched."""
     warehouse, inputs = trial_warehouse(spark, folder, STG_SALES, JOB_LOG)
     load = sales.ingest_sales(warehouse, inputs[REPORT_FILES], inputs[MARKETPLACES], run_at, dry_run=True)
+    touched = load.files.where("outcome = 'archived'").select(*FILE_JOB_KEY).distinct()
     return (
         read_log(warehouse)
         .where(f"source_system = '{SOURCE_SYSTEM}' AND report_type = '{SALES.report_type}'")
-        .join(load.files.where("outcome = 'archived'").select(*FILE_JOB_KEY).distinct(), list(FILE_JOB_KEY), "left_semi")
+        .join(touched, list(FILE_JOB_KEY), "left_semi")
         .selectExpr(
             "marketplace",
             "report_id",
@@ -106,7 +110,8 @@ def stage_sales_by_week(spark: SparkSession, folder: str, run_at: datetime = RUN
 def weekly_refresh(spark: SparkSession, folder: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Do the Monday run, and return each marketplace's sales totals and what the run changed."""
     warehouse, inputs = trial_warehouse(spark, folder, *EXPORTED_TABLES, JOB_LOG)
-    run = weekly.weekly_refresh(warehouse, inputs[REPORT_FILES], inputs[CATALOG_RESPONSES], inputs[MARKETPLACES], run_at)
+    files, responses = inputs[REPORT_FILES], inputs[CATALOG_RESPONSES]
+    run = weekly.weekly_refresh(warehouse, files, responses, inputs[MARKETPLACES], run_at)
     if run.errors:
         raise RuntimeError(f"These steps raised errors: {', '.join(run.errors)}.") from next(iter(run.errors.values()))
     return run.summary
@@ -187,7 +192,7 @@ def table_io(
     warehouse, inputs = trial_warehouse(spark, folder)
     table, rows = warehouse[STG_SALES].create(), inputs[STG_SALES]
     for batch in (f"loaded_at < {literal(split_at)}", "false", f"loaded_at >= {literal(split_at)}"):
-        table.append(rows.where(batch))
+        logger.info("Appended %d rows.", table.append(rows.where(batch)).count())
     totals = named(
         row_count="count(*)",
         reports="count(DISTINCT report_id)",
@@ -198,17 +203,21 @@ def table_io(
     return table.read().groupBy("marketplace", "start_date").agg(*totals)
 
 
-SELECT_SLICE_SQL = f"SELECT id, {', '.join(SALES_ROW)} FROM stg_sales WHERE marketplace = 'US'"
+SELECT_SLICE_SQL = f"SELECT id, {', '.join(SALES_ROW)} FROM stg_sales SEMI JOIN marketplaces USING (marketplace)"
 
 
-def select_slice(spark: SparkSession, folder: str, marketplace: str | None = "US", week: date | None = None) -> DataFrame:
-    """The staged sales of one marketplace, one week or both, by filters that reach the files."""
-    warehouse, _ = trial_warehouse(spark, folder, STG_SALES)
-    return warehouse[STG_SALES].read([week] if week else None, marketplace).selectExpr("id", *SALES_ROW)
+def select_slice(
+    spark: SparkSession, folder: str, marketplace: str | None = None, week: date | None = None
+) -> DataFrame:
+    """The staged sales of all configured marketplaces, or of one, in all weeks or in one."""
+    warehouse, inputs = trial_warehouse(spark, folder, STG_SALES)
+    chosen = inputs[MARKETPLACES] if marketplace is None else [marketplace]
+    return marketplaces.within(warehouse[STG_SALES].read([week] if week else None), chosen).selectExpr("id", *SALES_ROW)
 
 
 _IN_FACT = """EXISTS (SELECT 1 FROM fct_sales f
-    WHERE f.start_date = s.start_date AND f.marketplace = s.marketplace AND f.child_asin IS NOT DISTINCT FROM s.child_asin)"""
+    WHERE f.start_date = s.start_date AND f.marketplace = s.marketplace
+      AND f.child_asin IS NOT DISTINCT FROM s.child_asin)"""
 
 UNLOADED_SALES_SQL = f"""
 SELECT id, report_id, marketplace, start_date, child_asin, units_ordered, ordered_product_sales_amount

@@ -5,7 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators import constraints
 from tillhouse.plans import publishing, quality, setup
 from tillhouse.queries.common import trial_warehouse
-from tillhouse.schemas import DIM_PRODUCT, EXPORTED_TABLES, FCT_INVENTORY, FCT_SALES, IDENTITY_MAP, STG_INVENTORY, STG_SALES
+from tillhouse.schemas import (
+    DIM_PRODUCT,
+    EXPORTED_TABLES,
+    FCT_INVENTORY,
+    FCT_SALES,
+    IDENTITY_MAP,
+    STG_INVENTORY,
+    STG_SALES,
+)
 from tillhouse.sources.database import database_at
 from tillhouse.sources.folders import local_path
 from tillhouse.sources.inputs import Inputs

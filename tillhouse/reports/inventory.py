@@ -7,14 +7,13 @@ it is never summed across dates.
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import week_start
 from tillhouse.functions.numbers import ratio, sum_or_zero
 from tillhouse.functions.sql import literal, named, once
 from tillhouse.functions.stock import AVAILABLE_QUANTITY, TOTAL_INBOUND
 from tillhouse.operators.facts import weekly_sales
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.joins import at_least, look_up
 from tillhouse.schemas import PRODUCT_KEY, SKU_KEY, SOLD_PRODUCT_KEY
 
 
@@ -70,13 +69,9 @@ def product_stock(stock: DataFrame) -> DataFrame:
 
 
 def recent_weeks(weekly: DataFrame, stock: DataFrame, days: int) -> DataFrame:
-    """Each product's `weeks` since `days` before the first snapshot, as an array of `(start_date, units)`.
-
-    Sales history is much longer than stock history; the cut-off reaches the scan as a scalar subquery.
-    """
-    since = stock.selectExpr(f"min(snapshot_date) - {days}").scalar()
+    """Each product's `weeks` since `days` before the first snapshot, as an array of `(start_date, units)`."""
     return (
-        weekly.where(F.col("start_date") >= since)
+        at_least(weekly, "start_date", stock, f"min(snapshot_date) - {days}")
         .where("units IS NOT NULL")
         .withColumnRenamed("child_asin", "asin")
         .groupBy(*PRODUCT_KEY)
@@ -123,9 +118,8 @@ def lost_sales_estimate(stock: DataFrame, weekly: DataFrame, days: int = 56) ->
 
 def weekly_sell_through(stock: DataFrame, staged_sales: DataFrame) -> DataFrame:
     """Each product week's units as a share of these units plus the stock at the week's last snapshot."""
-    first_snapshot = stock.selectExpr("min(snapshot_date)").scalar()
-    first_week = staged_sales.where(F.col("end_date") >= first_snapshot).selectExpr("min(start_date)").scalar()
-    weekly = weekly_sales(staged_sales.where(F.col("start_date") >= first_week))
+    with_stock = at_least(staged_sales, "end_date", stock, "min(snapshot_date)")
+    weekly = weekly_sales(at_least(staged_sales, "start_date", with_stock, "min(start_date)"))
     levels = (
         product_stock(stock)
         .withColumnRenamed("asin", "child_asin")

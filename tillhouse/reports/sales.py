@@ -181,12 +181,13 @@ def compare_countries(weekly: DataFrame, marketplaces: DataFrame) -> DataFrame:
     """Each seller's lifetime units, sessions and conversion of a product in the US beside those in Canada."""
     measures = {}
     for country in ("us", "ca"):
-        units, sessions = (f"sum({name}) FILTER (WHERE country = '{country.upper()}')" for name in ("units", "sessions"))
+        there = f"FILTER (WHERE country = '{country.upper()}')"
+        units, sessions = f"sum(units) {there}", f"sum(sessions) {there}"
         measures[f"{country}_units"] = units
         measures[f"{country}_sessions"] = sessions
         measures[f"{country}_conversion_pct"] = ratio(f"100D * {units}", sessions)
-    sellers = marketplaces.where("country IN ('US', 'CA')")
-    return product_totals(weekly).join(sellers, "marketplace").groupBy("seller_id", "child_asin").agg(*named(**measures))
+    placed = product_totals(weekly).join(marketplaces.where("country IN ('US', 'CA')"), "marketplace")
+    return placed.groupBy("seller_id", "child_asin").agg(*named(**measures))
 
 
 def approx_active_asins(staged_sales: DataFrame, sketch_bits: int = 14) -> DataFrame:

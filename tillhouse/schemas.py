@@ -193,3 +193,4 @@ ARCHIVE_MANIFEST = TableSpec(
     ("feed", "file_id"),
 )
 CONSTRAINT_VIOLATIONS = TableSpec("constraint_violations", typed("string", "rule_name", "marketplace", "record"))
+AUDIT_TABLES = (QUARANTINE, ARCHIVE_MANIFEST, CONSTRAINT_VIOLATIONS)

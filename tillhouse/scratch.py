@@ -3,10 +3,14 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.hadoop import HadoopFiles, NewFolder
+
 
 @functools.cache
 def _process_folder() -> tempfile.TemporaryDirectory:
@@ -29,12 +33,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once and cut their lineage.
+    """Compute `rows` once and cut their lineage. The files stay, since the caller's result may still need them.
 
     Parquet is used instead of `checkpoint()` because each later reader then prunes columns, and because Spark
     decides on broadcasts from the true file size rather than from an estimate.
     """
-    folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def materialized_briefly(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like `materialize`, but only for the length of a block, so that a stream leaves nothing behind per batch."""
+    root = scratch_root(rows.sparkSession)
+    folder = NewFolder(HadoopFiles(rows.sparkSession, root), f"{root}/{purpose}-")
+    try:
+        yield _write_and_read(rows, folder.path)
+    finally:
+        folder.discard()

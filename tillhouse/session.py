@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column costs about ten calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has a few hundred small stages, whose compiled code does not fit the default cache of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

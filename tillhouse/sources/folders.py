@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from tillhouse.functions.payloads import binary_batches
+from tillhouse.scratch import materialize
 
 # Folder levels walked between shuffles: down to the archive's marketplaces, then to their days, then all the rest.
 _LEVELS_PER_STAGE = (3, 3, math.inf)
@@ -60,7 +61,8 @@ def _walk(files: fs.FileSystem, root: str, entry: dict, levels: float) -> Iterat
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file at any depth: `s3_key` (its relative path), `modified_at`, `size_bytes` and `payload`.
 
-    Bytes are fetched after any filters on the other columns, and not at all if `payload` goes unused.
+    The folder is listed once, now, so that all readers and repeated tasks see the same files. Bytes are fetched after
+    any filters on the other columns, and not at all if `payload` goes unused.
     """
     folder = local_path(folder) or folder
 
@@ -82,10 +84,11 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     listing = spark.sql("SELECT '' AS s3_key, 0L AS modified_micros, bigint(NULL) AS size_bytes")
-    for levels in _LEVELS_PER_STAGE:
-        listing = listing.mapInArrow(descend(levels), listing.schema).repartition(tasks, "s3_key")
+    for stage, levels in enumerate(_LEVELS_PER_STAGE):
+        shared_out = listing.repartition(tasks, "s3_key") if stage else listing
+        listing = shared_out.mapInArrow(descend(levels), listing.schema)
     described = listing.selectExpr("s3_key", "timestamp_micros(modified_micros) AS modified_at", "size_bytes")
-    return described.withColumn("payload", fetch("s3_key"))
+    return materialize(described, "listing").repartition(tasks, "s3_key").withColumn("payload", fetch("s3_key"))
 
 
 def _read(files: fs.FileSystem, path: str) -> bytes:

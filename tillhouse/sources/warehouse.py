@@ -8,7 +8,6 @@ No data is ever deleted. Each table expects one writing job at a time.
 
 import json
 import threading
-import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -19,80 +18,59 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.sql import listed, literal
 from tillhouse.schemas import TableSpec, typed
+from tillhouse.sources.hadoop import HadoopFiles, NewFolder
 
 
 class MissingTableError(LookupError):
     """A job needs a table that the warehouse does not have."""
 
 
-class _Files:
-    """The few Hadoop file operations that tables need besides Spark's reader and writer."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._system = self._path(root).getFileSystem(self._settings)
-
-    def qualified(self, name: str) -> str:
-        path = self._path(name)
-        return path.getFileSystem(self._settings).makeQualified(path).toString()
-
-    def exists(self, path: str) -> bool:
-        return self._system.exists(self._path(path))
-
-    def names(self, folder: str) -> list[str]:
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
-
-    def read(self, path: str) -> bytes:
-        stream = self._system.open(self._path(path))
-        try:
-            return bytes(stream.readAllBytes())
-        finally:
-            stream.close()
-
-    def create(self, path: str, content: bytes) -> None:
-        draft, final = self._path(f"{path}.{uuid.uuid4().hex}.draft"), self._path(path)
-        stream = self._system.create(draft)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
-        if self._system.exists(final) or not self._system.rename(draft, final):
-            raise FileExistsError(f"Another job wrote {path} first; run this one again.")
-
-    def remove(self, folder: str) -> None:
-        self._system.delete(self._path(folder), True)
-
-
 @dataclass(frozen=True)
-class _Version:
-    """What a table consists of: folders of its own, and possibly an adopted table less the dates replaced since."""
+class Version:
+    """What a table consists of: folders of its own, and possibly an adopted table less the dates replaced since.
+
+    A table that is built from another can note in `source_version` up to which version it has taken that one in.
+    """
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
     adopted: str | None = None
     replaced_dates: list[str] = field(default_factory=list)
+    source_version: int | None = None
+
+
+def _date_of(folder: str) -> date:
+    return date.fromisoformat(folder.rpartition("=")[2])
 
 
 def _dated(folders: Sequence[str], dates: Collection[date]) -> list[str]:
-    endings = tuple(f"={day.isoformat()}" for day in dates)
-    return [folder for folder in folders if folder.endswith(endings)]
+    wanted = set(dates)
+    return [folder for folder in folders if wanted and _date_of(folder) in wanted]
 
 
 class Table:
-    """One table. Threads of a job take turns at writing it; `lock` lets one of them keep its turn over several calls."""
+    """One table. Threads of a job take turns at writing it; `lock` lets one keep its turn over several calls."""
 
-    def __init__(self, spark: SparkSession, files: _Files, root: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, files: HadoopFiles, root: str, spec: TableSpec):
         self.spec = spec
         self.path = f"{root}/{spec.name}"
         self.lock = threading.RLock()
         self._spark = spark
         self._files = files
-        self._seen = _Version()
+        self._seen = Version()
 
     def exists(self) -> bool:
         return self._seen.number > 0 or self._files.exists(self._version_file(1))
 
+    def version(self) -> Version:
+        """The newest version. The folder of versions is listed only if it has one that this object has not seen."""
+        if self._files.exists(self._version_file(self._seen.number + 1)):
+            newest = max(name for name in self._files.names(f"{self.path}/_versions") if name.endswith(".json"))
+            self._seen = self._load(f"{self.path}/_versions/{newest}")
+        if not self._seen.number:
+            raise MissingTableError(f"Table {self.spec.name} does not exist at {self.path}; set up the warehouse.")
+        return self._seen
+
     def create(self, adopt: str | None = None) -> "Table":
         """Create the table unless it exists: empty, or starting from the Parquet table at `adopt`.
 
@@ -100,19 +78,19 @@ class Table:
         """
         with self.lock:
             if not self.exists():
-                self._commit(_Version(adopted=adopt and self._files.qualified(adopt)))
+                self._commit(Version(adopted=adopt and self._files.qualified(adopt)))
         return self
 
     def create_from(self, rows: DataFrame) -> "Table":
         """Create the table with a copy of the rows unless it exists. It appears only once all are written."""
         with self.lock:
             if not self.exists():
-                self._commit(_Version(folders=self._write(rows)))
+                self._commit(Version(folders=self._write(rows)))
         return self
 
     def read(self, dates: Collection[date] | None = None, marketplace: str | None = None) -> DataFrame:
         """The current rows, optionally of some partition dates or one marketplace. Other dates are not even listed."""
-        version = self._current()
+        version = self.version()
         folders = version.folders if dates is None else _dated(version.folders, dates)
         parts = [self._scan(folders)] if folders or not version.adopted else []
         if version.adopted:
@@ -127,26 +105,36 @@ class Table:
         """Add the rows and return them as stored, so that their `count()` is true. An empty batch leaves no trace."""
         return self.replace(rows, dates=[])
 
-    def replace(self, rows: DataFrame, dates: Collection[date] | None = None, flags: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self,
+        rows: DataFrame,
+        dates: Collection[date] | None = None,
+        flags: Sequence[str] = (),
+        source_version: int | None = None,
+    ) -> DataFrame:
         """In one step, drop all rows or those of the given partition dates, add the new ones, and return these.
 
         `flags` names boolean columns, such as "this row changed", that come back with the stored rows but are no part
         of the table. They let a job report what it did without running its merge a second time.
         """
         with self.lock:
-            before = self._current()
+            before = self.version()
             folders = self._write(rows, flags)
             if dates is None:
-                after = _Version(before.number, folders)
+                after = Version(before.number, folders, source_version=source_version)
             else:
-                dropped = set(_dated(before.folders, dates))
-                kept = [folder for folder in before.folders if folder not in dropped]
+                kept = sorted(set(before.folders) - set(_dated(before.folders, dates)))
                 replaced = sorted({*before.replaced_dates, *map(str, dates)}) if before.adopted else []
-                after = _Version(before.number, kept + folders, before.adopted, replaced)
+                after = Version(before.number, sorted(kept + folders), before.adopted, replaced, source_version)
             if after != before:
                 self._commit(after)
         return self._scan(folders, flags)
 
+    def dates_written_since(self, number: int) -> list[date]:
+        """The partition dates that got rows after the given version, found without reading any."""
+        added = set(self.version().folders) - set(self._load(self._version_file(number)).folders)
+        return sorted({_date_of(folder) for folder in added})
+
     def dates_of(self, rows: DataFrame) -> list[date]:
         """The partition dates that the rows fall on. The calendar bounds their number, however many rows there are."""
         return sorted(day for (day,) in rows.select(self.spec.partition_date).distinct().collect())
@@ -158,7 +146,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished batches, which may be expired while no job is running."""
-        used = set(self._current().folders)
+        used = set(self.version().folders)
         batches = [name for name in self._files.names(self.path) if name.startswith("batch=")]
         folders = [folder for batch in batches for folder in self._partitions(batch) or [batch]]
         return [f"{self.path}/{folder}" for folder in folders if folder not in used]
@@ -171,18 +159,18 @@ class Table:
 
     def _write(self, rows: DataFrame, flags: Sequence[str] = ()) -> list[str]:
         """Write a batch to a folder of its own, and return its data folders. Without rows, that folder goes again."""
-        batch = f"batch=b{uuid.uuid4().hex}"
+        batch = NewFolder(self._files, f"{self.path}/batch=b")
         rows, day = self._conform(rows, flags), self.spec.partition_date
         if day:
             # Rebalancing splits big dates and merges small ones; sorting lets Parquet statistics skip marketplaces.
             clustered = rows.hint("rebalance", day).sortWithinPartitions(day, "marketplace")
-            clustered.write.partitionBy(day).parquet(f"{self.path}/{batch}")
-            folders = self._partitions(batch)
+            clustered.write.partitionBy(day).parquet(batch.path)
+            folders = self._partitions(batch.name)
         else:
-            rows.write.parquet(f"{self.path}/{batch}")
-            folders = [] if self._spark.read.schema(StructType()).parquet(f"{self.path}/{batch}").isEmpty() else [batch]
+            rows.write.parquet(batch.path)
+            folders = [] if self._spark.read.schema(StructType()).parquet(batch.path).isEmpty() else [batch.name]
         if not folders:
-            self._files.remove(f"{self.path}/{batch}")
+            batch.discard()
         return folders
 
     def _partitions(self, batch: str) -> list[str]:
@@ -199,16 +187,10 @@ class Table:
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010}.json"
 
-    def _current(self) -> _Version:
-        """The newest version. The folder of versions is listed only if it has one that this object has not seen."""
-        if self._files.exists(self._version_file(self._seen.number + 1)):
-            newest = max(name for name in self._files.names(f"{self.path}/_versions") if name.endswith(".json"))
-            self._seen = _Version(**json.loads(self._files.read(f"{self.path}/_versions/{newest}")))
-        if not self._seen.number:
-            raise MissingTableError(f"Table {self.spec.name} does not exist at {self.path}; set up the warehouse.")
-        return self._seen
+    def _load(self, path: str) -> Version:
+        return Version(**json.loads(self._files.read(path)))
 
-    def _commit(self, changed: _Version) -> None:
+    def _commit(self, changed: Version) -> None:
         version = replace(changed, number=changed.number + 1)
         self._files.create(self._version_file(version.number), json.dumps(asdict(version)).encode())
         self._seen = version
@@ -219,7 +201,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, archive_folder: str | None = None):
         self.spark = spark
-        self._files = _Files(spark, root)
+        self._files = HadoopFiles(spark, root)
         self._tables: dict[str, Table] = {}
         self.root = self._files.qualified(root)
         self.archive_folder = archive_folder or f"{self.root}/archive"

@@ -1,5 +1,7 @@
 """Loading reports and catalog documents as they land."""
 
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -13,27 +15,37 @@ from tillhouse.plans.loading import with_lineage
 from tillhouse.plans.overlap import side_by_side
 from tillhouse.plans.sales import weeks_of_reports
 from tillhouse.schemas import ARRIVAL, DIM_PRODUCT, FCT_INVENTORY, STG_INVENTORY, STG_SALES
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialized_briefly
 from tillhouse.sources.catalog_items import parse_catalog_items
 from tillhouse.sources.inputs import landed_reports
 from tillhouse.sources.inventory_reports import parse_inventory_files
+from tillhouse.sources.parsed import ParsedFiles
 from tillhouse.sources.sales_reports import parse_sales_files
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import keep_first, start
 
 
+def _merge_reports(warehouse: Warehouse, parsed: ParsedFiles, merge: Callable[[DataFrame, datetime], None]) -> None:
+    """Parse a batch once, then merge its rows while its rejected files are set aside."""
+    now = datetime.now(timezone.utc)
+    with materialized_briefly(parsed.lines, "parsed") as lines:
+        batch = replace(parsed, lines=lines)
+        side_by_side(
+            warehouse.spark,
+            lambda: merge(with_lineage(batch.rows, now), now),
+            lambda: quarantine_files(warehouse, batch.files),
+        )
+
+
 def stream_sales(warehouse: Warehouse, report_files: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Stage sales reports of any week and marketplace; per report key, the row that landed first."""
     staging = warehouse[STG_SALES].create()
 
+    def merge(rows: DataFrame, _now: datetime) -> None:
+        keep_first(staging, rows, ARRIVAL, weeks_of_reports(rows, staging.read()))
+
     def load(files: DataFrame) -> None:
-        parsed = parse_sales_files(files).materialized()
-        rows = with_lineage(parsed.rows, datetime.now(timezone.utc))
-        side_by_side(
-            warehouse.spark,
-            lambda: keep_first(staging, rows, ARRIVAL, weeks_of_reports(parsed.files, staging.read())),
-            lambda: quarantine_files(warehouse, parsed.files),
-        )
+        _merge_reports(warehouse, parse_sales_files(files), merge)
 
     return start(landed_reports(report_files, SALES), staging, load, interval)
 
@@ -43,30 +55,26 @@ def stream_inventory(warehouse: Warehouse, report_files: DataFrame, interval: st
     warehouse.require(DIM_PRODUCT)
     staging, fact = warehouse[STG_INVENTORY].create(), warehouse[FCT_INVENTORY].create()
 
-    def load(files: DataFrame) -> None:
-        now, parsed = datetime.now(timezone.utc), parse_inventory_files(files).materialized()
-
-        def merge() -> None:
-            days = staging.dates_of(parsed.rows)
-            keep_first(staging, with_lineage(parsed.rows, now), ARRIVAL, days)
-            build_inventory_fact(warehouse, now, days, parsed.rows.select("marketplace").distinct())
+    def merge(rows: DataFrame, now: datetime) -> None:
+        days = staging.dates_of(rows)
+        keep_first(staging, rows, ARRIVAL, days)
+        build_inventory_fact(warehouse, now, days, rows.select("marketplace").distinct())
 
-        side_by_side(warehouse.spark, merge, lambda: quarantine_files(warehouse, parsed.files))
+    def load(files: DataFrame) -> None:
+        _merge_reports(warehouse, parse_inventory_files(files), merge)
 
     return start(landed_reports(report_files, INVENTORY), fact, load, interval)
 
 
 def stream_catalog(warehouse: Warehouse, responses: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the dimension at each product's last readable document. Catalog staging remembers which one that is."""
-    dimension = warehouse[DIM_PRODUCT].create()
 
-    def load(batch: DataFrame) -> None:
-        items = materialize(parse_catalog_items(batch), "catalog-items")
-
-        def merge() -> None:
-            stage_catalog(warehouse, items)
-            build_dim_product(warehouse, run_at=None)
+    def merge(items: DataFrame) -> None:
+        stage_catalog(warehouse, items)
+        build_dim_product(warehouse, run_at=None)
 
-        side_by_side(warehouse.spark, merge, lambda: quarantine_items(warehouse, items))
+    def load(batch: DataFrame) -> None:
+        with materialized_briefly(parse_catalog_items(batch), "catalog-items") as items:
+            side_by_side(warehouse.spark, lambda: merge(items), lambda: quarantine_items(warehouse, items))
 
-    return start(responses, dimension, load, interval)
+    return start(responses, warehouse[DIM_PRODUCT].create(), load, interval)
