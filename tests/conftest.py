@@ -23,8 +23,6 @@ def spark(tmp_path_factory):
             **local_settings(4),
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
-            # Without a checksum file beside each of the many tiny files.
-            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Far from UTC, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -1,5 +1,6 @@
 """Moving small tables between Python lists, Parquet, Spark and DuckDB, and comparing them."""
 
+import functools
 import json
 import math
 from collections.abc import Iterable, Mapping
@@ -59,6 +60,7 @@ def write_tables(folder: Path, tables: Mapping[str, list[dict]]) -> str:
     return str(folder)
 
 
+@functools.cache
 def read_tables(folder: str) -> SimpleNamespace:
     return SimpleNamespace(**{s.name: rows_of(pq.read_table(f"{folder}/{s.name}.parquet")) for s in FOLDER_TABLES})
 

@@ -171,6 +171,17 @@ def test_restock_plan_covers_every_sku_once(spark, folder):
         assert (row["reorder_quantity"] > 0) == row["action"].startswith("order") == (row["reorder_date"] is not None)
 
 
+def test_restock_plan_would_have_flagged_the_skus_that_then_sold_out(spark, sample):
+    run_at = NOW - timedelta(weeks=2)
+    stock = read_tables(sample).stg_inventory
+    sold_out = {sku_key(r) for r in stock if r["snapshot_date"] > run_at.date() and r["fulfillable_quantity"] == 0}
+    plan = predictions.restock_plan(spark, sample, run_at).where("available_quantity > 0 AND inbound_quantity = 0")
+    flagged = grouped(rows_of(plan), lambda row: sku_key(row) in sold_out)
+    caught, needless = (np.mean([row["action"] == "order_now" for row in flagged[hit]]) for hit in (True, False))
+    print(f"'order_now' for {caught:.3f} of the SKUs that sold out within the lead time, and {needless:.3f} of others")
+    assert caught >= 0.7 and needless <= caught / 2
+
+
 def test_every_untrained_title_gets_a_known_type(spark, folder):
     titled = [p for p in read_tables(folder).dim_product if p["title"] is not None]
     typed = [p for p in titled if p["product_type"] is not None]

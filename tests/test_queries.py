@@ -1,6 +1,5 @@
 """Every query with a fixed result, against its SQL or a brute-force version, on realistic, odd and no rows."""
 
-import functools
 import inspect
 from concurrent.futures import ThreadPoolExecutor
 
@@ -30,8 +29,6 @@ ASSIGN_IDS = {
     "stream_product_dimension",
 }
 
-tables_in = functools.cache(read_tables)
-
 
 @pytest.fixture(scope="module")
 def results(request, spark):
@@ -60,7 +57,7 @@ def assert_right(name: str, folder: str, result) -> None:
         expected = run_sql(folder, STATEMENTS[name])
         assert not expected or result.column_names == list(expected[0])
     else:
-        expected = list(getattr(brute_force, name)(tables_in(folder)))
+        expected = list(getattr(brute_force, name)(read_tables(folder)))
     assert_same_rows(with_new_ids_masked(rows, expected) if name in ASSIGN_IDS else rows, expected)
 
 

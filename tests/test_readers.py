@@ -83,6 +83,12 @@ def test_reports_without_elements_are_accepted(spark):
     assert tuples(files, "reason", "rows_parsed", "payload") == [(None, 0, None)] * 3
 
 
+def test_only_one_well_shaped_object_is_a_readable_catalog_item(spark):
+    payloads = [*odd_tables.BAD_DOCUMENTS, *odd_tables.BAD_ITEMS, "{}"]
+    items = parse_catalog_items(frame(spark, "payload string", zip(payloads)))
+    assert tuples(items.where("readable"), "payload") == [("{}",)]
+
+
 def test_first_upward_relationship_names_the_parent(spark):
     typed = {"type": "VARIATION_PARENT", "identifiers": {"asin": "TYPED"}}
     cases = [

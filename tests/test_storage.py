@@ -1,10 +1,11 @@
 """Warehouse tables, raw folders, databases and scratch space."""
 
 import sqlite3
-from contextlib import closing
+from contextlib import closing, nullcontext
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import DEFAULT, Mock, patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -101,17 +102,15 @@ def test_a_write_that_fails_changes_nothing(table, notes):
     assert tuples(table.read()) == ROWS
 
 
-def test_the_second_of_two_overlapping_writers_is_refused(empty_warehouse, table, notes, monkeypatch):
-    write = table._write
-
-    def overtaken(*arguments):
-        Warehouse(empty_warehouse.spark, empty_warehouse.root)[NOTES].append(notes(ROWS[0]))
-        return write(*arguments)
-
-    monkeypatch.setattr(table, "_write", overtaken)
-    with pytest.raises(FileExistsError):
-        table.replace(notes())
-    assert table.read().count() == len(ROWS) + 1
+@pytest.mark.parametrize(("shared", "write"), [(False, "append"), (True, "append"), (True, "replace")])
+def test_an_overtaken_write_is_refused_unless_it_adds_to_a_shared_table(spark, tmp_path, notes, shared, write):
+    ours, theirs = (Warehouse(spark, str(tmp_path))[replace(NOTES, shared=shared)].create() for _ in range(2))
+    allowed = shared and write == "append"
+    with patch.object(ours, "_write", wraps=ours._write) as writing:
+        writing.side_effect = lambda *_, **__: theirs.append(notes(ROWS[0])) and DEFAULT
+        with nullcontext() if allowed else pytest.raises(FileExistsError):
+            getattr(ours, write)(notes(ROWS[1]))
+    assert tuples(ours.read()) == ROWS[: 1 + allowed]
 
 
 def test_replaced_folders_are_listed_for_expiry_but_kept(empty_warehouse, notes):

@@ -46,7 +46,7 @@ def test_result_does_not_depend_on_order_batches_or_restarts(spark, job, inputs,
     at_once, piecemeal = (adopt(Warehouse(spark, f"{tmp_path}/{n}"), inputs, schemas.DIM_PRODUCT) for n in range(2))
     job(at_once, inputs.stream(source)).awaitTermination()
 
-    rows = getattr(read_tables(odd), source.name)
+    rows = list(getattr(read_tables(odd), source.name))
     Random(4).shuffle(rows)
     job(piecemeal, deliver(source, rows[::3])).awaitTermination()
     deliver(source, rows[1::3])

@@ -5,6 +5,8 @@ Leaves are read as variants: that keeps decimals exact, and shows whether a valu
 a string field would quietly accept anything.
 """
 
+from collections.abc import Callable
+
 from tillhouse.functions.sql import listed
 
 TEXT = "text"
@@ -31,8 +33,8 @@ def _text_faults(value: str, shape: Shape, depth: int = 0) -> list[str]:
     return [f"schema_of_variant({value}) NOT IN ('STRING', 'VOID')"] if shape == TEXT else []
 
 
-def parse_document(text: str, shape: dict) -> str:
-    """The text as a struct; null unless it is exactly one JSON object whose declared fields hold the right kinds.
+def parse_document(text: str, shape: dict, extract: Callable[[str], str]) -> str:
+    """What `extract` takes from the parsed text; null unless that is exactly one JSON object of the declared shape.
 
     `from_json` ignores whatever follows the first value. So the text is parsed inside an envelope, whose closing part
     comes out as it was written only if the text neither has such a tail nor closes more than it opened.
@@ -40,8 +42,9 @@ def parse_document(text: str, shape: dict) -> str:
     envelope = f"""concat('{{"pair":[', {text}, ',null],"sealed":true}}')"""
     parsed = f"from_json({envelope}, 'pair array<{_schema(shape)}>, sealed boolean, error string', {_OPTIONS})"
     intact = "parsed.error IS NULL AND parsed.sealed AND size(parsed.pair) = 2 AND get(parsed.pair, 1) IS NULL"
-    faults = [f"({intact}) IS NOT TRUE", *_text_faults("get(parsed.pair, 0)", shape)]
-    return f"transform(array({parsed}), parsed -> IF({' OR '.join(faults)}, NULL, get(parsed.pair, 0)))[0]"
+    document = "get(parsed.pair, 0)"
+    faults = [f"({intact}) IS NOT TRUE", f"{document} IS NULL", *_text_faults(document, shape)]
+    return f"transform(array({parsed}), parsed -> IF({' OR '.join(faults)}, NULL, {extract(document)}))[0]"
 
 
 def as_text(leaf: str) -> str:

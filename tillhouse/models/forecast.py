@@ -10,8 +10,9 @@ from tillhouse.functions.sql import listed, literal, named, once
 from tillhouse.schemas import SOLD_PRODUCT_KEY
 from tillhouse.scratch import materialize
 
-# A week weighs this much of the one after it.
-WEEKLY_DECAY = 0.7
+# A week weighs this much of the one after it. A slow seller's weeks are mostly counting noise and are averaged for
+# long; when a best seller's figure moves, its level has.
+WEEKLY_DECAY = "0.3D + 0.55D / (1 + middle / 30)"
 # Values are clipped to a band around the median of this many latest weeks.
 RECENT_WEEKS = 8
 # A week is seasonal if, over enough products, it departs this far from the half year around it.
@@ -44,7 +45,7 @@ def _seasons(series: DataFrame) -> dict[int, float]:
 
 
 def _recency_weighted(value: str) -> str:
-    weight = f"pow({WEEKLY_DECAY}D, (week.age - adjusted[0].age) / 7)"
+    weight = f"pow({WEEKLY_DECAY}, (week.age - adjusted[0].age) / 7)"
     total, weights = (f"aggregate(adjusted, 0D, (total, week) -> total + {x} * {weight})" for x in (value, "1"))
     return f"coalesce(try_divide({total}, {weights}), 0)"
 
@@ -66,7 +67,7 @@ def demand_forecast(weekly: DataFrame, first_week: date, horizon: int = 4) -> Da
 
     adjusted = f"transform(weeks, w -> struct(w.age AS age, w.units / coalesce({season}[w.age], 1) AS units))"
     # Counting noise, plus the drift that a level may plausibly have.
-    band = "2 * sqrt(middle + 1) + middle / 4"
+    band = "2 * sqrt(middle + 1) + middle / 2"
     clipped = "least(greatest(week.units, middle - band), middle + band)"
     return (
         series.where(f"last_week >= {start} - 28")

@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import hashed_id
 from tillhouse.functions.sql import listed, literal, named
@@ -31,10 +30,10 @@ def weekly_sales(staged_sales: DataFrame) -> DataFrame:
 
 
 def unloaded_sales(staged_sales: DataFrame, fact: DataFrame) -> DataFrame:
-    """All staged rows whose week and product the fact lacks. Null ASINs equal each other."""
-    loaded = fact.selectExpr(*(f"{name} AS fact_{name}" for name in SALES_WEEK_KEY))
-    same_key = " AND ".join(f"{name} <=> fact_{name}" for name in SALES_WEEK_KEY)
-    return look_up(staged_sales, loaded.distinct(), F.expr(same_key), "left_anti")
+    """All staged rows whose week and product the fact lacks. Inside a struct, null ASINs equal each other."""
+    key = f"struct({listed(SALES_WEEK_KEY)}) AS week_key"
+    loaded = fact.select(*SALES_WEEK_KEY).distinct().selectExpr(key)
+    return look_up(staged_sales.selectExpr("*", key), loaded, ["week_key"], "left_anti").drop("week_key")
 
 
 def new_sales_facts(staged_sales: DataFrame, fact: DataFrame, products: DataFrame, run_at: datetime) -> DataFrame:

@@ -1,19 +1,22 @@
 """Two ways to combine tables that hold up when one of them is huge."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.sql import listed
 
-def look_up(rows: DataFrame, entries: DataFrame, key: Iterable[str] | Column, how: str = "left") -> DataFrame:
-    """Join `rows` to `entries`, an aggregate with one row per key.
+
+def look_up(rows: DataFrame, entries: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """Join `rows`, in which any key may be hot, to `entries`, an aggregate with one or a few rows per key.
 
     Joined directly, an aggregate lends the join its own partitioning, and adaptive execution then cannot split a
     skewed partition. So it gets a shuffle of its own: Spark still broadcasts it if it is below the size threshold, and
-    otherwise spreads each hot key of `rows` over many tasks.
+    otherwise spreads each hot key of `rows` over many tasks. That shuffle goes by a hash of the key, so a task that
+    is repeated sends every row where it went before.
     """
-    return rows.join(entries.hint("rebalance"), key if isinstance(key, Column) else list(key), how)
+    return rows.join(entries.repartition(F.expr(f"xxhash64({listed(key)})")), list(key), how)
 
 
 def at_least(rows: DataFrame, column: str, other: DataFrame, bound: str) -> DataFrame:

@@ -10,12 +10,11 @@ from tillhouse.feeds import INVENTORY
 from tillhouse.functions.sql import as_utc, literal
 from tillhouse.operators.facts import inventory_facts
 from tillhouse.operators.marketplaces import Marketplaces, marketplace_outcomes, within
-from tillhouse.operators.merges import rows_to_insert, upsert
-from tillhouse.plans.archiving import quarantine_files
-from tillhouse.plans.loading import Staged, audited_load, with_lineage
+from tillhouse.operators.merges import upsert
+from tillhouse.plans.loading import Staged, audited_load, insert_absent
 from tillhouse.plans.overlap import side_by_side
 from tillhouse.reports.inventory import inventory_summary
-from tillhouse.schemas import ARRIVAL, DIM_PRODUCT, FCT_INVENTORY, SNAPSHOT_KEY, STG_INVENTORY
+from tillhouse.schemas import DIM_PRODUCT, FCT_INVENTORY, SNAPSHOT_KEY, STG_INVENTORY
 from tillhouse.scratch import materialize
 from tillhouse.sources.inputs import landed_reports
 from tillhouse.sources.inventory_reports import parse_inventory_files
@@ -42,18 +41,12 @@ class InventoryLoad:
 
 def stage_inventory(warehouse: Warehouse, files: DataFrame, run_at: datetime) -> Staged:
     """Insert the files' rows whose day and SKU are new, so that a day's first report wins per SKU."""
-    staging = warehouse[STG_INVENTORY]
     parsed, days = side_by_side(
         warehouse.spark,
         lambda: parse_inventory_files(files).materialized(),
-        lambda: staging.dates_of(files.selectExpr("report_date AS snapshot_date")),
+        lambda: warehouse[STG_INVENTORY].dates_of(files.selectExpr("report_date AS snapshot_date")),
     )
-    new_rows = rows_to_insert(staging.read(days), with_lineage(parsed.rows, run_at), SNAPSHOT_KEY, ARRIVAL)
-    verdicts = parsed.files
-    inserted, _ = side_by_side(
-        warehouse.spark, lambda: staging.append(new_rows), lambda: quarantine_files(warehouse, verdicts)
-    )
-    return Staged(verdicts, inserted, staging.read(days))
+    return insert_absent(warehouse, STG_INVENTORY, parsed, run_at, days)
 
 
 def build_inventory_fact(
@@ -69,7 +62,7 @@ def build_inventory_fact(
     if days is None:
         days = fact.dates_of(staged)
     rows = inventory_facts(staged, warehouse[DIM_PRODUCT].read(), run_at)
-    fact.replace(upsert(fact.read(days), rows, SNAPSHOT_KEY, keep=["id"]), days)
+    fact.replace(upsert(fact.read(days), rows, SNAPSHOT_KEY, keep=["id"]), days, one_date=len(days) == 1)
 
 
 def ingest_inventory(

@@ -1,17 +1,20 @@
-"""What the sales and inventory loads have in common: lineage, per-file counts, and the order of their steps."""
+"""What the sales and inventory loads share: lineage, insert-if-absent, counts, and the order of their steps."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
 from tillhouse.feeds import Feed
 from tillhouse.functions.numbers import hashed_id
 from tillhouse.functions.sql import literal, named
-from tillhouse.plans.archiving import archive_files
+from tillhouse.operators.merges import rows_to_insert
+from tillhouse.plans.archiving import archive_files, quarantine_files
 from tillhouse.plans.job_log import log_downloaded, log_outcomes
 from tillhouse.plans.overlap import side_by_side
+from tillhouse.schemas import ARRIVAL, TableSpec
+from tillhouse.sources.parsed import ParsedFiles
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -44,6 +47,30 @@ def with_lineage(rows: DataFrame, run_at: datetime) -> DataFrame:
     )
 
 
+def insert_absent(
+    warehouse: Warehouse,
+    spec: TableSpec,
+    parsed: ParsedFiles,
+    run_at: datetime,
+    dates: Collection[date] | None = None,
+    key: Sequence[str] = (),
+    order: Iterable[str] = tuple(ARRIVAL),
+) -> Staged:
+    """Append the first row, by `order`, of each key that the table lacks, and set the rejected files aside.
+
+    The key is the table's own unless another is given. `dates` are the partitions in which these keys may lie.
+    """
+    staging, verdicts = warehouse[spec], parsed.files
+    before = staging.read(dates)
+    new_rows = rows_to_insert(before, with_lineage(parsed.rows, run_at), key or spec.key, order)
+    inserted, _ = side_by_side(
+        warehouse.spark,
+        lambda: staging.append(new_rows, one_date=len(dates or ()) == 1),
+        lambda: quarantine_files(warehouse, verdicts),
+    )
+    return Staged(verdicts, inserted, before.union(inserted))
+
+
 def audited_load(
     warehouse: Warehouse, feed: Feed, files: DataFrame, run_at: datetime, stage: Callable[[], Staged]
 ) -> Staged:

@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame
 
 from tillhouse.feeds import INVENTORY, LISTINGS
 from tillhouse.functions.sql import named
-from tillhouse.operators.merges import rows_to_insert
-from tillhouse.plans.archiving import quarantine_files
 from tillhouse.plans.catalog import build_dim_product, build_identity_map, quarantine_items, stage_catalog
 from tillhouse.plans.inventory import build_inventory_fact
 from tillhouse.plans.listings import backfill_dim_sku, stage_listings
-from tillhouse.plans.loading import with_lineage
+from tillhouse.plans.loading import insert_absent
 from tillhouse.plans.overlap import side_by_side
 from tillhouse.plans.sales_fact import build_sales_fact
 from tillhouse.plans.setup import set_up
@@ -24,7 +22,6 @@ from tillhouse.schemas import (
     FCT_INVENTORY,
     FCT_SALES,
     SALES_WEEK_KEY,
-    SNAPSHOT_KEY,
     STG_INVENTORY,
     STG_LISTINGS,
     STG_SALES,
@@ -65,22 +62,9 @@ class Replay:
         return self.summary.first().ok
 
 
-def _replay(
-    warehouse: Warehouse,
-    spec: TableSpec,
-    parsed: ParsedFiles,
-    key: tuple[str, ...],
-    order: tuple[str, ...],
-    run_at: datetime,
-) -> Replay:
-    staging, parsed = warehouse[spec].create(), parsed.materialized()
-    verdicts = parsed.files
-    inserted, _ = side_by_side(
-        warehouse.spark,
-        lambda: staging.append(rows_to_insert(staging.read(), with_lineage(parsed.rows, run_at), key, order)),
-        lambda: quarantine_files(warehouse, verdicts),
-    )
-    return Replay(verdicts, inserted)
+def _replay(warehouse: Warehouse, spec: TableSpec, parsed: ParsedFiles, run_at: datetime, **precedence) -> Replay:
+    staged = insert_absent(warehouse.create(spec), spec, parsed.materialized(), run_at, **precedence)
+    return Replay(staged.verdicts, staged.inserted)
 
 
 def replay_sales(warehouse: Warehouse, archive: Archive, run_at: datetime, plain_files: bool = False) -> Replay:
@@ -89,13 +73,13 @@ def replay_sales(warehouse: Warehouse, archive: Archive, run_at: datetime, plain
     The archive does not know report ids, so unlike a regular load this one goes by the week.
     """
     parsed = archived_sales(open_archive(warehouse.spark, archive), plain_files)
-    return _replay(warehouse, STG_SALES, parsed, SALES_WEEK_KEY, SALES_REPLAY_ORDER, run_at)
+    return _replay(warehouse, STG_SALES, parsed, run_at, key=SALES_WEEK_KEY, order=SALES_REPLAY_ORDER)
 
 
 def replay_inventory(warehouse: Warehouse, archive: Archive, run_at: datetime) -> Replay:
     """Stage each day and SKU that staging lacks from the archived stock reports; the first file stored wins."""
     parsed = parse_inventory_files(archived_files(open_archive(warehouse.spark, archive), INVENTORY).where("is_valid"))
-    return _replay(warehouse, STG_INVENTORY, parsed, SNAPSHOT_KEY, STORED_ORDER, run_at)
+    return _replay(warehouse, STG_INVENTORY, parsed, run_at, order=STORED_ORDER)
 
 
 def replay_product_identity(warehouse: Warehouse, archive: Archive, run_at: datetime) -> DataFrame:

@@ -19,12 +19,11 @@ from tillhouse.operators.marketplaces import (
     week_calendar,
     within,
 )
-from tillhouse.operators.merges import rows_to_insert
-from tillhouse.plans.archiving import archive_files, quarantine_files
+from tillhouse.plans.archiving import archive_files
 from tillhouse.plans.job_log import log_downloaded
-from tillhouse.plans.loading import Staged, audited_load, with_lineage
+from tillhouse.plans.loading import Staged, audited_load, insert_absent
 from tillhouse.plans.overlap import side_by_side
-from tillhouse.schemas import ARRIVAL, JOB_LOG, STG_SALES
+from tillhouse.schemas import JOB_LOG, STG_SALES
 from tillhouse.scratch import materialize
 from tillhouse.sources.inputs import landed_reports
 from tillhouse.sources.sales_reports import parse_sales_files
@@ -82,18 +81,12 @@ def stage_sales(warehouse: Warehouse, files: DataFrame, run_at: datetime) -> Sta
 
     Staged rows never change. The same week under another report id is a restatement and is staged as well.
     """
-    staging = warehouse[STG_SALES]
     parsed, weeks = side_by_side(
         warehouse.spark,
         lambda: parse_sales_files(files).materialized(),
-        lambda: weeks_of_reports(files, staging.read()),
+        lambda: weeks_of_reports(files, warehouse[STG_SALES].read()),
     )
-    new_rows = rows_to_insert(staging.read(weeks), with_lineage(parsed.rows, run_at), STG_SALES.key, ARRIVAL)
-    verdicts = parsed.files
-    inserted, _ = side_by_side(
-        warehouse.spark, lambda: staging.append(new_rows), lambda: quarantine_files(warehouse, verdicts)
-    )
-    return Staged(verdicts, inserted, staging.read(weeks))
+    return insert_absent(warehouse, STG_SALES, parsed, run_at, weeks)
 
 
 def _load(warehouse: Warehouse, files: DataFrame, run_at: datetime) -> Staged:

@@ -39,13 +39,13 @@ def build_sales_fact(warehouse: Warehouse, run_at: datetime, insert: bool = True
     """
     warehouse.require(STG_SALES, DIM_PRODUCT, FCT_SALES)
     staging, fact, products = warehouse[STG_SALES], warehouse[FCT_SALES], warehouse[DIM_PRODUCT].read()
-    before, taken_in = fact.read(), fact.version().source_version
+    before, taken_in = fact.read(), fact.version().built_from
     to_repair = fact.dates_of(repair_sales_facts(before, products).where("repaired"))
     rows = repair_sales_facts(before.where(fact.on_dates(to_repair)), products).selectExpr("*", "false AS inserted")
     if insert:
-        since, taken_in = taken_in, staging.version().number
-        weeks = staging.dates_written_since(since) if since else None
+        staged = staging.version()
+        weeks, taken_in = staged.dates_beyond(taken_in), staged.batches
         new = new_sales_facts(staging.read(weeks), fact.read(weeks), products, run_at)
         rows = rows.unionByName(new.selectExpr(*FCT_SALES.columns, "true AS inserted", "false AS repaired"))
-    written = fact.replace(rows, to_repair, flags=["inserted", "repaired"], source_version=taken_in)
+    written = fact.replace(rows, to_repair, flags=["inserted", "repaired"], built_from=taken_in)
     return FactUpdate(written.union(untouched(before.where(f"NOT {fact.on_dates(to_repair)}"))))

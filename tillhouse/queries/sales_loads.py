@@ -11,13 +11,11 @@ from tillhouse.functions.numbers import money
 from tillhouse.functions.sql import as_utc, literal, named
 from tillhouse.operators import facts, identity, marketplaces
 from tillhouse.operators.job_log import FILE_JOB_KEY, with_job_status
-from tillhouse.operators.merges import rows_to_insert
 from tillhouse.plans import sales, sales_fact, weekly
 from tillhouse.plans.job_log import read_log
-from tillhouse.plans.loading import with_lineage
+from tillhouse.plans.loading import insert_absent
 from tillhouse.queries.common import FIRST_STAGED, RUN_AT, RUN_DAY, RUN_TIME, trial_warehouse, utc
 from tillhouse.schemas import (
-    ARRIVAL,
     CATALOG_RESPONSES,
     DIM_PRODUCT,
     EXPORTED_TABLES,
@@ -101,10 +99,10 @@ def stage_sales_by_report(spark: SparkSession, folder: str, run_at: datetime = R
 def stage_sales_by_week(spark: SparkSession, folder: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Stage only the landed rows whose week and product are new, leaving restatements out, and return them."""
     warehouse, inputs = trial_warehouse(spark, folder, STG_SALES)
-    staging, files = warehouse[STG_SALES], inputs.reports(SALES)
-    staged = staging.read(staging.dates_of(files.selectExpr("report_date AS start_date")))
-    new_rows = rows_to_insert(staged, with_lineage(parse_sales_files(files).rows, run_at), SALES_WEEK_KEY, ARRIVAL)
-    return staging.append(new_rows).selectExpr(*STAGED_COLUMNS)
+    parsed = parse_sales_files(inputs.reports(SALES)).materialized()
+    weeks = warehouse[STG_SALES].dates_of(parsed.files)
+    staged = insert_absent(warehouse, STG_SALES, parsed, run_at, weeks, SALES_WEEK_KEY)
+    return staged.inserted.selectExpr(*STAGED_COLUMNS)
 
 
 def weekly_refresh(spark: SparkSession, folder: str, run_at: datetime = RUN_AT) -> DataFrame:

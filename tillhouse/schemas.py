@@ -7,13 +7,18 @@ from tillhouse.functions.stock import AVAILABLE_QUANTITY, TOTAL_INBOUND
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's layout. `derived` gives the SQL of columns that are always computed from the others."""
+    """A table's layout.
+
+    `derived` gives the SQL of columns that are always computed from the others. The loads of different feeds may add
+    to a `shared` table at the same time.
+    """
 
     name: str
     columns: dict[str, str]
     key: tuple[str, ...] = ()
     partition_date: str | None = None
     derived: dict[str, str] = field(default_factory=dict)
+    shared: bool = False
 
     @property
     def ddl(self) -> str:
@@ -165,6 +170,7 @@ JOB_LOG = TableSpec(
     "job_log",
     {**JOB_EVENTS.columns, "log_id": "bigint", "created_at": "timestamp", "detail_seqs": "array<bigint>"},
     JOB_KEY,
+    shared=True,
 )
 
 # The tables that an export of an existing warehouse holds; the other two start empty.
@@ -181,6 +187,7 @@ QUARANTINE = TableSpec(
         "payload": "binary",
     },
     ("feed", "file_id", "file_checksum"),
+    shared=True,
 )
 ARCHIVE_MANIFEST = TableSpec(
     "archive_manifest",
@@ -191,6 +198,7 @@ ARCHIVE_MANIFEST = TableSpec(
         "landed_at": "timestamp",
     },
     ("feed", "file_id"),
+    shared=True,
 )
 CONSTRAINT_VIOLATIONS = TableSpec("constraint_violations", typed("string", "rule_name", "marketplace", "record"))
 AUDIT_TABLES = (QUARANTINE, ARCHIVE_MANIFEST, CONSTRAINT_VIOLATIONS)

@@ -14,6 +14,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job has a few hundred small stages, whose compiled code does not fit the default cache of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A stream's state, such as the stock of every SKU, need not fit the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

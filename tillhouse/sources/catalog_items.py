@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.documents import TEXT, as_text, first_array_value, parse_document
-from tillhouse.functions.sql import once
+from tillhouse.functions.sql import listed, once
 from tillhouse.sources.parsed import spread
 
 ITEM_SHAPE = {
@@ -34,13 +34,14 @@ def resolve_parent_asin(relationships: str) -> str:
     return f"get(transform({upward}, link -> IF({is_typed}, {as_text('link.identifiers.asin')}, {untyped_parent})), 0)"
 
 
+def _attributes(item: str) -> str:
+    values = {name: first_array_value(f"{item}.{array}", field) for name, (array, field) in FIRST_VALUES.items()}
+    values = {"parent_asin": resolve_parent_asin(f"{item}.relationships"), **values}
+    return f"struct({listed(f'{value} AS {name}' for name, value in values.items())})"
+
+
 def parse_catalog_items(responses: DataFrame) -> DataFrame:
     """Add `readable` and the seven product attributes, which are null for an unreadable `payload`."""
-    item = parse_document("try_validate_utf8(payload)", ITEM_SHAPE)
-    items = spread(responses).selectExpr("*", f"{once(item)} AS item")
-    return items.selectExpr(
-        "* EXCEPT (item)",
-        "item IS NOT NULL AS readable",
-        f"{resolve_parent_asin('item.relationships')} AS parent_asin",
-        *(f"{first_array_value(f'item.{array}', field)} AS {name}" for name, (array, field) in FIRST_VALUES.items()),
-    )
+    item = once(parse_document("try_validate_utf8(payload)", ITEM_SHAPE, _attributes))
+    items = spread(responses).selectExpr("*", f"{item} AS item")
+    return items.selectExpr("* EXCEPT (item)", "item IS NOT NULL AS readable", "item.*")

@@ -53,7 +53,8 @@ def _typed_elements(report: str) -> str:
     texts = [f"{as_text(f'e.{path}')} AS {name}" for name, path in TEXT_FIELDS.items()]
     metrics = [f"{as_number(f'e.{path}', SALES_METRICS[name])} AS {name}" for name, path in METRIC_FIELDS.items()]
     sent = " + ".join(f"int({is_present(f'e.{path}')})" for path in METRIC_FIELDS.values())
-    return f"transform({report}.salesAndTrafficByAsin, e -> struct({listed(texts + metrics)}, {sent} AS metrics_sent))"
+    element = f"struct({listed(texts + metrics)}, {sent} AS metrics_sent)"
+    return f"coalesce(transform({report}.salesAndTrafficByAsin, e -> {element}), array())"
 
 
 def read_sales_reports(files: DataFrame) -> DataFrame:
@@ -62,19 +63,20 @@ def read_sales_reports(files: DataFrame) -> DataFrame:
     `reason` is the first fault found: 'bad_gzip', 'bad_json' (syntax, encoding or shape) or 'bad_value' (a metric
     that is no number or overflows its column). Missing fields and JSON nulls are fine.
     """
-    report = parse_document("try_validate_utf8(string(content))", REPORT_SHAPE)
-    metrics_read = " + ".join(f"int(e.{name} IS NOT NULL)" for name in METRIC_FIELDS)
+    elements = parse_document("try_validate_utf8(string(content))", REPORT_SHAPE, _typed_elements)
+    report = once(f"struct(content IS NULL AS is_cut, {elements} AS elements)")
+    metric_lost = " + ".join(f"int(e.{name} IS NOT NULL)" for name in METRIC_FIELDS) + " < e.metrics_sent"
     return (
         spread(files)
         .withColumn("content", unpacked("payload"))
-        .selectExpr("* EXCEPT (content)", f"{once(f'struct(content IS NULL AS cut, {report} AS report)')} AS raw")
-        .selectExpr("*", f"{once(_typed_elements('raw.report'))} AS elements")
+        .selectExpr("* EXCEPT (content)", f"{report} AS report")
         .selectExpr(
-            "* EXCEPT (raw)",
-            f"""CASE WHEN raw.cut THEN 'bad_gzip'
-                     WHEN raw.report IS NULL THEN 'bad_json'
-                     WHEN exists(elements, e -> {metrics_read} < e.metrics_sent) THEN 'bad_value' END AS reason""",
-            "IF(reason IS NULL, coalesce(array_size(elements), 0L), NULL) AS rows_parsed",
+            "* EXCEPT (report)",
+            "report.elements",
+            f"""CASE WHEN report.is_cut THEN 'bad_gzip'
+                     WHEN report.elements IS NULL THEN 'bad_json'
+                     WHEN exists(report.elements, e -> {metric_lost}) THEN 'bad_value' END AS reason""",
+            "IF(reason IS NULL, bigint(size(report.elements)), NULL) AS rows_parsed",
         )
     )
 

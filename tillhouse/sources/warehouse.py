@@ -3,7 +3,7 @@
 Plain Parquet has no MERGE, and overwriting in place loses rows if the job stops half way. So Spark writes each batch
 to a new folder, and a small version file then names the folders that make up the table. Hence a write shows whole or
 not at all, a merge can read the table that it replaces, and a DataFrame keeps the version that it was read from.
-No data is ever deleted. Each table expects one writing job at a time.
+No data is ever deleted. A write that was overtaken by another is refused, unless it only adds to a `shared` table.
 """
 
 import json
@@ -29,14 +29,26 @@ class MissingTableError(LookupError):
 class Version:
     """What a table consists of: folders of its own, and possibly an adopted table less the dates replaced since.
 
-    A table that is built from another can note in `source_version` up to which version it has taken that one in.
+    A table that is built from another can note in `built_from` which `batches` of that one it has taken in.
     """
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
     adopted: str | None = None
     replaced_dates: list[str] = field(default_factory=list)
-    source_version: int | None = None
+    built_from: list[str] | None = None
+
+    @property
+    def batches(self) -> list[str]:
+        own = sorted({folder.partition("/")[0] for folder in self.folders})
+        return [self.adopted, *own] if self.adopted else own
+
+    def dates_beyond(self, batches: Collection[str] | None) -> list[date] | None:
+        """The dates that have rows from other than the given batches; None if that could be any date."""
+        known = set(batches or ())
+        if batches is None or (self.adopted and self.adopted not in known):
+            return None
+        return sorted({_date_of(folder) for folder in self.folders if folder.partition("/")[0] not in known})
 
 
 def _date_of(folder: str) -> date:
@@ -49,7 +61,7 @@ def _dated(folders: Sequence[str], dates: Collection[date]) -> list[str]:
 
 
 class Table:
-    """One table. Threads of a job take turns at writing it; `lock` lets one keep its turn over several calls."""
+    """One table. The threads of a job take turns through its `lock`."""
 
     def __init__(self, spark: SparkSession, files: HadoopFiles, root: str, spec: TableSpec):
         self.spec = spec
@@ -66,7 +78,7 @@ class Table:
         """The newest version. The folder of versions is listed only if it has one that this object has not seen."""
         if self._files.exists(self._version_file(self._seen.number + 1)):
             newest = max(name for name in self._files.names(f"{self.path}/_versions") if name.endswith(".json"))
-            self._seen = self._load(f"{self.path}/_versions/{newest}")
+            self._seen = Version(**json.loads(self._files.read(f"{self.path}/_versions/{newest}")))
         if not self._seen.number:
             raise MissingTableError(f"Table {self.spec.name} does not exist at {self.path}; set up the warehouse.")
         return self._seen
@@ -101,40 +113,44 @@ class Table:
         rows = reduce(DataFrame.union, parts)
         return rows if marketplace is None else rows.where(f"marketplace = {literal(marketplace)}")
 
-    def append(self, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame, one_date: bool = False) -> DataFrame:
         """Add the rows and return them as stored, so that their `count()` is true. An empty batch leaves no trace."""
-        return self.replace(rows, dates=[])
+        before = self.version()
+        folders = self._write(rows, one_date=one_date)
+        if folders:
+            with self.lock:
+                base = self.version() if self.spec.shared else before
+                self._commit(replace(base, folders=base.folders + folders))
+        return self._scan(folders)
 
     def replace(
         self,
         rows: DataFrame,
         dates: Collection[date] | None = None,
+        *,
+        one_date: bool = False,
         flags: Sequence[str] = (),
-        source_version: int | None = None,
+        built_from: list[str] | None = None,
     ) -> DataFrame:
         """In one step, drop all rows or those of the given partition dates, add the new ones, and return these.
 
+        `one_date` says that the rows share their date, which saves the shuffle that gathers each date's rows.
         `flags` names boolean columns, such as "this row changed", that come back with the stored rows but are no part
-        of the table. They let a job report what it did without running its merge a second time.
+        of the table; they let a job report what it did without running its merge a second time.
         """
         with self.lock:
             before = self.version()
-            folders = self._write(rows, flags)
+            folders = self._write(rows, flags, one_date)
             if dates is None:
-                after = Version(before.number, folders, source_version=source_version)
+                after = Version(before.number, folders, built_from=built_from)
             else:
                 kept = sorted(set(before.folders) - set(_dated(before.folders, dates)))
                 replaced = sorted({*before.replaced_dates, *map(str, dates)}) if before.adopted else []
-                after = Version(before.number, sorted(kept + folders), before.adopted, replaced, source_version)
+                after = Version(before.number, sorted(kept + folders), before.adopted, replaced, built_from)
             if after != before:
                 self._commit(after)
         return self._scan(folders, flags)
 
-    def dates_written_since(self, number: int) -> list[date]:
-        """The partition dates that got rows after the given version, found without reading any."""
-        added = set(self.version().folders) - set(self._load(self._version_file(number)).folders)
-        return sorted({_date_of(folder) for folder in added})
-
     def dates_of(self, rows: DataFrame) -> list[date]:
         """The partition dates that the rows fall on. The calendar bounds their number, however many rows there are."""
         return sorted(day for (day,) in rows.select(self.spec.partition_date).distinct().collect())
@@ -157,14 +173,14 @@ class Table:
         declared = (f"CAST({sources.get(name, 'NULL')} AS {kind}) {name}" for name, kind in self.spec.columns.items())
         return rows.selectExpr(*declared, *flags)
 
-    def _write(self, rows: DataFrame, flags: Sequence[str] = ()) -> list[str]:
+    def _write(self, rows: DataFrame, flags: Sequence[str] = (), one_date: bool = False) -> list[str]:
         """Write a batch to a folder of its own, and return its data folders. Without rows, that folder goes again."""
         batch = NewFolder(self._files, f"{self.path}/batch=b")
         rows, day = self._conform(rows, flags), self.spec.partition_date
         if day:
             # Rebalancing splits big dates and merges small ones; sorting lets Parquet statistics skip marketplaces.
-            clustered = rows.hint("rebalance", day).sortWithinPartitions(day, "marketplace")
-            clustered.write.partitionBy(day).parquet(batch.path)
+            gathered = rows if one_date else rows.hint("rebalance", day)
+            gathered.sortWithinPartitions(day, "marketplace").write.partitionBy(day).parquet(batch.path)
             folders = self._partitions(batch.name)
         else:
             rows.write.parquet(batch.path)
@@ -187,9 +203,6 @@ class Table:
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010}.json"
 
-    def _load(self, path: str) -> Version:
-        return Version(**json.loads(self._files.read(path)))
-
     def _commit(self, changed: Version) -> None:
         version = replace(changed, number=changed.number + 1)
         self._files.create(self._version_file(version.number), json.dumps(asdict(version)).encode())
