@@ -142,6 +142,18 @@ def test_risk_foretells_stockouts_without_seeing_them(spark, sample, tmp_path):
     assert_same_rows(predictions.stockout_risk(spark, write_tables(tmp_path, earlier)), risks)
 
 
+@pytest.mark.parametrize("later_stock", [[5, 5], [0, 0], [0, 5]], ids=["none", "all", "half"])
+def test_risk_is_the_base_rate_when_nothing_tells_skus_apart(spark, tmp_path, later_stock):
+    levels = [(str(sku), *day) for sku, later in enumerate(later_stock) for day in ((9, 5), (5, later), (0, 5))]
+    stock = [
+        {"id": n, "marketplace": "US", "sku": sku, "snapshot_date": RISK_DAY - timedelta(age)}
+        | {"fulfillable_quantity": units}
+        for n, (sku, age, units) in enumerate(levels)
+    ]
+    risks = tuples(predictions.stockout_risk(spark, write_tables(tmp_path, {"stg_inventory": stock})), "risk")
+    assert risks == [(pytest.approx((later_stock.count(0) + 0.5) / 3, abs=0.01),)] * 2
+
+
 def test_restock_plan_orders_by_stock_position(spark, tmp_path):
     stock = {"low": ("A", 10, 0), "on_its_way": ("B", 10, 400), "ample": ("C", 9000, 0), "unsold": (None, 0, 0)}
     stock |= {"twin_1": ("D", 0, 0), "twin_2": ("D", 0, 0)}

@@ -1,9 +1,12 @@
 """The properties of physical plans on which large and skewed inputs depend."""
 
 import re
+from fractions import Fraction
+from unittest.mock import patch
 
 import pytest
 
+from tillhouse.operators import similarity
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.merges import first_per_key
 from tillhouse.queries import archive, parsing, sales, sales_loads
@@ -44,6 +47,15 @@ def test_a_lookup_too_big_to_broadcast_splits_its_hot_key(skewed, settings):
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_family_of_similar_titles_is_not_compared_pair_by_pair(spark):
+    family = spark.range(1000).selectExpr(
+        "id", "'US' AS marketplace", "id AS label", "split('soft red cotton tee with print ' || id, ' ') AS words"
+    )
+    with patch.object(similarity, "_best", wraps=similarity._best) as compare:
+        assert similarity.best_matches(family, family, Fraction(3, 5)).where("label = match").count() == 1000
+    assert all(call.args[0].select("id", "their_id").distinct().count() <= 2000 for call in compare.call_args_list)
+
+
 def test_top_products_are_cut_before_a_week_is_gathered(spark, odd):
     assert re.search(r"WindowGroupLimit \[marketplace.*, 10, Partial", plan_of(sales.top_products(spark, odd)))
 

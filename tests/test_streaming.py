@@ -1,3 +1,4 @@
+import os
 from collections import Counter
 from datetime import timedelta
 from random import Random
@@ -29,12 +30,14 @@ JOBS = {
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Add a file of rows to a streamed table, and return the stream."""
+    """Add a file of rows to a streamed table, and return the stream. Each file looks a month older than the last."""
 
     def add(spec, rows):
         folder = tmp_path / "landing" / f"{spec.name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(spec, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+        number = len(list(folder.iterdir()))
+        pq.write_table(arrow_table(spec, rows), folder / f"{number}.parquet")
+        os.utime(folder / f"{number}.parquet", (0, (NOW - timedelta(30 * number)).timestamp()))
         return Inputs(spark, str(folder.parent)).stream(spec, files_per_batch=1)
 
     return add

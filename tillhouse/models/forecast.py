@@ -25,14 +25,13 @@ def _seasons(series: DataFrame) -> dict[int, float]:
 
     A product's say is capped and grows with just the root of its size, so one best seller's promotion is no season.
     """
-    mean = "aggregate(weeks, 0L, (total, week) -> total + week.units) / greatest(size(weeks), 1)"
-    weighted, weight = (f"sum(CAST({x} * sqrt(mean) AS decimal(18,6)))" for x in ("least(units / mean, 3)", "1"))
+    # In thousandths, because sums of whole numbers do not depend on their order.
+    weighted, weight = (f"sum(bigint({value} * sqrt(mean) * 1000))" for value in ("least(units / mean, 3)", "1"))
     indices = dict(
-        series.selectExpr("weeks", f"{mean} AS mean")
-        .where("mean > 0")
+        series.where("mean > 0")
         .selectExpr("mean", "inline(weeks)")
         .groupBy("age")
-        .agg(*named(products="count(*)", index=f"double({weighted}) / double({weight})"))
+        .agg(*named(products="count(*)", index=f"{weighted} / {weight}"))
         .where(f"products >= {SEASONAL_PRODUCTS} AND index > 0")
         .select("age", "index")
         .collect()
@@ -44,10 +43,17 @@ def _seasons(series: DataFrame) -> dict[int, float]:
     return {age: factor for age, factor in factors.items() if abs(factor - 1) > SEASONAL_DEPARTURE}
 
 
-def _recency_weighted(value: str) -> str:
-    weight = f"pow({WEEKLY_DECAY}, (week.age - adjusted[0].age) / 7)"
-    total, weights = (f"aggregate(adjusted, 0D, (total, week) -> total + {x} * {weight})" for x in (value, "1"))
-    return f"coalesce(try_divide({total}, {weights}), 0)"
+def _level_and_spread() -> str:
+    """The recency-weighted mean and standard deviation of the `adjusted` weeks, clipped to a band around `middle`."""
+    # Counting noise, plus the drift that a level may plausibly have.
+    band = "(2 * sqrt(middle + 1) + middle / 2)"
+    weighted = f"""transform(adjusted, week -> struct(
+        pow({WEEKLY_DECAY}, (week.age - adjusted[0].age) / 7) AS w,
+        least(greatest(week.units, middle - {band}), middle + {band}) AS x))"""
+    return f"""aggregate({weighted}, struct(0D AS w, 0D AS wx, 0D AS wxx),
+        (s, p) -> struct(s.w + p.w AS w, s.wx + p.w * p.x AS wx, s.wxx + p.w * p.x * p.x AS wxx),
+        s -> struct(IF(s.w > 0, s.wx / s.w, 0) AS level,
+                    IF(s.w > 0, sqrt(abs(s.wxx / s.w - pow(s.wx / s.w, 2))), 0) AS weekly_sd))"""
 
 
 def demand_forecast(weekly: DataFrame, first_week: date, horizon: int = 4) -> DataFrame:
@@ -56,31 +62,27 @@ def demand_forecast(weekly: DataFrame, first_week: date, horizon: int = 4) -> Da
     Products reported in none of the last four weeks are left out. Null units and missing weeks are unknown, not zero.
     """
     start = literal(first_week)
-    known_week = f"IF(units IS NULL, NULL, struct(datediff({start}, start_date) AS age, greatest(units, 0) AS units))"
-    series = materialize(
-        weekly.where(f"start_date < {start}")
-        .groupBy(*SOLD_PRODUCT_KEY)
-        .agg(*named(last_week="max(start_date)", weeks=f"sort_array(collect_list({known_week}))")),
-        "demand-series",
+    units, known = "greatest(units, 0)", "FILTER (WHERE units IS NOT NULL)"
+    history = named(
+        last_week="max(start_date)",
+        mean=f"avg({units}) {known}",
+        weeks=f"sort_array(collect_list(struct(datediff({start}, start_date) AS age, {units} AS units)) {known})",
     )
+    series = materialize(weekly.where(f"start_date < {start}").groupBy(*SOLD_PRODUCT_KEY).agg(*history), "demand")
     season = f"CAST(map({listed(f'{age}, {factor}D' for age, factor in _seasons(series).items())}) AS map<int, double>)"
 
     adjusted = f"transform(weeks, w -> struct(w.age AS age, w.units / coalesce({season}[w.age], 1) AS units))"
-    # Counting noise, plus the drift that a level may plausibly have.
-    band = "2 * sqrt(middle + 1) + middle / 2"
-    clipped = "least(greatest(week.units, middle - band), middle + band)"
     return (
         series.where(f"last_week >= {start} - 28")
         .selectExpr(*SOLD_PRODUCT_KEY, f"{adjusted} AS adjusted")
         .selectExpr("*", f"sort_array(slice(adjusted.units, 1, {RECENT_WEEKS})) AS recent")
-        .selectExpr("*", f"{median_of_sorted('recent')} AS middle", f"{band} AS band")
-        .selectExpr("*", f"{once(_recency_weighted(clipped))} AS level")
-        .selectExpr(*SOLD_PRODUCT_KEY, "level", f"sqrt({_recency_weighted(f'pow({clipped} - level, 2)')}) AS weekly_sd")
+        .selectExpr("*", f"{median_of_sorted('recent')} AS middle")
+        .selectExpr(*SOLD_PRODUCT_KEY, f"{once(_level_and_spread())} AS demand")
         .selectExpr("*", f"explode(sequence(0, {7 * (horizon - 1)}, 7)) AS days_ahead")
         .selectExpr(
             *SOLD_PRODUCT_KEY,
             f"{start} + days_ahead AS start_date",
-            f"level * coalesce({season}[364 - days_ahead], 1) AS forecast_units",
-            "weekly_sd",
+            f"demand.level * coalesce({season}[364 - days_ahead], 1) AS forecast_units",
+            "demand.weekly_sd",
         )
     )

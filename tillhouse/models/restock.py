@@ -14,6 +14,7 @@ from tillhouse.models.forecast import demand_forecast
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.merges import last_per_key
 from tillhouse.schemas import PRODUCT_KEY, SKU_KEY
+from tillhouse.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,14 @@ def restock_plan(stock: DataFrame, weekly: DataFrame, today: date, policy: Resto
     )
     # A snapshot that does not know the stock says less than an older one that does.
     by_worth = ["fulfillable_quantity IS NOT NULL", "snapshot_date", "id"]
-    latest = last_per_key(stock.where(f"snapshot_date <= {literal(today)}"), SKU_KEY, by_worth)
+    latest = last_per_key(stock.where(f"snapshot_date <= {literal(today)}"), SKU_KEY, by_worth).selectExpr(
+        *SKU_KEY,
+        "asin",
+        "snapshot_date",
+        f"{AVAILABLE_QUANTITY} AS available_quantity",
+        f"greatest({TOTAL_INBOUND}, 0) AS inbound_quantity",
+    )
+    latest = materialize(latest, "latest-stock")
     shares = latest.groupBy(*PRODUCT_KEY).agg(*named(skus="count(*)")).join(demand, list(PRODUCT_KEY))
 
     # Sales are counts, so their variance is at least their mean.
@@ -56,11 +64,7 @@ def restock_plan(stock: DataFrame, weekly: DataFrame, today: date, policy: Resto
     return (
         look_up(latest, shares, PRODUCT_KEY)
         .selectExpr(
-            *SKU_KEY,
-            "asin",
-            "snapshot_date",
-            f"{AVAILABLE_QUANTITY} AS available_quantity",
-            f"greatest({TOTAL_INBOUND}, 0) AS inbound_quantity",
+            *latest.columns,
             "coalesce(round(weekly_units / skus / 7, 6), 0) AS daily_demand",
             f"floor(greatest(available_quantity - {sold_since}, 0)) + inbound_quantity AS stock_position",
             f"ceil({policy.lead_days} * daily_demand + {safety}) AS reorder_point",

@@ -1,11 +1,12 @@
 """The most similar candidate for each query by Jaccard similarity of word sets: exact, without comparing all pairs.
 
 Prefix and position filtering (Bayardo et al. 2007, Xiao et al. 2008): with words sorted rarest first, two similar
-sets must agree early on, and where they first agree bounds how similar they can be. Three things keep a product
-family of any size, whose titles share most of their words, from turning into a quadratic join:
+sets must agree early on, and where they first agree bounds how similar they can be. Three things keep a large product
+family, whose titles share most of their words, from turning into a quadratic join:
 
 - Sets meet on their first *two* common words, so a word that is merely fairly rare makes no big bucket.
-- The bound is tested once per bucket, before any of its members is paired.
+- A query is first compared with just one member of each bucket. A bucket is opened only if its bound beats the best
+  match found that way.
 - Sets that differ only in words which the other side never uses are interchangeable, and take part once.
 
 Spark estimates exploded rows at the size of their source, so the joins on them are kept from broadcasting.
@@ -24,27 +25,32 @@ from tillhouse.scratch import materialize
 MAX_PAIRED_SIZE = 24
 
 _PROFILE = ["marketplace", "size", "shared"]
-_BUCKET = ["marketplace", "signature", "their_size", "their_reach"]
+_BUCKET = ["signature", "marketplace", "their_size", "their_reach"]
+_THEIRS = {"id": "their_id", "label": "match", "size": "their_size", "shared": "their_shared", "reach": "their_reach"}
+
+
+def _jaccard(overlap: str) -> str:
+    return f"{overlap} / (size + their_size - {overlap})"
 
 
 def _profiles(queries: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set's `size` and its `shared` words, those that both sides use in its marketplace, rarest first."""
     sets = queries.selectExpr("*", "true AS is_query").unionByName(candidates.selectExpr("*", "false AS is_query"))
-    uses = sets.selectExpr("*", "size(words) AS size").selectExpr("* EXCEPT (words)", "explode(words) AS word")
+    uses = sets.selectExpr("*", "size(words) AS size").selectExpr("* EXCEPT (words)", "explode_outer(words) AS word")
     vocabulary = (
         uses.groupBy("marketplace", "word")
         .agg(*named(frequency="count_if(NOT is_query)", is_asked="bool_or(is_query)"))
         .where("is_asked AND frequency > 0")
     )
     return (
-        look_up(uses.hint("merge"), vocabulary, ["marketplace", "word"], "inner")
+        look_up(uses.hint("merge"), vocabulary, ["word", "marketplace"], "inner")
         .groupBy("id", "is_query", "marketplace", "label", "size")
         .agg(*named(shared="sort_array(collect_list(struct(frequency, word))).word"))
         .where(f"size(shared) * {threshold.denominator} >= size * {threshold.numerator}")
     )
 
 
-def _signatures(profiles: DataFrame, threshold: Fraction, paired: str, single: str) -> DataFrame:
+def _signatures(sets: DataFrame, threshold: Fraction, paired: str, single: str) -> DataFrame:
     """Hashes of the words or word pairs that could be a set's first in common with a similar one.
 
     `reach` is the most words that the two could then share. `paired` and `single` say which sets get which kind.
@@ -56,40 +62,59 @@ def _signatures(profiles: DataFrame, threshold: Fraction, paired: str, single: s
     pair = entry.format("earlier, get(shared, i + 1)")
     pairs = f"transform({starts}, i -> transform(slice(shared, 1, i + 1), earlier -> {pair}))"
     both = f"concat(IF({single}, {singles}, array()), IF({paired}, flatten({pairs}), array()))"
-    return profiles.selectExpr("*", f"inline({both})")
+    return sets.selectExpr("* EXCEPT (shared)", f"inline({both})")
 
 
-def best_matches(queries: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
-    """`marketplace`, `label`, `match` and `similarity` for each query that reaches the threshold with any candidate.
+def _best(pairs: DataFrame, asked: DataFrame, offered: DataFrame) -> DataFrame:
+    """Compare each distinct pair of `id` and `their_id` word by word, and keep every query's best."""
+    theirs = offered.drop("marketplace").withColumnsRenamed(_THEIRS)
+    similarity = f"{_jaccard('size(array_intersect(shared, their_shared))')} AS similarity"
+    compared = pairs.select("id", "their_id").distinct().join(asked, "id").join(theirs, "their_id")
+    scores = compared.selectExpr("id", "their_id", "match", similarity)
+    return first_per_key(scores, ["id"], ["similarity DESC", "match"])
 
-    Both inputs have a unique `id`, a `marketplace`, a `label` and distinct `words`. `match` is the label of the most
-    similar candidate in the marketplace; of equals, the smallest.
-    """
-    profiles = materialize(_profiles(queries, candidates, threshold), "word-sets")
-    asked = profiles.where("is_query")
-    offered = profiles.where("NOT is_query").groupBy(*_PROFILE).agg(*named(match="min(label)"))
 
+def _search(asked: DataFrame, offered: DataFrame, threshold: Fraction) -> DataFrame:
+    """`id`, `match` and `similarity` for each of the distinct queries that has a similar enough candidate."""
     # Up to `tiny` words, one common word can be enough. Candidates offer each kind that a similar query could use.
     tiny = int(1 / threshold)
     query_pairs = f"size BETWEEN {tiny + 1} AND {MAX_PAIRED_SIZE}"
-    probes = _signatures(asked.select(*_PROFILE).distinct(), threshold, query_pairs, f"NOT {query_pairs}")
+    probes = _signatures(asked, threshold, paired=query_pairs, single=f"NOT {query_pairs}")
     postings = _signatures(
         offered,
         threshold,
         paired=f"size <= {int(MAX_PAIRED_SIZE / threshold)}",
         single=f"size <= {int(tiny / threshold)} OR size > {int(MAX_PAIRED_SIZE * threshold)}",
-    ).withColumnsRenamed({"size": "their_size", "shared": "their_shared", "reach": "their_reach"})
-
-    def similar_enough(overlap: str) -> str:
-        return f"{overlap} * {threshold.denominator} >= (size + their_size - {overlap}) * {threshold.numerator}"
-
-    buckets = look_up(probes.hint("merge"), postings.select(*_BUCKET).distinct(), ["marketplace", "signature"], "inner")
-    scored = (
-        buckets.where(similar_enough("least(reach, their_reach)"))
+    ).withColumnsRenamed(_THEIRS)
+
+    buckets = postings.groupBy(*_BUCKET).agg(*named(members="count(*)", head="min(struct(match, their_id))"))
+    heads = materialize(
+        look_up(probes.hint("merge"), buckets, ["signature", "marketplace"], "inner")
+        .selectExpr("id", *_BUCKET, "members", "head.*", f"{_jaccard('least(reach, their_reach)')} AS bound")
+        .where(f"bound >= {float(threshold)}D"),
+        "bucket-heads",
+    )
+    so_far = materialize(_best(heads, asked, offered), "best-heads")
+    members = (
+        heads.join(so_far.selectExpr("id", "struct(-similarity, match) AS best"), "id")
+        .where("members > 1 AND struct(-bound, match) < best")
+        .select("id", *_BUCKET)
         .join(postings.hint("merge"), _BUCKET)
-        .selectExpr("*", "size(array_intersect(shared, their_shared)) AS overlap")
-        .where(similar_enough("overlap"))
-        .selectExpr(*_PROFILE, "match", "overlap / (size + their_size - overlap) AS similarity")
     )
-    best = first_per_key(scored, _PROFILE, ["similarity DESC", "match"])
-    return look_up(asked, best, _PROFILE, "inner").select("marketplace", "label", "match", "similarity")
+    contenders = members.unionByName(so_far, allowMissingColumns=True)
+    return _best(contenders, asked, offered).where(f"similarity >= {float(threshold)}D")
+
+
+def best_matches(queries: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
+    """`marketplace`, `label`, `match` and `similarity` for each query that reaches the threshold with any candidate.
+
+    Both inputs have a unique `id`, a `marketplace`, a `label` and distinct `words`. `match` is the label of the most
+    similar candidate in the marketplace; of equals, the smallest.
+    """
+    profiles = materialize(_profiles(queries, candidates, threshold), "word-sets")
+    distinct = profiles.groupBy("is_query", *_PROFILE).agg(*named(id="min(id)", label="min(label)"))
+    distinct = materialize(distinct, "distinct-word-sets")
+    asked = distinct.where("is_query").select("id", *_PROFILE)
+    found = _search(asked, distinct.where("NOT is_query").drop("is_query"), threshold).join(asked, "id")
+    matched = look_up(profiles.where("is_query"), found, _PROFILE, "inner")
+    return matched.select("marketplace", "label", "match", "similarity")

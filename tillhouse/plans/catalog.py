@@ -95,8 +95,8 @@ def refresh_catalog(
     warehouse.require(STG_SALES, DIM_PRODUCT, IDENTITY_MAP)
     sold = materialize(latest_parents(warehouse[STG_SALES].read()), "sold-products")
     active = within(sold, marketplaces)
-    wanted = responses.join(active.withColumnRenamed("child_asin", "asin"), list(PRODUCT_KEY), "left_semi")
-    items = materialize(parse_catalog_items(wanted), "catalog-items")
+    wanted = active.withColumnRenamed("child_asin", "asin")
+    items = materialize(parse_catalog_items(responses).join(wanted, list(PRODUCT_KEY), "left_semi"), "catalog-items")
 
     def build() -> tuple[DataFrame, DataFrame]:
         stage_catalog(warehouse, items)

@@ -28,7 +28,8 @@ class Inputs:
 
     def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that it has and gets."""
-        reader = self.spark.readStream.schema(spec.ddl)
+        # By default Spark would ignore a file that is copied in with a modification time over a week old.
+        reader = self.spark.readStream.schema(spec.ddl).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path must be a folder; a glob may also match a single file.

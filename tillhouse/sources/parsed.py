@@ -14,7 +14,7 @@ def spread(files: DataFrame) -> DataFrame:
     """Give every core some of the files, if their scan does not already.
 
     Spark sizes scan tasks by stored bytes, and a megabyte of compressed reports is a second of parsing. A large
-    input has splits enough and is not shuffled.
+    input has splits enough and is not shuffled. Counting splits would run a shuffle in `files`, so join after parsing.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
     return files if files.isStreaming or 2 * files.rdd.getNumPartitions() > cores else files.repartition(cores)
