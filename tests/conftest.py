@@ -7,7 +7,7 @@ from tests.support.odd_tables import odd_tables
 from tests.support.tables import write_tables
 from tillhouse.plans.setup import adopt, set_up
 from tillhouse.schemas import EXPORTED_TABLES, JOB_LOG
-from tillhouse.session import build_session, local_settings
+from tillhouse.session import build_session
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.warehouse import Warehouse
 
@@ -20,7 +20,7 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     session = build_session(
         {
-            **local_settings(4),
+            "spark.master": "local[4]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

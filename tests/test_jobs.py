@@ -13,9 +13,11 @@ from tests.support.tables import assert_same_rows, frame, read_tables, rows_of,
 from tillhouse import schemas
 from tillhouse.feeds import SALES
 from tillhouse.plans import catalog, inventory, listings, loading, quality, recovery, sales, sales_fact, weekly
+from tillhouse.plans.archiving import archive_files
 from tillhouse.plans.job_log import merge_events, read_log
 from tillhouse.plans.setup import adopt, set_up
 from tillhouse.schemas import CATALOG_RESPONSES, MARKETPLACES, REPORT_FILES, STG_SALES
+from tillhouse.sources.archive import as_report_files, open_archive
 from tillhouse.sources.inputs import Inputs, landed_reports
 from tillhouse.sources.warehouse import MissingTableError, Warehouse
 
@@ -220,6 +222,19 @@ def test_replaying_what_a_load_archived_gives_the_same_sales(spark, empty_wareho
     assert_same_rows(replayed[STG_SALES].read().select(*schemas.SALES_ROW), loaded[STG_SALES].read())
 
 
+def test_raw_files_load_like_landed_reports_with_ids_from_a_manifest(spark, empty_warehouse):
+    warehouse, files = set_up(empty_warehouse), landed(spark, ("US", "R1", GOOD), ("CA", "R2", GOOD))
+    archive_files(warehouse, landed_reports(files, SALES))
+    manifest = warehouse[schemas.ARCHIVE_MANIFEST].read(marketplace="US")
+    raw_files = as_report_files(open_archive(spark, warehouse.archive_folder), manifest)
+    assert raw_files.dtypes == files.dtypes
+    sales.ingest_sales(warehouse, raw_files, ["US", "CA"], NOW)
+    assert tuples(read_log(warehouse), "report_id", "document_id", "row_count") == [
+        ("R1", "D", 2),
+        ("s3:amazon_sales_traffic_CA_2026-03-08_2026-03-14.json", hashlib.sha256(GOOD).hexdigest(), 2),
+    ]
+
+
 def test_rebuilding_twice_changes_nothing_and_records_failed_files(empty_warehouse, inputs, odd):
     recovery.rebuild_warehouse(empty_warehouse, inputs[schemas.ARCHIVE_OBJECTS], NOW)
     first = [(spec, empty_warehouse[spec].read()) for spec in DATA_TABLES if spec != schemas.ARCHIVE_MANIFEST]

@@ -151,6 +151,11 @@ def test_very_long_cells_and_records_are_read_whole(spark):
     assert tuples(read_tsv_cells(files_of(spark, [payload])), "cell") == [(long_cell,)]
 
 
+def test_a_file_with_unknown_line_ends_is_one_header_and_no_burden(spark):
+    payload = "seller-sku\tstatus\t" + "".join(f"\rS{n}\tActive\t" for n in range(200_000))
+    assert tuples(parse_listings_files(files_of(spark, [payload])).lines, "rows_parsed", "sku") == [(0, None)]
+
+
 def test_folders_are_read_whatever_the_files_are_called(spark, tmp_path):
     contents = {
         "sales/deep/er/a.json": gzip.compress(report(sold("3")).encode()),

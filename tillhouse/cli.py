@@ -25,10 +25,10 @@ from tillhouse.plans import (
 from tillhouse.queries import all_queries
 from tillhouse.reports import archive, jobs
 from tillhouse.session import build_session
-from tillhouse.sources.archive import open_archive
+from tillhouse.sources.archive import as_catalog_responses, as_report_files, open_archive
 from tillhouse.sources.database import database_at
 from tillhouse.sources.inputs import Inputs
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import MissingTableError, Warehouse
 from tillhouse.streaming import loads, monitors, totals
 
 STREAMS = {
@@ -45,6 +45,7 @@ STREAMS = {
 OPTIONS = {
     "--warehouse": {"required": True, "help": "the warehouse's folder"},
     "--inputs": {"required": True, "help": "the folder with the input tables"},
+    "--raw-files": {"action": "store_true", "help": "--inputs holds raw files in the archive's layout, not tables"},
     "--archive": {"help": "the raw archive's folder (default: 'archive' in the warehouse)"},
     "--marketplace": {"action": "append", "help": "may be repeated (default: all in the marketplaces table)"},
     "--run-at": {"type": datetime.fromisoformat, "help": "an ISO time, UTC unless it has an offset (default: now)"},
@@ -80,15 +81,23 @@ class Run:
 
     @property
     def marketplaces(self) -> Sequence[str] | DataFrame:
+        if self.options.raw_files and not self.options.marketplace:
+            raise SystemExit("With --raw-files, name the marketplaces with --marketplace.")
         return self.options.marketplace or self.inputs[schemas.MARKETPLACES]
 
     @cached_property
     def run_at(self) -> datetime:
         return self.options.run_at or datetime.now(timezone.utc)
 
+    def landed(self, *tables: schemas.TableSpec) -> list[DataFrame]:
+        if not self.options.raw_files:
+            return [self.inputs[spec] for spec in tables]
+        objects = open_archive(self.spark, self.options.inputs)
+        return [(as_report_files if spec == schemas.REPORT_FILES else as_catalog_responses)(objects) for spec in tables]
+
     def load(self, job: Callable, *tables: schemas.TableSpec, **switches):
         """Call one of the load jobs, which all take the same kind of arguments."""
-        return job(self.warehouse, *(self.inputs[spec] for spec in tables), self.marketplaces, self.run_at, **switches)
+        return job(self.warehouse, *self.landed(*tables), self.marketplaces, self.run_at, **switches)
 
     def show(self, *reports: DataFrame) -> None:
         for report in reports:
@@ -103,7 +112,7 @@ class Run:
 
 # A command returns False to signal failure.
 COMMANDS: dict[Callable[[Run], bool | None], tuple[str, ...]] = {}
-LOAD = ("--warehouse", "--inputs", "--archive", "--marketplace", "--run-at")
+LOAD = ("--warehouse", "--inputs", "--raw-files", "--archive", "--marketplace", "--run-at")
 REPLAY = ("--warehouse", "--archive", "--run-at")
 
 
@@ -188,9 +197,11 @@ def replay_sales(run: Run) -> bool:
 
 
 @command(*REPLAY)
-def rebuild_warehouse(run: Run) -> None:
-    """Rebuild all tables from the archive."""
-    run.show(recovery.rebuild_warehouse(run.warehouse, run.warehouse.archive_folder, run.run_at))
+def rebuild_warehouse(run: Run) -> bool:
+    """Rebuild all tables from the archive; fails if that gives no sales at all."""
+    summary = recovery.rebuild_warehouse(run.warehouse, run.warehouse.archive_folder, run.run_at)
+    run.show(summary)
+    return not summary.isEmpty()
 
 
 @command("--warehouse", "--archive")
@@ -262,4 +273,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for option in options:
             chosen.add_argument(option, **OPTIONS[option])
     options = parser.parse_args(arguments)
-    return int(options.function(Run(SparkSession.getActiveSession() or build_session(), options)) is False)
+    try:
+        return int(options.function(Run(SparkSession.getActiveSession() or build_session(), options)) is False)
+    except MissingTableError as error:
+        raise SystemExit(str(error)) from None

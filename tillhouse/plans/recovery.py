@@ -32,11 +32,12 @@ from tillhouse.sources.archive import (
     SALES_REPLAY_ORDER,
     STORED_ORDER,
     Archive,
-    archived_catalog_items,
     archived_files,
     archived_sales,
+    as_catalog_responses,
     open_archive,
 )
+from tillhouse.sources.catalog_items import parse_catalog_items
 from tillhouse.sources.inventory_reports import parse_inventory_files
 from tillhouse.sources.parsed import ParsedFiles
 from tillhouse.sources.warehouse import Warehouse
@@ -88,7 +89,7 @@ def replay_product_identity(warehouse: Warehouse, archive: Archive, run_at: date
     objects = open_archive(warehouse.spark, archive)
 
     def replay_catalog() -> None:
-        items = materialize(archived_catalog_items(objects), "catalog-items")
+        items = materialize(parse_catalog_items(as_catalog_responses(objects)), "catalog-items")
         side_by_side(
             warehouse.spark, partial(stage_catalog, warehouse, items), partial(quarantine_items, warehouse, items)
         )

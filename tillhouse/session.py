@@ -23,15 +23,21 @@ DEFAULT_SETTINGS = {
 }
 
 
-def local_settings(cores: int) -> dict[str, str]:
-    """Settings for a single machine, where folders list quickly and a task per core is enough."""
-    return {
-        "spark.master": f"local[{cores}]",
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
-    }
+def is_local(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create the session; `settings` override the defaults."""
-    return SparkSession.builder.appName("tillhouse").config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = {**DEFAULT_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("tillhouse").config(map=chosen).getOrCreate()
+    if is_local(spark):
+        # On a single machine a task per core is enough, and folders list faster without a job of their own.
+        local = {
+            "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": 1024,
+        }
+        for name, value in local.items():
+            spark.conf.set(name, spark.conf.get(name, str(value)))
+    return spark

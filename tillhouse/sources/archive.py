@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.feeds import CATALOG, SALES, Feed
+from tillhouse.feeds import CATALOG, INVENTORY, LISTINGS, SALES, Feed
 from tillhouse.functions.archive_keys import with_key_parts
 from tillhouse.functions.numbers import hashed_id
 from tillhouse.functions.payloads import file_checksum, is_gzip
-from tillhouse.sources.catalog_items import parse_catalog_items
+from tillhouse.schemas import PRODUCT_KEY
 from tillhouse.sources.folders import read_folder
 from tillhouse.sources.parsed import ParsedFiles
 from tillhouse.sources.sales_reports import flatten_sales_reports, read_sales_reports
@@ -18,6 +18,9 @@ Archive = DataFrame | str
 SALES_REPLAY_ORDER = ("s3_key", "row_pos")
 STORED_ORDER = ("landed_at", "s3_key", "row_pos")
 
+# A file that was overwritten is another delivery.
+_DELIVERY_ID = hashed_id("s3_key", "modified_at")
+
 
 def open_archive(spark: SparkSession, archive: Archive) -> DataFrame:
     """`s3_key`, `modified_at`, `size_bytes` and `payload` of each stored file."""
@@ -35,7 +38,7 @@ def archived_files(objects: DataFrame, feed: Feed) -> DataFrame:
     """A report feed's objects with the columns of a landed file, recovered from their keys, and `is_valid`."""
     return with_key_parts(under_prefix(objects, feed)).selectExpr(
         "* EXCEPT (modified_at, size_bytes, asin)",
-        f"{hashed_id('s3_key')} AS file_id",
+        f"{_DELIVERY_ID} AS file_id",
         "start_date AS report_date",
         "string(NULL) AS document_id",
         "modified_at AS landed_at",
@@ -61,15 +64,31 @@ def archived_sales(objects: DataFrame, plain_files: bool = False) -> ParsedFiles
     return flatten_sales_reports(reports)
 
 
-def archived_catalog_items(objects: DataFrame) -> DataFrame:
-    """The archived catalog documents, parsed like fresh responses."""
+def as_report_files(objects: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
+    """Files that lie in the archive's layout as a `report_files` table, so that the regular loads can take them.
+
+    Keys hold no document id and no sales report id. A `manifest` of `(s3_key, report_id, document_id)` supplies them;
+    where it does not, the checksum and the file name stand in.
+    """
+    files = with_key_parts(under_prefix(objects, SALES, INVENTORY, LISTINGS)).where("is_valid")
+    ids = {"report_id": "report_id", "document_id": file_checksum("payload")}
+    if manifest is not None:
+        files = files.join(manifest.selectExpr("s3_key", "struct(report_id, document_id) AS known"), "s3_key", "left")
+        ids = {name: f"coalesce(known.{name}, {stand_in})" for name, stand_in in ids.items()}
+    return files.selectExpr(
+        f"{_DELIVERY_ID} AS file_id",
+        "feed",
+        "marketplace",
+        "start_date AS report_date",
+        *(f"{value} AS {name}" for name, value in ids.items()),
+        "modified_at AS landed_at",
+        "payload",
+    )
+
+
+def as_catalog_responses(objects: DataFrame) -> DataFrame:
+    """Catalog documents that lie in the archive's layout as a `catalog_responses` table."""
     documents = with_key_parts(under_prefix(objects, CATALOG)).where("is_valid")
-    return parse_catalog_items(
-        documents.selectExpr(
-            f"{hashed_id('s3_key')} AS response_id",
-            "marketplace",
-            "asin",
-            "modified_at AS fetched_at",
-            "string(payload) AS payload",
-        )
+    return documents.selectExpr(
+        f"{_DELIVERY_ID} AS response_id", *PRODUCT_KEY, "modified_at AS fetched_at", "string(payload) AS payload"
     )

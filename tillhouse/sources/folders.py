@@ -96,12 +96,15 @@ def _read(files: fs.FileSystem, path: str) -> bytes:
         return stream.read()
 
 
-def _write(files: fs.FileSystem, path: str, content: pa.Buffer) -> None:
-    """Store a file so that readers see all of it or none. Object stores do that by themselves."""
-    draft = path
+def _write(files: fs.FileSystem, root: str, name: str, content: pa.Buffer) -> None:
+    """Store a file so that readers see all of it or none. Object stores do that by themselves.
+
+    The draft lies at the top, so that one left by a lost executor is never taken for a file of any feed.
+    """
+    path = draft = f"{root}/{name}"
     if files.type_name in ("local", "hdfs"):
         files.create_dir(posixpath.dirname(path))
-        draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.part"
+        draft = f"{root}/.{uuid.uuid4().hex}.draft"
     with files.open_output_stream(draft, compression=None) as stream:
         stream.write(content)
     if draft != path:
@@ -122,7 +125,7 @@ def write_folder(objects: DataFrame, folder: str) -> None:
         files, root = open_folder(folder)
         for batch in batches:
             for path, payload in zip(batch["path"].to_pylist(), batch["payload"]):
-                _write(files, f"{root}/{path}", payload.as_buffer())
+                _write(files, root, path, payload.as_buffer())
             yield batch.select(["path"])
 
     placed = objects.selectExpr(f"{stored_path('s3_key')} AS path", "payload")

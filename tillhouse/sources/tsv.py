@@ -61,18 +61,32 @@ def read_tsv_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _with_positions(files: DataFrame, names: Iterable[str] | None) -> DataFrame:
+    """Replace each file's `header` by `names` and the `positions` of their last columns.
+
+    All names are found by sorting rather than searching, since a file with unknown line ends is one huge header.
+    """
+    if names is None:
+        by_name = "sort_array(transform(header, (name, i) -> struct(name, i AS position)))"
+        lasts = "filter(by_name, (column, i) -> column.name IS DISTINCT FROM get(by_name, i + 1).name)"
+        files = files.selectExpr("*", f"{once(by_name)} AS by_name")
+        columns = f"array_sort({lasts}, (a, b) -> a.position - b.position)"
+    else:
+        last = "int(array_size(header) - nullif(array_position(reverse(header), name), 0))"
+        columns = f"transform(array({listed(map(literal, names))}), name -> struct(name, {last} AS position))"
+    located = files.selectExpr("*", f"{once(columns)} AS columns").drop("header", "by_name")
+    return located.selectExpr("* EXCEPT (columns)", "columns.name AS names", "columns.position AS positions")
+
+
 def read_tsv_records(files: DataFrame, names: Iterable[str] | None = None) -> ParsedFiles:
     """One row per record, with the parallel arrays `names` and `cells`.
 
     `names` are the given header names, or else all distinct ones of the file. A repeated name means its last column.
     A cell is untrimmed, and null if the header lacks the name or the record is too short.
     """
-    wanted = "array_distinct(header)" if names is None else f"array({listed(map(literal, names))})"
-    last_column = "int(array_size(header) - nullif(array_position(reverse(header), name), 0))"
     picked = f"transform(array({_cells('record')}), cells -> transform(positions, position -> get(cells, position)))"
     lines = (
-        read_tsv_files(files)
-        .selectExpr("* EXCEPT (header)", f"{wanted} AS names", f"transform(names, name -> {last_column}) AS positions")
+        _with_positions(read_tsv_files(files), names)
         .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (row_pos, record)")
         .selectExpr("* EXCEPT (positions, record)", f"explode({picked}) AS cells")
     )
