@@ -1,6 +1,7 @@
 """Run the warehouse's jobs and reports. The exit code is 1 if a job failed outright, so a scheduler can alert on it."""
 
 import argparse
+import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
@@ -58,6 +59,7 @@ OPTIONS = {
     "--database": {"required": True, "help": "postgresql://... or sqlite:<path>"},
     "--interval": {"help": "keep running with a batch this often, such as '5 minutes' (default: catch up and stop)"},
     "--output": {"help": "a new folder to write the whole result to as Parquet"},
+    "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "an argument of the query"},
     "stream": {"choices": STREAMS},
     "statement": {"help": "Spark SQL, in which the tables go by their names"},
     "query": {"help": "a function of tillhouse.queries"},
@@ -241,13 +243,24 @@ def stream(run: Run) -> None:
     start(run.warehouse, run.inputs.stream(table), run.options.interval).awaitTermination()
 
 
-@command("query", "--inputs", "--output")
+def _arguments(function: Callable, assignments: Sequence[str]) -> dict:
+    """Turn NAME=VALUE texts into the optional arguments of a query."""
+    optional = {p.name: p.annotation for p in inspect.signature(function).parameters.values() if p.default != p.empty}
+    parsers = {datetime: datetime.fromisoformat, date: date.fromisoformat, date | None: date.fromisoformat}
+    given = dict(assignment.partition("=")[::2] for assignment in assignments)
+    if not given.keys() <= optional.keys():
+        raise SystemExit(f"This query takes: {', '.join(optional) or 'no arguments'}")
+    return {name: parsers.get(optional[name], str)(value) for name, value in given.items()}
+
+
+@command("query", "--inputs", "--set", "--output")
 def query(run: Run) -> None:
     """Run a ready-made query over a folder of tables."""
     queries = all_queries()
     if run.options.query not in queries:
         raise SystemExit(f"Unknown query. Choose from: {', '.join(sorted(queries))}")
-    run.deliver(queries[run.options.query](run.spark, run.options.inputs))
+    function = queries[run.options.query]
+    run.deliver(function(run.spark, run.options.inputs, **_arguments(function, run.options.set)))
 
 
 @command("statement", "--warehouse", "--output")

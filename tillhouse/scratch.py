@@ -1,4 +1,4 @@
-"""Intermediate results on shared storage, so that a lost executor never costs more than one stage."""
+"""Intermediate results on shared storage, where the loss of an executor cannot take them away."""
 
 import functools
 import tempfile
