@@ -10,6 +10,8 @@ from pyspark.errors import StreamingQueryException
 from tests.support.odd_tables import NOW
 from tests.support.tables import arrow_table, assert_same_rows, read_tables, tuples
 from tillhouse import schemas
+from tillhouse.operators.job_log import LOG_COLUMNS
+from tillhouse.plans.job_log import read_log
 from tillhouse.plans.setup import adopt
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.warehouse import Table, Warehouse
@@ -28,6 +30,10 @@ JOBS = {
 }
 
 
+def contents(warehouse, spec):
+    return read_log(warehouse) if spec == schemas.JOB_LOG else warehouse[spec].read()
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Add a file of rows to a streamed table, and return the stream. Each file looks a month older than the last."""
@@ -73,7 +79,14 @@ def test_result_does_not_depend_on_order_batches_or_restarts(spark, job, inputs,
     ignored = ["loaded_at"] if source == schemas.REPORT_FILES else []
     for spec in kept:
         assert not at_once[spec].read().isEmpty()
-        assert_same_rows(piecemeal[spec].read(), at_once[spec].read(), ignore=ignored)
+        assert_same_rows(contents(piecemeal, spec), contents(at_once, spec), ignore=ignored)
+
+
+def test_the_job_log_is_compacted_when_batches_pile_up(empty_warehouse, warehouse, odd, deliver):
+    events = read_tables(odd).job_events
+    *_, stream = (deliver(schemas.JOB_EVENTS, events[n::3]) for n in range(3))
+    monitors.stream_job_log(empty_warehouse, stream, compact_after=2).awaitTermination()
+    assert_same_rows(empty_warehouse[schemas.JOB_LOG].read().selectExpr(*LOG_COLUMNS), read_log(warehouse))
 
 
 def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_answer(empty_warehouse, deliver):

@@ -102,8 +102,9 @@ def ingest_sales(
     """
     warehouse.require(STG_SALES)
     week = last_full_week(literal(as_utc(run_at).date()))
-    files = within(landed_reports(report_files, SALES).where(f"report_date = {week}"), marketplaces)
-    landed = materialize(with_job_status(files, warehouse[JOB_LOG].create().read(), SALES), "landed")
+    files = landed_reports(report_files, SALES).where(f"report_date = {week}")
+    log = at_least(warehouse[JOB_LOG].create().read(), "report_id", files, "min(report_id)")
+    landed = materialize(with_job_status(within(files, marketplaces), log, SALES), "landed")
     pending = landed.where("NOT done")
     if dry_run:
         archive_files(warehouse, pending)

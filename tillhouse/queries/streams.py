@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.job_log import LOG_COLUMNS
+from tillhouse.plans.job_log import read_log
 from tillhouse.queries.common import AVAILABLE, WEEKLY, trial_warehouse, utc
 from tillhouse.queries.jobs import REQUESTED_EVENTS, UPSERT_JOB_LOG_SQL
 from tillhouse.schemas import (
@@ -12,7 +12,6 @@ from tillhouse.schemas import (
     FCT_INVENTORY,
     JOB_EVENTS,
     JOB_KEY,
-    JOB_LOG,
     REPORT_FILES,
     SALES_ROW,
     STG_INVENTORY,
@@ -85,7 +84,7 @@ def stream_job_log(spark: SparkSession, folder: str) -> DataFrame:
     """Follow the status messages as a stream, and return the state of every job."""
     warehouse, inputs = trial_warehouse(spark, folder)
     monitors.stream_job_log(warehouse, inputs.stream(JOB_EVENTS)).awaitTermination()
-    return warehouse[JOB_LOG].read().selectExpr(*LOG_COLUMNS).selectExpr(*_JOB_STATE)
+    return read_log(warehouse).selectExpr(*_JOB_STATE)
 
 
 STREAM_JOB_FAILURE_RATES_SQL = f"""

@@ -6,6 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.functions.sql import named
+from tillhouse.operators.job_log import fold_events
+from tillhouse.operators.joins import at_least
 from tillhouse.plans.job_log import merge_events
 from tillhouse.reports.jobs import ENDINGS, REQUEST_KEY, first_since_request, per_request, request_times
 from tillhouse.schemas import JOB_LOG, TableSpec, typed
@@ -34,9 +36,23 @@ OPEN_REQUESTS = TableSpec(
 )
 
 
-def stream_job_log(warehouse: Warehouse, events: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep the job log at one row per job."""
-    return start(events, warehouse[JOB_LOG].create(), lambda batch: merge_events(warehouse, batch), interval)
+def stream_job_log(
+    warehouse: Warehouse, events: DataFrame, interval: str | None = None, compact_after: int = 50
+) -> StreamingQuery:
+    """Feed the job log, which `read_log` gives as one row per job.
+
+    A batch is folded and appended, at a cost that does not grow with the log. Only when `compact_after` batches have
+    piled up is the log merged into one again.
+    """
+    log = warehouse[JOB_LOG].create()
+
+    def load(batch: DataFrame) -> None:
+        if len(log.version().batches) < compact_after:
+            log.append(fold_events(batch))
+        else:
+            merge_events(warehouse, batch)
+
+    return start(events, log, load, interval)
 
 
 def stream_failure_rates(
@@ -73,14 +89,14 @@ def stream_overdue_requests(
     key, deadline = list(REQUEST_KEY), f"unix_micros(requested_ts) + {limit_minutes * 60_000_000}"
 
     def load(batch: DataFrame) -> None:
-        mentioned = history.append(batch).select(*key).distinct()
-        seen = history.read()
+        arrived, everything = history.append(batch), history.read()
+        mentioned, seen = arrived.select(*key).distinct(), at_least(everything, "report_id", arrived, "min(report_id)")
         answer = first_since_request("request_status != 'requested'")
         judged = per_request(seen, request_times(seen).join(mentioned, key, "left_semi"), answered_ts=answer)
         unchanged = alerts.read().drop("overdue").join(mentioned, key, "left_anti")
         alerts.replace(
             unchanged.unionByName(judged.where(f"answered_ts IS NULL OR unix_micros(answered_ts) > {deadline}"))
-            .withColumn("clock", seen.selectExpr("max(event_ts)").scalar())
+            .withColumn("clock", everything.selectExpr("max(event_ts)").scalar())
             .selectExpr("*", f"unix_micros(clock) > {deadline} AS overdue")
         )
 
