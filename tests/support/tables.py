@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
 from tillhouse.schemas import TableSpec
+from tillhouse.sources.warehouse import Warehouse
 
 FOLDER_TABLES = (
     schemas.MARKETPLACES,
@@ -65,6 +66,12 @@ def read_tables(folder: str) -> SimpleNamespace:
     return SimpleNamespace(**{s.name: rows_of(pq.read_table(f"{folder}/{s.name}.parquet")) for s in FOLDER_TABLES})
 
 
+def archived(warehouse: Warehouse) -> dict[str, bytes]:
+    """The files of a warehouse's raw archive by key."""
+    root = Path(warehouse.archive_folder.removeprefix("file:"))
+    return {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
+
+
 def run_sql(folder: str, statement: str) -> list[dict]:
     with duckdb.connect() as database:
         for spec in FOLDER_TABLES:

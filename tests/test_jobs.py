@@ -2,14 +2,13 @@
 
 import hashlib
 from datetime import date, timedelta
-from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 
 from tests.support import brute_force
 from tests.support.odd_tables import LAST_WEEK, NOW
-from tests.support.tables import assert_same_rows, frame, read_tables, rows_of, tuples
+from tests.support.tables import archived, assert_same_rows, frame, read_tables, rows_of, tuples
 from tillhouse import schemas
 from tillhouse.feeds import SALES
 from tillhouse.plans import catalog, inventory, listings, loading, quality, recovery, sales, sales_fact, weekly
@@ -38,11 +37,6 @@ def landed(spark, *files: tuple[str, str, bytes], feed: str = "sales", day: date
     return frame(spark, REPORT_FILES, rows)
 
 
-def archived(warehouse) -> dict[str, bytes]:
-    root = Path(warehouse.archive_folder.removeprefix("file:"))
-    return {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
-
-
 def run_week(warehouse, inputs, **switches):
     tables = (inputs[REPORT_FILES], inputs[CATALOG_RESPONSES], inputs[MARKETPLACES])
     return weekly.weekly_refresh(warehouse, *tables, NOW, **switches)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.odd_tables import NOW
-from tests.support.tables import arrow_table, assert_same_rows, read_tables, tuples
+from tests.support.tables import archived, arrow_table, assert_same_rows, read_tables, tuples
 from tillhouse import schemas
 from tillhouse.operators.job_log import LOG_COLUMNS
 from tillhouse.plans.job_log import read_log
@@ -80,6 +80,8 @@ def test_result_does_not_depend_on_order_batches_or_restarts(spark, job, inputs,
     for spec in kept:
         assert not at_once[spec].read().isEmpty()
         assert_same_rows(contents(piecemeal, spec), contents(at_once, spec), ignore=ignored)
+    assert archived(piecemeal) == archived(at_once)
+    assert bool(archived(at_once)) == (schemas.QUARANTINE in kept)
 
 
 def test_the_job_log_is_compacted_when_batches_pile_up(empty_warehouse, warehouse, odd, deliver):

@@ -62,7 +62,7 @@ OPTIONS = {
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "an argument of the query"},
     "stream": {"choices": STREAMS},
     "statement": {"help": "Spark SQL, in which the tables go by their names"},
-    "query": {"help": "a function of tillhouse.queries"},
+    "query": {"help": "a name from list-queries"},
 }
 
 
@@ -70,9 +70,12 @@ OPTIONS = {
 class Run:
     """The session and what the options name."""
 
-    spark: SparkSession
     options: argparse.Namespace
 
+    @cached_property
+    def spark(self) -> SparkSession:
+        return SparkSession.getActiveSession() or build_session()
+
     @cached_property
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.options.warehouse, getattr(self.options, "archive", None))
@@ -101,6 +104,9 @@ class Run:
         """Call one of the load jobs, which all take the same kind of arguments."""
         return job(self.warehouse, *self.landed(*tables), self.marketplaces, self.run_at, **switches)
 
+    def replay(self, job: Callable):
+        return job(self.warehouse, self.warehouse.archive_folder, self.run_at, self.options.plain_files)
+
     def show(self, *reports: DataFrame) -> None:
         for report in reports:
             report.orderBy(report.columns[0]).show(self.options.rows, truncate=100)
@@ -115,7 +121,7 @@ class Run:
 # A command returns False to signal failure.
 COMMANDS: dict[Callable[[Run], bool | None], tuple[str, ...]] = {}
 LOAD = ("--warehouse", "--inputs", "--raw-files", "--archive", "--marketplace", "--run-at")
-REPLAY = ("--warehouse", "--archive", "--run-at")
+REPLAY = ("--warehouse", "--archive", "--run-at", "--plain-files")
 
 
 def command(*options: str) -> Callable:
@@ -190,10 +196,10 @@ def build_sales_fact(run: Run) -> None:
     run.show(sales_fact.build_sales_fact(run.warehouse, run.run_at).counts)
 
 
-@command(*REPLAY, "--plain-files")
+@command(*REPLAY)
 def replay_sales(run: Run) -> bool:
     """Rebuild sales staging from the archive; fails if there are no files or any cannot be loaded."""
-    replay = recovery.replay_sales(run.warehouse, run.warehouse.archive_folder, run.run_at, run.options.plain_files)
+    replay = run.replay(recovery.replay_sales)
     run.show(replay.summary, replay.failures)
     return replay.succeeded()
 
@@ -201,7 +207,7 @@ def replay_sales(run: Run) -> bool:
 @command(*REPLAY)
 def rebuild_warehouse(run: Run) -> bool:
     """Rebuild all tables from the archive; fails if that gives no sales at all."""
-    summary = recovery.rebuild_warehouse(run.warehouse, run.warehouse.archive_folder, run.run_at)
+    summary = run.replay(recovery.rebuild_warehouse)
     run.show(summary)
     return not summary.isEmpty()
 
@@ -243,6 +249,13 @@ def stream(run: Run) -> None:
     start(run.warehouse, run.inputs.stream(table), run.options.interval).awaitTermination()
 
 
+@command()
+def list_queries(_run: Run) -> None:
+    """Name the ready-made queries and what each returns."""
+    for name, function in sorted(all_queries().items()):
+        print(f"{name:30} {function.__doc__.splitlines()[0]}")
+
+
 def _arguments(function: Callable, assignments: Sequence[str]) -> dict:
     """Turn NAME=VALUE texts into the optional arguments of a query."""
     optional = {p.name: p.annotation for p in inspect.signature(function).parameters.values() if p.default != p.empty}
@@ -287,6 +300,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
             chosen.add_argument(option, **OPTIONS[option])
     options = parser.parse_args(arguments)
     try:
-        return int(options.function(Run(SparkSession.getActiveSession() or build_session(), options)) is False)
+        return int(options.function(Run(options)) is False)
     except MissingTableError as error:
         raise SystemExit(str(error)) from None

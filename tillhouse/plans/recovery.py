@@ -102,11 +102,11 @@ def replay_product_identity(warehouse: Warehouse, archive: Archive, run_at: date
     return backfill_dim_sku(warehouse, run_at).drop("changed")
 
 
-def rebuild_warehouse(warehouse: Warehouse, archive: Archive, run_at: datetime) -> DataFrame:
+def rebuild_warehouse(warehouse: Warehouse, archive: Archive, run_at: datetime, plain_files: bool = False) -> DataFrame:
     """Replay all feeds, build the identity map and both facts, and summarize the result per selling marketplace."""
     set_up(warehouse)
     objects = open_archive(warehouse.spark, archive)
-    replays = (replay_sales, replay_inventory, replay_product_identity)
+    replays = (partial(replay_sales, plain_files=plain_files), replay_inventory, replay_product_identity)
     side_by_side(warehouse.spark, *(partial(replay, warehouse, objects, run_at) for replay in replays))
     builds = (build_identity_map, build_sales_fact, build_inventory_fact)
     side_by_side(warehouse.spark, *(partial(build, warehouse, run_at) for build in builds))

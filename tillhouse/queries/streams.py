@@ -24,21 +24,21 @@ from tillhouse.streaming import loads, monitors, totals
 def incremental_sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the landed sales reports as a stream, and return sales staging."""
     warehouse, inputs = trial_warehouse(spark, folder)
-    loads.stream_sales(warehouse, inputs.stream(REPORT_FILES)).awaitTermination()
+    loads.stream_sales(warehouse, inputs.stream(REPORT_FILES), archive=False).awaitTermination()
     return warehouse[STG_SALES].read().selectExpr("report_id", *SALES_ROW)
 
 
 def stream_inventory_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load the landed stock reports as a stream, and return the inventory fact."""
     warehouse, inputs = trial_warehouse(spark, folder, DIM_PRODUCT)
-    loads.stream_inventory(warehouse, inputs.stream(REPORT_FILES)).awaitTermination()
+    loads.stream_inventory(warehouse, inputs.stream(REPORT_FILES), archive=False).awaitTermination()
     return warehouse[FCT_INVENTORY].read().selectExpr(*STOCK_FACT_ROW)
 
 
 def stream_product_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the catalog documents as a stream and return the dimension; `kept_product_id` is null for new products."""
     warehouse, inputs = trial_warehouse(spark, folder, DIM_PRODUCT)
-    loads.stream_catalog(warehouse, inputs.stream(CATALOG_RESPONSES)).awaitTermination()
+    loads.stream_catalog(warehouse, inputs.stream(CATALOG_RESPONSES), archive=False).awaitTermination()
     earlier_ids = inputs[DIM_PRODUCT].selectExpr("product_id", "product_id AS kept_product_id")
     products = warehouse[DIM_PRODUCT].read().join(earlier_ids, "product_id", "left")
     return products.selectExpr("asin", "marketplace", "product_id", "kept_product_id", "sku", *ATTRIBUTES, "updated_at")

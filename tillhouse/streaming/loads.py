@@ -1,4 +1,7 @@
-"""Loading reports and catalog documents as they land."""
+"""Loading reports and catalog documents as they land.
+
+Like the batch loads, each first archives the original bytes, unless `archive` is off because something else does.
+"""
 
 from collections.abc import Callable
 from dataclasses import replace
@@ -8,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.feeds import INVENTORY, SALES
-from tillhouse.plans.archiving import quarantine_files
+from tillhouse.plans.archiving import archive_files, as_files, quarantine_files
 from tillhouse.plans.catalog import build_dim_product, quarantine_items, stage_catalog
 from tillhouse.plans.inventory import build_inventory_fact
 from tillhouse.plans.loading import with_lineage
@@ -37,7 +40,9 @@ def _merge_reports(warehouse: Warehouse, parsed: ParsedFiles, merge: Callable[[D
         )
 
 
-def stream_sales(warehouse: Warehouse, report_files: DataFrame, interval: str | None = None) -> StreamingQuery:
+def stream_sales(
+    warehouse: Warehouse, report_files: DataFrame, interval: str | None = None, archive: bool = True
+) -> StreamingQuery:
     """Stage sales reports of any week and marketplace; per report key, the row that landed first."""
     staging = warehouse[STG_SALES].create()
 
@@ -45,12 +50,16 @@ def stream_sales(warehouse: Warehouse, report_files: DataFrame, interval: str |
         keep_first(staging, rows, ARRIVAL, weeks_of_reports(rows, staging.read()))
 
     def load(files: DataFrame) -> None:
+        if archive:
+            archive_files(warehouse, files)
         _merge_reports(warehouse, parse_sales_files(files), merge)
 
     return start(landed_reports(report_files, SALES), staging, load, interval)
 
 
-def stream_inventory(warehouse: Warehouse, report_files: DataFrame, interval: str | None = None) -> StreamingQuery:
+def stream_inventory(
+    warehouse: Warehouse, report_files: DataFrame, interval: str | None = None, archive: bool = True
+) -> StreamingQuery:
     """Stage stock reports, per day and SKU the row that landed first, and rebuild the fact where they touch it."""
     warehouse.require(DIM_PRODUCT)
     staging, fact = warehouse[STG_INVENTORY].create(), warehouse[FCT_INVENTORY].create()
@@ -61,12 +70,16 @@ def stream_inventory(warehouse: Warehouse, report_files: DataFrame, interval: st
         build_inventory_fact(warehouse, now, days, rows.select("marketplace").distinct())
 
     def load(files: DataFrame) -> None:
+        if archive:
+            archive_files(warehouse, files)
         _merge_reports(warehouse, parse_inventory_files(files), merge)
 
     return start(landed_reports(report_files, INVENTORY), fact, load, interval)
 
 
-def stream_catalog(warehouse: Warehouse, responses: DataFrame, interval: str | None = None) -> StreamingQuery:
+def stream_catalog(
+    warehouse: Warehouse, responses: DataFrame, interval: str | None = None, archive: bool = True
+) -> StreamingQuery:
     """Keep the dimension at each product's last readable document. Catalog staging remembers which one that is."""
 
     def merge(items: DataFrame) -> None:
@@ -74,6 +87,8 @@ def stream_catalog(warehouse: Warehouse, responses: DataFrame, interval: str | N
         build_dim_product(warehouse, run_at=None)
 
     def load(batch: DataFrame) -> None:
+        if archive:
+            archive_files(warehouse, as_files(batch))
         with materialized_briefly(parse_catalog_items(batch), "catalog-items") as items:
             side_by_side(warehouse.spark, lambda: merge(items), lambda: quarantine_items(warehouse, items))
 
