@@ -39,6 +39,7 @@ def test_a_lookup_too_big_to_broadcast_splits_its_hot_key(skewed, settings):
         {
             "spark.sql.shuffle.partitions": "32",
             "spark.sql.autoBroadcastJoinThreshold": "1k",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
         }

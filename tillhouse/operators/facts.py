@@ -33,7 +33,9 @@ def unloaded_sales(staged_sales: DataFrame, fact: DataFrame) -> DataFrame:
     """All staged rows whose week and product the fact lacks. Inside a struct, null ASINs equal each other."""
     key = f"struct({listed(SALES_WEEK_KEY)}) AS week_key"
     loaded = fact.select(*SALES_WEEK_KEY).distinct().selectExpr(key)
-    return look_up(staged_sales.selectExpr("*", key), loaded, ["week_key"], "left_anti").drop("week_key")
+    # The fact's keys compress so well that Spark's estimate would let far too many of them be broadcast.
+    staged = staged_sales.selectExpr("*", key).hint("merge")
+    return look_up(staged, loaded, ["week_key"], "left_anti").drop("week_key")
 
 
 def new_sales_facts(staged_sales: DataFrame, fact: DataFrame, products: DataFrame, run_at: datetime) -> DataFrame:

@@ -71,11 +71,16 @@ def request_times(events: DataFrame) -> DataFrame:
 def per_request(events: DataFrame, requests: DataFrame, **aggregates: str) -> DataFrame:
     """Add aggregates over each request's events, which may use its `requested_ts`.
 
-    Grouping by a struct keeps Spark from reusing the join's partitions, which would stop it splitting a hot one.
+    The join is an outer one so that the events are never the side that is broadcast. Grouping by a struct keeps Spark
+    from reusing the join's partitions, which would stop it splitting a hot one.
     """
-    request = named(request=f"struct({listed(REQUEST_KEY)}, requested_ts)")
-    totals = look_up(events, requests, REQUEST_KEY, "inner").groupBy(*request).agg(*named(**aggregates))
-    return totals.selectExpr("request.*", *aggregates)
+    return (
+        look_up(events.where("report_id IS NOT NULL"), requests, REQUEST_KEY)
+        .groupBy(*named(request=f"struct({listed(REQUEST_KEY)})"))
+        .agg(*named(requested_ts="min(requested_ts)", **aggregates))
+        .where("requested_ts IS NOT NULL")
+        .selectExpr("request.*", "* EXCEPT (request)")
+    )
 
 
 def first_since_request(condition: str) -> str:

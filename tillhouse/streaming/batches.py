@@ -45,7 +45,7 @@ def keep_first(table: Table, rows: DataFrame, order: Iterable[str], dates: Colle
     key, stored, place = table.spec.key, table.read(dates), f"struct({listed(order)})"
     held = stored.selectExpr(*(f"{name} AS held_{name}" for name in key), f"{place} AS held_place")
     overtakes = " AND ".join([*(f"{name} <=> held_{name}" for name in key), f"{place} < held_place"])
-    if rows.join(held, F.expr(overtakes), "left_semi").isEmpty():
+    if rows.join(held.hint("merge"), F.expr(overtakes), "left_semi").isEmpty():
         table.append(rows_to_insert(stored, rows, key, order), one_date=len(dates) == 1)
     else:
         table.replace(first_per_key(stored.unionByName(rows, allowMissingColumns=True), key, order), dates)
