@@ -59,13 +59,14 @@ def test_existing_products_may_not_share_an_id(spark):
 def test_running_sums_and_neighbours_carry_across_slices(spark, settings):
     settings({"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     random = Random(5)
-    rows = [(random.choice(["hot"] * 5 + ["b", "c"]), n, random.choice([None, 1, 2, -7])) for n in range(400)]
+    names = ["hot"] * 50 + ["b"] * 10 + ["c"] * 10 + ["b1", "b2", "c1"]
+    rows = [(random.choice(names), n, random.choice([None, 1, 2, -7])) for n in range(400)]
     ordering = Ordering(("name",), ("n",))
     sliced = ordering.sliced(frame(spark, "name string, n int, x int", random.sample(rows, len(rows))))
     assert sliced.where("name = 'hot'").select("slice").distinct().count() > 3
 
     expected = []
-    for name in ("b", "c", "hot"):
+    for name in {row[0] for row in rows}:
         numbers, values = zip(*(row[1:] for row in rows if row[0] == name))
         sums = list(itertools.accumulate(value or 0 for value in values))
         expected += zip(numbers, sums, itertools.repeat(sums[-1]), (None, *values), (*values[1:], None))

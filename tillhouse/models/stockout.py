@@ -53,7 +53,7 @@ def _examples(stock: DataFrame, weekly: DataFrame) -> DataFrame:
         *SNAPSHOT_KEY,
         f"{AVAILABLE_QUANTITY} AS available_quantity",
         "IF(fulfillable_quantity >= 0, bigint(fulfillable_quantity), NULL) AS counted",
-        "greatest(least(reserved_quantity, fulfillable_quantity) * int(reserved_quantity > 0), 0) AS reserved",
+        "greatest(least(coalesce(reserved_quantity, 0), fulfillable_quantity), 0) AS reserved",
         f"coalesce({TOTAL_INBOUND}, 0) > 0 AS is_inbound",
         """CASE WHEN inbound_receiving_quantity > 0 THEN 'receiving' WHEN inbound_shipped_quantity > 0 THEN 'shipped'
                 WHEN inbound_working_quantity > 0 THEN 'working' ELSE 'none' END AS inbound""",

@@ -1,7 +1,8 @@
 """Running sums, lag and lead over groups of any size.
 
 A window puts each group into one task. Here the rows are first cut into slices of about equal size along the sort
-order. Windows run within a slice, and what crosses the cuts is worked out on one summary row per group and slice.
+order. Windows run within a slice, and what crosses the cuts is worked out on summaries. There are at most two of
+these per slice, so the number of shuffle partitions, not the data, bounds what is broadcast.
 """
 
 from collections.abc import Mapping, Sequence
@@ -42,16 +43,23 @@ class Ordering:
         carried, results = {}, {}
         for name, value in (sums or {}).items():
             carried[f"_before_{name}"] = f"sum(sum({value})) {across} - sum({value})"
-            carried[f"{name}_total"] = f"sum(sum({value})) OVER ({group})"
-            results[name] = f"_before_{name} + sum({value}) OVER ({inside} ROWS UNBOUNDED PRECEDING)"
+            carried[f"_total_{name}"] = f"sum(sum({value})) OVER ({group})"
+            results[name] = f"coalesce(_before_{name}, 0) + sum({value}) OVER ({inside} ROWS UNBOUNDED PRECEDING)"
+            results[f"{name}_total"] = f"coalesce(_total_{name}, sum({value}) OVER ({group}, slice))"
         for column in neighbours:
             carried[f"_before_{column}"] = f"lag(max_by({column}, {position})) {across}"
             carried[f"_after_{column}"] = f"lead(min_by({column}, {position})) {across}"
             results[f"previous_{column}"] = f"lag({column}, 1, _before_{column}) OVER ({inside})"
             results[f"next_{column}"] = f"lead({column}, 1, _after_{column}) OVER ({inside})"
-        summaries = sliced.groupBy(*self.key, "slice").agg(*named(**carried))
-        scanned = sliced.join(summaries, [*self.key, "slice"]).select("*", *named(**results))
-        return scanned.drop(*(name for name in carried if name.startswith("_")))
+        summaries = self._at_cuts(sliced).groupBy(*self.key, "slice").agg(*named(**carried))
+        joined = sliced.join(F.broadcast(summaries), [*self.key, "slice"], "left")
+        return joined.select("*", *named(**results)).drop(*carried)
+
+    def _at_cuts(self, sliced: DataFrame) -> DataFrame:
+        """The rows of each slice's first and last group, the only ones that can go on in another slice."""
+        group = f"struct({listed(self.key)})"
+        ends = sliced.groupBy("slice").agg(*named(ends=f"array(min({group}), max({group}))"))
+        return sliced.join(F.broadcast(ends.selectExpr("slice", "inline(ends)")), [*self.key, "slice"], "left_semi")
 
 
 def top_ranked(rows: DataFrame, order: tuple[str, ...], limit: int, rank: str) -> DataFrame:

@@ -40,6 +40,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         local = {
             "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
             "spark.sql.sources.parallelPartitionDiscovery.threshold": 1024,
+            # Else a small batch that spans many dates has all its files written by one task.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         }
         for name, value in local.items():
             spark.conf.set(name, spark.conf.get(name, str(value)))
