@@ -1,4 +1,4 @@
-"""Two graph computations within marketplaces, each in a number of passes that grows with the log of a chain's length.
+"""Two graph computations, each in a number of passes that grows with the log of a chain's length.
 
 Every pass is written to shared storage, so plans stay short and a lost executor repeats one pass at most.
 """
@@ -10,39 +10,42 @@ from tillhouse.operators.joins import look_up
 from tillhouse.scratch import materialize
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high", "marketplace").agg(*named(lowest="min(low)"))
+def _lowest_neighbours(edges: DataFrame, scope: list[str]) -> DataFrame:
+    return edges.groupBy("high", *scope).agg(*named(lowest="min(low)"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, scope: list[str]) -> DataFrame:
     """Move each edge's lower end to that node's own lowest neighbour."""
-    lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return look_up(edges, lowest, ["marketplace", "low"]).selectExpr("marketplace", "high", "least(low, lowest) AS low")
+    lowest = _lowest_neighbours(edges, scope).withColumnRenamed("high", "low")
+    return look_up(edges, lowest, [*scope, "low"]).selectExpr(*scope, "high", "least(low, lowest) AS low")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, scope: list[str]) -> DataFrame:
     """Tie each node and all its lower neighbours to the lowest of them."""
-    moved = look_up(edges, _lowest_neighbours(edges), ["marketplace", "high"])
-    return moved.selectExpr("marketplace", "IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
+    moved = look_up(edges, _lowest_neighbours(edges, scope), [*scope, "high"])
+    return moved.selectExpr(*scope, "IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
-def _only_stars(edges: DataFrame) -> bool:
+def _only_stars(edges: DataFrame, scope: list[str]) -> bool:
     """Whether every node with a lower neighbour has no other edge."""
-    ends = edges.selectExpr("marketplace", "stack(2, high, true, low, false) AS (node, is_high)")
-    nodes = ends.groupBy("marketplace", "node").agg(*named(tangled="bool_or(is_high) AND count(*) > 1"))
+    ends = edges.selectExpr(*scope, "stack(2, high, true, low, false) AS (node, is_high)")
+    nodes = ends.groupBy(*scope, "node").agg(*named(tangled="bool_or(is_high) AND count(*) > 1"))
     return nodes.where("tangled").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges `(marketplace, high, low)` with high > low: each `node` and the smallest node of its `component`.
+    """For edges `(high, low)` with high > low: each `node` and the smallest node of its `component`.
 
-    The smallest nodes themselves are left out. This is the alternating large-star and small-star algorithm of
-    Kiveris et al. (2014). Neighbours are only ever aggregated, never listed, so a hub of any degree is fine.
+    Any other columns, such as the marketplace, name separate graphs. The smallest nodes themselves are left out.
+
+    This is the alternating large-star and small-star algorithm of Kiveris et al. (2014). Neighbours are only ever
+    aggregated, never listed, so a hub of any degree is fine.
     """
+    scope = [column for column in edges.columns if column not in ("high", "low")]
     edges = materialize(edges.distinct(), "edges")
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
-    return edges.selectExpr("marketplace", "high AS node", "low AS component")
+    while not _only_stars(edges, scope):
+        edges = materialize(_small_star(_large_star(edges, scope), scope), "edges")
+    return edges.selectExpr(*scope, "high AS node", "low AS component")
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
