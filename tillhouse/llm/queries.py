@@ -8,20 +8,23 @@ show how well they do.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import decontamination, language, mixing, quality, secret_scan
+from tillhouse.llm import decontamination, language, lm_scoring, mixing, quality, secret_scan, toxicity
 from tillhouse.llm.frames import in_fold, labelled_sample
+from tillhouse.llm.minhash import Forest
+from tillhouse.llm.near_duplicates import find_near_duplicates
+from tillhouse.llm.range_join import RangeJoin, find_near_vectors
 
 # The most labelled documents that a classifier is fitted on.
-QUALITY_SAMPLE = 6000
+QUALITY_SAMPLE, TOXICITY_SAMPLE = 6000, 12_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _predictions(scored: DataFrame, held_out: Column, cut_off: float) -> DataFrame:
+def _predictions(scored: DataFrame, held_out: Column, cut_off: float, *more: str) -> DataFrame:
     predicted = (F.col("score") >= cut_off).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), *more)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,6 +33,15 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select("doc_id", "source", *mixing.RESULT_COLUMNS)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, whether it reaches 0.5, and the word that decides it."""
+    documents, held_out = read_table(spark, folder, "documents"), in_fold(5, 0)
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    sentences = toxicity.label_sentences(labelled_sample(documents, labels, "toxic", TOXICITY_SAMPLE))
+    scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity(sentences))
+    return _predictions(scored, held_out, 0.5, "worst_word")
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being of good quality, and whether it reaches 0.3."""
     documents, held_out = read_table(spark, folder, "documents"), in_fold(5, 0)
@@ -51,6 +63,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of links at a cosine of 0.95 or more, and its group."""
+    return find_near_vectors(read_table(spark, folder, "embeddings"), RangeJoin(min_cosine=0.95))
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets as `kind:start:end`, with counts and a digest of those that the base rules find."""
 
@@ -75,3 +92,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     identified = language.identify_languages(documents, language.fit_languages(documents.where(~held_out)))
     n_spans = F.size("lang_spans").alias("n_spans")
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", n_spans)
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a PPM byte model, and under an add-one word model."""
+    documents, held_out = read_table(spark, folder, "documents"), in_fold(7, 2)
+    model = lm_scoring.fit_corpus_model(documents.where(~held_out))
+    return lm_scoring.score_texts(documents.select("doc_id", held_out.alias("held_out"), "text"), model)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group when sets of 3-word shingles that are at least 85% alike are linked."""
+    return find_near_duplicates(read_table(spark, folder, "documents"), Forest(shingle_words=3, min_percent=85))
