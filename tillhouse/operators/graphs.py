@@ -14,15 +14,15 @@ def _lowest_neighbours(edges: DataFrame, scope: list[str]) -> DataFrame:
     return edges.groupBy("high", *scope).agg(*named(lowest="min(low)"))
 
 
-def _large_star(edges: DataFrame, scope: list[str]) -> DataFrame:
+def _large_star(edges: DataFrame, scope: list[str], small: bool) -> DataFrame:
     """Move each edge's lower end to that node's own lowest neighbour."""
     lowest = _lowest_neighbours(edges, scope).withColumnRenamed("high", "low")
-    return look_up(edges, lowest, [*scope, "low"]).selectExpr(*scope, "high", "least(low, lowest) AS low")
+    return look_up(edges, lowest, [*scope, "low"], small=small).selectExpr(*scope, "high", "least(low, lowest) AS low")
 
 
-def _small_star(edges: DataFrame, scope: list[str]) -> DataFrame:
+def _small_star(edges: DataFrame, scope: list[str], small: bool) -> DataFrame:
     """Tie each node and all its lower neighbours to the lowest of them."""
-    moved = look_up(edges, _lowest_neighbours(edges, scope), [*scope, "high"])
+    moved = look_up(edges, _lowest_neighbours(edges, scope), [*scope, "high"], small=small)
     return moved.selectExpr(*scope, "IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
@@ -33,18 +33,20 @@ def _only_stars(edges: DataFrame, scope: list[str]) -> bool:
     return nodes.where("tangled").isEmpty()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, broadcast_edges: int = 0) -> DataFrame:
     """For edges `(high, low)` with high > low: each `node` and the smallest node of its `component`.
 
     Any other columns, such as the marketplace, name separate graphs. The smallest nodes themselves are left out.
 
     This is the alternating large-star and small-star algorithm of Kiveris et al. (2014). Neighbours are only ever
-    aggregated, never listed, so a hub of any degree is fine.
+    aggregated, never listed, so a hub of any degree is fine. Edges never grow in number; with nodes of a fixed size,
+    the lookups of a graph that has fewer than `broadcast_edges` may be broadcast.
     """
     scope = [column for column in edges.columns if column not in ("high", "low")]
     edges = materialize(edges.distinct(), "edges")
+    small = broadcast_edges > 0 and edges.count() < broadcast_edges
     while not _only_stars(edges, scope):
-        edges = materialize(_small_star(_large_star(edges, scope), scope), "edges")
+        edges = materialize(_small_star(_large_star(edges, scope, small), scope, small), "edges")
     return edges.selectExpr(*scope, "high AS node", "low AS component")
 
 

@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from tillhouse.functions.sql import listed
 
 
-def look_up(rows: DataFrame, entries: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+def look_up(rows: DataFrame, entries: DataFrame, key: Sequence[str], how: str = "left", small: bool = False) -> DataFrame:
     """Join `rows`, in which any key may be hot, to `entries`, an aggregate with one or a few rows per key.
 
     Joined directly, an aggregate lends the join its own partitioning, and adaptive execution then cannot split a
     skewed partition. So it gets a shuffle of its own: Spark still broadcasts it if it is below the size threshold, and
     otherwise spreads each hot key of `rows` over many tasks. That shuffle goes by a hash of the key, so a task that
     is repeated sends every row where it went before.
+
+    A caller that has counted the entries, or what bounds them, and found them `small` saves both shuffles.
     """
-    return rows.join(entries.repartition(F.expr(f"xxhash64({listed(key)})")), list(key), how)
+    entries = F.broadcast(entries) if small else entries.repartition(F.expr(f"xxhash64({listed(key)})"))
+    return rows.join(entries, list(key), how)
 
 
 def at_least(rows: DataFrame, column: str, other: DataFrame, bound: str) -> DataFrame:
