@@ -13,6 +13,7 @@ import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,8 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.sql import named
 from tillhouse.llm import arrays
-from tillhouse.llm.frames import broadcast_if_few, id_of, row_identity
+from tillhouse.llm.frames import BROADCAST_KEYS, id_of, row_identity
+from tillhouse.llm.tiles import dealt_into_tiles, map_tiles, unite
 from tillhouse.operators.graphs import connected_components
 from tillhouse.scratch import materialize, materialized_briefly
 
@@ -31,9 +33,8 @@ MIN_PIVOTS, MAX_PIVOTS = 8, 4096
 STEP = 1024
 # More than rounding can cost in single precision, and at a cell's boundary.
 SCREEN_SLACK, BOUNDARY_SLACK = 1e-3, 1e-6
-USABLE = (
-    "coalesce(forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0), false)"
-)
+USABLE = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
+CELL = ("length", "cell")
 
 
 @dataclass(frozen=True)
@@ -90,32 +91,15 @@ def _placed(vectors: DataFrame, join: RangeJoin) -> DataFrame:
     return vectors.mapInArrow(place_all, StructType([*vectors.schema, *StructType.fromDDL("home long, visits array<long>")]))
 
 
-def _tiles(placed: DataFrame, join: RangeJoin) -> DataFrame:
-    """Deal each cell's residents, and then its visitors, into blocks. A tile pairs a block of residents with any block."""
-    members = placed.selectExpr("*", "size(embedding) AS length", "explode(array_append(visits, home)) AS cell")
-    blocks = f"int(ceil(count_if({{}}) * length / {join.block_values}))"
-    cells = members.groupBy("length", "cell").agg(
-        *named(own=blocks.format("home = cell"), visiting=blocks.format("home != cell"))
+def _cell_members(placed: DataFrame) -> DataFrame:
+    """Each vector in its home cell, where it is compared with all others, and in the cells that it visits."""
+    return placed.selectExpr("*", "explode(array_append(visits, home)) AS cell").selectExpr(
+        "* EXCEPT (visits)",
+        "IF(home = cell, visits, array()) AS visits",
+        "home = cell AS is_active",
+        "size(embedding) AS length",
+        "length AS weight",
     )
-    members = members.join(broadcast_if_few(materialize(cells.where("own > 0"), "cells")), ["length", "cell"])
-    members = members.selectExpr(
-        "*",
-        "IF(home = cell, pmod(hash(node), own), own + pmod(hash(node), greatest(visiting, 1))) AS block",
-        "explode(sequence(0, IF(home = cell, own + visiting, own) - 1)) AS partner",
-    )
-    return members.selectExpr(
-        *("length", "cell", "least(block, partner) AS first", "greatest(block, partner) AS second"),
-        *("block", "node", "copies", "embedding", "home", "IF(home = cell, visits, array()) AS visits"),
-    )
-
-
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Merge the trees of these pairs. Afterwards every entry points straight at its root again."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots[roots] != roots).any():
-            roots[:] = roots[roots]
 
 
 def _join_tile(tile: pa.RecordBatch, min_cosine: float) -> pa.Table:
@@ -152,7 +136,7 @@ def _join_tile(tile: pa.RecordBatch, min_cosine: float) -> pa.Table:
         links[left] += linked @ copies[right]
         links[right] += copies[left] @ linked
         rows, columns = np.nonzero(linked & (roots[left, None] != roots[right]))
-        _unite(roots, left[rows], right[columns])
+        unite(roots, left[rows], right[columns])
     return pa.table({"node": tile["node"], "links": links, "root": tile["node"].take(roots)}).filter(links > 0)
 
 
@@ -169,18 +153,17 @@ def find_near_vectors(embeddings: DataFrame, join: RangeJoin = RangeJoin()) -> D
     distinct = rows.dropna(subset="embedding").groupBy("embedding").agg(*named(node="min(identity)", copies="count(*)"))
     distinct = materialize(distinct, "distinct-vectors")
 
-    def join_tile(tile: pa.Table) -> pa.Table:
-        return _join_tile(tile.combine_chunks().to_batches()[0], join.min_cosine)
-
     node = distinct.schema["node"].dataType.simpleString()
     with materialized_briefly(_placed(distinct, join), "placed-vectors") as placed:
-        tiles = _tiles(placed, join).groupBy("length", "cell", "first", "second")
-        found = materialize(tiles.applyInArrow(join_tile, f"node {node}, links long, root {node}"), "tile-links")
+        dealt = dealt_into_tiles(_cell_members(placed), CELL, join.block_values)
+        work = partial(_join_tile, min_cosine=join.min_cosine)
+        found = materialize(map_tiles(dealt, CELL, work, f"node {node}, links long, root {node}"), "tile-links")
     edges = found.where("node != root").selectExpr("greatest(node, root) AS high", "least(node, root) AS low")
-    linked = found.groupBy("node").agg(*named(links="sum(links)")).join(connected_components(edges), "node", "left")
+    components = connected_components(edges, BROADCAST_KEYS)
+    linked = materialize(found.groupBy("node").agg(*named(links="sum(links)")).join(components, "node", "left"), "links")
 
     rows = rows.join(materialize(distinct.where("copies > 1"), "repeated-vectors"), "embedding", "left")
-    rows = rows.withColumn("node", F.coalesce("node", "identity")).join(materialize(linked, "vector-links"), "node", "left")
+    rows = rows.withColumn("node", F.coalesce("node", "identity")).join(linked, "node", "left")
     own, first = id_of(F.col("identity")), id_of(F.coalesce("component", "node"))
     n_links = F.expr("coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links")
     return rows.select(own.alias("vec_id"), n_links, first.alias("component_id"), own.eqNullSafe(first).alias("kept"))
