@@ -50,6 +50,32 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(quality.score_quality(documents, model), held_out, 0.3)
 
 
+_WORDS = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words"""
+
+# The same result in DuckDB's SQL, which the tests compare with.
+BENCHMARK_CONTAMINATION_SQL = f"""
+WITH docs AS (SELECT doc_id, {_WORDS} FROM documents),
+windows AS (
+    SELECT DISTINCT item_id, least(len(words), 13) AS size, words[start : start + 12] AS phrase
+    FROM (SELECT *, unnest(generate_series(1, greatest(len(words) - 12, 1))) AS start
+          FROM (SELECT item_id, {_WORDS} FROM benchmark) WHERE len(words) > 0)
+),
+hits AS (
+    SELECT doc_id, item_id, unnest(range(start, start + size)) AS place
+    FROM (SELECT doc_id, unnest(generate_series(1, len(words))) AS start,
+                 unnest([words[i : i + size - 1] FOR i IN generate_series(1, len(words))]) AS phrase
+          FROM docs, (SELECT DISTINCT size FROM windows))
+    JOIN windows USING (phrase)
+)
+SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item_id::TEXT, ',' ORDER BY item_id::TEXT), '')) AS items_sha256,
+       n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM docs) LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words
+"""
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in 13-word windows of benchmark items, and a digest of those items' ids."""
     documents, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
