@@ -16,10 +16,13 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from tillhouse.llm import arrays
 from tillhouse.llm.arrays import GOLDEN, Words, mix
+from tillhouse.llm.tiles import unite
 
 PATH_LABELS = 8
 # Signatures are computed on this many shingles at a time, which stay in the processor's cache.
 CACHED_SHINGLES = 1 << 16
+# Overlaps are counted by matrix products over this many distinct shingles at a time.
+MATRIX_COLUMNS = 2048
 
 
 @dataclass(frozen=True)
@@ -45,6 +48,10 @@ class Forest:
         """The longest prefix that keeps the chance of a miss within `max_miss`."""
         return int(math.log(1 - self.max_miss ** (1 / self.trees), min(self.min_percent, 90) / 100))
 
+    def is_linked(self, overlap, both_sizes):
+        """Whether two sets are alike enough, from the size of their intersection and the sum of their own sizes."""
+        return (100 + self.min_percent) * overlap >= self.min_percent * both_sizes
+
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's distinct shingles as sorted 64-bit hashes, and the texts' offsets."""
         words, spare = Words.of(pc.ascii_lower(texts)), self.shingle_words - 1
@@ -119,3 +126,23 @@ class Forest:
         found = {"node": entries["node"], "root": roots, "depth": depth, "common": common, "crowded": crowded}
         found["neighbours"] = arrays.lists(entries["node"].take(other[possible]), offsets)
         return pa.record_batch(found).filter(crowded | (np.diff(offsets) > 0))
+
+    def connect(self, tile: pa.RecordBatch) -> pa.Table:
+        """For rows `(component, shingles)`: each component, as `high`, with the lowest one that links here lead to."""
+        tile = tile.take(np.lexsort([part.to_numpy() for part in reversed(tile["component"].flatten())]))
+        sizes = tile["shingles"].value_lengths().to_numpy().astype(np.int64)
+        # Shingles are numbered as they first appear, so a run of numbers is held by few of the documents.
+        numbers = tile["shingles"].flatten().dictionary_encode().indices.to_numpy()
+        is_shared = np.bincount(numbers) > 1
+        holders = np.repeat(np.arange(len(tile)), sizes)[is_shared[numbers]]
+        runs, columns = np.divmod(np.cumsum(is_shared)[numbers[is_shared[numbers]]], MATRIX_COLUMNS)
+        overlaps = np.zeros((len(tile), len(tile)), np.int64)
+        for run in np.unique(runs):
+            rows, places = np.unique(holders[runs == run], return_inverse=True)
+            has = np.zeros((len(rows), MATRIX_COLUMNS), np.float32)
+            has[places, columns[runs == run]] = 1
+            overlaps[np.ix_(rows, rows)] += (has @ has.T).astype(np.int64)
+        roots = np.arange(len(tile))
+        unite(roots, *np.nonzero(np.triu(self.is_linked(overlaps, sizes[:, None] + sizes), 1)))
+        moved = np.flatnonzero(roots != np.arange(len(tile)))
+        return pa.table({"high": tile["component"].take(moved), "low": tile["component"].take(roots[moved])})

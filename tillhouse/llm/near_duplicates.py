@@ -1,14 +1,14 @@
 """Group near-duplicate documents with an LSH forest.
 
 1. Documents with the same shingle set are tied to one of them, and only that one goes on.
-2. The forest's trees are sorted by range, so a region of any size is spread over tasks. In a small region, all
-   documents are candidates of each other. A crowded one is split as deep as it takes, and each of its documents gets
-   only a few candidates, which is enough to connect a group of copies.
+2. The forest's trees are sorted by range, so a region of any size is spread over tasks. A crowded region is split as
+   deep as it takes to get small leaves. Each document is first compared only with its longest-prefix neighbours and one
+   hub, which is enough to connect a group of copies.
 3. Candidates are confirmed on their full sets, and the links give components.
-4. Where a crowded region still spans several components, an exact join on rare shingles finds every link between them.
+4. Where a region still spans several components, these are compared exactly, in tiles. Of a crowded region only those
+   documents take part whose rarest shingles leave room for such a link.
 
-So two linked documents end up together whenever they share a root, and the work on a group grows with its size, not
-with the square of it.
+So two linked documents end up together whenever they share a root, and no step lists the pairs of a group.
 """
 
 from collections.abc import Iterator
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import named
 from tillhouse.llm.arrays import lists
-from tillhouse.llm.frames import annotate, broadcast_if_few, id_of, row_identity
+from tillhouse.llm.frames import BROADCAST_KEYS, annotate, broadcast_if_few, id_of, row_identity
 from tillhouse.llm.minhash import Forest
+from tillhouse.llm.tiles import dealt_into_tiles, map_tiles
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import look_up
 from tillhouse.scratch import materialize, materialized_briefly
@@ -29,6 +30,8 @@ from tillhouse.scratch import materialize, materialized_briefly
 NODE = "struct<id: long, content: long>"
 SKETCH = "size long, digest binary, places array<struct<root: long, path: long>>"
 NEIGHBOURS = f"node {NODE}, root long, depth long, common long, crowded boolean, neighbours array<{NODE}>"
+# A side of a tile holds about this many shingles, or this many documents, at most.
+BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1 << 19, 1 << 10
 
 
 def _texts(documents: DataFrame) -> DataFrame:
@@ -36,14 +39,13 @@ def _texts(documents: DataFrame) -> DataFrame:
 
 
 def _as_pairs(rows: DataFrame) -> DataFrame:
-    pairs = rows.where("node != other").selectExpr("greatest(node, other) AS high", "least(node, other) AS low")
-    return pairs.distinct()
+    return rows.where("node != other").selectExpr("greatest(node, other) AS high", "least(node, other) AS low")
 
 
 def _copies(sketches: DataFrame) -> DataFrame:
     """Links from each document to the first one with the same set."""
     firsts = sketches.groupBy("digest").agg(*named(other="min(node)", n="count(*)")).where("n > 1")
-    return _as_pairs(look_up(sketches.select("digest", "node"), firsts, ["digest"], "inner"))
+    return _as_pairs(look_up(sketches, firsts, ["digest"], "inner", small=sketches.count() <= BROADCAST_KEYS))
 
 
 def _forest_entries(sketches: DataFrame, forest: Forest) -> DataFrame:
@@ -56,22 +58,20 @@ def _forest_entries(sketches: DataFrame, forest: Forest) -> DataFrame:
     return entries.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(search, NEIGHBOURS)
 
 
-def _candidates(entries: DataFrame) -> DataFrame:
-    """All neighbours in small regions; from crowded ones, a document's closest neighbours and its usual hub.
+def _first_candidates(entries: DataFrame, small: bool) -> DataFrame:
+    """Each document with its neighbours in the tree where their common prefix is longest, and with its usual hub.
 
-    A region's hub is the document that lies deepest over all trees. In a group of edited copies that is the original or
-    close to it, and copies that are far from each other are often still close to that one.
+    A crowded region's hub is the document that lies deepest over all trees. In a group of edited copies that is the
+    original or close to it, and copies that are far from each other are often still close to that one.
     """
-    crowded = entries.where("crowded")
-    crowd = crowded.groupBy("node").agg(
-        *named(total_depth="sum(depth)", neighbours="max_by(neighbours, struct(common, root))")
+    nodes = entries.groupBy("node").agg(
+        *named(total_depth="sum(depth)", closest="max_by(neighbours, struct(size(neighbours) > 0, common, root))")
     )
-    members = crowded.select("root", "node")
-    hubs = members.join(crowd, "node").groupBy("root").agg(*named(other="max(struct(total_depth, node)).node"))
-    votes = look_up(members, hubs, ["root"]).groupBy("node", "other").agg(*named(n="count(*)"))
-    usual_hubs = votes.where("node != other").groupBy("node").agg(*named(other="max(struct(n, other)).other"))
-    near = entries.where("NOT crowded").select("node", "neighbours").union(crowd.select("node", "neighbours"))
-    return _as_pairs(near.select("node", F.explode("neighbours").alias("other")).union(usual_hubs))
+    members = entries.where("crowded").select("root", "node")
+    ranked = look_up(members, nodes.select("node", "total_depth"), ["node"], small=small)
+    hubs = ranked.groupBy("root").agg(*named(hub="max(struct(total_depth, node)).node"))
+    usual_hubs = look_up(members, hubs, ["root"], small=small).groupBy("node").agg(*named(other="mode(hub, true)"))
+    return _as_pairs(nodes.select("node", F.explode("closest").alias("other")).union(usual_hubs)).distinct()
 
 
 def _shingle_sets(documents: DataFrame, nodes: DataFrame, forest: Forest) -> DataFrame:
@@ -86,69 +86,84 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
     compared = pairs.join(sets.toDF("low", "low_set"), "low").join(sets.toDF("high", "high_set"), "high")
     overlap = F.size(F.array_intersect("low_set", "high_set")).cast("long")
     both_sizes = F.size("low_set").cast("long") + F.size("high_set")
-    return compared.where((100 + forest.min_percent) * overlap >= forest.min_percent * both_sizes).select("high", "low")
+    return compared.where(forest.is_linked(overlap, both_sizes)).select("high", "low")
 
 
-def _unsettled(entries: DataFrame, components: DataFrame) -> DataFrame:
-    """The documents, with their components, of the crowded regions that hold more than one component."""
-    members = entries.where("crowded").join(components, "node", "left")
-    members = members.selectExpr("root", "node", "coalesce(component, node) AS component")
-    regions = members.groupBy("root").agg(*named(mixed="min(component) != max(component)")).where("mixed")
-    return look_up(members, regions, ["root"], "left_semi").select("node", "component").distinct()
+def _unsettled(entries: DataFrame, components: DataFrame, small: bool) -> DataFrame:
+    """The documents, with their components, of the regions that hold more than one component.
+
+    Those of a small region have a `group` named after its lowest document, so that it is the same in all trees.
+    """
+    members = entries.join(broadcast_if_few(components), "node", "left")
+    members = members.selectExpr("root", "node", "crowded", "coalesce(component, node) AS component")
+    regions = members.groupBy("root").agg(*named(mixed="min(component) != max(component)", lowest="xxhash64(min(node))"))
+    mixed = look_up(members, regions.where("mixed"), ["root"], "inner", small)
+    return mixed.selectExpr("node", "component", "IF(crowded, NULL, lowest) AS group").distinct()
 
 
-def _prefixes(unsettled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _prefixes(crowd: DataFrame, sets: DataFrame, percent: int, small: bool) -> DataFrame:
     """The shingles of each document that could be the rarest one it shares with a linked one of another component.
 
-    `rest` counts the document's shingles from that one on, which bounds the overlap. `in_main` marks the largest
-    component that has the shingle.
+    This is the prefix filter of Xiao et al. (2008). What is left of the document from such a shingle on bounds the
+    overlap, and so the size of a `largest_partner`. `group` stands for the largest component that has the shingle.
     """
-    counted = look_up(unsettled, unsettled.groupBy("component").agg(*named(members="count(*)")), ["component"])
-    shingles = counted.join(sets, "node").selectExpr(
-        "node", "component", "members", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle"
+    # One number orders the components by size, which keeps the aggregate over all shingles a plain hash table.
+    rank = "shiftleft(bigint(length(bin(count(*)))), 56) + shiftrightunsigned(xxhash64(component), 8)"
+    ranked = look_up(crowd, crowd.groupBy("component").agg(*named(rank=rank)), ["component"], small=small)
+    shingles = look_up(sets, ranked.select("node", "rank"), ["node"], "inner", small).selectExpr(
+        "node", "rank", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle"
     )
-    # One number orders the components by size, which keeps this large aggregate a plain hash table.
-    rank = F.expr("shiftleft(bigint(length(bin(members))), 56) + shiftrightunsigned(xxhash64(component), 8)")
-    shingles = shingles.select("node", "size", "shingle", rank.alias("rank"))
-    usage = shingles.groupBy("shingle").agg(*named(n="count(*)", main="max(rank)", least="min(rank)"))
-    shared = look_up(shingles, usage.where("least != main").drop("least"), ["shingle"], "inner")
+    usage = shingles.groupBy("shingle").agg(*named(n="count(*)", group="max(rank)", least="min(rank)"))
+    shared = look_up(shingles, usage.where("least != group").drop("least"), ["shingle"], "inner")
     rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "shingle")).cast("long")
-    prefixes = shared.withColumn("rest", rest).where(f"100 * rest >= {percent} * size")
-    return prefixes.selectExpr("node", "rank", "size", "rest", "shingle", "rank = main AS in_main")
+    return (
+        shared.withColumn("rest", rest)
+        .where(f"100 * rest >= {percent} * size")
+        .selectExpr("* EXCEPT (n, rest)", f"{100 + percent} * rest DIV {percent} - size AS largest_partner")
+    )
 
 
-def _exact_candidates(prefixes: DataFrame, percent: int) -> DataFrame:
-    """Every pair across components that can reach the threshold, by the prefix filters of Xiao et al. (2008).
+def _contenders(prefixes: DataFrame) -> DataFrame:
+    """The documents of each group that may have a partner in it. Those outside its own component are active."""
+    prefixes, small = prefixes.withColumn("is_active", F.expr("rank != group")), prefixes.count() <= BROADCAST_KEYS
+    bounds = "struct(min(size) {0} AS smallest, max(largest_partner) {0} AS largest_accepted)"
+    partners = prefixes.groupBy("shingle").agg(*named(anyone=bounds.format(""), active=bounds.format("FILTER (WHERE is_active)")))
+    return (
+        look_up(prefixes, partners, ["shingle"], small=small)
+        .withColumn("partner", F.expr("IF(is_active, anyone, active)"))
+        .where("partner.smallest <= largest_partner AND size <= partner.largest_accepted")
+        .select("group", "node", "is_active")
+        .distinct()
+    )
 
-    The join key keeps two documents of a shingle's main component from ever meeting.
-    """
-    smaller = prefixes.where(f"{100 + percent} * rest >= {2 * percent} * size")
-    larger = prefixes.selectExpr(
-        "shingle",
-        "struct(node, rank, size, rest) AS larger",
-        "explode(IF(in_main, array(false), array(false, true))) AS meets_main",
-    ).withColumnRenamed("meets_main", "in_main")
-    reachable = f"{100 + percent} * least(rest, larger.rest) >= {percent} * (size + larger.size)"
-    met = smaller.join(larger, ["shingle", "in_main"]).where(f"rank != larger.rank AND size <= larger.size AND {reachable}")
-    return _as_pairs(met.selectExpr("node", "larger.node AS other"))
+
+def _remaining_links(unsettled: DataFrame, sets: DataFrame, forest: Forest, small: bool) -> DataFrame:
+    """Links between components that, together, connect all that any links within the unsettled regions would."""
+    in_small_regions = unsettled.where("group IS NOT NULL").withColumn("is_active", F.lit(True))
+    crowd = unsettled.where("group IS NULL").drop("group")
+    weights = sets.selectExpr("node", f"size(shingles) + {BLOCK_SHINGLES // BLOCK_DOCUMENTS} AS weight")
+    with materialized_briefly(_prefixes(crowd, sets, forest.min_percent, small), "prefixes") as prefixes:
+        members = in_small_regions.unionByName(look_up(_contenders(prefixes), crowd, ["node"], small=small))
+        members = materialize(look_up(members, weights, ["node"], small=small), "contenders")
+    dealt = dealt_into_tiles(members, ["group"], BLOCK_SHINGLES).join(sets, "node")
+    return map_tiles(dealt, ["group"], forest.connect, f"high {NODE}, low {NODE}").where("high != low")
 
 
 def _components(documents: DataFrame, sketches: DataFrame, forest: Forest) -> DataFrame:
     """Each `node` that reaches a smaller one, and the smallest node of its `component`."""
     sketches = sketches.where("size > 0")
     entries = materialize(_forest_entries(sketches, forest), "forest-entries")
-    pairs = materialize(_candidates(entries), "candidates")
-    nodes = pairs.selectExpr("explode(array(high, low)) AS node").union(entries.where("crowded").select("node"))
-    with materialized_briefly(_shingle_sets(documents, nodes, forest), "shingle-sets") as sets:
-        components = connected_components(_confirmed(pairs, sets, forest).union(_copies(sketches)))
-        unsettled = materialize(_unsettled(entries, components), "unsettled")
+    # No table of a row per node, root or component can have more rows than this one.
+    small = entries.count() <= BROADCAST_KEYS
+    with materialized_briefly(_shingle_sets(documents, entries.select("node"), forest), "shingle-sets") as sets:
+        links = _confirmed(_first_candidates(entries, small), sets, forest).union(_copies(sketches))
+        components = connected_components(links, BROADCAST_KEYS)
+        unsettled = materialize(_unsettled(entries, components, small), "unsettled")
         if unsettled.isEmpty():
             return components
-        with materialized_briefly(_prefixes(unsettled, sets, forest.min_percent), "prefixes") as prefixes:
-            pairs = materialize(_exact_candidates(prefixes, forest.min_percent), "candidates")
-        if pairs.isEmpty():
-            return components
-        return connected_components(_confirmed(pairs, sets, forest).union(components))
+        merges = connected_components(_remaining_links(unsettled, sets, forest, small), BROADCAST_KEYS)
+    moved = components.join(broadcast_if_few(merges.toDF("component", "merged")), "component", "left")
+    return moved.selectExpr("node", "coalesce(merged, component) AS component").union(merges)
 
 
 @contextmanager
@@ -166,7 +181,8 @@ def find_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> Dat
     """
     with _sketches(documents, forest) as sketches:
         components = _components(documents, sketches, forest)
-        rows = materialize(sketches.select("node", "size"), "set-sizes").join(components, "node", "left")
+        rows = materialize(sketches.select("node", "size"), "set-sizes")
+    rows = rows.join(broadcast_if_few(components), "node", "left")
     own, first = id_of(F.col("node")), id_of(F.coalesce("component", "node"))
     size, kept = F.col("size").alias("n_shingles"), own.eqNullSafe(first).alias("kept")
     return rows.select(own.alias("doc_id"), size, first.alias("component_id"), kept)
