@@ -36,19 +36,26 @@ class Automaton:
         padded = np.pad(data, (0, -len(data) % LANE_BYTES), constant_values=BOUNDARY)
         columns = np.ascontiguousarray(padded.reshape(-1, LANE_BYTES).T)
         table, states = self.transitions.ravel(), np.empty(columns.shape, np.uint16)
-        state = assumed = np.zeros(columns.shape[1], np.int32)
+        state = np.zeros(columns.shape[1], np.int32)
         for step, column in enumerate(columns):
             states[step] = state = table.take(state << 8 | column)
-        while len(lanes := np.flatnonzero(assumed[1:] != states[-1, :-1]) + 1):
-            assumed[lanes] = state = states[-1, lanes - 1].astype(np.int32)
-            for step, column in enumerate(columns):
-                state = table.take(state << 8 | column[lanes])
-                differs = state != states[step, lanes]
-                lanes, state = lanes[differs], state[differs]
-                if not len(lanes):
+
+        exits, lanes, state = state, np.arange(1, len(state)), state[:-1]
+        for step, column in enumerate(columns):
+            state = table.take(state << 8 | column[lanes])
+            differs = state != states[step, lanes]
+            lanes, state = lanes[differs], state[differs]
+            states[step, lanes] = state
+
+        # Where a correction reaches the end of its lane, it is carried on byte by byte.
+        unfinished, result = np.flatnonzero(states[-1] != exits).tolist(), states.T.ravel()[: len(data)]
+        moves, known, content = self.transitions.data, result.data, padded.data
+        for lane in unfinished:
+            for position in range((lane + 1) * LANE_BYTES, len(data)):
+                if (state := moves[known[position - 1], content[position]]) == known[position]:
                     break
-                states[step, lanes] = state
-        return states.T.ravel()[: len(data)]
+                known[position] = state
+        return result
 
 
 def compile_patterns(patterns: Sequence[str], search_backwards: bool = False) -> Automaton:

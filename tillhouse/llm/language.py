@@ -4,6 +4,7 @@ A word's script narrows the candidates to the languages that are written in it.
 each of these, and the Viterbi algorithm finds the best labelling of all words when every switch of language has a cost.
 """
 
+import itertools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -70,18 +71,24 @@ def viterbi(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarr
     """
     lengths = np.diff(offsets)
     starts = offsets[:-1][np.argsort(-lengths, kind="stable")]
-    running = (len(lengths) - np.cumsum(np.bincount(lengths))[:-1]).tolist()
-    # How far the best path to each label is behind the best of all; a label further behind than `penalty` switches.
-    behind, steps = np.zeros((scores.shape[1], len(starts)), scores.dtype), []
-    for step, count in enumerate(running):
-        behind = np.maximum(behind[:, :count], -penalty)
-        behind += scores.take(starts[:count] + step, axis=0).T
-        behind -= behind.max(axis=0)
-        steps.append((behind.argmax(axis=0), behind >= -penalty))
-    labels, following, lanes = np.empty(len(scores), np.int64), np.empty(0, np.int64), np.arange(len(starts))
-    for step, (label, stays) in reversed(list(enumerate(steps))):
-        np.copyto(label[: len(following)], following, where=stays[following, lanes[: len(following)]])
-        labels[starts[: len(label)] + step] = following = label
+    running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+    steps, lanes = arrays.offsets_of(running), np.arange(len(starts))
+    rows = starts[arrays.ranges(np.zeros_like(running), running)] + arrays.owners(steps)
+    # How far the best path to each label is behind the best of all. A label further behind than `penalty` is left.
+    behind, previous = np.ascontiguousarray(scores.take(rows, axis=0).T), None
+    for start, end in itertools.pairwise(steps.data):
+        current = behind[:, start:end]
+        if previous is not None:
+            current += np.maximum(previous[:, : end - start], -penalty)
+        current -= current.max(axis=0)
+        previous = current
+    path = behind.argmax(axis=0)
+    for step in reversed(range(len(running) - 1)):
+        following = path[steps[step + 1] : steps[step + 2]]
+        places = steps[step] + lanes[: len(following)]
+        path[places] = np.where(behind[following, places] >= -penalty, following, path[places])
+    labels = np.empty_like(path)
+    labels[rows] = path
     return labels
 
 
