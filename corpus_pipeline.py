@@ -2,14 +2,19 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `docs` is what the stage before it kept and `sf_dir` is the folder of
 input tables. All but the last return the columns that they were given.
+
+    spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import decontamination, language, mixing, near_duplicates, secret_scan
 from tillhouse.llm.queries import read_table
 from tillhouse.scratch import materialize
+from tillhouse.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,3 +57,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("inputs", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mix, which is written in training order")
+    options = parser.parse_args()
+    run(build_session(), options.inputs).orderBy("position").write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
