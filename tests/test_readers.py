@@ -61,6 +61,45 @@ def test_extreme_documents_get_a_verdict_like_any_other(spark):
     assert None not in reasons(spark, [deep, report(sold(deep)), "{" * 5000])
 
 
+def test_no_payload_can_pass_for_one_object_by_closing_its_surroundings(spark):
+    tails = [',null],"sealed":true} junk', ',null],"x":[{}', '],"items":[{}', ',{}],"x":[{}', ",{}]} junk", ",{}"]
+    assert set(reasons(spark, [report(sold("1")) + tail for tail in tails])) == {"bad_json"}
+    items = parse_catalog_items(frame(spark, "payload string", [("{}" + tail,) for tail in tails]))
+    assert items.where("readable").isEmpty()
+
+
+def test_numbers_are_read_from_their_own_digits(spark):
+    amounts = {
+        "1.00499999999999999999e0": "1.00",
+        "1.004" + "9" * 40: "1.00",
+        "1.004" + "9" * 100_000: "1.00",
+        "9.99999999999994999e11": "999999999999.99",
+        "-100.5E-2": "-1.01",
+        "0." + "0" * 2000 + "7e2001": "7.00",
+        "1" + "0" * 2000 + "e-2000": "1.00",
+    }
+    spellings = [spelling for amount in amounts for spelling in (amount, f'"{amount}"')]
+    rows = parse_sales_files(files_of(spark, [report(sold("1", spelling)) for spelling in spellings])).rows
+    assert [amount for _, amount in tuples(rows, "file_id", "ordered_product_sales_amount")] == [
+        Decimal(amounts[spelling.strip('"')]) for spelling in spellings
+    ]
+    misplaced = ['{"childAsin": 1e2}', '{"salesByAsin": 1e2}', "{1e2: 3}", '{"x": 01e2}', '{"x": 1e2.5}']
+    assert set(reasons(spark, map(report, misplaced))) == {"bad_json"}
+    lookalike = '1e2, "sku": [\\'
+    kept = parse_sales_files(files_of(spark, [report(json.dumps({"sku": lookalike, "x": 1e100}))])).rows
+    assert tuples(kept, "sku") == [(lookalike,)]
+
+
+def test_no_size_or_depth_makes_a_valid_document_unreadable(spark):
+    deep = "[" * 300_000 + "]" * 300_000
+    unknown = [f'"x": "{"s" * 20_100_000}"', f'"x": {deep}', f'"{"n" * 60_000}": 1', f'"x": {"7" * 5000}']
+    assert reasons(spark, [report(f"{{{field}}}") for field in unknown]) == [None] * 4
+    misfilled = [sold(deep), f'{{"s\\u006Bu": {deep}}}', f'{{"{"n" * 60_000}\\q": 1}}', sold(deep[:-1])]
+    assert reasons(spark, map(report, misfilled)) == ["bad_value", "bad_json", "bad_json", "bad_json"]
+    children = [(f'{{"relationships": [{{"childAsins": ["[", {child}]}}]}}',) for child in ("null", deep)]
+    assert tuples(parse_catalog_items(frame(spark, "payload string", children)), "readable") == [(False,), (True,)]
+
+
 def test_randomly_damaged_reports_get_the_verdict_of_a_strict_json_parser(spark):
     random, payloads = Random(6), []
     whole = report('{"childAsin": "A\\u00e9", "x": [1, {"y": null}], "trafficByAsin": {}}', sold('"7"', "-10.25"))

@@ -3,9 +3,12 @@
 A document's shape is declared with dicts (objects), one-element lists (arrays) and the leaves `TEXT` and `NUMBER`.
 Leaves are read as variants: that keeps decimals exact, and shows whether a value was really a JSON string, whereas
 a string field would quietly accept anything.
+
+The parser rounds some numbers to doubles, refuses very long names and recurses into variants. These three cases are
+respelled beforehand, in ways that never change whether a text is valid JSON.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from tillhouse.functions.sql import listed
 
@@ -13,8 +16,16 @@ TEXT = "text"
 NUMBER = "number"
 Shape = str | list | dict
 
-_MANTISSA = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?"
-_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SEAL_FIELD = "envelope_seal"
+_PARSER_NAME_LIMIT = 50_000
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+    **dict.fromkeys(["maxStringLen", "maxNestingDepth"], str(2**31 - 1)),
+}
 
 
 def _schema(shape: Shape) -> str:
@@ -30,21 +41,71 @@ def _text_faults(value: str, shape: Shape, depth: int = 0) -> list[str]:
     if isinstance(shape, list):
         faults = _text_faults(f"item{depth}", shape[0], depth + 1)
         return [f"exists({value}, item{depth} -> {' OR '.join(faults)})"] if faults else []
-    return [f"schema_of_variant({value}) NOT IN ('STRING', 'VOID')"] if shape == TEXT else []
+    faults = [f"schema_of_variant({value}) NOT IN ('STRING', 'VOID')", f"startswith(string({value}), seal)"]
+    return faults if shape == TEXT else []
+
+
+def _with_exact_numbers(text: str) -> str:
+    """Turn each number that has an exponent or many digits into a string, marked as such by the seal before it."""
+    awkward = rf"(?=[-.0-9]*+[eE]|[-.0-9]{{30}}){_NUMBER}(?=\s*+[,\]}}])"
+    passed = rf'(?:{_STRING}|[^-0-9"]++|(?!{awkward})[-+.0-9eE]++)*+'
+    return rf"""regexp_replace({text}, r'\G({passed})({awkward})', concat('$1"', seal, '$2"'))"""
+
+
+def _without_long_names(text: str) -> str:
+    """Empty each well-formed name that is too long for the parser. No declared field has such a name."""
+    name = rf'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{{4}}){{{_PARSER_NAME_LIMIT},}}+"(?=\s*+:)'
+    return rf"""regexp_replace({text}, r'\G((?:[^"]++|(?!{name}){_STRING})*+){name}', '$1""')"""
+
+
+def _misfilled_fields(shape: Shape) -> Iterator[str]:
+    """Patterns for a field's name, in any spelling, and its colon, if an array or object stands in place of a leaf."""
+    if isinstance(shape, list):
+        yield from _misfilled_fields(shape[0])
+    for name, inner in shape.items() if isinstance(shape, dict) else ():
+        spelled = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
+        if inner in (TEXT, NUMBER):
+            yield rf'{spelled}"\s*+:(?=\s*+[\[{{])'
+        elif inner in ([TEXT], [NUMBER]):
+            yield rf'{spelled}"\s*+:(?=\s*+\[(?:{_STRING}|[^"\[\]{{])*+[\[{{])'
+        else:
+            yield from _misfilled_fields(inner)
+
+
+def _with_shallow_leaves(text: str, shape: dict) -> str:
+    """Move such an array or object to an unknown field, where any depth is skipped, and leave a small one behind."""
+    return f"""regexp_replace({text}, r'"(?:{"|".join(_misfilled_fields(shape))})', '$0[[]],"":')"""
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """`body`, in which `name` stands for `value`. That is evaluated once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
 def parse_document(text: str, shape: dict, extract: Callable[[str], str]) -> str:
     """What `extract` takes from the parsed text; null unless that is exactly one JSON object of the declared shape.
 
-    `from_json` ignores whatever follows the first value. So the text is parsed inside an envelope, whose closing part
-    comes out as it was written only if the text neither has such a tail nor closes more than it opened.
+    `from_json` ignores whatever follows the first value. So the text is parsed as the middle of an array, between two
+    seals, which come out as its neighbours only if it is a single value. The seal is the text's own SHA-256, which no
+    text can contain.
     """
-    envelope = f"""concat('{{"pair":[', {text}, ',null],"sealed":true}}')"""
-    parsed = f"from_json({envelope}, 'pair array<{_schema(shape)}>, sealed boolean, error string', {_OPTIONS})"
-    intact = "parsed.error IS NULL AND parsed.sealed AND size(parsed.pair) = 2 AND get(parsed.pair, 1) IS NULL"
-    document = "get(parsed.pair, 0)"
+    sealed = {**shape, _SEAL_FIELD: TEXT}
+    may_be_inexact = r"source RLIKE r'[0-9](?:[eE][+-]?[0-9]++\s*+[,\]}]|[0-9]{13})'"
+    exact = f"IF({may_be_inexact}, {_with_exact_numbers('source')}, source)"
+    short = _let(
+        "exact", exact, f"IF(octet_length(exact) > {_PARSER_NAME_LIMIT}, {_without_long_names('exact')}, exact)"
+    )
+    seal = f"""'{{"{_SEAL_FIELD}":"', seal, '"}}'"""
+    envelope = f"""concat('{{"items":[', {seal}, ',', {_with_shallow_leaves(short, sealed)}, ',', {seal}, ']}}')"""
+    options = listed(f"'{name}', '{value}'" for name, value in _OPTIONS.items())
+    parsed = f"from_json({envelope}, 'items array<{_schema(sealed)}>, error string', map({options}))"
+
+    seals = (f"string(get(parsed.items, {place}).{_SEAL_FIELD}) = seal" for place in (0, 2))
+    intact = " AND ".join(["parsed.error IS NULL", "size(parsed.items) = 3", *seals])
+    document = "get(parsed.items, 1)"
     faults = [f"({intact}) IS NOT TRUE", f"{document} IS NULL", *_text_faults(document, shape)]
-    return f"transform(array({parsed}), parsed -> IF({' OR '.join(faults)}, NULL, {extract(document)}))[0]"
+    result = _let("parsed", parsed, f"IF({' OR '.join(faults)}, NULL, {extract(document)})")
+    return _let("source", text, _let("seal", "sha2(source, 256)", result))
 
 
 def as_text(leaf: str) -> str:
@@ -52,18 +113,29 @@ def as_text(leaf: str) -> str:
     return f"string({leaf})"
 
 
-def as_number(leaf: str, kind: str) -> str:
-    """A JSON number, or a string holding just one, rounded half away from zero to `kind`; null if it does not fit.
+def _shortened(number: str) -> str:
+    """A number's text cut to 30 digits and an exponent within 50. To fewer digits it rounds as the original does.
 
-    Only a number with an exponent passes through a double, since one like 1e-999999999 would crash a decimal cast.
+    A cast of 1e-999999999 or of a million digits would not end.
     """
+    mantissa = f"substring_index({number}, 'e', 1)"
+    digits = f"trim(LEADING '0' FROM translate({mantissa}, '-.', ''))"
+    exponent = f"coalesce(try_cast(split_part({number}, 'e', 2) AS double), 0)"
+    magnitude = f"IF(digits = '', 0, length(digits) - length(split_part({mantissa}, '.', 2)) + {exponent})"
+    sign = f"IF(startswith({number}, '-'), '-', '')"
+    return _let(
+        "digits", digits, f"concat({sign}, '0.', left(digits, 30), 'e', int(least(greatest({magnitude}, -50), 50)))"
+    )
 
-    def digits(pattern: str) -> str:
-        return rf"""regexp_extract(to_json({leaf}), r'^"?({pattern})"?\z', 1)"""
 
-    decimal = "decimal(10,0)" if kind == "int" else kind
-    plain, scientific = digits(_MANTISSA), f"try_cast({digits(_MANTISSA + '[eE][+-]?[0-9]++')} AS double)"
-    return f"try_cast(coalesce(try_cast({plain} AS {decimal}), try_cast({scientific} AS {decimal})) AS {kind})"
+def as_number(leaf: str, kind: str) -> str:
+    """A JSON number, or a string holding just one, rounded half away from zero to `kind`; null if it does not fit.
+
+    It is read from its own text and never passes through a double. For use in the `extract` of `parse_document`.
+    """
+    written = rf"""lower(regexp_extract(replace(to_json({leaf}), seal), r'^"?({_NUMBER})"?\z', 1))"""
+    castable = _let("n", written, f"IF(length(n) > 30 OR contains(n, 'e'), {_shortened('n')}, n)")
+    return f"try_cast(try_cast({castable} AS {'decimal(10,0)' if kind == 'int' else kind}) AS {kind})"
 
 
 def is_present(leaf: str) -> str:
