@@ -1,5 +1,6 @@
 """Estimates and models, judged by their accuracy on rows that they did not learn from."""
 
+import itertools
 import math
 from bisect import bisect_left, bisect_right
 from datetime import date, timedelta
@@ -118,6 +119,18 @@ def test_forecast_repeats_a_shared_season_but_not_one_products_spike(spark, tmp_
     assert forecasts["spiked"][0][3] < 14 and forecasts["unknown"][0][3] == 0
 
 
+def test_a_season_is_believed_gradually_as_more_products_show_it(spark, tmp_path):
+    def peak(products: int) -> float:
+        series = {f"A{n}": [10] * 21 + [20] + [10] * 50 for n in range(products)}
+        folder = write_tables(
+            tmp_path / str(products), {"stg_sales": sales_rows(series, FIRST_FORECAST_WEEK - timedelta(7))}
+        )
+        return predictions.forecast_weekly_units(spark, folder).selectExpr("max(forecast_units)").first()[0]
+
+    few, many, one_more = map(peak, (8, 29, 30))
+    assert 12 < few < many < one_more < many + 0.1 < 20
+
+
 def test_every_sku_in_stock_gets_a_risk(spark, folder):
     stock = [with_stock_totals(row) for row in read_tables(folder).stg_inventory if row["snapshot_date"] == RISK_DAY]
     risks = rows_of(predictions.stockout_risk(spark, folder))
@@ -156,31 +169,57 @@ def test_risk_is_the_base_rate_when_nothing_tells_skus_apart(spark, tmp_path, la
 
 def test_restock_plan_orders_by_stock_position(spark, tmp_path):
     stock = {"low": ("A", 10, 0), "on_its_way": ("B", 10, 400), "ample": ("C", 9000, 0), "unsold": (None, 0, 0)}
-    stock |= {"twin_1": ("D", 0, 0), "twin_2": ("D", 0, 0)}
+    stock |= {"twin_1": ("D", 0, 0), "twin_2": ("D", 0, 0), "idle": ("E", 0, 0)}
     snapshots = [
         {"id": n, "snapshot_date": NOW.date() - timedelta(1), "marketplace": "US", "sku": sku, "asin": asin}
         | {"fulfillable_quantity": units, "inbound_shipped_quantity": inbound}
         for n, (sku, (asin, units, inbound)) in enumerate(stock.items())
     ]
     snapshots.append(snapshots[2] | {"id": 99, "snapshot_date": NOW.date(), "fulfillable_quantity": None})
-    tables = {"stg_inventory": snapshots, "stg_sales": sales_rows(dict.fromkeys("ABCD", [70] * 10), LAST_WEEK)}
+    series = dict.fromkeys("ABCD", [70] * 10) | {"E": [0] * 10}
+    tables = {"stg_inventory": snapshots, "stg_sales": sales_rows(series, LAST_WEEK)}
     plan = predictions.restock_plan(spark, write_tables(tmp_path, tables))
     # At 10 a day, the reorder point is 140 for the lead time plus 20 of safety stock, and an order adds 280.
     assert tuples(plan, "sku", "daily_demand", "action", "reorder_date", "reorder_quantity") == [
         ("ample", 10, "enough_stock", None, 0),
+        ("idle", 0, "no_demand", None, 0),
         ("low", 10, "order_now", NOW.date(), 440),
         ("on_its_way", 10, "order_later", NOW.date() + timedelta(24), 280),
         ("twin_1", 5, "order_now", NOW.date(), 224),
         ("twin_2", 5, "order_now", NOW.date(), 224),
-        ("unsold", 0, "no_demand", None, 0),
+        ("unsold", None, "unknown_demand", None, 0),
+    ]
+
+
+def test_a_sold_out_sku_is_ordered_although_its_reports_stopped_weeks_ago(spark, tmp_path):
+    stock = {
+        "id": 1, "snapshot_date": NOW.date(), "marketplace": "US", "sku": "S", "asin": "A", "fulfillable_quantity": 0
+    }
+    tables = {"stg_inventory": [stock], "stg_sales": sales_rows({"A": [700] * 30}, LAST_WEEK - timedelta(weeks=5))}
+    plan = predictions.restock_plan(spark, write_tables(tmp_path, tables))
+    assert tuples(plan, "daily_demand", "evidence_age_days", "action", "reorder_quantity > 4200") == [
+        (100, 37, "order_now", True)
     ]
 
 
+def test_without_reports_the_stock_shows_whether_a_product_still_sells(spark, tmp_path):
+    stock = [
+        {"id": n, "snapshot_date": NOW.date() - timedelta(age), "marketplace": "US", "sku": asin, "asin": asin}
+        | {"fulfillable_quantity": 50 + daily * age}
+        for n, (age, (asin, daily)) in enumerate(itertools.product(range(20), {"selling": 10, "still": 0}.items()))
+    ]
+    sold = sales_rows(dict.fromkeys(["selling", "still"], [70] * 10), LAST_WEEK - timedelta(weeks=8))
+    plan = predictions.restock_plan(spark, write_tables(tmp_path, {"stg_inventory": stock, "stg_sales": sold}))
+    assert tuples(plan, "sku", "action") == [("selling", "order_now"), ("still", "enough_stock")]
+
+
 def test_restock_plan_covers_every_sku_once(spark, folder):
     plan = rows_of(predictions.restock_plan(spark, folder))
     assert sorted(map(sku_key, plan)) == sorted(set(map(sku_key, read_tables(folder).stg_inventory)))
     for row in plan:
         assert (row["reorder_quantity"] > 0) == row["action"].startswith("order") == (row["reorder_date"] is not None)
+        if row["daily_demand"] and not row["available_quantity"] + row["inbound_quantity"]:
+            assert row["action"] == "order_now"
 
 
 def test_restock_plan_would_have_flagged_the_skus_that_then_sold_out(spark, sample):
@@ -232,7 +271,17 @@ def two_tight_bunches(tmp_path) -> str:
     return write_tables(tmp_path, {"stg_sales": sales_rows(series, LAST_WEEK, sessions=5, **{AMOUNT: Decimal(9)})})
 
 
-@pytest.mark.parametrize("tables", ["sample", "two_tight_bunches"])
+@pytest.fixture
+def one_bunch_and_far_outliers(tmp_path) -> str:
+    logs = np.random.default_rng(0).normal(0, 0.008, (5000, 3)) + np.array([5.0] + [0.42] * 70 + [0] * 4929)[:, None]
+    rows = sales_rows({f"A{n}": [0] for n in range(5000)}, LAST_WEEK)
+    for row, (traffic, conversion, price) in zip(rows, np.exp(logs).tolist()):
+        units = round(10_000 * traffic * conversion)
+        row |= {"sessions": round(100_000 * traffic), "units_ordered": units, AMOUNT: Decimal(round(units * price))}
+    return write_tables(tmp_path, {"stg_sales": rows})
+
+
+@pytest.mark.parametrize("tables", ["sample", "two_tight_bunches", "one_bunch_and_far_outliers"])
 def test_segments_are_compact_and_reproducible(spark, request, tables, settings):
     folder = request.getfixturevalue(tables)
     result = tuples(predictions.product_segments(spark, folder))

@@ -1,9 +1,10 @@
 """Weekly demand per product: a recency-weighted level, shielded from spikes, times a season shared by all products."""
 
+from dataclasses import dataclass
 from datetime import date
 from statistics import median
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tillhouse.functions.numbers import median_of_sorted
 from tillhouse.functions.sql import listed, literal, named, once
@@ -13,34 +14,42 @@ from tillhouse.scratch import materialize
 # A week weighs this much of the one after it. A slow seller's weeks are mostly counting noise and are averaged for
 # long; when a best seller's figure moves, its level has.
 WEEKLY_DECAY = "0.3D + 0.55D / (1 + middle / 30)"
-# Values are clipped to a band around the median of this many latest weeks.
-RECENT_WEEKS = 8
-# A week is seasonal if, over enough products, it departs this far from the half year around it.
-SEASONAL_DEPARTURE = 0.2
-SEASONAL_PRODUCTS = 30
 
 
-def _seasons(series: DataFrame) -> dict[int, float]:
+@dataclass(frozen=True)
+class ForecastSettings:
+    # Values are clipped to a band around the median of this many latest weeks.
+    recent_weeks: int = 8
+    # Towards a season, a product's week counts as at most this many times its mean.
+    max_lift: float = 3.0
+    # A week's departure is half believed when this many products show it, and ever more with more of them.
+    doubt_products: float = 6.0
+    # A week is seasonal if its believed departure from the half year around it is greater than this.
+    seasonal_departure: float = 0.2
+
+
+def _seasons(series: DataFrame, settings: ForecastSettings) -> dict[int, float]:
     """The demand factor of each seasonal week, by its age in days. Only a row per calendar week is collected.
 
-    A product's say is capped and grows with just the root of its size, so one best seller's promotion is no season.
+    A product's say grows with just the root of its size, so one best seller's promotion is no season.
     """
     # In thousandths, because sums of whole numbers do not depend on their order.
-    weighted, weight = (f"sum(bigint({value} * sqrt(mean) * 1000))" for value in ("least(units / mean, 3)", "1"))
-    indices = dict(
+    lift = f"least(units / mean, {settings.max_lift}D)"
+    weighted, weight = (f"sum(bigint({value} * sqrt(mean) * 1000))" for value in (lift, "1"))
+    weeks = (
         series.where("mean > 0")
         .selectExpr("mean", "inline(weeks)")
         .groupBy("age")
-        .agg(*named(products="count(*)", index=f"{weighted} / {weight}"))
-        .where(f"products >= {SEASONAL_PRODUCTS} AND index > 0")
-        .select("age", "index")
+        .agg(*named(products="count(*)", lift=f"{weighted} / {weight}"))
+        .where("lift > 0")
         .collect()
     )
-    factors = {
-        age: index / median(other for at, other in indices.items() if abs(at - age) <= 91)
-        for age, index in indices.items()
-    }
-    return {age: factor for age, factor in factors.items() if abs(factor - 1) > SEASONAL_DEPARTURE}
+
+    def departure(week: Row) -> float:
+        usual = median(other.lift for other in weeks if abs(other.age - week.age) <= 91)
+        return (week.lift / usual - 1) / (1 + (settings.doubt_products / week.products) ** 2)
+
+    return {week.age: 1 + by for week in weeks if abs(by := departure(week)) > settings.seasonal_departure}
 
 
 def _level_and_spread() -> str:
@@ -56,31 +65,36 @@ def _level_and_spread() -> str:
                     IF(s.w > 0, sqrt(abs(s.wxx / s.w - pow(s.wx / s.w, 2))), 0) AS weekly_sd))"""
 
 
-def demand_forecast(weekly: DataFrame, first_week: date, horizon: int = 4) -> DataFrame:
+def demand_forecast(
+    weekly: DataFrame, first_week: date, horizon: int = 4, settings: ForecastSettings = ForecastSettings()
+) -> DataFrame:
     """`forecast_units` and `weekly_sd` for the `horizon` weeks from `first_week`, learnt from earlier weeks only.
 
-    Products reported in none of the last four weeks are left out. Null units and missing weeks are unknown, not zero.
+    Every product that was ever reported gets them. `last_week` is when it last was, and `last_known_week` when it last
+    had units; null units and missing weeks are unknown, not zero. Without any known week the forecast is 0.
     """
     start = literal(first_week)
     units, known = "greatest(units, 0)", "FILTER (WHERE units IS NOT NULL)"
     history = named(
         last_week="max(start_date)",
+        last_known_week=f"max(start_date) {known}",
         mean=f"avg({units}) {known}",
         weeks=f"sort_array(collect_list(struct(datediff({start}, start_date) AS age, {units} AS units)) {known})",
     )
     series = materialize(weekly.where(f"start_date < {start}").groupBy(*SOLD_PRODUCT_KEY).agg(*history), "demand")
-    season = f"CAST(map({listed(f'{age}, {factor}D' for age, factor in _seasons(series).items())}) AS map<int, double>)"
+    factors = listed(f"{age}, {factor}D" for age, factor in _seasons(series, settings).items())
+    season = f"CAST(map({factors}) AS map<int, double>)"
+    product = (*SOLD_PRODUCT_KEY, "last_week", "last_known_week")
 
     adjusted = f"transform(weeks, w -> struct(w.age AS age, w.units / coalesce({season}[w.age], 1) AS units))"
     return (
-        series.where(f"last_week >= {start} - 28")
-        .selectExpr(*SOLD_PRODUCT_KEY, f"{adjusted} AS adjusted")
-        .selectExpr("*", f"sort_array(slice(adjusted.units, 1, {RECENT_WEEKS})) AS recent")
+        series.selectExpr(*product, f"{adjusted} AS adjusted")
+        .selectExpr("*", f"sort_array(slice(adjusted.units, 1, {settings.recent_weeks})) AS recent")
         .selectExpr("*", f"{median_of_sorted('recent')} AS middle")
-        .selectExpr(*SOLD_PRODUCT_KEY, f"{once(_level_and_spread())} AS demand")
+        .selectExpr(*product, f"{once(_level_and_spread())} AS demand")
         .selectExpr("*", f"explode(sequence(0, {7 * (horizon - 1)}, 7)) AS days_ahead")
         .selectExpr(
-            *SOLD_PRODUCT_KEY,
+            *product,
             f"{start} + days_ahead AS start_date",
             f"demand.level * coalesce({season}[364 - days_ahead], 1) AS forecast_units",
             "demand.weekly_sd",

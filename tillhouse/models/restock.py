@@ -13,7 +13,7 @@ from tillhouse.functions.stock import AVAILABLE_QUANTITY, TOTAL_INBOUND
 from tillhouse.models.forecast import demand_forecast
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.merges import last_per_key
-from tillhouse.schemas import PRODUCT_KEY, SKU_KEY
+from tillhouse.schemas import PRODUCT_KEY, SKU_KEY, SNAPSHOT_KEY
 from tillhouse.scratch import materialize
 
 
@@ -28,10 +28,39 @@ class RestockPolicy:
 
 
 USUAL_POLICY = RestockPolicy()
+# A forecast from fresh reports counts as much as this many days of watching the stock fall. That halves every week.
+FORECAST_WORTH_DAYS = 28
+
+
+def _depletion(stock: DataFrame) -> DataFrame:
+    """Per SKU, each `fall` between two snapshots that began in stock and saw no delivery. The calendar bounds them."""
+    levels = stock.where("fulfillable_quantity >= 0").groupBy(*SNAPSHOT_KEY).agg(
+        *named(level="max(fulfillable_quantity)")
+    )
+    by_day = "OVER (PARTITION BY marketplace, sku ORDER BY snapshot_date)"
+    fall = "struct(since, datediff(snapshot_date, since) AS days, bigint(before - level) AS units)"
+    return (
+        levels.selectExpr("*", f"lag(level) {by_day} AS before", f"lag(snapshot_date) {by_day} AS since")
+        .where("before > 0 AND before >= level")
+        .groupBy(*SKU_KEY)
+        .agg(*named(falls=f"collect_list({fall})"))
+    )
+
+
+def _daily_demand() -> str:
+    """The forecast, corrected by how fast the SKU's stock has fallen since the last week that the forecast knows."""
+    later = "filter(falls, fall -> fall.since > last_known_week + 6)"
+    days, units = (f"aggregate({later}, 0L, (sum, fall) -> sum + fall.{part})" for part in ("days", "units"))
+    forecast, worth = "weekly_units / skus / 7", f"{FORECAST_WORTH_DAYS} * pow(0.5, evidence_age_days / 7)"
+    return f"round(IF({days} > 0, ({units} + {worth} * {forecast}) / ({days} + {worth}), {forecast}), 3)"
 
 
 def restock_plan(stock: DataFrame, weekly: DataFrame, today: date, policy: RestockPolicy = USUAL_POLICY) -> DataFrame:
-    """One recommendation per SKU: 'order_now', 'order_later', 'enough_stock' or 'no_demand', with date and quantity.
+    """One `action` per SKU, with date and quantity: 'order_now', 'order_later', 'enough_stock' or 'no_demand'.
+
+    Demand is forecast from a product's last known weeks, however old; `evidence_age_days` says how long ago they ended.
+    Stock that has lain still since tells a product that stopped selling from a feed that is missing, whereas a sold-out
+    SKU keeps its forecast. Without any known week, the action is 'unknown_demand'.
 
     The `stock_position` is the last snapshot's available stock, less the demand expected since, plus inbound units.
     An order is due when it falls to the `reorder_point`: demand during the lead time plus safety stock. SKUs that
@@ -40,13 +69,15 @@ def restock_plan(stock: DataFrame, weekly: DataFrame, today: date, policy: Resto
     this_week = today - timedelta(days=today.isoweekday() % 7)
     demand = (
         demand_forecast(weekly, this_week, math.ceil((policy.lead_days + policy.cover_days) / 7))
+        .where("last_known_week IS NOT NULL")
         .withColumnRenamed("child_asin", "asin")
-        .groupBy(*PRODUCT_KEY)
+        .groupBy(*PRODUCT_KEY, "last_known_week")
         .agg(*named(weekly_units="avg(forecast_units)", weekly_sd="max(weekly_sd)"))
     )
     # A snapshot that does not know the stock says less than an older one that does.
     by_worth = ["fulfillable_quantity IS NOT NULL", "snapshot_date", "id"]
-    latest = last_per_key(stock.where(f"snapshot_date <= {literal(today)}"), SKU_KEY, by_worth).selectExpr(
+    stock = stock.where(f"snapshot_date <= {literal(today)}")
+    latest = last_per_key(stock, SKU_KEY, by_worth).selectExpr(
         *SKU_KEY,
         "asin",
         "snapshot_date",
@@ -59,13 +90,14 @@ def restock_plan(stock: DataFrame, weekly: DataFrame, today: date, policy: Resto
     # Sales are counts, so their variance is at least their mean.
     daily_variance = "greatest(pow(weekly_sd, 2) / skus / 7, daily_demand)"
     safety = f"{NormalDist().inv_cdf(policy.service_level)}D * sqrt({policy.lead_days} * {daily_variance})"
-    sold_since = f"daily_demand * datediff({literal(today)}, snapshot_date)"
+    sold_since = f"coalesce(daily_demand, 0) * datediff({literal(today)}, snapshot_date)"
     target = f"reorder_point + ceil({policy.cover_days} * daily_demand)"
     return (
-        look_up(latest, shares, PRODUCT_KEY)
+        look_up(latest.join(_depletion(stock), list(SKU_KEY), "left"), shares, PRODUCT_KEY)
         .selectExpr(
             *latest.columns,
-            "coalesce(round(weekly_units / skus / 7, 6), 0) AS daily_demand",
+            f"datediff({literal(today)}, last_known_week + 6) AS evidence_age_days",
+            f"{_daily_demand()} AS daily_demand",
             f"floor(greatest(available_quantity - {sold_since}, 0)) + inbound_quantity AS stock_position",
             f"ceil({policy.lead_days} * daily_demand + {safety}) AS reorder_point",
             f"{ratio('greatest(stock_position - reorder_point, 0)', 'daily_demand')} AS days_left",
@@ -73,8 +105,9 @@ def restock_plan(stock: DataFrame, weekly: DataFrame, today: date, policy: Resto
         )
         .selectExpr(
             "* EXCEPT (days_left, is_due)",
-            """CASE WHEN days_left IS NULL THEN 'no_demand' WHEN days_left < 1 THEN 'order_now'
-                    WHEN is_due THEN 'order_later' ELSE 'enough_stock' END AS action""",
+            """CASE WHEN daily_demand IS NULL THEN 'unknown_demand' WHEN daily_demand = 0 THEN 'no_demand'
+                    WHEN days_left < 1 THEN 'order_now' WHEN is_due THEN 'order_later'
+                    ELSE 'enough_stock' END AS action""",
             f"IF(is_due, {literal(today)} + int(days_left), NULL) AS reorder_date",
             f"IF(is_due, {target} - least(stock_position, reorder_point), 0) AS reorder_quantity",
         )

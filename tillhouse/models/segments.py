@@ -1,11 +1,10 @@
-"""Product segments by traffic, conversion and price: k-means in three passes over the products.
+"""Product segments by traffic, conversion and price: k-means over all products.
 
-Iterating over all products would take a pass per step, and MLlib's start depends on how they are partitioned. With
-only three features Spark can instead condense them to a grid of bounded size, on which the centres are found, and
-then assign every product to its nearest centre.
+MLlib's k-means draws its start from the partitions, so reruns may differ. Here every draw is a hash of the product's
+key, and sums are taken in whole numbers. Each step is one aggregation that serves several starts at once, and only
+centres and their counts leave the cluster.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.sql import listed, named
@@ -18,12 +17,11 @@ FEATURES = {
     "log_conversion": "ln(units / sessions)",
     "log_price": "ln(double(revenue) / units)",
 }
-# In standard deviations. Outer cells take in all beyond the reach, so there are at most 41 ** 3 cells.
-CELL_WIDTH = 0.2
-GRID_REACH = 4
-MIN_CELLS = 50
-STARTS = 5
-MAX_STEPS = 200
+# Standard deviations are summed in units this much smaller.
+RESOLUTION = 2**24
+
+# For each start, its centres.
+Starts = list[list[list[float]]]
 
 
 def _standardized(points: DataFrame) -> list[str]:
@@ -35,45 +33,57 @@ def _standardized(points: DataFrame) -> list[str]:
     ]
 
 
-def _grid(points: DataFrame, axes: list[str]) -> np.ndarray:
-    """A row per occupied cell: its number of products and their mean. Tightly bunched products get a finer grid."""
-    for width in (CELL_WIDTH, CELL_WIDTH / 10, CELL_WIDTH / 100, CELL_WIDTH / 1000):
-        cell = listed(f"floor(greatest(least({axis}, {GRID_REACH}), -{GRID_REACH}) / {width}D)" for axis in axes)
-        summary = f"array(count(*), {listed(f'round(avg({axis}), 9)' for axis in axes)})"
-        cells = points.groupBy(*named(cell=f"array({cell})")).agg(*named(summary=summary)).collect()
-        if len(cells) >= MIN_CELLS or all(row.summary[0] == 1 for row in cells):
-            break
-    return np.array([row.summary for row in sorted(cells)]).reshape(-1, 1 + len(axes))
+def _array(values) -> str:
+    return f"array({listed(map(_array, values))})" if isinstance(values, list) else f"{values!r}D"
+
+
+def _nearest(centres: str) -> str:
+    """SQL for the squared `distance` from `point` to the nearest of some centres, and that one's `segment`."""
+    square = " + ".join(f"pow(point[{axis}] - centre[{axis}], 2)" for axis in range(len(FEATURES)))
+    return f"array_min(transform({centres}, (centre, n) -> struct({square} AS distance, n AS segment)))"
+
 
+def _seeds(trials: DataFrame, starts: int, segments: int) -> Starts:
+    """k-means++: each further centre is drawn with odds in proportion to its squared distance from the earlier ones."""
+    luck = f"-ln((shiftrightunsigned(xxhash64({listed(SOLD_PRODUCT_KEY)}, start, {{}}), 11) + 1) / {2**53}D)"
+    centres: Starts = [[] for _ in range(starts)]
+    for draw in range(segments):
+        odds = f"{_nearest(f'{_array(centres)}[start]')}.distance" if draw else "1"
+        winners = trials.groupBy("start").agg(*named(centre=f"min_by(point, try_divide({luck.format(draw)}, {odds}))"))
+        for start, centre in winners.dropna().collect():
+            centres[start].append(centre)
+    return centres
 
-def _k_means(means: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[float, np.ndarray]:
-    """The cost and centres of weighted Lloyd's iterations from a k-means++ start."""
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((means[:, None] - centres) ** 2).sum(axis=2)
+def _settle(trials: DataFrame, centres: Starts, tolerance: float) -> list[list[float]]:
+    """Lloyd's steps until a further one would move at most `tolerance` of the products of the best start."""
+    sums = f"array({listed(f'sum(bigint(point[{axis}] * {RESOLUTION}))' for axis in range(len(FEATURES)))})"
+    totals = named(n="count(*)", sums=sums, cost=f"sum(bigint(now.distance * {RESOLUTION}))", moved="count_if(moves)")
+    previous = None
+    while True:
+        moves = f"now.segment != {_nearest(f'{_array(previous)}[start]')}.segment" if previous else "true"
+        placed = trials.selectExpr("*", f"{_nearest(f'{_array(centres)}[start]')} AS now", f"{moves} AS moves")
+        groups = placed.groupBy("start", "now.segment").agg(*totals).collect()
+        by_start = [[group for group in groups if group.start == start] for start in range(len(centres))]
+        best = min(by_start, key=lambda own: (-len(own), sum(group.cost for group in own)))
+        if sum(group.moved for group in best) <= tolerance * sum(group.n for group in best):
+            return (previous or centres)[best[0].start]
+        previous, centres = centres, [list(own) for own in centres]
+        for group in groups:
+            centres[group.start][group.segment] = [total / RESOLUTION / group.n for total in group.sums]
 
-    random, centres, odds = np.random.default_rng(seed), means[:0], weights
-    while len(centres) < k and odds.any():
-        centres = np.vstack([centres, random.choice(means, p=odds / odds.sum())])
-        odds = weights * distances(centres).min(axis=1)
-    for _ in range(MAX_STEPS):
-        members = weights * (distances(centres).argmin(axis=1) == np.arange(len(centres))[:, None])
-        sizes = members.sum(axis=1, keepdims=True)
-        previous, centres = centres, np.divide(members @ means, sizes, out=centres.copy(), where=sizes > 0)
-        if np.array_equal(previous, centres):
-            break
-    return weights @ distances(centres).min(axis=1), centres
 
+def product_segments(weekly: DataFrame, segments: int = 6, starts: int = 5, tolerance: float = 0.02) -> DataFrame:
+    """Each product with positive sessions, units and revenue, its features and its `segment`, 0 for least traffic.
 
-def product_segments(weekly: DataFrame, segments: int = 6) -> DataFrame:
-    """Each product with positive sessions, units and revenue, its features and its `segment`, 0 for least traffic."""
+    All but `tolerance` of the products are nearest to the mean of their own segment.
+    """
     selling = product_totals(weekly, weeks="count(*)").where("sessions > 0 AND units > 0 AND revenue > 0")
-    points = materialize(selling.select(*SOLD_PRODUCT_KEY, *named(**FEATURES)), "segment-points")
-    axes = _standardized(points)
-    grid = _grid(points, axes)
-    if not len(grid):
-        return points.selectExpr("*", "0 AS segment")
-    _, centres = min((_k_means(grid[:, 1:], grid[:, 0], segments, seed) for seed in range(STARTS)), key=lambda f: f[0])
-    squares = (" + ".join(f"pow({a} - {x}D, 2)" for a, x in zip(axes, centre)) for centre in sorted(centres.tolist()))
-    nearest = listed(f"struct({square} AS distance, {number} AS segment)" for number, square in enumerate(squares))
-    return points.selectExpr("*", f"array_min(array({nearest})).segment AS segment")
+    products = materialize(selling.select(*SOLD_PRODUCT_KEY, *named(**FEATURES)), "segment-points")
+    if products.isEmpty():
+        return products.selectExpr("*", "0 AS segment")
+    axes = listed(f"rint({axis} * {RESOLUTION}) / {RESOLUTION}" for axis in _standardized(products))
+    points = products.selectExpr("*", f"array({axes}) AS point")
+    trials = points.selectExpr("*", f"explode(sequence(0, {starts - 1})) AS start")
+    centres = sorted(_settle(trials, _seeds(trials, starts, segments), tolerance))
+    return points.selectExpr(*products.columns, f"{_nearest(_array(centres))}.segment AS segment")

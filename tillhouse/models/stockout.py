@@ -22,8 +22,6 @@ from tillhouse.schemas import PRODUCT_KEY, SKU_KEY, SNAPSHOT_KEY
 from tillhouse.scratch import materialize
 
 HORIZON_DAYS = 7
-SALES_HISTORY_DAYS = 56
-STOCK_HISTORY_DAYS = 28
 
 # `need` is what sales and reservations are expected to take before new stock can arrive.
 FEATURES = (
@@ -39,15 +37,15 @@ FEATURES = (
 )
 
 
-def _examples(stock: DataFrame, weekly: DataFrame) -> DataFrame:
+def _examples(stock: DataFrame, weekly: DataFrame, sales_days: int, stock_days: int) -> DataFrame:
     """Each snapshot row in stock, with `features` known on its day and what happened in the days after."""
     by_day = "PARTITION BY sku, marketplace ORDER BY snapshot_date"
     so_far = f"OVER ({by_day} ROWS UNBOUNDED PRECEDING)"
-    lately = f"OVER ({by_day} RANGE {STOCK_HISTORY_DAYS} PRECEDING)"
+    lately = f"OVER ({by_day} RANGE {stock_days} PRECEDING)"
     ahead = f"OVER ({by_day} RANGE BETWEEN 1 FOLLOWING AND {HORIZON_DAYS} FOLLOWING)"
-    ended = f"filter(weeks, week -> datediff(snapshot_date, week.start_date) BETWEEN 6 AND {SALES_HISTORY_DAYS + 5})"
+    ended = f"filter(weeks, week -> datediff(snapshot_date, week.start_date) BETWEEN 6 AND {sales_days + 5})"
 
-    with_sales = look_up(stock, recent_weeks(weekly, stock, SALES_HISTORY_DAYS + 5), PRODUCT_KEY)
+    with_sales = look_up(stock, recent_weeks(weekly, stock, sales_days + 5), PRODUCT_KEY)
     days = with_sales.selectExpr("*", f"{ended} AS ended").selectExpr(
         "id",
         *SNAPSHOT_KEY,
@@ -102,11 +100,16 @@ def _log_odds(training: DataFrame, rows: int, sold_out: int) -> str:
     return " + ".join([f"{model.intercept:.4f}D", *terms])
 
 
-def stockout_risk(stock: DataFrame, staged_sales: DataFrame, day: date) -> DataFrame:
-    """The `risk` of each SKU in stock on `day`, learnt from nothing later than that day."""
+def stockout_risk(
+    stock: DataFrame, staged_sales: DataFrame, day: date, sales_days: int = 56, stock_days: int = 28
+) -> DataFrame:
+    """The `risk` of each SKU in stock on `day`, learnt from nothing later than that day.
+
+    A snapshot's rate of sale is taken from the `sales_days` of sales and the `stock_days` of stock levels before it.
+    """
     today = literal(day)
     known = stock.where(f"snapshot_date <= {today}"), weekly_sales(staged_sales.where(f"end_date <= {today}"))
-    examples = materialize(_examples(*known), "stockout-examples")
+    examples = materialize(_examples(*known, sales_days, stock_days), "stockout-examples")
     training = examples.where(f"snapshot_date <= {today} - {HORIZON_DAYS}")
     rows, sold_out, blank = training.agg(
         *named(rows="count(*)", sold_out="count_if(label = 1)", blank="count_if(goes_blank)")

@@ -4,16 +4,18 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.sql import as_utc
+from tillhouse.functions.sql import as_utc, literal
 from tillhouse.models import elasticity, forecast, product_types, restock, segments, stockout
 from tillhouse.queries.common import RUN_AT, WEEKLY, weekly
-from tillhouse.schemas import DIM_PRODUCT, STG_INVENTORY, STG_SALES
+from tillhouse.schemas import DIM_PRODUCT, SOLD_PRODUCT_KEY, STG_INVENTORY, STG_SALES
 from tillhouse.sources.inputs import Inputs
 
 
 def forecast_weekly_units(spark: SparkSession, folder: str, first_week: date = date(2026, 2, 8)) -> DataFrame:
-    """Each product's expected units in the four weeks from `first_week`."""
-    return forecast.demand_forecast(weekly(Inputs(spark, folder)), first_week).drop("weekly_sd")
+    """The expected units, in the four weeks from `first_week`, of each product reported in the four before."""
+    forecasts = forecast.demand_forecast(weekly(Inputs(spark, folder)), first_week)
+    recent = forecasts.where(f"last_week >= {literal(first_week)} - 28")
+    return recent.select(*SOLD_PRODUCT_KEY, "start_date", "forecast_units")
 
 
 def stockout_risk(spark: SparkSession, folder: str, day: date = date(2026, 3, 6)) -> DataFrame:
