@@ -2,10 +2,13 @@
 
 import re
 from fractions import Fraction
+from random import Random
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 
+from tests.support.tables import frame, tuples
 from tillhouse.operators import similarity
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.merges import first_per_key
@@ -57,6 +60,22 @@ def test_a_family_of_similar_titles_is_not_compared_pair_by_pair(spark):
     assert all(call.args[0].select("id", "their_id").distinct().count() <= 2000 for call in compare.call_args_list)
 
 
+def test_titles_of_only_common_words_cost_no_more_pairs_each_as_they_grow_in_number(spark):
+    def pairs_per_title(count: int) -> float:
+        random, layout = Random(count), "id int, marketplace string, label int, words array<string>"
+        names, titles = ([random.sample(range(24), 8) for _ in range(count)] for _ in range(2))
+        sides = (frame(spark, layout, [(n, "US", n, [*map(str, w)]) for n, w in enumerate(s)]) for s in (names, titles))
+        with patch.object(similarity, "_best", wraps=similarity._best) as compare:
+            found = tuples(similarity.best_matches(*sides, Fraction(3, 5)), "label", "match")
+        overlaps = np.eye(24)[names].sum(axis=1) @ np.eye(24)[titles].sum(axis=1).T
+        assert found == [(n, row.argmax()) for n, row in enumerate(overlaps) if row.max() >= 6]
+        return compare.call_args.args[0].count() / count
+
+    few, many = pairs_per_title(1000), pairs_per_title(4000)
+    print(f"{few:.1f} pairs per title among 1,000, and {many:.1f} among 4,000")
+    assert many <= few
+
+
 def test_top_products_are_cut_before_a_week_is_gathered(spark, odd):
     assert re.search(r"WindowGroupLimit \[marketplace.*, 10, Partial", plan_of(sales.top_products(spark, odd)))
 

@@ -1,13 +1,15 @@
 """The most similar candidate for each query by Jaccard similarity of word sets: exact, without comparing all pairs.
 
 Prefix and position filtering (Bayardo et al. 2007, Xiao et al. 2008): with words sorted rarest first, two similar
-sets must agree early on, and where they first agree bounds how similar they can be. Three things keep a large product
+sets must agree early on, and where they first agree bounds how similar they can be. Four things keep a large product
 family, whose titles share most of their words, from turning into a quadratic join:
 
 - Sets meet on their first *two* common words, so a word that is merely fairly rare makes no big bucket.
 - A query is first compared with just one member of each bucket. A bucket is opened only if its bound beats the best
   match found that way.
 - Sets that differ only in words which the other side never uses are interchangeable, and take part once.
+- A crowded bucket of short sets, which titles of only common words give, is not opened. Its sets meet on all their
+  large subsets instead, and any one holder of a subset stands for all others of its size.
 
 Spark estimates exploded rows at the size of their source, so the joins on them are kept from broadcasting.
 """
@@ -23,6 +25,8 @@ from tillhouse.scratch import materialize
 
 # Longer queries meet on single words, since the number of word pairs grows with the square of the length.
 MAX_PAIRED_SIZE = 24
+# Opening buckets of more members costs more than listing the subsets of a set of up to this size.
+MAX_OPENED_MEMBERS, MAX_SUBSET_SIZE = 64, 13
 
 _PROFILE = ["marketplace", "size", "shared"]
 _BUCKET = ["signature", "marketplace", "their_size", "their_reach"]
@@ -74,6 +78,22 @@ def _best(pairs: DataFrame, asked: DataFrame, offered: DataFrame) -> DataFrame:
     return first_per_key(scores, ["id"], ["similarity DESC", "match"])
 
 
+def _best_by_subsets(asked: DataFrame, offered: DataFrame, threshold: Fraction) -> DataFrame:
+    """One pair of `id` and `their_id` per query: that in which the largest common subset gives the best similarity."""
+
+    def subsets(sets: DataFrame) -> DataFrame:
+        return (
+            sets.selectExpr("*", "explode(sequence(1, shiftleft(1, size(shared)) - 1)) AS mask")
+            .where(f"bit_count(mask) * {threshold.denominator} >= size * {threshold.numerator}")
+            .selectExpr("* EXCEPT (shared)", "xxhash64(filter(shared, (word, i) -> bit_get(mask, i) = 1)) AS subset")
+        )
+
+    holders = subsets(offered).withColumnsRenamed(_THEIRS).groupBy("subset", "marketplace", "their_size")
+    heads = holders.agg(*named(head="min(struct(match, their_id))"))
+    met = look_up(subsets(asked).hint("merge"), heads, ["subset", "marketplace"], "inner")
+    return first_per_key(met, ["id"], [f"{_jaccard('bit_count(mask)')} DESC", "head"]).select("id", "head.their_id")
+
+
 def _search(asked: DataFrame, offered: DataFrame, threshold: Fraction) -> DataFrame:
     """`id`, `match` and `similarity` for each of the distinct queries that has a similar enough candidate."""
     # Up to `tiny` words, one common word can be enough. Candidates offer each kind that a similar query could use.
@@ -90,18 +110,26 @@ def _search(asked: DataFrame, offered: DataFrame, threshold: Fraction) -> DataFr
     buckets = postings.groupBy(*_BUCKET).agg(*named(members="count(*)", head="min(struct(match, their_id))"))
     heads = materialize(
         look_up(probes.hint("merge"), buckets, ["signature", "marketplace"], "inner")
-        .selectExpr("id", *_BUCKET, "members", "head.*", f"{_jaccard('least(reach, their_reach)')} AS bound")
+        .selectExpr("id", "size", *_BUCKET, "members", "head.*", f"{_jaccard('least(reach, their_reach)')} AS bound")
         .where(f"bound >= {float(threshold)}D"),
         "bucket-heads",
     )
     so_far = materialize(_best(heads, asked, offered), "best-heads")
-    members = (
+    is_crowded = f"members > {MAX_OPENED_MEMBERS} AND greatest(size, their_size) <= {MAX_SUBSET_SIZE} AS is_crowded"
+    promising = materialize(
         heads.join(so_far.selectExpr("id", "struct(-similarity, match) AS best"), "id")
         .where("members > 1 AND struct(-bound, match) < best")
-        .select("id", *_BUCKET)
-        .join(postings.hint("merge"), _BUCKET)
+        .selectExpr("id", *_BUCKET, is_crowded),
+        "promising-buckets",
     )
-    contenders = members.unionByName(so_far, allowMissingColumns=True)
+    members = promising.where("NOT is_crowded").join(postings.hint("merge"), _BUCKET)
+    contenders, crowded = members.unionByName(so_far, allowMissingColumns=True), promising.where("is_crowded")
+    if not crowded.isEmpty():
+        inside = look_up(postings, crowded.select(*_BUCKET).distinct(), _BUCKET, "left_semi").selectExpr("their_id id")
+        best = _best_by_subsets(
+            asked.join(crowded, "id", "left_semi"), offered.join(inside, "id", "left_semi"), threshold
+        )
+        contenders = contenders.unionByName(best, allowMissingColumns=True)
     return _best(contenders, asked, offered).where(f"similarity >= {float(threshold)}D")
 
 
