@@ -10,7 +10,8 @@ class TableSpec:
     """A table's layout.
 
     `derived` gives the SQL of columns that are always computed from the others. The loads of different feeds may add
-    to a `shared` table at the same time.
+    to a `shared` table at the same time. `open_rows` is the SQL condition for rows that may still change; they get
+    folders of their own, so that they can be read and rewritten without the rest of their date.
     """
 
     name: str
@@ -19,6 +20,7 @@ class TableSpec:
     partition_date: str | None = None
     derived: dict[str, str] = field(default_factory=dict)
     shared: bool = False
+    open_rows: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -110,6 +112,17 @@ JOB_EVENTS = TableSpec(
     "job_events",
     {"seq": "bigint", "event_ts": "timestamp", **typed("string", *JOB_KEY, "request_status"), **JOB_DETAILS},
 )
+SUPPLY_TERMS = TableSpec(
+    "supply_terms",
+    {
+        "id": "bigint",
+        **typed("string", *SKU_KEY),
+        "valid_from": "date",
+        "supplier_name": "string",
+        **typed("int", "lead_days", "min_order_quantity"),
+        "unit_cost": "decimal(10,2)",
+    },
+)
 
 # The warehouse.
 
@@ -157,6 +170,7 @@ FCT_SALES = TableSpec(
     {**SALES_ROW, "product_id": "bigint", **typed("string", "title", "brand"), "loaded_at": "timestamp"},
     SALES_WEEK_KEY,
     partition_date="start_date",
+    open_rows="sku IS NULL AND child_asin IS NOT NULL",
 )
 FCT_INVENTORY = TableSpec(
     "fct_inventory",
@@ -165,10 +179,15 @@ FCT_INVENTORY = TableSpec(
     partition_date="snapshot_date",
     derived={"total_inbound_quantity": TOTAL_INBOUND, "available_quantity": AVAILABLE_QUANTITY},
 )
-# A row is one status message or several folded together; the last three columns are null in a single message.
+# A row is one status message or several folded together; `operators.job_log` explains the last four columns.
 JOB_LOG = TableSpec(
     "job_log",
-    {**JOB_EVENTS.columns, "log_id": "bigint", "created_at": "timestamp", "detail_seqs": "array<bigint>"},
+    {
+        **JOB_EVENTS.columns,
+        **typed("bigint", "step", "log_id"),
+        "created_at": "timestamp",
+        "detail_places": "array<struct<seq:bigint,step:bigint>>",
+    },
     JOB_KEY,
     shared=True,
 )
@@ -201,4 +220,17 @@ ARCHIVE_MANIFEST = TableSpec(
     shared=True,
 )
 CONSTRAINT_VIOLATIONS = TableSpec("constraint_violations", typed("string", "rule_name", "marketplace", "record"))
-AUDIT_TABLES = (QUARANTINE, ARCHIVE_MANIFEST, CONSTRAINT_VIOLATIONS)
+KEY_FINDINGS = TableSpec("key_findings", typed("string", "table_name", "marketplace", "finding", "record"))
+REPLACED_SALES = TableSpec(
+    "replaced_sales", {**FCT_SALES.columns, "correction": "string", "corrected_at": "timestamp"}
+)
+AUDIT_TABLES = (QUARANTINE, ARCHIVE_MANIFEST, CONSTRAINT_VIOLATIONS, KEY_FINDINGS, REPLACED_SALES)
+
+# What the loads remember so that they need not read their history again.
+
+STAGED_REPORTS = TableSpec("staged_reports", {**typed("string", "report_id", "marketplace"), "start_date": "date"})
+READ_LISTINGS = TableSpec(
+    "read_listings",
+    {"file_id": "bigint", "landed_at": "timestamp", **typed("string", "marketplace", "reason")},
+    ("file_id", "landed_at"),
+)

@@ -20,6 +20,9 @@ class HadoopFiles:
     def exists(self, path: str) -> bool:
         return self.system.exists(self.path_of(path))
 
+    def make_folder(self, path: str) -> None:
+        self.system.mkdirs(self.path_of(path))
+
     def names(self, folder: str) -> list[str]:
         return sorted(status.getPath().getName() for status in self.system.listStatus(self.path_of(folder)))
 

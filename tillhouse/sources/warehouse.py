@@ -8,7 +8,9 @@ No data is ever deleted. A write that was overtaken by another is refused, unles
 
 import json
 import threading
+from collections import Counter
 from collections.abc import Collection, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import reduce
@@ -20,6 +22,10 @@ from tillhouse.functions.sql import listed, literal
 from tillhouse.schemas import TableSpec, typed
 from tillhouse.sources.hadoop import HadoopFiles, NewFolder
 
+# A date, or a table without dates, is rewritten once it has more folders than this; likewise for upserted batches.
+MAX_FOLDERS, MAX_UPSERTS = 64, 16
+_OPEN = "is_open"
+
 
 class MissingTableError(LookupError):
     """A job needs a table that the warehouse does not have."""
@@ -29,7 +35,8 @@ class MissingTableError(LookupError):
 class Version:
     """What a table consists of: folders of its own, and possibly an adopted table less the dates replaced since.
 
-    A table that is built from another can note in `built_from` which `batches` of that one it has taken in.
+    The rows of each of the `upserts` stand in for all earlier rows with their keys. A table that is built from another
+    can note in `built_from` which `batches` of that one it has taken in.
     """
 
     number: int = 0
@@ -37,6 +44,8 @@ class Version:
     adopted: str | None = None
     replaced_dates: list[str] = field(default_factory=list)
     built_from: list[str] | None = None
+    replaced_open_dates: list[str] = field(default_factory=list)
+    upserts: list[str] = field(default_factory=list)
 
     @property
     def batches(self) -> list[str]:
@@ -55,9 +64,10 @@ def _date_of(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("=")[2])
 
 
-def _dated(folders: Sequence[str], dates: Collection[date]) -> list[str]:
-    wanted = set(dates)
-    return [folder for folder in folders if wanted and _date_of(folder) in wanted]
+def _chosen(folders: Sequence[str], dates: Collection[date] | None, only_open: bool) -> list[str]:
+    wanted = set(dates or ())
+    dated = folders if dates is None else [folder for folder in folders if wanted and _date_of(folder) in wanted]
+    return [folder for folder in dated if not only_open or f"/{_OPEN}=true/" in folder]
 
 
 class Table:
@@ -100,17 +110,22 @@ class Table:
                 self._commit(Version(folders=self._write(rows)))
         return self
 
-    def read(self, dates: Collection[date] | None = None, marketplace: str | None = None) -> DataFrame:
-        """The current rows, optionally of some partition dates or one marketplace. Other dates are not even listed."""
+    def read(
+        self, dates: Collection[date] | None = None, marketplace: str | None = None, only_open: bool = False
+    ) -> DataFrame:
+        """The current rows: all, or those of some dates, of one marketplace or still open. Others are not listed."""
         version = self.version()
-        folders = version.folders if dates is None else _dated(version.folders, dates)
+        folders = _chosen(version.folders, dates, only_open)
         parts = [self._scan(folders)] if folders or not version.adopted else []
         if version.adopted:
-            wanted = "true" if dates is None else self.on_dates(dates)
+            replaced = f"{self.on_dates(version.replaced_dates)} OR {self.on_dates(version.replaced_open_dates, True)}"
             adopted = self._spark.read.schema(self.spec.ddl).parquet(version.adopted)
-            adopted = adopted.where(f"{wanted} AND NOT {self.on_dates(version.replaced_dates)}")
+            adopted = adopted.where(f"{self.on_dates(dates, only_open)} AND NOT ({replaced})")
             parts.append(self._conform(adopted) if self.spec.derived else adopted)
         rows = reduce(DataFrame.union, parts)
+        if version.upserts:
+            newest = self._newest(version.upserts)
+            rows = rows.join(newest, list(self.spec.key), "left_anti").select(*newest.columns).union(newest)
         return rows if marketplace is None else rows.where(f"marketplace = {literal(marketplace)}")
 
     def append(self, rows: DataFrame, one_date: bool = False) -> DataFrame:
@@ -121,19 +136,36 @@ class Table:
             with self.lock:
                 base = self.version() if self.spec.shared else before
                 self._commit(replace(base, folders=base.folders + folders))
+                self._compact()
         return self._scan(folders)
 
+    def upsert(self, rows: DataFrame) -> None:
+        """Let the rows stand in for all stored rows with their keys, without rewriting the others.
+
+        This is for tables without dates whose keys are never null.
+        """
+        with self.lock:
+            before = self.version()
+            if not before.batches:
+                self.replace(rows)
+            elif folders := self._write(rows):
+                self._commit(replace(before, upserts=before.upserts + folders))
+                if len(before.upserts) >= MAX_UPSERTS:
+                    self.replace(self.read())
+
     def replace(
         self,
         rows: DataFrame,
         dates: Collection[date] | None = None,
         *,
         one_date: bool = False,
+        only_open: bool = False,
         flags: Sequence[str] = (),
         built_from: list[str] | None = None,
     ) -> DataFrame:
         """In one step, drop all rows or those of the given partition dates, add the new ones, and return these.
 
+        With `only_open`, just the open rows of those dates are dropped.
         `one_date` says that the rows share their date, which saves the shuffle that gathers each date's rows.
         `flags` names boolean columns, such as "this row changed", that come back with the stored rows but are no part
         of the table; they let a job report what it did without running its merge a second time.
@@ -144,29 +176,49 @@ class Table:
             if dates is None:
                 after = Version(before.number, folders, built_from=built_from)
             else:
-                kept = sorted(set(before.folders) - set(_dated(before.folders, dates)))
-                replaced = sorted({*before.replaced_dates, *map(str, dates)}) if before.adopted else []
-                after = Version(before.number, sorted(kept + folders), before.adopted, replaced, built_from)
+                kept = set(before.folders) - set(_chosen(before.folders, dates, only_open))
+                after = replace(before, folders=sorted([*kept, *folders]), built_from=built_from)
+                if before.adopted:
+                    hidden = "replaced_open_dates" if only_open else "replaced_dates"
+                    after = replace(after, **{hidden: sorted({*getattr(before, hidden), *map(str, dates)})})
             if after != before:
                 self._commit(after)
+                self._compact()
         return self._scan(folders, flags)
 
     def dates_of(self, rows: DataFrame) -> list[date]:
         """The partition dates that the rows fall on. The calendar bounds their number, however many rows there are."""
         return sorted(day for (day,) in rows.select(self.spec.partition_date).distinct().collect())
 
-    def on_dates(self, dates: Collection[date | str]) -> str:
-        """The SQL condition for rows of the given partition dates."""
-        days = listed(f"DATE '{day}'" for day in dates)
-        return f"({self.spec.partition_date} IN ({days}))" if dates else "false"
+    def on_dates(self, dates: Collection[date | str] | None, only_open: bool = False) -> str:
+        """The SQL condition for the rows, or just the open rows, of the given partition dates; None stands for all."""
+        days = listed(f"DATE '{day}'" for day in dates or ())
+        dated = f"{self.spec.partition_date} IN ({days})" if dates else str(dates is None)
+        return f"({dated} AND ({self.spec.open_rows or False}))" if only_open else f"({dated})"
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished batches, which may be expired while no job is running."""
-        used = set(self.version().folders)
+        used = {*self.version().folders, *self.version().upserts}
         batches = [name for name in self._files.names(self.path) if name.startswith("batch=")]
         folders = [folder for batch in batches for folder in self._partitions(batch) or [batch]]
         return [f"{self.path}/{folder}" for folder in folders if folder not in used]
 
+    def _newest(self, upserts: Sequence[str]) -> DataFrame:
+        """Each key's rows in the last of these batches that has it."""
+        numbered = (self._scan([folder]).selectExpr("*", f"{n} AS _number") for n, folder in enumerate(upserts))
+        rank = f"rank() OVER (PARTITION BY {listed(self.spec.key)} ORDER BY _number DESC) AS _rank"
+        return reduce(DataFrame.union, numbered).selectExpr("*", rank).where("_rank = 1").drop("_number", "_rank")
+
+    def _compact(self) -> None:
+        """Merge the folders of each date that has too many. If another job writes first, the next write tries again."""
+        version = self._seen
+        counts = Counter(folder.partition("/")[2] for folder in version.folders)
+        crowded = [folder for folder in version.folders if counts[folder.partition("/")[2]] > MAX_FOLDERS]
+        if crowded:
+            merged = self._write(self._scan(crowded))
+            with suppress(FileExistsError):
+                self._commit(replace(version, folders=sorted({*version.folders, *merged} - set(crowded))))
+
     def _conform(self, rows: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
         """Select the declared columns: derived ones are computed, and absent ones are null."""
         sources = {name: name for name in rows.columns} | self.spec.derived
@@ -178,9 +230,11 @@ class Table:
         batch = NewFolder(self._files, f"{self.path}/batch=b")
         rows, day = self._conform(rows, flags), self.spec.partition_date
         if day:
+            levels = [_OPEN, day] if self.spec.open_rows else [day]
+            rows = rows.selectExpr("*", f"{self.spec.open_rows} AS {_OPEN}") if self.spec.open_rows else rows
             # Rebalancing splits big dates and merges small ones; sorting lets Parquet statistics skip marketplaces.
-            gathered = rows if one_date else rows.hint("rebalance", day)
-            gathered.sortWithinPartitions(day, "marketplace").write.partitionBy(day).parquet(batch.path)
+            gathered = rows if one_date else rows.hint("rebalance", *levels)
+            gathered.sortWithinPartitions(*levels, "marketplace").write.partitionBy(*levels).parquet(batch.path)
             folders = self._partitions(batch.name)
         else:
             rows.write.parquet(batch.path)
@@ -189,8 +243,10 @@ class Table:
             batch.discard()
         return folders
 
-    def _partitions(self, batch: str) -> list[str]:
-        return [f"{batch}/{name}" for name in self._files.names(f"{self.path}/{batch}") if "=" in name]
+    def _partitions(self, folder: str) -> list[str]:
+        inner = [f"{folder}/{name}" for name in self._files.names(f"{self.path}/{folder}") if "=" in name]
+        holds_dates = not self.spec.open_rows or _OPEN in folder
+        return inner if holds_dates else [dated for half in inner for dated in self._partitions(half)]
 
     def _scan(self, folders: Sequence[str], flags: Sequence[str] = ()) -> DataFrame:
         layout = TableSpec(self.spec.name, self.spec.columns | typed("boolean", *flags))
@@ -217,7 +273,7 @@ class Warehouse:
         self._files = HadoopFiles(spark, root)
         self._tables: dict[str, Table] = {}
         self.root = self._files.qualified(root)
-        self.archive_folder = archive_folder or f"{self.root}/archive"
+        self.archive_folder = self._files.qualified(archive_folder) if archive_folder else f"{self.root}/archive"
 
     def __getitem__(self, spec: TableSpec) -> Table:
         return self._tables.setdefault(spec.name, Table(self.spark, self._files, self.root, spec))
@@ -228,6 +284,11 @@ class Warehouse:
             self[spec].create()
         return self
 
+    def create_archive(self) -> None:
+        """Create the default archive folder. One that was named is left alone, so that a wrong name shows."""
+        if self.archive_folder == f"{self.root}/archive":
+            self._files.make_folder(self.archive_folder)
+
     def require(self, *specs: TableSpec) -> None:
         """Fail before any work is done if a table is missing."""
         missing = [spec.name for spec in specs if not self[spec].exists()]
