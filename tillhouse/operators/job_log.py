@@ -1,16 +1,29 @@
-"""Folding status messages into one row per job."""
+"""Folding status messages into one row per job.
+
+Messages have two origins. The fetcher numbers its own with `seq`. A load's message takes no number from that sequence:
+it repeats the highest `seq` in the log and counts on in `step`. So it comes after all that was known when it was
+written, and before anything that the fetcher says later.
+"""
 
 from pyspark.sql import DataFrame
 
 from tillhouse.feeds import SOURCE_SYSTEM, Feed
 from tillhouse.functions.sql import listed, named
 from tillhouse.operators.joins import look_up
-from tillhouse.schemas import JOB_DETAILS, JOB_KEY
+from tillhouse.schemas import JOB_DETAILS, JOB_KEY, JOB_LOG
 
 # What identifies a job among those of one feed.
 FILE_JOB_KEY = ("report_id", "marketplace", "document_id")
 # The columns of a folded log that mean something to its readers.
 LOG_COLUMNS = ("log_id", *JOB_KEY, "request_status", *JOB_DETAILS, "created_at", "event_ts AS updated_at")
+# A job's id is the lowest `seq` of the fetcher's messages. One that only the loads have spoken of has an id below this.
+LOAD_IDS_END = -(2**62)
+
+
+def _with_places(events: DataFrame) -> DataFrame:
+    """Rows of the log or the fetcher's plain messages, with their `place` in the order of all messages."""
+    added = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in JOB_LOG.columns.items() if name not in events.columns)
+    return events.selectExpr("*", *added).selectExpr("*", "struct(seq, coalesce(step, 0) AS step) AS place")
 
 
 def fold_events(events: DataFrame) -> DataFrame:
@@ -18,24 +31,27 @@ def fold_events(events: DataFrame) -> DataFrame:
 
     A message without report or document id belongs to no job and stays a row of its own.
 
-    The result remembers which `seq` each detail came from, and is itself valid input. Messages can therefore be
-    folded in any order and grouping, and any number of times, with the same outcome.
+    The result remembers in `detail_places` which message each detail came from, and is itself valid input. Messages can
+    therefore be folded in any order and grouping, and any number of times, with the same outcome.
     """
-    if "log_id" not in events.columns:
-        events = events.selectExpr("*", "seq AS log_id", "event_ts AS created_at", "array(seq) AS detail_seqs")
-    seq_of = {name: f"nvl2({name}, coalesce(get(detail_seqs, {i}), seq), NULL)" for i, name in enumerate(JOB_DETAILS)}
+    own_id = "coalesce(log_id, seq)"
+    places = {
+        name: f"nvl2({name}, coalesce(get(detail_places, {i}), place), NULL)" for i, name in enumerate(JOB_DETAILS)
+    }
     return (
-        events.selectExpr("*", "IF(report_id IS NULL OR document_id IS NULL, seq, NULL) AS _alone")
+        _with_places(events)
+        .selectExpr("*", f"IF(report_id IS NULL OR document_id IS NULL, {own_id}, NULL) AS _alone")
         .groupBy(*FILE_JOB_KEY, "report_type", "source_system", "_alone")
         .agg(
             *named(
-                log_id="min(coalesce(log_id, seq))",
-                seq="max(seq)",
+                log_id=f"coalesce(min({own_id}) FILTER (WHERE {own_id} >= {LOAD_IDS_END}), min({own_id}))",
+                seq="max(place).seq",
+                step="max(place).step",
                 created_at="min(coalesce(created_at, event_ts))",
                 event_ts="max(event_ts)",
-                request_status="max_by(request_status, seq)",
-                **{name: f"max_by({name}, {seq})" for name, seq in seq_of.items()},
-                detail_seqs=f"array({listed(f'max({seq})' for seq in seq_of.values())})",
+                request_status="max_by(request_status, place)",
+                **{name: f"max_by({name}, {place})" for name, place in places.items()},
+                detail_places=f"array({listed(f'max({place})' for place in places.values())})",
             )
         )
         .drop("_alone")
@@ -45,8 +61,9 @@ def fold_events(events: DataFrame) -> DataFrame:
 def with_job_status(files: DataFrame, events: DataFrame, feed: Feed) -> DataFrame:
     """Add the `last_status` of each file's job, and `done` if that is 'completed'. Redeliveries share a verdict."""
     statuses = (
-        events.where(f"source_system = '{SOURCE_SYSTEM}' AND report_type = '{feed.report_type}'")
+        _with_places(events)
+        .where(f"source_system = '{SOURCE_SYSTEM}' AND report_type = '{feed.report_type}'")
         .groupBy(*FILE_JOB_KEY)
-        .agg(*named(last_status="max_by(request_status, seq)"))
+        .agg(*named(last_status="max_by(request_status, place)"))
     )
     return look_up(files, statuses, FILE_JOB_KEY).selectExpr("*", "last_status <=> 'completed' AS done")

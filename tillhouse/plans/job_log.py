@@ -9,11 +9,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tillhouse.feeds import SOURCE_SYSTEM, Feed
-from tillhouse.functions.numbers import sum_or_zero
+from tillhouse.functions.numbers import hashed_id, sum_or_zero
 from tillhouse.functions.sql import literal, named
-from tillhouse.operators.job_log import FILE_JOB_KEY, LOG_COLUMNS, fold_events
+from tillhouse.operators.job_log import FILE_JOB_KEY, LOAD_IDS_END, LOG_COLUMNS, fold_events
 from tillhouse.operators.merges import last_per_key
-from tillhouse.schemas import JOB_LOG
+from tillhouse.schemas import JOB_KEY, JOB_LOG
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -29,13 +29,14 @@ def merge_events(warehouse: Warehouse, events: DataFrame) -> DataFrame:
 
 
 def _record(warehouse: Warehouse, feed: Feed, messages: DataFrame, run_at: datetime) -> None:
-    """Append one message per job, numbered after everything that the log holds."""
+    """Append one message per job, placed after everything that the log holds."""
     log = warehouse[JOB_LOG].create()
     shared = {"event_ts": run_at, "source_system": SOURCE_SYSTEM, "report_type": feed.report_type}
     stamp = [f"{literal(value)} AS {name}" for name, value in shared.items()]
+    own_id = f"{LOAD_IDS_END - 1}L - shiftright({hashed_id(*JOB_KEY)}, 1) AS log_id"
     with log.lock:
-        (last_seq,) = log.read().selectExpr("coalesce(max(seq), 0)").first()
-        log.append(messages.selectExpr("*", *stamp, f"{last_seq + 1}L + monotonically_increasing_id() AS seq"))
+        seq, step = log.read().selectExpr(f"coalesce(max(seq), {-(2**63)}L)", "coalesce(max(step), 0) + 1").first()
+        log.append(messages.selectExpr("*", *stamp).selectExpr("*", f"{seq}L AS seq", f"{step}L AS step", own_id))
 
 
 def log_downloaded(warehouse: Warehouse, feed: Feed, files: DataFrame, run_at: datetime) -> None:
