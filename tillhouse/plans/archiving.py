@@ -7,8 +7,8 @@ from tillhouse.functions.archive_keys import catalog_key
 from tillhouse.functions.payloads import file_checksum
 from tillhouse.operators.joins import at_least
 from tillhouse.operators.merges import last_per_key, rows_to_insert
-from tillhouse.plans.overlap import side_by_side
 from tillhouse.schemas import ARCHIVE_MANIFEST, QUARANTINE
+from tillhouse.scratch import materialized_briefly
 from tillhouse.sources.folders import write_folder
 from tillhouse.sources.warehouse import Warehouse
 
@@ -27,21 +27,23 @@ def as_files(responses: DataFrame) -> DataFrame:
 
 
 def archive_files(warehouse: Warehouse, files: DataFrame) -> None:
-    """Store the files' bytes under their archive keys, and enter each file in the manifest.
+    """Store the bytes of the files that the manifest lacks under their archive keys, and only then enter them in it.
 
     Keys carry no version, so the last delivery of a key is the one kept. Deliveries of earlier runs take part in that
-    choice, without their bytes: retrying an old file never overwrites a newer one.
+    choice, which moves no bytes: retrying an old file never overwrites a newer one.
     """
-    manifest = warehouse[ARCHIVE_MANIFEST].create()
-    known = at_least(manifest.read(), "landed_at", files, "min(landed_at)")
-    entries = files.selectExpr("* EXCEPT (payload)", "octet_length(payload) AS size_bytes")
-    deliveries = files.unionByName(known, allowMissingColumns=True)
-    current = last_per_key(deliveries, ["s3_key"], ["landed_at", "file_id", "payload IS NOT NULL"])
-    side_by_side(
-        warehouse.spark,
-        lambda: write_folder(current.where("payload IS NOT NULL"), warehouse.archive_folder),
-        lambda: manifest.append(rows_to_insert(known, entries, ARCHIVE_MANIFEST.key)),
-    )
+    manifest, key = warehouse[ARCHIVE_MANIFEST].create(), list(ARCHIVE_MANIFEST.key)
+    delivery = (*key, "s3_key", "landed_at")
+    known = at_least(manifest.read(), "landed_at", files, "min(landed_at)").selectExpr(*delivery, "false AS is_new")
+    new = rows_to_insert(known, files.selectExpr(*delivery, "true AS is_new"), key)
+    current = last_per_key(known.union(new), ["s3_key"], ["landed_at", "file_id"]).where("is_new")
+    steps = current.selectExpr(*delivery, "'store' AS step").union(new.selectExpr(*delivery, "'enter' AS step"))
+    with materialized_briefly(steps, "deliveries") as steps:
+        if not steps.isEmpty():
+            recent = at_least(files, "landed_at", steps, "min(landed_at)")
+            write_folder(recent.join(steps.where("step = 'store'"), key, "left_semi"), warehouse.archive_folder)
+            entries = recent.selectExpr("* EXCEPT (payload)", "octet_length(payload) AS size_bytes")
+            manifest.append(entries.join(steps.where("step = 'enter'"), key, "left_semi"))
 
 
 def quarantine_files(warehouse: Warehouse, verdicts: DataFrame) -> None:

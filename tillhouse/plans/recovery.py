@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.feeds import INVENTORY, LISTINGS
+from tillhouse.feeds import CATALOG, FEEDS, INVENTORY, LISTINGS, SALES
 from tillhouse.functions.sql import named
 from tillhouse.plans.catalog import build_dim_product, build_identity_map, quarantine_items, stage_catalog
 from tillhouse.plans.inventory import build_inventory_fact
@@ -73,20 +73,21 @@ def replay_sales(warehouse: Warehouse, archive: Archive, run_at: datetime, plain
 
     The archive does not know report ids, so unlike a regular load this one goes by the week.
     """
-    parsed = archived_sales(open_archive(warehouse.spark, archive), plain_files)
+    parsed = archived_sales(open_archive(warehouse.spark, archive, SALES), plain_files)
     return _replay(warehouse, STG_SALES, parsed, run_at, key=SALES_WEEK_KEY, order=SALES_REPLAY_ORDER)
 
 
 def replay_inventory(warehouse: Warehouse, archive: Archive, run_at: datetime) -> Replay:
     """Stage each day and SKU that staging lacks from the archived stock reports; the first file stored wins."""
-    parsed = parse_inventory_files(archived_files(open_archive(warehouse.spark, archive), INVENTORY).where("is_valid"))
+    files = archived_files(open_archive(warehouse.spark, archive, INVENTORY), INVENTORY)
+    parsed = parse_inventory_files(files.where("is_valid"))
     return _replay(warehouse, STG_INVENTORY, parsed, run_at, order=STORED_ORDER)
 
 
 def replay_product_identity(warehouse: Warehouse, archive: Archive, run_at: datetime) -> DataFrame:
     """Rebuild catalog and listings staging and, from them, the dimension with its SKUs, which is returned."""
     warehouse.create(STG_LISTINGS, DIM_PRODUCT)
-    objects = open_archive(warehouse.spark, archive)
+    objects = open_archive(warehouse.spark, archive, CATALOG, LISTINGS)
 
     def replay_catalog() -> None:
         items = materialize(parse_catalog_items(as_catalog_responses(objects)), "catalog-items")
@@ -104,8 +105,8 @@ def replay_product_identity(warehouse: Warehouse, archive: Archive, run_at: date
 
 def rebuild_warehouse(warehouse: Warehouse, archive: Archive, run_at: datetime, plain_files: bool = False) -> DataFrame:
     """Replay all feeds, build the identity map and both facts, and summarize the result per selling marketplace."""
+    objects = open_archive(warehouse.spark, archive, *FEEDS)
     set_up(warehouse)
-    objects = open_archive(warehouse.spark, archive)
     replays = (partial(replay_sales, plain_files=plain_files), replay_inventory, replay_product_identity)
     side_by_side(warehouse.spark, *(partial(replay, warehouse, objects, run_at) for replay in replays))
     builds = (build_identity_map, build_sales_fact, build_inventory_fact)

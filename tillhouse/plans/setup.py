@@ -18,6 +18,7 @@ def set_up(warehouse: Warehouse, export: Inputs | None = None) -> Warehouse:
     absent = [spec for spec in EXPORTED_TABLES if export and not warehouse[spec].exists()]
     if absent:
         side_by_side(warehouse.spark, *(partial(warehouse[spec].create_from, export[spec]) for spec in absent))
+    warehouse.create_archive()
     return warehouse.create(*WAREHOUSE_TABLES)
 
 

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.feeds import CATALOG, FEEDS, INVENTORY, LISTINGS, SALES
+from tillhouse.feeds import CATALOG, FEEDS, INVENTORY, LISTINGS, SALES, Feed
 from tillhouse.functions import archive_keys, numbers, payloads
 from tillhouse.plans import recovery
 from tillhouse.plans.archiving import archive_files, as_files
@@ -26,7 +26,7 @@ from tillhouse.schemas import (
     STG_SALES,
 )
 from tillhouse.scratch import materialize
-from tillhouse.sources.archive import Archive, archived_sales, open_archive, under_prefix
+from tillhouse.sources.archive import Archive, archived_sales, open_archive
 from tillhouse.sources.inputs import Inputs
 
 
@@ -34,8 +34,8 @@ def _archive(spark: SparkSession, folder: str, archive_folder: str | None) -> Ar
     return archive_folder or Inputs(spark, folder)[ARCHIVE_OBJECTS]
 
 
-def _objects(spark: SparkSession, folder: str, archive_folder: str | None) -> DataFrame:
-    return open_archive(spark, _archive(spark, folder, archive_folder))
+def _objects(spark: SparkSession, folder: str, archive_folder: str | None, *feeds: Feed) -> DataFrame:
+    return open_archive(spark, _archive(spark, folder, archive_folder), *feeds)
 
 
 def _deliveries(inputs: Inputs) -> DataFrame:
@@ -124,7 +124,7 @@ FROM archive_objects WHERE starts_with(s3_key, '{SALES.prefix}')
 def synthetic_report_id(spark: SparkSession, folder: str, archive_folder: str | None = None) -> DataFrame:
     """The report id that a replay gives the rows of each stored sales file."""
     report_id = f"{archive_keys.synthetic_report_id('s3_key')} AS report_id"
-    return under_prefix(_objects(spark, folder, archive_folder), SALES).selectExpr("s3_key", report_id)
+    return _objects(spark, folder, archive_folder, SALES).selectExpr("s3_key", report_id)
 
 
 def _size_label(size: str) -> str:
@@ -156,7 +156,7 @@ FROM feeds LEFT JOIN archive_objects ON starts_with(s3_key, prefix) GROUP BY ROL
 
 def archive_audit(spark: SparkSession, folder: str, archive_folder: str | None = None) -> DataFrame:
     """Files and bytes per feed: the census to take before a recovery."""
-    return reports.archive_audit(_objects(spark, folder, archive_folder))
+    return reports.archive_audit(_objects(spark, folder, archive_folder, *FEEDS))
 
 
 LATEST_RAW_FILES_SQL = f"""
@@ -169,7 +169,7 @@ FROM archive_objects WHERE starts_with(s3_key, '{SALES.prefix}') QUALIFY recency
 
 def latest_raw_files(spark: SparkSession, folder: str, archive_folder: str | None = None) -> DataFrame:
     """The five most recently stored sales files."""
-    return reports.latest_raw_files(_objects(spark, folder, archive_folder))
+    return reports.latest_raw_files(_objects(spark, folder, archive_folder, SALES))
 
 
 VERIFY_ARCHIVE_CHECKSUMS_SQL = f"""
@@ -200,19 +200,19 @@ def replay_sales(
 
 def load_summary(spark: SparkSession, folder: str, archive_folder: str | None = None) -> DataFrame:
     """The file and row totals that a replay into an empty table gives, without writing that table."""
-    parsed = archived_sales(_objects(spark, folder, archive_folder)).materialized()
+    parsed = archived_sales(_objects(spark, folder, archive_folder, SALES)).materialized()
     return reports.load_summary(parsed.files, parsed.rows.select(*SALES_WEEK_KEY).distinct())
 
 
 def first_failures(spark: SparkSession, folder: str, archive_folder: str | None = None) -> DataFrame:
     """The first twenty files that a replay cannot load, and how many more there are."""
-    verdicts = archived_sales(_objects(spark, folder, archive_folder)).files
+    verdicts = archived_sales(_objects(spark, folder, archive_folder, SALES)).files
     return reports.first_failures(materialize(verdicts.select("s3_key", "reason").dropna(), "failures"))
 
 
 def reconcile_replay_with_staging(spark: SparkSession, folder: str, archive_folder: str | None = None) -> DataFrame:
     """Where replaying the archive would not reproduce sales staging."""
-    archived = archived_sales(_objects(spark, folder, archive_folder)).rows
+    archived = archived_sales(_objects(spark, folder, archive_folder, SALES)).rows
     return reconciliation.reconcile_replay_with_staging(archived, Inputs(spark, folder)[STG_SALES])
 
 

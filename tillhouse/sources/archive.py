@@ -6,6 +6,7 @@ from tillhouse.feeds import CATALOG, INVENTORY, LISTINGS, SALES, Feed
 from tillhouse.functions.archive_keys import with_key_parts
 from tillhouse.functions.numbers import hashed_id
 from tillhouse.functions.payloads import file_checksum, is_gzip
+from tillhouse.operators.merges import last_per_key
 from tillhouse.schemas import PRODUCT_KEY
 from tillhouse.sources.folders import read_folder
 from tillhouse.sources.parsed import ParsedFiles
@@ -22,11 +23,12 @@ STORED_ORDER = ("landed_at", "s3_key", "row_pos")
 _DELIVERY_ID = hashed_id("s3_key", "modified_at")
 
 
-def open_archive(spark: SparkSession, archive: Archive) -> DataFrame:
-    """`s3_key`, `modified_at`, `size_bytes` and `payload` of each stored file."""
+def open_archive(spark: SparkSession, archive: Archive, *feeds: Feed) -> DataFrame:
+    """`s3_key`, `modified_at`, `size_bytes` and `payload` of each stored file, or of those of some feeds."""
     if isinstance(archive, DataFrame):
-        return archive.selectExpr("s3_key", "modified_at", "bigint(octet_length(payload)) AS size_bytes", "payload")
-    return read_folder(spark, archive)
+        objects = under_prefix(archive, *feeds) if feeds else archive
+        return objects.selectExpr("s3_key", "modified_at", "bigint(octet_length(payload)) AS size_bytes", "payload")
+    return read_folder(spark, archive, [feed.prefix for feed in feeds] or [""])
 
 
 def under_prefix(objects: DataFrame, *feeds: Feed) -> DataFrame:
@@ -64,23 +66,48 @@ def archived_sales(objects: DataFrame, plain_files: bool = False) -> ParsedFiles
     return flatten_sales_reports(reports)
 
 
+def with_manifest_ids(files: DataFrame, manifest: DataFrame | None) -> DataFrame:
+    """Give the files the `report_id` and `document_id` that a manifest has for their `s3_key`; others keep theirs.
+
+    If the manifest has a `file_checksum`, an entry holds only for a file with those bytes. Of several entries the last
+    counts, by `landed_at` and `file_id` if it has them.
+    """
+    if manifest is None:
+        return files
+    ids = ("report_id", "document_id")
+    key, order = (
+        [name for name in names if name in manifest.columns]
+        for names in (("s3_key", "file_checksum"), ("landed_at", "file_id", *ids))
+    )
+    known = last_per_key(manifest, key, order).selectExpr(*key, "struct(report_id, document_id) AS known")
+    return files.join(known, key, "left").selectExpr(
+        "* EXCEPT (known, report_id, document_id)", *(f"coalesce(known.{name}, {name}) AS {name}" for name in ids)
+    )
+
+
+def recovered_manifest(landed: DataFrame, events: DataFrame) -> DataFrame:
+    """A manifest for an archive that has none: ids from the last landed file with a key and checksum, else the log."""
+    entry = ("s3_key", "file_checksum", "report_id", "document_id")
+    logged = events.select(*entry, "seq").dropna()
+    both = landed.select(*entry, "landed_at", "file_id").unionByName(logged, allowMissingColumns=True)
+    return last_per_key(both, ["s3_key", "file_checksum"], ["landed_at", "file_id", "seq"]).select(*entry)
+
+
 def as_report_files(objects: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
     """Files that lie in the archive's layout as a `report_files` table, so that the regular loads can take them.
 
-    Keys hold no document id and no sales report id. A `manifest` of `(s3_key, report_id, document_id)` supplies them;
-    where it does not, the checksum and the file name stand in.
+    Keys hold no document id and no sales report id. Where no `manifest` supplies them, the checksum and the file name
+    stand in.
     """
     files = with_key_parts(under_prefix(objects, SALES, INVENTORY, LISTINGS)).where("is_valid")
-    ids = {"report_id": "report_id", "document_id": file_checksum("payload")}
-    if manifest is not None:
-        files = files.join(manifest.selectExpr("s3_key", "struct(report_id, document_id) AS known"), "s3_key", "left")
-        ids = {name: f"coalesce(known.{name}, {stand_in})" for name, stand_in in ids.items()}
-    return files.selectExpr(
+    files = files.selectExpr("*", f"{file_checksum('payload')} AS file_checksum", "file_checksum AS document_id")
+    return with_manifest_ids(files, manifest).selectExpr(
         f"{_DELIVERY_ID} AS file_id",
         "feed",
         "marketplace",
         "start_date AS report_date",
-        *(f"{value} AS {name}" for name, value in ids.items()),
+        "report_id",
+        "document_id",
         "modified_at AS landed_at",
         "payload",
     )

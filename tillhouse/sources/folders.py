@@ -2,15 +2,19 @@
 
 Spark's `binaryFile` source lists every file in one process and hides empty ones, which an archive audit has to
 count; and no Spark sink writes files under names of the caller's choice.
+
+A key is its file's relative path. One that cannot be, because it is too long or would leave the folder, is stored as
+`<SHA-256>.escaped` with the key beside it in `<SHA-256>.escaped-key`, and is listed under its own name again.
 """
 
+import hashlib
 import itertools
 import math
 import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -21,13 +25,14 @@ from pyspark.sql.types import BinaryType
 
 from tillhouse.functions.payloads import binary_batches
 from tillhouse.scratch import materialize
+from tillhouse.sources.hadoop import HadoopFiles
 
-# Folder levels walked between shuffles: down to the archive's marketplaces, then to their days, then all the rest.
-_LEVELS_PER_STAGE = (3, 3, math.inf)
+# The depths reached between shuffles: the archive's marketplaces, then their days, then all the rest.
+_STAGE_DEPTHS = (3, 6, math.inf)
 _ENTRIES_PER_BATCH = 10_000
-# A key with an empty, '.' or '..' segment or a NUL cannot be a path below the folder.
-_UNSAFE_KEY = r"(?:^|/)\.{0,2}(?:/|\z)|\x00"
-_MAX_NAME_BYTES = 255
+# What file systems allow for a name, and what object stores allow for a path less room for the folder's own.
+_MAX_NAME_BYTES, _MAX_KEY_BYTES = 255, 768
+_ESCAPED = re.compile(r"[0-9a-f]{64}\.escaped(-key)?")
 
 
 def local_path(folder: str) -> str | None:
@@ -44,33 +49,53 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return files, path.rstrip("/")
 
 
-def _walk(files: fs.FileSystem, root: str, entry: dict, levels: float) -> Iterator[dict]:
-    """The entry itself or, if it is a folder (null size), what lies up to `levels` below it."""
-    if entry["size_bytes"] is not None or levels == 0:
-        yield entry
-        return
-    for info in files.get_file_info(fs.FileSelector(posixpath.join(root, entry["s3_key"]), allow_not_found=True)):
-        child = {
-            "s3_key": posixpath.join(entry["s3_key"], info.base_name),
-            "modified_micros": (info.mtime_ns or 0) // 1000,
-            "size_bytes": info.size if info.is_file else None,
-        }
-        yield from _walk(files, root, child, levels - 1)
+def _children(files: fs.FileSystem, folder: str) -> Iterator[tuple[str, int, int | None]]:
+    """Each entry's name, time in nanoseconds and size, which is None for a folder. A mounted folder is streamed."""
+    if files.type_name != "local":
+        for info in files.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+            yield info.base_name, info.mtime_ns or 0, info.size if info.is_file else None
+    elif os.path.isdir(folder):
+        with os.scandir(folder) as entries:
+            for entry in entries:
+                info = files.get_file_info(entry.path)
+                yield entry.name, info.mtime_ns or 0, info.size if info.is_file else None
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+def _walk(files: fs.FileSystem, root: str, entry: dict, depth: float) -> Iterator[dict]:
+    """The entry itself or, if it is a folder (null size, key ending in a slash), what lies in it down to `depth`."""
+    if entry["size_bytes"] is not None or entry["s3_key"].count("/") >= depth:
+        yield entry
+        return
+    for name, modified_nanos, size in _children(files, f"{root}/{entry['s3_key']}"):
+        key, escaped = entry["s3_key"] + name, _ESCAPED.fullmatch(name)
+        if size is None:
+            key += "/"
+        elif escaped and escaped[1]:
+            continue
+        elif escaped:
+            key = _read(files, f"{root}/{key}-key").decode()
+        yield from _walk(
+            files, root, {"s3_key": key, "modified_micros": modified_nanos // 1000, "size_bytes": size}, depth
+        )
+
+
+def read_folder(spark: SparkSession, folder: str, prefixes: Sequence[str] = ("",)) -> DataFrame:
     """One row per file at any depth: `s3_key` (its relative path), `modified_at`, `size_bytes` and `payload`.
 
-    The folder is listed once, now, so that all readers and repeated tasks see the same files. Bytes are fetched after
-    any filters on the other columns, and not at all if `payload` goes unused.
+    Only the subfolders in `prefixes`, each ending in a slash, are entered. They may be absent, but the folder may not.
+    It is listed once, now, so that all readers and repeated tasks see the same files. Bytes are fetched after any
+    filters on the other columns, and not at all if `payload` goes unused.
     """
-    folder = local_path(folder) or folder
+    hadoop = HadoopFiles(spark, folder)
+    folder = hadoop.qualified(folder)
+    if not hadoop.exists(folder):
+        raise FileNotFoundError(f"There is no folder {folder}.")
 
-    def descend(levels: float):
+    def descend(depth: float):
         def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             files, root = open_folder(folder)
             for batch in batches:
-                found = (below for entry in batch.to_pylist() for below in _walk(files, root, entry, levels))
+                found = (below for entry in batch.to_pylist() for below in _walk(files, root, entry, depth))
                 while entries := list(itertools.islice(found, _ENTRIES_PER_BATCH)):
                     yield pa.RecordBatch.from_pylist(entries, batch.schema)
 
@@ -80,13 +105,15 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     def fetch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         files, root = open_folder(folder)
         for keys in batches:
-            yield from binary_batches(_read(files, f"{root}/{key}") for key in keys.to_pylist())
+            yield from binary_batches(_read(files, f"{root}/{_stored_name(key)}") for key in keys.to_pylist())
 
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    listing = spark.sql("SELECT '' AS s3_key, 0L AS modified_micros, bigint(NULL) AS size_bytes")
-    for stage, levels in enumerate(_LEVELS_PER_STAGE):
+    listing = spark.sql(
+        "SELECT explode(?) AS s3_key, 0L AS modified_micros, bigint(NULL) AS size_bytes", [list(prefixes)]
+    )
+    for stage, depth in enumerate(_STAGE_DEPTHS):
         shared_out = listing.repartition(tasks, "s3_key") if stage else listing
-        listing = shared_out.mapInArrow(descend(levels), listing.schema)
+        listing = shared_out.mapInArrow(descend(depth), "s3_key string, modified_micros bigint, size_bytes bigint")
     described = listing.selectExpr("s3_key", "timestamp_micros(modified_micros) AS modified_at", "size_bytes")
     return materialize(described, "listing").repartition(tasks, "s3_key").withColumn("payload", fetch("s3_key"))
 
@@ -99,9 +126,12 @@ def _read(files: fs.FileSystem, path: str) -> bytes:
 def _write(files: fs.FileSystem, root: str, name: str, content: pa.Buffer) -> None:
     """Store a file so that readers see all of it or none. Object stores do that by themselves.
 
-    The draft lies at the top, so that one left by a lost executor is never taken for a file of any feed.
+    A file that has these bytes already is left as it is. The draft lies at the top, so that one left by a lost executor
+    is never taken for a file of any feed.
     """
     path = draft = f"{root}/{name}"
+    if files.get_file_info(path).size == content.size and _read(files, path) == content.to_pybytes():
+        return
     if files.type_name in ("local", "hdfs"):
         files.create_dir(posixpath.dirname(path))
         draft = f"{root}/.{uuid.uuid4().hex}.draft"
@@ -111,22 +141,32 @@ def _write(files: fs.FileSystem, root: str, name: str, content: pa.Buffer) -> No
         files.move(draft, path)
 
 
-def stored_path(key: str) -> str:
-    """Where `write_folder` puts a key: under that very name, unless it would escape the folder or is too long."""
-    too_long = f"exists(split({key}, '/'), name -> octet_length(name) > {_MAX_NAME_BYTES})"
-    return f"IF({key} RLIKE r'{_UNSAFE_KEY}' OR {too_long}, concat('unsafe_keys/', sha2({key}, 256)), {key})"
+def _is_plain(key: str) -> bool:
+    return len(key.encode()) <= _MAX_KEY_BYTES and not any(
+        name in ("", ".", "..") or "\0" in name or len(name.encode()) > _MAX_NAME_BYTES or _ESCAPED.fullmatch(name)
+        for name in key.split("/")
+    )
+
+
+def _stored_name(key: str) -> str:
+    """A key's path. An escaped key stays below its first two folders, where a listing of its feed finds it."""
+    if _is_plain(key):
+        return key
+    prefix = "/".join(key.split("/")[:-1][:2])
+    return posixpath.join(prefix if _is_plain(prefix) else "", f"{hashlib.sha256(key.encode()).hexdigest()}.escaped")
 
 
 def write_folder(objects: DataFrame, folder: str) -> None:
-    """Store each `payload` as the file `s3_key` below the folder. Repeating a task only rewrites the same bytes."""
-    folder = local_path(folder) or folder
+    """Store each `payload` as the file `s3_key` below the folder. Repeating a task changes nothing."""
+    folder = HadoopFiles(objects.sparkSession, folder).qualified(folder)
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = open_folder(folder)
         for batch in batches:
-            for path, payload in zip(batch["path"].to_pylist(), batch["payload"]):
-                _write(files, root, path, payload.as_buffer())
-            yield batch.select(["path"])
+            for key, payload in zip(batch["s3_key"].to_pylist(), batch["payload"]):
+                if (name := _stored_name(key)) != key:
+                    _write(files, root, f"{name}-key", pa.py_buffer(key.encode()))
+                _write(files, root, name, payload.as_buffer())
+            yield batch.select(["s3_key"])
 
-    placed = objects.selectExpr(f"{stored_path('s3_key')} AS path", "payload")
-    placed.mapInArrow(store, "path string").write.format("noop").mode("append").save()
+    objects.select("s3_key", "payload").mapInArrow(store, "s3_key string").write.format("noop").mode("append").save()
