@@ -84,6 +84,24 @@ def test_result_does_not_depend_on_order_batches_or_restarts(spark, job, inputs,
     assert bool(archived(at_once)) == (schemas.QUARANTINE in kept)
 
 
+@pytest.mark.parametrize(
+    ("job", "kept", "news"),
+    [
+        (loads.stream_catalog, (schemas.STG_CATALOG, schemas.DIM_PRODUCT), {"asin": "new", "payload": "{}"}),
+        (totals.stream_current_stock, (totals.CURRENT_STOCK,), {"sku": "new"}),
+    ],
+    ids=["catalog", "stock"],
+)
+def test_a_batch_of_one_row_writes_one_row(spark, job, kept, news, warehouse, odd, deliver):
+    source = JOBS[job][0]
+    rows = getattr(read_tables(odd), source.name)
+    job(warehouse, deliver(source, rows)).awaitTermination()
+    before = {file for spec in kept for file in warehouse[spec].read().inputFiles()}
+    job(warehouse, deliver(source, [rows[0] | news])).awaitTermination()
+    for spec in kept:
+        assert spark.read.parquet(*set(warehouse[spec].read().inputFiles()) - before).count() == 1
+
+
 def test_the_job_log_is_compacted_when_batches_pile_up(empty_warehouse, warehouse, odd, deliver):
     events = read_tables(odd).job_events
     *_, stream = (deliver(schemas.JOB_EVENTS, events[n::3]) for n in range(3))

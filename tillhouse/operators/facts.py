@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.numbers import hashed_id
 from tillhouse.functions.sql import listed, literal, named
-from tillhouse.operators.identity import PRODUCT_COLUMNS, products_by_asin, with_product
+from tillhouse.operators.identity import PRODUCT_COLUMNS, with_columns_of, with_product
 from tillhouse.operators.joins import look_up
-from tillhouse.operators.merges import first_per_key, rows_to_insert
-from tillhouse.schemas import SALES_WEEK_KEY, SKU_KEY, SNAPSHOT_KEY, SOLD_PRODUCT_KEY
+from tillhouse.operators.merges import first_per_key, last_per_key, rows_to_insert
+from tillhouse.schemas import SALES_METRICS, SALES_WEEK_KEY, SKU_KEY, SNAPSHOT_KEY, SOLD_PRODUCT_KEY
 
 # When a week was staged more than once, its first row in this order is the one that counts.
 STAGING_ORDER = ("loaded_at", "report_id", "id")
@@ -38,29 +38,36 @@ def unloaded_sales(staged_sales: DataFrame, fact: DataFrame) -> DataFrame:
     return look_up(staged, loaded, ["week_key"], "left_anti").drop("week_key")
 
 
-def new_sales_facts(staged_sales: DataFrame, fact: DataFrame, products: DataFrame, run_at: datetime) -> DataFrame:
-    """One fact row for each staged week and product that the fact lacks."""
+def new_sales_facts(staged_sales: DataFrame, fact: DataFrame, by_asin: DataFrame, run_at: datetime) -> DataFrame:
+    """One fact row for each staged week and product that the fact lacks. `by_asin` comes from `products_by_asin`."""
     missing = rows_to_insert(fact, staged_sales, SALES_WEEK_KEY, STAGING_ORDER)
-    return with_product(missing, products).selectExpr("* EXCEPT (loaded_at)", f"{literal(run_at)} AS loaded_at")
+    return with_columns_of(missing, by_asin).selectExpr("* EXCEPT (loaded_at)", f"{literal(run_at)} AS loaded_at")
 
 
-def repair_sales_facts(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Where a row lacks a SKU and its product now has one, take all product columns anew and mark it `repaired`.
-
-    Only rows that could be repaired enter the join.
-    """
-    repairable = "sku IS NULL AND child_asin IS NOT NULL"
-    known = (
-        products_by_asin(products)
-        .where("sku IS NOT NULL")
-        .selectExpr(*SOLD_PRODUCT_KEY, f"struct({listed(PRODUCT_COLUMNS)}) AS product")
-    )
-    repaired = look_up(fact.where(repairable), known, SOLD_PRODUCT_KEY).selectExpr(
+def repair_sales_facts(without_sku: DataFrame, by_asin: DataFrame) -> DataFrame:
+    """Where the product of such a fact row now has a SKU, take all product columns anew and mark the row `repaired`."""
+    known = by_asin.where("sku IS NOT NULL").selectExpr(*SOLD_PRODUCT_KEY, f"struct({listed(PRODUCT_COLUMNS)}) product")
+    return look_up(without_sku, known, SOLD_PRODUCT_KEY).selectExpr(
         f"* EXCEPT (product, {listed(PRODUCT_COLUMNS)})",
         *(f"IF(product IS NULL, {name}, product.{name}) AS {name}" for name in PRODUCT_COLUMNS),
         "product IS NOT NULL AS repaired",
     )
-    return repaired.unionByName(fact.where(f"NOT ({repairable})").selectExpr("*", "false AS repaired"))
+
+
+def sales_corrections(fact: DataFrame, staged_sales: DataFrame, products: DataFrame, run_at: datetime) -> DataFrame:
+    """A fact row from the last staged version of each product and week that the fact has wrong, with its `correction`.
+
+    That is 'doubled' if the fact has several rows for them, and 'restated' if its one row has other figures.
+    """
+    figures = f"struct({listed(SALES_METRICS)})"
+    held = fact.groupBy(*SALES_WEEK_KEY).agg(*named(held_rows="count(*)", held_figures=f"any_value({figures})"))
+    current = last_per_key(staged_sales.where("child_asin IS NOT NULL"), SALES_WEEK_KEY, STAGING_ORDER)
+    wrong = current.join(held.hint("merge"), list(SALES_WEEK_KEY)).where(f"held_rows > 1 OR held_figures != {figures}")
+    return with_product(wrong, products).selectExpr(
+        "* EXCEPT (loaded_at, held_rows, held_figures)",
+        f"{literal(run_at)} AS loaded_at",
+        "IF(held_rows > 1, 'doubled', 'restated') AS correction",
+    )
 
 
 def with_stocked_product(stock: DataFrame, products: DataFrame) -> DataFrame:

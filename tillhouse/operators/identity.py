@@ -20,8 +20,8 @@ class DuplicateProductIdError(ValueError):
     """Two products would share a `product_id`."""
 
 
-def assign_product_ids(products: DataFrame) -> DataFrame:
-    """Give each `is_new` product an id, and make sure that no id occurs twice.
+def assign_product_ids(products: DataFrame, others: DataFrame | None = None) -> DataFrame:
+    """Give each `is_new` product an id, and make sure that no id occurs twice, here or in the `others` too.
 
     An id is a hash of the natural key, so it needs no sequence, does not depend on order or partitioning, and comes
     out the same when the warehouse is rebuilt. New products whose hash is taken are hashed again with another seed.
@@ -33,7 +33,10 @@ def assign_product_ids(products: DataFrame) -> DataFrame:
 
     products = reassigned(products, "is_new", 0)
     for attempt in range(1, ID_ATTEMPTS + 1):
-        clashes = products.groupBy("product_id").agg(*named(owners="count(*)")).where("owners > 1")
+        ids = products.select("product_id")
+        if others is not None:
+            ids = ids.union(others.select("product_id").join(ids, "product_id", "left_semi"))
+        clashes = ids.groupBy("product_id").agg(*named(owners="count(*)")).where("owners > 1")
         clash = clashes.first()
         if clash is None:
             return products
@@ -54,7 +57,12 @@ def products_by_asin(products: DataFrame, columns: Sequence[str] = PRODUCT_COLUM
 
 def with_product(sales: DataFrame, products: DataFrame, columns: Sequence[str] = PRODUCT_COLUMNS) -> DataFrame:
     """Add columns of the row's product, or nulls. They replace any of that name, such as a report's own SKU."""
-    return look_up(sales.drop(*columns), products_by_asin(products, columns), SOLD_PRODUCT_KEY)
+    return with_columns_of(sales, products_by_asin(products, columns))
+
+
+def with_columns_of(sales: DataFrame, by_asin: DataFrame) -> DataFrame:
+    """Like `with_product`, for a job that has worked out `products_by_asin` once and uses it several times."""
+    return look_up(sales.drop(*by_asin.drop(*SOLD_PRODUCT_KEY).columns), by_asin, SOLD_PRODUCT_KEY)
 
 
 def latest_parents(staged_sales: DataFrame) -> DataFrame:

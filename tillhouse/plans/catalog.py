@@ -8,20 +8,21 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.archive_keys import catalog_key
 from tillhouse.functions.sql import literal, named
 from tillhouse.operators.identity import assign_product_ids, latest_parents, with_product
+from tillhouse.operators.joins import look_up
 from tillhouse.operators.marketplaces import Marketplaces, within
 from tillhouse.operators.merges import last_per_key, upsert
 from tillhouse.plans.archiving import archive_files, as_files, quarantine_files
 from tillhouse.plans.overlap import side_by_side
 from tillhouse.reports.products import fetch_states, identity_resolution_summary
 from tillhouse.schemas import ATTRIBUTES, DIM_PRODUCT, IDENTITY_MAP, PRODUCT_KEY, STG_CATALOG, STG_SALES
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, materialized_briefly
 from tillhouse.sources.catalog_items import parse_catalog_items
 from tillhouse.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class CatalogRefresh:
-    """What a refresh worked on, and the dimension (with `is_new`) and identity map that it wrote."""
+    """The active ASINs, their staged or rejected `items`, and the dimension (with `is_new`) and map as written."""
 
     active: DataFrame
     items: DataFrame
@@ -49,6 +50,7 @@ def stage_catalog(warehouse: Warehouse, items: DataFrame) -> DataFrame:
     """Keep each product's last readable document, nulls and all, and return the table.
 
     Stored rows compete by the time they were fetched, so the order in which documents are loaded does not matter.
+    Only the documents that win are written.
     """
     staging = warehouse[STG_CATALOG].create()
     incoming = items.where("readable").selectExpr(
@@ -59,19 +61,31 @@ def stage_catalog(warehouse: Warehouse, items: DataFrame) -> DataFrame:
         "fetched_at AS updated_at",
         "response_id",
     )
-    both = staging.read().unionByName(incoming)
-    return staging.replace(last_per_key(both, PRODUCT_KEY, ["updated_at", "response_id"]))
+    stored = staging.read().select(*PRODUCT_KEY, "updated_at", "response_id")
+    both = incoming.unionByName(stored, allowMissingColumns=True)
+    winners = last_per_key(both, PRODUCT_KEY, ["updated_at", "response_id", "raw_response IS NULL"])
+    staging.upsert(winners.where("raw_response IS NOT NULL"))
+    return staging.read()
 
 
-def build_dim_product(warehouse: Warehouse, run_at: datetime | None) -> DataFrame:
+def build_dim_product(warehouse: Warehouse, run_at: datetime) -> DataFrame:
     """Overwrite the dimension's attributes from catalog staging, and return it with `is_new` on added products.
 
-    Ids and SKUs stay. `updated_at` becomes `run_at` or, if that is None, the time the document was fetched.
+    Ids and SKUs stay, and `updated_at` becomes `run_at` for every staged product.
     """
     dimension = warehouse[DIM_PRODUCT]
-    updated_at = f"{literal(run_at)} AS updated_at" if run_at else "updated_at"
-    staged = warehouse[STG_CATALOG].read().selectExpr(*PRODUCT_KEY, *ATTRIBUTES, updated_at)
-    return dimension.replace(assign_product_ids(upsert(dimension.read(), staged, PRODUCT_KEY)), flags=["is_new"])
+    staged = warehouse[STG_CATALOG].read().selectExpr(*PRODUCT_KEY, *ATTRIBUTES, f"{literal(run_at)} AS updated_at")
+    with materialized_briefly(upsert(dimension.read(), staged, PRODUCT_KEY), "products") as merged:
+        return dimension.replace(assign_product_ids(merged), flags=["is_new"])
+
+
+def update_products(warehouse: Warehouse, mentioned: DataFrame) -> None:
+    """Like `build_dim_product`, but write only the mentioned products, with `updated_at` when they were fetched."""
+    dimension, key = warehouse[DIM_PRODUCT], list(PRODUCT_KEY)
+    staged = warehouse[STG_CATALOG].read().select(*key, *ATTRIBUTES, "updated_at").join(mentioned, key, "left_semi")
+    stored, others = (dimension.read().join(mentioned, key, how) for how in ("left_semi", "left_anti"))
+    with materialized_briefly(upsert(stored, staged, key), "products") as merged:
+        dimension.upsert(assign_product_ids(merged, others))
 
 
 def build_identity_map(warehouse: Warehouse, run_at: datetime, sold: DataFrame | None = None) -> DataFrame:
@@ -90,22 +104,25 @@ def refresh_catalog(
 ) -> CatalogRefresh:
     """Archive and stage the documents of the marketplaces' sold ASINs, then update dimension and identity map.
 
-    A bad document is set aside and stops nothing.
+    A bad document is set aside and stops nothing. Only documents that are newer than their product's staged one are
+    parsed, since no other could take its place.
     """
     warehouse.require(STG_SALES, DIM_PRODUCT, IDENTITY_MAP)
     sold = materialize(latest_parents(warehouse[STG_SALES].read()), "sold-products")
-    active = within(sold, marketplaces)
-    wanted = active.withColumnRenamed("child_asin", "asin")
-    items = materialize(parse_catalog_items(responses).join(wanted, list(PRODUCT_KEY), "left_semi"), "catalog-items")
+    active, staging = within(sold, marketplaces), warehouse[STG_CATALOG].create()
+    staged = staging.read().selectExpr(*PRODUCT_KEY, "struct(updated_at AS fetched_at, response_id) AS staged")
+    wanted = active.selectExpr("marketplace", "child_asin AS asin").join(staged, list(PRODUCT_KEY), "left")
+    documents = look_up(responses, materialize(wanted, "wanted-products"), PRODUCT_KEY, "inner")
+    newer = documents.where("staged IS NULL OR struct(fetched_at, response_id) > staged").drop("staged")
+    newer, _ = side_by_side(
+        warehouse.spark, lambda: materialize(newer, "documents"), lambda: archive_files(warehouse, as_files(documents))
+    )
+    items = materialize(parse_catalog_items(newer), "catalog-items")
 
     def build() -> tuple[DataFrame, DataFrame]:
         stage_catalog(warehouse, items)
         return build_dim_product(warehouse, run_at), build_identity_map(warehouse, run_at, sold)
 
-    tables, *_ = side_by_side(
-        warehouse.spark,
-        build,
-        lambda: archive_files(warehouse, as_files(items)),
-        lambda: quarantine_items(warehouse, items),
-    )
-    return CatalogRefresh(active, items, *tables)
+    tables, _ = side_by_side(warehouse.spark, build, lambda: quarantine_items(warehouse, items))
+    verdicts = items.select(*PRODUCT_KEY, "readable").union(staged.selectExpr(*PRODUCT_KEY, "true"))
+    return CatalogRefresh(active, verdicts, *tables)

@@ -10,7 +10,7 @@ from tillhouse.feeds import INVENTORY
 from tillhouse.functions.sql import as_utc, literal
 from tillhouse.operators.facts import inventory_facts
 from tillhouse.operators.marketplaces import Marketplaces, marketplace_outcomes, within
-from tillhouse.operators.merges import upsert
+from tillhouse.operators.merges import last_per_key, upsert
 from tillhouse.plans.loading import Staged, audited_load, insert_absent
 from tillhouse.plans.overlap import side_by_side
 from tillhouse.reports.inventory import inventory_summary
@@ -55,14 +55,19 @@ def build_inventory_fact(
     days: Collection[date] | None = None,
     marketplaces: Marketplaces | None = None,
 ) -> None:
-    """Upsert staged snapshots, by default all of them, into the fact. Other days' files are not touched."""
+    """Upsert the staged snapshots of some days into the fact. Other days' files are not touched.
+
+    By default these are all staged days, and any on which the fact repeats a key; of such rows the last loaded stays.
+    """
     staged, fact = warehouse[STG_INVENTORY].read(days), warehouse[FCT_INVENTORY]
     if marketplaces is not None:
         staged = within(staged, marketplaces)
     if days is None:
-        days = fact.dates_of(staged)
+        repeated = fact.read().groupBy(*SNAPSHOT_KEY).count().where("count > 1")
+        days = fact.dates_of(staged.select("snapshot_date").union(repeated.select("snapshot_date")))
+    stored = last_per_key(fact.read(days), SNAPSHOT_KEY, ["loaded_at", "id"])
     rows = inventory_facts(staged, warehouse[DIM_PRODUCT].read(), run_at)
-    fact.replace(upsert(fact.read(days), rows, SNAPSHOT_KEY, keep=["id"]), days, one_date=len(days) == 1)
+    fact.replace(upsert(stored, rows, SNAPSHOT_KEY, keep=["id"]), days, one_date=len(days) == 1)
 
 
 def ingest_inventory(

@@ -10,12 +10,13 @@ from tillhouse.feeds import LISTINGS
 from tillhouse.functions.numbers import hashed_id
 from tillhouse.functions.sql import literal, named
 from tillhouse.operators.identity import with_listed_skus, with_product_skus
+from tillhouse.operators.joins import at_least
 from tillhouse.operators.marketplaces import Marketplaces, marketplace_outcomes, within
-from tillhouse.operators.merges import last_per_key, upsert
+from tillhouse.operators.merges import last_per_key, rows_to_insert, upsert
 from tillhouse.plans.archiving import archive_files, quarantine_files
 from tillhouse.plans.overlap import side_by_side
 from tillhouse.reports.products import sku_coverage
-from tillhouse.schemas import ARRIVAL, DIM_PRODUCT, IDENTITY_MAP, SKU_KEY, STG_LISTINGS
+from tillhouse.schemas import ARRIVAL, DIM_PRODUCT, IDENTITY_MAP, READ_LISTINGS, SKU_KEY, STG_LISTINGS
 from tillhouse.scratch import materialize
 from tillhouse.sources.inputs import landed_reports
 from tillhouse.sources.listings_reports import parse_listings_files
@@ -44,6 +45,14 @@ class ListingsRefresh:
         return coverage.join(map_changes, "marketplace", "left").fillna(0, "map_updated")
 
 
+def _one_row_per_sku(listings: DataFrame) -> DataFrame:
+    """Where a table that was taken over repeats a SKU: its last row, with its earliest `loaded_at`."""
+    first_loads = listings.groupBy(*SKU_KEY).agg(*named(loaded_at="min(loaded_at)"))
+    return last_per_key(
+        listings.drop("loaded_at"), SKU_KEY, ["updated_at", "id"]
+    ).join(first_loads, list(SKU_KEY), "left")
+
+
 def stage_listings(
     warehouse: Warehouse, files: DataFrame, run_at: datetime, order: Iterable[str] = tuple(ARRIVAL)
 ) -> DataFrame:
@@ -53,10 +62,10 @@ def stage_listings(
     latest = last_per_key(parsed.rows, SKU_KEY, order).selectExpr(
         "*", f"{hashed_id(*SKU_KEY)} AS id", f"{literal(run_at)} AS loaded_at", f"{literal(run_at)} AS updated_at"
     )
-    verdicts = parsed.files
+    verdicts, stored = parsed.files, _one_row_per_sku(staging.read())
     side_by_side(
         warehouse.spark,
-        lambda: staging.replace(upsert(staging.read(), latest, SKU_KEY, keep=["id", "loaded_at"])),
+        lambda: staging.replace(upsert(stored, latest, SKU_KEY, keep=["id", "loaded_at"])),
         lambda: quarantine_files(warehouse, verdicts),
     )
     return verdicts
@@ -79,11 +88,19 @@ def backfill_identity_sku(warehouse: Warehouse, run_at: datetime) -> DataFrame:
 def refresh_listings(
     warehouse: Warehouse, report_files: DataFrame, marketplaces: Marketplaces, run_at: datetime
 ) -> ListingsRefresh:
-    """Archive and stage the marketplaces' listings reports and, if any was readable, update SKUs everywhere."""
+    """Archive and stage the marketplaces' listings reports and, if any was readable, update SKUs everywhere.
+
+    Reports that an earlier run has read keep their verdict and are not opened, unless an unread one landed before them.
+    """
     warehouse.require(STG_LISTINGS, DIM_PRODUCT, IDENTITY_MAP)
-    files = materialize(within(landed_reports(report_files, LISTINGS), marketplaces), "landed")
-    archive_files(warehouse, files)
-    verdicts = stage_listings(warehouse, files, run_at)
+    read, key = warehouse[READ_LISTINGS].create(), list(READ_LISTINGS.key)
+    landed = within(landed_reports(report_files, LISTINGS), marketplaces)
+    unread = landed.select(*key).join(read.read(), key, "left_anti")
+    files = materialize(at_least(landed, "landed_at", unread, "min(landed_at)"), "landed")
+    if not files.isEmpty():
+        archive_files(warehouse, files)
+        read.append(rows_to_insert(read.read(), stage_listings(warehouse, files, run_at), key))
+    verdicts = read.read().join(landed, key, "left_semi")
     if verdicts.where("reason IS NULL").isEmpty():
         tables = [warehouse[spec].read().selectExpr("*", "false AS changed") for spec in (DIM_PRODUCT, IDENTITY_MAP)]
     else:

@@ -1,5 +1,6 @@
-"""Loading landed sales reports into staging: the weekly load and the historical backfill."""
+"""Loading landed sales reports into staging: the weekly load, the historical backfill, and folders of raw files."""
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -10,7 +11,7 @@ from tillhouse.functions.dates import last_full_week
 from tillhouse.functions.numbers import money, sum_or_zero
 from tillhouse.functions.sql import as_utc, literal, named
 from tillhouse.operators.job_log import with_job_status
-from tillhouse.operators.joins import at_least
+from tillhouse.operators.joins import look_up
 from tillhouse.operators.marketplaces import (
     Marketplaces,
     marketplace_outcomes,
@@ -23,10 +24,12 @@ from tillhouse.plans.archiving import archive_files
 from tillhouse.plans.job_log import log_downloaded
 from tillhouse.plans.loading import Staged, audited_load, insert_absent
 from tillhouse.plans.overlap import side_by_side
-from tillhouse.schemas import JOB_LOG, STG_SALES
+from tillhouse.schemas import ARRIVAL, JOB_LOG, STAGED_REPORTS, STG_SALES
 from tillhouse.scratch import materialize
+from tillhouse.sources.archive import SALES_REPLAY_ORDER, Archive, archived_files, open_archive, with_manifest_ids
 from tillhouse.sources.inputs import landed_reports
-from tillhouse.sources.sales_reports import parse_sales_files
+from tillhouse.sources.parsed import ParsedFiles
+from tillhouse.sources.sales_reports import flatten_sales_reports, parse_sales_files, read_sales_reports
 from tillhouse.sources.warehouse import Warehouse
 
 HISTORY_START = date(2025, 1, 1)
@@ -63,30 +66,61 @@ class SalesLoad:
         return marketplace_outcomes(self.requested, self.files.where("outcome != 'failed'"))
 
 
-def weeks_of_reports(landed: DataFrame, staging: DataFrame) -> list[date]:
+def index_reports(warehouse: Warehouse) -> DataFrame:
+    """Bring `staged_reports`, a row per report and week, up to date with sales staging, and return it.
+
+    It remembers which batches it has seen and reads only the weeks of others. So it is right whichever job wrote them,
+    and also after a load that was stopped.
+    """
+    staging, index = warehouse[STG_SALES], warehouse[STAGED_REPORTS].create()
+    staged = staging.version()
+    weeks = staged.dates_beyond(index.version().built_from or [])
+    if weeks != []:
+        index.replace(staging.read(weeks).select(*STAGED_REPORTS.columns).distinct(), [], built_from=staged.batches)
+    return index.read()
+
+
+def weeks_of_reports(warehouse: Warehouse, landed: DataFrame) -> list[date]:
     """The weeks that some landed files or rows are for, and those under which their reports are staged already.
 
-    The staging key has no date. This pass, which shuffles a row per report, lets a merge skip all other weeks. Since
-    report ids tend to grow, Parquet statistics spare it most of the history.
+    The staging key has no date. This lookup lets a merge leave all other weeks' files unopened.
     """
     report = ["report_id", "marketplace"]
     incoming = landed.selectExpr(*report, "report_date AS start_date").distinct()
-    candidates = at_least(staging, "report_id", landed, "min(report_id)").select(*report, "start_date").distinct()
-    weeks = incoming.union(candidates.join(incoming, report, "left_semi")).select("start_date").distinct()
-    return [week for (week,) in weeks.collect()]
+    return warehouse[STG_SALES].dates_of(incoming.union(index_reports(warehouse).join(incoming, report, "left_semi")))
 
 
-def stage_sales(warehouse: Warehouse, files: DataFrame, run_at: datetime) -> Staged:
-    """Insert the files' rows whose report key is new, and quarantine the files that cannot be loaded whole.
+def stage_sales(
+    warehouse: Warehouse,
+    files: DataFrame,
+    run_at: datetime,
+    parse: Callable[[DataFrame], ParsedFiles] = parse_sales_files,
+    order: Iterable[str] = tuple(ARRIVAL),
+) -> Staged:
+    """Insert the first row, by `order`, of each new report key, and quarantine the files that cannot be loaded whole.
 
     Staged rows never change. The same week under another report id is a restatement and is staged as well.
     """
     parsed, weeks = side_by_side(
-        warehouse.spark,
-        lambda: parse_sales_files(files).materialized(),
-        lambda: weeks_of_reports(files, warehouse[STG_SALES].read()),
+        warehouse.spark, lambda: parse(files).materialized(), lambda: weeks_of_reports(warehouse, files)
+    )
+    staged = insert_absent(warehouse, STG_SALES, parsed, run_at, weeks, order=order)
+    index_reports(warehouse)
+    return staged
+
+
+def ingest_sales_files(warehouse: Warehouse, folder: Archive, manifest: DataFrame | None, run_at: datetime) -> Staged:
+    """Stage the raw sales files of all weeks in a folder with the archive's layout, under the ids of a manifest.
+
+    With its real report id, a week that was sent again is staged as a restatement. A file that the manifest does not
+    know gets an id from its name. Only the sales prefix is listed, and keys that do not fit the layout are passed over.
+    """
+    warehouse.require(STG_SALES)
+    files = archived_files(open_archive(warehouse.spark, folder, SALES), SALES).where("is_valid")
+    files = materialize(with_manifest_ids(files, manifest), "landed")
+    return stage_sales(
+        warehouse, files, run_at, lambda f: flatten_sales_reports(read_sales_reports(f)), SALES_REPLAY_ORDER
     )
-    return insert_absent(warehouse, STG_SALES, parsed, run_at, weeks)
 
 
 def _load(warehouse: Warehouse, files: DataFrame, run_at: datetime) -> Staged:
@@ -103,7 +137,7 @@ def ingest_sales(
     warehouse.require(STG_SALES)
     week = last_full_week(literal(as_utc(run_at).date()))
     files = landed_reports(report_files, SALES).where(f"report_date = {week}")
-    log = at_least(warehouse[JOB_LOG].create().read(), "report_id", files, "min(report_id)")
+    log = look_up(warehouse[JOB_LOG].create().read(), files.select("report_id").distinct(), ["report_id"], "left_semi")
     landed = materialize(with_job_status(within(files, marketplaces), log, SALES), "landed")
     pending = landed.where("NOT done")
     if dry_run:

@@ -1,13 +1,15 @@
-"""The weekly transform from sales staging to the sales fact."""
+"""The weekly transform from sales staging to the sales fact, and its correction."""
 
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.sql import named
-from tillhouse.operators.facts import new_sales_facts, repair_sales_facts
-from tillhouse.schemas import DIM_PRODUCT, FCT_SALES, STG_SALES
+from tillhouse.functions.sql import literal, named
+from tillhouse.operators.facts import new_sales_facts, repair_sales_facts, sales_corrections
+from tillhouse.operators.identity import products_by_asin
+from tillhouse.schemas import DIM_PRODUCT, FCT_SALES, REPLACED_SALES, SALES_WEEK_KEY, STG_SALES
+from tillhouse.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 UPDATE_COUNTS = {"rows_inserted": "count_if(inserted)", "rows_repaired": "count_if(repaired)"}
@@ -33,19 +35,50 @@ def untouched(fact: DataFrame) -> DataFrame:
 def build_sales_fact(warehouse: Warehouse, run_at: datetime, insert: bool = True) -> FactUpdate:
     """Fill in rows whose product got its SKU late and, unless `insert` is off, add the staged rows that are missing.
 
-    Figures in the fact are never restated, and repairs and new rows take effect together. Only weeks that need repair
-    are rewritten. The fact remembers how far it has taken staging in, so after the first run only the weeks staged
-    since are compared, not the whole history.
+    Figures in the fact are not restated, and repairs and new rows take effect together. Rows that wait for a SKU lie in
+    folders of their own, and a repair neither reads nor rewrites any others. The fact remembers how far it has taken
+    staging in, so after the first run only the weeks staged since are compared, not the whole history.
     """
     warehouse.require(STG_SALES, DIM_PRODUCT, FCT_SALES)
-    staging, fact, products = warehouse[STG_SALES], warehouse[FCT_SALES], warehouse[DIM_PRODUCT].read()
+    staging, fact = warehouse[STG_SALES], warehouse[FCT_SALES]
     before, taken_in = fact.read(), fact.version().built_from
-    to_repair = fact.dates_of(repair_sales_facts(before, products).where("repaired"))
-    rows = repair_sales_facts(before.where(fact.on_dates(to_repair)), products).selectExpr("*", "false AS inserted")
+    by_asin = materialize(products_by_asin(warehouse[DIM_PRODUCT].read()), "products")
+    waiting = materialize(repair_sales_facts(fact.read(only_open=True), by_asin), "repairs")
+    to_repair = fact.dates_of(waiting.where("repaired"))
+    rows = waiting.where(fact.on_dates(to_repair)).selectExpr("*", "false AS inserted")
     if insert:
         staged = staging.version()
         weeks, taken_in = staged.dates_beyond(taken_in), staged.batches
-        new = new_sales_facts(staging.read(weeks), fact.read(weeks), products, run_at)
+        new = new_sales_facts(staging.read(weeks), fact.read(weeks), by_asin, run_at)
         rows = rows.unionByName(new.selectExpr(*FCT_SALES.columns, "true AS inserted", "false AS repaired"))
-    written = fact.replace(rows, to_repair, flags=["inserted", "repaired"], built_from=taken_in)
-    return FactUpdate(written.union(untouched(before.where(f"NOT {fact.on_dates(to_repair)}"))))
+    written = fact.replace(rows, to_repair, only_open=True, flags=["inserted", "repaired"], built_from=taken_in)
+    return FactUpdate(written.union(untouched(before.where(f"NOT {fact.on_dates(to_repair, only_open=True)}"))))
+
+
+def restate_sales_fact(warehouse: Warehouse, run_at: datetime) -> DataFrame:
+    """Take over restated figures and undo doubled weeks. Returns the fact, with `correction` on the rows now written.
+
+    The rows that go are first added to `replaced_sales`, unless a run that was stopped has added them already.
+    """
+    warehouse.require(STG_SALES, DIM_PRODUCT, FCT_SALES)
+    fact, record, key = warehouse[FCT_SALES], warehouse[REPLACED_SALES].create(), list(SALES_WEEK_KEY)
+    before, columns = fact.read(), [*FCT_SALES.columns, "correction"]
+    corrections = sales_corrections(before, warehouse[STG_SALES].read(), warehouse[DIM_PRODUCT].read(), run_at)
+    corrections = materialize(corrections.select(*columns), "corrections")
+    weeks = fact.dates_of(corrections)
+
+    replaced = fact.read(weeks).join(corrections.select(*key, "correction"), key).select(*columns)
+    unrecorded = replaced.exceptAll(record.read().where(fact.on_dates(weeks)).select(*columns))
+    record.append(unrecorded.selectExpr("*", f"{literal(run_at)} AS corrected_at"))
+
+    rows = fact.read(weeks).join(corrections, key, "left_anti").unionByName(corrections, allowMissingColumns=True)
+    written = fact.replace(
+        rows.selectExpr("*", "correction = 'doubled' AS doubled"),
+        weeks,
+        flags=["doubled"],
+        built_from=fact.version().built_from,
+    )
+    written = written.selectExpr(
+        *FCT_SALES.columns, "decode(doubled, true, 'doubled', false, 'restated') AS correction"
+    )
+    return written.unionByName(before.where(f"NOT {fact.on_dates(weeks)}"), allowMissingColumns=True)

@@ -11,11 +11,13 @@ from tillhouse.functions.numbers import money
 from tillhouse.functions.sql import as_utc, literal, named
 from tillhouse.operators import facts, identity, marketplaces
 from tillhouse.operators.job_log import FILE_JOB_KEY, with_job_status
+from tillhouse.operators.merges import last_per_key
 from tillhouse.plans import sales, sales_fact, weekly
 from tillhouse.plans.job_log import read_log
 from tillhouse.plans.loading import insert_absent
 from tillhouse.queries.common import FIRST_STAGED, RUN_AT, RUN_DAY, RUN_TIME, trial_warehouse, utc
 from tillhouse.schemas import (
+    ARCHIVE_OBJECTS,
     CATALOG_RESPONSES,
     DIM_PRODUCT,
     EXPORTED_TABLES,
@@ -29,6 +31,7 @@ from tillhouse.schemas import (
     SALES_WEEK_KEY,
     STG_SALES,
 )
+from tillhouse.sources.archive import recovered_manifest
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.sales_reports import parse_sales_files
 
@@ -67,6 +70,22 @@ def ingest_sales_dry_run(spark: SparkSession, folder: str, run_at: datetime = RU
     )
 
 
+def ingest_sales_manifest(
+    spark: SparkSession, folder: str, archive_folder: str | None = None, run_at: datetime = RUN_AT
+) -> DataFrame:
+    """Stage the raw sales files under their real report ids, and return the rows that were new.
+
+    The files are those below `archive_folder`, or else `archive_objects` with the landed reports stored over it. Their
+    ids are recovered from the landed reports and the status messages.
+    """
+    warehouse, inputs = trial_warehouse(spark, folder, STG_SALES)
+    landed = inputs.reports(SALES)
+    stored = last_per_key(landed, ["s3_key"], ["landed_at", "file_id"]).select("s3_key", "landed_at", "payload")
+    files = archive_folder or inputs[ARCHIVE_OBJECTS].join(stored, "s3_key", "left_anti").union(stored)
+    staged = sales.ingest_sales_files(warehouse, files, recovered_manifest(landed, inputs[JOB_EVENTS]), run_at)
+    return staged.inserted.selectExpr(*STAGED_COLUMNS)
+
+
 def rerun_sales_marketplace(
     spark: SparkSession, folder: str, marketplace: str = "CA", run_at: datetime = RUN_AT
 ) -> DataFrame:
@@ -285,3 +304,28 @@ def build_sales_fact(spark: SparkSession, folder: str, run_at: datetime = RUN_AT
     """Bring the sales fact up to date with staging and the dimension, and return all of it."""
     warehouse, _ = trial_warehouse(spark, folder, STG_SALES, DIM_PRODUCT, FCT_SALES)
     return sales_fact.build_sales_fact(warehouse, run_at).fact.drop("inserted", "repaired")
+
+
+RESTATE_SALES_FACT_SQL = f"""
+WITH latest AS (
+    FROM stg_sales QUALIFY row_number() OVER (
+        PARTITION BY marketplace, start_date, child_asin ORDER BY loaded_at DESC, report_id DESC, id DESC) = 1
+), corrections AS (
+    SELECT s.*, if(count(*) > 1, 'doubled', 'restated') AS correction
+    FROM latest s JOIN fct_sales f USING (marketplace, start_date, child_asin) GROUP BY ALL
+    HAVING count(*) > 1 OR bool_or({" OR ".join(f"s.{name} IS DISTINCT FROM f.{name}" for name in SALES_METRICS)})
+)
+SELECT {", ".join(SALES_ROW)}, product_id, title, brand, {utc("loaded_at")} AS loaded_at, NULL AS correction
+FROM fct_sales ANTI JOIN corrections USING (marketplace, start_date, child_asin)
+UNION ALL
+SELECT c.marketplace, start_date, end_date, child_asin, c.parent_asin, p.sku, {", ".join(SALES_METRICS)},
+       product_id, title, brand, {RUN_TIME}, correction
+FROM corrections c LEFT JOIN dim_product p ON p.marketplace = c.marketplace AND p.asin = child_asin
+QUALIFY row_number() OVER (PARTITION BY c.id ORDER BY product_id) = 1
+"""
+
+
+def restate_sales_fact(spark: SparkSession, folder: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """Take restated figures into the sales fact, undo doubled weeks, and return it with the corrections marked."""
+    warehouse, _ = trial_warehouse(spark, folder, STG_SALES, DIM_PRODUCT, FCT_SALES)
+    return sales_fact.restate_sales_fact(warehouse, run_at)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.sql import listed
-from tillhouse.operators.merges import first_per_key, rows_to_insert, upsert
+from tillhouse.operators.merges import first_per_key, rows_to_insert
 from tillhouse.sources.warehouse import Table
 
 
@@ -30,10 +30,8 @@ def start(
 
 
 def keep_aggregate(aggregate: DataFrame, table: Table, interval: str | None) -> StreamingQuery:
-    """Mirror a streaming aggregate in the table. Each batch brings whole new values for the groups that changed."""
-    return start(
-        aggregate, table, lambda groups: table.replace(upsert(table.read(), groups, table.spec.key)), interval, "update"
-    )
+    """Mirror a streaming aggregate in the table. Each batch writes just the groups that changed."""
+    return start(aggregate, table, table.upsert, interval, "update")
 
 
 def keep_first(table: Table, rows: DataFrame, order: Iterable[str], dates: Collection[date]) -> None:

@@ -12,12 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.feeds import INVENTORY, SALES
 from tillhouse.plans.archiving import archive_files, as_files, quarantine_files
-from tillhouse.plans.catalog import build_dim_product, quarantine_items, stage_catalog
+from tillhouse.plans.catalog import quarantine_items, stage_catalog, update_products
 from tillhouse.plans.inventory import build_inventory_fact
 from tillhouse.plans.loading import with_lineage
 from tillhouse.plans.overlap import side_by_side
-from tillhouse.plans.sales import weeks_of_reports
-from tillhouse.schemas import ARRIVAL, DIM_PRODUCT, FCT_INVENTORY, STG_INVENTORY, STG_SALES
+from tillhouse.plans.sales import index_reports, weeks_of_reports
+from tillhouse.schemas import ARRIVAL, DIM_PRODUCT, FCT_INVENTORY, PRODUCT_KEY, STG_INVENTORY, STG_SALES
 from tillhouse.scratch import materialized_briefly
 from tillhouse.sources.catalog_items import parse_catalog_items
 from tillhouse.sources.inputs import landed_reports
@@ -47,7 +47,8 @@ def stream_sales(
     staging = warehouse[STG_SALES].create()
 
     def merge(rows: DataFrame, _now: datetime) -> None:
-        keep_first(staging, rows, ARRIVAL, weeks_of_reports(rows, staging.read()))
+        keep_first(staging, rows, ARRIVAL, weeks_of_reports(warehouse, rows))
+        index_reports(warehouse)
 
     def load(files: DataFrame) -> None:
         if archive:
@@ -84,7 +85,7 @@ def stream_catalog(
 
     def merge(items: DataFrame) -> None:
         stage_catalog(warehouse, items)
-        build_dim_product(warehouse, run_at=None)
+        update_products(warehouse, items.where("readable").select(*PRODUCT_KEY))
 
     def load(batch: DataFrame) -> None:
         if archive:

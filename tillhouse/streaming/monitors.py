@@ -11,6 +11,7 @@ from tillhouse.operators.joins import at_least
 from tillhouse.plans.job_log import merge_events
 from tillhouse.reports.jobs import ENDINGS, REQUEST_KEY, first_since_request, per_request, request_times
 from tillhouse.schemas import JOB_LOG, TableSpec, typed
+from tillhouse.scratch import materialized_briefly
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import keep_aggregate, start
 
@@ -28,12 +29,13 @@ FAILURE_RATES = TableSpec(
 REQUEST_EVENTS = TableSpec(
     "request_events", {**typed("string", *REQUEST_KEY, "request_status"), "event_ts": "timestamp"}
 )
-# Requests without a timely answer; those that still have time are not `overdue` yet.
-OPEN_REQUESTS = TableSpec(
-    "open_requests",
-    {**typed("string", *REQUEST_KEY), **typed("timestamp", "requested_ts", "answered_ts"), "overdue": "boolean"},
-    REQUEST_KEY,
+REQUESTS = TableSpec(
+    "requests", {**typed("string", *REQUEST_KEY), **typed("timestamp", "requested_ts", "answered_ts")}, REQUEST_KEY
 )
+# Requests without a timely answer; those that still have time are not `overdue` yet.
+OPEN_REQUESTS = TableSpec("open_requests", {**REQUESTS.columns, "overdue": "boolean"}, REQUEST_KEY)
+# One row, with the time of the newest message.
+CLOCK = TableSpec("message_clock", {"event_ts": "timestamp"})
 
 
 def stream_job_log(
@@ -82,23 +84,30 @@ def stream_overdue_requests(
 ) -> StreamingQuery:
     """Keep track of requests that got no answer within the polling limit; read them with `overdue_requests`.
 
-    The newest message is the clock. A batch judges anew the requests that it mentions, from all their messages, so
-    an alert is withdrawn when a timely answer turns up late.
+    The newest message is the clock. A batch judges anew the requests that it mentions, so an alert is withdrawn when a
+    timely answer turns up late. That takes their two stored times, and only messages as new as the batch's oldest.
     """
-    history, alerts = warehouse[REQUEST_EVENTS].create(), warehouse[OPEN_REQUESTS].create()
+    history, requests, alerts, clock = (warehouse[t].create() for t in (REQUEST_EVENTS, REQUESTS, OPEN_REQUESTS, CLOCK))
     key, deadline = list(REQUEST_KEY), f"unix_micros(requested_ts) + {limit_minutes * 60_000_000}"
+    as_messages = "stack(2, 'requested', requested_ts, 'answered', answered_ts) AS (request_status, event_ts)"
 
     def load(batch: DataFrame) -> None:
-        arrived, everything = history.append(batch), history.read()
-        mentioned, seen = arrived.select(*key).distinct(), at_least(everything, "report_id", arrived, "min(report_id)")
-        answer = first_since_request("request_status != 'requested'")
-        judged = per_request(seen, request_times(seen).join(mentioned, key, "left_semi"), answered_ts=answer)
-        unchanged = alerts.read().drop("overdue").join(mentioned, key, "left_anti")
-        alerts.replace(
-            unchanged.unionByName(judged.where(f"answered_ts IS NULL OR unix_micros(answered_ts) > {deadline}"))
-            .withColumn("clock", everything.selectExpr("max(event_ts)").scalar())
-            .selectExpr("*", f"unix_micros(clock) > {deadline} AS overdue")
+        arrived = history.append(batch)
+        now = clock.replace(clock.read().union(arrived.select("event_ts")).selectExpr("max(event_ts) AS event_ts"))
+        mentioned = arrived.select(*key).distinct()
+        recent = at_least(history.read(), "event_ts", arrived, "min(event_ts)")
+        seen = recent.unionByName(requests.read().selectExpr(*key, as_messages)).join(mentioned, key, "left_semi")
+        judged = per_request(
+            seen, request_times(seen), answered_ts=first_since_request("request_status != 'requested'")
         )
+        with materialized_briefly(judged, "requests") as judged:
+            requests.upsert(judged)
+            unchanged = alerts.read().drop("overdue").join(judged, key, "left_anti")
+            alerts.replace(
+                unchanged.unionByName(judged.where(f"answered_ts IS NULL OR unix_micros(answered_ts) > {deadline}"))
+                .withColumn("clock", now.scalar())
+                .selectExpr("*", f"unix_micros(clock) > {deadline} AS overdue")
+            )
 
     return start(events.selectExpr(*REQUEST_EVENTS.columns), alerts, load, interval)
 
