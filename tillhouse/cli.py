@@ -9,7 +9,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse import schemas
+from tillhouse import feeds, schemas
+from tillhouse.operators.constraints import ALL_RULES
 from tillhouse.plans import (
     catalog,
     inventory,
@@ -42,11 +43,13 @@ STREAMS = {
     "failure-rates": (monitors.stream_failure_rates, schemas.JOB_EVENTS),
     "overdue-requests": (monitors.stream_overdue_requests, schemas.JOB_EVENTS),
 }
+PUBLISHED = {spec.name: spec for spec in publishing.DASHBOARD_TABLES}
 
 OPTIONS = {
     "--warehouse": {"required": True, "help": "the warehouse's folder"},
     "--inputs": {"required": True, "help": "the folder with the input tables"},
     "--raw-files": {"action": "store_true", "help": "--inputs holds raw files in the archive's layout, not tables"},
+    "--manifest": {"help": "a Parquet table with the s3_key, report_id and document_id of raw files"},
     "--archive": {"help": "the raw archive's folder (default: 'archive' in the warehouse)"},
     "--marketplace": {"action": "append", "help": "may be repeated (default: all in the marketplaces table)"},
     "--run-at": {"type": datetime.fromisoformat, "help": "an ISO time, UTC unless it has an offset (default: now)"},
@@ -57,6 +60,8 @@ OPTIONS = {
     "--listings": {"action": "store_true", "help": "also refresh the listings"},
     "--plain-files": {"action": "store_true", "help": "also replay reports that were archived uncompressed"},
     "--database": {"required": True, "help": "postgresql://... or sqlite:<path>"},
+    "--table": {"action": "append", "choices": PUBLISHED, "help": "may be repeated (default: all four)"},
+    "--connections": {"type": int, "help": "how many tasks write to the database at once"},
     "--interval": {"help": "keep running with a batch this often, such as '5 minutes' (default: catch up and stop)"},
     "--output": {"help": "a new folder to write the whole result to as Parquet"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "an argument of the query"},
@@ -94,15 +99,23 @@ class Run:
     def run_at(self) -> datetime:
         return self.options.run_at or datetime.now(timezone.utc)
 
-    def landed(self, *tables: schemas.TableSpec) -> list[DataFrame]:
+    @property
+    def manifest(self) -> DataFrame | None:
+        return self.spark.read.parquet(self.options.manifest) if self.options.manifest else None
+
+    def report_files(self, *wanted: feeds.Feed) -> DataFrame:
+        if not self.options.raw_files:
+            return self.inputs[schemas.REPORT_FILES]
+        return as_report_files(open_archive(self.spark, self.options.inputs, *wanted), self.manifest)
+
+    def catalog_responses(self) -> DataFrame:
         if not self.options.raw_files:
-            return [self.inputs[spec] for spec in tables]
-        objects = open_archive(self.spark, self.options.inputs)
-        return [(as_report_files if spec == schemas.REPORT_FILES else as_catalog_responses)(objects) for spec in tables]
+            return self.inputs[schemas.CATALOG_RESPONSES]
+        return as_catalog_responses(open_archive(self.spark, self.options.inputs, feeds.CATALOG))
 
-    def load(self, job: Callable, *tables: schemas.TableSpec, **switches):
+    def load(self, job: Callable, *landed: DataFrame, **switches):
         """Call one of the load jobs, which all take the same kind of arguments."""
-        return job(self.warehouse, *self.landed(*tables), self.marketplaces, self.run_at, **switches)
+        return job(self.warehouse, *landed, self.marketplaces, self.run_at, **switches)
 
     def replay(self, job: Callable):
         return job(self.warehouse, self.warehouse.archive_folder, self.run_at, self.options.plain_files)
@@ -120,7 +133,7 @@ class Run:
 
 # A command returns False to signal failure.
 COMMANDS: dict[Callable[[Run], bool | None], tuple[str, ...]] = {}
-LOAD = ("--warehouse", "--inputs", "--raw-files", "--archive", "--marketplace", "--run-at")
+LOAD = ("--warehouse", "--inputs", "--raw-files", "--manifest", "--archive", "--marketplace", "--run-at")
 REPLAY = ("--warehouse", "--archive", "--run-at", "--plain-files")
 
 
@@ -146,8 +159,8 @@ def set_up(run: Run) -> None:
 @command(*LOAD, "--listings")
 def weekly_refresh(run: Run) -> bool:
     """Load sales, inventory and catalog, then build the sales fact."""
-    tables = (schemas.REPORT_FILES, schemas.CATALOG_RESPONSES)
-    result = run.load(weekly.weekly_refresh, *tables, listings=run.options.listings)
+    reports = run.report_files(feeds.SALES, feeds.INVENTORY, feeds.LISTINGS)
+    result = run.load(weekly.weekly_refresh, reports, run.catalog_responses(), listings=run.options.listings)
     run.show(result.steps, result.summary)
     return not result.failed()
 
@@ -155,7 +168,7 @@ def weekly_refresh(run: Run) -> bool:
 @command(*LOAD, "--dry-run")
 def ingest_sales(run: Run) -> bool:
     """Load the last full week of sales."""
-    result = run.load(sales.ingest_sales, schemas.REPORT_FILES, dry_run=run.options.dry_run)
+    result = run.load(sales.ingest_sales, run.report_files(feeds.SALES), dry_run=run.options.dry_run)
     run.show(result.files, result.marketplaces)
     return _any_succeeded(result.marketplaces)
 
@@ -163,14 +176,22 @@ def ingest_sales(run: Run) -> bool:
 @command(*LOAD, "--since")
 def backfill_sales(run: Run) -> None:
     """Load every week of sales that is not staged yet."""
-    weeks = run.load(sales.backfill_sales, schemas.REPORT_FILES, first_day=run.options.since)
+    weeks = run.load(sales.backfill_sales, run.report_files(feeds.SALES), first_day=run.options.since)
     run.show(weeks.groupBy("outcome").count(), weeks.where("outcome = 'failed'"))
 
 
+@command("--warehouse", "--inputs", "--manifest", "--run-at")
+def ingest_sales_files(run: Run) -> bool:
+    """Stage the raw sales files of all weeks below --inputs; fails if none of them can be loaded."""
+    files = sales.ingest_sales_files(run.warehouse, run.options.inputs, run.manifest, run.run_at).file_counts()
+    run.show(files.select("s3_key", "report_id", "reason", "rows_parsed", "rows_inserted"))
+    return not files.where("reason IS NULL").isEmpty()
+
+
 @command(*LOAD, "--day")
 def ingest_inventory(run: Run) -> bool:
     """Load a day's stock reports and build its inventory fact."""
-    result = run.load(inventory.ingest_inventory, schemas.REPORT_FILES, snapshot_date=run.options.day)
+    result = run.load(inventory.ingest_inventory, run.report_files(feeds.INVENTORY), snapshot_date=run.options.day)
     run.show(result.marketplaces, result.stock_totals)
     return _any_succeeded(result.marketplaces)
 
@@ -178,14 +199,14 @@ def ingest_inventory(run: Run) -> bool:
 @command(*LOAD)
 def refresh_catalog(run: Run) -> None:
     """Update the product dimension and identity map from catalog documents."""
-    result = run.load(catalog.refresh_catalog, schemas.CATALOG_RESPONSES)
+    result = run.load(catalog.refresh_catalog, run.catalog_responses())
     run.show(result.fetches, result.resolution)
 
 
 @command(*LOAD)
 def refresh_listings(run: Run) -> bool:
     """Load the listings and update the products' SKUs."""
-    result = run.load(listings.refresh_listings, schemas.REPORT_FILES)
+    result = run.load(listings.refresh_listings, run.report_files(feeds.LISTINGS))
     run.show(result.marketplaces, result.coverage)
     return _any_succeeded(result.marketplaces)
 
@@ -196,6 +217,13 @@ def build_sales_fact(run: Run) -> None:
     run.show(sales_fact.build_sales_fact(run.warehouse, run.run_at).counts)
 
 
+@command("--warehouse", "--run-at")
+def restate_sales_fact(run: Run) -> None:
+    """Take restated figures into the sales fact and undo doubled weeks, keeping the replaced rows."""
+    fact = sales_fact.restate_sales_fact(run.warehouse, run.run_at)
+    run.show(fact.where("correction IS NOT NULL").groupBy("marketplace", "correction").count())
+
+
 @command(*REPLAY)
 def replay_sales(run: Run) -> bool:
     """Rebuild sales staging from the archive; fails if there are no files or any cannot be loaded."""
@@ -215,7 +243,7 @@ def rebuild_warehouse(run: Run) -> bool:
 @command("--warehouse", "--archive")
 def audit_archive(run: Run) -> bool:
     """Count the archive's files and show the newest; fails if it is empty."""
-    objects = open_archive(run.spark, run.warehouse.archive_folder)
+    objects = open_archive(run.spark, run.warehouse.archive_folder, *feeds.FEEDS)
     census = archive.archive_audit(objects)
     run.show(census, archive.latest_raw_files(objects))
     return not census.where("has_files").isEmpty()
@@ -231,15 +259,24 @@ def diagnose(run: Run) -> None:
 @command("--warehouse")
 def check_constraints(run: Run) -> bool:
     """Check the warehouse's rules; fails if any row breaks one."""
-    broken = quality.check_constraints(run.warehouse).where("rows_violating > 0")
+    broken = quality.check_constraints(run.warehouse, ALL_RULES).where("rows_violating > 0")
     run.show(broken)
     return broken.isEmpty()
 
 
-@command("--warehouse", "--database")
+@command("--warehouse")
+def audit_keys(run: Run) -> bool:
+    """Look for repeats and nulls in the tables' natural keys; fails if a key without a null is repeated."""
+    counts = quality.audit_natural_keys(run.warehouse)
+    run.show(counts.where("null_key_rows + repeated_rows > 0"))
+    return counts.where("repeated_rows > 0").isEmpty()
+
+
+@command("--warehouse", "--database", "--table", "--connections")
 def publish(run: Run) -> None:
-    """Upsert the dashboard tables into a relational database."""
-    publishing.publish(run.warehouse, database_at(run.options.database))
+    """Send what changed in the dimension, the identity map and both facts to a relational database."""
+    tables = [PUBLISHED[name] for name in run.options.table or PUBLISHED]
+    publishing.publish(run.warehouse, database_at(run.options.database, run.options.connections), tables)
 
 
 @command("stream", "--warehouse", "--inputs", "--interval")
@@ -301,5 +338,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_args(arguments)
     try:
         return int(options.function(Run(options)) is False)
-    except MissingTableError as error:
+    except (MissingTableError, FileNotFoundError) as error:
         raise SystemExit(str(error)) from None

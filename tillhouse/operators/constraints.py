@@ -6,8 +6,8 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.sql import listed, literal
-from tillhouse.schemas import SALES_REPORT_KEY, SALES_WEEK_KEY, SKU_KEY, SNAPSHOT_KEY
+from tillhouse.functions.sql import listed, literal, named
+from tillhouse.schemas import JOB_KEY, PRODUCT_KEY, SALES_REPORT_KEY, SALES_WEEK_KEY, SKU_KEY, SNAPSHOT_KEY
 from tillhouse.scratch import materialize
 
 
@@ -40,6 +40,26 @@ WAREHOUSE_RULES = (
     Check("inventory_range", "stg_inventory", "fulfillable_quantity >= 0"),
     Unique("product_sku_key", "dim_product", SKU_KEY),
 )
+_REQUIRED_COLUMNS = {
+    "stg_sales": ("report_id", "marketplace", "start_date", "end_date", "loaded_at"),
+    "stg_inventory": (*SNAPSHOT_KEY, "loaded_at"),
+    "stg_listings": (*SKU_KEY, "loaded_at", "updated_at"),
+    "dim_product": ("product_id", *PRODUCT_KEY),
+    "fct_inventory": (*SNAPSHOT_KEY, "loaded_at"),
+    "job_log": ("source_system", "report_type", "marketplace", "request_status", "created_at", "updated_at"),
+}
+# The rules above are those that deliveries tend to break. The rest only a faulty export or writer could.
+ALL_RULES = (
+    *WAREHOUSE_RULES,
+    Unique("listing_key", "stg_listings", SKU_KEY),
+    Unique("product_key", "dim_product", PRODUCT_KEY),
+    Unique("inventory_fact_key", "fct_inventory", SNAPSHOT_KEY),
+    Unique("job_key", "job_log", JOB_KEY),
+    *(
+        Check(f"{table}_required", table, " AND ".join(f"{column} IS NOT NULL" for column in columns))
+        for table, columns in _REQUIRED_COLUMNS.items()
+    ),
+)
 
 
 def _repeated_keys(tables: Mapping[str, DataFrame], rules: Sequence[Unique]) -> DataFrame:
@@ -83,6 +103,46 @@ def violation_counts(tables: Mapping[str, DataFrame], rules: Sequence[Rule], fou
     )
 
 
+def key_findings(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]) -> DataFrame:
+    """`table_name`, `marketplace`, `finding` and the `record` as JSON, for each row whose key is shared or has a null.
+
+    The finding is 'repeated' or 'null_key', or 'hidden_repeat' for both: a repeat that no uniqueness rule would see.
+    """
+    # Inside an array, nulls equal each other.
+    keyed = {
+        name: rows.selectExpr(
+            f"{literal(name)} AS table_name",
+            f"array({listed(f'string({column})' for column in keys[name])}) AS key",
+            "struct(*) AS record",
+        )
+        for name, rows in tables.items()
+    }
+    every_key = reduce(DataFrame.union, (rows.select("table_name", "key") for rows in keyed.values()))
+    shared = materialize(every_key.groupBy("table_name", "key").count().where("count > 1"), "repeated-keys")
+    has_null = "exists(key, part -> part IS NULL)"
+    finding = f"IF({has_null}, nvl2(count, 'hidden_repeat', 'null_key'), nvl2(count, 'repeated', NULL)) AS finding"
+    found = (
+        rows.join(shared.where(f"table_name = {literal(name)}").drop("table_name"), "key", "left")
+        .selectExpr("table_name", "record.marketplace", finding, "to_json(record) AS record")
+        .where("finding IS NOT NULL")
+        for name, rows in keyed.items()
+    )
+    return reduce(DataFrame.union, found)
+
+
+def key_finding_counts(tables: Mapping[str, DataFrame], found: DataFrame) -> DataFrame:
+    """Rows checked and rows with each finding, per table and marketplace. A hidden repeat is a null key too."""
+    checked = (rows.selectExpr(f"{literal(name)}", "marketplace", "'checked'") for name, rows in tables.items())
+    counts = named(
+        rows_checked="count_if(finding = 'checked')",
+        null_key_rows="count_if(finding IN ('null_key', 'hidden_repeat'))",
+        repeated_rows="count_if(finding = 'repeated')",
+        hidden_repeat_rows="count_if(finding = 'hidden_repeat')",
+    )
+    entries = reduce(DataFrame.union, checked, found.select("table_name", "marketplace", "finding"))
+    return entries.groupBy("table_name", "marketplace").agg(*counts)
+
+
 def orphan_product_ids(tables: Mapping[str, DataFrame], products: DataFrame) -> DataFrame:
     """The product ids in each table that the dimension lacks, with their row counts. Null is unresolved, no orphan."""
     used = (

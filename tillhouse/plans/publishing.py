@@ -1,31 +1,77 @@
 """Publishing warehouse tables to the relational database that dashboards read."""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.numbers import money
 from tillhouse.functions.sql import named
-from tillhouse.schemas import DIM_PRODUCT, FCT_INVENTORY, TableSpec
-from tillhouse.sources.database import Database
+from tillhouse.schemas import DIM_PRODUCT, FCT_INVENTORY, FCT_SALES, IDENTITY_MAP, TableSpec
+from tillhouse.sources.database import Database, as_sent
 from tillhouse.sources.warehouse import Warehouse
 
-DASHBOARD_TABLES = (DIM_PRODUCT, FCT_INVENTORY)
+# These are upserted by their natural keys, and nothing of them is deleted.
+KEYED_TABLES = (DIM_PRODUCT, FCT_INVENTORY)
+# These may repeat a key or have a null in it, so the database gets an exact copy.
+MIRRORED_TABLES = (FCT_SALES, IDENTITY_MAP)
+DASHBOARD_TABLES = (*KEYED_TABLES, *MIRRORED_TABLES)
+
+
+def _fingerprints(rows: DataFrame, spec: TableSpec) -> dict[str, str]:
+    """A digest of each date's rows that does not depend on their order. A table without dates has one, under ''."""
+    digest = "concat(count(*), ':', sum(CAST(xxhash64(to_json(struct(*))) AS decimal(20,0))))"
+    return dict(
+        as_sent(rows, spec).groupBy(*named(day=spec.partition_date or "''")).agg(*named(digest=digest)).collect()
+    )
 
 
 def publish(warehouse: Warehouse, database: Database, specs: Sequence[TableSpec] = DASHBOARD_TABLES) -> None:
-    """Upsert whole tables by their natural keys, creating them if absent. Nothing is deleted; a retry is harmless."""
+    """Send the dates of each table that differ from what the database was last sent, creating tables that are absent.
+
+    A date is marked as unknown before its rows go out and as done afterwards, so a stopped run is simply repeated.
+    """
     warehouse.require(*specs)
     for spec in specs:
-        database.create_table(spec)
-        database.upsert(warehouse[spec].read(), spec)
+        database.create_table(spec, unique=spec not in MIRRORED_TABLES)
+        table = warehouse[spec]
+        rows, sent = table.read(), database.fingerprints(spec)
+        current = _fingerprints(rows, spec)
+        changed = sorted({day for day, _ in sent.items() ^ current.items()})
+        if not changed:
+            continue
+        database.note_fingerprints(spec, sent | dict.fromkeys(changed))
+        dates = list(map(date.fromisoformat, changed)) if spec.partition_date else None
+        if spec in MIRRORED_TABLES:
+            database.replace(rows.where(table.on_dates(dates)), spec, dates)
+        else:
+            database.upsert(rows.where(table.on_dates(dates)), spec)
+        database.note_fingerprints(spec, current)
 
 
 def published_counts(spark: SparkSession, database: Database) -> DataFrame:
-    """Rows, distinct product ids and distinct SKUs per dashboard table and marketplace, read from the database."""
+    """Rows, distinct product ids and distinct SKUs per keyed table and marketplace, read from the database."""
     tables = (
         database.read(spark, spec).selectExpr(f"'{spec.name}' AS table_name", "marketplace", "product_id", "sku")
-        for spec in DASHBOARD_TABLES
+        for spec in KEYED_TABLES
     )
     counts = named(row_count="count(*)", product_ids="count(DISTINCT product_id)", skus="count(DISTINCT sku)")
     return reduce(DataFrame.union, tables).groupBy("table_name", "marketplace").agg(*counts)
+
+
+def published_sales(spark: SparkSession, database: Database) -> DataFrame:
+    """Counts and totals of the sales fact per marketplace and week, and of the identity map, read from the database."""
+    fact, identities = (
+        database.read(spark, spec).selectExpr("*", f"'{spec.name}' table_name") for spec in MIRRORED_TABLES
+    )
+    totals = named(
+        row_count="count(*)",
+        with_asin="count(child_asin)",
+        with_product="count(product_id)",
+        with_sku="count(sku)",
+        units="sum(units_ordered)",
+        revenue=money("sum(ordered_product_sales_amount)"),
+    )
+    both = fact.unionByName(identities, allowMissingColumns=True)
+    return both.groupBy("table_name", "marketplace", "start_date").agg(*totals)

@@ -1,17 +1,35 @@
 """Checking the warehouse against its rules."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.constraints import WAREHOUSE_RULES, Rule, violation_counts, violations
-from tillhouse.schemas import CONSTRAINT_VIOLATIONS, WAREHOUSE_TABLES
+from tillhouse.operators import constraints
+from tillhouse.plans.job_log import read_log
+from tillhouse.schemas import CONSTRAINT_VIOLATIONS, EXPORTED_TABLES, JOB_LOG, KEY_FINDINGS, WAREHOUSE_TABLES
 from tillhouse.sources.warehouse import Warehouse
 
+AUDITED_TABLES = (*EXPORTED_TABLES, JOB_LOG)
 
-def check_constraints(warehouse: Warehouse, rules: Sequence[Rule] = WAREHOUSE_RULES) -> DataFrame:
+
+def _tables(warehouse: Warehouse, names: Collection[str]) -> dict[str, DataFrame]:
+    specs = [spec for spec in WAREHOUSE_TABLES if spec.name in names]
+    warehouse.require(*specs)
+    return {spec.name: read_log(warehouse) if spec == JOB_LOG else warehouse[spec].read() for spec in specs}
+
+
+def check_constraints(
+    warehouse: Warehouse, rules: Sequence[constraints.Rule] = constraints.WAREHOUSE_RULES
+) -> DataFrame:
     """Store the rows that now break a rule in `constraint_violations`, and count them per rule and marketplace."""
-    checked = {rule.table for rule in rules}
-    tables = {spec.name: warehouse[spec].read() for spec in WAREHOUSE_TABLES if spec.name in checked}
-    found = warehouse[CONSTRAINT_VIOLATIONS].create().replace(violations(tables, rules))
-    return violation_counts(tables, rules, found)
+    tables = _tables(warehouse, {rule.table for rule in rules})
+    found = warehouse[CONSTRAINT_VIOLATIONS].create().replace(constraints.violations(tables, rules))
+    return constraints.violation_counts(tables, rules, found)
+
+
+def audit_natural_keys(warehouse: Warehouse) -> DataFrame:
+    """Store the rows whose natural key is repeated or has a null in `key_findings`, and count them per table."""
+    keys = {spec.name: spec.key for spec in AUDITED_TABLES}
+    tables = _tables(warehouse, keys)
+    found = warehouse[KEY_FINDINGS].create().replace(constraints.key_findings(tables, keys))
+    return constraints.key_finding_counts(tables, found)

@@ -23,6 +23,7 @@ from tillhouse.schemas import (
     STG_INVENTORY,
     STG_SALES,
     STOCK_FACT_ROW,
+    SUPPLY_TERMS,
 )
 from tillhouse.sources.inputs import Inputs
 
@@ -43,7 +44,7 @@ def stage_inventory(spark: SparkSession, folder: str, run_at: datetime = RUN_AT)
 
 _RESOLVED_STOCK = """resolved AS (
     SELECT s.*, p.product_id FROM stg_inventory s LEFT JOIN dim_product p USING (marketplace, sku)
-    QUALIFY row_number() OVER (PARTITION BY s.id ORDER BY p.asin IS DISTINCT FROM s.asin, p.asin) = 1
+    QUALIFY row_number() OVER (PARTITION BY s.id ORDER BY p.asin IS DISTINCT FROM s.asin, p.asin, p.product_id) = 1
 )"""
 
 ENRICH_INVENTORY_SQL = f"WITH {_RESOLVED_STOCK} SELECT snapshot_date, marketplace, sku, asin, product_id FROM resolved"
@@ -59,11 +60,14 @@ def enrich_inventory(spark: SparkSession, folder: str) -> DataFrame:
 _FACT_COLUMNS = f"""snapshot_date, marketplace, sku, product_id, asin, fnsku, {", ".join(QUANTITIES)},
     {INBOUND} AS total_inbound_quantity, {AVAILABLE} AS available_quantity"""
 
+_DAYS_FIRST = "QUALIFY row_number() OVER (PARTITION BY snapshot_date, marketplace, sku ORDER BY {}) = 1"
+
 BUILD_INVENTORY_FACT_SQL = f"""
 WITH {_RESOLVED_STOCK}
-SELECT {_FACT_COLUMNS}, {RUN_TIME} AS loaded_at FROM resolved
+SELECT {_FACT_COLUMNS}, {RUN_TIME} AS loaded_at FROM resolved r {_DAYS_FIRST.format("r.loaded_at, id")}
 UNION ALL
 SELECT {_FACT_COLUMNS}, {utc("loaded_at")} FROM fct_inventory ANTI JOIN resolved USING (snapshot_date, marketplace, sku)
+{_DAYS_FIRST.format("loaded_at DESC, id DESC")}
 """
 
 
@@ -104,6 +108,24 @@ def inventory_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.inventory_summary(Inputs(spark, folder)[STG_INVENTORY])
 
 
+INVENTORY_VALUATION_SQL = f"""
+SELECT snapshot_date, s.marketplace, supplier_name, count(*) AS skus, count(*) - count(unit_cost) AS uncosted_skus,
+       coalesce(sum(unit_cost * {AVAILABLE}), 0)::DECIMAL(30,2) AS available_value,
+       coalesce(sum(unit_cost * {INBOUND}), 0)::DECIMAL(30,2) AS inbound_value,
+       coalesce(sum(unit_cost * unsellable_quantity::BIGINT), 0)::DECIMAL(30,2) AS unsellable_value
+FROM (FROM stg_inventory {_DAYS_FIRST.format("loaded_at, id")}) s
+ASOF LEFT JOIN (FROM supply_terms QUALIFY id = max(id) OVER (PARTITION BY marketplace, sku, valid_from)) t
+    ON t.marketplace = s.marketplace AND t.sku = s.sku AND valid_from <= snapshot_date
+GROUP BY ALL
+"""
+
+
+def inventory_valuation(spark: SparkSession, folder: str) -> DataFrame:
+    """The money tied up in stock each day, by marketplace and supplier, at the unit costs then in force."""
+    inputs = Inputs(spark, folder)
+    return reports.inventory_valuation(inputs[STG_INVENTORY], inputs[SUPPLY_TERMS])
+
+
 MISSING_SNAPSHOT_DAYS_SQL = f"""
 WITH missing AS (
     SELECT marketplace, unnest(generate_series(min(snapshot_date), {RUN_DAY}, INTERVAL 1 DAY))::DATE AS day

@@ -1,10 +1,15 @@
 """Setting up, checking and publishing the warehouse."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import constraints
-from tillhouse.plans import publishing, quality, setup
-from tillhouse.queries.common import trial_warehouse
+from tillhouse.plans import catalog, publishing, quality, sales_fact, setup
+from tillhouse.queries.common import RUN_AT, trial_warehouse
+from tillhouse.queries.jobs import UPSERT_JOB_LOG_SQL
+from tillhouse.queries.products import BUILD_IDENTITY_MAP_SQL
+from tillhouse.queries.sales_loads import BUILD_SALES_FACT_SQL
 from tillhouse.schemas import (
     DIM_PRODUCT,
     EXPORTED_TABLES,
@@ -14,7 +19,7 @@ from tillhouse.schemas import (
     STG_INVENTORY,
     STG_SALES,
 )
-from tillhouse.sources.database import database_at
+from tillhouse.sources.database import Database, database_at
 from tillhouse.sources.folders import local_path
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.warehouse import Warehouse
@@ -44,30 +49,50 @@ def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
 PUBLISH_TO_DATABASE_SQL = " UNION ALL ".join(
     f"""SELECT '{spec.name}' AS table_name, marketplace, count(*) AS row_count,
                count(DISTINCT product_id) AS product_ids, count(DISTINCT sku) AS skus FROM {spec.name} GROUP BY ALL"""
-    for spec in publishing.DASHBOARD_TABLES
+    for spec in publishing.KEYED_TABLES
 )
 
 
-def _sqlite_beside(warehouse: Warehouse) -> str:
-    root = local_path(warehouse.root)
-    if not root:
+def _database(warehouse: Warehouse, url: str | None) -> Database:
+    """The database at `url`, else that in the session's setting, else a new SQLite file in the scratch folder."""
+    url, root = url or warehouse.spark.conf.get(DATABASE_SETTING, None), local_path(warehouse.root)
+    if not (url or root):
         raise ValueError(f"Name the database to publish to, as `url` or in {DATABASE_SETTING}.")
-    return f"sqlite:{root}/dashboards.sqlite"
+    return database_at(url or f"sqlite:{root}/dashboards.sqlite")
 
 
 def publish_to_database(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
-    """Publish the dashboard tables, do it again to no effect, and return their counts as the database has them.
-
-    The database is `url`, else that in the session's `spark.tillhouse.database.url`, else a new SQLite file in the
-    shared scratch folder.
-    """
-    warehouse, _ = trial_warehouse(spark, folder, *publishing.DASHBOARD_TABLES)
-    database = database_at(url or spark.conf.get(DATABASE_SETTING, None) or _sqlite_beside(warehouse))
-    publishing.publish(warehouse, database)
-    publishing.publish(warehouse, database)
+    """Publish the dimension and the inventory fact, do it again to no effect, and return their counts as published."""
+    warehouse, _ = trial_warehouse(spark, folder, *publishing.KEYED_TABLES)
+    database = _database(warehouse, url)
+    publishing.publish(warehouse, database, publishing.KEYED_TABLES)
+    publishing.publish(warehouse, database, publishing.KEYED_TABLES)
     return publishing.published_counts(spark, database)
 
 
+PUBLISH_SALES_FACT_SQL = f"""
+SELECT table_name, marketplace, start_date, count(*) AS row_count, count(child_asin) AS with_asin,
+       count(product_id) AS with_product, count(sku) AS with_sku, sum(units_ordered)::BIGINT AS units,
+       sum(ordered_product_sales_amount)::DECIMAL(24,2) AS revenue
+FROM (SELECT 'fct_sales' AS table_name, * FROM ({BUILD_SALES_FACT_SQL})
+      UNION ALL BY NAME SELECT 'identity_map' AS table_name, * FROM ({BUILD_IDENTITY_MAP_SQL}))
+GROUP BY ALL
+"""
+
+
+def publish_sales_fact(
+    spark: SparkSession, folder: str, url: str | None = None, run_at: datetime = RUN_AT
+) -> DataFrame:
+    """Publish the sales fact and the identity map, update both, publish what changed, and return their totals."""
+    warehouse, _ = trial_warehouse(spark, folder, STG_SALES, DIM_PRODUCT, *publishing.MIRRORED_TABLES)
+    database = _database(warehouse, url)
+    publishing.publish(warehouse, database, publishing.MIRRORED_TABLES)
+    sales_fact.build_sales_fact(warehouse, run_at)
+    catalog.build_identity_map(warehouse, run_at)
+    publishing.publish(warehouse, database, publishing.MIRRORED_TABLES)
+    return publishing.published_sales(spark, database)
+
+
 def _rule(name: str, table: str, broken: str) -> str:
     return f"SELECT '{name}' AS rule_name, marketplace, {broken} AS broken FROM {table}"
 
@@ -96,6 +121,23 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_constraints(warehouse)
 
 
+AUDIT_NATURAL_KEYS_SQL = f"WITH job_log AS ({UPSERT_JOB_LOG_SQL}) " + " UNION ALL ".join(
+    f"""SELECT '{spec.name}' AS table_name, marketplace, count(*) AS rows_checked,
+               count(*) FILTER (has_null) AS null_key_rows, count(*) FILTER (shared AND NOT has_null) AS repeated_rows,
+               count(*) FILTER (shared AND has_null) AS hidden_repeat_rows
+        FROM (SELECT marketplace, {" IS NULL OR ".join(spec.key)} IS NULL AS has_null,
+                     count(*) OVER (PARTITION BY {", ".join(spec.key)}) > 1 AS shared FROM {spec.name})
+        GROUP BY ALL"""
+    for spec in quality.AUDITED_TABLES
+)
+
+
+def audit_natural_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the rows whose natural key is repeated or has a null, and return counts per table and marketplace."""
+    warehouse, _ = trial_warehouse(spark, folder, *quality.AUDITED_TABLES)
+    return quality.audit_natural_keys(warehouse)
+
+
 _WITH_PRODUCT_IDS = (FCT_INVENTORY, FCT_SALES, IDENTITY_MAP)
 
 ORPHAN_PRODUCT_IDS_SQL = " UNION ALL ".join(

@@ -14,7 +14,8 @@ from tillhouse.functions.sql import literal, named, once
 from tillhouse.functions.stock import AVAILABLE_QUANTITY, TOTAL_INBOUND
 from tillhouse.operators.facts import weekly_sales
 from tillhouse.operators.joins import at_least, look_up
-from tillhouse.schemas import PRODUCT_KEY, SKU_KEY, SOLD_PRODUCT_KEY
+from tillhouse.operators.merges import first_per_key, last_per_key
+from tillhouse.schemas import PRODUCT_KEY, SKU_KEY, SNAPSHOT_KEY, SOLD_PRODUCT_KEY
 
 
 def inventory_summary(stock: DataFrame) -> DataFrame:
@@ -31,6 +32,30 @@ def inventory_summary(stock: DataFrame) -> DataFrame:
     )
 
 
+def inventory_valuation(stock: DataFrame, supply_terms: DataFrame) -> DataFrame:
+    """The cost of available, inbound and unsellable stock per day, marketplace and supplier, by that day's quote.
+
+    Quotes and snapshots are each cut to one row per SKU and day and then sorted together, so the calendar bounds every
+    window and no number of quotes multiplies a row.
+    """
+    units = {"available": AVAILABLE_QUANTITY, "inbound": TOTAL_INBOUND, "unsellable": "unsellable_quantity"}
+    snapshots = first_per_key(stock, SNAPSHOT_KEY, ["loaded_at", "id"]).selectExpr(
+        *SNAPSHOT_KEY, *(f"{quantity} AS {kind}" for kind, quantity in units.items())
+    )
+    quotes = last_per_key(supply_terms, [*SKU_KEY, "valid_from"], ["id"]).selectExpr(
+        *SKU_KEY, "valid_from AS snapshot_date", "struct(supplier_name, unit_cost) AS quote"
+    )
+    by_day = "PARTITION BY marketplace, sku ORDER BY snapshot_date, quote IS NULL ROWS UNBOUNDED PRECEDING"
+    values = {f"{kind}_value": f"CAST({sum_or_zero(f'terms.unit_cost * {kind}')} AS decimal(30,2))" for kind in units}
+    return (
+        snapshots.unionByName(quotes, allowMissingColumns=True)
+        .selectExpr("*", f"last(quote) IGNORE NULLS OVER ({by_day}) AS terms")
+        .where("quote IS NULL")
+        .groupBy("snapshot_date", "marketplace", "terms.supplier_name")
+        .agg(*named(skus="count(*)", uncosted_skus="count_if(terms.unit_cost IS NULL)", **values))
+    )
+
+
 def missing_snapshot_days(stock: DataFrame, today: date) -> DataFrame:
     """The stretches of days without a snapshot, from each marketplace's first snapshot through `today`."""
     following = f"lead(snapshot_date, 1, {literal(today)} + 1) OVER (PARTITION BY marketplace ORDER BY snapshot_date)"

@@ -1,14 +1,18 @@
 """A relational database as sink and source, through any DB-API module whose database knows `ON CONFLICT`.
 
-Spark's JDBC sink can only insert, so a task that is repeated after an executor was lost would repeat its rows. An
-upsert from each task is safe to repeat.
+Spark's JDBC sink can only insert, so a task that is repeated after an executor was lost would repeat its rows. Here a
+task either upserts, or replaces its own share of the rows in a transaction; both are safe to repeat.
 """
 
+import itertools
+import json
 import sqlite3
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
+from datetime import date
 from functools import partial
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
@@ -16,12 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import utc_text
 from tillhouse.functions.sql import listed
+from tillhouse.operators.merges import first_per_key
 from tillhouse.schemas import TableSpec
 
 # An indexed hash of the key in each published row. It lets any number of tasks read equal, disjoint shares.
 SHARD = "publish_shard"
 SHARDS = 1024
-ROWS_PER_FETCH = 10_000
+ROWS_PER_STATEMENT, ROWS_PER_FETCH, ROWS_PER_COMMIT = 200, 10_000, 50_000
+# The table in which the database itself remembers what it was sent.
+FINGERPRINTS = "publish_fingerprints"
 
 _SQL_TYPES = {"string": "TEXT", "int": "INTEGER", "timestamp": "TIMESTAMP WITH TIME ZONE"}
 _NATIVE_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64()}
@@ -34,51 +41,115 @@ def _sent(name: str, kind: str) -> str:
     return name if kind in _NATIVE_TYPES else f"string({name}) AS {name}"
 
 
+def as_sent(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The table's columns as they travel, and last the shard."""
+    values = (_sent(name, kind) for name, kind in spec.columns.items())
+    return rows.selectExpr(*values, f"int(pmod(xxhash64({listed(spec.key)}), {SHARDS})) AS {SHARD}")
+
+
+def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    return (record for batch in batches for record in zip(*(column.to_pylist() for column in batch.columns)))
+
+
+def _insert(cursor, statement: str, placeholder: str, records: Iterable[tuple]) -> int:
+    """Run an INSERT whose `{}` stands for the values, with many rows at a time, and count them."""
+    count = 0
+    for rows in itertools.batched(records, ROWS_PER_STATEMENT):
+        values = listed([f"({listed([placeholder] * len(rows[0]))})"] * len(rows))
+        cursor.execute(statement.format(values), [value for row in rows for value in row])
+        count += len(rows)
+    return count
+
+
+def _send(
+    outgoing: DataFrame, connect: Callable[[], Any], write: Callable[[Any, Iterator[tuple]], Iterator[int]]
+) -> None:
+    """Give each task's rows to `write`, which yields a count of rows wherever a transaction may end."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with closing(connect()) as connection:
+            uncommitted = 0
+            for count in write(connection.cursor(), _records(batches)):
+                if (uncommitted := uncommitted + count) >= ROWS_PER_COMMIT:
+                    connection.commit()
+                    uncommitted = 0
+            connection.commit()
+        yield pa.record_batch({"done": [True]})
+
+    outgoing.mapInArrow(run, "done boolean").write.format("noop").mode("append").save()
+
+
 @dataclass(frozen=True)
 class Database:
     """`connect` opens a connection in whatever process calls it; at most `connections` are open at once."""
 
     connect: Callable[[], Any] = field(repr=False)
     placeholder: str
-    connections: int = 8
+    connections: int
     column_types: Mapping[str, str] = field(default_factory=dict)
 
-    def create_table(self, spec: TableSpec) -> None:
-        """Create the table, with its natural key as primary key, unless it exists."""
-        types = {**_SQL_TYPES, **self.column_types}
-        columns = listed(f"{name} {types.get(kind.partition('(')[0], kind)}" for name, kind in spec.columns.items())
+    def _execute(self, statement: str, values: Sequence = ()) -> list[tuple]:
         with closing(self.connect()) as connection:
             cursor = connection.cursor()
-            cursor.execute(
-                f"CREATE TABLE IF NOT EXISTS {spec.name} ({columns}, {SHARD} INTEGER, PRIMARY KEY ({listed(spec.key)}))"
-            )
-            cursor.execute(f"CREATE INDEX IF NOT EXISTS {spec.name}_by_shard ON {spec.name} ({SHARD})")
+            cursor.execute(statement.replace("?", self.placeholder), values)
+            found = cursor.fetchall() if cursor.description else []
             connection.commit()
+        return found
+
+    def create_table(self, spec: TableSpec, unique: bool = True) -> None:
+        """Create the table unless it exists; if its natural key is `unique`, with that as primary key."""
+        types = {**_SQL_TYPES, **self.column_types}
+        columns = listed(f"{name} {types.get(kind.partition('(')[0], kind)}" for name, kind in spec.columns.items())
+        primary_key = f", PRIMARY KEY ({listed(spec.key)})" if unique else ""
+        indexed = listed(filter(None, [SHARD, spec.partition_date]))
+        self._execute(f"CREATE TABLE IF NOT EXISTS {spec.name} ({columns}, {SHARD} INTEGER{primary_key})")
+        self._execute(f"CREATE INDEX IF NOT EXISTS {spec.name}_by_shard ON {spec.name} ({indexed})")
+        self._execute(f"CREATE TABLE IF NOT EXISTS {FINGERPRINTS} (table_name TEXT PRIMARY KEY, by_date TEXT)")
+
+    def fingerprints(self, spec: TableSpec) -> dict[str, str | None]:
+        """What `note_fingerprints` last stored for the table; nothing if the table has been emptied since."""
+        has_rows = f"EXISTS (SELECT 1 FROM {spec.name})"
+        noted = self._execute(f"SELECT by_date FROM {FINGERPRINTS} WHERE table_name = ? AND {has_rows}", [spec.name])
+        return json.loads(noted[0][0]) if noted else {}
+
+    def note_fingerprints(self, spec: TableSpec, by_date: Mapping[str, str | None]) -> None:
+        overwrite = "ON CONFLICT (table_name) DO UPDATE SET by_date = excluded.by_date"
+        self._execute(f"INSERT INTO {FINGERPRINTS} VALUES (?, ?) {overwrite}", [spec.name, json.dumps(by_date)])
 
     def upsert(self, rows: DataFrame, spec: TableSpec) -> None:
-        """Insert absent keys and overwrite those that differ. Tasks get disjoint keys, so they cannot deadlock."""
-        names = [*spec.columns, SHARD]
+        """Insert absent keys and overwrite those that differ. Tasks get disjoint keys, so they cannot deadlock.
+
+        Of rows that repeat a key, the first by the table's columns is sent.
+        """
         others = [name for name in spec.columns if name not in spec.key]
         old, new = (listed(f"{row}.{name}" for name in others) for row in (spec.name, "excluded"))
-        statement = f"""INSERT INTO {spec.name} ({listed(names)}) VALUES ({listed([self.placeholder] * len(names))})
+        statement = f"""INSERT INTO {spec.name} ({listed(spec.columns)}, {SHARD}) VALUES {{}}
             ON CONFLICT ({listed(spec.key)}) DO UPDATE SET {listed(f"{name} = excluded.{name}" for name in others)}
             WHERE ({old}) IS DISTINCT FROM ({new})"""
-        connect = self.connect
+        placeholder = self.placeholder
 
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with closing(connect()) as connection:
-                for batch in batches:
-                    values = list(zip(*(column.to_pylist() for column in batch.columns)))
-                    connection.cursor().executemany(statement, values)
-                    connection.commit()
-                    yield pa.record_batch({"sent": [batch.num_rows]})
+        def write(cursor, records: Iterator[tuple]) -> Iterator[int]:
+            for rows in itertools.batched(records, ROWS_PER_STATEMENT):
+                yield _insert(cursor, statement, placeholder, rows)
+
+        shared_out = as_sent(rows, spec).repartition(self.connections, SHARD)
+        _send(first_per_key(shared_out, [*spec.key, SHARD], spec.columns), self.connect, write)
+
+    def replace(self, rows: DataFrame, spec: TableSpec, dates: Sequence[date] | None = None) -> None:
+        """Make the table, or some dates of it, hold exactly these rows, repeats included. A shard changes at once."""
+        on_dates = "" if dates is None else f" AND {spec.partition_date} IN ({listed(f"'{day}'" for day in dates)})"
+        delete, placeholder = f"DELETE FROM {spec.name} WHERE {SHARD} = {self.placeholder}{on_dates}", self.placeholder
+        insert = f"INSERT INTO {spec.name} ({listed(spec.columns)}, {SHARD}) VALUES {{}}"
+
+        def write(cursor, records: Iterator[tuple]) -> Iterator[int]:
+            for shard, own in itertools.groupby(records, itemgetter(-2)):
+                cursor.execute(delete, [shard])
+                yield _insert(cursor, insert, placeholder, (record[:-1] for record in own if not record[-1]))
 
-        outgoing = rows.selectExpr(
-            *(_sent(name, kind) for name, kind in spec.columns.items()),
-            f"int(pmod(xxhash64({listed(spec.key)}), {SHARDS})) AS {SHARD}",
-        )
-        in_index_order = outgoing.repartition(self.connections, SHARD).sortWithinPartitions(*spec.key)
-        in_index_order.mapInArrow(send, "sent bigint").write.format("noop").mode("append").save()
+        # A shard without new rows has to lose its old ones too.
+        markers = rows.sparkSession.range(SHARDS).selectExpr(f"int(id) AS {SHARD}", "true AS is_marker")
+        outgoing = as_sent(rows, spec).unionByName(markers, allowMissingColumns=True)
+        _send(outgoing.repartition(self.connections, SHARD).sortWithinPartitions(SHARD), self.connect, write)
 
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         """A published table with its declared types, fetched in parallel."""
@@ -105,7 +176,7 @@ class Database:
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in spec.columns.items()))
 
 
-def database_at(url: str) -> Database:
+def database_at(url: str, connections: int | None = None) -> Database:
     """The database at `postgresql://...`, which needs psycopg2 on all machines, or at `sqlite:<path>`.
 
     A SQLite file has to lie on a file system that all executors share.
@@ -113,11 +184,11 @@ def database_at(url: str) -> Database:
     scheme, _, path = url.partition(":")
     if scheme == "sqlite":
         connect = partial(sqlite3.connect, path, timeout=3600)
-        return Database(connect, placeholder="?", connections=4, column_types={"decimal": "TEXT"})
+        return Database(connect, placeholder="?", connections=connections or 4, column_types={"decimal": "TEXT"})
     if scheme in ("postgres", "postgresql"):
         try:
             import psycopg2
         except ImportError as error:
             raise ImportError("Publishing to PostgreSQL needs the psycopg2 package.") from error
-        return Database(partial(psycopg2.connect, url), placeholder="%s")
+        return Database(partial(psycopg2.connect, url), placeholder="%s", connections=connections or 8)
     raise ValueError(f"Unknown kind of database: {scheme!r}. Use postgresql://... or sqlite:<path>.")
