@@ -304,7 +304,9 @@ def normalize_listings(t):
 
 
 def upsert_listings(t):
-    table = lasts(t.stg_listings, sku_key)
+    table = lasts(t.stg_listings, sku_key, itemgetter("updated_at", "id"))
+    for key, rows in grouped(t.stg_listings, sku_key).items():
+        table[key] = table[key] | {"loaded_at": min(row["loaded_at"] for row in rows)}
     for key, row in lasts(normalize_listings(t), sku_key, arrival).items():
         table[key] = row | {"updated_at": NOW, "loaded_at": table.get(key, row)["loaded_at"]}
     return table.values()
@@ -493,6 +495,20 @@ def replay_sales(t):
     return firsts(rows_in(replayed_files(t)), week_key, itemgetter("s3_key", "row_pos"))
 
 
+def ingest_sales_manifest(t):
+    current = lasts(landed(t, "sales"), itemgetter("s3_key"), itemgetter("landed_at", "file_id"))
+    complete = [event for event in t.job_events if None not in (event["report_id"], event["document_id"])]
+    logged, rows = lasts(complete, itemgetter("s3_key", "file_checksum"), itemgetter("seq")), []
+    for key, stored in (lasts(t.archive_objects, itemgetter("s3_key")) | current).items():
+        file, checksum = formats.key_parts(key), hashlib.sha256(stored["payload"]).hexdigest()
+        if file["feed"] == "sales" and file["is_valid"]:
+            ids = current.get(key) or logged.get((key, checksum)) or file
+            file |= {"report_id": ids["report_id"], "report_document_id": ids.get("document_id")}
+            file |= {"s3_key": key, "file_checksum": checksum, "loaded_at": NOW}
+            rows += [file | row for row in formats.sales_report(stored["payload"])[1]]
+    return firsts(rows, report_key, itemgetter("s3_key", "row_pos"), t.stg_sales)
+
+
 def load_summary(t):
     files = list(replayed_files(t))
     failed, parsed, inserted = filled(files, "reason"), len(rows_in(files)), len(replay_sales(t))

@@ -38,6 +38,7 @@ POOLS = {
     "product_id": range(1, 60),
     "start_date": WEEKS,
     "snapshot_date": DAYS,
+    "valid_from": DAYS[::3],
     "status": ["Active", "Active", "active"],
     "raw_response": ['{"a": 1}'],
     "source_system": ["amazon_sp_api"] * 9 + ["other"],
@@ -47,6 +48,7 @@ POOLS = {
     "int": COUNTS,
     "timestamp": TIMES,
     "decimal(6,2)": [Decimal(text) for text in ("0", "10.50", "30.50", "30.49", "100", "9999.99", "-9999.99")],
+    "decimal(10,2)": [Decimal(text) for text in ("0", "0.01", "4.35", "-2", "99999999.99")],
     "decimal(14,2)": [Decimal(text) for text in ("0", "20", "21", "21", "59.97", "42", "-5", "999999999999.99")],
 }
 
@@ -230,4 +232,5 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "identity_map": make.keyed_rows(schemas.IDENTITY_MAP, "", 0.7),
         "fct_sales": facts + facts[:20],
         "fct_inventory": make.keyed_rows(schemas.FCT_INVENTORY, "loaded_at", 0.3),
+        "supply_terms": [make.row(schemas.SUPPLY_TERMS, "marketplace sku valid_from", id=n) for n in range(300)],
     }

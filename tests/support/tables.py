@@ -23,6 +23,7 @@ FOLDER_TABLES = (
     schemas.CATALOG_RESPONSES,
     schemas.ARCHIVE_OBJECTS,
     schemas.JOB_EVENTS,
+    schemas.SUPPLY_TERMS,
     *schemas.EXPORTED_TABLES,
 )
 ARROW_TYPES = {
@@ -34,6 +35,7 @@ ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
     "decimal(6,2)": pa.decimal128(6, 2),
+    "decimal(10,2)": pa.decimal128(10, 2),
     "decimal(14,2)": pa.decimal128(14, 2),
     "array<string>": pa.list_(pa.string()),
 }
@@ -72,6 +74,12 @@ def archived(warehouse: Warehouse) -> dict[str, bytes]:
     return {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
 
 
+def write_times(warehouse: Warehouse) -> dict[Path, int]:
+    """When each file of a warehouse's raw archive was last written."""
+    root = Path(warehouse.archive_folder.removeprefix("file:"))
+    return {path: path.stat().st_mtime_ns for path in root.rglob("*") if path.is_file()}
+
+
 def run_sql(folder: str, statement: str) -> list[dict]:
     with duckdb.connect() as database:
         for spec in FOLDER_TABLES:
@@ -112,9 +120,13 @@ def _close(left: float | None, right: float | None) -> bool:
     return left == right or (None not in (left, right) and math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9))
 
 
-def assert_same_rows(actual, expected, ignore: Iterable[str] = ()) -> None:
-    """Compare as multisets, in all columns of `actual`. JSON records may be laid out differently."""
+def assert_same_rows(actual, expected, ignore: Iterable[str] = (), layout: Iterable[str] | None = None) -> None:
+    """Compare as multisets, in all columns of `actual`, which must be just those of a `layout` if one is given.
+
+    JSON records may be laid out differently.
+    """
     actual, expected = rows_of(actual), rows_of(expected)
+    assert layout is None or not actual or sorted(actual[0]) == sorted(layout), f"the columns are {list(actual[0])}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     columns = [name for name in (actual[0] if actual else ()) if name not in ignore]
     inexact = [name for name in columns if any(isinstance(row[name], float) for row in actual)]

@@ -1,5 +1,6 @@
 """What the jobs do besides their result: archive, log and quarantine; reruns, restarts and failures."""
 
+import gzip
 import hashlib
 from datetime import date, timedelta
 from unittest.mock import patch
@@ -8,17 +9,41 @@ import pytest
 
 from tests.support import brute_force
 from tests.support.odd_tables import LAST_WEEK, NOW
-from tests.support.tables import archived, assert_same_rows, frame, read_tables, rows_of, tuples
+from tests.support.tables import (
+    archived,
+    assert_same_rows,
+    frame,
+    read_tables,
+    rows_of,
+    run_sql,
+    tuples,
+    write_tables,
+    write_times,
+)
 from tillhouse import schemas
 from tillhouse.feeds import SALES
-from tillhouse.plans import catalog, inventory, listings, loading, quality, recovery, sales, sales_fact, weekly
+from tillhouse.operators.constraints import ALL_RULES
+from tillhouse.plans import (
+    archiving,
+    catalog,
+    inventory,
+    listings,
+    loading,
+    quality,
+    recovery,
+    sales,
+    sales_fact,
+    weekly,
+)
 from tillhouse.plans.archiving import archive_files
 from tillhouse.plans.job_log import merge_events, read_log
 from tillhouse.plans.setup import adopt, set_up
+from tillhouse.queries.inventory import BUILD_INVENTORY_FACT_SQL, build_inventory_fact
+from tillhouse.queries.products import build_dim_product, upsert_listings
 from tillhouse.schemas import CATALOG_RESPONSES, MARKETPLACES, REPORT_FILES, STG_SALES
 from tillhouse.sources.archive import as_report_files, open_archive
 from tillhouse.sources.inputs import Inputs, landed_reports
-from tillhouse.sources.warehouse import MissingTableError, Warehouse
+from tillhouse.sources.warehouse import MissingTableError, Table, Warehouse
 
 # Made up for the tests: a good and a truncated sales report, and truncated gzip.
 GOOD = b'{"salesAndTrafficByAsin": [{"childAsin": "A1", "salesByAsin": {"unitsOrdered": 3}}, {"childAsin": "A2"}]}'
@@ -64,7 +89,7 @@ def test_one_marketplaces_failure_blocks_no_other(spark, empty_warehouse):
         ("R1", "completed", 2, None),
         ("R2", "failed", None, "bad_json"),
     ]
-    history = tuples(warehouse[schemas.JOB_LOG].read(marketplace="US"), "seq", "request_status")
+    history = tuples(warehouse[schemas.JOB_LOG].read(marketplace="US"), "step", "request_status")
     assert [status for _, status in history] == ["downloaded", "completed"]
     assert tuples(warehouse[schemas.QUARANTINE].read(), "file_id", "payload") == [(0, BAD), (2, BAD)]
     assert sorted(archived(warehouse).values()) == [BAD, GOOD]
@@ -255,3 +280,140 @@ def test_violating_rows_are_stored_with_their_rule(spark, empty_warehouse):
         ("product_sku_key", "0"),
         ("product_sku_key", "1"),
     ]
+
+
+def test_the_full_rules_and_the_key_audit_find_a_repeated_listing(spark, empty_warehouse):
+    warehouse, stamps = set_up(empty_warehouse), {"marketplace": "US", "loaded_at": NOW, "updated_at": NOW}
+    rows = [stamps | {"id": n, "sku": sku} for n, sku in enumerate(["S", "S", "s", None, None])]
+    warehouse[schemas.STG_LISTINGS].append(frame(spark, schemas.STG_LISTINGS, rows))
+    broken = quality.check_constraints(warehouse, ALL_RULES)
+    assert tuples(broken, "rule_name", "rows_violating") == [("listing_key", 2), ("stg_listings_required", 2)]
+    assert tuples(quality.audit_natural_keys(warehouse)) == [("stg_listings", "US", 5, 2, 2, 2)]
+    findings = tuples(warehouse[schemas.KEY_FINDINGS].read(), "get_json_object(record, '$.id')", "finding")
+    assert findings == [("0", "repeated"), ("1", "repeated"), ("3", "hidden_repeat"), ("4", "hidden_repeat")]
+
+
+def test_merges_into_tables_that_repeat_their_keys(spark, odd, tmp_path):
+    tables = dict(vars(read_tables(odd)))
+    for name in ("stg_listings", "stg_inventory", "fct_inventory", "dim_product"):
+        rows, number = tables[name], "product_id" if name == "dim_product" else "id"
+        key = next(spec.key for spec in schemas.EXPORTED_TABLES if spec.name == name)
+        tables[name] = rows + [a | {c: b[c] for c in key} | {number: 5000 + a[number]} for a, b in zip(rows, rows[9:])]
+    tables["stg_inventory"] = [row for row in tables["stg_inventory"] if row["snapshot_date"] < NOW.date()]
+    folder = write_tables(tmp_path, tables)
+    assert_same_rows(upsert_listings(spark, folder), brute_force.upsert_listings(read_tables(folder)))
+    assert_same_rows(build_inventory_fact(spark, folder), run_sql(folder, BUILD_INVENTORY_FACT_SQL))
+    assert build_dim_product(spark, folder).where("NOT is_new").count() == len(tables["dim_product"])
+
+
+def test_a_very_long_report_id_survives_load_and_replay(spark, empty_warehouse, tmp_path):
+    reports = ["R" * 250, "short"]
+    files = landed(spark, *(("US", r, f"sku\n{r}".encode()) for r in reports), feed="inventory", day=NOW.date())
+    inventory.ingest_inventory(set_up(empty_warehouse), files, ["US"], NOW)
+    replay = recovery.replay_inventory(Warehouse(spark, f"{tmp_path}/replayed"), empty_warehouse.archive_folder, NOW)
+    assert tuples(replay.inserted, "report_id", "sku") == list(zip(reports, reports))
+
+
+def test_a_file_that_could_not_be_stored_is_not_in_the_manifest(spark, empty_warehouse):
+    files = landed_reports(landed(spark, ("US", "R1", GOOD)), SALES)
+    with patch.object(archiving, "write_folder", side_effect=OSError("no space left")), pytest.raises(OSError):
+        archive_files(empty_warehouse, files)
+    assert empty_warehouse[schemas.ARCHIVE_MANIFEST].read().isEmpty()
+    archive_files(empty_warehouse, files)
+    assert list(archived(empty_warehouse).values()) == [GOOD]
+
+
+def test_a_sales_replay_never_enters_the_catalog_folder(spark, empty_warehouse, tmp_path):
+    archive_files(empty_warehouse, landed_reports(landed(spark, ("US", "R1", gzip.compress(GOOD))), SALES))
+    # Listing this made-up entry fails, since the file with its key is missing.
+    trap = tmp_path / "empty/archive/amazon/catalog" / f"{'0' * 64}.escaped"
+    trap.parent.mkdir()
+    trap.touch()
+    assert recovery.replay_sales(empty_warehouse, empty_warehouse.archive_folder, NOW).succeeded()
+
+
+def test_a_catalog_refresh_archives_first_and_parses_only_what_is_new_to_it(warehouse, inputs):
+    def parsed(*marketplaces: str) -> list:
+        with patch.object(catalog, "parse_catalog_items", wraps=catalog.parse_catalog_items) as parse:
+            catalog.refresh_catalog(warehouse, inputs[CATALOG_RESPONSES], marketplaces, NOW)
+        return tuples(catalog.parse_catalog_items(parse.call_args.args[0]), "marketplace", "readable")
+
+    with patch.object(catalog, "parse_catalog_items", side_effect=Stopped), pytest.raises(Stopped):
+        catalog.refresh_catalog(warehouse, inputs[CATALOG_RESPONSES], ["CA"], NOW)
+    written = write_times(warehouse)
+    assert written and set(parsed("CA")) == {("CA", False), ("CA", True)}
+    staged = warehouse[schemas.STG_CATALOG].version()
+    assert ("CA", True) not in parsed("CA")
+    assert write_times(warehouse) == written and warehouse[schemas.STG_CATALOG].version() == staged
+
+
+def test_listings_that_were_read_are_not_opened_again(spark, empty_warehouse):
+    warehouse, reports = set_up(empty_warehouse), [("US", f"R{n}", b"seller-sku\tstatus\nS\t%d" % n) for n in range(3)]
+
+    def files_opened(landed_ids: str) -> list:
+        files = landed(spark, *reports, feed="listings").where(f"file_id IN ({landed_ids})")
+        with patch.object(listings, "parse_listings_files", wraps=listings.parse_listings_files) as parse:
+            assert tuples(listings.refresh_listings(warehouse, files, ["US"], NOW).marketplaces) == [("US", True)]
+        return [file for call in parse.call_args_list for (file,) in tuples(call.args[0], "file_id")]
+
+    assert [files_opened(ids) for ids in ("0, 2", "0, 2", "0, 1, 2")] == [[0, 2], [], [1, 2]]
+    assert tuples(warehouse[schemas.STG_LISTINGS].read(), "status") == [("2",)]
+
+
+def test_loading_a_week_opens_no_other_weeks_files(spark, empty_warehouse):
+    warehouse, weeks = set_up(empty_warehouse), [LAST_WEEK - timedelta(weeks=n) for n in range(3)]
+
+    def weeks_opened(report: str, week: date) -> set[str]:
+        with patch.object(Table, "_scan", autospec=True, side_effect=Table._scan) as scan:
+            sales.stage_sales(warehouse, landed_reports(landed(spark, ("US", report, GOOD), day=week), SALES), NOW)
+        return {
+            folder[-10:] for call in scan.call_args_list if call.args[0].spec == STG_SALES for folder in call.args[1]
+        }
+
+    assert [weeks_opened(report, week) for report, week in zip("ZMA", weeks)] == [{str(week)} for week in weeks]
+    assert weeks_opened("Z", weeks[1]) == set(map(str, weeks[:2])) and warehouse[STG_SALES].read().count() == 6
+
+
+def test_a_late_sku_rewrites_only_rows_that_wait_for_one(spark, empty_warehouse):
+    warehouse = set_up(empty_warehouse)
+    sales.stage_sales(warehouse, landed_reports(landed(spark, ("US", "R1", GOOD)), SALES), NOW)
+
+    def fact_files_with_skus(*asins: str) -> set[str]:
+        products = [{"product_id": n, "marketplace": "US", "asin": asin, "sku": asin} for n, asin in enumerate(asins)]
+        warehouse[schemas.DIM_PRODUCT].replace(frame(spark, schemas.DIM_PRODUCT, products))
+        with patch.object(sales_fact, "repair_sales_facts", wraps=sales_fact.repair_sales_facts) as repair:
+            sales_fact.build_sales_fact(warehouse, NOW)
+        assert repair.call_count == 1 and repair.call_args.args[0].count() < 2
+        return set(warehouse[schemas.FCT_SALES].read().inputFiles())
+
+    assert len(fact_files_with_skus("A1") & fact_files_with_skus("A1", "A2")) == 1
+    assert tuples(warehouse[schemas.FCT_SALES].read(), "sku") == [("A1",), ("A2",)]
+
+
+def test_loads_and_the_fetcher_number_their_messages_apart(spark, empty_warehouse):
+    def fetcher_says(seq: int, report: str, status: str) -> dict:
+        event = {"seq": seq, "event_ts": NOW, "source_system": "amazon_sp_api", "report_type": SALES.report_type}
+        event |= {"marketplace": "US", "report_id": report, "document_id": "D", "request_status": status}
+        log = tuples(
+            merge_events(warehouse, frame(spark, schemas.JOB_EVENTS, [event])), "log_id", "report_id", "request_status"
+        )
+        assert len({log_id for log_id, *_ in log}) == len(log)
+        return dict(row[1:] for row in log)
+
+    warehouse = set_up(empty_warehouse)
+    fetcher_says(5, "R0", "downloaded")
+    sales.ingest_sales(warehouse, landed(spark, ("US", "R1", GOOD), ("US", "R2", GOOD)), ["US"], NOW)
+    assert fetcher_says(6, "R3", "downloaded")["R1"] == "completed"
+    assert fetcher_says(4, "R1", "downloaded")["R1"] == "completed"
+    assert fetcher_says(7, "R1", "failed")["R1"] == "failed"
+
+
+def test_a_restatement_that_is_stopped_records_each_replaced_row_once(warehouse):
+    fact, before = warehouse[schemas.FCT_SALES], warehouse[schemas.FCT_SALES].read()
+    with patch.object(fact, "replace", side_effect=Stopped), pytest.raises(Stopped):
+        sales_fact.restate_sales_fact(warehouse, NOW)
+    untouched = sales_fact.restate_sales_fact(warehouse, NOW).where("correction IS NULL").drop("correction")
+    assert sales_fact.restate_sales_fact(warehouse, NOW).where("correction IS NOT NULL").isEmpty()
+    replaced = warehouse[schemas.REPLACED_SALES].read()
+    assert set(tuples(replaced, "correction")) == {("doubled",), ("restated",)}
+    assert_same_rows(untouched.union(replaced.select(*before.columns)), before)

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.support import brute_force
+from tests.support.layouts import RESULT_COLUMNS
 from tests.support.tables import assert_same_rows, read_tables, rows_of, run_sql
 from tillhouse.queries import all_queries
 
@@ -58,7 +59,8 @@ def assert_right(name: str, folder: str, result) -> None:
         assert not expected or result.column_names == list(expected[0])
     else:
         expected = list(getattr(brute_force, name)(read_tables(folder)))
-    assert_same_rows(with_new_ids_masked(rows, expected) if name in ASSIGN_IDS else rows, expected)
+    layout = None if STATEMENTS[name] else RESULT_COLUMNS[name].split()
+    assert_same_rows(with_new_ids_masked(rows, expected) if name in ASSIGN_IDS else rows, expected, layout=layout)
 
 
 @pytest.mark.parametrize("tables", ["odd", "sample", "empty"])

@@ -10,19 +10,22 @@ from unittest.mock import DEFAULT, Mock, patch
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support.tables import assert_same_rows, frame, tuples
+from tests.support.tables import assert_same_rows, frame, rows_of, tuples
+from tillhouse.plans.publishing import publish
 from tillhouse.plans.setup import set_up
 from tillhouse.schemas import (
     DIM_PRODUCT,
     EXPORTED_TABLES,
     FCT_INVENTORY,
+    FCT_SALES,
     STG_CATALOG,
     STG_SALES,
     WAREHOUSE_TABLES,
     TableSpec,
 )
 from tillhouse.scratch import materialize, scratch_root
-from tillhouse.sources.database import database_at
+from tillhouse.sources import warehouse as storage
+from tillhouse.sources.database import Database, database_at
 from tillhouse.sources.folders import read_folder, write_folder
 from tillhouse.sources.warehouse import MissingTableError, Warehouse
 
@@ -121,6 +124,30 @@ def test_replaced_folders_are_listed_for_expiry_but_kept(empty_warehouse, notes)
     assert not any(unused.removeprefix("file:") in name for name in table.read().inputFiles())
 
 
+def test_a_date_with_many_folders_is_compacted(empty_warehouse, notes, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_FOLDERS", 2)
+    table = empty_warehouse[NOTES].create_from(notes(*ROWS))
+    tuesday_files = table.read([TUESDAY]).inputFiles()
+    for _ in range(3):
+        table.append(notes(ROWS[1]))
+        assert len(table.version().folders) <= 3
+    assert tuples(table.read()) == sorted(ROWS + ROWS[1:2] * 3) and table.read([TUESDAY]).inputFiles() == tuesday_files
+
+
+def test_an_upsert_writes_only_its_own_rows_until_upserts_pile_up(spark, empty_warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_UPSERTS", 2)
+    spec = TableSpec("prices", {"price": "int", "sku": "string"}, ("sku",))
+    table = empty_warehouse[spec].create_from(frame(spark, spec.ddl, [(1, "a"), (2, "a"), (3, "b"), (4, "c")]))
+    first_files = set(table.read().inputFiles())
+    table.upsert(frame(spark, spec.ddl, [(5, "a"), (6, "b"), (7, "b")]))
+    table.upsert(frame(spark, spec.ddl, [(None, "a")]))
+    assert tuples(table.read()) == [
+        (None, "a"), (4, "c"), (6, "b"), (7, "b")
+    ] and first_files < set(table.read().inputFiles())
+    table.upsert(frame(spark, spec.ddl, [(8, "d")]))
+    assert table.read().count() == 5 and not table.version().upserts and len(table.version().folders) == 1
+
+
 def test_files_come_back_from_a_folder_byte_for_byte(spark, tmp_path):
     objects = [("_hidden/.x", b"1"), ("a/b/c/d/e/f/g/h/deep.gz", b"\x00\xff"), ("empty", b""), ("é %20:*[x]", b"2")]
     for _ in range(2):
@@ -128,11 +155,22 @@ def test_files_come_back_from_a_folder_byte_for_byte(spark, tmp_path):
     assert tuples(read_folder(spark, f"{tmp_path}/raw #1"), "s3_key", "payload") == objects
 
 
-def test_keys_cannot_escape_the_folder(spark, tmp_path):
-    keys = ["../outside", "a/../../outside", "/absolute", "a//b", "nul\0", "x" * 300]
-    write_folder(frame(spark, "s3_key string, payload binary", [(key, b"x") for key in keys]), f"{tmp_path}/raw")
-    written = [path.parent for path in tmp_path.rglob("*") if path.is_file()]
-    assert written == [tmp_path / "raw" / "unsafe_keys"] * len(keys)
+def test_keys_that_are_no_paths_stay_inside_the_folder_and_come_back(spark, tmp_path):
+    keys = [
+        "../outside", "a/../../outside", "/absolute", "a//b", "nul\0", "a/b/" + "x" * 300, "a/b/" + "deep/" * 2000 + "z"
+    ]
+    objects = sorted((key, key.encode()) for key in [*keys, "0" * 64 + ".escaped", "0" * 64 + ".escaped-key"])
+    write_folder(frame(spark, "s3_key string, payload binary", objects), f"{tmp_path}/raw")
+    assert [path.name for path in tmp_path.iterdir()] == ["raw"]
+    assert tuples(read_folder(spark, f"{tmp_path}/raw"), "s3_key", "payload") == objects
+    assert tuples(read_folder(spark, f"{tmp_path}/raw", ["a/b/", "absent/"]), "s3_key") == sorted(zip(keys[-2:]))
+
+
+def test_a_missing_folder_is_no_empty_one_and_paths_name_their_file_system(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), f"{tmp_path}/mistyped")
+    assert warehouse.archive_folder == f"file:{tmp_path}/mistyped"
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        read_folder(spark, set_up(warehouse).archive_folder)
 
 
 @pytest.mark.parametrize("spec", [DIM_PRODUCT, FCT_INVENTORY], ids=lambda spec: spec.name)
@@ -153,6 +191,29 @@ def test_publishing_overwrites_and_inserts_but_never_deletes(spark, tmp_path):
         assert dict(connection.execute("SELECT sku, note FROM prices")) == {"a": None, "A": "kept", "a ": "new"}
 
 
+def test_the_sales_fact_is_mirrored_by_changed_weeks_even_after_a_stop(spark, warehouse, tmp_path):
+    database, fact = database_at(f"sqlite:{tmp_path}/db", connections=2), warehouse[FCT_SALES]
+    original, (changed, emptied, *_) = fact.read(), fact.dates_of(fact.read())
+
+    def weeks_sent() -> list:
+        with patch.object(Database, "replace", autospec=True, side_effect=Database.replace) as sending:
+            publish(warehouse, database, [FCT_SALES])
+        assert_same_rows(database.read(spark, FCT_SALES), rows_of(fact.read()))
+        return [week for call in sending.call_args_list for week in call.args[3]]
+
+    assert weeks_sent() == fact.dates_of(original)
+    fact.replace(fact.read([changed]).replace("", None), [changed, emptied])
+    assert weeks_sent() == [changed, emptied]
+
+    # The run is stopped after sending a week, which then changes back.
+    fact.replace(original.where(fact.on_dates([emptied])), [emptied])
+    noting, note = iter([True, False]), Database.note_fingerprints
+    with patch.object(Database, "note_fingerprints", lambda *arguments: next(noting) and note(*arguments)):
+        publish(warehouse, database, [FCT_SALES])
+    fact.replace(fact.read([]), [emptied])
+    assert weeks_sent() == [emptied] and weeks_sent() == []
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
