@@ -58,8 +58,11 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 def _occurrences(documents: DataFrame, windows: DataFrame) -> DataFrame:
     """Every verified occurrence of a window. A word is tried only for the lengths of windows that open with it."""
     texts = documents.select(row_identity("doc_id", "text").alias("document"), _words().alias("words"))
-    words = texts.select("*", F.posexplode_outer("words").alias("start", "word")).withColumn("opening", F.xxhash64("word"))
-    tried = words.join(F.broadcast(windows.select("opening", "length").distinct()), "opening")
+    words = texts.select(
+        "*", F.posexplode_outer("words").alias("start", "word")
+    ).withColumn("opening", F.xxhash64("word"))
+    openings = F.broadcast(windows.select("opening", "length").distinct())
+    tried = words.join(openings, "opening").where("start + length <= size(words)")
     window = F.slice("words", F.col("start") + 1, F.col("length"))
     table = F.broadcast(windows.select("window_hash", "phrase", "item_id"))
     # Written as a test for membership, the comparison runs after the lookup instead of becoming part of its key.
@@ -78,7 +81,9 @@ def _hits(documents: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -
     if shares > 1:
         scans = [materialize(scan, "benchmark-hits") for scan in scans]
     found = functools.reduce(DataFrame.union, scans).groupBy("document", "n_words")
-    found = found.agg(F.collect_set(F.struct("start", "length")).alias("spans"), F.collect_set("item_id").alias("items"))
+    found = found.agg(
+        F.collect_set(F.struct("start", "length")).alias("spans"), F.collect_set("item_id").alias("items")
+    )
     covered = "flatten(transform(spans, span -> sequence(span.start, span.start + span.length - 1)))"
     found = found.selectExpr(
         "document", "n_words", f"sort_array(array_distinct({covered})) AS hit_words", "sort_array(items) AS item_ids"
@@ -124,7 +129,9 @@ def remove_documents(
     return rows.join(broadcast_if_few(contaminated), "document", "left_anti").select("row.*")
 
 
-def remove_spans(documents: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()) -> DataFrame:
+def remove_spans(
+    documents: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
+) -> DataFrame:
     """All rows, with every hit word and the separators after it cut out of `text`. Other texts are unchanged."""
     pieces = F.regexp_extract_all("row.text", F.lit(f"{WORD}[{SEPARATORS}]*"), 0)
     rows = _with_hits(documents, benchmark, rule).withColumn("pieces", F.when(F.col("n_hit") > 0, pieces))
