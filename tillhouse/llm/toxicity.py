@@ -5,6 +5,7 @@ around it. In training, every word of a clean sentence must therefore be on the
 sentence, its witness, on the other (multiple-instance learning, Andrews et al. 2002).
 """
 
+import math
 import random
 import re
 from collections.abc import Sequence
@@ -24,8 +25,8 @@ from tillhouse.scratch import materialize, materialized_briefly
 SENTENCE_BREAK = r"(?<=[.!?])\s+|\n"
 # Forms of a word share their evidence through stems of these lengths.
 STEM_LETTERS = (4, 5, 6, 7, 8)
-# A word or stem is half believed to be toxic once it is in this many toxic texts and no clean one.
-DOUBT = 4
+# A word or stem that is only in toxic texts is half believed once the chance of that being luck is this small.
+LUCK = 1e-4
 # How many words of a toxic document mark their sentences as toxic, if they are at least half believed.
 WITNESSES_PER_DOCUMENT = 3
 # The cost of a training word on the wrong side, and the share of it that a respelled witness gets.
@@ -68,7 +69,9 @@ def _distinct_words(labelled: DataFrame) -> DataFrame:
         words, ids, offsets = _read(texts)
         return {"words": arrays.lists(words.take(ids), offsets)}
 
-    rows = annotate(labelled.withColumn("text_id", F.xxhash64("text")), split, "words array<string>", _closed_up(whole_text()))
+    rows = annotate(
+        labelled.withColumn("text_id", F.xxhash64("text")), split, "words array<string>", _closed_up(whole_text())
+    )
     return rows.withColumn("word", F.explode(F.array_distinct("words"))).drop("text", "words")
 
 
@@ -80,10 +83,11 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
 
 def _suspicion(labelled: DataFrame, counts: DataFrame) -> DataFrame:
     """For each word of a toxic text, a value up to 1 for how surely it, or its stem, goes with toxic texts only."""
-    odds = labelled.selectExpr("count_if(label > 0) / (count_if(label <= 0) + 1)").first()[0]
+    odds = labelled.selectExpr("(count_if(label > 0) + 1) / (count_if(label <= 0) + 1)").first()[0]
+    doubt = math.log(LUCK, odds / (1 + odds))
     stems = F.array(F.concat("word", F.lit(" ")), *(F.substring("word", 1, letters) for letters in STEM_LETTERS))
     forms = counts.withColumn("stem", F.explode(F.array_distinct(stems)))
-    belief = (F.sum("toxic") - odds * F.sum("clean")) / (F.sum("toxic") + F.sum("clean") + DOUBT)
+    belief = (F.sum("toxic") - odds * F.sum("clean")) / (F.sum("toxic") + F.sum("clean") + doubt)
     suspects = look_up(forms.where("toxic > 0"), forms.groupBy("stem").agg(belief.alias("belief")), ["stem"])
     return suspects.groupBy("word").agg(F.expr("max(belief * toxic / (toxic + clean)) AS suspicion"))
 
@@ -181,7 +185,9 @@ class _Scorer:
         fresh = [word for word in words if word not in self.margins]
         self.margins.update(zip(fresh, self.machine.margins(fresh).tolist()))
         margins = np.array([self.margins[word] for word in words])
-        worst = pa.array([own[margins[own].argmax()] if len(own) else None for own in np.split(ids, offsets[1:-1])], "int32")
+        worst = pa.array(
+            [own[margins[own].argmax()] if len(own) else None for own in np.split(ids, offsets[1:-1])], "int32"
+        )
         scores = pa.array((1 + np.tanh(1.5 * margins)) / 2)
         return {"score": scores.take(worst).fill_null(0), "worst_word": vocabulary.take(worst)}
 
