@@ -1,7 +1,7 @@
 """Score the quality of texts with supervised subword embeddings, after Joulin et al. (2017).
 
-Every word and character n-gram is hashed to a learned vector. A document is the mean of its vectors, and a softmax
-layer turns that into the probability of each label. Case and punctuation are kept, since they are what gives junk away.
+Every word, pair of words and character n-gram is hashed to a learned vector. A document is the mean of its vectors, and
+a softmax layer turns that into the probability of each label. Case and punctuation are kept, since they give junk away.
 """
 
 from collections.abc import Iterator
@@ -18,44 +18,47 @@ from tillhouse.llm.frames import annotate, whole_text
 from tillhouse.scratch import materialized_briefly
 
 NGRAM_LENGTHS, BUCKET_BITS = (3, 4), 18
-# Rows after the hashed ones: a token for each word that repeats the one before it, and one that ends every text.
+# Rows after the hashed ones: one for all pairs of a word with itself, and one for the end of a text.
 REPEAT, END = (1 << BUCKET_BITS) + 1, (1 << BUCKET_BITS) + 2
 
 
 @dataclass(frozen=True)
 class _Features:
-    """The embedding rows of each distinct word of some texts, and how often each text repeats a word at once."""
+    """The embedding `rows` of each distinct word of some texts, and of the `pairs` that each word in them begins."""
 
     words: Words
     rows: np.ndarray
     offsets: np.ndarray
-    repeats: np.ndarray
+    pairs: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "_Features":
         words = Words.of(texts)
         buckets, offsets = arrays.character_ngrams(words.vocabulary, NGRAM_LENGTHS, BUCKET_BITS)
+        hashes = arrays.word_hashes(words.vocabulary)
         # No n-gram starts at a word's closing space, which leaves a place for the word itself.
-        buckets[0, offsets[1:] - 1] = arrays.word_hashes(words.vocabulary) >> (64 - BUCKET_BITS)
+        buckets[0, offsets[1:] - 1] = hashes >> (64 - BUCKET_BITS)
         used = buckets < 1 << BUCKET_BITS
-        repeated = np.append(np.diff(words.ids, prepend=-1) == 0, False)
-        repeated[words.offsets] = False
-        row_offsets = arrays.offsets_of(used.sum(axis=0))[offsets]
-        return cls(words, buckets.T[used.T], row_offsets, segment_sums(repeated[:-1], words.offsets))
+
+        following = np.roll(words.ids, -1)
+        pairs = ((hashes[words.ids] * arrays.GOLDEN + hashes[following]) >> (64 - BUCKET_BITS)).astype(np.int32)
+        pairs[words.ids == following] = REPEAT
+        pairs[words.offsets[words.offsets > 0] - 1] = END
+        return cls(words, buckets.T[used.T], arrays.offsets_of(used.sum(axis=0))[offsets], pairs)
 
     def means(self, table: np.ndarray) -> np.ndarray:
-        """For each text, the mean of `table` over its features."""
+        """For each text, the mean of `table` over its features. A text without words has only its end."""
         ids, texts = self.words.ids, self.words.offsets
-        sums = segment_sums(segment_sums(table[self.rows], self.offsets)[ids], texts)
-        counts = segment_sums(np.diff(self.offsets)[ids], texts)
-        return (sums + self.repeats * table[REPEAT] + table[END]) / (counts + self.repeats + 1)
+        sums = segment_sums(segment_sums(table[self.rows], self.offsets)[ids] + table[self.pairs], texts)
+        counts = segment_sums(np.diff(self.offsets)[ids] + 1, texts)
+        return np.where(counts > 0, sums / np.maximum(counts, 1), table[END])
 
     def bags(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text, its distinct embedding rows and the share of its features that each has."""
-        sizes = np.diff(self.offsets)
-        for ids, repeats in zip(np.split(self.words.ids, self.words.offsets[1:-1]), self.repeats):
+        sizes, cuts = np.diff(self.offsets), self.words.offsets[1:-1]
+        for ids, pairs in zip(np.split(self.words.ids, cuts), np.split(self.pairs, cuts)):
             own = self.rows[arrays.ranges(self.offsets[ids], sizes[ids])]
-            rows, counts = np.unique(np.concatenate([own, np.full(repeats, REPEAT), [END]]), return_counts=True)
+            rows, counts = np.unique(np.concatenate([own, pairs]) if len(ids) else [END], return_counts=True)
             yield rows.astype(np.int32), (counts / counts.sum()).astype(np.float32)
 
 
@@ -116,7 +119,7 @@ def fit_quality(
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """Add `score`, the probability that `text` has label 1. A null or empty text has only the end token."""
+    """Add `score`, the probability that `text` has label 1. Null, empty and blank texts all score alike."""
     # Both layers are linear, so tasks only need each embedding's effect on the difference of the two logits.
     effects = (model.embeddings @ (model.output[:, 1] - model.output[:, 0])).astype(float)
     bias = float(model.bias[1] - model.bias[0])
