@@ -45,7 +45,12 @@ def test_any_content_survives_the_round_trip_and_forges_no_marker(spark):
         return "".join(random.choices(pieces, k=random.randrange(6))) if random.random() < 0.9 else None
 
     turns = [
-        (random.choice([None, *range(60)]), random.choice([None, -300, *range(9)]), random.choice(["assistant", content()]), content())
+        (
+            random.choice([None, *range(60)]),
+            random.choice([None, -300, *range(9)]),
+            random.choice(["assistant", content()]),
+            content(),
+        )
         for _ in range(900)
     ]
     turns += [*turns[:50], (99, 0, "assistant", "<|é" * 700_000)]

@@ -31,13 +31,21 @@ def test_hits_equal_those_of_sliding_every_window(spark, max_broadcast_bytes):
     random = Random(12)
 
     def text(length: int) -> str:
-        return "".join(random.choice(["a", "A", "b", "7", "é", "É", "c "]) + random.choice(" ,_\n`") for _ in range(length))
-
-    items = [(n % 9, text(random.randint(3, 8))) for n in range(14)] + [(None, text(3)), (20, None), (21, "?"), (22, "x")]
-    rows = [(random.choice([None, 1, n]), content) for n, content in enumerate([*ODD_TEXTS, *(text(n) for n in range(90))])]
+        return "".join(
+            random.choice(["a", "A", "b", "7", "é", "É", "c "]) + random.choice(" ,_\n`") for _ in range(length)
+        )
+
+    items = [
+        (n % 9, text(random.randint(3, 8))) for n in range(14)
+    ] + [(None, text(3)), (20, None), (21, "?"), (22, "x")]
+    rows = [
+        (random.choice([None, 1, n]), content) for n, content in enumerate([*ODD_TEXTS, *(text(n) for n in range(90))])
+    ]
     given = table(spark, "doc_id long, text string", rows + rows[-5:])
     rule = ContaminationRule(window_words=4, min_percent=10, max_broadcast_bytes=max_broadcast_bytes)
-    measured = measure_contamination(with_clashing_columns(given), with_clashing_columns(table(spark, ITEMS, items * 2)), rule)
+    measured = measure_contamination(
+        with_clashing_columns(given), with_clashing_columns(table(spark, ITEMS, items * 2)), rule
+    )
     assert multiset(measured, "doc_id", "text") == multiset(given)
     for row in records(measured):
         hit, found = hits_by_sliding(row["text"], items, 4)
@@ -60,13 +68,17 @@ def test_a_hash_collision_is_no_hit(spark):
     windows = decontamination._windows(table(spark, ITEMS, [(1, "a b")]), 13)
     rows = documents(spark, ["a b"])
     assert decontamination._occurrences(rows, windows).count() == 1
-    assert decontamination._occurrences(rows, windows.selectExpr("* EXCEPT (phrase)", "upper(phrase) AS phrase")).isEmpty()
+    assert decontamination._occurrences(
+        rows, windows.selectExpr("* EXCEPT (phrase)", "upper(phrase) AS phrase")
+    ).isEmpty()
 
 
 def test_empty_tables(spark):
     rows, benchmark = documents(spark, ["a b"]), table(spark, ITEMS, [(1, "a b")])
     assert measure_contamination(rows.limit(0), benchmark).isEmpty()
-    assert multiset(measure_contamination(rows, benchmark.limit(0)), "n_words", "n_hit", "contaminated") == {(2, 0, False): 1}
+    assert multiset(
+        measure_contamination(rows, benchmark.limit(0)), "n_words", "n_hit", "contaminated"
+    ) == {(2, 0, False): 1}
 
 
 def test_query_equals_its_sql_on_the_sample(spark, sample):

@@ -68,7 +68,9 @@ def test_odd_rows_and_very_long_texts(spark, model):
 
 def test_without_training_rows_nothing_is_determined(spark):
     untrained, rows = fit_languages(table(spark, "text string, lang string", [])), documents(spark, ["tako", None])
-    assert [(row["lang_pred"], row["score"]) for row in records(identify_languages(rows, untrained))] == [("und", 0)] * 2
+    assert [
+        (row["lang_pred"], row["score"]) for row in records(identify_languages(rows, untrained))
+    ] == [("und", 0)] * 2
     assert keep_identified(rows, untrained).isEmpty()
 
 
@@ -85,5 +87,7 @@ def test_query_is_accurate_on_held_out_documents_without_their_labels(spark, sam
     assert np.mean([row["lang_pred"] == truth[row["doc_id"]] for row in result if row["held_out"]]) >= 0.97
 
     hidden = F.when(in_fold(3, 1), "hidden").otherwise(F.col("lang"))
-    queries.read_table(spark, sample, "documents").withColumn("lang", hidden).write.parquet(f"{tmp_path}/documents.parquet")
+    queries.read_table(spark, sample, "documents").withColumn("lang", hidden).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
     assert records(queries.document_languages(spark, str(tmp_path))) == result

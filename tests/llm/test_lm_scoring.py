@@ -42,7 +42,9 @@ class TextbookModels:
             "n_known": np.count_nonzero(counts),
             "train_tokens": total,
             "base_score": math.fsum(math.log10((n + 1) / (total + len(self.tokens) + 1)) for n in counts),
-            "score": sum(n * math.log10(self.probability(*step)) for step, n in Counter(steps(text, self.order)).items()),
+            "score": sum(
+                n * math.log10(self.probability(*step)) for step, n in Counter(steps(text, self.order)).items()
+            ),
         }
 
     def assert_agrees(self, row: dict, text: str | None) -> None:

@@ -35,7 +35,9 @@ def groups_by_all_pairs(rows: list[tuple], forest: Forest) -> Counter:
 
     ids, sets = [doc_id for doc_id, _ in rows], [shingles(lowered_words(text)) for _, text in rows]
     links = [(a, b) for a, b in itertools.combinations(range(len(rows)), 2) if linked(sets[a], sets[b])]
-    return Counter((own, len(s), first, own == first) for own, s, first in zip(ids, sets, smallest_reachable(ids, links)))
+    return Counter(
+        (own, len(s), first, own == first) for own, s, first in zip(ids, sets, smallest_reachable(ids, links))
+    )
 
 
 def fresh_words(random: Random, count: int) -> list[str]:
@@ -62,7 +64,9 @@ def hard_texts() -> list[str]:
 @pytest.mark.parametrize(("forest", "batch_rows"), [(Forest(), "10000"), (Forest(3, 85), "37")])
 def test_groups_equal_those_of_all_pairs(spark, settings, forest, batch_rows):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
-    rows = list(enumerate([*hard_texts(), *ODD_TEXTS, *ODD_TEXTS, "X", "a b", "A\tB", "b a", "a a a a a a a", "a a a a a"]))
+    rows = list(
+        enumerate([*hard_texts(), *ODD_TEXTS, *ODD_TEXTS, "X", "a b", "A\tB", "b a", "a a a a a a a", "a a a a a"])
+    )
     rows += [rows[0], rows[-1], (None, rows[1][1]), (None, "no id"), (None, "NO ID"), (2, "shares an id")]
     found = find_near_duplicates(with_clashing_columns(table(spark, "doc_id long, text string", rows)), forest)
     assert multiset(found) == groups_by_all_pairs(rows, forest)
@@ -87,7 +91,9 @@ def test_a_large_group_costs_a_few_comparisons_per_document(spark):
 
 def test_roots_agree_as_often_as_the_similarity_predicts():
     random, forest = Random(17), Forest(shingle_words=1)
-    texts = [" ".join(part) for words in (fresh_words(random, 100) for _ in range(400)) for part in (words[:90], words[10:])]
+    texts = [
+        " ".join(part) for words in (fresh_words(random, 100) for _ in range(400)) for part in (words[:90], words[10:])
+    ]
     roots = forest.sketch(pa.array(texts))["places"].flatten().field("root").to_numpy().reshape(-1, 2, forest.trees)
     assert np.mean(roots[:, 0] == roots[:, 1]) == pytest.approx(0.8**forest.root_labels, abs=0.02)
     assert (roots[:, 0] == roots[:, 1]).any(axis=1).all()
@@ -98,7 +104,9 @@ def test_one_row_of_each_group_stays_and_long_texts_are_compared_whole(spark):
     start, end, other_end = (" ".join(fresh_words(random, 70_000)) for _ in range(3))
     kept = [(1, "a b"), (3, f"{start} {end}"), (5, f"{start} {other_end}"), (6, None), (6, None), (7, ""), (None, "c")]
     dropped = [(1, "a b"), (2, "A B"), (2, "A B"), (None, "a  b"), (4, f"new {start} {end}")]
-    given, expected = (with_clashing_columns(table(spark, "doc_id long, text string", rows)) for rows in (kept + dropped, kept))
+    given, expected = (
+        with_clashing_columns(table(spark, "doc_id long, text string", rows)) for rows in (kept + dropped, kept)
+    )
     assert multiset(drop_near_duplicates(given)) == multiset(expected)
 
 

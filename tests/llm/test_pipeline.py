@@ -21,7 +21,9 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
         105: f"{prose(random, 50)} password=invented1",
     }
     texts = {**dict(enumerate(clean)), **planted, None: prose(random, 50)}
-    rows = [(n, text, "aa" if n else None, "large" if n and n < 55 else None, len(text or "")) for n, text in texts.items()]
+    rows = [
+        (n, text, "aa" if n else None, "large" if n and n < 55 else None, len(text or "")) for n, text in texts.items()
+    ]
     docs = with_clashing_columns(table(spark, DOCUMENTS, [*rows, rows[2]]))
     table(spark, "item_id long, text string", [(1, item)]).write.parquet(f"{tmp_path}/benchmark.parquet")
 

@@ -9,7 +9,9 @@ from tillhouse.llm import queries, range_join
 from tillhouse.llm.range_join import RangeJoin, find_near_vectors
 
 VECTORS = "vec_id long, embedding array<double>"
-UNUSABLE = [None, [], [0.0, 0.0, -0.0], [1.0, None, 0.0], [1.0, math.nan, 0.0], [math.inf, 0.0, 0.0], [1.0, -math.inf, 0.0]]
+UNUSABLE = [
+    None, [], [0.0, 0.0, -0.0], [1.0, None, 0.0], [1.0, math.nan, 0.0], [math.inf, 0.0, 0.0], [1.0, -math.inf, 0.0]
+]
 
 
 def groups_by_all_pairs(rows: list[tuple], min_cosine: float) -> Counter:
@@ -51,7 +53,9 @@ def test_a_dense_group_is_counted_without_listing_its_pairs(spark):
 
 
 def test_only_vectors_near_a_boundary_are_replicated(spark):
-    vectors = table(spark, "node long, embedding array<double>", enumerate(np.random.default_rng(1).normal(size=(2000, 3)).tolist()))
+    vectors = table(
+        spark, "node long, embedding array<double>", enumerate(np.random.default_rng(1).normal(size=(2000, 3)).tolist())
+    )
     assert range_join._placed(vectors, RangeJoin(0.999)).selectExpr("avg(size(visits))").first()[0] < 0.2
 
 

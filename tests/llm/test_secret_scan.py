@@ -30,7 +30,11 @@ EXAMPLES = {
 
 def spans_by_backtracking(text: str | None, rules=RULES) -> list[dict]:
     found = [
-        (match.start(), place, {"kind": rule.kind, "start": match.start(), "end": match.end(), "secret_start": match.start(1)})
+        (
+            match.start(),
+            place,
+            {"kind": rule.kind, "start": match.start(), "end": match.end(), "secret_start": match.start(1)},
+        )
         for place, rule in enumerate(rules)
         for match in re.finditer(f"{rule.context}({rule.secret})", text or "", re.ASCII)
         if len(match[1]) >= rule.min_length
@@ -41,7 +45,10 @@ def spans_by_backtracking(text: str | None, rules=RULES) -> list[dict]:
 def test_the_automaton_finds_what_each_rule_finds_by_itself():
     random = Random(1)
     pieces = [*EXAMPLES.values(), "token", "Secret", "ſecret", "toKen", "AKIA", "abcdef", "ABC123", *" =:'\"\né😀-" * 2]
-    texts = ["".join(p[: random.choice([3, 99, 99])] for p in random.choices(pieces, k=random.randrange(25))) for _ in range(4000)]
+    texts = [
+        "".join(p[: random.choice([3, 99, 99])] for p in random.choices(pieces, k=random.randrange(25)))
+        for _ in range(4000)
+    ]
     assert Scanner(RULES).scan(pa.array(texts))["secrets"].to_pylist() == list(map(spans_by_backtracking, texts))
 
 
@@ -52,7 +59,9 @@ def test_a_match_that_is_too_short_still_uses_up_its_text():
 
 def test_the_automaton_is_minimal():
     # Four states remember how much of "abb" has just been read, and one is dead.
-    assert len(compile_patterns(["(?:a|b)*abb"]).accepts) == len(compile_patterns(["(?:a*b*)*a(?:bb|b{2})"]).accepts) == 5
+    assert len(compile_patterns(["(?:a|b)*abb"]).accepts) == len(
+        compile_patterns(["(?:a*b*)*a(?:bb|b{2})"]).accepts
+    ) == 5
 
 
 def test_lanes_agree_with_a_plain_run_when_the_state_depends_on_the_distant_past():
@@ -91,7 +100,10 @@ def test_query_on_the_sample(spark, sample):
     assert len(result) == len(texts) and any(row["spans"] for row in result)
     for row in result:
         base, every = (
-            [f"{span['kind']}:{span['start']}:{span['end']}" for span in spans_by_backtracking(texts[row["doc_id"]], rules)]
+            [
+                f"{span['kind']}:{span['start']}:{span['end']}"
+                for span in spans_by_backtracking(texts[row["doc_id"]], rules)
+            ]
             for rules in (BASE_RULES, RULES)
         )
         counts = {f"n_{rule.kind}": sum(span.startswith(rule.kind) for span in base) for rule in BASE_RULES}

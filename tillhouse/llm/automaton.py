@@ -100,7 +100,9 @@ class _Graph:
     def _add_item(self, kind, value, state: int, any_case: bool) -> int:
         if kind is syntax.SUBPATTERN:
             _, flags_on, flags_off, items = value
-            return self.add_sequence(items, state, bool(any_case or flags_on & IGNORECASE) and not flags_off & IGNORECASE)
+            return self.add_sequence(
+                items, state, bool(any_case or flags_on & IGNORECASE) and not flags_off & IGNORECASE
+            )
         if kind is syntax.BRANCH:
             return self.new_state(*[self.add_sequence(items, state, any_case) for items in value[1]])
         if kind is syntax.MAX_REPEAT:

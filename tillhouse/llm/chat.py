@@ -88,7 +88,9 @@ def format_conversations(
     def assemble(conversations: pa.Array) -> pa.Array:
         sizes = pc.binary_length(conversations.flatten().field("text")).to_numpy() + len(TURN_START + TURN_END)
         sizes = segment_sums(sizes, offsets_of(conversations.value_lengths().to_numpy()))
-        parts = [_assemble(part, trained_roles).cast(arrow_type) for part in slices(conversations, sizes, ASSEMBLY_BYTES)]
+        parts = [
+            _assemble(part, trained_roles).cast(arrow_type) for part in slices(conversations, sizes, ASSEMBLY_BYTES)
+        ]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))

@@ -1,8 +1,8 @@
 """Score texts with a pretrained PPM byte model, next to an add-one word model as a yardstick.
 
 Both models are tables of counts over the whole training corpus, and nothing is pruned. Their most frequent entries, up
-to a fixed number, travel with the tasks and settle nearly every byte and word where it is read. The rest is looked up by
-joins, so scores do not depend on that number.
+to a fixed number, travel with the tasks and settle nearly every byte and word where it is read. The rest is looked up
+by joins, so scores do not depend on that number.
 
 Texts are scored with A-Z in lower case. Their tokens are the words between ASCII white space, and one end token.
 """
@@ -125,7 +125,9 @@ class _FrequentEntries:
             "n_words": np.diff(words.offsets),
             "known": segment_sums(known, words.offsets),
             "log10_counts": segment_sums(np.log10(counts + 1)[words.ids], words.offsets),
-            "rare_words": lists(words.vocabulary.take(words.ids[rare_words]), np.searchsorted(rare_words, words.offsets)),
+            "rare_words": lists(
+                words.vocabulary.take(words.ids[rare_words]), np.searchsorted(rare_words, words.offsets)
+            ),
         }
 
 
@@ -161,7 +163,9 @@ def score_texts(documents: DataFrame, model: CorpusModel, frequent_entries: int
         return F.col(column) + F.coalesce(f"more_{column}", F.lit(0))
 
     n_tokens = F.col("n_words") + 1
-    base_score = total("log10_counts") + math.log10(ends + 1) - n_tokens * math.log10(train_tokens + distinct_tokens + 1)
+    base_score = total("log10_counts") + math.log10(ends + 1) - n_tokens * math.log10(
+        train_tokens + distinct_tokens + 1
+    )
     scored = rows.join(rest, "number", "left").select(
         "row.*",
         n_tokens.alias("n_tokens"),

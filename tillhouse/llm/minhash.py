@@ -103,9 +103,9 @@ class Forest:
     def neighbours(self, entries: pa.RecordBatch) -> pa.RecordBatch:
         """For a run of `(node, size, root, path)` in the trees' order: the candidates of each entry that may have any.
 
-        An entry's `depth` is the number of path labels that it takes to make its region a leaf. Its `neighbours` are the
-        others in that leaf and the adjacent entry with the longest `common` prefix, unless their sizes rule out a link.
-        It is `crowded` if its root has entries besides these: the region was split, or may go on beyond this run.
+        An entry's `depth` is the number of path labels that it takes to make its region a leaf. Its `neighbours` are
+        the others in that leaf and the adjacent entry with the longest `common` prefix, unless their sizes rule out a
+        link. It is `crowded` if its root has entries besides these: the region was split, or may go on beyond this run.
         """
         roots, paths, sizes = (entries[column].to_numpy() for column in ("root", "path", "size"))
         labels, leaf = paths.astype(">i8").view(np.uint8).reshape(-1, PATH_LABELS), self.leaf_size
@@ -114,7 +114,9 @@ class Forest:
         depth = sliding_window_view(around, leaf, axis=1).min(axis=2).max(axis=1) + 1
 
         steps = np.concatenate([-np.arange(1, leaf + 1), np.arange(1, leaf + 1)])
-        shared = np.hstack([np.minimum.accumulate(side, axis=1) for side in (around[:, leaf - 1 :: -1], around[:, leaf:])])
+        shared = np.hstack(
+            [np.minimum.accumulate(side, axis=1) for side in (around[:, leaf - 1 :: -1], around[:, leaf:])]
+        )
         common = shared.max(axis=1)
         nearest = (abs(steps) == 1) & (shared >= np.maximum(common, 0)[:, None])
         own, step = np.nonzero((shared >= depth[:, None]) | nearest)

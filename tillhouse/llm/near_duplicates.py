@@ -96,7 +96,9 @@ def _unsettled(entries: DataFrame, components: DataFrame, small: bool) -> DataFr
     """
     members = entries.join(broadcast_if_few(components), "node", "left")
     members = members.selectExpr("root", "node", "crowded", "coalesce(component, node) AS component")
-    regions = members.groupBy("root").agg(*named(mixed="min(component) != max(component)", lowest="xxhash64(min(node))"))
+    regions = members.groupBy("root").agg(
+        *named(mixed="min(component) != max(component)", lowest="xxhash64(min(node))")
+    )
     mixed = look_up(members, regions.where("mixed"), ["root"], "inner", small)
     return mixed.selectExpr("node", "component", "IF(crowded, NULL, lowest) AS group").distinct()
 
@@ -127,7 +129,9 @@ def _contenders(prefixes: DataFrame) -> DataFrame:
     """The documents of each group that may have a partner in it. Those outside its own component are active."""
     prefixes, small = prefixes.withColumn("is_active", F.expr("rank != group")), prefixes.count() <= BROADCAST_KEYS
     bounds = "struct(min(size) {0} AS smallest, max(largest_partner) {0} AS largest_accepted)"
-    partners = prefixes.groupBy("shingle").agg(*named(anyone=bounds.format(""), active=bounds.format("FILTER (WHERE is_active)")))
+    partners = prefixes.groupBy("shingle").agg(
+        *named(anyone=bounds.format(""), active=bounds.format("FILTER (WHERE is_active)"))
+    )
     return (
         look_up(prefixes, partners, ["shingle"], small=small)
         .withColumn("partner", F.expr("IF(is_active, anyone, active)"))

@@ -55,8 +55,12 @@ class _Level:
         grams, same = np.unique(_shortened(grams, order), return_inverse=True)
         contexts, owners = np.unique(grams >> 8, return_inverse=True)
         counts = np.bincount(same, counts)
-        in_parent = _look_up(parent.grams, _shortened(grams, order - 1), parent.counts)[0] if parent else np.ones(len(grams))
-        return cls(grams, counts, contexts, np.bincount(owners, counts), np.bincount(owners), np.bincount(owners, in_parent))
+        in_parent = _look_up(
+            parent.grams, _shortened(grams, order - 1), parent.counts
+        )[0] if parent else np.ones(len(grams))
+        return cls(
+            grams, counts, contexts, np.bincount(owners, counts), np.bincount(owners), np.bincount(owners, in_parent)
+        )
 
 
 class ContextTrie:
@@ -69,14 +73,18 @@ class ContextTrie:
             self.levels.append(_Level.of(*counted, depth, self.levels[-1] if depth else None))
 
     def log10_probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """Of each gram's last byte: escape to ever shorter contexts until one has seen it, and last to all bytes alike."""
+        """Of each gram's last byte: escape to shorter contexts until one has seen it, or else to all bytes alike."""
         result, excluded, pending = np.zeros(len(grams)), np.zeros(len(grams)), np.arange(len(grams))
         for depth, level in reversed(list(enumerate(self.levels))):
             short = _shortened(grams[pending], depth)
             (count,) = _look_up(level.grams, short, level.counts)
-            total, escapes, ruled_out = _look_up(level.contexts, short >> 8, level.totals, level.successors, level.ruled_out)
+            total, escapes, ruled_out = _look_up(
+                level.contexts, short >> 8, level.totals, level.successors, level.ruled_out
+            )
             seen = total > 0
-            result[pending[seen]] += np.log10(np.where(count > 0, count, escapes)[seen] / (total - excluded + escapes)[seen])
+            result[pending[seen]] += np.log10(
+                np.where(count > 0, count, escapes)[seen] / (total - excluded + escapes)[seen]
+            )
             pending, excluded = pending[count == 0], ruled_out[count == 0]
         result[pending] -= np.log10(256 - excluded)
         return result

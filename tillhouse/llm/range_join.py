@@ -71,7 +71,9 @@ def _placed(vectors: DataFrame, join: RangeJoin) -> DataFrame:
     """Add each vector's `home` cell and the cells that it `visits`. A length that has no pivot has a single cell."""
     wanted = min(max(vectors.count() // join.cell_vectors, MIN_PIVOTS), MAX_PIVOTS)
     drawn = vectors.orderBy(F.xxhash64("node")).limit(wanted).select("embedding").toArrow().combine_chunks()
-    pivots = {length: _unit_vectors(rows["embedding"]) for batch in drawn.to_batches() for length, rows in _by_length(batch)}
+    pivots = {
+        length: _unit_vectors(rows["embedding"]) for batch in drawn.to_batches() for length, rows in _by_length(batch)
+    }
 
     def place(rows: pa.RecordBatch, centres: np.ndarray) -> pa.RecordBatch:
         cosines = _unit_vectors(rows["embedding"]) @ centres.T
@@ -88,7 +90,9 @@ def _placed(vectors: DataFrame, join: RangeJoin) -> DataFrame:
             for start in range(0, len(rows), STEP):
                 yield place(rows.slice(start, STEP), pivots.get(length, np.eye(1, length)))
 
-    return vectors.mapInArrow(place_all, StructType([*vectors.schema, *StructType.fromDDL("home long, visits array<long>")]))
+    return vectors.mapInArrow(
+        place_all, StructType([*vectors.schema, *StructType.fromDDL("home long, visits array<long>")])
+    )
 
 
 def _cell_members(placed: DataFrame) -> DataFrame:
@@ -141,7 +145,7 @@ def _join_tile(tile: pa.RecordBatch, min_cosine: float) -> pa.Table:
 
 
 def find_near_vectors(embeddings: DataFrame, join: RangeJoin = RangeJoin()) -> DataFrame:
-    """For each `(vec_id, embedding)` row: `vec_id`, `n_links`, the smallest id it reaches as `component_id`, and `kept`.
+    """For each `(vec_id, embedding)` row: `vec_id`, `n_links`, `component_id` (the least id it reaches) and `kept`.
 
     Two rows are linked if their cosine, in double precision, is at least `join.min_cosine`. A vector that is null or
     zero, or has a null or non-finite component, links with nothing, and neither do vectors of different lengths. Rows
@@ -160,7 +164,9 @@ def find_near_vectors(embeddings: DataFrame, join: RangeJoin = RangeJoin()) -> D
         found = materialize(map_tiles(dealt, CELL, work, f"node {node}, links long, root {node}"), "tile-links")
     edges = found.where("node != root").selectExpr("greatest(node, root) AS high", "least(node, root) AS low")
     components = connected_components(edges, BROADCAST_KEYS)
-    linked = materialize(found.groupBy("node").agg(*named(links="sum(links)")).join(components, "node", "left"), "links")
+    linked = materialize(
+        found.groupBy("node").agg(*named(links="sum(links)")).join(components, "node", "left"), "links"
+    )
 
     rows = rows.join(materialize(distinct.where("copies > 1"), "repeated-vectors"), "embedding", "left")
     rows = rows.withColumn("node", F.coalesce("node", "identity")).join(linked, "node", "left")

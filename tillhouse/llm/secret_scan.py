@@ -66,7 +66,9 @@ class Scanner:
         matches = np.array(sorted(self._matches(data)), np.int64).reshape(-1, 4)
         starts, rules, secret_starts, ends = matches.T
         text_starts = offsets[np.searchsorted(offsets, starts, "right") - 1]
-        origin, start, secret_start, end = character_positions(data, np.stack([text_starts, starts, secret_starts, ends]))
+        origin, start, secret_start, end = character_positions(
+            data, np.stack([text_starts, starts, secret_starts, ends])
+        )
         kinds = pa.array([rule.kind for rule in self.rules]).take(rules)
         spans = structs(kind=kinds, start=start - origin, end=end - origin, secret_start=secret_start - origin)
         return {"secrets": lists(spans, np.searchsorted(starts, offsets))}

@@ -21,7 +21,9 @@ DECAY, MAX_SKIPPED = 0.6, 3
 DEGREE = 2
 BATCH_WORDS = 512
 
-_TRIPLES = np.array([at for at in itertools.combinations(range(MAX_WORD_LETTERS + 2), 3) if at[2] - at[0] - 2 <= MAX_SKIPPED])
+_TRIPLES = np.array(
+    [at for at in itertools.combinations(range(MAX_WORD_LETTERS + 2), 3) if at[2] - at[0] - 2 <= MAX_SKIPPED]
+)
 
 
 def _batches(words: Sequence[str]) -> Iterator[np.ndarray]:
@@ -115,7 +117,9 @@ def fit_machine(landmarks: Landmarks, words: Sequence[str], signs: np.ndarray, c
     for _ in range(100):
         support = signs * (features @ weights - 1) < 1
         scaled = features[support].T * costs[support]
-        step = np.linalg.solve(np.eye(len(weights)) + scaled @ features[support], scaled @ (signs[support] + 1)) - weights
+        step = np.linalg.solve(
+            np.eye(len(weights)) + scaled @ features[support], scaled @ (signs[support] + 1)
+        ) - weights
         before = objective(weights)
         while objective(weights + step) > before:
             step /= 2

@@ -18,7 +18,9 @@ def dealt_into_tiles(members: DataFrame, group: Sequence[str], block_weight: int
     `first` block, always an active one, with a `second`. So two members meet once if either is active, and else never.
     """
     blocks = f"int(ceil(sum(IF({{}}, weight, 0)) / {block_weight}))"
-    sizes = members.groupBy(*group).agg(*named(active=blocks.format("is_active"), passive=blocks.format("NOT is_active")))
+    sizes = members.groupBy(*group).agg(
+        *named(active=blocks.format("is_active"), passive=blocks.format("NOT is_active"))
+    )
     return (
         members.join(broadcast_if_few(materialize(sizes.where("active > 0"), "blocks")), list(group))
         .selectExpr(
@@ -31,7 +33,9 @@ def dealt_into_tiles(members: DataFrame, group: Sequence[str], block_weight: int
     )
 
 
-def map_tiles(dealt: DataFrame, group: Sequence[str], work: Callable[[pa.RecordBatch], pa.Table], columns: str) -> DataFrame:
+def map_tiles(
+    dealt: DataFrame, group: Sequence[str], work: Callable[[pa.RecordBatch], pa.Table], columns: str
+) -> DataFrame:
     def run(tile: pa.Table) -> pa.Table:
         return work(tile.combine_chunks().to_batches()[0])
 
