@@ -25,6 +25,24 @@ CACHED_SHINGLES = 1 << 16
 MATRIX_COLUMNS = 2048
 
 
+def _overlaps(sets: pa.Array) -> np.ndarray:
+    """The size of the intersection of every two different sets."""
+    # Shingles are numbered as they first appear, so a run of numbers is held by few of the sets.
+    numbers = sets.flatten().dictionary_encode().indices.to_numpy()
+    is_shared = np.bincount(numbers) > 1
+    entries = np.flatnonzero(is_shared[numbers])
+    entries = entries[np.argsort(numbers[entries])]
+    holders = arrays.owners(arrays.offsets_of(sets.value_lengths().to_numpy()))[entries]
+    runs, columns = np.divmod(np.cumsum(is_shared)[numbers[entries]], MATRIX_COLUMNS)
+    overlaps, cuts = np.zeros((len(sets), len(sets)), np.int64), np.flatnonzero(np.diff(runs)) + 1
+    for own_holders, own_columns in zip(np.split(holders, cuts), np.split(columns, cuts)):
+        rows, places = np.unique(own_holders, return_inverse=True)
+        has = np.zeros((len(rows), MATRIX_COLUMNS), np.float32)
+        has[places, own_columns] = 1
+        overlaps[np.ix_(rows, rows)] += (has @ has.T).astype(np.int64)
+    return overlaps
+
+
 @dataclass(frozen=True)
 class Forest:
     """Documents are linked if their sets of word shingles have a Jaccard similarity of at least `min_percent`."""
@@ -133,18 +151,8 @@ class Forest:
         """For rows `(component, shingles)`: each component, as `high`, with the lowest one that links here lead to."""
         tile = tile.take(np.lexsort([part.to_numpy() for part in reversed(tile["component"].flatten())]))
         sizes = tile["shingles"].value_lengths().to_numpy().astype(np.int64)
-        # Shingles are numbered as they first appear, so a run of numbers is held by few of the documents.
-        numbers = tile["shingles"].flatten().dictionary_encode().indices.to_numpy()
-        is_shared = np.bincount(numbers) > 1
-        holders = np.repeat(np.arange(len(tile)), sizes)[is_shared[numbers]]
-        runs, columns = np.divmod(np.cumsum(is_shared)[numbers[is_shared[numbers]]], MATRIX_COLUMNS)
-        overlaps = np.zeros((len(tile), len(tile)), np.int64)
-        for run in np.unique(runs):
-            rows, places = np.unique(holders[runs == run], return_inverse=True)
-            has = np.zeros((len(rows), MATRIX_COLUMNS), np.float32)
-            has[places, columns[runs == run]] = 1
-            overlaps[np.ix_(rows, rows)] += (has @ has.T).astype(np.int64)
         roots = np.arange(len(tile))
-        unite(roots, *np.nonzero(np.triu(self.is_linked(overlaps, sizes[:, None] + sizes), 1)))
+        linked = self.is_linked(_overlaps(tile["shingles"]), sizes[:, None] + sizes)
+        unite(roots, *np.nonzero(np.triu(linked, 1)))
         moved = np.flatnonzero(roots != np.arange(len(tile)))
         return pa.table({"high": tile["component"].take(moved), "low": tile["component"].take(roots[moved])})

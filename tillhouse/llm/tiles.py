@@ -17,7 +17,7 @@ def dealt_into_tiles(members: DataFrame, group: Sequence[str], block_weight: int
     A group's active members, and then its others, are hashed into blocks of about `block_weight`. A tile pairs its
     `first` block, always an active one, with a `second`. So two members meet once if either is active, and else never.
     """
-    blocks = f"int(ceil(sum(IF({{}}, weight, 0)) / {block_weight}))"
+    blocks = f"int(ceil(sum(IF({{}}, least(weight, {block_weight}), 0)) / {block_weight}))"
     sizes = members.groupBy(*group).agg(
         *named(active=blocks.format("is_active"), passive=blocks.format("NOT is_active"))
     )
