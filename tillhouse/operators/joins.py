@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.sql import listed
 
 
-def look_up(rows: DataFrame, entries: DataFrame, key: Sequence[str], how: str = "left", small: bool = False) -> DataFrame:
+def look_up(
+    rows: DataFrame, entries: DataFrame, key: Sequence[str], how: str = "left", small: bool = False
+) -> DataFrame:
     """Join `rows`, in which any key may be hot, to `entries`, an aggregate with one or a few rows per key.
 
     Joined directly, an aggregate lends the join its own partitioning, and adaptive execution then cannot split a
