@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from unittest.mock import patch
 
 import pytest
+from pyspark.errors import PythonException
 
 from tests.support import brute_force
 from tests.support.odd_tables import LAST_WEEK, NOW
@@ -23,18 +24,7 @@ from tests.support.tables import (
 from tillhouse import schemas
 from tillhouse.feeds import SALES
 from tillhouse.operators.constraints import ALL_RULES
-from tillhouse.plans import (
-    archiving,
-    catalog,
-    inventory,
-    listings,
-    loading,
-    quality,
-    recovery,
-    sales,
-    sales_fact,
-    weekly,
-)
+from tillhouse.plans import catalog, inventory, listings, loading, quality, recovery, sales, sales_fact, weekly
 from tillhouse.plans.archiving import archive_files
 from tillhouse.plans.job_log import merge_events, read_log
 from tillhouse.plans.setup import adopt, set_up
@@ -314,10 +304,11 @@ def test_a_very_long_report_id_survives_load_and_replay(spark, empty_warehouse,
     assert tuples(replay.inserted, "report_id", "sku") == list(zip(reports, reports))
 
 
-def test_a_file_that_could_not_be_stored_is_not_in_the_manifest(spark, empty_warehouse):
+def test_a_file_that_could_not_be_stored_is_not_in_the_manifest(spark, empty_warehouse, tmp_path):
     files = landed_reports(landed(spark, ("US", "R1", GOOD)), SALES)
-    with patch.object(archiving, "write_folder", side_effect=OSError("no space left")), pytest.raises(OSError):
-        archive_files(empty_warehouse, files)
+    (tmp_path / "no folder").touch()
+    with pytest.raises(PythonException, match="Not a directory"):
+        archive_files(Warehouse(spark, empty_warehouse.root, f"{tmp_path}/no folder"), files)
     assert empty_warehouse[schemas.ARCHIVE_MANIFEST].read().isEmpty()
     archive_files(empty_warehouse, files)
     assert list(archived(empty_warehouse).values()) == [GOOD]

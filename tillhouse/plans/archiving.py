@@ -9,7 +9,7 @@ from tillhouse.operators.joins import at_least
 from tillhouse.operators.merges import last_per_key, rows_to_insert
 from tillhouse.schemas import ARCHIVE_MANIFEST, QUARANTINE
 from tillhouse.scratch import materialized_briefly
-from tillhouse.sources.folders import write_folder
+from tillhouse.sources.folders import storing
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -37,13 +37,13 @@ def archive_files(warehouse: Warehouse, files: DataFrame) -> None:
     known = at_least(manifest.read(), "landed_at", files, "min(landed_at)").selectExpr(*delivery, "false AS is_new")
     new = rows_to_insert(known, files.selectExpr(*delivery, "true AS is_new"), key)
     current = last_per_key(known.union(new), ["s3_key"], ["landed_at", "file_id"]).where("is_new")
-    steps = current.selectExpr(*delivery, "'store' AS step").union(new.selectExpr(*delivery, "'enter' AS step"))
+    steps = new.join(current.selectExpr(*key, "true AS is_current"), key, "left")
     with materialized_briefly(steps, "deliveries") as steps:
-        if not steps.isEmpty():
-            recent = at_least(files, "landed_at", steps, "min(landed_at)")
-            write_folder(recent.join(steps.where("step = 'store'"), key, "left_semi"), warehouse.archive_folder)
-            entries = recent.selectExpr("* EXCEPT (payload)", "octet_length(payload) AS size_bytes")
-            manifest.append(entries.join(steps.where("step = 'enter'"), key, "left_semi"))
+        recent = at_least(files, "landed_at", steps, "min(landed_at)").join(steps.select(*key, "is_current"), key)
+        entries = recent.selectExpr(
+            "* EXCEPT (payload)", "octet_length(payload) AS size_bytes", "IF(is_current, payload, NULL) AS payload"
+        )
+        manifest.append(storing(entries, warehouse.archive_folder))
 
 
 def quarantine_files(warehouse: Warehouse, verdicts: DataFrame) -> None:

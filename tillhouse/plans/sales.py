@@ -76,7 +76,9 @@ def index_reports(warehouse: Warehouse) -> DataFrame:
     staged = staging.version()
     weeks = staged.dates_beyond(index.version().built_from or [])
     if weeks != []:
-        index.replace(staging.read(weeks).select(*STAGED_REPORTS.columns).distinct(), [], built_from=staged.batches)
+        reports = staging.read(weeks).select(*STAGED_REPORTS.columns).distinct()
+        known = index.read().where(staging.on_dates(weeks))
+        index.replace(reports.join(known, reports.columns, "left_anti"), [], built_from=staged.batches)
     return index.read()
 
 

@@ -156,17 +156,26 @@ def _stored_name(key: str) -> str:
     return posixpath.join(prefix if _is_plain(prefix) else "", f"{hashlib.sha256(key.encode()).hexdigest()}.escaped")
 
 
-def write_folder(objects: DataFrame, folder: str) -> None:
-    """Store each `payload` as the file `s3_key` below the folder. Repeating a task changes nothing."""
+def storing(objects: DataFrame, folder: str) -> DataFrame:
+    """The rows without `payload`. Each comes out only once that, unless null, is stored as `s3_key` below the folder.
+
+    Repeating a task changes nothing.
+    """
     folder = HadoopFiles(objects.sparkSession, folder).qualified(folder)
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = open_folder(folder)
         for batch in batches:
-            for key, payload in zip(batch["s3_key"].to_pylist(), batch["payload"]):
+            wanted = batch.filter(batch["payload"].is_valid())
+            for key, payload in zip(wanted["s3_key"].to_pylist(), wanted["payload"]):
                 if (name := _stored_name(key)) != key:
                     _write(files, root, f"{name}-key", pa.py_buffer(key.encode()))
                 _write(files, root, name, payload.as_buffer())
-            yield batch.select(["s3_key"])
+            yield batch.drop_columns("payload")
 
-    objects.select("s3_key", "payload").mapInArrow(store, "s3_key string").write.format("noop").mode("append").save()
+    return objects.mapInArrow(store, objects.drop("payload").schema)
+
+
+def write_folder(objects: DataFrame, folder: str) -> None:
+    """Store each `payload` as the file `s3_key` below the folder."""
+    storing(objects.select("s3_key", "payload"), folder).write.format("noop").mode("append").save()
