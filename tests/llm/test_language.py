@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, documents, prose, records, stored, table, with_clashing_columns
-from tillhouse.llm import queries
+from tests.llm.support import ODD_TEXTS, documents, multiset, prose, records, stored, table, with_clashing_columns
+from tillhouse.llm import language, queries
 from tillhouse.llm.arrays import offsets_of
 from tillhouse.llm.frames import in_fold
 from tillhouse.llm.language import fit_languages, identify_languages, keep_identified, viterbi
@@ -24,7 +24,9 @@ def model(spark):
     return fit_languages(with_clashing_columns(table(spark, "text string, lang string", rows)))
 
 
-def test_viterbi_finds_the_best_of_all_labellings():
+@pytest.mark.parametrize("lane_words", [1, 3, 1000])
+def test_viterbi_finds_the_best_of_all_labellings(monkeypatch, lane_words):
+    monkeypatch.setattr(language, "LANE_WORDS", lane_words)
     random = np.random.default_rng(0)
     offsets = offsets_of(random.integers(0, 7, 60))
     scores = random.integers(-6, 1, (offsets[-1], 3)).astype(np.float32)
@@ -68,9 +70,7 @@ def test_odd_rows_and_very_long_texts(spark, model):
 
 def test_without_training_rows_nothing_is_determined(spark):
     untrained, rows = fit_languages(table(spark, "text string, lang string", [])), documents(spark, ["tako", None])
-    assert [
-        (row["lang_pred"], row["score"]) for row in records(identify_languages(rows, untrained))
-    ] == [("und", 0)] * 2
+    assert multiset(identify_languages(rows, untrained), "lang_pred", "score") == {("und", 0): 2}
     assert keep_identified(rows, untrained).isEmpty()
 
 

@@ -5,7 +5,7 @@ each of these, and the Viterbi algorithm finds the best labelling of all words w
 """
 
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,6 +49,7 @@ MIN_SCRIPT_SHARE = 0.02
 BORROWED = 0.02
 # The most that one word's spelling can count against a language, and what a wrong script counts, in nats.
 MAX_WORD_COST, WRONG_SCRIPT_COST = 6.0, 1000.0
+LANE_WORDS = 250
 PREDICTION = "lang_pred string, score double, lang_spans array<struct<lang: string, start: long, end: long>>"
 
 
@@ -64,32 +65,42 @@ def _letters_by_script(words: pa.Array) -> np.ndarray:
     return np.bincount(cells, minlength=len(words) * SCRIPTS).reshape(-1, SCRIPTS)
 
 
-def viterbi(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarray:
-    """The column for each row of `scores` that gives each segment the highest sum, less `penalty` for every change.
+def _propagate(states: np.ndarray, advance: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> None:
+    """Fill in the columns of `states`, where `advance(previous columns, places)` gives those at the places.
 
-    All segments advance together, longest first, so those that are still running are always a prefix.
+    Lanes start all along the sequence, from whatever is there, and move together. Each runs on into the next one and
+    corrects it until both agree. The past is soon forgotten, so a long text takes no more steps than a short one.
     """
-    lengths = np.diff(offsets)
-    starts = offsets[:-1][np.argsort(-lengths, kind="stable")]
-    running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    steps, lanes = arrays.offsets_of(running), np.arange(len(starts))
-    rows = starts[arrays.ranges(np.zeros_like(running), running)] + arrays.owners(steps)
+    places = np.arange(0, states.shape[1], LANE_WORDS)
+    for step in itertools.count():
+        new = advance(states.take(places - 1, axis=1), places)
+        moving = (new != states.take(places, axis=1)).any(axis=0) if step >= LANE_WORDS else True
+        states[:, places] = new
+        places = places[moving & (places + 1 < states.shape[1])] + 1
+        if not len(places):
+            return
+
+
+def viterbi(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarray:
+    """The column for each row of `scores` that gives each segment the highest sum, less `penalty` for every change."""
+    goes_on = np.ones(len(scores) + 1, bool)
+    goes_on[offsets] = False
     # How far the best path to each label is behind the best of all. A label further behind than `penalty` is left.
-    behind, previous = np.ascontiguousarray(scores.take(rows, axis=0).T), None
-    for start, end in itertools.pairwise(steps.data):
-        current = behind[:, start:end]
-        if previous is not None:
-            current += np.maximum(previous[:, : end - start], -penalty)
-        current -= current.max(axis=0)
-        previous = current
-    path = behind.argmax(axis=0)
-    for step in reversed(range(len(running) - 1)):
-        following = path[steps[step + 1] : steps[step + 2]]
-        places = steps[step] + lanes[: len(following)]
-        path[places] = np.where(behind[following, places] >= -penalty, following, path[places])
-    labels = np.empty_like(path)
-    labels[rows] = path
-    return labels
+    behind = np.zeros(scores.shape[::-1], scores.dtype)
+
+    def forwards(previous: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        totals = np.maximum(previous, -penalty) * goes_on[rows] + scores.take(rows, axis=0).T
+        return totals - totals.max(axis=0)
+
+    _propagate(behind, forwards)
+    best, from_the_end = behind.argmax(axis=0), np.zeros((1, len(scores)), np.int64)
+
+    def backwards(following: np.ndarray, places: np.ndarray) -> np.ndarray:
+        rows = len(scores) - 1 - places
+        return np.where(goes_on[rows + 1] & (behind[following, rows] >= -penalty), following, best[rows])
+
+    _propagate(from_the_end, backwards)
+    return from_the_end[0, ::-1]
 
 
 @dataclass(frozen=True)
