@@ -141,9 +141,8 @@ def test_an_upsert_writes_only_its_own_rows_until_upserts_pile_up(spark, empty_w
     first_files = set(table.read().inputFiles())
     table.upsert(frame(spark, spec.ddl, [(5, "a"), (6, "b"), (7, "b")]))
     table.upsert(frame(spark, spec.ddl, [(None, "a")]))
-    assert tuples(table.read()) == [
-        (None, "a"), (4, "c"), (6, "b"), (7, "b")
-    ] and first_files < set(table.read().inputFiles())
+    assert tuples(table.read()) == [(None, "a"), (4, "c"), (6, "b"), (7, "b")]
+    assert first_files < set(table.read().inputFiles())
     table.upsert(frame(spark, spec.ddl, [(8, "d")]))
     assert table.read().count() == 5 and not table.version().upserts and len(table.version().folders) == 1
 

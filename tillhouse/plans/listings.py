@@ -48,9 +48,8 @@ class ListingsRefresh:
 def _one_row_per_sku(listings: DataFrame) -> DataFrame:
     """Where a table that was taken over repeats a SKU: its last row, with its earliest `loaded_at`."""
     first_loads = listings.groupBy(*SKU_KEY).agg(*named(loaded_at="min(loaded_at)"))
-    return last_per_key(
-        listings.drop("loaded_at"), SKU_KEY, ["updated_at", "id"]
-    ).join(first_loads, list(SKU_KEY), "left")
+    last = last_per_key(listings.drop("loaded_at"), SKU_KEY, ["updated_at", "id"])
+    return last.join(first_loads, list(SKU_KEY), "left")
 
 
 def stage_listings(
