@@ -73,16 +73,16 @@ def fit_corpus_model(documents: DataFrame, order: int = 4) -> CorpusModel:
 def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     """The rows whose count reaches the lowest power of two that leaves at most `limit` of them."""
     magnitude = F.length(F.bin("n"))
-    too_common = 0
+    left_out = 0
     for bits, rows in sorted(counts.groupBy(magnitude).count().collect(), reverse=True):
         if (limit := limit - rows) < 0:
-            too_common = bits
+            left_out = bits
             break
-    return counts.where(magnitude > too_common)
+    return counts.where(magnitude > left_out)
 
 
-def _priced(wanted: DataFrame, model: CorpusModel) -> DataFrame:
-    """Each wanted `gram` with its `log10p`. It is worked out in the task that builds the gram's branch of the trie."""
+def _priced(wanted: DataFrame, at_most: int, model: CorpusModel) -> DataFrame:
+    """Each of `at_most` wanted grams with its `log10p`, from the task that builds the gram's branch of the trie."""
     pairs = model.grams.groupBy((F.col("gram") % 256**ppm.BRANCH_BYTES).alias("gram")).agg(F.sum("n")).toArrow()
     order, trunk = model.order, tuple(column.to_numpy() for column in pairs.columns)
 
@@ -91,7 +91,7 @@ def _priced(wanted: DataFrame, model: CorpusModel) -> DataFrame:
         return pa.table({"gram": asked["asked"], "log10p": trie.log10_probabilities(asked["asked"].to_numpy())})
 
     branch = F.shiftright("gram", 8) % 256**ppm.BRANCH_BYTES
-    shard = F.pmod(F.xxhash64(branch), F.lit(1 + model.grams.count() // SHARD_GRAMS))
+    shard = F.pmod(F.xxhash64(branch), F.lit(1 + max(model.grams.count(), at_most) // SHARD_GRAMS))
     counted = model.grams.select(shard.alias("shard"), "gram", "n").groupBy("shard")
     asked = wanted.select(shard.alias("shard"), F.col("gram").alias("asked")).groupBy("shard")
     return counted.cogroup(asked).applyInArrow(price, "gram long, log10p double")
@@ -113,24 +113,29 @@ class _FrequentEntries:
         texts = pc.ascii_lower(texts)
         grams, offsets = ppm.grams_of(texts, self.order)
         log10p = self.grams["log10p"].take(pc.index_in(grams, self.grams["gram"]))
-        rare_grams = np.flatnonzero(log10p.is_null())
         words = Words.of(texts)
         counts = self.words["n"].take(pc.index_in(words.vocabulary, self.words["word"])).fill_null(0).to_numpy()
         known = (counts > 0)[words.ids]
-        rare_words = np.flatnonzero(~known)
+        unpriced, uncounted = np.flatnonzero(log10p.is_null()), np.flatnonzero(~known)
         return {
             "n_bytes": np.diff(offsets),
             "log10p": segment_sums(log10p.fill_null(0).to_numpy(), offsets),
-            "rare_grams": lists(grams[rare_grams], np.searchsorted(rare_grams, offsets)),
+            "rare_grams": lists(grams[unpriced], np.searchsorted(unpriced, offsets)),
             "n_words": np.diff(words.offsets),
             "known": segment_sums(known, words.offsets),
             "log10_counts": segment_sums(np.log10(counts + 1)[words.ids], words.offsets),
-            "rare_words": lists(
-                words.vocabulary.take(words.ids[rare_words]), np.searchsorted(rare_words, words.offsets)
-            ),
+            "rare_words": lists(words.vocabulary.take(words.ids[uncounted]), np.searchsorted(uncounted, words.offsets)),
         }
 
 
+def _frequent_entries(model: CorpusModel, limit: int) -> _FrequentEntries:
+    """Up to `limit` grams, and half as many words."""
+    grams = _priced(_most_frequent(model.grams, limit), limit, model).toArrow()
+    words = _most_frequent(model.words.where(F.octet_length("word") <= FREQUENT_WORD_BYTES), limit // 2).toArrow()
+    words = words.cast(pa.schema({"word": pa.large_string(), "n": pa.int64()}))
+    return _FrequentEntries(model.order, grams.combine_chunks(), words.combine_chunks())
+
+
 def score_texts(documents: DataFrame, model: CorpusModel, frequent_entries: int = 1_000_000) -> DataFrame:
     """The rows without `text`, which is not shuffled, and with their scores.
 
@@ -140,20 +145,13 @@ def score_texts(documents: DataFrame, model: CorpusModel, frequent_entries: int
     """
     totals = f"coalesce(sum(n), 0), count(*), coalesce(max(IF(word = '{END}', n, NULL)), 0)"
     train_tokens, distinct_tokens, ends = model.words.selectExpr(f"struct({totals})").first()[0]
-    frequent = _FrequentEntries(
-        model.order,
-        _priced(_most_frequent(model.grams, frequent_entries), model).toArrow().combine_chunks(),
-        _most_frequent(model.words.where(F.octet_length("word") <= FREQUENT_WORD_BYTES), frequent_entries // 2)
-        .toArrow()
-        .cast(pa.schema({"word": pa.large_string(), "n": pa.int64()}))
-        .combine_chunks(),
-    )
+    frequent = _frequent_entries(model, frequent_entries)
     rows = documents.drop(*RESULT_COLUMNS).select(F.struct("*").withField("text", F.lit("")).alias("row"), "text")
     rows = annotate(rows, frequent.settle, frequent.COLUMNS, slice_bytes=SLICE_BYTES)
     rows = materialize(rows.drop("text").withColumn("number", F.monotonically_increasing_id()), "partial-scores")
 
     grams = rows.select("number", F.explode("rare_grams").alias("gram"))
-    grams = look_up(grams, _priced(grams.select("gram").distinct(), model), ["gram"])
+    grams = look_up(grams, _priced(grams.select("gram").distinct(), grams.count(), model), ["gram"])
     words = rows.select("number", F.explode("rare_words").alias("word")).join(model.words, "word")
     words = words.selectExpr("number", "1L AS known", "log10(n + 1) AS log10_counts")
     sums = (F.sum(column).alias(f"more_{column}") for column in ("log10p", "known", "log10_counts"))
@@ -162,10 +160,8 @@ def score_texts(documents: DataFrame, model: CorpusModel, frequent_entries: int
     def total(column: str) -> Column:
         return F.col(column) + F.coalesce(f"more_{column}", F.lit(0))
 
-    n_tokens = F.col("n_words") + 1
-    base_score = total("log10_counts") + math.log10(ends + 1) - n_tokens * math.log10(
-        train_tokens + distinct_tokens + 1
-    )
+    n_tokens, denominator = F.col("n_words") + 1, train_tokens + distinct_tokens + 1
+    base_score = total("log10_counts") + math.log10(ends + 1) - n_tokens * math.log10(denominator)
     scored = rows.join(rest, "number", "left").select(
         "row.*",
         n_tokens.alias("n_tokens"),
