@@ -35,9 +35,8 @@ def test_hits_equal_those_of_sliding_every_window(spark, max_broadcast_bytes):
             random.choice(["a", "A", "b", "7", "é", "É", "c "]) + random.choice(" ,_\n`") for _ in range(length)
         )
 
-    items = [
-        (n % 9, text(random.randint(3, 8))) for n in range(14)
-    ] + [(None, text(3)), (20, None), (21, "?"), (22, "x")]
+    items = [(n % 9, text(random.randint(3, 8))) for n in range(14)]
+    items += [(None, text(3)), (20, None), (21, "?"), (22, "x")]
     rows = [
         (random.choice([None, 1, n]), content) for n, content in enumerate([*ODD_TEXTS, *(text(n) for n in range(90))])
     ]
@@ -68,17 +67,15 @@ def test_a_hash_collision_is_no_hit(spark):
     windows = decontamination._windows(table(spark, ITEMS, [(1, "a b")]), 13)
     rows = documents(spark, ["a b"])
     assert decontamination._occurrences(rows, windows).count() == 1
-    assert decontamination._occurrences(
-        rows, windows.selectExpr("* EXCEPT (phrase)", "upper(phrase) AS phrase")
-    ).isEmpty()
+    colliding = windows.selectExpr("* EXCEPT (phrase)", "upper(phrase) AS phrase")
+    assert decontamination._occurrences(rows, colliding).isEmpty()
 
 
 def test_empty_tables(spark):
     rows, benchmark = documents(spark, ["a b"]), table(spark, ITEMS, [(1, "a b")])
     assert measure_contamination(rows.limit(0), benchmark).isEmpty()
-    assert multiset(
-        measure_contamination(rows, benchmark.limit(0)), "n_words", "n_hit", "contaminated"
-    ) == {(2, 0, False): 1}
+    unhit = measure_contamination(rows, benchmark.limit(0))
+    assert multiset(unhit, "n_words", "n_hit", "contaminated") == {(2, 0, False): 1}
 
 
 def test_query_equals_its_sql_on_the_sample(spark, sample):

@@ -59,9 +59,8 @@ def test_a_match_that_is_too_short_still_uses_up_its_text():
 
 def test_the_automaton_is_minimal():
     # Four states remember how much of "abb" has just been read, and one is dead.
-    assert len(compile_patterns(["(?:a|b)*abb"]).accepts) == len(
-        compile_patterns(["(?:a*b*)*a(?:bb|b{2})"]).accepts
-    ) == 5
+    for pattern in ("(?:a|b)*abb", "(?:a*b*)*a(?:bb|b{2})"):
+        assert len(compile_patterns([pattern]).accepts) == 5
 
 
 def test_lanes_agree_with_a_plain_run_when_the_state_depends_on_the_distant_past():

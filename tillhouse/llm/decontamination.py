@@ -58,9 +58,7 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 def _occurrences(documents: DataFrame, windows: DataFrame) -> DataFrame:
     """Every verified occurrence of a window. A word is tried only for the lengths of windows that open with it."""
     texts = documents.select(row_identity("doc_id", "text").alias("document"), _words().alias("words"))
-    words = texts.select(
-        "*", F.posexplode_outer("words").alias("start", "word")
-    ).withColumn("opening", F.xxhash64("word"))
+    words = texts.selectExpr("*", "posexplode_outer(words) AS (start, word)").withColumn("opening", F.xxhash64("word"))
     openings = F.broadcast(windows.select("opening", "length").distinct())
     tried = words.join(openings, "opening").where("start + length <= size(words)")
     window = F.slice("words", F.col("start") + 1, F.col("length"))

@@ -54,13 +54,11 @@ class _Level:
     def of(cls, grams: np.ndarray, counts: np.ndarray, order: int, parent: "_Level | None") -> "_Level":
         grams, same = np.unique(_shortened(grams, order), return_inverse=True)
         contexts, owners = np.unique(grams >> 8, return_inverse=True)
-        counts = np.bincount(same, counts)
-        in_parent = _look_up(
-            parent.grams, _shortened(grams, order - 1), parent.counts
-        )[0] if parent else np.ones(len(grams))
-        return cls(
-            grams, counts, contexts, np.bincount(owners, counts), np.bincount(owners), np.bincount(owners, in_parent)
-        )
+        counts, in_parent = np.bincount(same, counts), np.ones(len(grams))
+        if parent:
+            (in_parent,) = _look_up(parent.grams, _shortened(grams, order - 1), parent.counts)
+        totals, successors, ruled_out = (np.bincount(owners, weights) for weights in (counts, None, in_parent))
+        return cls(grams, counts, contexts, totals, successors, ruled_out)
 
 
 class ContextTrie:
@@ -81,10 +79,8 @@ class ContextTrie:
             total, escapes, ruled_out = _look_up(
                 level.contexts, short >> 8, level.totals, level.successors, level.ruled_out
             )
-            seen = total > 0
-            result[pending[seen]] += np.log10(
-                np.where(count > 0, count, escapes)[seen] / (total - excluded + escapes)[seen]
-            )
+            seen, weight = total > 0, np.where(count > 0, count, escapes)
+            result[pending[seen]] += np.log10(weight[seen] / (total - excluded + escapes)[seen])
             pending, excluded = pending[count == 0], ruled_out[count == 0]
         result[pending] -= np.log10(256 - excluded)
         return result

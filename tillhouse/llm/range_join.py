@@ -90,9 +90,8 @@ def _placed(vectors: DataFrame, join: RangeJoin) -> DataFrame:
             for start in range(0, len(rows), STEP):
                 yield place(rows.slice(start, STEP), pivots.get(length, np.eye(1, length)))
 
-    return vectors.mapInArrow(
-        place_all, StructType([*vectors.schema, *StructType.fromDDL("home long, visits array<long>")])
-    )
+    added = StructType.fromDDL("home long, visits array<long>")
+    return vectors.mapInArrow(place_all, StructType([*vectors.schema, *added]))
 
 
 def _cell_members(placed: DataFrame) -> DataFrame:
@@ -164,9 +163,8 @@ def find_near_vectors(embeddings: DataFrame, join: RangeJoin = RangeJoin()) -> D
         found = materialize(map_tiles(dealt, CELL, work, f"node {node}, links long, root {node}"), "tile-links")
     edges = found.where("node != root").selectExpr("greatest(node, root) AS high", "least(node, root) AS low")
     components = connected_components(edges, BROADCAST_KEYS)
-    linked = materialize(
-        found.groupBy("node").agg(*named(links="sum(links)")).join(components, "node", "left"), "links"
-    )
+    degrees = found.groupBy("node").agg(*named(links="sum(links)"))
+    linked = materialize(degrees.join(components, "node", "left"), "vector-links")
 
     rows = rows.join(materialize(distinct.where("copies > 1"), "repeated-vectors"), "embedding", "left")
     rows = rows.withColumn("node", F.coalesce("node", "identity")).join(linked, "node", "left")

@@ -117,9 +117,8 @@ def fit_machine(landmarks: Landmarks, words: Sequence[str], signs: np.ndarray, c
     for _ in range(100):
         support = signs * (features @ weights - 1) < 1
         scaled = features[support].T * costs[support]
-        step = np.linalg.solve(
-            np.eye(len(weights)) + scaled @ features[support], scaled @ (signs[support] + 1)
-        ) - weights
+        curvature = np.eye(len(weights)) + scaled @ features[support]
+        step = np.linalg.solve(curvature, scaled @ (signs[support] + 1)) - weights
         before = objective(weights)
         while objective(weights + step) > before:
             step /= 2
