@@ -38,6 +38,12 @@ def segment_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
+def places_in(keys: np.ndarray, wanted: np.ndarray) -> pa.Array:
+    """Where each wanted value is among sorted keys; null if it is not."""
+    places = np.searchsorted(keys, wanted)
+    return pa.array(places, mask=np.searchsorted(keys, wanted, "right") == places)
+
+
 def lists(values, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

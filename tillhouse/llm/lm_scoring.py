@@ -18,13 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import ppm
-from tillhouse.llm.arrays import Words, lists, segment_sums, text_slices
+from tillhouse.llm.arrays import Words, lists, places_in, segment_sums, text_slices, word_hashes
 from tillhouse.llm.frames import annotate, whole_text
 from tillhouse.operators.joins import look_up
 from tillhouse.scratch import materialize
 
-# A slice needs several numbers for each of its bytes.
-SLICE_BYTES = 2 << 20
+# A slice needs several numbers for each of its bytes, and more for scoring than for counting.
+COUNTED_BYTES, SCORED_BYTES = 2 << 20, 1 << 19
 # The end token, under a name that no word can have.
 END = ""
 # A task builds a part of the trie with about this many grams.
@@ -48,7 +48,7 @@ def _count(texts: DataFrame, column: str, count: Callable[[pa.Array], tuple]) ->
 
     def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch["text"], SLICE_BYTES):
+            for part in text_slices(batch["text"], COUNTED_BYTES):
                 yield pa.record_batch(list(count(pc.ascii_lower(part))), [name, "n"])
 
     totals = texts.mapInArrow(count_slices, f"{column}, n long").groupBy(name).agg(F.sum("n").alias("n"))
@@ -100,6 +100,7 @@ def _priced(wanted: DataFrame, at_most: int, model: CorpusModel) -> DataFrame:
 @dataclass(frozen=True)
 class _FrequentEntries:
     order: int
+    # `(gram, log10p)` by gram, and `(word, n, hash)` by hash.
     grams: pa.Table
     words: pa.Table
 
@@ -112,9 +113,11 @@ class _FrequentEntries:
         """Each text's sums over its frequent grams and words, and the other ones."""
         texts = pc.ascii_lower(texts)
         grams, offsets = ppm.grams_of(texts, self.order)
-        log10p = self.grams["log10p"].take(pc.index_in(grams, self.grams["gram"]))
-        words = Words.of(texts)
-        counts = self.words["n"].take(pc.index_in(words.vocabulary, self.words["word"])).fill_null(0).to_numpy()
+        distinct = pa.array(grams).dictionary_encode()
+        priced = self.grams["log10p"].take(places_in(self.grams["gram"].to_numpy(), distinct.dictionary.to_numpy()))
+        log10p, words = priced.take(distinct.indices), Words.of(texts)
+        counted = self.words.take(places_in(self.words["hash"].to_numpy(), word_hashes(words.vocabulary)))
+        counts = pc.if_else(pc.equal(counted["word"], words.vocabulary), counted["n"], 0).fill_null(0).to_numpy()
         known = (counts > 0)[words.ids]
         unpriced, uncounted = np.flatnonzero(log10p.is_null()), np.flatnonzero(~known)
         return {
@@ -131,9 +134,10 @@ class _FrequentEntries:
 def _frequent_entries(model: CorpusModel, limit: int) -> _FrequentEntries:
     """Up to `limit` grams, and half as many words."""
     grams = _priced(_most_frequent(model.grams, limit), limit, model).toArrow()
-    words = _most_frequent(model.words.where(F.octet_length("word") <= FREQUENT_WORD_BYTES), limit // 2).toArrow()
-    words = words.cast(pa.schema({"word": pa.large_string(), "n": pa.int64()}))
-    return _FrequentEntries(model.order, grams.combine_chunks(), words.combine_chunks())
+    short_words = model.words.where(F.octet_length("word").between(1, FREQUENT_WORD_BYTES))
+    words = _most_frequent(short_words, limit // 2).toArrow()
+    words = words.append_column("hash", pa.array(word_hashes(words["word"].combine_chunks())))
+    return _FrequentEntries(model.order, grams.sort_by("gram").combine_chunks(), words.sort_by("hash").combine_chunks())
 
 
 def score_texts(documents: DataFrame, model: CorpusModel, frequent_entries: int = 1_000_000) -> DataFrame:
@@ -147,7 +151,7 @@ def score_texts(documents: DataFrame, model: CorpusModel, frequent_entries: int
     train_tokens, distinct_tokens, ends = model.words.selectExpr(f"struct({totals})").first()[0]
     frequent = _frequent_entries(model, frequent_entries)
     rows = documents.drop(*RESULT_COLUMNS).select(F.struct("*").withField("text", F.lit("")).alias("row"), "text")
-    rows = annotate(rows, frequent.settle, frequent.COLUMNS, slice_bytes=SLICE_BYTES)
+    rows = annotate(rows, frequent.settle, frequent.COLUMNS, slice_bytes=SCORED_BYTES)
     rows = materialize(rows.drop("text").withColumn("number", F.monotonically_increasing_id()), "partial-scores")
 
     grams = rows.select("number", F.explode("rare_grams").alias("gram"))
