@@ -71,6 +71,23 @@ def test_a_huge_conversation_is_spread_over_tasks(spark, settings):
     assert_digests_match(formatted, turns)
 
 
+def test_only_conversations_that_fit_their_first_part_are_whole(spark):
+    numbers = {1: [0, 1], 2: [0, 1, 2], 3: [0, 0, 0], 4: [0, None], 5: [9], None: [-5, 0]}
+    turns = [(conv_id, turn, "user", "hi") for conv_id, own in numbers.items() for turn in own]
+    formatted = format_conversations(table(spark, TURNS, turns), turns_per_part=2)
+    assert [row.conv_id for row in formatted.where("is_whole").collect()] == [1]
+    assert_digests_match(formatted, turns)
+
+
+def test_formatting_and_audit_share_one_shuffle_of_the_turns(spark, sample):
+    turns = read_table(spark, sample, "conversations")
+    audit = audit_formatted(format_conversations(turns, turns_per_part=4))
+    audit.collect()
+    plan = audit._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    by_stretch = [line for line in plan.splitlines() if "Exchange" in line and ", stretch#" in line]
+    assert sorted("ReusedExchange" in line for line in by_stretch) == [False, True]
+
+
 def test_no_turns_give_no_rows(spark):
     assert audit_formatted(format_conversations(table(spark, TURNS, []))).collect() == []
 

@@ -69,17 +69,36 @@ def _assemble(conversations: pa.Array, trained_roles: Sequence[str]) -> pa.Array
     return structs(text=formatted, n_turns=np.diff(first_turns), loss_spans=loss_spans)
 
 
+def _parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Gather the `turns` of each part in order, with a single shuffle of the texts."""
+    rows = rows.withColumn("stretch", F.expr(f"turn DIV {turns_per_part}"))
+    # A row without a turn tells a conversation's first stretch that there are others, which saves a join.
+    notices = rows.where("stretch != 0").selectExpr("conv_id", "0L AS stretch").distinct()
+    in_order = Window.partitionBy("conv_id", "stretch").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    stretch = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    alone = F.bool_and(F.expr("stretch = 0 AND turn IS NOT NULL")).over(stretch)
+    fits = F.count("*").over(stretch) <= turns_per_part
+    return (
+        rows.unionByName(notices, allowMissingColumns=True)
+        .withColumns({"place": F.row_number().over(in_order) - 1, "is_whole": alone & fits})
+        .where("turn IS NOT NULL")
+        .groupBy("conv_id", "stretch", F.expr(f"place DIV {turns_per_part}").alias("overflow"), "is_whole")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
+        .withColumn("part", F.struct("stretch", "overflow"))
+    )
+
+
 def format_conversations(
     turns: DataFrame, trained_roles: Sequence[str] = ("assistant",), turns_per_part: int = 128
 ) -> DataFrame:
-    """Rows `(conv_id, turn, role, text)` as `(conv_id, part, text, n_turns, loss_spans)`; other columns are ignored.
+    """Rows `(conv_id, turn, role, text)` as `(conv_id, part, is_whole, text, n_turns, loss_spans)`.
 
-    `loss_spans` are the code point ranges of the trained roles' texts. A conversation is one row if its turns are
-    numbered from 0 to below `turns_per_part`. A longer one is spread over rows, and tasks, of at most that many turns,
-    whose texts follow each other in the order of `part`.
+    `loss_spans` are the code point ranges of the trained roles' texts. A conversation of at most `turns_per_part`
+    turns, numbered less than that far from 0, is one row that `is_whole`. Any other is spread over rows, and tasks, of
+    at most that many turns, whose texts follow each other in the order of `part`.
 
     Null roles and texts are empty. Turns without a number come last, ties go by role and text, and repeated rows are
-    repeated turns. Rows without a `conv_id` are one conversation.
+    repeated turns. Rows without a `conv_id` are one conversation. Other columns are ignored.
     """
     schema = StructType.fromDDL(FORMATTED)
     arrow_type = to_arrow_type(schema)
@@ -95,14 +114,7 @@ def format_conversations(
 
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     rows = turns.select("conv_id", number.alias("turn"), whole_text("role").alias("role"), whole_text().alias("text"))
-    rows = rows.withColumn("stretch", F.expr(f"turn DIV {turns_per_part}"))
-    place = F.row_number().over(Window.partitionBy("conv_id", "stretch").orderBy("turn", "role", "text")) - 1
-    parts = (
-        rows.withColumn("place", place)
-        .groupBy("conv_id", "stretch", F.expr(f"place DIV {turns_per_part}").alias("overflow"))
-        .agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
-    )
-    return parts.select("conv_id", F.struct("stretch", "overflow").alias("part"), F.inline(F.array(assemble("turns"))))
+    return _parts(rows, turns_per_part).select("conv_id", "part", "is_whole", F.inline(F.array(assemble("turns"))))
 
 
 def _digest(parts: Iterable[dict]) -> dict:
@@ -124,7 +136,8 @@ def audit_formatted(formatted: DataFrame) -> DataFrame:
     """Read formatted text back, and give each conversation's counts and digests to compare with its source.
 
     `turns_sha256` covers every role and text, each followed by a line break, and `loss_sha256` the unescaped text under
-    the loss mask. SHA-256 is sequential, so a conversation's parts stream through one task, one part at a time.
+    the loss mask. A whole conversation is read where it lies. SHA-256 is sequential, so the parts of any other are
+    shuffled to one task and stream through it, one at a time.
     """
     schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(DIGESTS)])
     arrow_schema = to_arrow_schema(schema)
@@ -136,4 +149,5 @@ def audit_formatted(formatted: DataFrame) -> DataFrame:
         for rows in itertools.batched(digests, 10_000):
             yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
 
-    return formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(audit, schema)
+    gathered = formatted.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return formatted.where("is_whole").mapInArrow(audit, schema).union(gathered.mapInArrow(audit, schema))
