@@ -52,11 +52,20 @@ def test_a_dense_group_is_counted_without_listing_its_pairs(spark):
     assert multiset(found, "n_links", "component_id") == {(11_999, 0): 12_000}
 
 
+def placed_at_random(spark, dimensions: int, join: RangeJoin):
+    values = np.random.default_rng(1).normal(size=(2000, dimensions)).tolist()
+    vectors = table(spark, "identity long, embedding array<double>", enumerate(values))
+    return range_join._placed(vectors, range_join._draw_pivots(vectors, join), join.radius)
+
+
 def test_only_vectors_near_a_boundary_are_replicated(spark):
-    vectors = table(
-        spark, "node long, embedding array<double>", enumerate(np.random.default_rng(1).normal(size=(2000, 3)).tolist())
-    )
-    assert range_join._placed(vectors, RangeJoin(0.999)).selectExpr("avg(size(visits))").first()[0] < 0.2
+    assert placed_at_random(spark, 3, RangeJoin(0.999)).selectExpr("avg(size(visits))").first()[0] < 0.2
+
+
+def test_each_boundary_is_crossed_in_one_direction_only(spark):
+    visits = placed_at_random(spark, 64, RangeJoin()).selectExpr("home", "explode(visits)").distinct()
+    crossings = set(map(tuple, visits.collect()))
+    assert crossings and not crossings & {(cell, home) for home, cell in crossings}
 
 
 def test_no_rows_give_no_groups(spark):

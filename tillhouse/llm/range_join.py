@@ -2,8 +2,8 @@
 
 On the unit sphere, a cosine threshold is a distance r. Every vector lives in the cell of its nearest pivot. If two
 linked vectors live in different cells, the path between them crosses the plane halfway between the two pivots, so by
-the triangle inequality one of them is within r / 2 of that plane. Vectors that close to a boundary are replicated as
-visitors of the cell behind it, and then every cell is joined by itself.
+the triangle inequality both are within r of that plane. Vectors that close to a boundary are replicated across it, in
+one direction only, as visitors of the cell behind. Then every cell is joined by itself, and no pair meets twice.
 
 Large cells are cut into tiles of bounded size. A tile reports counts and a spanning forest, never all pairs. Where
 vectors fill many dimensions evenly, no pivots can rule out much, and the work approaches that of comparing all pairs.
@@ -67,21 +67,29 @@ def _by_length(rows: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
     return ((length, rows.filter(lengths == length)) for length in np.unique(lengths).tolist())
 
 
-def _placed(vectors: DataFrame, join: RangeJoin) -> DataFrame:
+def _draw_pivots(rows: DataFrame, join: RangeJoin) -> dict[int, np.ndarray]:
+    """Distinct unit vectors, by their length, from at most `MAX_PIVOTS` rows."""
+    wanted = min(max(rows.count() // join.cell_vectors, MIN_PIVOTS), MAX_PIVOTS)
+    drawn = rows.orderBy(F.xxhash64("identity")).limit(wanted).select("embedding").toArrow().combine_chunks()
+    by_length = itertools.chain.from_iterable(map(_by_length, drawn.to_batches()))
+    return {length: np.unique(_unit_vectors(own["embedding"]), axis=0) for length, own in by_length}
+
+
+def _crosses(home: np.ndarray, cell: np.ndarray) -> np.ndarray:
+    """Which way the boundary of two cells is crossed. By parity, each cell receives from half of the others."""
+    return np.where((home + cell) % 2, home < cell, home > cell)
+
+
+def _placed(vectors: DataFrame, pivots: dict[int, np.ndarray], radius: float) -> DataFrame:
     """Add each vector's `home` cell and the cells that it `visits`. A length that has no pivot has a single cell."""
-    wanted = min(max(vectors.count() // join.cell_vectors, MIN_PIVOTS), MAX_PIVOTS)
-    drawn = vectors.orderBy(F.xxhash64("node")).limit(wanted).select("embedding").toArrow().combine_chunks()
-    pivots = {
-        length: _unit_vectors(rows["embedding"]) for batch in drawn.to_batches() for length, rows in _by_length(batch)
-    }
 
     def place(rows: pa.RecordBatch, centres: np.ndarray) -> pa.RecordBatch:
         cosines = _unit_vectors(rows["embedding"]) @ centres.T
         home = cosines.argmax(axis=1)
         # The distance to the plane between two pivots is the difference of the cosines over the pivots' distance.
         between = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
-        near = cosines.max(axis=1, keepdims=True) - cosines <= between * join.radius / 2 + BOUNDARY_SLACK
-        near[np.arange(len(home)), home] = False
+        near = cosines.max(axis=1, keepdims=True) - cosines <= between * radius + BOUNDARY_SLACK
+        near &= _crosses(home[:, None], np.arange(len(centres)))
         visits = arrays.lists(np.nonzero(near)[1], arrays.offsets_of(near.sum(axis=1)))
         return rows.append_column("home", pa.array(home)).append_column("visits", visits)
 
@@ -97,18 +105,14 @@ def _placed(vectors: DataFrame, join: RangeJoin) -> DataFrame:
 def _cell_members(placed: DataFrame) -> DataFrame:
     """Each vector in its home cell, where it is compared with all others, and in the cells that it visits."""
     return placed.selectExpr("*", "explode(array_append(visits, home)) AS cell").selectExpr(
-        "* EXCEPT (visits)",
-        "IF(home = cell, visits, array()) AS visits",
-        "home = cell AS is_active",
-        "size(embedding) AS length",
-        "length AS weight",
+        "* EXCEPT (home, visits)", "home = cell AS is_active", "size(embedding) AS length", "length AS weight"
     )
 
 
 def _join_tile(tile: pa.RecordBatch, min_cosine: float) -> pa.Table:
     """For each vector that has links here: to how many `links` rows, and the `root` of its group within the tile."""
-    cell, first, second = (tile[column][0].as_py() for column in ("cell", "first", "second"))
-    blocks, homes, copies = (tile[column].to_numpy() for column in ("block", "home", "copies"))
+    first, second = tile["first"][0].as_py(), tile["second"][0].as_py()
+    blocks, copies = tile["block"].to_numpy(), tile["copies"].to_numpy()
     vectors, squares = _matrix(tile["embedding"])
     rough = (vectors / np.sqrt(squares)[:, None]).astype(np.float32)
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
@@ -117,13 +121,6 @@ def _join_tile(tile: pa.RecordBatch, min_cosine: float) -> pa.Table:
         rows = np.flatnonzero(blocks == block)
         return [rows[start : start + STEP] for start in range(0, len(rows), STEP)]
 
-    def found_in_lower_cell(residents: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """Two vectors that visit each other's cells meet twice; the lower cell counts them."""
-        visits = tile["visits"].take(residents)
-        visited = np.zeros((len(residents), MAX_PIVOTS), bool)
-        visited[visits.value_parent_indices().to_numpy(), visits.flatten().to_numpy()] = True
-        return visited[:, homes[others]] & (homes[others] < cell)
-
     for left, right in itertools.product(steps(first), steps(second)):
         if first == second and left[0] > right[0]:
             continue
@@ -135,7 +132,7 @@ def _join_tile(tile: pa.RecordBatch, min_cosine: float) -> pa.Table:
         rows, columns = close.any(axis=1), close.any(axis=0)
         left, right, close = left[rows], right[columns], close[rows][:, columns]
         cosines = vectors[left] @ vectors[right].T / np.sqrt(np.outer(squares[left], squares[right]))
-        linked = close & (cosines >= min_cosine) & ~found_in_lower_cell(left, right)
+        linked = close & (cosines >= min_cosine)
         links[left] += linked @ copies[right]
         links[right] += copies[left] @ linked
         rows, columns = np.nonzero(linked & (roots[left, None] != roots[right]))
@@ -153,20 +150,21 @@ def find_near_vectors(embeddings: DataFrame, join: RangeJoin = RangeJoin()) -> D
     """
     rows = embeddings.selectExpr("vec_id", f"IF({USABLE}, embedding, NULL) AS embedding")
     rows = rows.select(row_identity("vec_id", "embedding").alias("identity"), "embedding")
-    distinct = rows.dropna(subset="embedding").groupBy("embedding").agg(*named(node="min(identity)", copies="count(*)"))
-    distinct = materialize(distinct, "distinct-vectors")
+    usable = rows.dropna(subset="embedding")
+    distinct = usable.groupBy("embedding").agg(*named(node="min(identity)", copies="count(*)"))
 
     node = distinct.schema["node"].dataType.simpleString()
-    with materialized_briefly(_placed(distinct, join), "placed-vectors") as placed:
+    with materialized_briefly(_placed(distinct, _draw_pivots(usable, join), join.radius), "placed-vectors") as placed:
         dealt = dealt_into_tiles(_cell_members(placed), CELL, join.block_values)
         work = partial(_join_tile, min_cosine=join.min_cosine)
         found = materialize(map_tiles(dealt, CELL, work, f"node {node}, links long, root {node}"), "tile-links")
+        repeated = materialize(placed.where("copies > 1").select(*distinct.columns), "repeated-vectors")
     edges = found.where("node != root").selectExpr("greatest(node, root) AS high", "least(node, root) AS low")
     components = connected_components(edges, BROADCAST_KEYS)
     degrees = found.groupBy("node").agg(*named(links="sum(links)"))
     linked = materialize(degrees.join(components, "node", "left"), "vector-links")
 
-    rows = rows.join(materialize(distinct.where("copies > 1"), "repeated-vectors"), "embedding", "left")
+    rows = rows.join(repeated, "embedding", "left")
     rows = rows.withColumn("node", F.coalesce("node", "identity")).join(linked, "node", "left")
     own, first = id_of(F.col("identity")), id_of(F.coalesce("component", "node"))
     n_links = F.expr("coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links")
