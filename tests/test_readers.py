@@ -112,6 +112,13 @@ def test_randomly_damaged_reports_get_the_verdict_of_a_strict_json_parser(spark)
     assert reasons(spark, payloads) == [formats.sales_report(payload)[0] for payload in payloads]
 
 
+def test_gzip_that_no_row_could_hold_fails_alone(spark):
+    # Made up for the test: 2.5 GiB of blanks, and a report that is large but harmless.
+    huge = gzip.compress(b" " * 2**24) * 160
+    large = gzip.compress((report("{}") + " " * 2**22).encode(), compresslevel=0)
+    assert reasons(spark, [huge, large, large[:-1]]) == ["bad_gzip", None, "bad_gzip"]
+
+
 def test_gzip_has_to_be_complete(spark):
     packed = gzip.compress(report("{}").encode())
     assert reasons(spark, [packed, packed[:-1], packed + b"tail", packed[:2]]) == [None, *["bad_gzip"] * 3]

@@ -1,6 +1,7 @@
 """Raw bytes: checksums and gzip. Spark has no gzip function, so unpacking is the one parsing step in Python."""
 
 import gzip
+import io
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -10,6 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 BATCH_BYTES = 32 * 2**20
+# No Spark row or Arrow array holds 2 GiB, and a file may be the last of a batch.
+MAX_UNPACKED_BYTES = 2**31 - 2 * BATCH_BYTES
+# Deflate packs nothing tighter than this.
+MAX_DEFLATE_RATIO = 1032
 
 
 def file_checksum(payload: str) -> str:
@@ -35,9 +40,17 @@ def binary_batches(values: Iterable[bytes | None]) -> Iterator[pa.Array]:
         yield pa.array(batch, pa.binary())
 
 
+def _fits_a_row(packed: bytes) -> bool:
+    """Where there is doubt, find out by unpacking piece by piece and keeping nothing."""
+    if len(packed) * MAX_DEFLATE_RATIO <= MAX_UNPACKED_BYTES:
+        return True
+    with gzip.GzipFile(fileobj=io.BytesIO(packed)) as content:
+        return content.seek(MAX_UNPACKED_BYTES + 1) <= MAX_UNPACKED_BYTES
+
+
 def _gunzip(packed: bytes | None) -> bytes | None:
     try:
-        return gzip.decompress(packed) if packed else None
+        return gzip.decompress(packed) if packed and _fits_a_row(packed) else None
     except (OSError, EOFError, zlib.error):
         return None
 
@@ -48,7 +61,10 @@ def _gunzip_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def unpacked(payload: str) -> Column:
-    """The content of a gzip or plain payload; null if it is damaged gzip. Plain payloads never leave the JVM."""
+    """The content of a gzip or plain payload. Plain payloads never leave the JVM.
+
+    It is null if the gzip is damaged or holds more than a Spark row can, so that such a file fails alone.
+    """
     gunzip = F.arrow_udf(_gunzip_batches, BinaryType())
     return F.coalesce(
         F.expr(f"IF({is_gzip(payload)}, NULL, {payload})"), gunzip(F.expr(f"IF({is_gzip(payload)}, {payload}, NULL)"))
