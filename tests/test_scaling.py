@@ -9,10 +9,10 @@ import numpy as np
 import pytest
 
 from tests.support.tables import frame, tuples
-from tillhouse.operators import similarity
-from tillhouse.operators.joins import look_up
+from tillhouse.operators import joins, similarity
+from tillhouse.operators.joins import join_evenly, look_up
 from tillhouse.operators.merges import first_per_key
-from tillhouse.queries import archive, parsing, sales, sales_loads
+from tillhouse.queries import archive, parsing, products, sales, sales_loads
 
 
 def plan_of(rows) -> str:
@@ -37,6 +37,46 @@ def test_picking_a_row_per_key_thins_out_hot_keys_before_the_shuffle(skewed):
     assert re.search(r"Exchange hashpartitioning\(key.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+@pytest.fixture
+def plain_shuffles(settings):
+    """Spark neither broadcasts nor splits anything of its own accord."""
+    settings(
+        {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "32",
+        }
+    )
+
+
+def test_an_even_join_splits_a_hot_key_without_adaptive_execution(skewed, plain_shuffles):
+    with patch.object(joins, "BROADCAST_BYTES", 1000):
+        joined = join_evenly(skewed, skewed.select("key").distinct(), ["key"], ["id"])
+    per_task = [n for _, n in joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(per_task) == 300_000 and len(per_task) == 32 and max(per_task) < 25_000
+
+
+def test_an_even_join_does_not_shuffle_for_a_small_side(spark, skewed, plain_shuffles):
+    plan = plan_of(join_evenly(skewed, spark.range(1, 9).toDF("key"), ["key"], ["id"]))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_join_result(spark, how):
+    rows = frame(spark, "key string, id int", [*(("hot", n % 9) for n in range(20)), *[(None, None)] * 15, ("x", 1)])
+    entries = frame(spark, "key string, value int", [("hot", 1), ("hot", 2), (None, 3), ("unused", 4)])
+    with patch.object(joins, "BROADCAST_BYTES", 0):
+        assert tuples(join_evenly(rows, entries, ["key"], ["id"], how)) == tuples(rows.join(entries, "key", how))
+        assert join_evenly(rows.limit(0), entries, ["key"], ["id"], how).isEmpty()
+
+
+@pytest.mark.parametrize("query", [products.product_overview, sales_loads.backfill_sales, sales_loads.ingest_sales])
+def test_salting_changes_no_job_result(spark, odd, query):
+    with patch.object(joins, "BROADCAST_BYTES", 0):
+        salted = tuples(query(spark, odd))
+    assert salted and salted == tuples(query(spark, odd))
+
+
 def test_a_lookup_too_big_to_broadcast_splits_its_hot_key(skewed, settings):
     settings(
         {

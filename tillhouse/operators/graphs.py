@@ -6,7 +6,7 @@ Every pass is written to shared storage, so plans stay short and a lost executor
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.sql import named
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.joins import join_evenly, look_up
 from tillhouse.scratch import materialize
 
 
@@ -73,7 +73,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
     before, left = None, pending.count()
     while left not in (0, before):
         ahead = closed.union(pending).selectExpr("marketplace", "node AS target", "struct(target, is_open, depth) hop")
-        jumped = pending.join(ahead, ["marketplace", "target"], "left").selectExpr(
+        jumped = join_evenly(pending, ahead, ["marketplace", "target"], ["node"], "left").selectExpr(
             "marketplace",
             "node",
             "coalesce(hop.target, target) AS target",

@@ -1,4 +1,4 @@
-"""Two ways to combine tables that hold up when one of them is huge."""
+"""Ways to combine tables that hold up when one of them is huge."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import listed
+from tillhouse.scratch import materialize
+
+# A side is broadcast up to this size, counting each row as its JSON text and what a hash table adds to it.
+BROADCAST_BYTES, ENTRY_BYTES = 32 << 20, 64
+# Hot keys are cut this much finer than one piece per task, because hashing sends several pieces to the same task.
+SHARES_PER_TASK = 8
 
 
 def look_up(
@@ -24,6 +30,32 @@ def look_up(
     return rows.join(entries, list(key), how)
 
 
+def _hot_keys(rows: DataFrame, key: Sequence[str], all_shares: int) -> DataFrame:
+    """Each key that has more than one share of the rows, with its `_shares`. Fewer than `all_shares` keys can."""
+    counts = rows.select(*key).groupBy(*key).agg(F.count("*").alias("_rows"))
+    shares = counts.select(*key, F.ceil(F.col("_rows") / max(rows.count(), 1) * all_shares).alias("_shares"))
+    return F.broadcast(materialize(shares.where("_shares > 1"), "hot-keys"))
+
+
+def join_evenly(
+    rows: DataFrame, entries: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join of any kind that spreads hot keys of `rows` by itself, whatever the session's settings.
+
+    `entries` is measured, and broadcast if it is small. Otherwise the keys of `rows` are counted, each hot key's rows
+    are salted by a hash of the `spread_by` columns, and only that key's entries are copied for each salt.
+    """
+    key = list(key)
+    size = entries.selectExpr(f"sum(octet_length(to_json(struct(*))) + {ENTRY_BYTES})").first()[0]
+    if (size or 0) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(entries), key, how)
+    hot = _hot_keys(rows, key, SHARES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    shares = F.coalesce("_shares", F.lit(1))
+    salted = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), shares))
+    copied = entries.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return salted.drop("_shares").join(copied.drop("_shares"), [*key, "_salt"], how).drop("_salt")
+
+
 def at_least(rows: DataFrame, column: str, other: DataFrame, bound: str) -> DataFrame:
     """The rows whose column reaches `bound`, an aggregate over `other`.
 

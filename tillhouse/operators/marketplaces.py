@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import full_weeks, week_end
 from tillhouse.functions.sql import listed, literal, named
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.joins import join_evenly
 
 # A few names, or a table of any size with a `marketplace` column.
 Marketplaces = Sequence[str] | DataFrame
@@ -27,7 +27,8 @@ def marketplace_table(spark: SparkSession, marketplaces: Marketplaces) -> DataFr
 def within(rows: DataFrame, marketplaces: Marketplaces) -> DataFrame:
     """The rows of the marketplaces. Names become a filter that reaches the scan, a table becomes a semi-join."""
     if isinstance(marketplaces, DataFrame):
-        return look_up(rows, marketplaces.select("marketplace"), ["marketplace"], "left_semi")
+        narrow = [name for name, kind in rows.dtypes if kind != "binary" and "<" not in kind]
+        return join_evenly(rows, marketplaces.select("marketplace"), ["marketplace"], narrow, "left_semi")
     return rows.where(f"marketplace IN ({_names(marketplaces)})" if marketplaces else "false")
 
 

@@ -11,7 +11,7 @@ from tillhouse.functions.dates import last_full_week
 from tillhouse.functions.numbers import money, sum_or_zero
 from tillhouse.functions.sql import as_utc, literal, named
 from tillhouse.operators.job_log import with_job_status
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.joins import join_evenly, look_up
 from tillhouse.operators.marketplaces import (
     Marketplaces,
     marketplace_outcomes,
@@ -165,8 +165,8 @@ def backfill_sales(
     week = ["marketplace", "start_date", "end_date"]
     calendar = week_calendar(marketplace_table(warehouse.spark, marketplaces), first_day, as_utc(run_at).date())
     missing = materialize(missing_weeks(calendar, warehouse[STG_SALES].read()), "missing-weeks")
-    wanted = missing.withColumnRenamed("start_date", "report_date")
-    files = landed_reports(report_files, SALES).join(wanted, ["marketplace", "report_date"], "left_semi")
+    wanted = missing.selectExpr("marketplace", "start_date AS report_date")
+    files = join_evenly(landed_reports(report_files, SALES), wanted, wanted.columns, ["file_id"], "left_semi")
     counts = _load(warehouse, materialize(files, "landed"), run_at).file_counts(**SALES_TOTALS)
 
     progress = (

@@ -10,7 +10,7 @@ from tillhouse.functions.sql import listed, named
 from tillhouse.functions.stock import AVAILABLE_QUANTITY
 from tillhouse.functions.text import words
 from tillhouse.operators.graphs import chain_ends, connected_components
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.joins import join_evenly, look_up
 from tillhouse.operators.merges import first_per_key, last_per_key
 from tillhouse.operators.ordered import Ordering
 from tillhouse.operators.similarity import best_matches
@@ -154,10 +154,10 @@ def product_overview(products: DataFrame, weekly: DataFrame, listings: DataFrame
     key = list(PRODUCT_KEY)
     last_days = stock.groupBy("marketplace").agg(*named(snapshot_date="max(snapshot_date)"))
     last_days = materialize(last_days, "snapshot-days")
-    last_stock = stock.join(last_days, ["marketplace", "snapshot_date"], "left_semi")
+    last_stock = join_evenly(stock, last_days, ["marketplace", "snapshot_date"], ["sku"], "left_semi")
     sales = product_totals(weekly, last_sold_week="max(IF(units > 0, start_date, NULL))")
     return (
-        products.join(last_days, "marketplace", "left")
+        join_evenly(products, last_days, ["marketplace"], ["product_id"], "left")
         .join(sales.withColumnRenamed("child_asin", "asin"), key, "left")
         .join(listings.groupBy(*key).agg(*named(listings="count(*)")), key, "left")
         .join(last_stock.groupBy(*key).agg(*named(available_quantity=f"sum({AVAILABLE_QUANTITY})")), key, "left")

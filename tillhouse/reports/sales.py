@@ -9,6 +9,7 @@ from tillhouse.functions.dates import month_start
 from tillhouse.functions.numbers import median_of_sorted, money, ratio, sum_or_zero
 from tillhouse.functions.sql import named, once
 from tillhouse.operators.identity import with_product
+from tillhouse.operators.joins import join_evenly
 from tillhouse.operators.ordered import Ordering
 from tillhouse.schemas import SOLD_PRODUCT_KEY
 
@@ -186,7 +187,8 @@ def compare_countries(weekly: DataFrame, marketplaces: DataFrame) -> DataFrame:
         measures[f"{country}_units"] = units
         measures[f"{country}_sessions"] = sessions
         measures[f"{country}_conversion_pct"] = ratio(f"100D * {units}", sessions)
-    placed = product_totals(weekly).join(marketplaces.where("country IN ('US', 'CA')"), "marketplace")
+    storefronts = marketplaces.where("country IN ('US', 'CA')").select("marketplace", "seller_id", "country")
+    placed = join_evenly(product_totals(weekly), storefronts, ["marketplace"], ["child_asin"])
     return placed.groupBy("seller_id", "child_asin").agg(*named(**measures))
 
 
