@@ -4,6 +4,8 @@ import hashlib
 from collections import defaultdict
 from random import Random
 
+import pytest
+
 from tests.llm.support import ODD_TEXTS, records, stored, table, with_clashing_columns
 from tillhouse.llm.chat import audit_formatted, format_conversations, parse_turns
 from tillhouse.llm.queries import read_table
@@ -63,9 +65,10 @@ def test_any_content_survives_the_round_trip_and_forges_no_marker(spark):
     assert_digests_match(formatted, turns)
 
 
-def test_a_huge_conversation_is_spread_over_tasks(spark, settings):
+@pytest.mark.parametrize(("conv_id", "numbers"), [(1, range(5000)), (None, [0, 1] * 2500), (1, [None] * 5000)])
+def test_a_huge_conversation_is_spread_over_tasks(spark, settings, conv_id, numbers):
     settings({"spark.sql.adaptive.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
-    turns = [(1, turn, ("user", "assistant")[turn % 2], str(turn)) for turn in range(5000)]
+    turns = [(conv_id, turn, ("user", "assistant")[n % 2], str(n)) for n, turn in enumerate(numbers)]
     formatted = format_conversations(table(spark, TURNS, turns))
     assert formatted.selectExpr("spark_partition_id()").distinct().count() > 1
     assert_digests_match(formatted, turns)

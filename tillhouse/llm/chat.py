@@ -19,7 +19,9 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.arrays import lists, offsets_of, ranges, segment_sums, slices, structs, utf8
-from tillhouse.llm.frames import whole_text
+from tillhouse.llm.frames import broadcast_if_few, whole_text
+from tillhouse.operators.ordered import Ordering
+from tillhouse.scratch import materialize
 
 TURN_START, ROLE_END, TURN_END = "<|im_start|>", "\n", "<|im_end|>\n"
 # Scatter indices take eight bytes for each byte of text.
@@ -69,22 +71,35 @@ def _assemble(conversations: pa.Array, trained_roles: Sequence[str]) -> pa.Array
     return structs(text=formatted, n_turns=np.diff(first_turns), loss_spans=loss_spans)
 
 
-def _parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """Gather the `turns` of each part in order, with a single shuffle of the texts."""
+def _spread(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Cut conversations, in their order, into pieces that a task can take: by `stretch` of turn numbers, and `slice`.
+
+    The slice is null unless repeated numbers crowd a stretch. Only those rows are sorted by range to cut them further.
+    """
     rows = rows.withColumn("stretch", F.expr(f"turn DIV {turns_per_part}"))
+    keyed = rows.withColumn("key", F.xxhash64("conv_id", "stretch"))
+    crowded = materialize(keyed.groupBy("key").count().where(F.col("count") > turns_per_part), "crowded-stretches")
+    if crowded.isEmpty():
+        return rows.withColumn("slice", F.lit(None).cast("int"))
+    tied, others = (keyed.join(broadcast_if_few(crowded), "key", how).drop("key") for how in ("left_semi", "left_anti"))
+    return Ordering(("conv_id",), ("turn", "role", "text")).sliced(tied).unionByName(others, allowMissingColumns=True)
+
+
+def _parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Gather the `turns` of each part in order, with a single shuffle of the spread rows."""
+    rows, piece = _spread(rows, turns_per_part), ("conv_id", "stretch", "slice")
     # A row without a turn tells a conversation's first stretch that there are others, which saves a join.
     notices = rows.where("stretch != 0").selectExpr("conv_id", "0L AS stretch").distinct()
-    in_order = Window.partitionBy("conv_id", "stretch").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    stretch = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    alone = F.bool_and(F.expr("stretch = 0 AND turn IS NOT NULL")).over(stretch)
-    fits = F.count("*").over(stretch) <= turns_per_part
+    in_order = Window.partitionBy(*piece).orderBy(F.asc_nulls_last("turn"), "role", "text")
+    throughout = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_whole = F.bool_and(F.expr("stretch = 0 AND slice IS NULL AND turn IS NOT NULL")).over(throughout)
     return (
         rows.unionByName(notices, allowMissingColumns=True)
-        .withColumns({"place": F.row_number().over(in_order) - 1, "is_whole": alone & fits})
+        .withColumns({"place": F.row_number().over(in_order) - 1, "is_whole": is_whole})
         .where("turn IS NOT NULL")
-        .groupBy("conv_id", "stretch", F.expr(f"place DIV {turns_per_part}").alias("overflow"), "is_whole")
+        .groupBy(*piece, F.expr(f"place DIV {turns_per_part}").alias("overflow"), "is_whole")
         .agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
-        .withColumn("part", F.struct("stretch", "overflow"))
+        .withColumn("part", F.struct("stretch", "slice", "overflow"))
     )
 
 
