@@ -72,12 +72,18 @@ def insert_absent(
 
 
 def audited_load(
-    warehouse: Warehouse, feed: Feed, files: DataFrame, run_at: datetime, stage: Callable[[], Staged]
+    warehouse: Warehouse,
+    feed: Feed,
+    files: DataFrame,
+    run_at: datetime,
+    stage: Callable[[], Staged],
+    *upkeep: Callable[[], object],
 ) -> Staged:
     """Archive the files, stage them, and log each job from 'downloaded' to 'completed' or 'failed'.
 
     'completed' is written last, so a load that was stopped is simply tried again. Its logged count is that of the
-    job's rows in staging, and so stays true even if the stopped run had already inserted them.
+    job's rows in staging, and so stays true even if the stopped run had already inserted them. `upkeep`
+    is work that a later load would make up for, so it runs beside that last write.
     """
     archive_files(warehouse, files)
     try:
@@ -87,5 +93,6 @@ def audited_load(
         log_outcomes(warehouse, feed, failed, run_at)
         raise
     counts = staged.stored.groupBy("file_id").agg(*named(row_count="count(*)"))
-    log_outcomes(warehouse, feed, staged.verdicts.join(counts, "file_id", "left"), run_at)
+    verdicts = staged.verdicts.join(counts, "file_id", "left")
+    side_by_side(warehouse.spark, lambda: log_outcomes(warehouse, feed, verdicts, run_at), *upkeep)
     return staged

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -98,16 +99,19 @@ def stage_sales(
     run_at: datetime,
     parse: Callable[[DataFrame], ParsedFiles] = parse_sales_files,
     order: Iterable[str] = tuple(ARRIVAL),
+    index: bool = True,
 ) -> Staged:
     """Insert the first row, by `order`, of each new report key, and quarantine the files that cannot be loaded whole.
 
-    Staged rows never change. The same week under another report id is a restatement and is staged as well.
+    Staged rows never change. The same week under another report id is a restatement and is staged as well. Without
+    `index`, the new reports are left for the next `index_reports`.
     """
     parsed, weeks = side_by_side(
         warehouse.spark, lambda: parse(files).materialized(), lambda: weeks_of_reports(warehouse, files)
     )
     staged = insert_absent(warehouse, STG_SALES, parsed, run_at, weeks, order=order)
-    index_reports(warehouse)
+    if index:
+        index_reports(warehouse)
     return staged
 
 
@@ -126,7 +130,8 @@ def ingest_sales_files(warehouse: Warehouse, folder: Archive, manifest: DataFram
 
 
 def _load(warehouse: Warehouse, files: DataFrame, run_at: datetime) -> Staged:
-    return audited_load(warehouse, SALES, files, run_at, lambda: stage_sales(warehouse, files, run_at))
+    stage = partial(stage_sales, warehouse, files, run_at, index=False)
+    return audited_load(warehouse, SALES, files, run_at, stage, partial(index_reports, warehouse))
 
 
 def ingest_sales(

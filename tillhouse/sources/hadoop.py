@@ -1,6 +1,7 @@
 """The few file operations needed besides Spark's reader and writer, on any file system that Spark can reach."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +10,7 @@ class HadoopFiles:
     """The file system on which `root` lies."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._jvm = spark._jvm
         self.path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self.system = self.path_of(root).getFileSystem(self._settings)
@@ -26,6 +28,16 @@ class HadoopFiles:
     def names(self, folder: str) -> list[str]:
         return sorted(status.getPath().getName() for status in self.system.listStatus(self.path_of(folder)))
 
+    def has_rows(self, folder: str) -> bool:
+        """Whether any Parquet file in the folder has a row. Footers tell, which spares a Spark job."""
+        return any(self._row_count(f"{folder}/{name}") for name in self.names(folder) if name.endswith(".parquet"))
+
+    def _row_count(self, path: str) -> int:
+        file = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(reader.open(file.fromPath(self.path_of(path), self._settings))) as opened:
+            return opened.getRecordCount()
+
     def read(self, path: str) -> bytes:
         stream = self.system.open(self.path_of(path))
         try:

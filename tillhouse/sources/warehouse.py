@@ -16,7 +16,6 @@ from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tillhouse.functions.sql import listed, literal
 from tillhouse.schemas import TableSpec, typed
@@ -238,7 +237,7 @@ class Table:
             folders = self._partitions(batch.name)
         else:
             rows.write.parquet(batch.path)
-            folders = [] if self._spark.read.schema(StructType()).parquet(batch.path).isEmpty() else [batch.name]
+            folders = [batch.name] if self._files.has_rows(batch.path) else []
         if not folders:
             batch.discard()
         return folders
