@@ -210,7 +210,7 @@ def test_a_week_that_is_stopped_and_repeated_ends_like_one_that_ran_once(warehou
 
 
 def test_after_failed_steps_the_fact_is_repaired_but_gets_no_rows(spark, warehouse, inputs, monkeypatch):
-    def out_of_space(*_):
+    def out_of_space(*_, **options):
         raise OSError("no space left")
 
     monkeypatch.setattr(sales, "stage_sales", out_of_space)
