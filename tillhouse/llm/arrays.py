@@ -1,5 +1,6 @@
 """NumPy views of Arrow strings and lists: one flat array of values, cut into segments by an array of offsets."""
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -95,9 +96,16 @@ def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
     return slices(texts, pc.binary_length(texts).to_numpy(), max_bytes)
 
 
-def _word_edges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which bytes are not ASCII white space, and before which bytes a word or a text starts or ends."""
-    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+def byte_class(pattern: bytes) -> np.ndarray:
+    """For each of the 256 bytes, whether a character class such as `[a-z]` holds it."""
+    return np.array([re.fullmatch(pattern, bytes([value])) is not None for value in range(256)])
+
+
+def _word_edges(
+    data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes belong to words, and before which bytes a word or a text starts or ends."""
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D)) if word_bytes is None else word_bytes[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[1:-1] = in_word[1:] != in_word[:-1]
     edge[offsets] = True
@@ -113,7 +121,7 @@ def word_counts(texts: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """Texts split at ASCII white space. What depends on a word alone can be worked out once, on `vocabulary`."""
+    """Texts split into words. What depends on a word alone can be worked out once, on `vocabulary`."""
 
     vocabulary: pa.Array
     # For each word in reading order: its place in the vocabulary, and its bytes in `utf8(texts)`.
@@ -124,9 +132,10 @@ class Words:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Words":
+    def of(cls, texts: pa.Array, word_bytes: np.ndarray | None = None) -> "Words":
+        """Words are the runs of a `byte_class`, by default of anything but ASCII white space."""
         data, offsets = utf8(texts)
-        in_word, edge = _word_edges(data, offsets)
+        in_word, edge = _word_edges(data, offsets, word_bytes)
         starts, ends = np.flatnonzero(edge[:-1] & in_word), np.flatnonzero(edge[1:] & in_word) + 1
         coded = from_utf8(data[in_word], offsets_of(ends - starts)).dictionary_encode()
         return cls(coded.dictionary, coded.indices.to_numpy(), starts, ends, np.searchsorted(starts, offsets))

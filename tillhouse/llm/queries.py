@@ -9,7 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import decontamination, language, lm_scoring, mixing, quality, secret_scan, toxicity
+from tillhouse.llm.collocations import PhraseRule, mine_collocations
 from tillhouse.llm.frames import in_fold, labelled_sample
+from tillhouse.llm.license_templates import LICENSE_NAMES, TEMPLATES
+from tillhouse.llm.licenses import find_licenses
+from tillhouse.llm.merkle import build_manifest
 from tillhouse.llm.minhash import Forest
 from tillhouse.llm.near_duplicates import find_near_duplicates
 from tillhouse.llm.range_join import RangeJoin, find_near_vectors
@@ -130,3 +134,85 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group when sets of 3-word shingles that are at least 85% alike are linked."""
     return find_near_duplicates(read_table(spark, folder, "documents"), Forest(shingle_words=3, min_percent=85))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's leaf, its source's subroot, the corpus's root, and the witness that leads there."""
+    return build_manifest(read_table(spark, folder, "documents"))
+
+
+# The columns of `document_licenses` that go by the licenses' bare names, in DuckDB's SQL.
+LICENSE_NAMES_SQL = f"""
+WITH docs AS (SELECT doc_id, {_WORDS} FROM documents),
+places AS (
+    SELECT doc_id, start - 1 AS start,
+           CASE WHEN phrase[1:2] = ['mit', 'license'] THEN 'mit' WHEN phrase[1:2] = ['apache', 'license'] THEN 'apache'
+                WHEN phrase = ['general', 'public', 'license'] THEN 'gpl' END AS label
+    FROM (SELECT doc_id, unnest(generate_series(1, len(words))) AS start,
+                 unnest([words[i : i + 2] FOR i IN generate_series(1, len(words))]) AS phrase
+          FROM docs WHERE list_contains(words, 'license'))
+    WHERE label IS NOT NULL
+)
+SELECT doc_id, n_words, count(label) AS n_base, min(start) AS first_word, max(start) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM (SELECT doc_id, len(words) AS n_words FROM docs) LEFT JOIN places USING (doc_id) GROUP BY doc_id, n_words
+"""
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's license labels and its best match's confidence, and where it has the bare name of a license."""
+
+    def labels(matches: str) -> str:
+        return f"array_join(sort_array(array_distinct({matches}.label)), ',')"
+
+    bare_names = [TEMPLATES.index(template) for template in LICENSE_NAMES]
+    found = find_licenses(read_table(spark, folder, "documents").select("doc_id", "text"), TEMPLATES)
+    return found.withColumn("base", F.filter("licenses", lambda match: match["template"].isin(bare_names))).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.first_word) AS first_word",
+        "array_max(base.first_word) AS last_word",
+        f"{labels('base')} AS base_labels",
+        f"{labels('licenses')} AS labels",
+        "coalesce(array_max(licenses.confidence), 0) AS score",
+    )
+
+
+TOP_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+              translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+              '[.,;:!?\x0A-\x0D]')) AS piece
+          FROM documents)
+), suffixes AS (
+    SELECT lang, unnest(words) AS w1, unnest(words[2:]) AS w2, unnest(words[3:]) AS w3 FROM pieces
+), counts AS (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS f
+    FROM (SELECT lang, unnest([w1, w1 || ' ' || w2, w1 || ' ' || w2 || ' ' || w3]) AS phrase FROM suffixes)
+    WHERE phrase IS NOT NULL GROUP BY lang, phrase HAVING f >= 10
+), cuts AS (
+    SELECT lang, phrase, f AS a, k, array_to_string(words[:k], ' ') AS head, array_to_string(words[k + 1:], ' ') AS rest
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts)
+), scored AS (
+    SELECT cuts.lang, cuts.phrase, a, heads.f AS l, rests.f AS r,
+           (1000000::HUGEINT * a * a // (l::HUGEINT * r))::BIGINT AS score
+    FROM cuts JOIN counts heads ON (heads.lang, heads.phrase) = (cuts.lang, head)
+              JOIN counts rests ON (rests.lang, rests.phrase) = (cuts.lang, rest)
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1
+), held AS (
+    SELECT lang, phrase, max(a) AS longer FROM (SELECT lang, a, unnest([head, rest]) AS phrase FROM cuts) GROUP BY ALL
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored LEFT JOIN held USING (lang, phrase)
+     JOIN (SELECT lang, count(w1) AS n FROM suffixes GROUP BY lang) USING (lang)
+WHERE 100 * coalesce(longer, 0) < 50 * a QUALIFY rank <= 2000
+"""
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words, among those that occur ten times or more."""
+    rule = PhraseRule(max_words=3, min_count=10, fragment_percent=50)
+    return mine_collocations(read_table(spark, folder, "documents"), rule, top=2000)
