@@ -14,6 +14,21 @@ BROADCAST_BYTES, ENTRY_BYTES = 32 << 20, 64
 SHARES_PER_TASK = 8
 
 
+def entry_bytes(*texts: str) -> str:
+    """The SQL aggregate for what rows of these text columns, and a few numbers, would take in a broadcast."""
+    return f"coalesce(sum({' + '.join([str(ENTRY_BYTES), *(f'coalesce(octet_length({t}), 0L)' for t in texts)])}), 0)"
+
+
+def is_small(size: int) -> bool:
+    """Whether entries whose `entry_bytes` have been measured may be broadcast."""
+    return size <= BROADCAST_BYTES
+
+
+def sized(entries: DataFrame, size: int) -> DataFrame:
+    """The entries, marked for broadcast if their measured `entry_bytes`, or a bound on these, allow it."""
+    return F.broadcast(entries) if is_small(size) else entries
+
+
 def look_up(
     rows: DataFrame, entries: DataFrame, key: Sequence[str], how: str = "left", small: bool = False
 ) -> DataFrame:
@@ -38,16 +53,23 @@ def _hot_keys(rows: DataFrame, key: Sequence[str], all_shares: int) -> DataFrame
 
 
 def join_evenly(
-    rows: DataFrame, entries: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    entries: DataFrame,
+    key: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    size: int | None = None,
 ) -> DataFrame:
     """An inner or left join of any kind that spreads hot keys of `rows` by itself, whatever the session's settings.
 
-    `entries` is measured, and broadcast if it is small. Otherwise the keys of `rows` are counted, each hot key's rows
-    are salted by a hash of the `spread_by` columns, and only that key's entries are copied for each salt.
+    `entries` is measured, unless its `size` is given, and broadcast if it is small. Otherwise the keys of `rows` are
+    counted, each hot key's rows are salted by a hash of the `spread_by` columns, and only that key's entries are copied
+    for each salt.
     """
     key = list(key)
-    size = entries.selectExpr(f"sum(octet_length(to_json(struct(*))) + {ENTRY_BYTES})").first()[0]
-    if (size or 0) <= BROADCAST_BYTES:
+    if size is None:
+        size = entries.selectExpr(entry_bytes("to_json(struct(*))")).first()[0]
+    if is_small(size):
         return rows.join(F.broadcast(entries), key, how)
     hot = _hot_keys(rows, key, SHARES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     shares = F.coalesce("_shares", F.lit(1))

@@ -11,6 +11,8 @@ from tillhouse.operators.joins import join_evenly
 
 # A few names, or a table of any size with a `marketplace` column.
 Marketplaces = Sequence[str] | DataFrame
+# A table of up to so many marketplaces is turned into their names.
+MAX_NAMES = 2000
 
 
 def _names(marketplaces: Sequence[str]) -> str:
@@ -24,8 +26,17 @@ def marketplace_table(spark: SparkSession, marketplaces: Marketplaces) -> DataFr
     return spark.range(1).selectExpr(f"explode(CAST(array({_names(marketplaces)}) AS array<string>)) AS marketplace")
 
 
+def names_if_few(marketplaces: Marketplaces) -> Marketplaces:
+    """The names in a short table, which no later step then has to read, measure or join. A long one stays a table."""
+    if not isinstance(marketplaces, DataFrame):
+        return marketplaces
+    first = marketplaces.select("marketplace").take(MAX_NAMES + 1)
+    return marketplaces if len(first) > MAX_NAMES else [name for (name,) in first if name is not None]
+
+
 def within(rows: DataFrame, marketplaces: Marketplaces) -> DataFrame:
-    """The rows of the marketplaces. Names become a filter that reaches the scan, a table becomes a semi-join."""
+    """The rows of the marketplaces. A few become a filter that reaches the scan, and many a semi-join."""
+    marketplaces = names_if_few(marketplaces)
     if isinstance(marketplaces, DataFrame):
         narrow = [name for name, kind in rows.dtypes if kind != "binary" and "<" not in kind]
         return join_evenly(rows, marketplaces.select("marketplace"), ["marketplace"], narrow, "left_semi")

@@ -1,15 +1,24 @@
 """Independent Spark actions side by side, so that a small write never leaves the cluster idle."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
+def started(spark: SparkSession, action: Callable[[], Any]) -> Future:
+    """Start an action in a thread of its own, with the caller's job group and scratch folder."""
+    pool = ThreadPoolExecutor(1)
+    running = pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+    pool.shutdown(wait=False)
+    return running
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run all actions to their end, and return their results in order or raise the first one's error."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    running = [started(spark, action) for action in actions]
+    wait(running)
     return [action.result() for action in running]

@@ -2,16 +2,23 @@
 
 import functools
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
+from types import SimpleNamespace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from tillhouse.functions.sql import named
 from tillhouse.session import is_local
 from tillhouse.sources.hadoop import HadoopFiles, NewFolder
 
+OBSERVATION_WAIT_SECONDS = 30
+_temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
+
 
 @functools.cache
 def _process_folder() -> tempfile.TemporaryDirectory:
@@ -31,7 +38,7 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path below the scratch root that no other call has been given."""
-    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_temporary_root.get() or scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
@@ -48,6 +55,32 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+def materialize_observed(rows: DataFrame, purpose: str, **aggregates: str) -> tuple[DataFrame, SimpleNamespace]:
+    """Like `materialize`, and the values of some SQL aggregates over the rows, which the write works out in passing.
+
+    Spark hands these over as an event, and drops events when it is overloaded. Then the written files are asked.
+    """
+    observation, values = Observation(), {}
+    written = materialize(rows.observe(observation, *named(**aggregates)), purpose)
+    waiting = threading.Thread(target=lambda: values.update(observation.get), daemon=True)
+    waiting.start()
+    waiting.join(OBSERVATION_WAIT_SECONDS)
+    return written, SimpleNamespace(**values or written.agg(*named(**aggregates)).first().asDict())
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put all that a block materializes into one new folder, which goes at its end. For jobs that keep running."""
+    root = scratch_root(spark)
+    folder = NewFolder(HadoopFiles(spark, root), f"{root}/batch-")
+    outer = _temporary_root.set(folder.path)
+    try:
+        yield
+    finally:
+        _temporary_root.reset(outer)
+        folder.discard()
+
+
 @contextmanager
 def materialized_briefly(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like `materialize`, but only for the length of a block, so that a stream leaves nothing behind per batch."""

@@ -14,7 +14,10 @@ import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -23,13 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from tillhouse.functions.payloads import binary_batches
+from tillhouse.functions.payloads import BATCH_BYTES, binary_batches
 from tillhouse.scratch import materialize
 from tillhouse.sources.hadoop import HadoopFiles
 
 # The depths reached between shuffles: the archive's marketplaces, then their days, then all the rest.
 _STAGE_DEPTHS = (3, 6, math.inf)
 _ENTRIES_PER_BATCH = 10_000
+# How many requests to the file system a task has under way. A remote one spends most of each on the round trip.
+REQUESTS_AT_ONCE = 16
 # What file systems allow for a name, and what object stores allow for a path less room for the folder's own.
 _MAX_NAME_BYTES, _MAX_KEY_BYTES = 255, 768
 _ESCAPED = re.compile(r"[0-9a-f]{64}\.escaped(-key)?")
@@ -49,73 +54,112 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return files, path.rstrip("/")
 
 
-def _children(files: fs.FileSystem, folder: str) -> Iterator[tuple[str, int, int | None]]:
-    """Each entry's name, time in nanoseconds and size, which is None for a folder. A mounted folder is streamed."""
+def _overlapped(requests: Iterable[tuple[Callable, int]]) -> Iterator:
+    """Carry out `(request, bytes that it brings)` pairs side by side, and give their results in order.
+
+    At most `REQUESTS_AT_ONCE` are under way, and beyond the first only as many as bring `BATCH_BYTES` together.
+    """
+    with ThreadPoolExecutor(REQUESTS_AT_ONCE) as pool:
+        running, sizes = deque(), deque()
+        for request, size in requests:
+            while running and (len(running) == REQUESTS_AT_ONCE or sum(sizes) + size > BATCH_BYTES):
+                sizes.popleft()
+                yield running.popleft().result()
+            running.append(pool.submit(request))
+            sizes.append(size)
+        while running:
+            yield running.popleft().result()
+
+
+def _entry(key: str, info: fs.FileInfo | None = None) -> dict:
+    """A row of a listing. Without a size it is a folder, if its key ends in a slash, or a file yet to be described."""
+    if info is None:
+        return {"s3_key": key, "modified_micros": None, "size_bytes": None}
+    return {"s3_key": key, "modified_micros": (info.mtime_ns or 0) // 1000, "size_bytes": info.size}
+
+
+def _children(files: fs.FileSystem, root: str, folder: str) -> Iterator[dict]:
+    """An object store tells sizes and times with the names. A mounted folder streams just the names."""
     if files.type_name != "local":
-        for info in files.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
-            yield info.base_name, info.mtime_ns or 0, info.size if info.is_file else None
-    elif os.path.isdir(folder):
-        with os.scandir(folder) as entries:
-            for entry in entries:
-                info = files.get_file_info(entry.path)
-                yield entry.name, info.mtime_ns or 0, info.size if info.is_file else None
-
-
-def _walk(files: fs.FileSystem, root: str, entry: dict, depth: float) -> Iterator[dict]:
-    """The entry itself or, if it is a folder (null size, key ending in a slash), what lies in it down to `depth`."""
-    if entry["size_bytes"] is not None or entry["s3_key"].count("/") >= depth:
-        yield entry
-        return
-    for name, modified_nanos, size in _children(files, f"{root}/{entry['s3_key']}"):
-        key, escaped = entry["s3_key"] + name, _ESCAPED.fullmatch(name)
-        if size is None:
-            key += "/"
-        elif escaped and escaped[1]:
-            continue
-        elif escaped:
-            key = _read(files, f"{root}/{key}-key").decode()
-        yield from _walk(
-            files, root, {"s3_key": key, "modified_micros": modified_nanos // 1000, "size_bytes": size}, depth
-        )
+        for info in files.get_file_info(fs.FileSelector(f"{root}/{folder}", allow_not_found=True)):
+            yield _entry(folder + info.base_name, info) if info.is_file else _entry(f"{folder}{info.base_name}/")
+    elif os.path.isdir(f"{root}/{folder}"):
+        with os.scandir(f"{root}/{folder}") as entries:
+            yield from (_entry(folder + entry.name + "/" * entry.is_dir()) for entry in entries)
 
 
-def read_folder(spark: SparkSession, folder: str, prefixes: Sequence[str] = ("",)) -> DataFrame:
-    """One row per file at any depth: `s3_key` (its relative path), `modified_at`, `size_bytes` and `payload`.
+def _walk(files: fs.FileSystem, root: str, entries: Iterable[dict], depth: float) -> Iterator[dict]:
+    """The entries, with each folder replaced by what lies in it down to `depth`."""
+    for entry in entries:
+        key = entry["s3_key"]
+        is_entered = key[-1:] in ("", "/") and key.count("/") < depth
+        yield from _walk(files, root, _children(files, root, key), depth) if is_entered else [entry]
+
+
+def _describe(files: fs.FileSystem, root: str, entries: list[dict]) -> Iterator[dict]:
+    """The listed files under their own keys, each with size and time. One that has gone since is left out."""
+    unknown = [entry["s3_key"] for entry in entries if entry["size_bytes"] is None]
+    infos = zip(unknown, files.get_file_info([f"{root}/{key}" for key in unknown]))
+    known = (entry for entry in entries if entry["size_bytes"] is not None)
+    for entry in itertools.chain(known, (_entry(key, info) for key, info in infos if info.is_file)):
+        if not (escaped := _ESCAPED.fullmatch(posixpath.basename(entry["s3_key"]))):
+            yield entry
+        elif not escaped[1]:
+            yield entry | {"s3_key": _read(files, f"{root}/{entry['s3_key']}-key").decode()}
+
+
+def _over_all_tasks(listing: DataFrame) -> DataFrame:
+    return listing.repartition(int(listing.sparkSession.conf.get("spark.sql.shuffle.partitions")), "s3_key")
+
+
+def list_folder(spark: SparkSession, folder: str, prefixes: Sequence[str] = ("",)) -> DataFrame:
+    """One row per file at any depth, empty ones too: `s3_key` (its relative path), `modified_at` and `size_bytes`.
 
     Only the subfolders in `prefixes`, each ending in a slash, are entered. They may be absent, but the folder may not.
-    It is listed once, now, so that all readers and repeated tasks see the same files. Bytes are fetched after any
-    filters on the other columns, and not at all if `payload` goes unused.
+    It is listed once, now, so that all readers and repeated tasks see the same files. Subfolders are shared out among
+    the tasks, and so are the names of a single flat folder before anything is asked about them.
     """
     hadoop = HadoopFiles(spark, folder)
     folder = hadoop.qualified(folder)
     if not hadoop.exists(folder):
         raise FileNotFoundError(f"There is no folder {folder}.")
 
-    def descend(depth: float):
-        def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def visited(listing: DataFrame, visit: Callable[[fs.FileSystem, str, list[dict]], Iterator[dict]]) -> DataFrame:
+        def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             files, root = open_folder(folder)
             for batch in batches:
-                found = (below for entry in batch.to_pylist() for below in _walk(files, root, entry, depth))
-                while entries := list(itertools.islice(found, _ENTRIES_PER_BATCH)):
-                    yield pa.RecordBatch.from_pylist(entries, batch.schema)
+                for entries in itertools.batched(visit(files, root, batch.to_pylist()), _ENTRIES_PER_BATCH):
+                    yield pa.RecordBatch.from_pylist(list(entries), batch.schema)
+
+        return listing.mapInArrow(in_batches, "s3_key string, modified_micros bigint, size_bytes bigint")
+
+    listing = spark.sql(
+        "SELECT explode(?) AS s3_key, bigint(NULL) AS modified_micros, bigint(NULL) AS size_bytes", [list(prefixes)]
+    )
+    for depth in _STAGE_DEPTHS:
+        listing = _over_all_tasks(visited(listing, partial(_walk, depth=depth)))
+    described = visited(listing, _describe).withColumn("modified_at", F.timestamp_micros("modified_micros"))
+    return materialize(described.select("s3_key", "modified_at", "size_bytes"), "listing")
+
 
-        return list_entries
+def with_payloads(listing: DataFrame, folder: str) -> DataFrame:
+    """Add the `payload` of listed files. It is fetched after any filters on other columns, and only if it is used."""
+    folder = HadoopFiles(listing.sparkSession, folder).qualified(folder)
 
     @F.arrow_udf(BinaryType())
     def fetch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         files, root = open_folder(folder)
-        for keys in batches:
-            yield from binary_batches(_read(files, f"{root}/{_stored_name(key)}") for key in keys.to_pylist())
+        for listed in batches:
+            keys, sizes = (column.to_pylist() for column in listed.flatten())
+            reads = (partial(_read, files, f"{root}/{_stored_name(key)}") for key in keys)
+            yield from binary_batches(_overlapped(zip(reads, sizes)))
 
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    listing = spark.sql(
-        "SELECT explode(?) AS s3_key, 0L AS modified_micros, bigint(NULL) AS size_bytes", [list(prefixes)]
-    )
-    for stage, depth in enumerate(_STAGE_DEPTHS):
-        shared_out = listing.repartition(tasks, "s3_key") if stage else listing
-        listing = shared_out.mapInArrow(descend(depth), "s3_key string, modified_micros bigint, size_bytes bigint")
-    described = listing.selectExpr("s3_key", "timestamp_micros(modified_micros) AS modified_at", "size_bytes")
-    return materialize(described, "listing").repartition(tasks, "s3_key").withColumn("payload", fetch("s3_key"))
+    return _over_all_tasks(listing).withColumn("payload", fetch(F.struct("s3_key", "size_bytes")))
+
+
+def read_folder(spark: SparkSession, folder: str, prefixes: Sequence[str] = ("",)) -> DataFrame:
+    """The rows of `list_folder`, each with its `payload`."""
+    return with_payloads(list_folder(spark, folder, prefixes), folder)
 
 
 def _read(files: fs.FileSystem, path: str) -> bytes:
@@ -156,24 +200,29 @@ def _stored_name(key: str) -> str:
     return posixpath.join(prefix if _is_plain(prefix) else "", f"{hashlib.sha256(key.encode()).hexdigest()}.escaped")
 
 
+def _store(files: fs.FileSystem, root: str, key: str, content: pa.Buffer) -> None:
+    if (name := _stored_name(key)) != key:
+        _write(files, root, f"{name}-key", pa.py_buffer(key.encode()))
+    _write(files, root, name, content)
+
+
+def store_batches(files: fs.FileSystem, root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What a task does for `storing`. A batch's files are written side by side, and its rows follow when all are."""
+    for batch in batches:
+        wanted = batch.filter(batch["payload"].is_valid())
+        contents = {key: payload.as_buffer() for key, payload in zip(wanted["s3_key"].to_pylist(), wanted["payload"])}
+        list(_overlapped((partial(_store, files, root, *content), 0) for content in contents.items()))
+        yield batch.drop_columns("payload")
+
+
 def storing(objects: DataFrame, folder: str) -> DataFrame:
     """The rows without `payload`. Each comes out only once that, unless null, is stored as `s3_key` below the folder.
 
     Repeating a task changes nothing.
     """
     folder = HadoopFiles(objects.sparkSession, folder).qualified(folder)
-
-    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = open_folder(folder)
-        for batch in batches:
-            wanted = batch.filter(batch["payload"].is_valid())
-            for key, payload in zip(wanted["s3_key"].to_pylist(), wanted["payload"]):
-                if (name := _stored_name(key)) != key:
-                    _write(files, root, f"{name}-key", pa.py_buffer(key.encode()))
-                _write(files, root, name, payload.as_buffer())
-            yield batch.drop_columns("payload")
-
-    return objects.mapInArrow(store, objects.drop("payload").schema)
+    schema = objects.drop("payload").schema
+    return objects.mapInArrow(lambda batches: store_batches(*open_folder(folder), batches), schema)
 
 
 def write_folder(objects: DataFrame, folder: str) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.sql import listed
 from tillhouse.operators.merges import first_per_key, rows_to_insert
+from tillhouse.scratch import temporary_scratch
 from tillhouse.sources.warehouse import Table
 
 
@@ -17,11 +18,16 @@ def start(
 ) -> StreamingQuery:
     """Pass each micro-batch to `load`: every `interval`, such as '5 minutes', or else until the stream has caught up.
 
-    Progress is kept beside the table, so starting the same job again resumes it.
+    Progress is kept beside the table, so starting the same job again resumes it. A batch leaves no scratch files behind.
     """
+
+    def load_and_tidy(batch: DataFrame, _number: int) -> None:
+        with temporary_scratch(stream.sparkSession):
+            load(batch)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda batch, _: load(batch))
+        stream.writeStream.foreachBatch(load_and_tidy)
         .outputMode(mode)
         .option("checkpointLocation", f"{table.path}/_stream")
         .trigger(**trigger)
