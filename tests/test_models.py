@@ -25,8 +25,13 @@ from tests.support.brute_force import (
 from tests.support.formats import with_stock_totals
 from tests.support.odd_tables import LAST_WEEK, NOW
 from tests.support.tables import assert_same_rows, read_tables, rows_of, tuples, write_tables
+from tillhouse.models.restock import restock_plan
+from tillhouse.operators.terms import terms_on
 from tillhouse.queries import predictions, sales
+from tillhouse.queries.common import weekly
 from tillhouse.reports.sales import approx_active_asins
+from tillhouse.schemas import STG_INVENTORY, SUPPLY_TERMS
+from tillhouse.sources.inputs import Inputs
 
 FIRST_FORECAST_WEEK, RISK_DAY = date(2026, 2, 8), date(2026, 3, 6)
 
@@ -178,9 +183,9 @@ def test_restock_plan_orders_by_stock_position(spark, tmp_path):
     snapshots.append(snapshots[2] | {"id": 99, "snapshot_date": NOW.date(), "fulfillable_quantity": None})
     series = dict.fromkeys("ABCD", [70] * 10) | {"E": [0] * 10}
     tables = {"stg_inventory": snapshots, "stg_sales": sales_rows(series, LAST_WEEK)}
-    plan = predictions.restock_plan(spark, write_tables(tmp_path, tables))
+    plan = predictions.restock_plan(spark, write_tables(tmp_path, tables), NOW.date())
     # At 10 a day, the reorder point is 140 for the lead time plus 20 of safety stock, and an order adds 280.
-    assert tuples(plan, "sku", "daily_demand", "action", "reorder_date", "reorder_quantity") == [
+    assert tuples(plan, "sku", "daily_demand", "action", "order_date", "order_quantity") == [
         ("ample", 10, "enough_stock", None, 0),
         ("idle", 0, "no_demand", None, 0),
         ("low", 10, "order_now", NOW.date(), 440),
@@ -196,8 +201,8 @@ def test_a_sold_out_sku_is_ordered_although_its_reports_stopped_weeks_ago(spark,
         "id": 1, "snapshot_date": NOW.date(), "marketplace": "US", "sku": "S", "asin": "A", "fulfillable_quantity": 0
     }
     tables = {"stg_inventory": [stock], "stg_sales": sales_rows({"A": [700] * 30}, LAST_WEEK - timedelta(weeks=5))}
-    plan = predictions.restock_plan(spark, write_tables(tmp_path, tables))
-    assert tuples(plan, "daily_demand", "evidence_age_days", "action", "reorder_quantity > 4200") == [
+    plan = predictions.restock_plan(spark, write_tables(tmp_path, tables), NOW.date())
+    assert tuples(plan, "daily_demand", "evidence_age_days", "action", "order_quantity > 4200") == [
         (100, 37, "order_now", True)
     ]
 
@@ -209,15 +214,16 @@ def test_without_reports_the_stock_shows_whether_a_product_still_sells(spark, tm
         for n, (age, (asin, daily)) in enumerate(itertools.product(range(20), {"selling": 10, "still": 0}.items()))
     ]
     sold = sales_rows(dict.fromkeys(["selling", "still"], [70] * 10), LAST_WEEK - timedelta(weeks=8))
-    plan = predictions.restock_plan(spark, write_tables(tmp_path, {"stg_inventory": stock, "stg_sales": sold}))
+    folder = write_tables(tmp_path, {"stg_inventory": stock, "stg_sales": sold})
+    plan = predictions.restock_plan(spark, folder, NOW.date())
     assert tuples(plan, "sku", "action") == [("selling", "order_now"), ("still", "enough_stock")]
 
 
 def test_restock_plan_covers_every_sku_once(spark, folder):
-    plan = rows_of(predictions.restock_plan(spark, folder))
+    plan = rows_of(predictions.restock_plan(spark, folder, NOW.date()))
     assert sorted(map(sku_key, plan)) == sorted(set(map(sku_key, read_tables(folder).stg_inventory)))
     for row in plan:
-        assert (row["reorder_quantity"] > 0) == row["action"].startswith("order") == (row["reorder_date"] is not None)
+        assert (row["order_quantity"] > 0) == row["action"].startswith("order") == (row["order_date"] is not None)
         if row["daily_demand"] and not row["available_quantity"] + row["inbound_quantity"]:
             assert row["action"] == "order_now"
 
@@ -226,7 +232,11 @@ def test_restock_plan_would_have_flagged_the_skus_that_then_sold_out(spark, samp
     run_at = NOW - timedelta(weeks=2)
     stock = read_tables(sample).stg_inventory
     sold_out = {sku_key(r) for r in stock if r["snapshot_date"] > run_at.date() and r["fulfillable_quantity"] == 0}
-    plan = predictions.restock_plan(spark, sample, run_at).where("available_quantity > 0 AND inbound_quantity = 0")
+    # Without quotes every SKU has the usual lead time, which is the two weeks that are watched here.
+    inputs = Inputs(spark, sample)
+    no_terms = terms_on(inputs[SUPPLY_TERMS].limit(0), run_at.date())
+    plan = restock_plan(inputs[STG_INVENTORY], weekly(inputs), no_terms, run_at.date())
+    plan = plan.where("available_quantity > 0 AND inbound_quantity = 0")
     flagged = grouped(rows_of(plan), lambda row: sku_key(row) in sold_out)
     caught, needless = (np.mean([row["action"] == "order_now" for row in flagged[hit]]) for hit in (True, False))
     print(f"'order_now' for {caught:.3f} of the SKUs that sold out within the lead time, and {needless:.3f} of others")

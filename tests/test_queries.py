@@ -12,13 +12,14 @@ from tillhouse.queries import all_queries
 
 QUERIES = all_queries()
 STATEMENTS = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
-# These are judged by their accuracy, in test_models.py.
+# These are judged by their accuracy, in test_models.py, or build on one that is, in test_purchasing.py.
 ESTIMATES = {
     "approx_active_asins",
     "approx_conversion_quantiles",
     "forecast_weekly_units",
     "predict_product_type",
     "product_segments",
+    "purchase_orders",
     "restock_plan",
     "stockout_risk",
 }

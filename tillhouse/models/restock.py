@@ -19,7 +19,10 @@ from tillhouse.scratch import materialize
 
 @dataclass(frozen=True)
 class RestockPolicy:
-    """An order takes `lead_days` to arrive and should last `cover_days`; `service_level` of them arrive in time."""
+    """An order should last `cover_days`, and `service_level` of them arrive in time.
+
+    It takes `lead_days` to arrive unless the supplier has quoted a positive lead time.
+    """
 
     lead_days: int = 14
     cover_days: int = 28
@@ -55,7 +58,9 @@ def _daily_demand() -> str:
     return f"round(IF({days} > 0, ({units} + {worth} * {forecast}) / ({days} + {worth}), {forecast}), 3)"
 
 
-def restock_plan(stock: DataFrame, weekly: DataFrame, today: date, policy: RestockPolicy = USUAL_POLICY) -> DataFrame:
+def restock_plan(
+    stock: DataFrame, weekly: DataFrame, terms: DataFrame, today: date, policy: RestockPolicy = USUAL_POLICY
+) -> DataFrame:
     """One `action` per SKU, with date and quantity: 'order_now', 'order_later', 'enough_stock' or 'no_demand'.
 
     Demand is forecast from a product's last known weeks, however old; `evidence_age_days` says how long ago they ended.
@@ -64,7 +69,8 @@ def restock_plan(stock: DataFrame, weekly: DataFrame, today: date, policy: Resto
 
     The `stock_position` is the last snapshot's available stock, less the demand expected since, plus inbound units.
     An order is due when it falls to the `reorder_point`: demand during the lead time plus safety stock. SKUs that
-    share an ASIN split its demand evenly.
+    share an ASIN split its demand evenly. `terms` has at most one row per SKU, with its `lead_days`; its other columns
+    are passed on.
     """
     this_week = today - timedelta(days=today.isoweekday() % 7)
     demand = (
@@ -84,12 +90,14 @@ def restock_plan(stock: DataFrame, weekly: DataFrame, today: date, policy: Resto
         f"{AVAILABLE_QUANTITY} AS available_quantity",
         f"greatest({TOTAL_INBOUND}, 0) AS inbound_quantity",
     )
+    lead_days = f"IF(lead_days > 0, lead_days, {policy.lead_days}) AS lead_days"
+    latest = latest.join(terms, list(SKU_KEY), "left").selectExpr("* EXCEPT (lead_days)", lead_days)
     latest = materialize(latest, "latest-stock")
     shares = latest.groupBy(*PRODUCT_KEY).agg(*named(skus="count(*)")).join(demand, list(PRODUCT_KEY))
 
     # Sales are counts, so their variance is at least their mean.
     daily_variance = "greatest(pow(weekly_sd, 2) / skus / 7, daily_demand)"
-    safety = f"{NormalDist().inv_cdf(policy.service_level)}D * sqrt({policy.lead_days} * {daily_variance})"
+    safety = f"{NormalDist().inv_cdf(policy.service_level)}D * sqrt(lead_days * {daily_variance})"
     sold_since = f"coalesce(daily_demand, 0) * datediff({literal(today)}, snapshot_date)"
     target = f"reorder_point + ceil({policy.cover_days} * daily_demand)"
     return (
@@ -99,7 +107,7 @@ def restock_plan(stock: DataFrame, weekly: DataFrame, today: date, policy: Resto
             f"datediff({literal(today)}, last_known_week + 6) AS evidence_age_days",
             f"{_daily_demand()} AS daily_demand",
             f"floor(greatest(available_quantity - {sold_since}, 0)) + inbound_quantity AS stock_position",
-            f"ceil({policy.lead_days} * daily_demand + {safety}) AS reorder_point",
+            f"ceil(lead_days * daily_demand + {safety}) AS reorder_point",
             f"{ratio('greatest(stock_position - reorder_point, 0)', 'daily_demand')} AS days_left",
             f"days_left <= {policy.planning_days} AS is_due",
         )
@@ -108,7 +116,7 @@ def restock_plan(stock: DataFrame, weekly: DataFrame, today: date, policy: Resto
             """CASE WHEN daily_demand IS NULL THEN 'unknown_demand' WHEN daily_demand = 0 THEN 'no_demand'
                     WHEN days_left < 1 THEN 'order_now' WHEN is_due THEN 'order_later'
                     ELSE 'enough_stock' END AS action""",
-            f"IF(is_due, {literal(today)} + int(days_left), NULL) AS reorder_date",
-            f"IF(is_due, {target} - least(stock_position, reorder_point), 0) AS reorder_quantity",
+            f"IF(is_due, {literal(today)} + int(days_left), NULL) AS order_date",
+            f"IF(is_due, {target} - least(stock_position, reorder_point), 0) AS order_quantity",
         )
     )

@@ -8,7 +8,15 @@ from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.functions.sql import named
 from tillhouse.plans.job_log import read_log
 from tillhouse.plans.overlap import side_by_side
-from tillhouse.schemas import AUDIT_TABLES, EXPORTED_TABLES, JOB_EVENTS, JOB_LOG, WAREHOUSE_TABLES, TableSpec
+from tillhouse.schemas import (
+    AUDIT_TABLES,
+    EXPORTED_TABLES,
+    JOB_EVENTS,
+    JOB_LOG,
+    PURCHASING_TABLES,
+    WAREHOUSE_TABLES,
+    TableSpec,
+)
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.warehouse import Warehouse
 
@@ -37,7 +45,7 @@ def export_tables(warehouse: Warehouse, export: Inputs) -> None:
 
 def register_views(warehouse: Warehouse) -> None:
     """Make the tables, as they are now, available to `spark.sql` under their names."""
-    for spec in (*WAREHOUSE_TABLES, *AUDIT_TABLES):
+    for spec in (*WAREHOUSE_TABLES, *AUDIT_TABLES, *PURCHASING_TABLES):
         if warehouse[spec].exists():
             rows = read_log(warehouse) if spec == JOB_LOG else warehouse[spec].read()
             rows.createOrReplaceTempView(spec.name)

@@ -1,15 +1,19 @@
-"""The models. By default the forecast and the risk start far enough back that the export shows how they turned out."""
+"""The models. By default they start far enough back that the export shows how their predictions turned out."""
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.sql import as_utc, literal
+from tillhouse.functions.sql import literal
 from tillhouse.models import elasticity, forecast, product_types, restock, segments, stockout
-from tillhouse.queries.common import RUN_AT, WEEKLY, weekly
-from tillhouse.schemas import DIM_PRODUCT, SOLD_PRODUCT_KEY, STG_INVENTORY, STG_SALES
+from tillhouse.operators.terms import terms_on
+from tillhouse.plans.purchasing import plan_purchases
+from tillhouse.queries.common import WEEKLY, trial_warehouse, weekly
+from tillhouse.schemas import DIM_PRODUCT, SKU_KEY, SOLD_PRODUCT_KEY, STG_INVENTORY, STG_SALES, SUPPLY_TERMS
 from tillhouse.sources.inputs import Inputs
 
+PLAN_DATE = date(2026, 2, 8)
+
 
 def forecast_weekly_units(spark: SparkSession, folder: str, first_week: date = date(2026, 2, 8)) -> DataFrame:
     """The expected units, in the four weeks from `first_week`, of each product reported in the four before."""
@@ -24,10 +28,17 @@ def stockout_risk(spark: SparkSession, folder: str, day: date = date(2026, 3, 6)
     return stockout.stockout_risk(inputs[STG_INVENTORY], inputs[STG_SALES], day)
 
 
-def restock_plan(spark: SparkSession, folder: str, run_at: datetime = RUN_AT) -> DataFrame:
-    """When and how much to reorder of each SKU."""
+def restock_plan(spark: SparkSession, folder: str, day: date = PLAN_DATE) -> DataFrame:
+    """When and how much to reorder of each SKU, as seen on `day` and by its supplier's lead time."""
     inputs = Inputs(spark, folder)
-    return restock.restock_plan(inputs[STG_INVENTORY], weekly(inputs), as_utc(run_at).date())
+    lead_times = terms_on(inputs[SUPPLY_TERMS], day).select(*SKU_KEY, "lead_days")
+    return restock.restock_plan(inputs[STG_INVENTORY], weekly(inputs), lead_times, day)
+
+
+def purchase_orders(spark: SparkSession, folder: str, day: date = PLAN_DATE) -> DataFrame:
+    """Turn the restock plan of `day` into orders per supplier, and return each SKU with its line and order."""
+    warehouse, inputs = trial_warehouse(spark, folder, STG_SALES, STG_INVENTORY)
+    return plan_purchases(warehouse, inputs[SUPPLY_TERMS], day).by_sku
 
 
 PRICE_ELASTICITY_SQL = f"""

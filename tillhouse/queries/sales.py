@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.queries.common import FIRST_STAGED, WEEKLY, weekly
 from tillhouse.reports import reconciliation
 from tillhouse.reports import sales as reports
-from tillhouse.schemas import DIM_PRODUCT, FCT_SALES, MARKETPLACES, STG_SALES
+from tillhouse.schemas import DIM_PRODUCT, FCT_SALES, MARKETPLACES, STG_SALES, SUPPLY_TERMS
 from tillhouse.sources.inputs import Inputs
 
 SALES_SUMMARY_SQL = """
@@ -211,3 +211,25 @@ def reconcile_sales_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact against staging week by week, exposing doubled revenue and unloaded weeks."""
     inputs = Inputs(spark, folder)
     return reconciliation.reconcile_sales_fact(inputs[STG_SALES], inputs[FCT_SALES])
+
+
+WEEKLY_GROSS_MARGIN_SQL = f"""
+WITH {WEEKLY}, sold AS (
+    SELECT marketplace, child_asin, start_date, p.sku, units, revenue, ordered_product_sales_currency AS currency
+    FROM weekly LEFT JOIN (
+        SELECT marketplace, asin AS child_asin, first(sku ORDER BY product_id) AS sku FROM dim_product GROUP BY ALL
+    ) p USING (marketplace, child_asin)
+)
+SELECT s.*, unit_cost, (units::BIGINT * unit_cost)::DECIMAL(24,2) AS cost,
+       if(currency = CASE country WHEN 'US' THEN 'USD' WHEN 'CA' THEN 'CAD' END, revenue - cost, NULL)::DECIMAL(24,2)
+           AS margin
+FROM sold s LEFT JOIN marketplaces m ON m.marketplace = s.marketplace
+LEFT JOIN supply_terms t ON t.marketplace = s.marketplace AND t.sku = s.sku AND valid_from <= start_date
+QUALIFY row_number() OVER (PARTITION BY s.marketplace, child_asin, start_date ORDER BY valid_from DESC, t.id DESC) = 1
+"""
+
+
+def weekly_gross_margin(spark: SparkSession, folder: str) -> DataFrame:
+    """What each product earned per week after the cost of the goods sold, at the unit cost then in force."""
+    inputs = Inputs(spark, folder)
+    return reports.gross_margins(weekly(inputs), inputs[DIM_PRODUCT], inputs[SUPPLY_TERMS], inputs[MARKETPLACES])

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.numbers import median_of_sorted, money, ratio, sum_or_zero
 from tillhouse.functions.sql import named, once
-from tillhouse.operators.identity import with_product
-from tillhouse.operators.joins import join_evenly
+from tillhouse.operators.identity import products_by_asin, with_product
+from tillhouse.operators.joins import join_evenly, look_up
 from tillhouse.operators.ordered import Ordering
-from tillhouse.schemas import SOLD_PRODUCT_KEY
+from tillhouse.operators.terms import quote_histories, quote_on
+from tillhouse.schemas import SKU_KEY, SOLD_PRODUCT_KEY
 
 SALES_MONTH = f"{month_start('start_date')} AS sales_month"
 TOTALS = {
@@ -19,6 +20,8 @@ TOTALS = {
     "revenue": money(sum_or_zero("revenue")),
     "sessions": sum_or_zero("sessions"),
 }
+# The currency of each country's marketplaces, in which their suppliers quote too.
+CURRENCIES = {"US": "USD", "CA": "CAD"}
 
 
 def _days_before(farthest: int, nearest: int) -> str:
@@ -225,3 +228,26 @@ def approx_conversion_quantiles(weekly: DataFrame, products: DataFrame, accuracy
         .agg(*named(n="count(*)", quantiles=quantiles))
         .selectExpr("* EXCEPT (quantiles)", "quantiles[0] AS p50", "quantiles[1] AS p90", "quantiles[2] AS p99")
     )
+
+
+def gross_margins(weekly: DataFrame, products: DataFrame, supply_terms: DataFrame, marketplaces: DataFrame) -> DataFrame:
+    """Each product week's `cost` of the units sold, at the unit cost in force on its first day, and its `margin`.
+
+    The SKU is the dimension's. There is no margin where the revenue is in another currency than the marketplace's own.
+    """
+    skus = products_by_asin(products, ["sku"]).where("sku IS NOT NULL")
+    quoted = look_up(skus, quote_histories(supply_terms, "unit_cost"), SKU_KEY)
+    currency = " ".join(f"WHEN '{country}' THEN '{code}'" for country, code in CURRENCIES.items())
+    currencies = marketplaces.selectExpr("marketplace", f"CASE country {currency} END AS own_currency")
+    quoted = join_evenly(quoted, currencies, ["marketplace"], ["child_asin"], "left")
+    return weekly.drop("sku").join(quoted, list(SOLD_PRODUCT_KEY), "left").selectExpr(
+        *SOLD_PRODUCT_KEY,
+        "start_date",
+        "sku",
+        "units",
+        "revenue",
+        "ordered_product_sales_currency AS currency",
+        f"{quote_on('start_date')}.unit_cost AS unit_cost",
+        f"{money('units * unit_cost')} AS cost",
+        f"{money('IF(currency = own_currency, revenue - cost, NULL)')} AS margin",
+    )

@@ -234,3 +234,45 @@ READ_LISTINGS = TableSpec(
     {"file_id": "bigint", "landed_at": "timestamp", **typed("string", "marketplace", "reason")},
     ("file_id", "landed_at"),
 )
+# Each ASIN of sales staging, with its latest week and its parent in that week.
+SOLD_PRODUCTS = TableSpec(
+    "sold_products", {**typed("string", *SOLD_PRODUCT_KEY, "parent_asin"), "start_date": "date"}, SOLD_PRODUCT_KEY
+)
+# One row, with the highest `seq` that has been merged into the job log.
+JOB_LOG_MARK = TableSpec("job_log_mark", {"seq": "bigint"})
+# The raw files that need not be opened again. `loaded_as` tells the jobs apart, and the ids that a file was given.
+SEEN_FILES = TableSpec(
+    "seen_files",
+    {
+        **typed("string", "s3_key", "loaded_as", "reason"),
+        **typed("timestamp", "modified_at", "loaded_at"),
+        "size_bytes": "bigint",
+    },
+    ("s3_key", "modified_at", "size_bytes", "loaded_as"),
+    shared=True,
+)
+
+# What the restock plan of each `plan_date` proposes.
+
+ORDER_KEY = ("marketplace", "supplier_name", "order_date")
+_ORDER = {**typed("string", "order_id", "marketplace", "supplier_name"), **typed("date", "plan_date", "order_date")}
+PURCHASE_ORDERS = TableSpec(
+    "purchase_orders",
+    {**_ORDER, **typed("bigint", "order_lines", "uncosted_lines"), "order_cost": "decimal(38,2)"},
+    ("order_id",),
+    partition_date="plan_date",
+)
+PURCHASE_ORDER_LINES = TableSpec(
+    "purchase_order_lines",
+    {
+        **_ORDER,
+        "sku": "string",
+        **typed("bigint", "planned_quantity", "quantity"),
+        "unit_cost": "decimal(10,2)",
+        "line_cost": "decimal(30,2)",
+        "expected_date": "date",
+    },
+    ("order_id", "sku"),
+    partition_date="plan_date",
+)
+PURCHASING_TABLES = (PURCHASE_ORDERS, PURCHASE_ORDER_LINES)
