@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.numbers import money
 from tillhouse.functions.sql import named
+from tillhouse.operators.merges import first_per_key
 from tillhouse.schemas import DIM_PRODUCT, FCT_INVENTORY, FCT_SALES, IDENTITY_MAP, TableSpec
 from tillhouse.sources.database import Database, as_sent
 from tillhouse.sources.warehouse import Warehouse
 
 # These are upserted by their natural keys, and nothing of them is deleted.
 KEYED_TABLES = (DIM_PRODUCT, FCT_INVENTORY)
+# Should one of them repeat a key, the first row in this order is published.
+PRECEDENCE = {DIM_PRODUCT.name: ("product_id",), FCT_INVENTORY.name: ("loaded_at DESC", "id DESC")}
 # These may repeat a key or have a null in it, so the database gets an exact copy.
 MIRRORED_TABLES = (FCT_SALES, IDENTITY_MAP)
 DASHBOARD_TABLES = (*KEYED_TABLES, *MIRRORED_TABLES)
@@ -46,7 +49,7 @@ def publish(warehouse: Warehouse, database: Database, specs: Sequence[TableSpec]
         if spec in MIRRORED_TABLES:
             database.replace(rows.where(table.on_dates(dates)), spec, dates)
         else:
-            database.upsert(rows.where(table.on_dates(dates)), spec)
+            database.upsert(first_per_key(rows.where(table.on_dates(dates)), spec.key, PRECEDENCE[spec.name]), spec)
         database.note_fingerprints(spec, current)
 
 

@@ -48,7 +48,10 @@ def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 PUBLISH_TO_DATABASE_SQL = " UNION ALL ".join(
     f"""SELECT '{spec.name}' AS table_name, marketplace, count(*) AS row_count,
-               count(DISTINCT product_id) AS product_ids, count(DISTINCT sku) AS skus FROM {spec.name} GROUP BY ALL"""
+               count(DISTINCT product_id) AS product_ids, count(DISTINCT sku) AS skus
+        FROM (FROM {spec.name} QUALIFY 1 = row_number() OVER (
+              PARTITION BY {", ".join(spec.key)} ORDER BY {", ".join(publishing.PRECEDENCE[spec.name])}))
+        GROUP BY ALL"""
     for spec in publishing.KEYED_TABLES
 )
 
