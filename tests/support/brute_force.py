@@ -382,6 +382,24 @@ def active_asins(t):
             yield {"marketplace": place, "child_asin": asin, "fetch_state": state, "responses": len(readable)}
 
 
+def failed_catalog_items(t):
+    items = grouped(sorted(flatten_catalog_items(t), key=fetch_order, reverse=True), product_key)
+    held = set(map(product_key, t.dim_product))
+    for key in set(map(sold_key, configured(t, t.stg_sales))):
+        failures = list(itertools.takewhile(lambda item: not item["readable"], items[key]))
+        last, good = formats.dig(failures, 0), formats.dig(items[key][len(failures) :], 0)
+        if key[1] is not None and (last or not good):
+            is_object = last and formats.document(last["payload"].encode(), {}) is not None
+            yield dict(zip(("marketplace", "asin"), key)) | {
+                "reason": "not_fetched" if not last else "wrong_shape" if is_object else "bad_json",
+                "response_id": formats.dig(last, "response_id"),
+                "failed_at": formats.dig(last, "fetched_at"),
+                "last_good_at": formats.dig(good, "fetched_at"),
+                "failures": len(failures),
+                "has_product": key in held or bool(good),
+            }
+
+
 def upsert_catalog_items(t):
     for (place, asin), item in lasts(readable_items(t), product_key).items():
         key = f"amazon/catalog/{place}/{asin}.json"
@@ -509,6 +527,48 @@ def ingest_sales_manifest(t):
     return firsts(rows, report_key, itemgetter("s3_key", "row_pos"), t.stg_sales)
 
 
+def _raw_rows(feed: str, payload: bytes) -> list[dict] | None:
+    """A raw file's rows; None if it cannot be loaded."""
+    if feed == "sales":
+        reason, rows = formats.sales_report(payload)
+        return None if reason else rows
+    if feed == "catalog":
+        item = formats.catalog_item(payload)
+        return [item] if item["readable"] else None
+    read = formats.stock_rows if feed == "inventory" else formats.listing_rows
+    return None if formats.unpack(payload) is None else read(payload)
+
+
+def folder_loads(*states: dict[str, bytes]) -> tuple[list[dict], dict[str, list[dict]]]:
+    """The files that runs over a folder's successive states open, and the rows then staged for each feed."""
+    keys = {"sales": week_key, "inventory": day_key, "listings": sku_key, "catalog": product_key}
+    opened, loaded, staged = [], {}, {feed: {} for feed in keys}
+    for run, state in enumerate(states, 1):
+        for name, payload in sorted(state.items()):
+            file = formats.key_parts(name) | {"run": run, "s3_key": name}
+            if not file["is_valid"] or loaded.get(name) == payload:
+                continue
+            feed, rows = file["feed"], _raw_rows(file["feed"], payload)
+            loaded[name], before = None if rows is None else payload, len(staged[feed])
+            for row in (file | {"snapshot_date": file["start_date"]} | row for row in rows or []):
+                if feed in ("listings", "catalog") or keys[feed](row) not in staged[feed]:
+                    staged[feed][keys[feed](row)] = row
+            counts = {"rows_parsed": len(rows or []), "keys_added": len(staged[feed]) - before}
+            opened.append(file | counts | {"loaded": rows is not None})
+    return opened, {feed: list(rows.values()) for feed, rows in staged.items()}
+
+
+def folder_states(t) -> tuple[dict[str, bytes], dict[str, bytes]]:
+    """The archive's files, and those after all landed payloads have been stored over them."""
+    before = {file["s3_key"]: file["payload"] for file in t.archive_objects}
+    reports = sorted(landed(t, "sales", "inventory", "listings"), key=itemgetter("landed_at", "file_id"))
+    documents = {
+        f"{formats.PREFIXES['catalog']}{r['marketplace']}/{r['asin']}.json": r["payload"].encode()
+        for r in sorted(t.catalog_responses, key=fetch_order)
+    }
+    return before, before | {file["s3_key"]: file["payload"] for file in reports} | documents
+
+
 def load_summary(t):
     files = list(replayed_files(t))
     failed, parsed, inserted = filled(files, "reason"), len(rows_in(files)), len(replay_sales(t))

@@ -22,6 +22,7 @@ RESULT_COLUMNS = {
     "backfill_sales": "marketplace start_date end_date outcome rows_inserted units revenue",
     "build_dim_product": f"asin marketplace product_id kept_product_id is_new sku {ATTRIBUTES} updated_at",
     "clean_text": f"{FILE_ROW} column_name cell cleaned",
+    "failed_catalog_items": "marketplace asin reason response_id failed_at last_good_at failures has_product",
     "first_array_value": "response_id attribute value",
     "first_failures": "failure_rank s3_key reason more_failures",
     "flatten_catalog_items": f"response_id asin marketplace readable {ATTRIBUTES}",

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from tests.support import brute_force
+from tests.support.loads import BAD, CUT_GZIP, GOOD, Stopped, landed
 from tests.support.odd_tables import LAST_WEEK, NOW
 from tests.support.tables import (
     archived,
@@ -29,29 +30,17 @@ from tillhouse.plans.archiving import archive_files
 from tillhouse.plans.job_log import merge_events, read_log
 from tillhouse.plans.setup import adopt, set_up
 from tillhouse.queries.inventory import BUILD_INVENTORY_FACT_SQL, build_inventory_fact
-from tillhouse.queries.products import build_dim_product, upsert_listings
+from tillhouse.queries.products import BACKFILL_DIM_SKU_SQL, backfill_dim_sku, build_dim_product, upsert_listings
+from tillhouse.queries.sales import WEEKLY_GROSS_MARGIN_SQL, weekly_gross_margin
+from tillhouse.queries.upkeep import PUBLISH_TO_DATABASE_SQL, publish_to_database
 from tillhouse.schemas import CATALOG_RESPONSES, MARKETPLACES, REPORT_FILES, STG_SALES
 from tillhouse.sources.archive import as_report_files, open_archive
 from tillhouse.sources.inputs import Inputs, landed_reports
 from tillhouse.sources.warehouse import MissingTableError, Table, Warehouse
 
-# Made up for the tests: a good and a truncated sales report, and truncated gzip.
-GOOD = b'{"salesAndTrafficByAsin": [{"childAsin": "A1", "salesByAsin": {"unitsOrdered": 3}}, {"childAsin": "A2"}]}'
-BAD = GOOD[:30]
-CUT_GZIP = b"\x1f\x8b\x08"
 DATA_TABLES = (*schemas.EXPORTED_TABLES, schemas.STG_CATALOG, schemas.QUARANTINE, schemas.ARCHIVE_MANIFEST)
 
 
-def landed(spark, *files: tuple[str, str, bytes], feed: str = "sales", day: date = LAST_WEEK):
-    """Files of `(marketplace, report_id, payload)` that landed a minute apart."""
-    rows = [
-        {"file_id": n, "feed": feed, "marketplace": place, "report_date": day, "report_id": report}
-        | {"document_id": "D", "landed_at": NOW + timedelta(minutes=n - 60), "payload": payload}
-        for n, (place, report, payload) in enumerate(files)
-    ]
-    return frame(spark, REPORT_FILES, rows)
-
-
 def run_week(warehouse, inputs, **switches):
     tables = (inputs[REPORT_FILES], inputs[CATALOG_RESPONSES], inputs[MARKETPLACES])
     return weekly.weekly_refresh(warehouse, *tables, NOW, **switches)
@@ -191,10 +180,6 @@ def test_the_archive_holds_the_last_delivery_of_each_key(finished_week):
     assert len(manifest) > len(stored)
 
 
-class Stopped(BaseException):
-    """Stands for the process being killed."""
-
-
 def test_a_week_that_is_stopped_and_repeated_ends_like_one_that_ran_once(warehouse, inputs, finished_week):
     # First between staging the reports and logging that, then between the dimension and the identity map.
     for module, step in ((loading, "log_outcomes"), (catalog, "build_identity_map")):
@@ -293,6 +278,9 @@ def test_merges_into_tables_that_repeat_their_keys(spark, odd, tmp_path):
     folder = write_tables(tmp_path, tables)
     assert_same_rows(upsert_listings(spark, folder), brute_force.upsert_listings(read_tables(folder)))
     assert_same_rows(build_inventory_fact(spark, folder), run_sql(folder, BUILD_INVENTORY_FACT_SQL))
+    assert_same_rows(publish_to_database(spark, folder), run_sql(folder, PUBLISH_TO_DATABASE_SQL))
+    assert_same_rows(backfill_dim_sku(spark, folder), run_sql(folder, BACKFILL_DIM_SKU_SQL))
+    assert_same_rows(weekly_gross_margin(spark, folder), run_sql(folder, WEEKLY_GROSS_MARGIN_SQL))
     assert build_dim_product(spark, folder).where("NOT is_new").count() == len(tables["dim_product"])
 
 

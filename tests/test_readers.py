@@ -5,9 +5,11 @@ import json
 from datetime import date
 from decimal import Decimal
 from random import Random
+from unittest.mock import patch
 
 from tests.support import formats, odd_tables
 from tests.support.tables import assert_same_rows, frame, tuples
+from tillhouse.functions import documents
 from tillhouse.sources.catalog_items import parse_catalog_items
 from tillhouse.sources.inventory_reports import parse_inventory_files
 from tillhouse.sources.listings_reports import parse_listings_files
@@ -112,6 +114,63 @@ def test_randomly_damaged_reports_get_the_verdict_of_a_strict_json_parser(spark)
     assert reasons(spark, payloads) == [formats.sales_report(payload)[0] for payload in payloads]
 
 
+def test_ordinary_documents_never_go_the_careful_way(spark):
+    extras = '{"sku": "caf\\u00e9 \\"sku\\": 1", "childAsin" : null, "x": [1e400, {"y": 1234567890123456789}]}'
+    item = {"summaries": [{"brand": "Zoë"}], "relationships": [{"childAsins": ["A", None, "]"]}], "rank": 1e30}
+    with patch.object(documents, "_parse_carefully", return_value="raise_error('careful')"):
+        assert reasons(spark, [report(sold('"7"', "1.005"), sold("3.0", "null"), extras), "{}"]) == [None, None]
+        items = parse_catalog_items(frame(spark, "payload string", [(json.dumps(item, indent=1),)]))
+        assert tuples(items, "brand") == [("Zoë",)]
+
+
+def test_both_tiers_read_random_values_like_a_strict_json_parser(spark):
+    random = Random(8)
+    numbers = ["0", "-0", "7", "2.5", "-0.005", "9999.995", "999999999.5", "2147483647", "1e2", "0.1" + "9" * 25, "null"]
+    texts = ['""', '"A"', '"null"', '"\\n"', "null"]
+    others = ['"1,000"', '" 7"', '"+7"', '"07"', '"7."', '".5"', '"7\\n"', '"NaN"', '"\\u0037"', "true", "[]", "{}", "[7]"]
+
+    def field(name: str, usual: list[str]) -> str:
+        spelled = name if random.random() < 0.95 else f"\\u{ord(name[0]):04x}{name[1:]}"
+        values = usual if random.random() < 0.85 else numbers + texts + others
+        return f'"{spelled}"{random.choice(["", " "])}:{random.choice(["", "\n"])}{random.choice(values)}'
+
+    def block(usual: list[str], *names: str) -> str:
+        return ", ".join(field(name, usual) for name in names)
+
+    def element() -> str:
+        metrics = block([*numbers, *(f'"{n}"' for n in numbers[:-1])], "sessions", "buyBoxPercentage")
+        return f'{{{block(texts, "sku")}, "trafficByAsin": {{{metrics}}}}}'
+
+    def item() -> str:
+        links = f'{{{block(texts, "parentAsin")}, {block([f"[{v}]" for v in [*texts, "1", ""]], "childAsins")}}}'
+        return f'{{"summaries": [{{{block(texts, "brand")}}}], "relationships": [{links}]}}'
+
+    payloads, items = [report(element()).encode() for _ in range(3000)], [item() for _ in range(2000)]
+    verdicts = [formats.sales_report(payload) for payload in payloads]
+    blank = dict.fromkeys(["sku", "sessions", "buy_box_percentage"])
+    expected = [{"file_id": n, "reason": reason} | [*rows, blank][0] for n, (reason, rows) in enumerate(verdicts)]
+    for doubt in (documents._is_doubtful, lambda *_: "true"):
+        with patch.object(documents, "_is_doubtful", doubt):
+            assert_same_rows(parse_sales_files(files_of(spark, payloads)).lines.select("file_id", "reason", *blank), expected)
+            parsed = parse_catalog_items(frame(spark, "payload string", zip(items))).drop("reason")
+            assert_same_rows(parsed, [formats.catalog_item(text.encode()) | {"payload": text} for text in items])
+
+
+def test_a_document_cannot_forge_the_seal_of_the_direct_parse(spark):
+    seals = ['{"envelope_seal": ""}', '{"\\u0065nvelope\\u005Fseal": ""}']
+    assert reasons(spark, [f"{{}}, {seal}]}} junk" for seal in seals] + seals) == ["bad_json", "bad_json", None, None]
+
+
+def test_an_unreadable_catalog_item_says_whether_it_is_a_json_object(spark):
+    cases = {
+        "bad_json": ["[]", "null", "{} {}", '{"summaries": 1', '{"summaries": [{"brand": 1}], "x": tru}'],
+        "wrong_shape": ['{"summaries": 1}', '{"summaries": [{"brand": 1e2}]}', '{"attributes": {"size": {"a": [1]}}}'],
+    }
+    rows = [(payload, reason) for reason, payloads in cases.items() for payload in payloads]
+    items = parse_catalog_items(frame(spark, "payload string, expected string", rows))
+    assert tuples(items, "payload", "reason") == sorted(rows)
+
+
 def test_gzip_that_no_row_could_hold_fails_alone(spark):
     # Made up for the test: 2.5 GiB of blanks, and a report that is large but harmless.
     huge = gzip.compress(b" " * 2**24) * 160

@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 from tests.support.tables import frame, tuples
-from tillhouse.operators import joins, similarity
+from tillhouse.functions.documents import parse_document
+from tillhouse.operators import joins, marketplaces, similarity
 from tillhouse.operators.joins import join_evenly, look_up
 from tillhouse.operators.merges import first_per_key
 from tillhouse.queries import archive, parsing, products, sales, sales_loads
@@ -70,9 +71,19 @@ def test_salting_changes_no_join_result(spark, how):
         assert join_evenly(rows.limit(0), entries, ["key"], ["id"], how).isEmpty()
 
 
-@pytest.mark.parametrize("query", [products.product_overview, sales_loads.backfill_sales, sales_loads.ingest_sales])
+@pytest.mark.parametrize(
+    "query",
+    [
+        products.product_overview,
+        products.refresh_catalog,
+        products.refresh_listings,
+        sales_loads.backfill_sales,
+        sales_loads.build_sales_fact,
+        sales_loads.ingest_sales,
+    ],
+)
 def test_salting_changes_no_job_result(spark, odd, query):
-    with patch.object(joins, "BROADCAST_BYTES", 0):
+    with patch.object(joins, "BROADCAST_BYTES", 0), patch.object(marketplaces, "MAX_NAMES", 0):
         salted = tuples(query(spark, odd))
     assert salted and salted == tuples(query(spark, odd))
 
@@ -130,8 +141,8 @@ def test_top_products_are_cut_before_a_week_is_gathered(spark, odd):
     ],
 )
 def test_a_payload_is_unpacked_and_parsed_once(spark, odd, query, parser, python_steps):
-    plan = plan_of(query(spark, odd))
-    assert (plan.count(parser), plan.count("EvalPython")) == (1, python_steps)
+    plan, branches = plan_of(query(spark, odd)), parse_document("text", {}).count(parser) or 1
+    assert (plan.count(parser), plan.count("EvalPython")) == (branches, python_steps)
 
 
 def test_filters_reach_the_scan(spark, odd):

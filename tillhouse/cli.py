@@ -17,7 +17,9 @@ from tillhouse.plans import (
     job_log,
     listings,
     publishing,
+    purchasing,
     quality,
+    raw_files,
     recovery,
     sales,
     sales_fact,
@@ -57,6 +59,7 @@ OPTIONS = {
     "--dry-run": {"action": "store_true", "help": "archive and log the files, but stage nothing"},
     "--since": {"type": date.fromisoformat, "default": sales.HISTORY_START, "help": "the first day of the history"},
     "--day": {"type": date.fromisoformat, "help": "the snapshot day (default: the run's UTC day)"},
+    "--plan-date": {"type": date.fromisoformat, "help": "the day to plan from (default: today in UTC)"},
     "--listings": {"action": "store_true", "help": "also refresh the listings"},
     "--plain-files": {"action": "store_true", "help": "also replay reports that were archived uncompressed"},
     "--database": {"required": True, "help": "postgresql://... or sqlite:<path>"},
@@ -182,10 +185,20 @@ def backfill_sales(run: Run) -> None:
 
 @command("--warehouse", "--inputs", "--manifest", "--run-at")
 def ingest_sales_files(run: Run) -> bool:
-    """Stage the raw sales files of all weeks below --inputs; fails if none of them can be loaded."""
-    files = sales.ingest_sales_files(run.warehouse, run.options.inputs, run.manifest, run.run_at).file_counts()
+    """Stage the new raw sales files of all weeks below --inputs; fails if none has been loaded, now or before."""
+    files = raw_files.ingest_sales_files(run.warehouse, run.options.inputs, run.manifest, run.run_at).file_counts()
     run.show(files.select("s3_key", "report_id", "reason", "rows_parsed", "rows_inserted"))
-    return not files.where("reason IS NULL").isEmpty()
+    return raw_files.has_staged_sales_files(run.warehouse)
+
+
+@command("--warehouse", "--inputs", "--run-at", "--interval")
+def ingest_new_files(run: Run) -> None:
+    """Stage the new and rewritten raw files of all four feeds below --inputs, once or every --interval."""
+    if run.options.interval:
+        loads.watch_folder(run.warehouse, run.options.inputs, run.options.interval).awaitTermination()
+    else:
+        files = raw_files.ingest_new_files(run.warehouse, run.options.inputs, run.run_at)
+        run.show(files.groupBy("feed", "loaded").count(), files.where("NOT loaded").select("s3_key", "reason"))
 
 
 @command(*LOAD, "--day")
@@ -200,7 +213,7 @@ def ingest_inventory(run: Run) -> bool:
 def refresh_catalog(run: Run) -> None:
     """Update the product dimension and identity map from catalog documents."""
     result = run.load(catalog.refresh_catalog, run.catalog_responses())
-    run.show(result.fetches, result.resolution)
+    run.show(result.fetches, result.failures, result.resolution)
 
 
 @command(*LOAD)
@@ -224,6 +237,13 @@ def restate_sales_fact(run: Run) -> None:
     run.show(fact.where("correction IS NOT NULL").groupBy("marketplace", "correction").count())
 
 
+@command("--warehouse", "--inputs", "--plan-date")
+def plan_purchases(run: Run) -> None:
+    """Write the purchase orders that the restock plan calls for, by the supply terms in --inputs."""
+    day = run.options.plan_date or datetime.now(timezone.utc).date()
+    run.show(purchasing.plan_purchases(run.warehouse, run.inputs[schemas.SUPPLY_TERMS], day).orders)
+
+
 @command(*REPLAY)
 def replay_sales(run: Run) -> bool:
     """Rebuild sales staging from the archive; fails if there are no files or any cannot be loaded."""

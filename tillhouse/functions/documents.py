@@ -1,10 +1,13 @@
-"""Strict JSON reading with `from_json`.
+"""Strict JSON reading with `from_json`, in two tiers.
 
-A document's shape is declared with dicts (objects), one-element lists (arrays) and the leaves `TEXT` and `NUMBER`.
-Leaves are read as variants: that keeps decimals exact, and shows whether a value was really a JSON string, whereas
-a string field would quietly accept anything.
+A document's shape is declared with dicts (objects), one-element lists (arrays) and SQL types (leaves).
 
-The parser rounds some numbers to doubles, refuses very long names and recurses into variants. These three cases are
+Read straight into those types, a string field would accept any value and a decimal one would take "1,000". So one scan
+first makes sure that every declared name is followed by a plain value of its kind. Nearly all documents pass, and are
+parsed once, directly.
+
+The others, and those that this parse refuses, go the careful way. Their leaves are read as variants, which show what a
+value really was. Numbers that the parser would round, names too long for it and leaves that it would recurse into are
 respelled beforehand, in ways that never change whether a text is valid JSON.
 """
 
@@ -12,11 +15,12 @@ from collections.abc import Callable, Iterator
 
 from tillhouse.functions.sql import listed
 
-TEXT = "text"
-NUMBER = "number"
+TEXT = "string"
 Shape = str | list | dict
 
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+# However it is rounded, this fits an integer.
+_PLAIN_NUMBER = r"-?+(?:0|[1-9][0-9]{0,8}+)(?:\.[0-9]{1,20}+)?+(?![-+.0-9eE])"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _SEAL_FIELD = "envelope_seal"
 _PARSER_NAME_LIMIT = 50_000
@@ -28,21 +32,61 @@ _OPTIONS = {
 }
 
 
-def _schema(shape: Shape) -> str:
+def _schema(shape: Shape, leaf_type: Callable[[str], str] = str) -> str:
     if isinstance(shape, dict):
-        return f"struct<{listed(f'{name}: {_schema(inner)}' for name, inner in shape.items())}>"
-    return f"array<{_schema(shape[0])}>" if isinstance(shape, list) else "variant"
+        return f"struct<{listed(f'{name}: {_schema(inner, leaf_type)}' for name, inner in shape.items())}>"
+    return f"array<{_schema(shape[0], leaf_type)}>" if isinstance(shape, list) else leaf_type(shape)
 
 
-def _text_faults(value: str, shape: Shape, depth: int = 0) -> list[str]:
-    """Conditions that are true where a `TEXT` leaf below `value` holds another kind of value."""
-    if isinstance(shape, dict):
-        return [fault for name, inner in shape.items() for fault in _text_faults(f"{value}.{name}", inner, depth)]
+def _rounding_type(kind: str) -> str:
+    """The type through which a value reaches `kind`. Only a decimal rounds half away from zero."""
+    return "decimal(10,0)" if kind == "int" else kind
+
+
+def _leaf_fields(shape: Shape) -> Iterator[tuple[str, Shape]]:
+    """The name and shape of each field, at any depth, that holds a leaf or an array of leaves."""
     if isinstance(shape, list):
-        faults = _text_faults(f"item{depth}", shape[0], depth + 1)
-        return [f"exists({value}, item{depth} -> {' OR '.join(faults)})"] if faults else []
-    faults = [f"schema_of_variant({value}) NOT IN ('STRING', 'VOID')", f"startswith(string({value}), seal)"]
-    return faults if shape == TEXT else []
+        yield from _leaf_fields(shape[0])
+    for name, inner in shape.items() if isinstance(shape, dict) else ():
+        holds_leaves = isinstance(inner[0] if isinstance(inner, list) else inner, str)
+        yield from [(name, inner)] if holds_leaves else _leaf_fields(inner)
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """`body`, in which `name` stands for `value`. That is evaluated once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _sole_object(text: str, seal: str, shape: dict, leaf_type: Callable[[str], str]) -> str:
+    """The parsed text; null unless it is exactly one JSON object that the parser can fit into the shape.
+
+    `from_json` ignores whatever follows the first value. So the text is parsed as the middle of an array, between two
+    objects with a `seal` that it does not contain. They come out as its neighbours only if it is a single value.
+    """
+    sealed = f"""'{{"{_SEAL_FIELD}":"', {seal}, '"}}'"""
+    envelope = f"""concat('{{"items":[', {sealed}, ',', {text}, ',', {sealed}, ']}}')"""
+    schema = f"items array<{_schema(shape | {_SEAL_FIELD: TEXT}, leaf_type)}>, error string"
+    options = listed(f"'{name}', '{value}'" for name, value in _OPTIONS.items())
+    seals = (f"string(get(parsed.items, {place}).{_SEAL_FIELD}) = {seal}" for place in (0, 2))
+    intact = " AND ".join(["parsed.error IS NULL", "size(parsed.items) = 3", *seals])
+    parsed = f"from_json({envelope}, '{schema}', map({options}))"
+    return _let("parsed", parsed, f"IF({intact}, get(parsed.items, 1), NULL)")
+
+
+def _is_doubtful(text: str, shape: dict) -> str:
+    """Whether a declared name has anything but a plain value, or may be hidden by escapes, or the seal is named."""
+
+    def plain(inner: Shape) -> str:
+        if isinstance(inner, list):
+            return rf"n|\[(?:{_STRING if inner == [TEXT] else _PLAIN_NUMBER}|null|[\s,])*+\]"
+        return '["n]' if inner == TEXT else rf'{_PLAIN_NUMBER}|"{_PLAIN_NUMBER}"|n'
+
+    names = {}
+    for name, inner in _leaf_fields(shape):
+        names.setdefault(plain(inner), {})[name] = None
+    misfits = [rf'(?:{"|".join(own)})"\s*+:\s*+(?!{value})' for value, own in names.items()]
+    escaped_letter = rf"contains({text}, r'\u00') AND {text} RLIKE r'\\u00[4-7]'"
+    return f"""({text} RLIKE r'"(?:{"|".join([*misfits, _SEAL_FIELD])})' OR {escaped_letter})"""
 
 
 def _with_exact_numbers(text: str) -> str:
@@ -58,59 +102,19 @@ def _without_long_names(text: str) -> str:
     return rf"""regexp_replace({text}, r'\G((?:[^"]++|(?!{name}){_STRING})*+){name}', '$1""')"""
 
 
-def _misfilled_fields(shape: Shape) -> Iterator[str]:
-    """Patterns for a field's name, in any spelling, and its colon, if an array or object stands in place of a leaf."""
-    if isinstance(shape, list):
-        yield from _misfilled_fields(shape[0])
-    for name, inner in shape.items() if isinstance(shape, dict) else ():
-        spelled = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
-        if inner in (TEXT, NUMBER):
-            yield rf'{spelled}"\s*+:(?=\s*+[\[{{])'
-        elif inner in ([TEXT], [NUMBER]):
-            yield rf'{spelled}"\s*+:(?=\s*+\[(?:{_STRING}|[^"\[\]{{])*+[\[{{])'
-        else:
-            yield from _misfilled_fields(inner)
-
-
 def _with_shallow_leaves(text: str, shape: dict) -> str:
-    """Move such an array or object to an unknown field, where any depth is skipped, and leave a small one behind."""
-    return f"""regexp_replace({text}, r'"(?:{"|".join(_misfilled_fields(shape))})', '$0[[]],"":')"""
+    """Move an array or object that stands for a leaf to an unknown field, where any depth is skipped.
 
-
-def _let(name: str, value: str, body: str) -> str:
-    """`body`, in which `name` stands for `value`. That is evaluated once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
-def parse_document(text: str, shape: dict, extract: Callable[[str], str]) -> str:
-    """What `extract` takes from the parsed text; null unless that is exactly one JSON object of the declared shape.
-
-    `from_json` ignores whatever follows the first value. So the text is parsed as the middle of an array, between two
-    seals, which come out as its neighbours only if it is a single value. The seal is the text's own SHA-256, which no
-    text can contain.
+    A small one is left behind. The leaf's name may have any spelling.
     """
-    sealed = {**shape, _SEAL_FIELD: TEXT}
-    may_be_inexact = r"source RLIKE r'[0-9](?:[eE][+-]?[0-9]++\s*+[,\]}]|[0-9]{13})'"
-    exact = f"IF({may_be_inexact}, {_with_exact_numbers('source')}, source)"
-    short = _let(
-        "exact", exact, f"IF(octet_length(exact) > {_PARSER_NAME_LIMIT}, {_without_long_names('exact')}, exact)"
-    )
-    seal = f"""'{{"{_SEAL_FIELD}":"', seal, '"}}'"""
-    envelope = f"""concat('{{"items":[', {seal}, ',', {_with_shallow_leaves(short, sealed)}, ',', {seal}, ']}}')"""
-    options = listed(f"'{name}', '{value}'" for name, value in _OPTIONS.items())
-    parsed = f"from_json({envelope}, 'items array<{_schema(sealed)}>, error string', map({options}))"
-
-    seals = (f"string(get(parsed.items, {place}).{_SEAL_FIELD}) = seal" for place in (0, 2))
-    intact = " AND ".join(["parsed.error IS NULL", "size(parsed.items) = 3", *seals])
-    document = "get(parsed.items, 1)"
-    faults = [f"({intact}) IS NOT TRUE", f"{document} IS NULL", *_text_faults(document, shape)]
-    result = _let("parsed", parsed, f"IF({' OR '.join(faults)}, NULL, {extract(document)})")
-    return _let("source", text, _let("seal", "sha2(source, 256)", result))
 
+    def misfilled(name: str, inner: Shape) -> str:
+        spelled = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
+        opening = rf'\[(?:{_STRING}|[^"\[\]{{])*+' if isinstance(inner, list) else ""
+        return rf'{spelled}"\s*+:(?=\s*+{opening}[\[{{])'
 
-def as_text(leaf: str) -> str:
-    """A leaf as a string; null if it is missing or JSON null."""
-    return f"string({leaf})"
+    fields = "|".join(misfilled(*field) for field in _leaf_fields(shape | {_SEAL_FIELD: TEXT}))
+    return f"""regexp_replace({text}, r'"(?:{fields})', '$0[[]],"":')"""
 
 
 def _shortened(number: str) -> str:
@@ -128,21 +132,79 @@ def _shortened(number: str) -> str:
     )
 
 
-def as_number(leaf: str, kind: str) -> str:
-    """A JSON number, or a string holding just one, rounded half away from zero to `kind`; null if it does not fit.
-
-    It is read from its own text and never passes through a double. For use in the `extract` of `parse_document`.
-    """
+def _digits(leaf: str) -> str:
+    """A JSON number, or a string holding just one, as a text that can be cast; empty for any other value."""
     written = rf"""lower(regexp_extract(replace(to_json({leaf}), seal), r'^"?({_NUMBER})"?\z', 1))"""
-    castable = _let("n", written, f"IF(length(n) > 30 OR contains(n, 'e'), {_shortened('n')}, n)")
-    return f"try_cast(try_cast({castable} AS {'decimal(10,0)' if kind == 'int' else kind}) AS {kind})"
+    return _let("n", written, f"IF(length(n) > 30 OR contains(n, 'e'), {_shortened('n')}, n)")
+
+
+def _typed(value: str, shape: Shape, depth: int = 0) -> str:
+    """A value with variants for leaves, in the declared types. A number that is none, or does not fit, is null."""
+    numbers = []
 
+    def converted(part: str, inner: Shape) -> str:
+        if isinstance(inner, dict):
+            fields = (f"'{name}', {converted(f'{part}.{name}', field)}" for name, field in inner.items())
+            return f"IF({part} IS NULL, NULL, named_struct({listed(fields)}))"
+        if isinstance(inner, list):
+            return f"transform({part}, item{depth} -> {_typed(f'item{depth}', inner[0], depth + 1)})"
+        if inner == TEXT:
+            return f"string({part})"
+        numbers.append(part)
+        return f"try_cast(try_cast(numbers[{len(numbers) - 1}] AS {_rounding_type(inner)}) AS {inner})"
 
-def is_present(leaf: str) -> str:
-    """Whether a leaf is neither missing nor JSON null."""
-    return f"({leaf} IS NOT NULL AND NOT is_variant_null({leaf}))"
+    whole = converted(value, shape)
+    digits = f"transform(array({listed(numbers)}), leaf -> {_digits('leaf')})"
+    return _let("numbers", digits, whole) if numbers else whole
+
+
+def _any_leaf(raw: str, typed: str, shape: Shape, fault: Callable[[str, str, str], str], depth: int = 0) -> str:
+    """Whether `fault(variant, typed value, type)` holds for any leaf."""
+    if isinstance(shape, dict):
+        return " OR ".join(_any_leaf(f"{raw}.{n}", f"{typed}.{n}", inner, fault, depth) for n, inner in shape.items())
+    if isinstance(shape, list):
+        inner = _any_leaf(f"raw{depth}", f"typed{depth}", shape[0], fault, depth + 1)
+        return f"array_contains(zip_with({raw}, {typed}, (raw{depth}, typed{depth}) -> {inner}), true)"
+    return fault(raw, typed, shape)
+
+
+def _is_no_text(raw: str, typed: str, kind: str) -> str:
+    is_other = f"schema_of_variant({raw}) NOT IN ('STRING', 'VOID') OR startswith({typed}, seal)"
+    return is_other if kind == TEXT else "false"
+
+
+def _is_no_number(raw: str, typed: str, kind: str) -> str:
+    return "false" if kind == TEXT else f"{typed} IS NULL AND {raw} IS NOT NULL AND NOT is_variant_null({raw})"
+
+
+def _parse_carefully(source: str, shape: dict) -> str:
+    """The result of `parse_document` for any text. The seal is the text's own SHA-256, which no text can contain."""
+    may_be_inexact = rf"{source} RLIKE r'[0-9](?:[eE][+-]?[0-9]++\s*+[,\]}}]|[0-9]{{13}})'"
+    exact = f"IF({may_be_inexact}, {_with_exact_numbers(source)}, {source})"
+    fault = f"""CASE
+        WHEN raw IS NULL THEN IF({_sole_object("respelled", "seal", {}, str)} IS NULL, 'bad_json', 'wrong_shape')
+        WHEN {_any_leaf("raw", "typed", shape, _is_no_text)} THEN 'wrong_shape'
+        WHEN {_any_leaf("raw", "typed", shape, _is_no_number)} THEN 'bad_value' END"""
+    result = _let("typed", _typed("raw", shape), f"named_struct('fault', {fault}, 'document', typed)")
+    result = _let("raw", _sole_object("respelled", "seal", shape, lambda _: "variant"), result)
+    result = _let("respelled", _with_shallow_leaves(_without_long_names(exact), shape), result)
+    return _let("seal", f"sha2({source}, 256)", result)
+
+
+def parse_document(text: str, shape: dict) -> str:
+    """A struct of the text's first `fault`, and the `document` in its declared types, which counts only without one.
+
+    The fault is 'bad_json' unless the text is exactly one JSON object, 'wrong_shape' if a declared array, object or text
+    is another kind of value, and 'bad_value' if a number is none or does not fit. A string that holds just a number is
+    that number, and numbers are rounded half away from zero. Missing fields are null, and unknown ones are ignored.
+    """
+    direct = _sole_object("source", "''", shape, _rounding_type)
+    unsealed = f"struct({listed(f'plain.{name}' for name in shape)})"
+    accepted = f"named_struct('fault', string(NULL), 'document', CAST({unsealed} AS {_schema(shape)}))"
+    either = f"IF(plain IS NULL, {_parse_carefully('source', shape)}, {accepted})"
+    return _let("source", text, _let("plain", f"IF({_is_doubtful('source', shape)}, NULL, {direct})", either))
 
 
 def first_array_value(array: str, field: str) -> str:
-    """A text field of the array's first element. Later elements never fill in for it."""
-    return as_text(f"get({array}, 0).{field}")
+    """A field of the array's first element. Later elements never fill in for it."""
+    return f"get({array}, 0).{field}"

@@ -38,16 +38,19 @@ def unloaded_sales(staged_sales: DataFrame, fact: DataFrame) -> DataFrame:
     return look_up(staged, loaded, ["week_key"], "left_anti").drop("week_key")
 
 
-def new_sales_facts(staged_sales: DataFrame, fact: DataFrame, by_asin: DataFrame, run_at: datetime) -> DataFrame:
+def new_sales_facts(
+    staged_sales: DataFrame, fact: DataFrame, by_asin: DataFrame, run_at: datetime, small: bool = False
+) -> DataFrame:
     """One fact row for each staged week and product that the fact lacks. `by_asin` comes from `products_by_asin`."""
     missing = rows_to_insert(fact, staged_sales, SALES_WEEK_KEY, STAGING_ORDER)
-    return with_columns_of(missing, by_asin).selectExpr("* EXCEPT (loaded_at)", f"{literal(run_at)} AS loaded_at")
+    enriched = with_columns_of(missing, by_asin, small)
+    return enriched.selectExpr("* EXCEPT (loaded_at)", f"{literal(run_at)} AS loaded_at")
 
 
-def repair_sales_facts(without_sku: DataFrame, by_asin: DataFrame) -> DataFrame:
+def repair_sales_facts(without_sku: DataFrame, by_asin: DataFrame, small: bool = False) -> DataFrame:
     """Where the product of such a fact row now has a SKU, take all product columns anew and mark the row `repaired`."""
     known = by_asin.where("sku IS NOT NULL").selectExpr(*SOLD_PRODUCT_KEY, f"struct({listed(PRODUCT_COLUMNS)}) product")
-    return look_up(without_sku, known, SOLD_PRODUCT_KEY).selectExpr(
+    return look_up(without_sku, known, SOLD_PRODUCT_KEY, small=small).selectExpr(
         f"* EXCEPT (product, {listed(PRODUCT_COLUMNS)})",
         *(f"IF(product IS NULL, {name}, product.{name}) AS {name}" for name in PRODUCT_COLUMNS),
         "product IS NOT NULL AS repaired",

@@ -60,24 +60,27 @@ def with_product(sales: DataFrame, products: DataFrame, columns: Sequence[str] =
     return with_columns_of(sales, products_by_asin(products, columns))
 
 
-def with_columns_of(sales: DataFrame, by_asin: DataFrame) -> DataFrame:
-    """Like `with_product`, for a job that has worked out `products_by_asin` once and uses it several times."""
-    return look_up(sales.drop(*by_asin.drop(*SOLD_PRODUCT_KEY).columns), by_asin, SOLD_PRODUCT_KEY)
+def with_columns_of(sales: DataFrame, by_asin: DataFrame, small: bool = False) -> DataFrame:
+    """Like `with_product`, for a job that has worked out `products_by_asin` once, and may have found it `small`."""
+    return look_up(sales.drop(*by_asin.drop(*SOLD_PRODUCT_KEY).columns), by_asin, SOLD_PRODUCT_KEY, small=small)
 
 
 def latest_parents(staged_sales: DataFrame) -> DataFrame:
-    """One row per sold ASIN with its parent in the latest week; of several, the smallest."""
+    """One row per sold ASIN with its latest `start_date` and its parent in that week; of several, the smallest.
+
+    The result can stand in for the rows that it came from when more are added.
+    """
     sold = staged_sales.where("child_asin IS NOT NULL")
     parents = sold.groupBy(*SOLD_PRODUCT_KEY, "parent_asin").agg(*named(start_date="max(start_date)"))
-    return first_per_key(parents, SOLD_PRODUCT_KEY, ["start_date DESC", "parent_asin NULLS LAST"]).drop("start_date")
+    return first_per_key(parents, SOLD_PRODUCT_KEY, ["start_date DESC", "parent_asin NULLS LAST"])
 
 
-def resolve_identity(staged_sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Each sold ASIN with its parent and product. Unresolved ASINs stay, with a null `product_id`."""
-    return with_product(latest_parents(staged_sales), products)
+def resolve_identity(sold: DataFrame, products: DataFrame) -> DataFrame:
+    """Each ASIN of `latest_parents` with its parent and product. Unresolved ASINs stay, with a null `product_id`."""
+    return sold.drop("start_date").join(products_by_asin(products), list(SOLD_PRODUCT_KEY), "left")
 
 
-def _take_sku(rows: DataFrame, run_at: datetime) -> DataFrame:
+def take_sku(rows: DataFrame, run_at: datetime) -> DataFrame:
     """Set `sku` to `new_sku` where that is known and differs, and mark those rows `changed`."""
     return rows.selectExpr("*", "new_sku IS NOT NULL AND new_sku IS DISTINCT FROM sku AS changed").selectExpr(
         "* EXCEPT (sku, new_sku, updated_at)",
@@ -89,7 +92,7 @@ def _take_sku(rows: DataFrame, run_at: datetime) -> DataFrame:
 def with_listed_skus(products: DataFrame, listings: DataFrame, run_at: datetime) -> DataFrame:
     """Give each product its smallest listed SKU, whatever the listing's status. No SKU is ever cleared."""
     smallest = listings.groupBy(*PRODUCT_KEY).agg(*named(new_sku="min(sku)"))
-    return _take_sku(products.join(smallest, list(PRODUCT_KEY), "left"), run_at)
+    return take_sku(products.join(smallest, list(PRODUCT_KEY), "left"), run_at)
 
 
 def with_product_skus(identity_map: DataFrame, products: DataFrame, run_at: datetime) -> DataFrame:
@@ -97,4 +100,4 @@ def with_product_skus(identity_map: DataFrame, products: DataFrame, run_at: date
     skus = products.where("sku IS NOT NULL").selectExpr("product_id", "sku AS new_sku")
     resolved = identity_map.where("product_id IS NOT NULL").join(skus, "product_id", "left")
     # Unresolved rows can be most of the map; they would all hash to one task and match nothing there.
-    return _take_sku(resolved.unionByName(identity_map.where("product_id IS NULL"), allowMissingColumns=True), run_at)
+    return take_sku(resolved.unionByName(identity_map.where("product_id IS NULL"), allowMissingColumns=True), run_at)

@@ -1,17 +1,35 @@
 """Keeping what was delivered: original bytes in the archive, and unusable files in quarantine."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from tillhouse.feeds import CATALOG
 from tillhouse.functions.archive_keys import catalog_key
 from tillhouse.functions.payloads import file_checksum
-from tillhouse.operators.joins import at_least
+from tillhouse.functions.sql import named
+from tillhouse.operators.joins import entry_bytes, sized
 from tillhouse.operators.merges import last_per_key, rows_to_insert
 from tillhouse.schemas import ARCHIVE_MANIFEST, QUARANTINE
-from tillhouse.scratch import materialized_briefly
 from tillhouse.sources.folders import storing
+from tillhouse.sources.parsed import ParsedFiles, spread
 from tillhouse.sources.warehouse import Warehouse
 
+# The aggregates behind an `Extent`, for a job to observe while it writes the files' rows anyway.
+EXTENT = {"id_bytes": entry_bytes(), "first_micros": "coalesce(min(unix_micros(landed_at)), 0)"}
+
+
+@dataclass(frozen=True)
+class Extent:
+    """Bounds on some files: the size of their ids, which is 0 if there are none, and when the first of them landed."""
+
+    id_bytes: int
+    first_micros: int
+
+    def reaches(self, landed_at: str) -> str:
+        """The SQL condition for times that are not before these files'."""
+        return f"{landed_at} >= timestamp_micros({self.first_micros})"
+
 
 def as_files(responses: DataFrame) -> DataFrame:
     """Catalog responses with the columns of a landed file, so that they can be archived and set aside alike."""
@@ -26,27 +44,40 @@ def as_files(responses: DataFrame) -> DataFrame:
     )
 
 
-def archive_files(warehouse: Warehouse, files: DataFrame) -> None:
+def archive_files(warehouse: Warehouse, files: DataFrame, extent: Extent | None = None) -> None:
     """Store the bytes of the files that the manifest lacks under their archive keys, and only then enter them in it.
 
     Keys carry no version, so the last delivery of a key is the one kept. Deliveries of earlier runs take part in that
     choice, which moves no bytes: retrying an old file never overwrites a newer one.
     """
     manifest, key = warehouse[ARCHIVE_MANIFEST].create(), list(ARCHIVE_MANIFEST.key)
+    extent = extent or Extent(*files.agg(*named(**EXTENT)).first())
+    if not extent.id_bytes:
+        return
     delivery = (*key, "s3_key", "landed_at")
-    known = at_least(manifest.read(), "landed_at", files, "min(landed_at)").selectExpr(*delivery, "false AS is_new")
-    new = rows_to_insert(known, files.selectExpr(*delivery, "true AS is_new"), key)
-    current = last_per_key(known.union(new), ["s3_key"], ["landed_at", "file_id"]).where("is_new")
-    steps = new.join(current.selectExpr(*key, "true AS is_current"), key, "left")
-    with materialized_briefly(steps, "deliveries") as steps:
-        recent = at_least(files, "landed_at", steps, "min(landed_at)").join(steps.select(*key, "is_current"), key)
-        entries = recent.selectExpr(
-            "* EXCEPT (payload)", "octet_length(payload) AS size_bytes", "IF(is_current, payload, NULL) AS payload"
-        )
-        manifest.append(storing(entries, warehouse.archive_folder))
+    known = manifest.read().where(extent.reaches("landed_at")).selectExpr(*delivery, "false AS is_new")
+    deliveries = known.union(files.selectExpr(*delivery, "true"))
+    current = last_per_key(deliveries, ["s3_key"], ["landed_at", "file_id"]).selectExpr("*", "true AS is_current")
+    steps = (
+        current.union(deliveries.selectExpr("*", "false"))
+        .groupBy(*key)
+        .agg(*named(is_new="bool_and(is_new)", is_current="bool_or(is_current)"))
+        .where("is_new")
+    )
+    entries = spread(files).join(sized(steps, extent.id_bytes), key).selectExpr(
+        "* EXCEPT (payload)", "octet_length(payload) AS size_bytes", "IF(is_current, payload, NULL) AS payload"
+    )
+    manifest.append(storing(entries, warehouse.archive_folder))
 
 
 def quarantine_files(warehouse: Warehouse, verdicts: DataFrame) -> None:
     """Set aside each file that has a `reason`, with its bytes, once however often it is tried."""
     quarantine = warehouse[QUARANTINE].create()
     quarantine.append(rows_to_insert(quarantine.read(), verdicts.where("reason IS NOT NULL"), QUARANTINE.key))
+
+
+def quarantine_rejected(warehouse: Warehouse, parsed: ParsedFiles) -> None:
+    """`quarantine_files` for materialized files. If none was rejected, nothing is read."""
+    warehouse.create(QUARANTINE)
+    if parsed.tally.rejected:
+        quarantine_files(warehouse, parsed.files)

@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.archive_keys import catalog_key
 from tillhouse.functions.sql import literal, named
-from tillhouse.operators.identity import assign_product_ids, latest_parents, with_product
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.identity import assign_product_ids, resolve_identity
+from tillhouse.operators.joins import is_small, sized
 from tillhouse.operators.marketplaces import Marketplaces, within
 from tillhouse.operators.merges import last_per_key, upsert
-from tillhouse.plans.archiving import archive_files, as_files, quarantine_files
+from tillhouse.plans.archiving import EXTENT, Extent, archive_files, as_files, quarantine_files
 from tillhouse.plans.overlap import side_by_side
-from tillhouse.reports.products import fetch_states, identity_resolution_summary
+from tillhouse.plans.sold_products import sold_products
+from tillhouse.reports.products import FETCH_ORDER, failed_fetches, fetch_states, identity_resolution_summary
 from tillhouse.schemas import ATTRIBUTES, DIM_PRODUCT, IDENTITY_MAP, PRODUCT_KEY, STG_CATALOG, STG_SALES
-from tillhouse.scratch import materialize, materialized_briefly
+from tillhouse.scratch import materialize, materialize_observed, materialized_briefly
 from tillhouse.sources.catalog_items import parse_catalog_items
 from tillhouse.sources.warehouse import Warehouse
 
@@ -36,6 +37,11 @@ class CatalogRefresh:
         counts = {name: f"count_if(fetch_state = '{state}')" for name, state in states.items()}
         return fetch_states(self.active, self.items).groupBy("marketplace").agg(*named(**counts))
 
+    @property
+    def failures(self) -> DataFrame:
+        """The ASINs to fetch again, as `failed_fetches` names them."""
+        return failed_fetches(self.active, self.items, self.products)
+
     @property
     def resolution(self) -> DataFrame:
         return identity_resolution_summary(self.identity_map)
@@ -43,17 +49,12 @@ class CatalogRefresh:
 
 def quarantine_items(warehouse: Warehouse, items: DataFrame) -> None:
     """Set the unreadable documents among parsed catalog items aside."""
-    quarantine_files(warehouse, as_files(items.where("NOT readable")).selectExpr("*", "'bad_json' AS reason"))
+    quarantine_files(warehouse, as_files(items))
 
 
-def stage_catalog(warehouse: Warehouse, items: DataFrame) -> DataFrame:
-    """Keep each product's last readable document, nulls and all, and return the table.
-
-    Stored rows compete by the time they were fetched, so the order in which documents are loaded does not matter.
-    Only the documents that win are written.
-    """
-    staging = warehouse[STG_CATALOG].create()
-    incoming = items.where("readable").selectExpr(
+def as_staged(items: DataFrame) -> DataFrame:
+    """The readable ones of some parsed catalog items as rows of catalog staging."""
+    return items.where("readable").selectExpr(
         *PRODUCT_KEY,
         *ATTRIBUTES,
         "payload AS raw_response",
@@ -61,9 +62,18 @@ def stage_catalog(warehouse: Warehouse, items: DataFrame) -> DataFrame:
         "fetched_at AS updated_at",
         "response_id",
     )
-    stored = staging.read().select(*PRODUCT_KEY, "updated_at", "response_id")
+
+
+def stage_catalog(warehouse: Warehouse, items: DataFrame) -> DataFrame:
+    """Keep each product's last readable document among some written `items`, nulls and all, and return the table.
+
+    The stored rows of these products compete by the time they were fetched, so the order in which documents are loaded
+    does not matter. Only the documents that win are written.
+    """
+    staging, incoming, key = warehouse[STG_CATALOG].create(), as_staged(items), list(PRODUCT_KEY)
+    stored = staging.read().select(*key, "updated_at", "response_id").join(incoming.select(*key), key, "left_semi")
     both = incoming.unionByName(stored, allowMissingColumns=True)
-    winners = last_per_key(both, PRODUCT_KEY, ["updated_at", "response_id", "raw_response IS NULL"])
+    winners = last_per_key(both, key, ["updated_at", "response_id", "raw_response IS NULL"])
     staging.upsert(winners.where("raw_response IS NOT NULL"))
     return staging.read()
 
@@ -75,8 +85,7 @@ def build_dim_product(warehouse: Warehouse, run_at: datetime) -> DataFrame:
     """
     dimension = warehouse[DIM_PRODUCT]
     staged = warehouse[STG_CATALOG].read().selectExpr(*PRODUCT_KEY, *ATTRIBUTES, f"{literal(run_at)} AS updated_at")
-    with materialized_briefly(upsert(dimension.read(), staged, PRODUCT_KEY), "products") as merged:
-        return dimension.replace(assign_product_ids(merged), flags=["is_new"])
+    return dimension.replace(assign_product_ids(upsert(dimension.read(), staged, PRODUCT_KEY)), flags=["is_new"])
 
 
 def update_products(warehouse: Warehouse, mentioned: DataFrame) -> None:
@@ -88,15 +97,29 @@ def update_products(warehouse: Warehouse, mentioned: DataFrame) -> None:
         dimension.upsert(assign_product_ids(merged, others))
 
 
-def build_identity_map(warehouse: Warehouse, run_at: datetime, sold: DataFrame | None = None) -> DataFrame:
-    """Upsert every sold ASIN with its current product into the map, and return the map.
+def build_identity_map(warehouse: Warehouse, run_at: datetime) -> DataFrame:
+    """Upsert every sold ASIN with its current product into the map, and return the map."""
+    identity_map = warehouse[IDENTITY_MAP]
+    resolved = resolve_identity(sold_products(warehouse), warehouse[DIM_PRODUCT].read())
+    stamped = resolved.selectExpr("*", f"{literal(run_at)} AS updated_at")
+    return identity_map.replace(upsert(identity_map.read(), stamped, IDENTITY_MAP.key))
+
 
-    A caller that already has the `latest_parents` of sales staging passes them as `sold` to save that scan.
+def _newer_documents(responses: DataFrame, active: DataFrame, staged: DataFrame) -> tuple[DataFrame, Extent]:
+    """The active products' documents that were fetched after the staged one.
+
+    They are chosen without their payloads, which are then read only from the earliest such fetch on.
     """
-    identity_map = warehouse[IDENTITY_MAP]
-    sold = latest_parents(warehouse[STG_SALES].read()) if sold is None else sold
-    resolved = with_product(sold, warehouse[DIM_PRODUCT].read()).selectExpr("*", f"{literal(run_at)} AS updated_at")
-    return identity_map.replace(upsert(identity_map.read(), resolved, IDENTITY_MAP.key))
+    key = list(PRODUCT_KEY)
+    chosen = (
+        responses.join(active.selectExpr("marketplace", "child_asin AS asin"), key, "left_semi")
+        .join(staged.selectExpr(*key, "struct(fetched_at, response_id) AS staged"), key, "left")
+        .where("staged IS NULL OR struct(fetched_at, response_id) > staged")
+    )
+    chosen, seen = materialize_observed(chosen.selectExpr("response_id", "fetched_at landed_at"), "wanted", **EXTENT)
+    extent, ids = Extent(**vars(seen)), chosen.select("response_id")
+    newer = responses.where(extent.reaches("fetched_at")).join(sized(ids, extent.id_bytes), "response_id", "left_semi")
+    return newer if is_small(extent.id_bytes) else materialize(newer, "documents"), extent
 
 
 def refresh_catalog(
@@ -105,24 +128,21 @@ def refresh_catalog(
     """Archive and stage the documents of the marketplaces' sold ASINs, then update dimension and identity map.
 
     A bad document is set aside and stops nothing. Only documents that are newer than their product's staged one are
-    parsed, since no other could take its place.
+    opened, since no other could take its place, and only the weeks of sales that were staged since the last refresh.
     """
     warehouse.require(STG_SALES, DIM_PRODUCT, IDENTITY_MAP)
-    sold = materialize(latest_parents(warehouse[STG_SALES].read()), "sold-products")
-    active, staging = within(sold, marketplaces), warehouse[STG_CATALOG].create()
-    staged = staging.read().selectExpr(*PRODUCT_KEY, "struct(updated_at AS fetched_at, response_id) AS staged")
-    wanted = active.selectExpr("marketplace", "child_asin AS asin").join(staged, list(PRODUCT_KEY), "left")
-    documents = look_up(responses, materialize(wanted, "wanted-products"), PRODUCT_KEY, "inner")
-    newer = documents.where("staged IS NULL OR struct(fetched_at, response_id) > staged").drop("staged")
-    newer, _ = side_by_side(
-        warehouse.spark, lambda: materialize(newer, "documents"), lambda: archive_files(warehouse, as_files(documents))
+    active = within(sold_products(warehouse), marketplaces)
+    staged = warehouse[STG_CATALOG].create().read().selectExpr(*PRODUCT_KEY, "updated_at AS fetched_at", "response_id")
+    newer, extent = _newer_documents(responses, active, staged)
+    planned, _ = side_by_side(
+        warehouse.spark, lambda: parse_catalog_items(newer), lambda: archive_files(warehouse, as_files(newer), extent)
     )
-    items = materialize(parse_catalog_items(newer), "catalog-items")
+    items = materialize(planned, "catalog-items")
 
     def build() -> tuple[DataFrame, DataFrame]:
         stage_catalog(warehouse, items)
-        return build_dim_product(warehouse, run_at), build_identity_map(warehouse, run_at, sold)
+        return build_dim_product(warehouse, run_at), build_identity_map(warehouse, run_at)
 
     tables, _ = side_by_side(warehouse.spark, build, lambda: quarantine_items(warehouse, items))
-    verdicts = items.select(*PRODUCT_KEY, "readable").union(staged.selectExpr(*PRODUCT_KEY, "true"))
-    return CatalogRefresh(active, verdicts, *tables)
+    verdicts = items.select(*PRODUCT_KEY, *FETCH_ORDER, "readable", "reason")
+    return CatalogRefresh(active, verdicts.union(staged.selectExpr("*", "true", "NULL")), *tables)

@@ -11,11 +11,11 @@ from tillhouse.functions.sql import as_utc, literal
 from tillhouse.operators.facts import inventory_facts
 from tillhouse.operators.marketplaces import Marketplaces, marketplace_outcomes, within
 from tillhouse.operators.merges import last_per_key, upsert
-from tillhouse.plans.loading import Staged, audited_load, insert_absent
-from tillhouse.plans.overlap import side_by_side
+from tillhouse.plans.archiving import EXTENT, Extent
+from tillhouse.plans.loading import Gate, Staged, audited_load, insert_absent, open_gate
 from tillhouse.reports.inventory import inventory_summary
 from tillhouse.schemas import DIM_PRODUCT, FCT_INVENTORY, SNAPSHOT_KEY, STG_INVENTORY
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize_observed
 from tillhouse.sources.inputs import landed_reports
 from tillhouse.sources.inventory_reports import parse_inventory_files
 from tillhouse.sources.warehouse import Warehouse
@@ -39,14 +39,12 @@ class InventoryLoad:
         return inventory_summary(self.fact)
 
 
-def stage_inventory(warehouse: Warehouse, files: DataFrame, run_at: datetime) -> Staged:
+def stage_inventory(warehouse: Warehouse, files: DataFrame, run_at: datetime, gate: Gate = open_gate) -> Staged:
     """Insert the files' rows whose day and SKU are new, so that a day's first report wins per SKU."""
-    parsed, days = side_by_side(
-        warehouse.spark,
-        lambda: parse_inventory_files(files).materialized(),
-        lambda: warehouse[STG_INVENTORY].dates_of(files.selectExpr("report_date AS snapshot_date")),
-    )
-    return insert_absent(warehouse, STG_INVENTORY, parsed, run_at, days)
+    planned = parse_inventory_files(files)
+    gate()
+    parsed = planned.materialized("snapshot_date")
+    return insert_absent(warehouse, STG_INVENTORY, parsed, run_at, parsed.tally.dates)
 
 
 def build_inventory_fact(
@@ -81,13 +79,13 @@ def ingest_inventory(
     warehouse.require(STG_INVENTORY, DIM_PRODUCT, FCT_INVENTORY)
     day = snapshot_date or as_utc(run_at).date()
     landed = landed_reports(report_files, INVENTORY).where(f"report_date = {literal(day)}")
-    files = materialize(within(landed, marketplaces), "landed")
+    files, seen = materialize_observed(within(landed, marketplaces), "landed", **EXTENT)
 
-    def stage_and_build() -> Staged:
-        staged = stage_inventory(warehouse, files, run_at)
+    def stage_and_build(gate: Gate) -> Staged:
+        staged = stage_inventory(warehouse, files, run_at, gate)
         succeeded = staged.verdicts.where("reason IS NULL").select("marketplace").distinct()
         build_inventory_fact(warehouse, run_at, [day], succeeded)
         return staged
 
-    staged = audited_load(warehouse, INVENTORY, files, run_at, stage_and_build)
+    staged = audited_load(warehouse, INVENTORY, files, Extent(**vars(seen)), run_at, stage_and_build)
     return InventoryLoad(staged, warehouse[FCT_INVENTORY].read([day]), marketplaces)

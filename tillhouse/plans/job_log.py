@@ -1,20 +1,24 @@
 """The audit log of the sales and inventory loads.
 
-A load only appends its messages, which costs nothing in the size of the log; `read_log` folds them to a row per job.
-`merge_events` stores that fold, and so also compacts the log.
+Loads append their messages, and the fetcher's are folded batch by batch and appended too. Neither reads what the log
+holds already: a stored mark tells a load where its messages belong. `read_log` folds all to a row per job.
 """
 
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from tillhouse.feeds import SOURCE_SYSTEM, Feed
-from tillhouse.functions.numbers import hashed_id, sum_or_zero
+from tillhouse.functions.numbers import hashed_id
 from tillhouse.functions.sql import literal, named
 from tillhouse.operators.job_log import FILE_JOB_KEY, LOAD_IDS_END, LOG_COLUMNS, fold_events
 from tillhouse.operators.merges import last_per_key
-from tillhouse.schemas import JOB_KEY, JOB_LOG
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.schemas import JOB_KEY, JOB_LOG, JOB_LOG_MARK
+from tillhouse.sources.warehouse import Table, Warehouse
+
+COMPACT_AFTER = 50
+_HIGHEST_SEQ = f"coalesce(max(seq), {-(2**63)}L) AS seq"
 
 
 def read_log(warehouse: Warehouse) -> DataFrame:
@@ -22,21 +26,40 @@ def read_log(warehouse: Warehouse) -> DataFrame:
     return fold_events(warehouse[JOB_LOG].read()).selectExpr(*LOG_COLUMNS)
 
 
-def merge_events(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    """Merge status messages into the log, which is created if absent, and return it as stored: a row per job."""
+def _mark(warehouse: Warehouse) -> Table:
+    """The table with the log's highest `seq`. Only a log that has no mark yet is scanned for it."""
+    mark = warehouse[JOB_LOG_MARK]
+    if not mark.exists():
+        with suppress(FileExistsError):
+            mark.create_from(warehouse[JOB_LOG].read().selectExpr(_HIGHEST_SEQ))
+    return mark
+
+
+def merge_events(warehouse: Warehouse, events: DataFrame, compact_after: int = COMPACT_AFTER) -> DataFrame:
+    """Merge status messages into the log, which is created if absent, and return the state of every job.
+
+    One row is written for each job that the messages mention. Only when `compact_after` batches have piled up is the
+    whole log folded into one again. The mark moves first, so no load ever places its messages before merged ones.
+    """
     log = warehouse[JOB_LOG].create()
-    return log.replace(fold_events(log.read().unionByName(events, allowMissingColumns=True))).selectExpr(*LOG_COLUMNS)
+    with log.lock:
+        mark = _mark(warehouse)
+        mark.replace(mark.read().union(events.select("seq")).selectExpr(_HIGHEST_SEQ))
+        if len(log.version().batches) < compact_after:
+            log.append(fold_events(events))
+        else:
+            log.replace(fold_events(log.read().unionByName(events, allowMissingColumns=True)))
+    return read_log(warehouse)
 
 
 def _record(warehouse: Warehouse, feed: Feed, messages: DataFrame, run_at: datetime) -> None:
-    """Append one message per job, placed after everything that the log holds."""
+    """Append one message per job, placed after everything that the log holds. Each write raises its version number."""
     log = warehouse[JOB_LOG].create()
     shared = {"event_ts": run_at, "source_system": SOURCE_SYSTEM, "report_type": feed.report_type}
-    stamp = [f"{literal(value)} AS {name}" for name, value in shared.items()]
+    stamped = messages.selectExpr("*", *(f"{literal(value)} AS {name}" for name, value in shared.items()))
     own_id = f"{LOAD_IDS_END - 1}L - shiftright({hashed_id(*JOB_KEY)}, 1) AS log_id"
-    with log.lock:
-        seq, step = log.read().selectExpr(f"coalesce(max(seq), {-(2**63)}L)", "coalesce(max(step), 0) + 1").first()
-        log.append(messages.selectExpr("*", *stamp).selectExpr("*", f"{seq}L AS seq", f"{step}L AS step", own_id))
+    placed = stamped.withColumn("seq", _mark(warehouse).read().scalar())
+    log.append(placed.selectExpr("*", f"{log.version().number}L AS step", own_id))
 
 
 def log_downloaded(warehouse: Warehouse, feed: Feed, files: DataFrame, run_at: datetime) -> None:
@@ -47,16 +70,16 @@ def log_downloaded(warehouse: Warehouse, feed: Feed, files: DataFrame, run_at: d
     _record(warehouse, feed, messages, run_at)
 
 
-def log_outcomes(warehouse: Warehouse, feed: Feed, verdicts: DataFrame, run_at: datetime) -> None:
-    """Log a job as 'completed' with the sum of its files' `row_count` if any has no `reason`, else as 'failed'."""
-    jobs = verdicts.groupBy(*FILE_JOB_KEY).agg(
-        *named(
-            ok="bool_or(reason IS NULL)",
-            rows=sum_or_zero("row_count"),
-            error="max_by(reason, struct(landed_at, file_id))",
-        )
+def log_outcomes(warehouse: Warehouse, feed: Feed, verdicts: DataFrame, staged: DataFrame, run_at: datetime) -> None:
+    """Log a job as 'completed' with the number of its `staged` rows if any file has no `reason`, else as 'failed'."""
+    files = verdicts.selectExpr(*FILE_JOB_KEY, "reason IS NULL AS ok", "struct(landed_at, file_id, reason) AS file")
+    rows = staged.where("file_id IS NOT NULL").withColumnRenamed("report_document_id", "document_id")
+    jobs = (
+        files.unionByName(rows.select(*FILE_JOB_KEY), allowMissingColumns=True)
+        .groupBy(*FILE_JOB_KEY)
+        .agg(*named(ok="bool_or(ok)", rows="count_if(file IS NULL)", error="max(file).reason"))
     )
-    messages = jobs.selectExpr(
+    messages = jobs.where("ok IS NOT NULL").selectExpr(
         *FILE_JOB_KEY,
         "IF(ok, 'completed', 'failed') AS request_status",
         "IF(ok, rows, NULL) AS row_count",

@@ -1,4 +1,7 @@
-"""From listings reports to listings staging, and on to the SKUs of the dimension and the identity map."""
+"""From listings reports to listings staging, and on to the SKUs of the dimension and the identity map.
+
+Each step writes only the rows that change, and tells the next which keys those are.
+"""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -9,27 +12,69 @@ from pyspark.sql import DataFrame
 from tillhouse.feeds import LISTINGS
 from tillhouse.functions.numbers import hashed_id
 from tillhouse.functions.sql import literal, named
-from tillhouse.operators.identity import with_listed_skus, with_product_skus
-from tillhouse.operators.joins import at_least
+from tillhouse.operators.identity import take_sku, with_listed_skus, with_product_skus
+from tillhouse.operators.joins import at_least, entry_bytes, sized
 from tillhouse.operators.marketplaces import Marketplaces, marketplace_outcomes, within
-from tillhouse.operators.merges import last_per_key, rows_to_insert, upsert
-from tillhouse.plans.archiving import archive_files, quarantine_files
+from tillhouse.operators.merges import last_per_key
+from tillhouse.plans.archiving import EXTENT, Extent, archive_files, quarantine_rejected
 from tillhouse.plans.overlap import side_by_side
 from tillhouse.reports.products import sku_coverage
-from tillhouse.schemas import ARRIVAL, DIM_PRODUCT, IDENTITY_MAP, READ_LISTINGS, SKU_KEY, STG_LISTINGS
-from tillhouse.scratch import materialize
+from tillhouse.schemas import (
+    ARRIVAL,
+    DIM_PRODUCT,
+    IDENTITY_MAP,
+    LISTING_ROW,
+    PRODUCT_KEY,
+    READ_LISTINGS,
+    SKU_KEY,
+    STG_LISTINGS,
+)
+from tillhouse.scratch import materialize_observed
 from tillhouse.sources.inputs import landed_reports
 from tillhouse.sources.listings_reports import parse_listings_files
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.parsed import ParsedFiles
+from tillhouse.sources.warehouse import Table, Warehouse
+
+
+@dataclass(frozen=True)
+class StagedListings:
+    """The `parsed` reports, and the stored rows that theirs have `replaced`."""
+
+    parsed: ParsedFiles
+    replaced: DataFrame
+
+    @property
+    def products(self) -> DataFrame:
+        """The products that a reported SKU is listed for now, or was until now."""
+        return self.parsed.rows.select(*PRODUCT_KEY).union(self.replaced.select(*PRODUCT_KEY)).distinct()
+
+
+@dataclass(frozen=True)
+class SkuUpdate:
+    """A table's `rows` after an update, and the `changes`: the key, `product_id` and `new_sku` of those that got one."""
+
+    rows: DataFrame
+    changes: DataFrame
+
+    @classmethod
+    def none(cls, table: Table) -> "SkuUpdate":
+        rows = table.read()
+        return cls(rows, rows.selectExpr(*table.spec.key, "product_id", "sku AS new_sku").limit(0))
+
+    @property
+    def flagged(self) -> DataFrame:
+        """The rows with `changed`."""
+        marked = self.rows.join(self.changes, self.changes.drop("new_sku").columns, "left")
+        return marked.selectExpr(*self.rows.columns, "new_sku IS NOT NULL AS changed")
 
 
 @dataclass(frozen=True)
 class ListingsRefresh:
-    """A verdict per file, and the dimension and identity map afterwards, with `changed` where the SKU did."""
+    """A verdict per file, and what became of the dimension and the identity map."""
 
     verdicts: DataFrame
-    products: DataFrame
-    identity_map: DataFrame
+    products: SkuUpdate
+    identity_map: SkuUpdate
     requested: Marketplaces
 
     @property
@@ -40,48 +85,90 @@ class ListingsRefresh:
     @property
     def coverage(self) -> DataFrame:
         """SKU coverage per marketplace, with the number of SKUs that this run changed in dimension and map."""
-        map_changes = self.identity_map.where("changed").groupBy("marketplace").agg(*named(map_updated="count(*)"))
-        coverage = sku_coverage(self.products, dim_updated="count_if(changed)")
-        return coverage.join(map_changes, "marketplace", "left").fillna(0, "map_updated")
+        in_map = self.identity_map.changes.selectExpr("marketplace", "true AS in_map")
+        changes = in_map.union(self.products.changes.selectExpr("marketplace", "false")).groupBy("marketplace")
+        counts = {"dim_updated": "count_if(NOT in_map)", "map_updated": "count_if(in_map)"}
+        coverage = sku_coverage(self.products.rows).join(changes.agg(*named(**counts)), "marketplace", "left")
+        return coverage.fillna(0, list(counts))
+
 
+def _repeated_skus(staging: Table) -> DataFrame:
+    """For each SKU that the table repeats: its last row, with its earliest `loaded_at`.
 
-def _one_row_per_sku(listings: DataFrame) -> DataFrame:
-    """Where a table that was taken over repeats a SKU: its last row, with its earliest `loaded_at`."""
-    first_loads = listings.groupBy(*SKU_KEY).agg(*named(loaded_at="min(loaded_at)"))
-    last = last_per_key(listings.drop("loaded_at"), SKU_KEY, ["updated_at", "id"])
-    return last.join(first_loads, list(SKU_KEY), "left")
+    Only a table that was taken over can repeat one, and its first upsert mends that. So later ones do not look.
+    """
+    stored, key = staging.read(), list(SKU_KEY)
+    if staging.version().upserts or not staging.version().batches:
+        return stored.limit(0)
+    repeats = stored.groupBy(*key).agg(*named(copies="count(*)", loaded_at="min(loaded_at)")).where("copies > 1")
+    repeats, seen = materialize_observed(repeats.drop("copies"), "repeated-skus", size=entry_bytes(*key))
+    rows = stored.drop("loaded_at").join(sized(repeats, seen.size), key)
+    return last_per_key(rows, key, ["updated_at", "id"]) if seen.size else stored.limit(0)
 
 
 def stage_listings(
     warehouse: Warehouse, files: DataFrame, run_at: datetime, order: Iterable[str] = tuple(ARRIVAL)
-) -> DataFrame:
-    """Upsert each SKU's last row by `order`, keeping its first `loaded_at`, and return a verdict per file."""
-    staging = warehouse[STG_LISTINGS]
-    parsed = parse_listings_files(files).materialized()
-    latest = last_per_key(parsed.rows, SKU_KEY, order).selectExpr(
-        "*", f"{hashed_id(*SKU_KEY)} AS id", f"{literal(run_at)} AS loaded_at", f"{literal(run_at)} AS updated_at"
+) -> StagedListings:
+    """Upsert each reported SKU's last row by `order`, keeping its `id` and first `loaded_at`.
+
+    These two are all that is read of the stored rows, whose raw records stay where they are.
+    """
+    staging, key, now = warehouse[STG_LISTINGS], list(SKU_KEY), literal(run_at)
+    parsed, mended = side_by_side(
+        warehouse.spark, lambda: parse_listings_files(files).materialized(key=key), lambda: _repeated_skus(staging)
     )
-    verdicts, stored = parsed.files, _one_row_per_sku(staging.read())
-    side_by_side(
-        warehouse.spark,
-        lambda: staging.replace(upsert(stored, latest, SKU_KEY, keep=["id", "loaded_at"])),
-        lambda: quarantine_files(warehouse, verdicts),
+    reported = sized(parsed.rows.select(*key), parsed.tally.key_bytes)
+    replaced = staging.read().join(reported, key, "left_semi")
+    kept = replaced.groupBy(*key).agg(*named(id="max_by(id, struct(updated_at, id))", loaded_at="min(loaded_at)"))
+    rows = (
+        last_per_key(parsed.rows, key, order)
+        .join(kept, key, "left")
+        .selectExpr(
+            *LISTING_ROW,
+            "s3_key",
+            f"coalesce(id, {hashed_id(*key)}) AS id",
+            f"coalesce(loaded_at, {now}) AS loaded_at",
+            f"{now} AS updated_at",
+        )
+        .unionByName(mended.join(reported, key, "left_anti"))
     )
-    return verdicts
-
+    side_by_side(warehouse.spark, lambda: staging.upsert(rows), lambda: quarantine_rejected(warehouse, parsed))
+    return StagedListings(parsed, replaced)
 
-def backfill_dim_sku(warehouse: Warehouse, run_at: datetime) -> DataFrame:
-    """Set the products' SKUs from listings staging, and return the dimension with `changed`."""
-    dimension = warehouse[DIM_PRODUCT]
-    updated = with_listed_skus(dimension.read(), warehouse[STG_LISTINGS].read(), run_at)
-    return dimension.replace(updated, flags=["changed"])
 
+def _write_skus(table: Table, compared: DataFrame, run_at: datetime) -> SkuUpdate:
+    """Write the `compared` rows that are marked `changed`. The comparison itself needs only keys and SKUs.
 
-def backfill_identity_sku(warehouse: Warehouse, run_at: datetime) -> DataFrame:
-    """Copy the products' SKUs into the identity map, and return the map with `changed`."""
+    An upsert stands in for all rows with its key, so any that share a changed row's key are written along with it.
+    """
+    key, row = list(table.spec.key), [*table.spec.key, "product_id"]
+    changes = compared.where("changed").selectExpr(*row, "sku AS new_sku").distinct()
+    changes, seen = materialize_observed(changes, "sku-changes", size=entry_bytes(*key, "new_sku"))
+    if not seen.size:
+        return SkuUpdate.none(table)
+    changes = sized(changes, seen.size)
+    table.upsert(take_sku(table.read().join(changes, key, "left_semi").join(changes, row, "left"), run_at))
+    return SkuUpdate(table.read(), changes)
+
+
+def backfill_dim_sku(warehouse: Warehouse, run_at: datetime, only: DataFrame | None = None) -> SkuUpdate:
+    """Set the SKUs of all products, or of `only` some `(marketplace, asin)`, from listings staging."""
+    sides = [warehouse[spec].read() for spec in (DIM_PRODUCT, STG_LISTINGS)]
+    if only is not None:
+        only, seen = materialize_observed(only, "listed-products", size=entry_bytes(*PRODUCT_KEY))
+        sides = [side.join(sized(only, seen.size), list(PRODUCT_KEY), "left_semi") for side in sides]
+    return _write_skus(warehouse[DIM_PRODUCT], with_listed_skus(*sides, run_at), run_at)
+
+
+def backfill_identity_sku(warehouse: Warehouse, run_at: datetime, only: SkuUpdate | None = None) -> SkuUpdate:
+    """Copy the SKUs of all products, or `only` those that an update of the dimension changed, into the identity map."""
     identity_map = warehouse[IDENTITY_MAP]
-    updated = with_product_skus(identity_map.read(), warehouse[DIM_PRODUCT].read(), run_at)
-    return identity_map.replace(updated, flags=["changed"])
+    products = warehouse[DIM_PRODUCT].read() if only is None else only.changes.withColumnRenamed("new_sku", "sku")
+    return _write_skus(identity_map, with_product_skus(identity_map.read(), products, run_at), run_at)
+
+
+def _versions(warehouse: Warehouse) -> list[str]:
+    return [f"{spec.name}@{warehouse[spec].version().number}" for spec in (STG_LISTINGS, DIM_PRODUCT, IDENTITY_MAP)]
 
 
 def refresh_listings(
@@ -90,18 +177,31 @@ def refresh_listings(
     """Archive and stage the marketplaces' listings reports and, if any was readable, update SKUs everywhere.
 
     Reports that an earlier run has read keep their verdict and are not opened, unless an unread one landed before them.
+
+    A refresh ends by noting the versions at which the three tables agree. If the next finds them so, it compares only
+    the products of its own reports. After a stopped run, or another job's write, it compares all.
     """
     warehouse.require(STG_LISTINGS, DIM_PRODUCT, IDENTITY_MAP)
     read, key = warehouse[READ_LISTINGS].create(), list(READ_LISTINGS.key)
+    agreed = read.version().built_from == _versions(warehouse)
     landed = within(landed_reports(report_files, LISTINGS), marketplaces)
     unread = landed.select(*key).join(read.read(), key, "left_anti")
-    files = materialize(at_least(landed, "landed_at", unread, "min(landed_at)"), "landed")
-    if not files.isEmpty():
-        archive_files(warehouse, files)
-        read.append(rows_to_insert(read.read(), stage_listings(warehouse, files, run_at), key))
-    verdicts = read.read().join(landed, key, "left_semi")
-    if verdicts.where("reason IS NULL").isEmpty():
-        tables = [warehouse[spec].read().selectExpr("*", "false AS changed") for spec in (DIM_PRODUCT, IDENTITY_MAP)]
+    files, seen = materialize_observed(at_least(landed, "landed_at", unread, "min(landed_at)"), "landed", **EXTENT)
+
+    def verdicts() -> DataFrame:
+        return read.read().join(landed, key, "left_semi")
+
+    newly_read, listed_products = read.read().limit(0), None
+    if seen.id_bytes:
+        archive_files(warehouse, files, Extent(**vars(seen)))
+        staged = stage_listings(warehouse, files, run_at)
+        newly_read = staged.parsed.files.join(read.read(), key, "left_anti")
+        listed_products = staged.products if staged.parsed.tally.accepted else None
+
+    if listed_products is not None or not (agreed or verdicts().where("reason IS NULL").isEmpty()):
+        products = backfill_dim_sku(warehouse, run_at, listed_products if agreed else None)
+        identity_map, agreed = backfill_identity_sku(warehouse, run_at, products if agreed else None), True
     else:
-        tables = [backfill_dim_sku(warehouse, run_at), backfill_identity_sku(warehouse, run_at)]
-    return ListingsRefresh(verdicts, *tables, marketplaces)
+        products, identity_map = SkuUpdate.none(warehouse[DIM_PRODUCT]), SkuUpdate.none(warehouse[IDENTITY_MAP])
+    read.replace(newly_read, [], built_from=_versions(warehouse) if agreed else None)
+    return ListingsRefresh(verdicts(), products, identity_map, marketplaces)

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -10,25 +11,33 @@ from tillhouse.feeds import Feed
 from tillhouse.functions.numbers import hashed_id
 from tillhouse.functions.sql import literal, named
 from tillhouse.operators.merges import rows_to_insert
-from tillhouse.plans.archiving import archive_files, quarantine_files
+from tillhouse.plans.archiving import Extent, archive_files, quarantine_rejected
 from tillhouse.plans.job_log import log_downloaded, log_outcomes
-from tillhouse.plans.overlap import side_by_side
+from tillhouse.plans.overlap import side_by_side, started
 from tillhouse.schemas import ARRIVAL, TableSpec
 from tillhouse.sources.parsed import ParsedFiles
 from tillhouse.sources.warehouse import Warehouse
 
+# Returns once some files may be opened, and raises if they never may.
+Gate = Callable[[], None]
+
+
+def open_gate() -> None:
+    """The gate of files that need not wait for anything."""
+
 
 @dataclass(frozen=True)
 class Staged:
     """The result of staging some files.
 
     `verdicts` has a row per file, `inserted` the rows that this run added, and `stored` the part of the staging table
-    in which any row of these files lies, whichever run added it.
+    in which any row of these files lies, whichever run added it. `accepted` counts the files without a `reason`.
     """
 
     verdicts: DataFrame
     inserted: DataFrame
     stored: DataFrame
+    accepted: int
 
     def file_counts(self, **totals: str) -> DataFrame:
         """The verdicts with `rows_inserted` and any further aggregates over a file's inserted rows, 0 without rows."""
@@ -58,41 +67,48 @@ def insert_absent(
 ) -> Staged:
     """Append the first row, by `order`, of each key that the table lacks, and set the rejected files aside.
 
-    The key is the table's own unless another is given. `dates` are the partitions in which these keys may lie.
+    The files are materialized. The key is the table's own unless another is given. `dates` are the partitions in which
+    these keys may lie.
     """
-    staging, verdicts = warehouse[spec], parsed.files
+    staging = warehouse[spec]
     before = staging.read(dates)
     new_rows = rows_to_insert(before, with_lineage(parsed.rows, run_at), key or spec.key, order)
     inserted, _ = side_by_side(
         warehouse.spark,
         lambda: staging.append(new_rows, one_date=len(dates or ()) == 1),
-        lambda: quarantine_files(warehouse, verdicts),
+        lambda: quarantine_rejected(warehouse, parsed),
     )
-    return Staged(verdicts, inserted, before.union(inserted))
+    return Staged(parsed.files, inserted, before.union(inserted), parsed.tally.accepted)
 
 
 def audited_load(
     warehouse: Warehouse,
     feed: Feed,
     files: DataFrame,
+    extent: Extent,
     run_at: datetime,
-    stage: Callable[[], Staged],
+    stage: Callable[[Gate], Staged],
     *upkeep: Callable[[], object],
 ) -> Staged:
     """Archive the files, stage them, and log each job from 'downloaded' to 'completed' or 'failed'.
 
-    'completed' is written last, so a load that was stopped is simply tried again. Its logged count is that of the
-    job's rows in staging, and so stays true even if the stopped run had already inserted them. `upkeep`
-    is work that a later load would make up for, so it runs beside that last write.
+    `stage` may prepare while the files are being archived, and opens them only behind its gate. 'completed' is written
+    last, so a load that was stopped is simply tried again. Its logged count is that of the job's rows in staging, and
+    so stays true even if the stopped run had already inserted them. `upkeep` is work that a later job would make up
+    for, so it runs beside that last write.
     """
-    archive_files(warehouse, files)
+    archived = started(warehouse.spark, lambda: archive_files(warehouse, files, extent)).result
+
+    def log_archived() -> None:
+        archived()
+        log_downloaded(warehouse, feed, files, run_at)
+
     try:
-        staged, _ = side_by_side(warehouse.spark, stage, lambda: log_downloaded(warehouse, feed, files, run_at))
+        staged, _ = side_by_side(warehouse.spark, lambda: stage(archived), log_archived)
     except Exception as error:
-        failed = files.selectExpr("*", f"{literal(f'{type(error).__name__}: {error}')} AS reason", "0 AS row_count")
-        log_outcomes(warehouse, feed, failed, run_at)
+        failed = files.selectExpr("*", f"{literal(f'{type(error).__name__}: {error}')} AS reason")
+        log_outcomes(warehouse, feed, failed, files.limit(0), run_at)
         raise
-    counts = staged.stored.groupBy("file_id").agg(*named(row_count="count(*)"))
-    verdicts = staged.verdicts.join(counts, "file_id", "left")
-    side_by_side(warehouse.spark, lambda: log_outcomes(warehouse, feed, verdicts, run_at), *upkeep)
+    log_staged = partial(log_outcomes, warehouse, feed, staged.verdicts, staged.stored, run_at)
+    side_by_side(warehouse.spark, log_staged, *upkeep)
     return staged

@@ -64,7 +64,8 @@ class Replay:
 
 
 def _replay(warehouse: Warehouse, spec: TableSpec, parsed: ParsedFiles, run_at: datetime, **precedence) -> Replay:
-    staged = insert_absent(warehouse.create(spec), spec, parsed.materialized(), run_at, **precedence)
+    parsed = parsed.materialized(spec.partition_date)
+    staged = insert_absent(warehouse.create(spec), spec, parsed, run_at, parsed.tally.dates, **precedence)
     return Replay(staged.verdicts, staged.inserted)
 
 
@@ -100,7 +101,7 @@ def replay_product_identity(warehouse: Warehouse, archive: Archive, run_at: date
         stage_listings(warehouse, archived_files(objects, LISTINGS).where("is_valid"), run_at, STORED_ORDER)
 
     side_by_side(warehouse.spark, replay_catalog, replay_listings)
-    return backfill_dim_sku(warehouse, run_at).drop("changed")
+    return backfill_dim_sku(warehouse, run_at).rows
 
 
 def rebuild_warehouse(warehouse: Warehouse, archive: Archive, run_at: datetime, plain_files: bool = False) -> DataFrame:

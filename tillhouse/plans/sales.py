@@ -1,4 +1,4 @@
-"""Loading landed sales reports into staging: the weekly load, the historical backfill, and folders of raw files."""
+"""Loading landed sales reports into staging: the weekly load and the historical backfill."""
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -12,7 +12,7 @@ from tillhouse.functions.dates import last_full_week
 from tillhouse.functions.numbers import money, sum_or_zero
 from tillhouse.functions.sql import as_utc, literal, named
 from tillhouse.operators.job_log import with_job_status
-from tillhouse.operators.joins import join_evenly, look_up
+from tillhouse.operators.joins import entry_bytes, join_evenly
 from tillhouse.operators.marketplaces import (
     Marketplaces,
     marketplace_outcomes,
@@ -21,16 +21,15 @@ from tillhouse.operators.marketplaces import (
     week_calendar,
     within,
 )
-from tillhouse.plans.archiving import archive_files
+from tillhouse.plans.archiving import EXTENT, Extent, archive_files
 from tillhouse.plans.job_log import log_downloaded
-from tillhouse.plans.loading import Staged, audited_load, insert_absent
+from tillhouse.plans.loading import Gate, Staged, audited_load, insert_absent, open_gate
 from tillhouse.plans.overlap import side_by_side
 from tillhouse.schemas import ARRIVAL, JOB_LOG, STAGED_REPORTS, STG_SALES
-from tillhouse.scratch import materialize
-from tillhouse.sources.archive import SALES_REPLAY_ORDER, Archive, archived_files, open_archive, with_manifest_ids
+from tillhouse.scratch import materialize_observed
 from tillhouse.sources.inputs import landed_reports
 from tillhouse.sources.parsed import ParsedFiles
-from tillhouse.sources.sales_reports import flatten_sales_reports, parse_sales_files, read_sales_reports
+from tillhouse.sources.sales_reports import parse_sales_files
 from tillhouse.sources.warehouse import Warehouse
 
 HISTORY_START = date(2025, 1, 1)
@@ -39,11 +38,12 @@ SALES_TOTALS = {"units": "sum(units_ordered)", "revenue": "sum(ordered_product_s
 
 @dataclass(frozen=True)
 class SalesLoad:
-    """What a weekly load did. `staged` is None after a dry run."""
+    """What a weekly load did. `staged` is None after a dry run. It `succeeded` unless every marketplace failed."""
 
     landed: DataFrame
     staged: Staged | None
     requested: Marketplaces
+    succeeded: bool
 
     @property
     def files(self) -> DataFrame:
@@ -84,74 +84,71 @@ def index_reports(warehouse: Warehouse) -> DataFrame:
 
 
 def weeks_of_reports(warehouse: Warehouse, landed: DataFrame) -> list[date]:
-    """The weeks that some landed files or rows are for, and those under which their reports are staged already.
+    """The weeks that some landed files are for, and those under which their reports are staged already.
 
     The staging key has no date. This lookup lets a merge leave all other weeks' files unopened.
     """
     report = ["report_id", "marketplace"]
-    incoming = landed.selectExpr(*report, "report_date AS start_date").distinct()
+    incoming = landed.selectExpr(*report, "report_date AS start_date")
     return warehouse[STG_SALES].dates_of(incoming.union(index_reports(warehouse).join(incoming, report, "left_semi")))
 
 
 def stage_sales(
-    warehouse: Warehouse,
-    files: DataFrame,
-    run_at: datetime,
-    parse: Callable[[DataFrame], ParsedFiles] = parse_sales_files,
-    order: Iterable[str] = tuple(ARRIVAL),
-    index: bool = True,
+    warehouse: Warehouse, files: DataFrame, run_at: datetime, gate: Gate = open_gate, index: bool = True
 ) -> Staged:
-    """Insert the first row, by `order`, of each new report key, and quarantine the files that cannot be loaded whole.
+    """Insert the first row to land of each new report key, and quarantine the files that cannot be loaded whole.
 
     Staged rows never change. The same week under another report id is a restatement and is staged as well. Without
     `index`, the new reports are left for the next `index_reports`.
     """
-    parsed, weeks = side_by_side(
-        warehouse.spark, lambda: parse(files).materialized(), lambda: weeks_of_reports(warehouse, files)
-    )
-    staged = insert_absent(warehouse, STG_SALES, parsed, run_at, weeks, order=order)
+
+    def parse() -> ParsedFiles:
+        planned = parse_sales_files(files)
+        gate()
+        return planned.materialized()
+
+    parsed, weeks = side_by_side(warehouse.spark, parse, lambda: weeks_of_reports(warehouse, files))
+    staged = insert_absent(warehouse, STG_SALES, parsed, run_at, weeks)
     if index:
         index_reports(warehouse)
     return staged
 
 
-def ingest_sales_files(warehouse: Warehouse, folder: Archive, manifest: DataFrame | None, run_at: datetime) -> Staged:
-    """Stage the raw sales files of all weeks in a folder with the archive's layout, under the ids of a manifest.
-
-    With its real report id, a week that was sent again is staged as a restatement. A file that the manifest does not
-    know gets an id from its name. Only the sales prefix is listed, and keys that do not fit the layout are passed over.
-    """
-    warehouse.require(STG_SALES)
-    files = archived_files(open_archive(warehouse.spark, folder, SALES), SALES).where("is_valid")
-    files = materialize(with_manifest_ids(files, manifest), "landed")
-    return stage_sales(
-        warehouse, files, run_at, lambda f: flatten_sales_reports(read_sales_reports(f)), SALES_REPLAY_ORDER
-    )
+def stage_parsed_sales(warehouse: Warehouse, parsed: ParsedFiles, run_at: datetime, order: Iterable[str]) -> Staged:
+    """`stage_sales` by another `order`, for files whose report ids are known only once their bytes have been read."""
+    parsed, _ = side_by_side(warehouse.spark, parsed.materialized, partial(index_reports, warehouse))
+    return insert_absent(warehouse, STG_SALES, parsed, run_at, weeks_of_reports(warehouse, parsed.files), order=order)
 
 
-def _load(warehouse: Warehouse, files: DataFrame, run_at: datetime) -> Staged:
+def _load(warehouse: Warehouse, files: DataFrame, extent: Extent, run_at: datetime, *upkeep: Callable) -> Staged:
     stage = partial(stage_sales, warehouse, files, run_at, index=False)
-    return audited_load(warehouse, SALES, files, run_at, stage, partial(index_reports, warehouse))
+    return audited_load(warehouse, SALES, files, extent, run_at, stage, partial(index_reports, warehouse), *upkeep)
 
 
 def ingest_sales(
-    warehouse: Warehouse, report_files: DataFrame, marketplaces: Marketplaces, run_at: datetime, dry_run: bool = False
+    warehouse: Warehouse,
+    report_files: DataFrame,
+    marketplaces: Marketplaces,
+    run_at: datetime,
+    dry_run: bool = False,
+    upkeep: Iterable[Callable[[], object]] = (),
 ) -> SalesLoad:
     """Load the last full week before `run_at` for the marketplaces, skipping jobs that the log shows as completed.
 
-    A dry run archives and logs the files but does not open them.
+    A dry run archives and logs the files but does not open them. `upkeep` starts as soon as the rows are staged.
     """
     warehouse.require(STG_SALES)
     week = last_full_week(literal(as_utc(run_at).date()))
-    files = landed_reports(report_files, SALES).where(f"report_date = {week}")
-    log = look_up(warehouse[JOB_LOG].create().read(), files.select("report_id").distinct(), ["report_id"], "left_semi")
-    landed = materialize(with_job_status(within(files, marketplaces), log, SALES), "landed")
-    pending = landed.where("NOT done")
+    files = within(landed_reports(report_files, SALES).where(f"report_date = {week}"), marketplaces)
+    log = warehouse[JOB_LOG].create().read().join(files.select("report_id"), "report_id", "left_semi")
+    landed, seen = materialize_observed(with_job_status(files, log, SALES), "landed", done="count_if(done)", **EXTENT)
+    pending, extent = landed.where("NOT done"), Extent(seen.id_bytes, seen.first_micros)
     if dry_run:
-        archive_files(warehouse, pending)
+        archive_files(warehouse, pending, extent)
         log_downloaded(warehouse, SALES, pending, run_at)
-        return SalesLoad(landed, None, marketplaces)
-    return SalesLoad(landed, _load(warehouse, pending, run_at), marketplaces)
+        return SalesLoad(landed, None, marketplaces, succeeded=extent.id_bytes > 0)
+    staged = _load(warehouse, pending, extent, run_at, *upkeep)
+    return SalesLoad(landed, staged, marketplaces, succeeded=seen.done + staged.accepted > 0)
 
 
 def backfill_sales(
@@ -169,10 +166,12 @@ def backfill_sales(
     warehouse.require(STG_SALES)
     week = ["marketplace", "start_date", "end_date"]
     calendar = week_calendar(marketplace_table(warehouse.spark, marketplaces), first_day, as_utc(run_at).date())
-    missing = materialize(missing_weeks(calendar, warehouse[STG_SALES].read()), "missing-weeks")
+    missing = missing_weeks(calendar, warehouse[STG_SALES].read())
+    missing, gaps = materialize_observed(missing, "missing-weeks", size=entry_bytes("marketplace"))
     wanted = missing.selectExpr("marketplace", "start_date AS report_date")
-    files = join_evenly(landed_reports(report_files, SALES), wanted, wanted.columns, ["file_id"], "left_semi")
-    counts = _load(warehouse, materialize(files, "landed"), run_at).file_counts(**SALES_TOTALS)
+    files = join_evenly(landed_reports(report_files, SALES), wanted, wanted.columns, ["file_id"], "left_semi", gaps.size)
+    files, seen = materialize_observed(files, "landed", **EXTENT)
+    counts = _load(warehouse, files, Extent(**vars(seen)), run_at).file_counts(**SALES_TOTALS)
 
     progress = (
         counts.selectExpr(*week, "rows_inserted", *SALES_TOTALS, "IF(reason IS NULL, 4, 3) AS reached")

@@ -4,18 +4,20 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date, datetime
-from functools import reduce
+from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.sql import as_utc, literal, named
-from tillhouse.operators.marketplaces import Marketplaces, marketplace_table
+from tillhouse.operators.marketplaces import Marketplaces, marketplace_table, names_if_few
 from tillhouse.plans.catalog import refresh_catalog
 from tillhouse.plans.inventory import ingest_inventory
 from tillhouse.plans.listings import refresh_listings
 from tillhouse.plans.overlap import side_by_side
 from tillhouse.plans.sales import ingest_sales
 from tillhouse.plans.sales_fact import UPDATE_COUNTS, FactUpdate, build_sales_fact, untouched
+from tillhouse.plans.sold_products import sold_products
 from tillhouse.reports.jobs import step_statuses
 from tillhouse.reports.sales import sales_summary
 from tillhouse.schemas import FCT_INVENTORY, FCT_SALES
@@ -71,35 +73,30 @@ def weekly_refresh(
     If sales succeeded nowhere, the fact gets no new rows but is still repaired. Without `listings`, new products have
     no SKU until the listings refresh is run.
     """
-    run = WeeklyRun(warehouse, as_utc(run_at).date())
+    run, marketplaces = WeeklyRun(warehouse, as_utc(run_at).date()), names_if_few(marketplaces)
     everywhere = marketplace_table(warehouse.spark, marketplaces)
 
-    def step(name: str, job: Callable[[], DataFrame]) -> None:
+    def step(name: str, job: Callable, *landed: DataFrame, by_marketplace: bool = False) -> Any:
+        """Run a job on some landed tables and note its outcome. The result is None if it raised."""
         try:
-            run.outcomes[name] = job()
+            result = job(warehouse, *landed, marketplaces, run_at) if landed else job(warehouse, run_at)
         except Exception as error:
             logger.exception("The %s step failed; going on with the next.", name)
             run.outcomes[name], run.errors[name] = everywhere.selectExpr("*", "false AS ok"), error
-
-    def load_reports(name: str, job: Callable) -> None:
-        step(name, lambda: job(warehouse, report_files, marketplaces, run_at).marketplaces)
-
-    def catalog() -> DataFrame:
-        refresh_catalog(warehouse, catalog_responses, marketplaces, run_at)
-        return everywhere.selectExpr("*", "true AS ok")
-
-    def sales_fact() -> DataFrame:
-        run.fact_update = build_sales_fact(warehouse, run_at, insert=not run.step_failed("sales"))
-        return everywhere.selectExpr("*", "true AS ok")
-
-    # Neither of the first two reads what the other writes.
-    side_by_side(
-        warehouse.spark,
-        lambda: load_reports("sales", ingest_sales),
-        lambda: load_reports("inventory", ingest_inventory),
-    )
-    step("catalog", catalog)
+            return None
+        run.outcomes[name] = result.marketplaces if by_marketplace else everywhere.selectExpr("*", "true AS ok")
+        return result
+
+    def sales_and_catalog() -> bool:
+        load = partial(ingest_sales, upkeep=[partial(sold_products, warehouse)])
+        sales = step("sales", load, report_files, by_marketplace=True)
+        step("catalog", refresh_catalog, catalog_responses)
+        return sales is not None and sales.succeeded
+
+    # Inventory finds its products by SKU, and the catalog neither sets nor changes one. So it need not come first.
+    inventory = partial(step, "inventory", ingest_inventory, report_files, by_marketplace=True)
+    has_sales, _ = side_by_side(warehouse.spark, sales_and_catalog, inventory)
     if listings:
-        load_reports("listings", refresh_listings)
-    step("sales_fact", sales_fact)
+        step("listings", refresh_listings, report_files, by_marketplace=True)
+    run.fact_update = step("sales_fact", partial(build_sales_fact, insert=has_sales))
     return run

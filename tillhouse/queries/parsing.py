@@ -44,7 +44,7 @@ def scan_sales_reports(spark: SparkSession, folder: str) -> DataFrame:
         f"{is_gzip('payload')} AS is_gzip",
         "reason",
         "rows_parsed",
-        "nvl2(reason, NULL, coalesce(array_size(array_distinct(array_compact(elements.child_asin))), 0)) AS asins",
+        "nvl2(reason, NULL, coalesce(array_size(array_distinct(array_compact(elements.childAsin))), 0)) AS asins",
     )
 
 

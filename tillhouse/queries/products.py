@@ -24,6 +24,7 @@ from tillhouse.schemas import (
     STG_LISTINGS,
     STG_SALES,
 )
+from tillhouse.scratch import materialize
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.listings_reports import parse_listings_files
 
@@ -34,8 +35,8 @@ def refresh_catalog(spark: SparkSession, folder: str, run_at: datetime = RUN_AT)
     """Run the catalog refresh and return the identity map; `kept_product_id` is null where the id is new."""
     warehouse, inputs = trial_warehouse(spark, folder, STG_SALES, DIM_PRODUCT, IDENTITY_MAP)
     refresh = catalog.refresh_catalog(warehouse, inputs[CATALOG_RESPONSES], inputs[MARKETPLACES], run_at)
-    new_ids = refresh.products.where("is_new").select("product_id", "is_new")
-    return refresh.identity_map.join(new_ids, "product_id", "left").selectExpr(
+    added = refresh.products.where("is_new").selectExpr("marketplace", "asin AS child_asin", "is_new")
+    return refresh.identity_map.join(added, list(IDENTITY_MAP.key), "left").selectExpr(
         "child_asin",
         "marketplace",
         "parent_asin",
@@ -48,10 +49,18 @@ def refresh_catalog(spark: SparkSession, folder: str, run_at: datetime = RUN_AT)
     )
 
 
+def failed_catalog_items(spark: SparkSession, folder: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """Run the catalog refresh, and name the sold ASINs whose last fetch failed or that were never fetched."""
+    warehouse, inputs = trial_warehouse(spark, folder, STG_SALES, DIM_PRODUCT)
+    warehouse.create(IDENTITY_MAP)
+    return catalog.refresh_catalog(warehouse, inputs[CATALOG_RESPONSES], inputs[MARKETPLACES], run_at).failures
+
+
 def upsert_catalog_items(spark: SparkSession, folder: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Stage the catalog documents fetched before the run's day, then the rest, and return catalog staging."""
     warehouse, inputs = trial_warehouse(spark, folder)
-    items, midnight = catalog_items(inputs), literal(as_utc(run_at).replace(hour=0, minute=0, second=0, microsecond=0))
+    items = materialize(catalog_items(inputs), "catalog-items")
+    midnight = literal(as_utc(run_at).replace(hour=0, minute=0, second=0, microsecond=0))
     catalog.stage_catalog(warehouse, items.where(f"fetched_at < {midnight}"))
     staging = catalog.stage_catalog(warehouse, items.where(f"fetched_at >= {midnight}"))
     return staging.selectExpr("asin", "* EXCEPT (asin, response_id)")
@@ -60,7 +69,7 @@ def upsert_catalog_items(spark: SparkSession, folder: str, run_at: datetime = RU
 def build_dim_product(spark: SparkSession, folder: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Merge all catalog documents, of sold products or not, into the dimension, and return it."""
     warehouse, inputs = trial_warehouse(spark, folder, DIM_PRODUCT)
-    catalog.stage_catalog(warehouse, catalog_items(inputs))
+    catalog.stage_catalog(warehouse, materialize(catalog_items(inputs), "catalog-items"))
     return catalog.build_dim_product(warehouse, run_at).selectExpr(
         "asin", "marketplace", "product_id", KEPT_PRODUCT_ID, "is_new", "sku", *ATTRIBUTES, "updated_at"
     )
@@ -83,7 +92,7 @@ WHERE child_asin IS NOT NULL GROUP BY ALL
 
 def one_row_per_asin(spark: SparkSession, folder: str) -> DataFrame:
     """Each sold ASIN once, with the parent that its latest week gives it."""
-    return identity.latest_parents(Inputs(spark, folder)[STG_SALES])
+    return identity.latest_parents(Inputs(spark, folder)[STG_SALES]).drop("start_date")
 
 
 RESOLVE_IDENTITY_SQL = f"""
@@ -95,7 +104,7 @@ FROM ({ONE_ROW_PER_ASIN_SQL}) sold LEFT JOIN dim_product p ON p.marketplace = so
 def resolve_identity(spark: SparkSession, folder: str) -> DataFrame:
     """Each sold ASIN with its product, or with nulls if the dimension lacks it."""
     inputs = Inputs(spark, folder)
-    return identity.resolve_identity(inputs[STG_SALES], inputs[DIM_PRODUCT])
+    return identity.resolve_identity(identity.latest_parents(inputs[STG_SALES]), inputs[DIM_PRODUCT])
 
 
 BUILD_IDENTITY_MAP_SQL = f"""
@@ -146,7 +155,7 @@ LEFT JOIN (SELECT marketplace, asin, min(sku) AS new_sku FROM stg_listings GROUP
 def backfill_dim_sku(spark: SparkSession, folder: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Set each product's SKU from the staged listings, and return the products with the changed ones marked."""
     warehouse, _ = trial_warehouse(spark, folder, DIM_PRODUCT, STG_LISTINGS)
-    products = listings.backfill_dim_sku(warehouse, run_at)
+    products = listings.backfill_dim_sku(warehouse, run_at).flagged
     return products.selectExpr("product_id", "asin", "marketplace", "sku", "updated_at", "changed")
 
 
@@ -159,7 +168,7 @@ FROM identity_map old LEFT JOIN (SELECT product_id, sku AS new_sku FROM dim_prod
 def backfill_identity_sku(spark: SparkSession, folder: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Copy the dimension's SKUs into the identity map, and return the map with the changed rows marked."""
     warehouse, _ = trial_warehouse(spark, folder, DIM_PRODUCT, IDENTITY_MAP)
-    identity_map = listings.backfill_identity_sku(warehouse, run_at)
+    identity_map = listings.backfill_identity_sku(warehouse, run_at).flagged
     return identity_map.selectExpr("child_asin", "marketplace", "product_id", "sku", "updated_at", "changed")
 
 

@@ -12,7 +12,7 @@ from tillhouse.functions.sql import as_utc, literal, named
 from tillhouse.operators import facts, identity, marketplaces
 from tillhouse.operators.job_log import FILE_JOB_KEY, with_job_status
 from tillhouse.operators.merges import last_per_key
-from tillhouse.plans import sales, sales_fact, weekly
+from tillhouse.plans import raw_files, sales, sales_fact, weekly
 from tillhouse.plans.job_log import read_log
 from tillhouse.plans.loading import insert_absent
 from tillhouse.queries.common import FIRST_STAGED, RUN_AT, RUN_DAY, RUN_TIME, trial_warehouse, utc
@@ -82,7 +82,7 @@ def ingest_sales_manifest(
     landed = inputs.reports(SALES)
     stored = last_per_key(landed, ["s3_key"], ["landed_at", "file_id"]).select("s3_key", "landed_at", "payload")
     files = archive_folder or inputs[ARCHIVE_OBJECTS].join(stored, "s3_key", "left_anti").union(stored)
-    staged = sales.ingest_sales_files(warehouse, files, recovered_manifest(landed, inputs[JOB_EVENTS]), run_at)
+    staged = raw_files.ingest_sales_files(warehouse, files, recovered_manifest(landed, inputs[JOB_EVENTS]), run_at)
     return staged.inserted.selectExpr(*STAGED_COLUMNS)
 
 
@@ -118,9 +118,8 @@ def stage_sales_by_report(spark: SparkSession, folder: str, run_at: datetime = R
 def stage_sales_by_week(spark: SparkSession, folder: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Stage only the landed rows whose week and product are new, leaving restatements out, and return them."""
     warehouse, inputs = trial_warehouse(spark, folder, STG_SALES)
-    parsed = parse_sales_files(inputs.reports(SALES)).materialized()
-    weeks = warehouse[STG_SALES].dates_of(parsed.files)
-    staged = insert_absent(warehouse, STG_SALES, parsed, run_at, weeks, SALES_WEEK_KEY)
+    parsed = parse_sales_files(inputs.reports(SALES)).materialized("start_date")
+    staged = insert_absent(warehouse, STG_SALES, parsed, run_at, parsed.tally.dates, SALES_WEEK_KEY)
     return staged.inserted.selectExpr(*STAGED_COLUMNS)
 
 

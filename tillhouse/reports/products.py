@@ -50,6 +50,38 @@ def fetch_states(active: DataFrame, items: DataFrame) -> DataFrame:
     return known.fillna({"fetch_state": "not_fetched", "responses": 0})
 
 
+def failed_fetches(active: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Each active ASIN whose last document is unreadable, or that has none, with the `reason` or 'not_fetched'.
+
+    `response_id` and `failed_at` are that document's. `failures` counts the documents since `last_good_at`, when the
+    last readable one was fetched, and `has_product` says whether the dimension holds the ASIN all the same.
+    """
+    key, fetch = list(PRODUCT_KEY), f"struct({listed(FETCH_ORDER)})"
+    last_good = items.where("readable").groupBy(*key).agg(*named(good=f"max({fetch})"))
+    failures = (
+        look_up(items.where("NOT readable"), last_good, key)
+        .where(f"good IS NULL OR {fetch} > good")
+        .groupBy(*key)
+        .agg(*named(last=f"max(struct({listed(FETCH_ORDER)}, reason))", failures="count(*)"))
+    )
+    return (
+        active.selectExpr("marketplace", "child_asin AS asin")
+        .join(last_good, key, "left")
+        .join(failures, key, "left")
+        .where("good IS NULL OR last IS NOT NULL")
+        .join(products.selectExpr(*key, "true AS is_held").distinct(), key, "left")
+        .selectExpr(
+            *key,
+            "coalesce(last.reason, 'not_fetched') AS reason",
+            "last.response_id",
+            "last.fetched_at AS failed_at",
+            "good.fetched_at AS last_good_at",
+            "coalesce(failures, 0) AS failures",
+            "is_held IS TRUE AS has_product",
+        )
+    )
+
+
 def sku_conflicts(listings: DataFrame, products: DataFrame) -> DataFrame:
     """ASINs listed under several SKUs and SKUs that sit on several products, each with all its `members`."""
 

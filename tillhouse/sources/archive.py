@@ -8,7 +8,7 @@ from tillhouse.functions.numbers import hashed_id
 from tillhouse.functions.payloads import file_checksum, is_gzip
 from tillhouse.operators.merges import last_per_key
 from tillhouse.schemas import PRODUCT_KEY
-from tillhouse.sources.folders import read_folder
+from tillhouse.sources.folders import list_folder, with_payloads
 from tillhouse.sources.parsed import ParsedFiles
 from tillhouse.sources.sales_reports import flatten_sales_reports, read_sales_reports
 
@@ -19,16 +19,31 @@ Archive = DataFrame | str
 SALES_REPLAY_ORDER = ("s3_key", "row_pos")
 STORED_ORDER = ("landed_at", "s3_key", "row_pos")
 
+LISTING = ("s3_key", "modified_at", "size_bytes")
 # A file that was overwritten is another delivery.
-_DELIVERY_ID = hashed_id("s3_key", "modified_at")
+DELIVERY_ID = hashed_id("s3_key", "modified_at")
+
+
+def list_archive(spark: SparkSession, archive: Archive, *feeds: Feed) -> DataFrame:
+    """The `LISTING` columns of each stored file, or of those of some feeds. No file of a folder is opened."""
+    if isinstance(archive, DataFrame):
+        return open_archive(spark, archive, *feeds).select(*LISTING)
+    return list_folder(spark, archive, [feed.prefix for feed in feeds] or [""])
+
+
+def open_listed(archive: Archive, listing: DataFrame) -> DataFrame:
+    """The `LISTING` columns and the `payload` of just the files in a part of `list_archive`."""
+    if isinstance(archive, DataFrame):
+        return open_archive(listing.sparkSession, archive).join(listing.select("s3_key"), "s3_key", "left_semi")
+    return with_payloads(listing.select(*LISTING), archive)
 
 
 def open_archive(spark: SparkSession, archive: Archive, *feeds: Feed) -> DataFrame:
-    """`s3_key`, `modified_at`, `size_bytes` and `payload` of each stored file, or of those of some feeds."""
+    """The `LISTING` columns and the `payload` of each stored file, or of those of some feeds."""
     if isinstance(archive, DataFrame):
         objects = under_prefix(archive, *feeds) if feeds else archive
         return objects.selectExpr("s3_key", "modified_at", "bigint(octet_length(payload)) AS size_bytes", "payload")
-    return read_folder(spark, archive, [feed.prefix for feed in feeds] or [""])
+    return open_listed(archive, list_archive(spark, archive, *feeds))
 
 
 def under_prefix(objects: DataFrame, *feeds: Feed) -> DataFrame:
@@ -40,7 +55,7 @@ def archived_files(objects: DataFrame, feed: Feed) -> DataFrame:
     """A report feed's objects with the columns of a landed file, recovered from their keys, and `is_valid`."""
     return with_key_parts(under_prefix(objects, feed)).selectExpr(
         "* EXCEPT (modified_at, size_bytes, asin)",
-        f"{_DELIVERY_ID} AS file_id",
+        f"{DELIVERY_ID} AS file_id",
         "start_date AS report_date",
         "string(NULL) AS document_id",
         "modified_at AS landed_at",
@@ -102,7 +117,7 @@ def as_report_files(objects: DataFrame, manifest: DataFrame | None = None) -> Da
     files = with_key_parts(under_prefix(objects, SALES, INVENTORY, LISTINGS)).where("is_valid")
     files = files.selectExpr("*", f"{file_checksum('payload')} AS file_checksum", "file_checksum AS document_id")
     return with_manifest_ids(files, manifest).selectExpr(
-        f"{_DELIVERY_ID} AS file_id",
+        f"{DELIVERY_ID} AS file_id",
         "feed",
         "marketplace",
         "start_date AS report_date",
@@ -117,5 +132,5 @@ def as_catalog_responses(objects: DataFrame) -> DataFrame:
     """Catalog documents that lie in the archive's layout as a `catalog_responses` table."""
     documents = with_key_parts(under_prefix(objects, CATALOG)).where("is_valid")
     return documents.selectExpr(
-        f"{_DELIVERY_ID} AS response_id", *PRODUCT_KEY, "modified_at AS fetched_at", "string(payload) AS payload"
+        f"{DELIVERY_ID} AS response_id", *PRODUCT_KEY, "modified_at AS fetched_at", "string(payload) AS payload"
     )

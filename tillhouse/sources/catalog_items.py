@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.documents import TEXT, as_text, first_array_value, parse_document
-from tillhouse.functions.sql import listed, once
+from tillhouse.functions.documents import TEXT, first_array_value, parse_document
+from tillhouse.functions.sql import once
 from tillhouse.sources.parsed import spread
 
 ITEM_SHAPE = {
@@ -28,20 +28,25 @@ def resolve_parent_asin(relationships: str) -> str:
 
     That is one typed 'VARIATION_PARENT', even if it names nobody, or one with a `parentAsin` and no list of children.
     """
-    is_typed = f"{as_text('link.type')} = 'VARIATION_PARENT'"
-    untyped_parent = as_text("link.parentAsin")
-    upward = f"filter({relationships}, link -> {is_typed} OR (link.childAsins IS NULL AND {untyped_parent} != ''))"
-    return f"get(transform({upward}, link -> IF({is_typed}, {as_text('link.identifiers.asin')}, {untyped_parent})), 0)"
-
-
-def _attributes(item: str) -> str:
-    values = {name: first_array_value(f"{item}.{array}", field) for name, (array, field) in FIRST_VALUES.items()}
-    values = {"parent_asin": resolve_parent_asin(f"{item}.relationships"), **values}
-    return f"struct({listed(f'{value} AS {name}' for name, value in values.items())})"
+    is_typed = "link.type = 'VARIATION_PARENT'"
+    upward = f"filter({relationships}, link -> {is_typed} OR (link.childAsins IS NULL AND link.parentAsin != ''))"
+    return f"get(transform({upward}, link -> IF({is_typed}, link.identifiers.asin, link.parentAsin)), 0)"
 
 
 def parse_catalog_items(responses: DataFrame) -> DataFrame:
-    """Add `readable` and the seven product attributes, which are null for an unreadable `payload`."""
-    item = once(parse_document("try_validate_utf8(payload)", ITEM_SHAPE, _attributes))
-    items = spread(responses).selectExpr("*", f"{item} AS item")
-    return items.selectExpr("* EXCEPT (item)", "item IS NOT NULL AS readable", "item.*")
+    """Add `readable` and the seven product attributes.
+
+    These are null for an unreadable `payload`, whose `reason` is 'bad_json' or, for a JSON object, 'wrong_shape'.
+    """
+    parsed = once(parse_document("try_validate_utf8(payload)", ITEM_SHAPE))
+    return (
+        spread(responses)
+        .selectExpr("*", f"{parsed} AS parsed")
+        .selectExpr("* EXCEPT (parsed)", "parsed.fault AS reason", "nvl2(reason, NULL, parsed.document) AS item")
+        .selectExpr(
+            "* EXCEPT (item)",
+            "reason IS NULL AS readable",
+            f"{resolve_parent_asin('item.relationships')} AS parent_asin",
+            *(f"{first_array_value(f'item.{array}', field)} AS {name}" for name, (array, field) in FIRST_VALUES.items()),
+        )
+    )

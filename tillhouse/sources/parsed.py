@@ -1,10 +1,13 @@
 """What every report reader returns: the rows of the good files and a verdict on each file, from a single pass."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillhouse.scratch import materialize
+from tillhouse.operators.joins import entry_bytes
+from tillhouse.scratch import materialize_observed
 
 # Only a rejected file keeps its bytes after parsing, so that it can be set aside with them.
 REJECTED_PAYLOAD = "IF(reason IS NULL, NULL, payload) AS payload"
@@ -13,23 +16,36 @@ REJECTED_PAYLOAD = "IF(reason IS NULL, NULL, payload) AS payload"
 def spread(files: DataFrame) -> DataFrame:
     """Give every core some of the files, if their scan does not already.
 
-    Spark sizes scan tasks by stored bytes, and a megabyte of compressed reports is a second of parsing. A large
-    input has splits enough and is not shuffled. Counting splits would run a shuffle in `files`, so join after parsing.
+    Spark sizes scan tasks by stored bytes, and a megabyte of compressed reports is a second of parsing or a thousand
+    files to store. A large input has splits enough and is not shuffled. Counting splits would run a shuffle in `files`,
+    so join afterwards.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
     return files if files.isStreaming or 2 * files.rdd.getNumPartitions() > cores else files.repartition(cores)
 
 
+@dataclass(frozen=True)
+class Tally:
+    """What the write of parsed files saw: their verdicts, and the dates and the size of the keys of their lines."""
+
+    accepted: int
+    rejected: int
+    dates: list[date]
+    key_bytes: int
+
+
 @dataclass(frozen=True)
 class ParsedFiles:
     """`lines` has a row per record, and one with a null `row_pos` for each file that is rejected or empty.
 
-    Every line carries its file's columns. `is_row` is the condition under which a line is worth loading.
+    Every line carries its file's columns. `is_row` is the condition under which a line is worth loading. The `tally` is
+    known once the lines are materialized.
     """
 
     lines: DataFrame
     file_columns: tuple[str, ...]
     is_row: str = "row_pos IS NOT NULL"
+    tally: Tally | None = None
 
     @property
     def files(self) -> DataFrame:
@@ -40,6 +56,15 @@ class ParsedFiles:
     def rows(self) -> DataFrame:
         return self.lines.where(self.is_row)
 
-    def materialized(self) -> "ParsedFiles":
-        """Parse now, for a job that is going to read the result more than once."""
-        return replace(self, lines=materialize(self.lines, "parsed"))
+    def materialized(self, day: str = "date(NULL)", key: Sequence[str] = ()) -> "ParsedFiles":
+        """Parse now, for a job that is going to read the result more than once, and tally the columns named."""
+        is_file = "coalesce(row_pos, 0) = 0"
+        lines, seen = materialize_observed(
+            self.lines,
+            "parsed",
+            accepted=f"count_if({is_file} AND reason IS NULL)",
+            rejected=f"count_if({is_file} AND reason IS NOT NULL)",
+            dates=f"sort_array(collect_set({day}))",
+            key_bytes=entry_bytes(*key),
+        )
+        return replace(self, lines=lines, tally=Tally(**vars(seen)))

@@ -7,54 +7,37 @@ no shuffle.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import week_end
-from tillhouse.functions.documents import NUMBER, TEXT, as_number, as_text, is_present, parse_document
+from tillhouse.functions.documents import TEXT, parse_document
 from tillhouse.functions.payloads import unpacked
-from tillhouse.functions.sql import listed, once
+from tillhouse.functions.sql import once
 from tillhouse.schemas import SALES_METRICS
 from tillhouse.sources.folders import read_folder
 from tillhouse.sources.parsed import REJECTED_PAYLOAD, ParsedFiles, spread
 
-REPORT_SHAPE = {
-    "salesAndTrafficByAsin": [
-        {
-            "childAsin": TEXT,
-            "parentAsin": TEXT,
-            "sku": TEXT,
-            "salesByAsin": {"unitsOrdered": NUMBER, "orderedProductSales": {"amount": NUMBER, "currencyCode": TEXT}},
-            "trafficByAsin": {
-                "sessions": NUMBER,
-                "pageViews": NUMBER,
-                "buyBoxPercentage": NUMBER,
-                "unitSessionPercentage": NUMBER,
-            },
-        }
-    ]
-}
-
 # Where each column is found in an element of the report.
-TEXT_FIELDS = {
+ELEMENT_FIELDS = {
     "child_asin": "childAsin",
     "parent_asin": "parentAsin",
     "sku": "sku",
-    "ordered_product_sales_currency": "salesByAsin.orderedProductSales.currencyCode",
-}
-METRIC_FIELDS = {
     "sessions": "trafficByAsin.sessions",
     "page_views": "trafficByAsin.pageViews",
     "buy_box_percentage": "trafficByAsin.buyBoxPercentage",
     "unit_session_percentage": "trafficByAsin.unitSessionPercentage",
     "units_ordered": "salesByAsin.unitsOrdered",
     "ordered_product_sales_amount": "salesByAsin.orderedProductSales.amount",
+    "ordered_product_sales_currency": "salesByAsin.orderedProductSales.currencyCode",
 }
 
 
-def _typed_elements(report: str) -> str:
-    """The report's elements as flat structs; `metrics_sent` counts the metrics that each should have."""
-    texts = [f"{as_text(f'e.{path}')} AS {name}" for name, path in TEXT_FIELDS.items()]
-    metrics = [f"{as_number(f'e.{path}', SALES_METRICS[name])} AS {name}" for name, path in METRIC_FIELDS.items()]
-    sent = " + ".join(f"int({is_present(f'e.{path}')})" for path in METRIC_FIELDS.values())
-    element = f"struct({listed(texts + metrics)}, {sent} AS metrics_sent)"
-    return f"coalesce(transform({report}.salesAndTrafficByAsin, e -> {element}), array())"
+def _report_shape() -> dict:
+    element = {}
+    for column, path in ELEMENT_FIELDS.items():
+        *blocks, name = path.split(".")
+        holder = element
+        for block in blocks:
+            holder = holder.setdefault(block, {})
+        holder[name] = SALES_METRICS.get(column, TEXT)
+    return {"salesAndTrafficByAsin": [element]}
 
 
 def read_sales_reports(files: DataFrame) -> DataFrame:
@@ -63,20 +46,17 @@ def read_sales_reports(files: DataFrame) -> DataFrame:
     `reason` is the first fault found: 'bad_gzip', 'bad_json' (syntax, encoding or shape) or 'bad_value' (a metric
     that is no number or overflows its column). Missing fields and JSON nulls are fine.
     """
-    elements = parse_document("try_validate_utf8(string(content))", REPORT_SHAPE, _typed_elements)
-    report = once(f"struct(content IS NULL AS is_cut, {elements} AS elements)")
-    metric_lost = " + ".join(f"int(e.{name} IS NOT NULL)" for name in METRIC_FIELDS) + " < e.metrics_sent"
+    parsed = parse_document("try_validate_utf8(string(content))", _report_shape())
     return (
         spread(files)
         .withColumn("content", unpacked("payload"))
-        .selectExpr("* EXCEPT (content)", f"{report} AS report")
+        .selectExpr("*", "content IS NULL AS is_cut")
+        .selectExpr("* EXCEPT (content)", f"{once(parsed)} AS report")
         .selectExpr(
-            "* EXCEPT (report)",
-            "report.elements",
-            f"""CASE WHEN report.is_cut THEN 'bad_gzip'
-                     WHEN report.elements IS NULL THEN 'bad_json'
-                     WHEN exists(report.elements, e -> {metric_lost}) THEN 'bad_value' END AS reason""",
-            "IF(reason IS NULL, bigint(size(report.elements)), NULL) AS rows_parsed",
+            "* EXCEPT (report, is_cut)",
+            "report.document.salesAndTrafficByAsin AS elements",
+            "IF(is_cut, 'bad_gzip', replace(report.fault, 'wrong_shape', 'bad_json')) AS reason",
+            "IF(reason IS NULL, coalesce(array_size(elements), 0L), NULL) AS rows_parsed",
         )
     )
 
@@ -86,7 +66,7 @@ def flatten_sales_reports(reports: DataFrame) -> ParsedFiles:
     lines = (
         reports.selectExpr("* EXCEPT (payload)", REJECTED_PAYLOAD)
         .selectExpr("* EXCEPT (elements)", "posexplode_outer(IF(reason IS NULL, elements, NULL)) AS (row_pos, element)")
-        .selectExpr("* EXCEPT (element)", "element.* EXCEPT (metrics_sent)")
+        .selectExpr("* EXCEPT (element)", *(f"element.{path} AS {name}" for name, path in ELEMENT_FIELDS.items()))
     )
     return ParsedFiles(lines, tuple(name for name in reports.columns if name != "elements"))
 

@@ -4,21 +4,21 @@ Like the batch loads, each first archives the original bytes, unless `archive` i
 """
 
 from collections.abc import Callable
-from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.feeds import INVENTORY, SALES
-from tillhouse.plans.archiving import archive_files, as_files, quarantine_files
+from tillhouse.plans.archiving import archive_files, as_files, quarantine_rejected
 from tillhouse.plans.catalog import quarantine_items, stage_catalog, update_products
 from tillhouse.plans.inventory import build_inventory_fact
 from tillhouse.plans.loading import with_lineage
 from tillhouse.plans.overlap import side_by_side
+from tillhouse.plans.raw_files import ingest_new_files
 from tillhouse.plans.sales import index_reports, weeks_of_reports
-from tillhouse.schemas import ARRIVAL, DIM_PRODUCT, FCT_INVENTORY, PRODUCT_KEY, STG_INVENTORY, STG_SALES
-from tillhouse.scratch import materialized_briefly
+from tillhouse.schemas import ARRIVAL, DIM_PRODUCT, FCT_INVENTORY, PRODUCT_KEY, SEEN_FILES, STG_INVENTORY, STG_SALES
+from tillhouse.scratch import materialize
 from tillhouse.sources.catalog_items import parse_catalog_items
 from tillhouse.sources.inputs import landed_reports
 from tillhouse.sources.inventory_reports import parse_inventory_files
@@ -28,16 +28,10 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import keep_first, start
 
 
-def _merge_reports(warehouse: Warehouse, parsed: ParsedFiles, merge: Callable[[DataFrame, datetime], None]) -> None:
+def _merge_reports(warehouse: Warehouse, parsed: ParsedFiles, merge: Callable[[ParsedFiles, datetime], None]) -> None:
     """Parse a batch once, then merge its rows while its rejected files are set aside."""
-    now = datetime.now(timezone.utc)
-    with materialized_briefly(parsed.lines, "parsed") as lines:
-        batch = replace(parsed, lines=lines)
-        side_by_side(
-            warehouse.spark,
-            lambda: merge(with_lineage(batch.rows, now), now),
-            lambda: quarantine_files(warehouse, batch.files),
-        )
+    batch, now = parsed.materialized("report_date"), datetime.now(timezone.utc)
+    side_by_side(warehouse.spark, lambda: merge(batch, now), lambda: quarantine_rejected(warehouse, batch))
 
 
 def stream_sales(
@@ -46,8 +40,8 @@ def stream_sales(
     """Stage sales reports of any week and marketplace; per report key, the row that landed first."""
     staging = warehouse[STG_SALES].create()
 
-    def merge(rows: DataFrame, _now: datetime) -> None:
-        keep_first(staging, rows, ARRIVAL, weeks_of_reports(warehouse, rows))
+    def merge(batch: ParsedFiles, now: datetime) -> None:
+        keep_first(staging, with_lineage(batch.rows, now), ARRIVAL, weeks_of_reports(warehouse, batch.files))
         index_reports(warehouse)
 
     def load(files: DataFrame) -> None:
@@ -65,10 +59,9 @@ def stream_inventory(
     warehouse.require(DIM_PRODUCT)
     staging, fact = warehouse[STG_INVENTORY].create(), warehouse[FCT_INVENTORY].create()
 
-    def merge(rows: DataFrame, now: datetime) -> None:
-        days = staging.dates_of(rows)
-        keep_first(staging, rows, ARRIVAL, days)
-        build_inventory_fact(warehouse, now, days, rows.select("marketplace").distinct())
+    def merge(batch: ParsedFiles, now: datetime) -> None:
+        keep_first(staging, with_lineage(batch.rows, now), ARRIVAL, batch.tally.dates)
+        build_inventory_fact(warehouse, now, batch.tally.dates, batch.rows.select("marketplace").distinct())
 
     def load(files: DataFrame) -> None:
         if archive:
@@ -90,7 +83,20 @@ def stream_catalog(
     def load(batch: DataFrame) -> None:
         if archive:
             archive_files(warehouse, as_files(batch))
-        with materialized_briefly(parse_catalog_items(batch), "catalog-items") as items:
-            side_by_side(warehouse.spark, lambda: merge(items), lambda: quarantine_items(warehouse, items))
+        items = materialize(parse_catalog_items(batch), "catalog-items")
+        side_by_side(warehouse.spark, lambda: merge(items), lambda: quarantine_items(warehouse, items))
 
     return start(responses, warehouse[DIM_PRODUCT].create(), load, interval)
+
+
+def watch_folder(warehouse: Warehouse, folder: str, interval: str) -> StreamingQuery:
+    """Run `ingest_new_files` on a folder every `interval`, such as '5 minutes', until the query is stopped.
+
+    Spark's file source would miss rewritten and empty files and never retry a failed one, so the stream only ticks.
+    """
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+
+    def load(_tick: DataFrame) -> None:
+        ingest_new_files(warehouse, folder, datetime.now(timezone.utc))
+
+    return start(ticks, warehouse[SEEN_FILES].create(), load, interval)

@@ -1,14 +1,15 @@
 """Watching the loads through their stream of status messages."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.functions.sql import named
-from tillhouse.operators.job_log import fold_events
 from tillhouse.operators.joins import at_least
-from tillhouse.plans.job_log import merge_events
+from tillhouse.plans.job_log import COMPACT_AFTER, merge_events
 from tillhouse.reports.jobs import ENDINGS, REQUEST_KEY, first_since_request, per_request, request_times
 from tillhouse.schemas import JOB_LOG, TableSpec, typed
 from tillhouse.scratch import materialized_briefly
@@ -39,22 +40,15 @@ CLOCK = TableSpec("message_clock", {"event_ts": "timestamp"})
 
 
 def stream_job_log(
-    warehouse: Warehouse, events: DataFrame, interval: str | None = None, compact_after: int = 50
+    warehouse: Warehouse, events: DataFrame, interval: str | None = None, compact_after: int = COMPACT_AFTER
 ) -> StreamingQuery:
     """Feed the job log, which `read_log` gives as one row per job.
 
     A batch is folded and appended, at a cost that does not grow with the log. Only when `compact_after` batches have
     piled up is the log merged into one again.
     """
-    log = warehouse[JOB_LOG].create()
-
-    def load(batch: DataFrame) -> None:
-        if len(log.version().batches) < compact_after:
-            log.append(fold_events(batch))
-        else:
-            merge_events(warehouse, batch)
-
-    return start(events, log, load, interval)
+    load = partial(merge_events, warehouse, compact_after=compact_after)
+    return start(events, warehouse[JOB_LOG].create(), load, interval)
 
 
 def stream_failure_rates(
