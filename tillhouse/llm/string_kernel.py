@@ -14,30 +14,30 @@ import pyarrow.compute as pc
 
 from tillhouse.llm.arrays import offsets_of, ranges
 
-MAX_WORD_LETTERS = 24
-# The weight of one skipped character, and how many a subsequence may skip.
+# The weight of one skipped character, and how many a subsequence may skip. That bound is part of the kernel's
+# definition (Seewald and Kleedorfer, 2007); it keeps the cost linear in a string's length, whatever that is.
 DECAY, MAX_SKIPPED = 0.6, 3
 # The normalised kernel is raised to this power, which lets the machine tell apart words with the same syllables.
 DEGREE = 2
-BATCH_WORDS = 512
+BATCH_LETTERS = 4096
 
-_TRIPLES = np.array(
-    [at for at in itertools.combinations(range(MAX_WORD_LETTERS + 2), 3) if at[2] - at[0] - 2 <= MAX_SKIPPED]
-)
+# How far a subsequence's characters lie from its first.
+_SHAPES = np.array([(0, *later) for later in itertools.combinations(range(1, MAX_SKIPPED + 3), 2)])
 
 
 def _batches(words: Sequence[str]) -> Iterator[np.ndarray]:
     """The places of the words, in batches of one length."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     for length in np.flatnonzero(np.bincount(lengths)):
-        places = np.flatnonzero(lengths == length)
-        yield from np.split(places, range(BATCH_WORDS, len(places), BATCH_WORDS))
+        places, size = np.flatnonzero(lengths == length), BATCH_LETTERS // length + 1
+        yield from np.split(places, range(size, len(places), size))
 
 
 def _subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The unit feature vectors of words of one length, as `(word, subsequence, weight)` entries."""
     letters = np.array([f" {word} " for word in words]).view(np.uint32).reshape(len(words), -1).astype(np.int64)
-    first, second, third = _TRIPLES[_TRIPLES[:, 2] < letters.shape[1]].T
+    triples = (np.arange(letters.shape[1])[:, None, None] + _SHAPES).reshape(-1, 3)
+    first, second, third = triples[triples[:, 2] < letters.shape[1]].T
     # Twenty bits for each letter, and the lowest two for the number of skipped ones.
     keys = letters[:, first] << 42 | letters[:, second] << 22 | letters[:, third] << 2 | (third - first - 2)
     keys = np.sort(np.ascontiguousarray(keys))

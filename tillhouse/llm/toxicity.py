@@ -1,14 +1,19 @@
 """Score texts for toxicity with a string-kernel support vector machine that is trained on labelled sentences.
 
-A sentence is as toxic as its worst word, and a document as its worst sentence, so an insult is not diluted by the text
-around it. In training, every word of a clean sentence must therefore be on the clean side, and one word of each toxic
+A sentence is as toxic as its worst window, and a document as its worst sentence, so an insult is not diluted by the text
+around it. In training, every window of a clean sentence must therefore be on the clean side, and one of each toxic
 sentence, its witness, on the other (multiple-instance learning, Andrews et al. 2002).
+
+There are two kinds of window, with a machine each: words, and the `passages` that hold a much-used witness with gaps,
+across spaces or inside a longer word. Neither depends on how long a word is.
 """
 
 import math
 import random
 import re
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +22,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.arrays import Words
-from tillhouse.llm.frames import annotate, whole_text
-from tillhouse.llm.string_kernel import MAX_WORD_LETTERS, KernelMachine, Landmarks, fit_machine
+from tillhouse.llm.frames import annotate, broadcast_if_few, whole_text
+from tillhouse.llm.passages import GAPS, StemSearch, stem_of
+from tillhouse.llm.string_kernel import KernelMachine, Landmarks, fit_machine
 from tillhouse.operators.joins import look_up
 from tillhouse.scratch import materialize, materialized_briefly
 
@@ -27,14 +33,26 @@ SENTENCE_BREAK = r"(?<=[.!?])\s+|\n"
 STEM_LETTERS = (4, 5, 6, 7, 8)
 # A word or stem that is only in toxic texts is half believed once the chance of that being luck is this small.
 LUCK = 1e-4
-# How many words of a toxic document mark their sentences as toxic, if they are at least half believed.
-WITNESSES_PER_DOCUMENT = 3
+# A stem or pair of words is looked for in passages once it is the witness of this many texts.
+MIN_SUPPORT = 4
+# Clean texts may hold such a pair, or one-off disguises of such a stem, this often for each of those texts.
+CHANCE_SHARE = 0.03
 # The cost of a training word on the wrong side, and the share of it that a respelled witness gets.
 COST, RESPELLED_SHARE = 4.0, 0.1
 # A task remembers the margins of this many words.
 REMEMBERED_WORDS = 400_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
+# From texts to their distinct windows, the texts as places in that list, and the texts' offsets.
+Reader = Callable[[pa.Array], tuple[pa.Array, np.ndarray, np.ndarray]]
+
+
+@dataclass(frozen=True)
+class WindowMachine:
+    """A way to cut texts into windows, and the machine that judges these. A toxicity model is a list of them."""
+
+    read: Reader
+    machine: KernelMachine
 
 
 def _closed_up(text: Column) -> Column:
@@ -43,18 +61,12 @@ def _closed_up(text: Column) -> Column:
 
 
 def _readings(token: str) -> list[str]:
-    """The words that a token may stand for: its runs of letters, and all joined. Long ones are read in overlaps."""
+    """The words that a token may stand for: its runs of letters, and all joined."""
     runs = _LETTERS.findall(token.lower())
-    if len(runs) > 1:
-        runs.append("".join(runs))
-    if not runs or len(runs[-1]) <= MAX_WORD_LETTERS:
-        return runs
-    stride = MAX_WORD_LETTERS // 4
-    return [run[at : at + 2 * stride] for run in runs for at in range(0, max(len(run) - stride, 1), stride)]
+    return [*runs, "".join(runs)] if len(runs) > 1 else runs
 
 
-def _read(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct readings of some texts, the texts as places in that list, and the texts' offsets."""
+def _read_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     tokens = Words.of(texts)
     readings = pa.array([_readings(token) for token in tokens.vocabulary.to_numpy(False)], pa.list_(pa.string()))
     coded, counts = readings.flatten().dictionary_encode(), readings.value_lengths().to_numpy()[tokens.ids]
@@ -62,11 +74,11 @@ def _read(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return coded.dictionary, ids, arrays.offsets_of(counts)[tokens.offsets]
 
 
-def _distinct_words(labelled: DataFrame) -> DataFrame:
+def _distinct_words(labelled: DataFrame, read: Reader = _read_words) -> DataFrame:
     """A row for each `word` of each `text`, which is replaced by a hash, `text_id`."""
 
     def split(texts: pa.Array) -> dict[str, pa.Array]:
-        words, ids, offsets = _read(texts)
+        words, ids, offsets = read(texts)
         return {"words": arrays.lists(words.take(ids), offsets)}
 
     rows = annotate(
@@ -75,50 +87,84 @@ def _distinct_words(labelled: DataFrame) -> DataFrame:
     return rows.withColumn("word", F.explode(F.array_distinct("words"))).drop("text", "words")
 
 
-def _word_counts(labelled: DataFrame) -> DataFrame:
+def _word_counts(labelled: DataFrame, read: Reader = _read_words) -> DataFrame:
     """In how many `toxic` and `clean` texts each word is."""
     counts = F.count_if(F.col("label") > 0).alias("toxic"), F.count_if(F.col("label") <= 0).alias("clean")
-    return materialize(_distinct_words(labelled).groupBy("word").agg(*counts), "word-labels")
+    return materialize(_distinct_words(labelled, read).groupBy("word").agg(*counts), "word-labels")
 
 
 def _suspicion(labelled: DataFrame, counts: DataFrame) -> DataFrame:
-    """For each word of a toxic text, a value up to 1 for how surely it, or its stem, goes with toxic texts only."""
+    """For each word of a toxic text, a value up to 1 for how surely it, or its `stem`, goes with toxic texts only."""
     odds = labelled.selectExpr("(count_if(label > 0) + 1) / (count_if(label <= 0) + 1)").first()[0]
     doubt = math.log(LUCK, odds / (1 + odds))
     stems = F.array(F.concat("word", F.lit(" ")), *(F.substring("word", 1, letters) for letters in STEM_LETTERS))
     forms = counts.withColumn("stem", F.explode(F.array_distinct(stems)))
     belief = (F.sum("toxic") - odds * F.sum("clean")) / (F.sum("toxic") + F.sum("clean") + doubt)
     suspects = look_up(forms.where("toxic > 0"), forms.groupBy("stem").agg(belief.alias("belief")), ["stem"])
-    return suspects.groupBy("word").agg(F.expr("max(belief * toxic / (toxic + clean)) AS suspicion"))
+    return suspects.groupBy("word").agg(
+        F.expr("max(belief * toxic / (toxic + clean)) AS suspicion"),
+        F.expr("rtrim(max_by(stem, struct(round(belief, 2), length(stem)))) AS stem"),
+    )
 
 
-def _ranked_words(labelled: DataFrame, counts: DataFrame) -> DataFrame:
-    """The words of each toxic text with their `suspicion`, and their `rank` by it from 1."""
+def _ranked_words(labelled: DataFrame, counts: DataFrame, limit: int) -> DataFrame:
+    """The first words of each toxic text by their `suspicion`, with their `rank` from 1."""
     words = look_up(_distinct_words(labelled.where("label > 0")), _suspicion(labelled, counts), ["word"])
     order = Window.partitionBy("text_id").orderBy(F.desc("suspicion"), F.xxhash64("text_id", "word"))
-    return words.withColumn("rank", F.row_number().over(order))
+    return materialize(words.withColumn("rank", F.row_number().over(order)).where(f"rank <= {limit}"), "suspects")
+
+
+def _pairs() -> Column:
+    """Each two adjacent words of `text`, joined by a blank."""
+    plain = F.regexp_replace(F.lower("text"), r"\P{L}+", " ")
+    return F.array_distinct(F.regexp_extract_all(plain, F.lit("(?<![^ ])(?=([^ ]++ [^ ]++))")))
+
+
+def _holds(phrases: Sequence[str]) -> Column:
+    return F.arrays_overlap(_pairs(), F.lit(list(phrases))) if phrases else F.lit(False)
+
+
+def _phrases(labelled: DataFrame, ranked: DataFrame, limit: int) -> dict[str, int]:
+    """The pairs of words that explain most of the toxic texts without a half-believed word, and how many each."""
+    toxic = labelled.where("label > 0").withColumn("text_id", F.xxhash64("text"))
+    unexplained = toxic.join(ranked.where("suspicion >= 0.5"), "text_id", "left_anti")
+    used = unexplained.select(F.explode(_pairs()).alias("pair")).groupBy("pair").agg(F.count("*").alias("toxic"))
+    used = materialize(used.where(F.col("toxic") >= MIN_SUPPORT), "pairs")
+    clean = labelled.where("label <= 0").select(F.explode(_pairs()).alias("pair"))
+    clean = clean.join(broadcast_if_few(used), "pair", "left_semi").groupBy("pair").count()
+    telling = used.join(clean, "pair", "left").where(f"coalesce(count, 0) <= {CHANCE_SHARE} * toxic")
+    return dict(telling.orderBy(F.desc("toxic"), "pair").limit(limit).select("pair", "toxic").collect())
+
+
+def _without(ranked: DataFrame, labelled: DataFrame, condition: Column) -> DataFrame:
+    """The ranked words of the toxic texts that do not meet a condition."""
+    texts = labelled.where("label > 0").where(condition).select(F.xxhash64("text").alias("text_id"))
+    return ranked.join(texts, "text_id", "left_anti")
 
 
 def _known_labels(labelled: DataFrame) -> DataFrame:
     return labelled.select(whole_text().alias("text"), F.col("label").cast("int")).where("label IS NOT NULL")
 
 
-def label_sentences(documents: DataFrame) -> DataFrame:
+def label_sentences(documents: DataFrame, witnesses_per_document: int = 3, max_phrases: int = 64) -> DataFrame:
     """Turn `(text, label)` rows of whole documents into such rows of sentences. Rows without a label are ignored.
 
-    All sentences of a clean document are clean. Those of a toxic one are toxic if they hold one of its most suspicious
-    words, and are otherwise left out as unknown.
+    All sentences of a clean document are clean. Those of a toxic one are toxic if they hold one of its
+    `witnesses_per_document` most suspicious words that are half believed, or one of the `max_phrases` most telling
+    pairs of words, or, failing both, its most suspicious word. The others are left out as unknown.
     """
     documents = materialize(_known_labels(documents), "labelled")
-    ranked = _ranked_words(documents, _word_counts(documents))
-    marked = ranked.where(f"rank <= {WITNESSES_PER_DOCUMENT} AND (rank = 1 OR suspicion >= 0.5)")
+    ranked = _ranked_words(documents, _word_counts(documents), witnesses_per_document)
+    has_phrase = _holds(_phrases(documents, ranked, max_phrases))
+    marked = ranked.where("suspicion >= 0.5").unionByName(_without(ranked.where("rank = 1"), documents, has_phrase))
     sentences = documents.select(
         F.xxhash64("text").alias("document"), F.explode(F.split("text", SENTENCE_BREAK)).alias("text"), "label"
     )
     suspects = sentences.where("label > 0")
     holders = _distinct_words(suspects).join(marked.selectExpr("text_id AS document", "word"), ["document", "word"])
     toxic = suspects.withColumn("text_id", F.xxhash64("text")).join(holders.select("text_id"), "text_id", "left_semi")
-    return sentences.where("label <= 0").select("text", "label").union(toxic.select("text", "label"))
+    toxic = toxic.drop("text_id").where(~has_phrase).union(suspects.where(has_phrase))
+    return sentences.where("label <= 0").union(toxic).select("text", "label")
 
 
 def _respelled(word: str, alphabet: Sequence[str]) -> list[str]:
@@ -126,7 +172,7 @@ def _respelled(word: str, alphabet: Sequence[str]) -> list[str]:
     choose = random.Random(word).choice
     doubled = [word[: at + 1] + word[at:] for at in range(len(word))]
     padded = [word[:at] + choose(alphabet) + word[at:] for at in range(1, len(word))]
-    return doubled + padded if len(word) < MAX_WORD_LETTERS else []
+    return doubled + padded
 
 
 def _hardest_clean_words(counts: DataFrame, witnesses: list[str], limit: int) -> dict[str, int]:
@@ -140,23 +186,12 @@ def _hardest_clean_words(counts: DataFrame, witnesses: list[str], limit: int) ->
     return dict(clean.orderBy(F.desc("closeness"), "word").limit(limit).select("word", "clean").collect())
 
 
-def fit_toxicity(
-    sentences: DataFrame, landmarks: int = 512, max_witnesses: int = 1000, max_clean_words: int = 12_000
-) -> KernelMachine | None:
-    """Train on `(text, label)` rows of sentences, where a label above 0 is toxic and null is ignored.
+def _fit(examples: Sequence[tuple[str, int, float]], landmarks: Sequence[str]) -> KernelMachine:
+    windows, signs, weights = zip(*examples)
+    return fit_machine(Landmarks(landmarks), windows, np.array(signs), COST * np.array(weights))
 
-    Words are counted over all rows. The machine is fitted on the `max_witnesses` most frequent witnesses, also
-    respelled, and the `max_clean_words` clean words nearest to them. Up to half of the `landmarks` are witnesses.
-    The result is None if no word is more often in toxic sentences than in clean ones.
-    """
-    with materialized_briefly(_known_labels(sentences).distinct(), "sentences") as sentences:
-        counts = _word_counts(sentences)
-        chosen = _ranked_words(sentences, counts).where("rank = 1").groupBy("word").agg(F.count("*").alias("n"))
-        chosen = chosen.join(counts.where("toxic > clean"), "word", "left_semi")
-        witnesses = dict(chosen.orderBy(F.desc("n"), "word").limit(max_witnesses).collect())
-    if not witnesses:
-        return None
-    clean = _hardest_clean_words(counts, list(witnesses), max_clean_words)
+
+def _word_machine(witnesses: dict[str, int], clean: dict[str, int], landmarks: int) -> WindowMachine:
     alphabet = sorted({letter for word in (*witnesses, *clean) for letter in word})
     examples = [(word, 1, np.log1p(n)) for word, n in witnesses.items()]
     examples += [
@@ -166,37 +201,100 @@ def fit_toxicity(
         if n > 1 and respelled not in clean
     ]
     examples += [(word, -1, np.sqrt(n)) for word, n in clean.items()]
-    words, signs, weights = zip(*examples)
-    anchors = Landmarks([*list(witnesses)[: landmarks // 2], *clean][:landmarks])
-    return fit_machine(anchors, words, np.array(signs), COST * np.array(weights))
+    return WindowMachine(_read_words, _fit(examples, [*list(witnesses)[: landmarks // 2], *clean][:landmarks]))
+
+
+def _disguises(stem: str) -> list[str]:
+    """Passages of a stem with none, all or a random share of its gaps filled, in each way."""
+    draw = random.Random(stem)
+    spellings = [
+        stem[0] + "".join(draw.choice(fillers) * (draw.random() < share) + letter for letter in stem[1:])
+        for share in (0, 1, *[0.2, 0.4, 0.6, 0.8] * 3)
+        for fillers in (*GAPS[1:], GAPS[1:])
+    ]
+    return [f"{before}{spelling}{after}" for before in (" ", "") for after in (" ", "") for spelling in spellings]
+
+
+def _passage_machine(sentences: DataFrame, stems: dict[str, int], landmarks: int, max_passages: int) -> WindowMachine:
+    """Train on the sentences' passages, and on unseen disguises of each stem that ordinary text hardly ever spells.
+
+    How often it would spell an unseen one is estimated by the passages that it spelled just once (Good, 1953).
+    """
+    search = StemSearch(stems)
+    counts = _word_counts(sentences, search.read).orderBy(F.expr("-toxic - clean"), "word").limit(max_passages).collect()
+    toxic = {passage: n for passage, n, others in counts if n >= MIN_SUPPORT and n > others}
+    clean = {passage: n for passage, _, n in counts if n and passage not in toxic}
+    by_chance, ordinary = Counter(stem_of(p) for p, n in clean.items() if n == 1), {p.strip() for p in clean}
+    distinctive = [stem_of(stem) for stem, n in stems.items() if by_chance[stem_of(stem)] <= CHANCE_SHARE * n]
+    unseen = (p for turn in zip(*map(_disguises, distinctive)) for p in turn if p.strip() not in ordinary)
+    examples = [(p, 1, np.sqrt(n)) for p, n in toxic.items()] + [(p, -1, 4 * np.sqrt(n)) for p, n in clean.items()]
+    examples += [(passage, 1, 1.0) for passage in dict.fromkeys(unseen) if passage not in toxic]
+    positives = [passage for passage, sign, _ in examples if sign > 0]
+    return WindowMachine(search.read, _fit(examples, [*positives[: landmarks // 2], *clean][:landmarks]))
+
+
+def _most_used(rows: DataFrame, column: str, limit: int) -> dict[str, int]:
+    return dict(rows.groupBy(column).count().orderBy(F.desc("count"), column).limit(limit).collect())
+
+
+def fit_toxicity(
+    sentences: DataFrame,
+    landmarks: int = 512,
+    max_witnesses: int = 1000,
+    max_clean_words: int = 12_000,
+    max_word_letters: int = 64,
+    max_stems: int = 64,
+) -> list[WindowMachine]:
+    """Train on `(text, label)` rows of sentences, where a label above 0 is toxic and null is ignored.
+
+    Windows are counted over all rows, and the machines are fitted on a bounded sample of them: the `max_witnesses` most
+    frequent witnesses, also respelled, and the `max_clean_words` clean words nearest to them, none of over
+    `max_word_letters`; and as many passages of the `max_stems` most frequent stems and of as many pairs of words. Up to
+    half of a machine's `landmarks` are toxic. The model is empty if nothing tells toxic sentences from clean ones.
+    """
+    model = []
+    with materialized_briefly(_known_labels(sentences).distinct(), "sentences") as sentences:
+        counts = _word_counts(sentences).where(F.length("word") <= max_word_letters)
+        ranked = _ranked_words(sentences, counts, 1)
+        phrases = _phrases(sentences, ranked, max_stems)
+        chosen = _without(ranked, sentences, _holds(phrases)).join(counts.where("toxic > clean"), "word", "left_semi")
+        if witnesses := _most_used(chosen, "word", max_witnesses):
+            clean = _hardest_clean_words(counts, list(witnesses), max_clean_words)
+            model.append(_word_machine(witnesses, clean, landmarks))
+        stems = _most_used(ranked.where(f"suspicion >= 0.5 AND length(stem) >= {STEM_LETTERS[0]}"), "stem", max_stems)
+        if stems := {stem: n for stem, n in (stems | phrases).items() if n >= MIN_SUPPORT}:
+            model.append(_passage_machine(sentences, stems, landmarks, max_clean_words))
+    return model
 
 
 class _Scorer:
-    """Scores slices of texts in one task, working out each word's margin only once."""
+    """Scores slices of texts in one task, working out each window's margin only once."""
 
-    def __init__(self, machine: KernelMachine):
-        self.machine, self.margins = machine, {}
+    def __init__(self, model: Sequence[WindowMachine]):
+        self.parts = [(part, {}) for part in model]
 
     def __call__(self, texts: pa.Array) -> dict[str, object]:
-        vocabulary, ids, offsets = _read(texts)
-        words = vocabulary.to_numpy(zero_copy_only=False)
-        if len(self.margins) > REMEMBERED_WORDS:
-            self.margins.clear()
-        fresh = [word for word in words if word not in self.margins]
-        self.margins.update(zip(fresh, self.machine.margins(fresh).tolist()))
-        margins = np.array([self.margins[word] for word in words])
-        worst = pa.array(
-            [own[margins[own].argmax()] if len(own) else None for own in np.split(ids, offsets[1:-1])], "int32"
-        )
-        scores = pa.array((1 + np.tanh(1.5 * margins)) / 2)
-        return {"score": scores.take(worst).fill_null(0), "worst_word": vocabulary.take(worst)}
-
-
-def score_toxicity(documents: DataFrame, machine: KernelMachine | None) -> DataFrame:
-    """Add the `worst_word` of `text`, the first on a tie, and a `score` from 0 to 1 that is 0.5 at the boundary.
-
-    A text that is null or has no letter, and any text if there is no machine, scores 0 and has no worst word.
+        highest, worst = np.full(len(texts), -np.inf), np.full(len(texts), None)
+        for part, remembered in self.parts:
+            vocabulary, ids, offsets = part.read(texts)
+            windows = vocabulary.to_numpy(zero_copy_only=False)
+            if len(remembered) > REMEMBERED_WORDS:
+                remembered.clear()
+            fresh = [window for window in windows if window not in remembered]
+            remembered.update(zip(fresh, part.machine.margins(fresh).tolist()))
+            margins = np.array([remembered[window] for window in windows])
+            for text in np.flatnonzero(np.diff(offsets)):
+                own = ids[offsets[text] : offsets[text + 1]]
+                if margins[first := own[margins[own].argmax()]] > highest[text]:
+                    highest[text], worst[text] = margins[first], windows[first].strip()
+        return {"score": (1 + np.tanh(1.5 * highest)) / 2, "worst_word": pa.array(worst, pa.string())}
+
+
+def score_toxicity(documents: DataFrame, model: Sequence[WindowMachine]) -> DataFrame:
+    """Add the `worst_word` or passage of `text`, and its `score` from 0 to 1, which is 0.5 at the boundary.
+
+    On a tie, words go before passages and earlier ones first. A text that is null or has no letter, and any text under
+    an empty model, scores 0 and has no worst word. Repeated rows each get their result, and no rows give none. Input
+    columns with these two names are replaced, so rename an earlier `score` to keep it.
     """
-    if machine is None:
-        return documents.withColumns({"score": F.lit(0.0), "worst_word": F.lit(None).cast("string")})
-    return annotate(documents, _Scorer(machine), "score double, worst_word string", _closed_up(whole_text()))
+    return annotate(documents, _Scorer(model), "score double, worst_word string", _closed_up(whole_text()))
