@@ -1,6 +1,7 @@
 """All keys, tokens and passwords here are made up for the tests."""
 
 import hashlib
+import json
 import re
 from random import Random
 
@@ -93,6 +94,17 @@ def test_redaction_keeps_context_and_everything_else(spark):
     assert not spans_by_backtracking(everything["text"])
 
 
+def test_no_part_of_a_private_key_survives_however_it_is_embedded(spark):
+    body = ["bWFkZSB1cCBmb3IgdGhlIHRlc3Q+/w", "bm90IGEga2V5=="]
+    lines = ["-----BEGIN RSA PRIVATE KEY-----", *body, "-----END RSA PRIVATE KEY-----"]
+    encrypted = [lines[0], "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", "", *lines[1:]]
+    keys = [gap.join(own) for own in (lines, encrypted) for gap in ("\n", "\r\n    ", " ", "\n# ", '\\n" +\n "')]
+    keys += [gap.join(own[:-1]) for own in (lines, encrypted) for gap in ("\n", "\n\t")]
+    keys += [json.dumps("\n".join(own))[1:-1].replace("/", "\\/") for own in (lines, encrypted[:-1])]
+    redacted = records(redact_secrets(documents(spark, [f'key: "{key}", and more - text' for key in keys])))
+    assert [row["text"] for row in redacted] == ['key: "[REDACTED]", and more - text'] * len(keys)
+
+
 def test_query_on_the_sample(spark, sample):
     texts = {row["doc_id"]: row["text"] for row in stored(sample, "documents")}
     result = records(queries.secret_spans(spark, sample))

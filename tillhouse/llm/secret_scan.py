@@ -34,6 +34,10 @@ BASE_RULES = (
     Rule("access", "AKIA[A-Z0-9]+", 20),
     Rule("hex", "[0-9a-f]{24,}"),
 )
+# A private key runs through its END line, however it is quoted, escaped or indented. One that was cut off runs on over
+# base 64, escapes, line breaks with their indentation, and the headers of an encrypted key.
+_KEY_LABEL = "[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+_CUT_KEY = r"(?:(?:Proc-Type|DEK-Info): [A-Z0-9,-]+|[A-Za-z0-9+/=\\]|[\r\n][ \t]*)*"
 # The published formats of widespread keys and tokens.
 FORMAT_RULES = (
     Rule("github", "(?:gh[oprsu]|github_pat)_[A-Za-z0-9_]+", 40),
@@ -43,7 +47,7 @@ FORMAT_RULES = (
     Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 30),
     Rule("bearer", "[A-Za-z0-9+/_.=-]+", 20, context="(?i:authorization: *bearer) +"),
     Rule("url_login", "[A-Za-z0-9%_.-]+:[A-Za-z0-9%_.!$*+=-]+@", 6, context="://"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*(?:-----END [A-Z ]*PRIVATE KEY-----)?"),
+    Rule("private_key", f"-----BEGIN {_KEY_LABEL}(?:(?:-{{0,4}}[^-])*-----END {_KEY_LABEL}|{_CUT_KEY})"),
 )
 RULES = BASE_RULES + FORMAT_RULES
 SECRETS = "secrets array<struct<kind: string, start: long, end: long, secret_start: long>>"
@@ -105,6 +109,8 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
 
     Positions count code points from 0, and `end` is exclusive. Each rule takes its leftmost, longest matches without
     overlap, and then drops those that are too short. Matches of different rules may overlap. A null text has none.
+    Repeated rows each get their result, no rows give none, and an input column `secrets` is replaced. One automaton
+    takes up to 31 rules and 50,000 states; more raise `ValueError`.
     """
     return annotate(documents, _scanner(tuple(rules)).scan, SECRETS, slice_bytes=1 << 20)
 
