@@ -1,12 +1,15 @@
 """The languages here are made up for the tests, each from a few syllables."""
 
 import itertools
+import math
+from collections import Counter
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm.hashes import ngram_buckets
 from tests.llm.support import ODD_TEXTS, documents, multiset, prose, records, stored, table, with_clashing_columns
 from tillhouse.llm import language, queries
 from tillhouse.llm.arrays import offsets_of
@@ -50,6 +53,53 @@ def test_mixed_text_is_cut_into_spans_but_not_at_a_single_loan_word(spark, model
     assert 0.5 < mixed["score"] < plain["score"] <= 1
 
 
+def test_spans_need_no_ascii_spaces(spark, model):
+    random = Random(4)
+    latin, other = (prose(random, 12, SYLLABLES[lang]).replace(" ", "\xa0") for lang in ("aa", "bb"))
+    cases = [[("aa", latin), ("bb", other)], [("cc", "данеко,"), ("aa", "takomire"), ("cc", "ротуми")]]
+    texts = [f"{latin}\u3000{other}", "".join(part for _, part in cases[1])]
+    found = records(identify_languages(documents(spark, texts).coalesce(1), model))
+    assert [[(s["lang"], row["text"][s["start"] : s["end"]]) for s in row["lang_spans"]] for row in found] == cases
+
+
+def test_equally_long_spans_go_to_the_first_language_by_name(spark, model):
+    assert multiset(identify_languages(documents(spark, ["дане tako", "tako дане"]), model), "lang_pred") == {("aa",): 2}
+
+
+def test_fit_and_prediction_equal_plain_counting_and_trying_every_labelling(spark):
+    random, names = Random(24), ("aa", "bb")
+    corpus = {"aa": prose(random, 300, "ta ko mi ei"), "bb": prose(random, 300, "sch ta ung ei")}
+
+    def buckets(word: str) -> list[int]:
+        return ngram_buckets(word, language.NGRAM_LENGTHS, language.BUCKET_BITS)
+
+    counts = {lang: Counter(b for word in text.split() for b in buckets(word)) for lang, text in corpus.items()}
+
+    def chance(bucket: int, lang: str) -> float:
+        shares = {name: own[bucket] / own.total() for name, own in counts.items()}
+        return 0.98 * shares[lang] + 0.02 * (sum(shares.values()) / 2 + 2**-language.BUCKET_BITS) / 2
+
+    def word_scores(word: str) -> dict[str, float]:
+        logs = {lang: sum(math.log(chance(bucket, lang)) for bucket in buckets(word)) / 4 for lang in names}
+        return {lang: max(log - max(logs.values()), -language.MAX_WORD_COST) for lang, log in logs.items()}
+
+    model = fit_languages(table(spark, "lang string, text string", corpus.items()))
+    texts = [prose(random, 7, "ta ko mi ei sch ung") for _ in range(30)]
+    for row in records(identify_languages(documents(spark, texts), model, switch_penalty=2.3)):
+        words = row["text"].split()
+        scores = list(map(word_scores, words))
+        values = {
+            path: sum(own[lang] for own, lang in zip(scores, path)) - 2.3 * len(list(itertools.groupby(path)))
+            for path in itertools.product(names, repeat=len(words))
+        }
+        best = max(values, key=values.get)
+        winner = max(names, key=lambda name: sum(len(word) for word, lang in zip(words, best) if lang == name))
+        chances = [math.exp(own[winner]) / sum(map(math.exp, own.values())) for own in scores]
+        assert [span["lang"] for span in row["lang_spans"]] == [lang for lang, _ in itertools.groupby(best)]
+        expected = np.average(chances, weights=list(map(len, words)))
+        assert (row["lang_pred"], row["score"]) == (winner, pytest.approx(expected, abs=1e-4))
+
+
 def test_the_script_decides_for_words_that_were_never_seen(spark, model):
     known, unknown = records(identify_languages(documents(spark, ["щ ъэ", "αβγ δε"]), model))
     assert (known["lang_pred"], known["score"]) == ("cc", 1)
@@ -71,7 +121,9 @@ def test_odd_rows_and_very_long_texts(spark, model):
 def test_without_training_rows_nothing_is_determined(spark):
     untrained, rows = fit_languages(table(spark, "text string, lang string", [])), documents(spark, ["tako", None])
     assert multiset(identify_languages(rows, untrained), "lang_pred", "score") == {("und", 0): 2}
-    assert keep_identified(rows, untrained).isEmpty()
+    assert keep_identified(rows, untrained, ["aa"]).isEmpty()
+    with pytest.warns(UserWarning, match="No language was learned"):
+        assert records(keep_identified(rows, untrained)) == records(rows)
 
 
 def test_rejected_rows_go_and_the_others_stay_unchanged(spark, model):

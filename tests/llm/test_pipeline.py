@@ -1,7 +1,9 @@
-"""The documents, the benchmark item and the password here are made up for the tests."""
+"""The documents, the benchmark item and the credentials here are made up for the tests."""
 
 from random import Random
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.support import multiset, prose, records, table, with_clashing_columns
 from tillhouse.scratch import materialize
@@ -44,3 +46,14 @@ def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     table(spark, "item_id long, text string", []).write.parquet(f"{tmp_path}/benchmark.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.isEmpty() and result.columns[:5] == ["doc_id", "text", "lang", "source", "n_chars"]
+
+
+def test_a_corpus_without_languages_goes_through_with_its_very_long_texts(spark, tmp_path):
+    long_text = prose(Random(25), 200_000)
+    texts = [f"{long_text} token=invented2", f"{long_text} tako", "short"]
+    rows = [(n, text, None, None, None) for n, text in enumerate(texts)]
+    table(spark, DOCUMENTS, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    table(spark, "item_id long, text string", []).write.parquet(f"{tmp_path}/benchmark.parquet")
+    with pytest.warns(UserWarning, match="No language"):
+        result = records(corpus_pipeline.run(spark, str(tmp_path)))
+    assert [row["text"].removeprefix(long_text) for row in result] == [" token=[REDACTED]", "short"]

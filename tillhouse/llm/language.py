@@ -5,6 +5,7 @@ each of these, and the Viterbi algorithm finds the best labelling of all words w
 """
 
 import itertools
+import warnings
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -38,6 +39,7 @@ SCRIPT_RANGES = {
     "Kana": [(0x3040, 0x30FF), (0xFF66, 0xFF9F)],
     "Han": [(0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x323AF)],
 }
+NO_LETTER, SPACE = -1, -2
 NGRAM_LENGTHS, BUCKET_BITS = (1, 2, 3, 4), 16
 # A language's counts are those of its n-gram buckets, the spare bucket, and its letters in each script.
 BUCKETS, SCRIPTS = 1 << BUCKET_BITS, len(SCRIPT_RANGES) + 1
@@ -53,18 +55,43 @@ LANE_WORDS = 250
 PREDICTION = "lang_pred string, score double, lang_spans array<struct<lang: string, start: long, end: long>>"
 
 
-def _letters_by_script(words: pa.Array) -> np.ndarray:
-    """How many letters of each script each word has."""
+def _scripts(points: np.ndarray) -> np.ndarray:
+    """The script of each code point that is a letter, and else `SPACE` or `NO_LETTER`."""
     blocks = [(low, high, script) for script, own in enumerate(SCRIPT_RANGES.values()) for low, high in own]
     lows, highs, scripts = np.array(sorted(blocks)).T
-    points, offsets = arrays.code_points(words)
     alphabet = np.arange(points.max(initial=0) + 1, dtype=np.uint32)
-    block = np.searchsorted(lows, alphabet, "right") - 1
+    block, characters = np.searchsorted(lows, alphabet, "right") - 1, alphabet.view("U1")
     script_of = np.where(alphabet <= highs[block], scripts[block], SCRIPTS - 1)
-    cells = (arrays.owners(offsets) * SCRIPTS + script_of[points])[np.strings.isalpha(alphabet.view("U1"))[points]]
+    kinds = np.select([np.strings.isalpha(characters), np.strings.isspace(characters)], [script_of, SPACE], NO_LETTER)
+    return kinds.astype(np.int8)[points]
+
+
+def _letters_by_script(words: pa.Array) -> np.ndarray:
+    """How many letters of each script each word has."""
+    points, offsets = arrays.code_points(words)
+    scripts = _scripts(points)
+    cells = (arrays.owners(offsets) * SCRIPTS + scripts)[scripts >= 0]
     return np.bincount(cells, minlength=len(words) * SCRIPTS).reshape(-1, SCRIPTS)
 
 
+def _words_of(texts: pa.Array) -> Words:
+    """Texts cut at any Unicode space, and before each letter whose script is not that of the letter before it."""
+    tokens = Words.of(texts)
+    points, offsets = arrays.code_points(tokens.vocabulary)
+    scripts, is_cut = _scripts(points), np.zeros(len(points) + 1, bool)
+    letters, spaces = np.flatnonzero(scripts >= 0), np.flatnonzero(scripts == SPACE)
+    is_cut[np.concatenate([offsets, spaces, spaces + 1, letters[1:][np.diff(scripts[letters]) != 0]])] = True
+    cuts = np.flatnonzero(is_cut)
+    if len(cuts) == len(offsets):
+        return tokens
+    data, token_bytes = arrays.utf8(tokens.vocabulary)
+    edges, firsts = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))[cuts], np.searchsorted(cuts, offsets)
+    counts = np.diff(firsts)[tokens.ids]
+    ids, shift = arrays.ranges(firsts[tokens.ids], counts), np.repeat(tokens.starts - token_bytes[tokens.ids], counts)
+    places = edges[ids] + shift, edges[ids + 1] + shift
+    return Words(arrays.from_utf8(data, edges), ids, *places, arrays.offsets_of(counts)[tokens.offsets])
+
+
 def _propagate(states: np.ndarray, advance: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> None:
     """Fill in the columns of `states`, where `advance(previous columns, places)` gives those at the places.
 
@@ -125,7 +152,7 @@ class LanguageModel:
         return letters, scores, odds / odds.sum(axis=1, keepdims=True) * telling
 
     def predict(self, texts: pa.Array, switch_penalty: float) -> dict[str, object]:
-        words, names = Words.of(texts), pa.array([*self.languages, UNDETERMINED])
+        words, names = _words_of(texts), pa.array([*self.languages, UNDETERMINED])
         letters, scores, probabilities = self._word_scores(words.vocabulary)
         worded = np.flatnonzero(letters[words.ids])
         ids, offsets = words.ids[worded], np.searchsorted(worded, words.offsets)
@@ -150,7 +177,7 @@ class LanguageModel:
 
 
 def _feature_counts(texts: pa.Array) -> np.ndarray:
-    words = Words.of(texts)
+    words = _words_of(texts)
     uses = np.bincount(words.ids, minlength=len(words.vocabulary))
     buckets, offsets = arrays.character_ngrams(pc.utf8_lower(words.vocabulary), NGRAM_LENGTHS, BUCKET_BITS)
     weights = np.repeat(uses.astype(float), np.diff(offsets))
@@ -191,7 +218,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, switch_penalt
 
     `lang_pred` is the language whose spans hold the most letters, the first by name on a tie, and `und` for a text that
     is null or has no letter. `score` is the mean probability of that language over all letters, so it falls for mixed
-    text, and is 0 for a script that no learned language uses.
+    text, and is 0 for a script that no learned language uses. Repeated rows each get their result, no rows give none,
+    and input columns with these three names are replaced.
     """
     # Scoring holds a number for each word and language.
     slice_bytes = min(SLICE_BYTES, 4 * SLICE_BYTES // len(model.languages))
@@ -201,7 +229,13 @@ def identify_languages(documents: DataFrame, model: LanguageModel, switch_penalt
 def keep_identified(
     documents: DataFrame, model: LanguageModel, languages: Sequence[str] | None = None, min_score: float = 0.3
 ) -> DataFrame:
-    """The rows, unchanged, that are identified as one of `languages`, by default any learned one, with `min_score`."""
+    """The rows, unchanged, that are identified as one of `languages`, by default any learned one, with `min_score`.
+
+    A model that has learned no language has no ground to reject a row. So by default it keeps all, with a warning.
+    """
+    if languages is None and model.languages == (UNDETERMINED,):
+        warnings.warn("No language was learned, so no document is rejected for its language.", stacklevel=2)
+        return documents
     wanted = [lang for lang in (model.languages if languages is None else languages) if lang != UNDETERMINED]
     rows = identify_languages(documents.select(F.struct("*").alias("row"), "text"), model)
     return rows.where(F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)).select("row.*")
