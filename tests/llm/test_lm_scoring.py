@@ -2,6 +2,7 @@ import math
 import zlib
 from collections import Counter, defaultdict
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +67,13 @@ def test_scores_equal_the_textbook_models_however_much_is_joined(spark, monkeypa
         textbook.assert_agrees(row, scored[row["doc_id"]])
 
 
+def test_a_rare_gram_is_looked_up_once_per_document(spark):
+    model = fit_corpus_model(documents(spark, ["other words"]))
+    with patch.object(lm_scoring, "look_up", wraps=lm_scoring.look_up) as look_up:
+        score_texts(documents(spark, ["xyz " * 100_000]), model)
+    assert look_up.call_args.args[0].count() == 9
+
+
 def test_the_probabilities_after_any_context_add_up_to_one():
     grams, counts = np.unique(ppm.grams_of(pa.array(["abracadabra", "abba cab", ""]), 4)[0], return_counts=True)
     trie = ppm.ContextTrie(4, (grams, counts), (grams, counts))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import ppm
-from tillhouse.llm.arrays import Words, lists, places_in, segment_sums, text_slices, word_hashes
+from tillhouse.llm.arrays import Words, lists, places_in, segment_sums, structs, text_slices, word_hashes
 from tillhouse.llm.frames import annotate, whole_text
 from tillhouse.operators.joins import look_up
 from tillhouse.scratch import materialize
@@ -97,6 +97,14 @@ def _priced(wanted: DataFrame, at_most: int, model: CorpusModel) -> DataFrame:
     return counted.cogroup(asked).applyInArrow(price, "gram long, log10p double")
 
 
+def _uses(name: str, values: pa.Array, ids: np.ndarray, places: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """For each text, the distinct values that it has at some of its places, and at how many."""
+    width = max(len(values), 1)
+    entries, uses = np.unique((np.searchsorted(offsets, places, "right") - 1) * width + ids[places], return_counts=True)
+    firsts = np.searchsorted(entries, np.arange(len(offsets)) * width)
+    return lists(structs(**{name: values.take(entries % width)}, uses=uses), firsts)
+
+
 @dataclass(frozen=True)
 class _FrequentEntries:
     order: int
@@ -105,12 +113,12 @@ class _FrequentEntries:
     words: pa.Table
 
     COLUMNS = (
-        "n_bytes long, log10p double, rare_grams array<long>, "
-        "n_words long, known long, log10_counts double, rare_words array<string>"
+        "n_bytes long, log10p double, rare_grams array<struct<gram: long, uses: int>>, "
+        "n_words long, known long, log10_counts double, rare_words array<struct<word: string, uses: int>>"
     )
 
     def settle(self, texts: pa.Array) -> dict[str, object]:
-        """Each text's sums over its frequent grams and words, and the other ones."""
+        """Each text's sums over its frequent grams and words, and each other one with its number of uses."""
         texts = pc.ascii_lower(texts)
         grams, offsets = ppm.grams_of(texts, self.order)
         distinct = pa.array(grams).dictionary_encode()
@@ -123,11 +131,11 @@ class _FrequentEntries:
         return {
             "n_bytes": np.diff(offsets),
             "log10p": segment_sums(log10p.fill_null(0).to_numpy(), offsets),
-            "rare_grams": lists(grams[unpriced], np.searchsorted(unpriced, offsets)),
+            "rare_grams": _uses("gram", distinct.dictionary, distinct.indices.to_numpy(), unpriced, offsets),
             "n_words": np.diff(words.offsets),
             "known": segment_sums(known, words.offsets),
             "log10_counts": segment_sums(np.log10(counts + 1)[words.ids], words.offsets),
-            "rare_words": lists(words.vocabulary.take(words.ids[uncounted]), np.searchsorted(uncounted, words.offsets)),
+            "rare_words": _uses("word", words.vocabulary, words.ids, uncounted, words.offsets),
         }
 
 
@@ -146,6 +154,9 @@ def score_texts(documents: DataFrame, model: CorpusModel, frequent_entries: int
     `score` is the PPM model's log10 probability of the text and its end, and `bits_per_byte` the code length for each
     of these symbols. `base_score` is the sum of log10((c + 1) / (N + V + 1)) over the text's `n_tokens`, where c is the
     token's count among the N `train_tokens`, V of them distinct. `n_known` tokens have c > 0.
+
+    A null text is empty. Repeated rows each get their scores, no rows give none, and input columns named like a result
+    are replaced.
     """
     totals = f"coalesce(sum(n), 0), count(*), coalesce(max(IF(word = '{END}', n, NULL)), 0)"
     train_tokens, distinct_tokens, ends = model.words.selectExpr(f"struct({totals})").first()[0]
@@ -154,10 +165,11 @@ def score_texts(documents: DataFrame, model: CorpusModel, frequent_entries: int
     rows = annotate(rows, frequent.settle, frequent.COLUMNS, slice_bytes=SCORED_BYTES)
     rows = materialize(rows.drop("text").withColumn("number", F.monotonically_increasing_id()), "partial-scores")
 
-    grams = rows.select("number", F.explode("rare_grams").alias("gram"))
+    grams = rows.select("number", F.inline("rare_grams"))
     grams = look_up(grams, _priced(grams.select("gram").distinct(), grams.count(), model), ["gram"])
-    words = rows.select("number", F.explode("rare_words").alias("word")).join(model.words, "word")
-    words = words.selectExpr("number", "1L AS known", "log10(n + 1) AS log10_counts")
+    words = rows.select("number", F.inline("rare_words")).join(model.words, "word")
+    words = words.selectExpr("number", "uses AS known", "uses * log10(n + 1) AS log10_counts")
+    grams = grams.selectExpr("number", "uses * log10p AS log10p")
     sums = (F.sum(column).alias(f"more_{column}") for column in ("log10p", "known", "log10_counts"))
     rest = grams.unionByName(words, allowMissingColumns=True).groupBy("number").agg(*sums)
 
