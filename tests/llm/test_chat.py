@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, records, stored, table, with_clashing_columns
 from tillhouse.llm.chat import audit_formatted, format_conversations, parse_turns
-from tillhouse.llm.queries import read_table
+from tillhouse.llm.queries import formatted_conversations, read_table
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -69,11 +69,20 @@ def test_any_content_survives_the_round_trip_and_forges_no_marker(spark):
 def test_a_huge_conversation_is_spread_over_tasks(spark, settings, conv_id, numbers):
     settings({"spark.sql.adaptive.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
     turns = [(conv_id, turn, ("user", "assistant")[n % 2], str(n)) for n, turn in enumerate(numbers)]
-    formatted = format_conversations(table(spark, TURNS, turns))
+    formatted = format_conversations(table(spark, TURNS, turns), turns_per_part=128)
     assert formatted.selectExpr("spark_partition_id()").distinct().count() > 1
     assert_digests_match(formatted, turns)
 
 
+def test_by_default_a_conversation_is_one_row_however_it_is_numbered(spark):
+    numbers = {1: [200, 100], 2: range(129), 3: [None, 5, 5, -(2**40)], None: [0]}
+    turns = [(conv_id, turn, "assistant", str(n)) for conv_id, own in numbers.items() for n, turn in enumerate(own)]
+    formatted = format_conversations(table(spark, TURNS, turns))
+    rows = formatted.where("is_whole").collect()
+    assert len(rows) == 4 and {row.conv_id: parse_turns(row.text) for row in rows} == in_order(turns)
+    assert_digests_match(formatted, turns)
+
+
 def test_only_conversations_that_fit_their_first_part_are_whole(spark):
     numbers = {1: [0, 1], 2: [0, 1, 2], 3: [0, 0, 0], 4: [0, None], 5: [9], None: [-5, 0]}
     turns = [(conv_id, turn, "user", "hi") for conv_id, own in numbers.items() for turn in own]
@@ -98,3 +107,5 @@ def test_no_turns_give_no_rows(spark):
 def test_sample_conversations_are_read_back_whole(spark, sample):
     turns = [tuple(row.values()) for row in stored(sample, "conversations")]
     assert_digests_match(format_conversations(read_table(spark, sample, "conversations")), turns)
+    rows = formatted_conversations(spark, sample).collect()
+    assert {row.conv_id: parse_turns(row.text) for row in rows} == in_order(turns)

@@ -46,6 +46,8 @@ def test_hits_equal_those_of_sliding_every_window(spark, max_broadcast_bytes):
         with_clashing_columns(given), with_clashing_columns(table(spark, ITEMS, items * 2)), rule
     )
     assert multiset(measured, "doc_id", "text") == multiset(given)
+    report = decontamination.contamination_report(given, table(spark, ITEMS, items), rule)
+    assert multiset(report, "doc_id", "n_words", "n_hit") == multiset(measured, "doc_id", "n_words", "n_hit")
     for row in records(measured):
         hit, found = hits_by_sliding(row["text"], items, 4)
         assert (row["hit_words"], row["n_hit"], row["item_ids"]) == (hit, len(hit), found)
@@ -63,6 +65,13 @@ def test_documents_or_spans_are_removed(spark):
     assert records(remove_spans(rows, benchmark)) == records(with_clashing_columns(documents(spark, cut)))
 
 
+def test_a_preamble_that_many_items_share_is_hit_once(spark):
+    preamble = " ".join(f"word{n}" for n in range(22))
+    rows, benchmark = documents(spark, [preamble] * 5), table(spark, ITEMS, [(n, f"{preamble} {n}") for n in range(300)])
+    assert decontamination._occurrences(rows, decontamination._windows(benchmark, 13)).count() == 5 * 10
+    assert [row["item_ids"] for row in records(measure_contamination(rows, benchmark))] == [list(range(300))] * 5
+
+
 def test_a_hash_collision_is_no_hit(spark):
     windows = decontamination._windows(table(spark, ITEMS, [(1, "a b")]), 13)
     rows = documents(spark, ["a b"])

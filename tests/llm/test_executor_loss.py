@@ -21,6 +21,8 @@ def chat_digests(spark, folder):
         queries.text_likelihoods,
         queries.toxicity_scores,
         queries.quality_scores,
+        queries.document_manifest,
+        queries.top_collocations,
     ],
 )
 def test_lost_shuffle_files_change_no_result(spark, sample, query):

@@ -103,17 +103,25 @@ def _parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
     )
 
 
+def _wholes(rows: DataFrame) -> DataFrame:
+    """Gather the `turns` of each conversation in order, as its only part."""
+    gathered = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+    return gathered.selectExpr("*", "struct(0L AS stretch, int(NULL) AS slice, 0L AS overflow) AS part", "true is_whole")
+
+
 def format_conversations(
-    turns: DataFrame, trained_roles: Sequence[str] = ("assistant",), turns_per_part: int = 128
+    turns: DataFrame, trained_roles: Sequence[str] = ("assistant",), turns_per_part: int | None = None
 ) -> DataFrame:
     """Rows `(conv_id, turn, role, text)` as `(conv_id, part, is_whole, text, n_turns, loss_spans)`.
 
-    `loss_spans` are the code point ranges of the trained roles' texts. A conversation of at most `turns_per_part`
-    turns, numbered less than that far from 0, is one row that `is_whole`. Any other is spread over rows, and tasks, of
-    at most that many turns, whose texts follow each other in the order of `part`.
+    `loss_spans` are the code point ranges of the trained roles' texts. By default each conversation is one row that
+    `is_whole`, however its turns are numbered.
+
+    For conversations that may be too long for a row, give `turns_per_part`. Any that has more turns, or numbers that
+    far from 0, is then spread over rows, and tasks, whose texts follow each other in the order of `part`.
 
     Null roles and texts are empty. Turns without a number come last, ties go by role and text, and repeated rows are
-    repeated turns. Rows without a `conv_id` are one conversation. Other columns are ignored.
+    repeated turns. Rows without a `conv_id` are one conversation. Other columns are ignored, and no rows give none.
     """
     schema = StructType.fromDDL(FORMATTED)
     arrow_type = to_arrow_type(schema)
@@ -129,7 +137,8 @@ def format_conversations(
 
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     rows = turns.select("conv_id", number.alias("turn"), whole_text("role").alias("role"), whole_text().alias("text"))
-    return _parts(rows, turns_per_part).select("conv_id", "part", "is_whole", F.inline(F.array(assemble("turns"))))
+    gathered = _wholes(rows) if turns_per_part is None else _parts(rows, turns_per_part)
+    return gathered.select("conv_id", "part", "is_whole", F.inline(F.array(assemble("turns"))))
 
 
 def _digest(parts: Iterable[dict]) -> dict:

@@ -1,7 +1,8 @@
 """Find and remove the text of benchmark items in training documents, with built-in Spark functions only.
 
-The benchmark's word windows are broadcast as a hash table. Each document's windows are looked up where the document
-is read, every hit is verified word by word, and only hits are shuffled.
+The benchmark's distinct word windows are broadcast as a hash table. Each document's windows are looked up where the
+document is read, every hit is verified word by word, and only hits are shuffled. A window names just the set of items
+that have it, so a preamble that many items share multiplies nothing.
 
 Words are the runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. A window is `window_words`
 consecutive words of an item, or the whole of a shorter item. Null texts have no words.
@@ -16,12 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import broadcast_if_few, row_identity
+from tillhouse.operators.joins import join_evenly
 from tillhouse.scratch import materialize
 
 SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 WORD = f"[^{SEPARATORS}]+"
-# What a window takes in a broadcast table besides its text and its item's id.
-ENTRY_BYTES = 96
+MEASURES = ("n_words", "n_hit", "hit_words", "item_ids", "contaminated")
+# What a window takes in a broadcast table besides its text.
+ENTRY_BYTES = 128
 
 
 @dataclass(frozen=True)
@@ -41,90 +44,110 @@ def _words() -> Column:
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
-def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """The distinct `(item_id, phrase)` pairs, with the phrase's length and hash and the hash of its first word."""
-    items = benchmark.select("item_id", _words().alias("words")).where("size(words) > 0")
-    starts = items.selectExpr("*", f"explode(sequence(1, greatest(size(words) - {window_words} + 1, 1))) AS start")
-    windows = starts.selectExpr("item_id", f"slice(words, start, {window_words}) AS window").distinct()
+def _described(windows: DataFrame) -> DataFrame:
+    """Each `window` as a phrase, with its length, its hash and that of its first word, and a digest of its items."""
     return windows.selectExpr(
-        "item_id",
         "array_join(window, ' ') AS phrase",
         "size(window) AS length",
         "xxhash64(window) AS window_hash",
-        "xxhash64(window[0]) AS opening",
+        "xxhash64(coalesce(get(window, 0), '')) AS opening",
+        "unhex(sha2(to_json(item_ids), 256)) AS item_set",
+        "item_ids",
     )
 
 
+def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """The benchmark's distinct windows, on shared storage."""
+    items = benchmark.select("item_id", _words().alias("words")).where("size(words) > 0")
+    starts = items.selectExpr("*", f"explode(sequence(1, greatest(size(words) - {window_words} + 1, 1))) AS start")
+    windows = starts.groupBy(F.slice("words", "start", window_words).alias("window"))
+    return materialize(_described(windows.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))), "windows")
+
+
 def _occurrences(documents: DataFrame, windows: DataFrame) -> DataFrame:
-    """Every verified occurrence of a window. A word is tried only for the lengths of windows that open with it."""
-    texts = documents.select(row_identity("doc_id", "text").alias("document"), _words().alias("words"))
+    """Every verified occurrence of a window. A word is tried only for the lengths of windows that open with it.
+
+    An empty word closes each text. The empty window opens with that, and so occurs exactly once in every row.
+    """
+    closed = F.array_append(F.coalesce(_words(), F.array()), "").alias("words")
+    texts = documents.select("doc_id", row_identity("doc_id", "text").alias("document"), closed)
     words = texts.selectExpr("*", "posexplode_outer(words) AS (start, word)").withColumn("opening", F.xxhash64("word"))
     openings = F.broadcast(windows.select("opening", "length").distinct())
-    tried = words.join(openings, "opening").where("start + length <= size(words)")
+    tried = words.join(openings, "opening").where("start + length < size(words)")
     window = F.slice("words", F.col("start") + 1, F.col("length"))
-    table = F.broadcast(windows.select("window_hash", "phrase", "item_id"))
+    table = F.broadcast(windows.select("window_hash", "phrase", "item_set"))
     # Written as a test for membership, the comparison runs after the lookup instead of becoming part of its key.
     verified = F.array_contains(F.array("phrase"), F.array_join(window, " "))
     hits = tried.join(table, (F.xxhash64(window) == F.col("window_hash")) & verified)
-    return hits.select("document", F.size("words").cast("long").alias("n_words"), "start", "length", "item_id")
+    return hits.selectExpr("doc_id", "document", "size(words) - 1L AS n_words", "start", "length", "item_set")
 
 
-def _hits(documents: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
-    """For each document with a hit: its words, the places of those that are hit, and the items."""
-    windows = materialize(_windows(benchmark, rule.window_words), "benchmark-windows")
-    size = windows.selectExpr(f"sum(octet_length(concat_ws('', phrase, string(item_id))) + {ENTRY_BYTES})").first()[0]
+def _hits(documents: DataFrame, windows: DataFrame, rule: ContaminationRule) -> DataFrame:
+    """For each document in which a window occurs: its words, the places of those that are hit, and the sets of items."""
+    size = windows.selectExpr(f"sum(octet_length(phrase) + {ENTRY_BYTES})").first()[0]
     shares = math.ceil((size or 1) / rule.max_broadcast_bytes)
-    share = F.pmod(F.xxhash64("item_id", "window_hash"), F.lit(shares))
+    share = F.pmod("window_hash", F.lit(shares))
     scans = [_occurrences(documents, windows.where(share == number)) for number in range(shares)]
     if shares > 1:
         scans = [materialize(scan, "benchmark-hits") for scan in scans]
-    found = functools.reduce(DataFrame.union, scans).groupBy("document", "n_words")
+    found = functools.reduce(DataFrame.union, scans).groupBy("doc_id", "document", "n_words")
     found = found.agg(
-        F.collect_set(F.struct("start", "length")).alias("spans"), F.collect_set("item_id").alias("items")
+        F.expr("collect_set(IF(length > 0, struct(start, length), NULL)) AS spans"),
+        F.expr("collect_set(item_set) AS item_sets"),
+        F.expr("count_if(length = 0) AS copies"),
     )
     covered = "flatten(transform(spans, span -> sequence(span.start, span.start + span.length - 1)))"
-    found = found.selectExpr(
-        "document", "n_words", f"sort_array(array_distinct({covered})) AS hit_words", "sort_array(items) AS item_ids"
-    )
+    found = found.selectExpr("* EXCEPT (spans)", f"sort_array(array_distinct({covered})) AS hit_words")
     return materialize(found.withColumn("n_hit", F.size("hit_words").cast("long")), "benchmark-hits")
 
 
-def _with_hits(documents: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
-    """Each input `row` as a struct, with its number of words and, if it has any, its hits."""
-    n_words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words")
-    rows = documents.select(F.struct("*").alias("row"), row_identity("doc_id", "text").alias("document"), n_words)
-    return rows.join(_hits(documents, benchmark, rule).drop("n_words"), "document", "left")
+def _measures(documents: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
+    """The `MEASURES` of each distinct `document`, and its number of `copies`."""
+    windows = _windows(benchmark, rule.window_words)
+    empty = documents.sparkSession.range(1).selectExpr("array_compact(array(string(NULL))) AS window")
+    empty = _described(empty.withColumn("item_ids", F.lit(None).cast(windows.schema["item_ids"].dataType)))
+    hits = _hits(documents, windows.union(empty), rule)
+    item_sets = materialize(windows.select("item_set", "item_ids").distinct(), "item-sets")
+    named = hits.select("document", F.explode("item_sets").alias("item_set"))
+    items = join_evenly(named, item_sets, ["item_set"], ["document"]).groupBy("document")
+    items = items.agg(F.expr("sort_array(array_distinct(flatten(collect_list(item_ids)))) AS item_ids"))
+    return hits.join(items, "document", "left").withColumns(
+        {"item_ids": F.coalesce("item_ids", F.array()), "contaminated": rule.is_met(F.col("n_hit"), F.col("n_words"))}
+    )
 
 
-def measure_contamination(
+def _identified(documents: DataFrame) -> DataFrame:
+    return documents.select(F.struct("*").alias("row"), row_identity("doc_id", "text").alias("document"))
+
+
+def contamination_report(
     documents: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
 ) -> DataFrame:
-    """Add to `(doc_id, text)` rows how much of the `(item_id, text)` rows of `benchmark` they hold.
+    """For each `(doc_id, text)` row, from one scan: its id and how much of the `(item_id, text)` benchmark it holds.
 
     `hit_words` lists the places, from 0, of the words inside any occurrence of a window; `n_hit` counts them, out of
     `n_words`. `item_ids` names those windows' items, each once; an item without an id hits, but is not named.
-    `contaminated` says whether the rule is met.
+    `contaminated` says whether the rule is met. Repeated rows each get their result, and no rows give none.
     """
-    n_hit = F.coalesce("n_hit", F.lit(0))
-    added = {
-        "n_words": F.col("n_words"),
-        "n_hit": n_hit,
-        "hit_words": F.coalesce("hit_words", F.array()),
-        "item_ids": F.coalesce("item_ids", F.array()),
-        "contaminated": rule.is_met(n_hit, F.col("n_words")),
-    }
-    rows = _with_hits(documents.drop(*added), benchmark, rule)
-    return rows.select("row.*", *(column.alias(name) for name, column in added.items()))
+    copies = _measures(documents, benchmark, rule).withColumn("copy", F.expr("explode(array_repeat(true, int(copies)))"))
+    return copies.select("doc_id", *MEASURES)
+
+
+def measure_contamination(
+    documents: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
+) -> DataFrame:
+    """The rows with the columns of their `contamination_report`, which replace any of those names."""
+    measured = _identified(documents.drop(*MEASURES)).join(_measures(documents, benchmark, rule), "document")
+    return measured.select("row.*", *MEASURES)
 
 
 def remove_documents(
     documents: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
 ) -> DataFrame:
     """The rows that are not contaminated, unchanged."""
-    hits = _hits(documents, benchmark, rule)
+    hits = _hits(documents, _windows(benchmark, rule.window_words), rule)
     contaminated = hits.where(rule.is_met(F.col("n_hit"), F.col("n_words"))).select("document")
-    rows = documents.select(F.struct("*").alias("row"), row_identity("doc_id", "text").alias("document"))
-    return rows.join(broadcast_if_few(contaminated), "document", "left_anti").select("row.*")
+    return _identified(documents).join(broadcast_if_few(contaminated), "document", "left_anti").select("row.*")
 
 
 def remove_spans(
@@ -132,7 +155,8 @@ def remove_spans(
 ) -> DataFrame:
     """All rows, with every hit word and the separators after it cut out of `text`. Other texts are unchanged."""
     pieces = F.regexp_extract_all("row.text", F.lit(f"{WORD}[{SEPARATORS}]*"), 0)
-    rows = _with_hits(documents, benchmark, rule).withColumn("pieces", F.when(F.col("n_hit") > 0, pieces))
+    hits = _hits(documents, _windows(benchmark, rule.window_words), rule)
+    rows = _identified(documents).join(hits, "document", "left").withColumn("pieces", F.when(F.col("n_hit") > 0, pieces))
     clean = F.expr("transform(array_except(sequence(0, size(pieces) - 1), hit_words), place -> pieces[place])")
     cut = F.concat(F.regexp_extract("row.text", f"^[{SEPARATORS}]*", 0), F.array_join(clean, ""))
     text = F.when(F.col("n_hit") > 0, cut).otherwise(F.col("row.text"))

@@ -118,7 +118,8 @@ def mix_sources(
     next document. `count_tokens` maps an array of texts to their sizes, by default in words.
 
     A null source is a source of its own. Documents without tokens go with their block, and a source that has only
-    such documents gets no weight. Rows that agree in id, text and source are used or left together.
+    such documents gets no weight. Rows that agree in id, text and source are used or left together. No rows give none,
+    and input columns named like the four results are replaced.
     """
     rows = documents.drop(*RESULT_COLUMNS).select(
         F.struct("*").alias("row"),

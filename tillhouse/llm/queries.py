@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import decontamination, language, lm_scoring, mixing, quality, secret_scan, toxicity
+from tillhouse.llm.chat import format_conversations
 from tillhouse.llm.collocations import PhraseRule, mine_collocations
 from tillhouse.llm.frames import in_fold, labelled_sample
 from tillhouse.llm.license_templates import LICENSE_NAMES, TEMPLATES
@@ -38,7 +39,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's toxicity, whether it reaches 0.5, and the word that decides it."""
+    """Each document's toxicity, whether it reaches 0.5, and the word or passage that decides it."""
     documents, held_out = read_table(spark, folder, "documents"), in_fold(5, 0)
     labels = read_table(spark, folder, "labels").where(~held_out)
     sentences = toxicity.label_sentences(labelled_sample(documents, labels, "toxic", TOXICITY_SAMPLE))
@@ -46,6 +47,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(scored, held_out, 0.5, "worst_word")
 
 
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as one training text, with the spans of what the assistant says."""
+    return format_conversations(read_table(spark, folder, "conversations")).drop("part", "is_whole")
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being of good quality, and whether it reaches 0.3."""
     documents, held_out = read_table(spark, folder, "documents"), in_fold(5, 0)
@@ -83,7 +89,7 @@ FROM (SELECT doc_id, len(words) AS n_words FROM docs) LEFT JOIN hits USING (doc_
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in 13-word windows of benchmark items, and a digest of those items' ids."""
     documents, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
-    return decontamination.measure_contamination(documents, benchmark).selectExpr(
+    return decontamination.contamination_report(documents, benchmark).selectExpr(
         "doc_id",
         "n_words",
         "n_hit",
