@@ -1,7 +1,8 @@
 """From raw documents to a training mix: identify languages, drop copies and benchmark text, redact secrets, and mix.
 
 Each stage takes `(spark, docs, sf_dir)`, where `docs` is what the stage before it kept and `sf_dir` is the folder of
-input tables. All but the last return the columns that they were given.
+input tables. All but the last return the columns that they were given, whatever their names. Texts of any length are
+read whole, and a stage without rows returns none.
 
     spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
@@ -18,27 +19,39 @@ from tillhouse.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents that name theirs, and drop texts that are in none of them."""
+    """Learn the languages from the documents that name theirs, and drop texts that are in none of them.
+
+    Texts that are null or have no letter go, and repeated rows share their fate. If no row names a language, all stay.
+    """
     return language.keep_identified(docs, language.fit_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose 5-word shingles are at least 80% alike."""
+    """Keep the first document of each group whose 5-word shingles are at least 80% alike.
+
+    A null id comes last, equal ids go by a hash of the text, and one of repeated rows stays. Wordless texts all stay.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have a twentieth or more of their words in 13-word windows of the benchmark."""
+    """Drop documents that have a twentieth or more of their words in 13-word windows of the benchmark.
+
+    Null and empty texts stay, as does everything if the benchmark is empty. Repeated rows share their fate.
+    """
     return decontamination.remove_documents(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, and bring `n_chars` up to date wherever there is a text."""
+    """Mask credentials, and bring `n_chars` up to date wherever there is a text. Every row stays, null texts as null."""
     return secret_scan.redact_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat small sources and thin out large ones, for as many tokens as there are."""
+    """Repeat small sources and thin out large ones, for as many tokens as there are.
+
+    Null is a source of its own, and repeated rows are used together. The four added columns replace any of their names.
+    """
     return mixing.mix_sources(docs)
 
 
