@@ -35,8 +35,8 @@ STEM_LETTERS = (4, 5, 6, 7, 8)
 LUCK = 1e-4
 # A stem or pair of words is looked for in passages once it is the witness of this many texts.
 MIN_SUPPORT = 4
-# Clean texts may hold such a pair, or one-off disguises of such a stem, this often for each of those texts.
-CHANCE_SHARE = 0.03
+# For each of those texts, so many clean ones may hold such a pair, and so many a one-off disguise of such a stem.
+CLEAN_PAIRS, CLEAN_DISGUISES = 0.03, 0.002
 # The cost of a training word on the wrong side, and the share of it that a respelled witness gets.
 COST, RESPELLED_SHARE = 4.0, 0.1
 # A task remembers the margins of this many words.
@@ -132,7 +132,7 @@ def _phrases(labelled: DataFrame, ranked: DataFrame, limit: int) -> dict[str, in
     used = materialize(used.where(F.col("toxic") >= MIN_SUPPORT), "pairs")
     clean = labelled.where("label <= 0").select(F.explode(_pairs()).alias("pair"))
     clean = clean.join(broadcast_if_few(used), "pair", "left_semi").groupBy("pair").count()
-    telling = used.join(clean, "pair", "left").where(f"coalesce(count, 0) <= {CHANCE_SHARE} * toxic")
+    telling = used.join(clean, "pair", "left").where(f"coalesce(count, 0) <= {CLEAN_PAIRS} * toxic")
     return dict(telling.orderBy(F.desc("toxic"), "pair").limit(limit).select("pair", "toxic").collect())
 
 
@@ -215,28 +215,41 @@ def _disguises(stem: str) -> list[str]:
     return [f"{before}{spelling}{after}" for before in (" ", "") for after in (" ", "") for spelling in spellings]
 
 
-def _passage_machine(sentences: DataFrame, stems: dict[str, int], landmarks: int, max_passages: int) -> WindowMachine:
-    """Train on the sentences' passages, and on unseen disguises of each stem that ordinary text hardly ever spells.
+def _passage_machines(sentences: DataFrame, stems: dict[str, int], landmarks: int, limit: int) -> list[WindowMachine]:
+    """A machine for the pairs of words, and for the stems that ordinary text hardly ever spells; none without any.
 
-    How often it would spell an unseen one is estimated by the passages that it spelled just once (Good, 1953).
+    How often it would spell an unseen passage is estimated by those that it spelled just once (Good, 1953). Unseen
+    disguises of the rarely spelled ones count as toxic. The other stems are left to the machine for words.
     """
-    search = StemSearch(stems)
-    counts = _word_counts(sentences, search.read).orderBy(F.expr("-toxic - clean"), "word").limit(max_passages).collect()
+    counts = _word_counts(sentences, StemSearch(stems).read)
+    counts = counts.orderBy(F.expr("-toxic - clean"), "word").limit(limit).collect()
+    by_chance = Counter(stem_of(passage) for passage, _, n in counts if n == 1)
+    distinctive = [stem_of(stem) for stem, n in stems.items() if by_chance[stem_of(stem)] <= CLEAN_DISGUISES * n]
+    if not (wanted := {*distinctive, *(stem_of(stem) for stem in stems if " " in stem)}):
+        return []
+    counts = [row for row in counts if stem_of(row.word) in wanted]
     toxic = {passage: n for passage, n, others in counts if n >= MIN_SUPPORT and n > others}
     clean = {passage: n for passage, _, n in counts if n and passage not in toxic}
-    by_chance, ordinary = Counter(stem_of(p) for p, n in clean.items() if n == 1), {p.strip() for p in clean}
-    distinctive = [stem_of(stem) for stem, n in stems.items() if by_chance[stem_of(stem)] <= CHANCE_SHARE * n]
+    ordinary = {passage.strip() for passage in clean}
     unseen = (p for turn in zip(*map(_disguises, distinctive)) for p in turn if p.strip() not in ordinary)
+    toxic |= {passage: 1 for passage in unseen if passage not in toxic}
     examples = [(p, 1, np.sqrt(n)) for p, n in toxic.items()] + [(p, -1, 4 * np.sqrt(n)) for p, n in clean.items()]
-    examples += [(passage, 1, 1.0) for passage in dict.fromkeys(unseen) if passage not in toxic]
-    positives = [passage for passage, sign, _ in examples if sign > 0]
-    return WindowMachine(search.read, _fit(examples, [*positives[: landmarks // 2], *clean][:landmarks]))
+    anchors = [*list(toxic)[: landmarks // 2], *clean][:landmarks]
+    return [WindowMachine(StemSearch(wanted).read, _fit(examples, anchors))] if toxic else []
 
 
 def _most_used(rows: DataFrame, column: str, limit: int) -> dict[str, int]:
     return dict(rows.groupBy(column).count().orderBy(F.desc("count"), column).limit(limit).collect())
 
 
+def _shortest(stems: dict[str, int]) -> dict[str, int]:
+    """Count each stem towards the shortest one that it begins with, so that their evidence is weighed together."""
+    pooled = Counter()
+    for stem, n in stems.items():
+        pooled[min(filter(stem.startswith, stems), key=len)] += n
+    return dict(pooled)
+
+
 def fit_toxicity(
     sentences: DataFrame,
     landmarks: int = 512,
@@ -262,8 +275,8 @@ def fit_toxicity(
             clean = _hardest_clean_words(counts, list(witnesses), max_clean_words)
             model.append(_word_machine(witnesses, clean, landmarks))
         stems = _most_used(ranked.where(f"suspicion >= 0.5 AND length(stem) >= {STEM_LETTERS[0]}"), "stem", max_stems)
-        if stems := {stem: n for stem, n in (stems | phrases).items() if n >= MIN_SUPPORT}:
-            model.append(_passage_machine(sentences, stems, landmarks, max_clean_words))
+        if stems := {stem: n for stem, n in (_shortest(stems) | phrases).items() if n >= MIN_SUPPORT}:
+            model += _passage_machines(sentences, stems, landmarks, max_clean_words)
     return model
 
 
