@@ -1,7 +1,7 @@
 import itertools
 from collections import Counter
 from random import Random
-from unittest.mock import patch
+from unittest.mock import DEFAULT, patch
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 from tillhouse.llm import near_duplicates, queries
-from tillhouse.llm.minhash import Forest
+from tillhouse.llm.minhash import Forest, parity_bitmaps
 from tillhouse.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 
 
@@ -89,6 +89,34 @@ def test_a_large_group_costs_a_few_comparisons_per_document(spark):
     assert sum(call.args[0].count() for call in confirm.call_args_list) < 5 * 2000
 
 
+def test_texts_from_one_template_are_screened_without_their_sets(spark):
+    random = Random(26)
+    template, slots = fresh_words(random, 200), np.random.default_rng(0).integers(3, size=(3000, 25))
+    texts = [" ".join(f"{word}-{own[n // 8]}" if n % 8 == 4 else word for n, word in enumerate(template)) for own in slots]
+    sent = []
+    with patch.object(near_duplicates, "map_tiles", wraps=near_duplicates.map_tiles) as tiles:
+        tiles.side_effect = lambda rows, *_: sent.append(rows.count()) or DEFAULT
+        found = multiset(find_near_duplicates(documents(spark, texts), Forest(3, 85)), "doc_id", "component_id")
+    # Each slot that differs takes three of the 198 shingles away.
+    links = np.argwhere(sum(column[:, None] != column for column in slots.T) <= 5)
+    assert found == Counter(enumerate(smallest_reachable(range(3000), links))) and len(links) > 3000
+    bitmaps_sent, sets_sent = sent
+    print(f"{bitmaps_sent} bitmaps and {sets_sent} sets went to tiles")
+    assert sets_sent < len(texts) < bitmaps_sent
+
+
+def test_screening_keeps_every_linked_set_whatever_the_widths():
+    random, forest = Random(27), Forest(min_percent=80)
+    for _ in range(200):
+        pool = [random.getrandbits(64) - 2**63 for _ in range(random.choice([5, 40, 72]))]
+        sets = [set(random.sample(pool, random.randint(len(pool) // 2, len(pool)))) for _ in range(5)]
+        columns = {"component": [{"id": n} for n in range(5)], "size": list(map(len, sets))}
+        kept = forest.screen(pa.record_batch(columns | {"bitmap": parity_bitmaps(pa.array(map(list, sets)))}))
+        pairs = itertools.permutations(enumerate(sets), 2)
+        linked = {n for (n, own), (_, other) in pairs if 100 * len(own & other) >= 80 * len(own | other)}
+        assert linked <= {component["id"] for component in kept["component"].to_pylist()}
+
+
 def test_roots_agree_as_often_as_the_similarity_predicts():
     random, forest = Random(17), Forest(shingle_words=1)
     texts = [

@@ -37,6 +37,8 @@ def annotate(
     @F.arrow_udf(schema)
     def annotations(texts: pa.Array) -> pa.Array:
         parts = [structs(**compute(part)).cast(arrow_type) for part in text_slices(texts, slice_bytes)]
+        # Workers outlive their tasks, and would otherwise keep the most that any operator ever needed.
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     # Behind a generator the function runs once per row, however many later filters use its fields.

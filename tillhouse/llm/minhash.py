@@ -23,6 +23,10 @@ PATH_LABELS = 8
 CACHED_SHINGLES = 1 << 16
 # Overlaps are counted by matrix products over this many distinct shingles at a time.
 MATRIX_COLUMNS = 2048
+# A set's parity bitmap has a power of two of bits, and at least this many for each shingle.
+BITS_PER_SHINGLE = 2
+# So many documents of a tile are screened against all others at a time.
+SCREENED_ROWS = 256
 
 
 def _overlaps(sets: pa.Array) -> np.ndarray:
@@ -43,6 +47,20 @@ def _overlaps(sets: pa.Array) -> np.ndarray:
     return overlaps
 
 
+def parity_bitmaps(sets: pa.Array) -> pa.Array:
+    """For each set, a row of bits of which each of its shingles has flipped one.
+
+    Two sets differ in at least as many shingles as their bitmaps do in bits. A bitmap that is folded onto itself is the
+    one that the set would have at half the width.
+    """
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
+    widths = 1 << np.ceil(np.log2(np.maximum(BITS_PER_SHINGLE * sizes, 8))).astype(np.int64)
+    offsets = arrays.offsets_of(widths)
+    flipped = np.repeat(offsets[:-1], sizes) + (sets.flatten().to_numpy() & np.repeat(widths - 1, sizes))
+    bits = np.packbits(np.bincount(flipped, minlength=offsets[-1]) & 1)
+    return pa.Array.from_buffers(pa.large_binary(), len(sets), [None, pa.py_buffer(offsets // 8), pa.py_buffer(bits)])
+
+
 @dataclass(frozen=True)
 class Forest:
     """Documents are linked if their sets of word shingles have a Jaccard similarity of at least `min_percent`."""
@@ -147,6 +165,24 @@ class Forest:
         found["neighbours"] = arrays.lists(entries["node"].take(other[possible]), offsets)
         return pa.record_batch(found).filter(crowded | (np.diff(offsets) > 0))
 
+    def screen(self, tile: pa.RecordBatch) -> pa.Table:
+        """The rows `(component, size, bitmap)` whose parity bitmaps leave room for a link to another component here."""
+        sizes, widths = tile["size"].to_numpy(), pc.binary_length(tile["bitmap"]).to_numpy()
+        bitmaps = [np.frombuffer(bitmap, np.uint8) for bitmap in tile["bitmap"].to_pylist()]
+        components = np.unique(np.column_stack(tile["component"].flatten()), axis=0, return_inverse=True)[1]
+        survives = np.zeros(len(tile), bool)
+        for width in np.unique(widths):
+            rows = np.flatnonzero((widths >= width) & (self.min_percent * sizes <= 100 * sizes[widths == width].max()))
+            folded = [np.bitwise_xor.reduce(bitmaps[row].reshape(-1, width)) for row in rows]
+            signs, own = 1 - 2 * np.unpackbits(folded, axis=1).astype(np.float32), np.flatnonzero(widths[rows] == width)
+            for some in np.split(own, range(SCREENED_ROWS, len(own), SCREENED_ROWS)):
+                differences, both_sizes = (8 * width - signs[some] @ signs.T) / 2, sizes[rows[some], None] + sizes[rows]
+                possible = self.is_linked((both_sizes - differences) / 2, both_sizes)
+                possible &= components[rows[some], None] != components[rows]
+                survives[rows[some]] |= possible.any(axis=1)
+                survives[rows] |= possible.any(axis=0)
+        return pa.table(tile.drop_columns(["size", "bitmap"]).filter(survives))
+
     def connect(self, tile: pa.RecordBatch) -> pa.Table:
         """For rows `(component, shingles)`: each component, as `high`, with the lowest one that links here lead to."""
         tile = tile.take(np.lexsort([part.to_numpy() for part in reversed(tile["component"].flatten())]))

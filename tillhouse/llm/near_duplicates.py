@@ -6,7 +6,8 @@
    hub, which is enough to connect a group of copies.
 3. Candidates are confirmed on their full sets, and the links give components.
 4. Where a region still spans several components, these are compared exactly, in tiles. Of a crowded region only those
-   documents take part whose rarest shingles leave room for such a link.
+   documents take part whose rarest shingles leave room for such a link. A tile first gets just a small bitmap of each,
+   which bounds their overlaps, and then the full sets of those for which a link is still possible.
 
 So two linked documents end up together whenever they share a root, and no step lists the pairs of a group.
 """
@@ -17,17 +18,19 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from tillhouse.functions.sql import named
-from tillhouse.llm.arrays import lists
+from tillhouse.llm.arrays import lists, slices
 from tillhouse.llm.frames import BROADCAST_KEYS, annotate, broadcast_if_few, id_of, row_identity
-from tillhouse.llm.minhash import Forest
+from tillhouse.llm.minhash import Forest, parity_bitmaps
 from tillhouse.llm.tiles import dealt_into_tiles, map_tiles
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import look_up
 from tillhouse.scratch import materialize, materialized_briefly
 
 NODE = "struct<id: long, content: long>"
+LINK = f"high {NODE}, low {NODE}"
 SKETCH = "size long, digest binary, places array<struct<root: long, path: long>>"
 NEIGHBOURS = f"node {NODE}, root long, depth long, common long, crowded boolean, neighbours array<{NODE}>"
 # A side of a tile holds about this many shingles, or this many documents, at most.
@@ -141,16 +144,31 @@ def _contenders(prefixes: DataFrame) -> DataFrame:
     )
 
 
+def _with_bitmaps(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add the `size`, the parity `bitmap` and the `weight` in a tile of each written member's set."""
+
+    @F.arrow_udf(BinaryType())
+    def bitmaps(shingles: pa.Array) -> pa.Array:
+        parts = slices(shingles, shingles.value_lengths().to_numpy(), BLOCK_SHINGLES)
+        return pa.chunked_array(list(map(parity_bitmaps, parts)), pa.large_binary()).combine_chunks().cast(pa.binary())
+
+    described = sets.join(broadcast_if_few(members.select("node")), "node", "left_semi").select(
+        "node", F.size("shingles").cast("long").alias("size"), bitmaps("shingles").alias("bitmap")
+    )
+    weighed = described.withColumn("weight", F.col("size") + BLOCK_SHINGLES // BLOCK_DOCUMENTS)
+    return materialize(members.join(weighed, "node"), "contenders")
+
+
 def _remaining_links(unsettled: DataFrame, sets: DataFrame, forest: Forest, small: bool) -> DataFrame:
     """Links between components that, together, connect all that any links within the unsettled regions would."""
     in_small_regions = unsettled.where("group IS NOT NULL").withColumn("is_active", F.lit(True))
     crowd = unsettled.where("group IS NULL").drop("group")
-    weights = sets.selectExpr("node", f"size(shingles) + {BLOCK_SHINGLES // BLOCK_DOCUMENTS} AS weight")
     with materialized_briefly(_prefixes(crowd, sets, forest.min_percent, small), "prefixes") as prefixes:
         members = in_small_regions.unionByName(look_up(_contenders(prefixes), crowd, ["node"], small=small))
-        members = materialize(look_up(members, weights, ["node"], small=small), "contenders")
-    dealt = dealt_into_tiles(members, ["group"], BLOCK_SHINGLES).join(sets, "node")
-    return map_tiles(dealt, ["group"], forest.connect, f"high {NODE}, low {NODE}").where("high != low")
+        members = _with_bitmaps(materialize(members, "contenders"), sets)
+    dealt = dealt_into_tiles(members, ["group"], BLOCK_SHINGLES)
+    screened = map_tiles(dealt, ["group"], forest.screen, dealt.drop("size", "bitmap").schema)
+    return map_tiles(screened.join(sets, "node"), ["group"], forest.connect, LINK).where("high != low")
 
 
 def _components(documents: DataFrame, sketches: DataFrame, forest: Forest) -> DataFrame:

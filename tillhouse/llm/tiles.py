@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.sql import named
 from tillhouse.llm.frames import broadcast_if_few
@@ -34,7 +35,7 @@ def dealt_into_tiles(members: DataFrame, group: Sequence[str], block_weight: int
 
 
 def map_tiles(
-    dealt: DataFrame, group: Sequence[str], work: Callable[[pa.RecordBatch], pa.Table], columns: str
+    dealt: DataFrame, group: Sequence[str], work: Callable[[pa.RecordBatch], pa.Table], columns: str | StructType
 ) -> DataFrame:
     def run(tile: pa.Table) -> pa.Table:
         return work(tile.combine_chunks().to_batches()[0])
