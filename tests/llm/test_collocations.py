@@ -79,9 +79,10 @@ def test_any_memory_budget_gives_the_ranks_of_plain_counting(spark, rows, rule,
 def test_no_group_exceeds_the_budget_although_one_word_does(spark):
     random, budget = Random(5), 2000
     rows = [("en", " ".join(random.choice(["the", prose(random, 2)]) for _ in range(100))) for _ in range(200)]
+    rule = PhraseRule(min_count=1, memory_bytes=budget * SUFFIX_BYTES)
     scans, per_slice = [], collocations._per_slice
     with patch.object(collocations, "_per_slice", lambda *scan: scans.append(per_slice(*scan)) or scans[-1]):
-        counts, _ = count_phrases(table(spark, COLUMNS, rows), PhraseRule(min_count=1, memory_bytes=budget * SUFFIX_BYTES))
+        counts, _ = count_phrases(table(spark, COLUMNS, rows), rule)
     expected = plain_counts(rows, 3)["en"]
     assert multiset(counts) == Counter(("en", " ".join(words), count) for words, count in expected.items())
     sizes = [size for _, size in scans[-1].groupBy("group").agg(F.sum(F.size("counts"))).collect()]

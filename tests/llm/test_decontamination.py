@@ -67,7 +67,8 @@ def test_documents_or_spans_are_removed(spark):
 
 def test_a_preamble_that_many_items_share_is_hit_once(spark):
     preamble = " ".join(f"word{n}" for n in range(22))
-    rows, benchmark = documents(spark, [preamble] * 5), table(spark, ITEMS, [(n, f"{preamble} {n}") for n in range(300)])
+    rows = documents(spark, [preamble] * 5)
+    benchmark = table(spark, ITEMS, [(n, f"{preamble} {n}") for n in range(300)])
     assert decontamination._occurrences(rows, decontamination._windows(benchmark, 13)).count() == 5 * 10
     assert [row["item_ids"] for row in records(measure_contamination(rows, benchmark))] == [list(range(300))] * 5
 

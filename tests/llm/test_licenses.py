@@ -35,7 +35,8 @@ def matches(markups: list[str], texts: list[str], free_words: int = 3) -> list[l
 
 
 def labels_of(spark, texts: list[str]) -> list[dict[str, float]]:
-    found = (sorted(row["licenses"], key=lambda m: m["confidence"]) for row in records(find_licenses(documents(spark, texts))))
+    rows = records(find_licenses(documents(spark, texts)))
+    found = (sorted(row["licenses"], key=lambda match: match["confidence"]) for row in rows)
     return [{match["label"]: match["confidence"] for match in own} for own in found]
 
 
@@ -100,7 +101,8 @@ def test_a_license_matches_with_its_own_holder_but_not_with_other_terms(spark):
     assert labels_of(spark, [ISC_HEADER, *altered]) == [{"isc": 1.0}, {}, {}, {}]
     text = f"Ünï \U0001f600 {ISC_HEADER} int main()"
     (match,) = records(find_licenses(documents(spark, ["é", text]).coalesce(1)))[1]["licenses"]
-    assert re.fullmatch(r"Copyright \(c\) 2031.*performance of this software", text[match["start"] : match["end"]], re.S)
+    found = text[match["start"] : match["end"]]
+    assert found.startswith("Copyright (c) 2031") and found.endswith("performance of this software")
 
 
 def test_statements_give_the_version_and_count_more_than_names(spark):

@@ -71,12 +71,14 @@ def rows() -> list[tuple]:
 @pytest.mark.parametrize("arity", [2, 3, 16])
 def test_appending_gives_the_witnesses_of_the_whole_tree(arity):
     for size in [*range(1, 40), 255, 256, 257]:
-        leaves, frontier = [digest(str(n)) for n in range(size)], Frontier(arity, TreeShape(arity, 9).block_height(size))
+        leaves = [digest(str(n)) for n in range(size)]
+        frontier = Frontier(arity, TreeShape(arity, 9).block_height(size))
         for leaf in leaves:
             frontier.append(leaf)
         frontier.close()
         witnesses = frontier.witnesses(size, pa.array([])).to_pylist()
-        assert (frontier.root, [[tuple(step.values()) for step in own] for own in witnesses]) == whole_tree(leaves, arity)
+        steps = [[tuple(step.values()) for step in own] for own in witnesses]
+        assert (frontier.root, steps) == whole_tree(leaves, arity)
 
 
 def test_a_later_sibling_extends_the_open_witnesses():

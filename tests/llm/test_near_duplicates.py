@@ -92,7 +92,7 @@ def test_a_large_group_costs_a_few_comparisons_per_document(spark):
 def test_texts_from_one_template_are_screened_without_their_sets(spark):
     random = Random(26)
     template, slots = fresh_words(random, 200), np.random.default_rng(0).integers(3, size=(3000, 25))
-    texts = [" ".join(f"{word}-{own[n // 8]}" if n % 8 == 4 else word for n, word in enumerate(template)) for own in slots]
+    texts = [" ".join(f"{w}-{own[n // 8]}" if n % 8 == 4 else w for n, w in enumerate(template)) for own in slots]
     sent = []
     with patch.object(near_duplicates, "map_tiles", wraps=near_duplicates.map_tiles) as tiles:
         tiles.side_effect = lambda rows, *_: sent.append(rows.count()) or DEFAULT

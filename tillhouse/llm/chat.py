@@ -105,8 +105,9 @@ def _parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
 
 def _wholes(rows: DataFrame) -> DataFrame:
     """Gather the `turns` of each conversation in order, as its only part."""
-    gathered = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-    return gathered.selectExpr("*", "struct(0L AS stretch, int(NULL) AS slice, 0L AS overflow) AS part", "true is_whole")
+    turns = F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
+    only_part = "struct(0L AS stretch, int(NULL) AS slice, 0L AS overflow) AS part"
+    return rows.groupBy("conv_id").agg(turns).selectExpr("*", only_part, "true AS is_whole")
 
 
 def format_conversations(

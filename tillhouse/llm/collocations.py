@@ -208,7 +208,7 @@ def score_phrases(counts: DataFrame, rule: PhraseRule = PhraseRule()) -> DataFra
 def mine_collocations(documents: DataFrame, rule: PhraseRule = PhraseRule(), top: int | None = None) -> DataFrame:
     """`(lang, rank, phrase, a, l, r, n, score)` of each language's `top` collocations, or of all.
 
-    `count_phrases` and `score_phrases` explain the numbers. Ranks start at 1 and go by the higher score, then the higher
+    `count_phrases` and `score_phrases` explain the numbers. Ranks start at 1 and go by higher score, then higher
     count, then the phrase's UTF-8 bytes. A language without a frequent phrase, like an empty table, gives no rows.
     """
     counts, sizes = count_phrases(documents, rule)

@@ -83,7 +83,7 @@ def _occurrences(documents: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def _hits(documents: DataFrame, windows: DataFrame, rule: ContaminationRule) -> DataFrame:
-    """For each document in which a window occurs: its words, the places of those that are hit, and the sets of items."""
+    """For each document in which a window occurs: its words, the places of those hit, and the sets of items."""
     size = windows.selectExpr(f"sum(octet_length(phrase) + {ENTRY_BYTES})").first()[0]
     shares = math.ceil((size or 1) / rule.max_broadcast_bytes)
     share = F.pmod("window_hash", F.lit(shares))
@@ -129,8 +129,8 @@ def contamination_report(
     `n_words`. `item_ids` names those windows' items, each once; an item without an id hits, but is not named.
     `contaminated` says whether the rule is met. Repeated rows each get their result, and no rows give none.
     """
-    copies = _measures(documents, benchmark, rule).withColumn("copy", F.expr("explode(array_repeat(true, int(copies)))"))
-    return copies.select("doc_id", *MEASURES)
+    copy = F.expr("explode(array_repeat(true, int(copies)))")
+    return _measures(documents, benchmark, rule).withColumn("copy", copy).select("doc_id", *MEASURES)
 
 
 def measure_contamination(
@@ -156,7 +156,8 @@ def remove_spans(
     """All rows, with every hit word and the separators after it cut out of `text`. Other texts are unchanged."""
     pieces = F.regexp_extract_all("row.text", F.lit(f"{WORD}[{SEPARATORS}]*"), 0)
     hits = _hits(documents, _windows(benchmark, rule.window_words), rule)
-    rows = _identified(documents).join(hits, "document", "left").withColumn("pieces", F.when(F.col("n_hit") > 0, pieces))
+    rows = _identified(documents).join(hits, "document", "left")
+    rows = rows.withColumn("pieces", F.when(F.col("n_hit") > 0, pieces))
     clean = F.expr("transform(array_except(sequence(0, size(pieces) - 1), hit_words), place -> pieces[place])")
     cut = F.concat(F.regexp_extract("row.text", f"^[{SEPARATORS}]*", 0), F.array_join(clean, ""))
     text = F.when(F.col("n_hit") > 0, cut).otherwise(F.col("row.text"))

@@ -24,9 +24,9 @@ FINDINGS = """n_words long, licenses array<struct<
 def find_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATES, free_words: int = 30) -> DataFrame:
     """Add the `n_words` of `text` and its `licenses`, one for each match, by start and then by template.
 
-    A match has its template's `label`, `confidence` and place in `templates`, its `first_word` from 0 and its `n_words`,
-    and its `start` and exclusive `end` in code points. Matches may overlap, but one that lies inside another of the same
-    template is left out. A free region of a template stands for up to `free_words` words.
+    A match has its template's `label`, `confidence` and place in `templates`, its `first_word` from 0 and its
+    `n_words`, and its `start` and exclusive `end` in code points. Matches may overlap, but one that lies inside another
+    of the same template is left out. A free region of a template stands for up to `free_words` words.
 
     A null text has no words, and a text of any length is scanned whole. Repeated rows each get their result, and no
     rows give none. Other columns pass through, unless they are named like one of these two.
@@ -61,7 +61,7 @@ def drop_licensed(
     min_confidence: float = STATEMENT,
     templates: Sequence[Template] = TEMPLATES,
 ) -> DataFrame:
-    """The rows, unchanged in all columns, in whose `text` none of the labels is found with at least `min_confidence`."""
+    """The rows, unchanged, in whose `text` none of the labels is found with at least `min_confidence`."""
     unknown = set(labels) - {template.label for template in templates}
     if unknown:
         raise ValueError(f"No template has the label {', '.join(sorted(unknown))}.")

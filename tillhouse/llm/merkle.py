@@ -65,7 +65,7 @@ def fold_witness(leaf: Column, witness: Column) -> Column:
 
 
 class Frontier:
-    """A tree of a given height that grows by appends. `steps[level][n]` is the witness step of that level's n-th node."""
+    """A tree of a given height that grows by appends. `steps[level][n]` is the witness step of a level's n-th node."""
 
     def __init__(self, arity: int, height: int):
         self.arity, self.height = arity, height

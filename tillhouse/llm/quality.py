@@ -121,7 +121,7 @@ def fit_quality(
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Add `score`, the probability that `text` has label 1. Null, empty and blank texts all score alike.
 
-    Repeated rows each get their score, and no rows give none. An input column `score` is replaced; rename it to keep it.
+    Repeated rows each get their score, and no rows give none. An input column `score` is replaced.
     """
     # Both layers are linear, so tasks only need each embedding's effect on the difference of the two logits.
     effects = (model.embeddings @ (model.output[:, 1] - model.output[:, 0])).astype(float)

@@ -1,7 +1,7 @@
 """Score texts for toxicity with a string-kernel support vector machine that is trained on labelled sentences.
 
-A sentence is as toxic as its worst window, and a document as its worst sentence, so an insult is not diluted by the text
-around it. In training, every window of a clean sentence must therefore be on the clean side, and one of each toxic
+A sentence is as toxic as its worst window, and a document as its worst sentence, so an insult is not diluted by the
+text around it. In training, every window of a clean sentence must therefore be on the clean side, and one of each toxic
 sentence, its witness, on the other (multiple-instance learning, Andrews et al. 2002).
 
 There are two kinds of window, with a machine each: words, and the `passages` that hold a much-used witness with gaps,
