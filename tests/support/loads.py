@@ -22,7 +22,9 @@ class Stopped(BaseException):
     """Stands for the process being killed."""
 
 
-def landed(spark: SparkSession, *files: tuple[str, str, bytes], feed: str = "sales", day: date = LAST_WEEK) -> DataFrame:
+def landed(
+    spark: SparkSession, *files: tuple[str, str, bytes], feed: str = "sales", day: date = LAST_WEEK
+) -> DataFrame:
     """Files of `(marketplace, report_id, payload)` that landed a minute apart."""
     rows = [
         {"file_id": n, "feed": feed, "marketplace": place, "report_date": day, "report_id": report}

@@ -85,7 +85,9 @@ def test_a_margin_goes_by_the_whole_quote_in_force_and_the_marketplaces_currency
         "stg_sales": sold,
         "marketplaces": [place | {"country": "CA"}],
         "dim_product": [place | {"product_id": n, "asin": "A", "sku": sku} for n, sku in enumerate("ST")],
-        "supply_terms": [place | {"id": n, "sku": "S", "valid_from": d, "unit_cost": c} for n, (d, c) in enumerate(quoted)],
+        "supply_terms": [
+            place | {"id": n, "sku": "S", "valid_from": day, "unit_cost": cost} for n, (day, cost) in enumerate(quoted)
+        ],
     }
     margins = tuples(weekly_gross_margin(spark, write_tables(tmp_path, tables)), "start_date", "cost", "margin")
     assert [row[1:] for row in margins] == [(None, None), (2, 8), (6, 4), (6, None), (None, None)]

@@ -1,4 +1,4 @@
-"""Folders of raw files: listing and storing them, and loading only what is new. All files are made up for the tests."""
+"""Folders of raw files: listing and storing them, and loading only what is new. All are made up for the tests."""
 
 import os
 import threading
@@ -45,13 +45,14 @@ def test_a_growing_folder_loads_like_brute_force_although_a_run_is_stopped(spark
 
     folders.write_folder(frame(spark, "s3_key string, payload binary", states[0].items()), folder)
     first = raw_files.ingest_new_files(empty_warehouse, folder, NOW)
-    assert_same_rows(first.select("s3_key", "loaded", "rows_parsed", "keys_added"), [f for f in opened if f["run"] == 1])
+    columns = ("s3_key", "loaded", "rows_parsed")
+    assert_same_rows(first.select(*columns, "keys_added"), [file for file in opened if file["run"] == 1])
 
     folders.write_folder(frame(spark, "s3_key string, payload binary", states[1].items()), folder)
     with patch.object(raw_files, "_record", side_effect=Stopped), pytest.raises(Stopped):
         raw_files.ingest_new_files(empty_warehouse, folder, NOW)
     second = raw_files.ingest_new_files(empty_warehouse, folder, NOW)
-    assert_same_rows(second.select("s3_key", "loaded", "rows_parsed"), [f for f in opened if f["run"] == 2])
+    assert_same_rows(second.select(*columns), [file for file in opened if file["run"] == 2])
 
     for feed, (spec, columns) in STAGED.items():
         assert_same_rows(empty_warehouse[spec].read().select(*columns, "s3_key"), staged[feed])

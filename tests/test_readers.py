@@ -125,9 +125,11 @@ def test_ordinary_documents_never_go_the_careful_way(spark):
 
 def test_both_tiers_read_random_values_like_a_strict_json_parser(spark):
     random = Random(8)
-    numbers = ["0", "-0", "7", "2.5", "-0.005", "9999.995", "999999999.5", "2147483647", "1e2", "0.1" + "9" * 25, "null"]
+    numbers = ["0", "-0", "7", "2.5", "-0.005", "9999.995", "999999999.5", "2147483647", "1e2", "null"]
+    numbers.append("0.1" + "9" * 25)
     texts = ['""', '"A"', '"null"', '"\\n"', "null"]
-    others = ['"1,000"', '" 7"', '"+7"', '"07"', '"7."', '".5"', '"7\\n"', '"NaN"', '"\\u0037"', "true", "[]", "{}", "[7]"]
+    others = ['"1,000"', '" 7"', '"+7"', '"07"', '"7."', '".5"', '"7\\n"', '"NaN"', '"\\u0037"']
+    others += ["true", "[]", "{}", "[7]"]
 
     def field(name: str, usual: list[str]) -> str:
         spelled = name if random.random() < 0.95 else f"\\u{ord(name[0]):04x}{name[1:]}"
@@ -151,7 +153,8 @@ def test_both_tiers_read_random_values_like_a_strict_json_parser(spark):
     expected = [{"file_id": n, "reason": reason} | [*rows, blank][0] for n, (reason, rows) in enumerate(verdicts)]
     for doubt in (documents._is_doubtful, lambda *_: "true"):
         with patch.object(documents, "_is_doubtful", doubt):
-            assert_same_rows(parse_sales_files(files_of(spark, payloads)).lines.select("file_id", "reason", *blank), expected)
+            lines = parse_sales_files(files_of(spark, payloads)).lines
+            assert_same_rows(lines.select("file_id", "reason", *blank), expected)
             parsed = parse_catalog_items(frame(spark, "payload string", zip(items))).drop("reason")
             assert_same_rows(parsed, [formats.catalog_item(text.encode()) | {"payload": text} for text in items])
 

@@ -101,7 +101,8 @@ def test_a_report_writes_only_its_skus_and_only_changes_travel_on(empty_warehous
 
     # S04 leaves A4, which falls back on its other SKU although the report names neither.
     with patch.object(listings, "with_listed_skus", wraps=listings.with_listed_skus) as compare:
-        assert seller.refresh({"S04": "A1"}) == {"stg_listings": ["S04"], "dim_product": ["T04"], "identity_map": ["T04"]}
+        written = seller.refresh({"S04": "A1"})
+    assert written == {"stg_listings": ["S04"], "dim_product": ["T04"], "identity_map": ["T04"]}
     assert tuples(compare.call_args.args[0], "asin") == [("A1",), ("A4",)]
     moved = empty_warehouse[STG_LISTINGS].read().where("sku = 'S04'")
     assert tuples(moved, "asin", "datediff(updated_at, loaded_at)") == [("A1", 2)]

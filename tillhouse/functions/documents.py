@@ -134,7 +134,7 @@ def _shortened(number: str) -> str:
 
 def _digits(leaf: str) -> str:
     """A JSON number, or a string holding just one, as a text that can be cast; empty for any other value."""
-    written = rf"""lower(regexp_extract(replace(to_json({leaf}), seal), r'^"?({_NUMBER})"?\z', 1))"""
+    written = rf"""replace(regexp_extract(replace(to_json({leaf}), seal), r'^"?({_NUMBER})"?\z', 1), 'E', 'e')"""
     return _let("n", written, f"IF(length(n) > 30 OR contains(n, 'e'), {_shortened('n')}, n)")
 
 
@@ -194,9 +194,9 @@ def _parse_carefully(source: str, shape: dict) -> str:
 def parse_document(text: str, shape: dict) -> str:
     """A struct of the text's first `fault`, and the `document` in its declared types, which counts only without one.
 
-    The fault is 'bad_json' unless the text is exactly one JSON object, 'wrong_shape' if a declared array, object or text
-    is another kind of value, and 'bad_value' if a number is none or does not fit. A string that holds just a number is
-    that number, and numbers are rounded half away from zero. Missing fields are null, and unknown ones are ignored.
+    The fault is 'bad_json' unless the text is exactly one JSON object, 'wrong_shape' if a declared array, object or
+    text is another kind of value, and 'bad_value' if a number is none or does not fit. A string that holds just a
+    number is that number, and numbers are rounded half away from zero. Missing fields are null, unknown ones ignored.
     """
     direct = _sole_object("source", "''", shape, _rounding_type)
     unsealed = f"struct({listed(f'plain.{name}' for name in shape)})"

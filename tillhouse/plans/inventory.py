@@ -12,7 +12,8 @@ from tillhouse.operators.facts import inventory_facts
 from tillhouse.operators.marketplaces import Marketplaces, marketplace_outcomes, within
 from tillhouse.operators.merges import last_per_key, upsert
 from tillhouse.plans.archiving import EXTENT, Extent
-from tillhouse.plans.loading import Gate, Staged, audited_load, insert_absent, open_gate
+from tillhouse.plans.loading import Staged, audited_load, insert_absent
+from tillhouse.plans.overlap import Gate, open_gate
 from tillhouse.reports.inventory import inventory_summary
 from tillhouse.schemas import DIM_PRODUCT, FCT_INVENTORY, SNAPSHOT_KEY, STG_INVENTORY
 from tillhouse.scratch import materialize_observed

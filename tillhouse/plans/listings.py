@@ -17,7 +17,7 @@ from tillhouse.operators.joins import at_least, entry_bytes, sized
 from tillhouse.operators.marketplaces import Marketplaces, marketplace_outcomes, within
 from tillhouse.operators.merges import last_per_key
 from tillhouse.plans.archiving import EXTENT, Extent, archive_files, quarantine_rejected
-from tillhouse.plans.overlap import side_by_side
+from tillhouse.plans.overlap import Gate, open_gate, side_by_side, started
 from tillhouse.reports.products import sku_coverage
 from tillhouse.schemas import (
     ARRIVAL,
@@ -51,7 +51,7 @@ class StagedListings:
 
 @dataclass(frozen=True)
 class SkuUpdate:
-    """A table's `rows` after an update, and the `changes`: the key, `product_id` and `new_sku` of those that got one."""
+    """A table's `rows` after an update, and the `changes`: key, `product_id` and `new_sku` of those that got one."""
 
     rows: DataFrame
     changes: DataFrame
@@ -107,16 +107,24 @@ def _repeated_skus(staging: Table) -> DataFrame:
 
 
 def stage_listings(
-    warehouse: Warehouse, files: DataFrame, run_at: datetime, order: Iterable[str] = tuple(ARRIVAL)
+    warehouse: Warehouse,
+    files: DataFrame,
+    run_at: datetime,
+    order: Iterable[str] = tuple(ARRIVAL),
+    gate: Gate = open_gate,
 ) -> StagedListings:
     """Upsert each reported SKU's last row by `order`, keeping its `id` and first `loaded_at`.
 
     These two are all that is read of the stored rows, whose raw records stay where they are.
     """
     staging, key, now = warehouse[STG_LISTINGS], list(SKU_KEY), literal(run_at)
-    parsed, mended = side_by_side(
-        warehouse.spark, lambda: parse_listings_files(files).materialized(key=key), lambda: _repeated_skus(staging)
-    )
+
+    def parse() -> ParsedFiles:
+        planned = parse_listings_files(files)
+        gate()
+        return planned.materialized(key=key)
+
+    parsed, mended = side_by_side(warehouse.spark, parse, lambda: _repeated_skus(staging))
     reported = sized(parsed.rows.select(*key), parsed.tally.key_bytes)
     replaced = staging.read().join(reported, key, "left_semi")
     kept = replaced.groupBy(*key).agg(*named(id="max_by(id, struct(updated_at, id))", loaded_at="min(loaded_at)"))
@@ -193,8 +201,8 @@ def refresh_listings(
 
     newly_read, listed_products = read.read().limit(0), None
     if seen.id_bytes:
-        archive_files(warehouse, files, Extent(**vars(seen)))
-        staged = stage_listings(warehouse, files, run_at)
+        archived = started(warehouse.spark, lambda: archive_files(warehouse, files, Extent(**vars(seen)))).result
+        staged = stage_listings(warehouse, files, run_at, gate=archived)
         newly_read = staged.parsed.files.join(read.read(), key, "left_anti")
         listed_products = staged.products if staged.parsed.tally.accepted else None
 

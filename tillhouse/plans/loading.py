@@ -13,18 +13,11 @@ from tillhouse.functions.sql import literal, named
 from tillhouse.operators.merges import rows_to_insert
 from tillhouse.plans.archiving import Extent, archive_files, quarantine_rejected
 from tillhouse.plans.job_log import log_downloaded, log_outcomes
-from tillhouse.plans.overlap import side_by_side, started
+from tillhouse.plans.overlap import Gate, side_by_side, started
 from tillhouse.schemas import ARRIVAL, TableSpec
 from tillhouse.sources.parsed import ParsedFiles
 from tillhouse.sources.warehouse import Warehouse
 
-# Returns once some files may be opened, and raises if they never may.
-Gate = Callable[[], None]
-
-
-def open_gate() -> None:
-    """The gate of files that need not wait for anything."""
-
 
 @dataclass(frozen=True)
 class Staged:

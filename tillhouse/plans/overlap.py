@@ -8,6 +8,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Returns once a step may go ahead, and raises if it never may. The `result` of a started action is one.
+Gate = Callable[[], object]
+
+
+def open_gate() -> None:
+    """The gate of a step that need not wait for anything."""
+
 
 def started(spark: SparkSession, action: Callable[[], Any]) -> Future:
     """Start an action in a thread of its own, with the caller's job group and scratch folder."""

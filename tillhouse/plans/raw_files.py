@@ -57,7 +57,7 @@ BY_PERIOD, BY_REPORT = "period", "report"
 
 @dataclass(frozen=True)
 class _FeedLoad:
-    """A feed's `verdicts`, its parsed `rows`, and those of them that were `first` with their key. All have `file_id`."""
+    """A feed's `verdicts`, its parsed `rows`, and those that were `first` with their key. All have `file_id`."""
 
     verdicts: DataFrame
     rows: DataFrame
@@ -153,7 +153,8 @@ def _with_manifest_digest(listing: DataFrame, manifest: DataFrame | None) -> Dat
         return listing.selectExpr("*", f"'{BY_REPORT}' AS loaded_as")
     entry = (name for name in ("report_id", "document_id", "file_checksum") if name in manifest.columns)
     digests = manifest.groupBy("s3_key").agg(*named(digest=f"sum(CAST(xxhash64({listed(entry)}) AS decimal(20)))"))
-    return listing.join(digests, "s3_key", "left").selectExpr(*LISTING, f"concat_ws(':', '{BY_REPORT}', digest) loaded_as")
+    loaded_as = f"concat_ws(':', '{BY_REPORT}', digest) AS loaded_as"
+    return listing.join(digests, "s3_key", "left").selectExpr(*LISTING, loaded_as)
 
 
 def ingest_sales_files(warehouse: Warehouse, folder: Archive, manifest: DataFrame | None, run_at: datetime) -> Staged:

@@ -23,9 +23,9 @@ from tillhouse.operators.marketplaces import (
 )
 from tillhouse.plans.archiving import EXTENT, Extent, archive_files
 from tillhouse.plans.job_log import log_downloaded
-from tillhouse.plans.loading import Gate, Staged, audited_load, insert_absent, open_gate
-from tillhouse.plans.overlap import side_by_side
-from tillhouse.schemas import ARRIVAL, JOB_LOG, STAGED_REPORTS, STG_SALES
+from tillhouse.plans.loading import Staged, audited_load, insert_absent
+from tillhouse.plans.overlap import Gate, open_gate, side_by_side
+from tillhouse.schemas import JOB_LOG, STAGED_REPORTS, STG_SALES
 from tillhouse.scratch import materialize_observed
 from tillhouse.sources.inputs import landed_reports
 from tillhouse.sources.parsed import ParsedFiles
@@ -169,7 +169,8 @@ def backfill_sales(
     missing = missing_weeks(calendar, warehouse[STG_SALES].read())
     missing, gaps = materialize_observed(missing, "missing-weeks", size=entry_bytes("marketplace"))
     wanted = missing.selectExpr("marketplace", "start_date AS report_date")
-    files = join_evenly(landed_reports(report_files, SALES), wanted, wanted.columns, ["file_id"], "left_semi", gaps.size)
+    files = landed_reports(report_files, SALES)
+    files = join_evenly(files, wanted, wanted.columns, ["file_id"], "left_semi", gaps.size)
     files, seen = materialize_observed(files, "landed", **EXTENT)
     counts = _load(warehouse, files, Extent(**vars(seen)), run_at).file_counts(**SALES_TOTALS)
 

@@ -230,7 +230,9 @@ def approx_conversion_quantiles(weekly: DataFrame, products: DataFrame, accuracy
     )
 
 
-def gross_margins(weekly: DataFrame, products: DataFrame, supply_terms: DataFrame, marketplaces: DataFrame) -> DataFrame:
+def gross_margins(
+    weekly: DataFrame, products: DataFrame, supply_terms: DataFrame, marketplaces: DataFrame
+) -> DataFrame:
     """Each product week's `cost` of the units sold, at the unit cost in force on its first day, and its `margin`.
 
     The SKU is the dimension's. There is no margin where the revenue is in another currency than the marketplace's own.

@@ -39,6 +39,7 @@ def parse_catalog_items(responses: DataFrame) -> DataFrame:
     These are null for an unreadable `payload`, whose `reason` is 'bad_json' or, for a JSON object, 'wrong_shape'.
     """
     parsed = once(parse_document("try_validate_utf8(payload)", ITEM_SHAPE))
+    firsts = [f"{first_array_value(f'item.{array}', field)} AS {name}" for name, (array, field) in FIRST_VALUES.items()]
     return (
         spread(responses)
         .selectExpr("*", f"{parsed} AS parsed")
@@ -47,6 +48,6 @@ def parse_catalog_items(responses: DataFrame) -> DataFrame:
             "* EXCEPT (item)",
             "reason IS NULL AS readable",
             f"{resolve_parent_asin('item.relationships')} AS parent_asin",
-            *(f"{first_array_value(f'item.{array}', field)} AS {name}" for name, (array, field) in FIRST_VALUES.items()),
+            *firsts,
         )
     )

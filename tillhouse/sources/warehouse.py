@@ -123,7 +123,7 @@ class Table:
             parts.append(self._conform(adopted) if self.spec.derived else adopted)
         rows = reduce(DataFrame.union, parts)
         if version.upserts:
-            newest = self._newest(version.upserts)
+            newest = self._newest(version.upserts) if len(version.upserts) > 1 else self._scan(version.upserts)
             rows = rows.join(newest, list(self.spec.key), "left_anti").select(*newest.columns).union(newest)
         return rows if marketplace is None else rows.where(f"marketplace = {literal(marketplace)}")
 

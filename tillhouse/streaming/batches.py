@@ -18,7 +18,7 @@ def start(
 ) -> StreamingQuery:
     """Pass each micro-batch to `load`: every `interval`, such as '5 minutes', or else until the stream has caught up.
 
-    Progress is kept beside the table, so starting the same job again resumes it. A batch leaves no scratch files behind.
+    Progress is kept beside the table, so starting the same job again resumes it. A batch leaves no scratch files.
     """
 
     def load_and_tidy(batch: DataFrame, _number: int) -> None:
