@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.arrays import Words, segment_sums
-from tillhouse.llm.frames import SLICE_BYTES, annotate, whole_text
+from tillhouse.llm.frames import annotate, whole_text
 from tillhouse.scratch import materialized_briefly
 
 UNDETERMINED = "und"
@@ -52,6 +52,8 @@ BORROWED = 0.02
 # The most that one word's spelling can count against a language, and what a wrong script counts, in nats.
 MAX_WORD_COST, WRONG_SCRIPT_COST = 6.0, 1000.0
 LANE_WORDS = 250
+# Scoring takes some fifty bytes for each byte of a slice of texts.
+SLICE_BYTES = 2 << 20
 PREDICTION = "lang_pred string, score double, lang_spans array<struct<lang: string, start: long, end: long>>"
 
 
@@ -186,13 +188,23 @@ def _feature_counts(texts: pa.Array) -> np.ndarray:
 
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for lang in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            counts = sum(map(_feature_counts, arrays.text_slices(texts, SLICE_BYTES)))
+    """Add up a task's counts before they become rows, for as many languages at a time as a model can hold."""
+    totals = {}
+
+    def flushed() -> Iterator[pa.RecordBatch]:
+        while totals:
+            lang, counts = totals.popitem()
             seen = np.flatnonzero(counts)
             yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "feature": seen, "n": counts[seen]})
 
+    for batch in batches:
+        for lang in batch["lang"].unique().to_pylist():
+            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
+            totals[lang] = sum(map(_feature_counts, arrays.text_slices(texts, SLICE_BYTES)), totals.get(lang, 0))
+            if len(totals) > MAX_LANGUAGES:
+                yield from flushed()
+    yield from flushed()
+
 
 def fit_languages(documents: DataFrame) -> LanguageModel:
     """Count the n-grams and scripts of all texts that have a `lang`. Without any, the model only ever says `und`."""

@@ -35,6 +35,7 @@ SKETCH = "size long, digest binary, places array<struct<root: long, path: long>>
 NEIGHBOURS = f"node {NODE}, root long, depth long, common long, crowded boolean, neighbours array<{NODE}>"
 # A side of a tile holds about this many shingles, or this many documents, at most.
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1 << 19, 1 << 10
+SLICE_BYTES = 2 << 20
 
 
 def _texts(documents: DataFrame) -> DataFrame:
@@ -81,8 +82,11 @@ def _shingle_sets(documents: DataFrame, nodes: DataFrame, forest: Forest) -> Dat
     """The sets of these nodes only. Reading the texts again costs less than storing every set would."""
     wanted = broadcast_if_few(materialize(nodes.distinct(), "candidate-nodes"))
     texts = _texts(documents).join(wanted, "node", "left_semi").dropDuplicates(["node"])
-    sets = annotate(texts, lambda part: {"shingles": lists(*forest.shingle_sets(part))}, "shingles array<long>")
-    return sets.drop("text")
+
+    def shingle(part: pa.Array) -> dict[str, pa.Array]:
+        return {"shingles": lists(*forest.shingle_sets(part))}
+
+    return annotate(texts, shingle, "shingles array<long>", slice_bytes=SLICE_BYTES).drop("text")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
@@ -190,7 +194,8 @@ def _components(documents: DataFrame, sketches: DataFrame, forest: Forest) -> Da
 
 @contextmanager
 def _sketches(documents: DataFrame, forest: Forest) -> Iterator[DataFrame]:
-    with materialized_briefly(annotate(_texts(documents), forest.sketch, SKETCH).drop("text"), "sketches") as sketches:
+    sketched = annotate(_texts(documents), forest.sketch, SKETCH, slice_bytes=SLICE_BYTES)
+    with materialized_briefly(sketched.drop("text"), "sketches") as sketches:
         yield sketches
 
 
