@@ -17,12 +17,20 @@ from tillhouse.llm.queries import read_table
 from tillhouse.scratch import materialize
 from tillhouse.session import build_session
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """An executor holds several copies of each batch of texts, so keep them small unless the session says otherwise."""
+    spark.conf.set(ARROW_BATCH_BYTES, spark.conf.get(ARROW_BATCH_BYTES, "8m"))
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents that name theirs, and drop texts that are in none of them.
 
     Texts that are null or have no letter go, and repeated rows share their fate. If no row names a language, all stay.
     """
+    _use_small_batches(spark)
     return language.keep_identified(docs, language.fit_languages(docs))
 
 
@@ -31,6 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A null id comes last, equal ids go by a hash of the text, and one of repeated rows stays. Wordless texts all stay.
     """
+    _use_small_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
@@ -43,7 +52,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, and bring `n_chars` up to date wherever there is a text. Every row stays, null texts as null."""
+    """Mask credentials, and bring `n_chars` up to date wherever there is a text. All rows stay, null texts too."""
     return secret_scan.redact_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
