@@ -130,6 +130,9 @@ class SlowStore:
         self.local, self.lock, self.under_way, self.most_at_once = fs.LocalFileSystem(), threading.Lock(), 0, 0
         self.get_file_info = self.local.get_file_info
 
+    def create_dir(self, path: str) -> None:
+        raise AssertionError("An object store has no folders to make.")
+
     def open_output_stream(self, path: str, compression: None):
         with self.lock:
             self.under_way += 1
@@ -158,3 +161,21 @@ def test_large_files_are_not_fetched_side_by_side(tmp_path):
     store = SlowStore()
     requests = [(lambda: store.open_output_stream(f"{tmp_path}/x", None).close(), folders.BATCH_BYTES // 2)] * 6
     assert len(list(folders._overlapped(requests))) == 6 and store.most_at_once <= 2
+
+
+def test_quick_requests_stay_in_the_task_and_slow_ones_move_to_threads():
+    def threads_used(seconds: list[float]) -> list[bool]:
+        ticks = [tick for taken in seconds for tick in (0, taken)]
+        with patch.object(folders, "time", Mock(perf_counter=Mock(side_effect=ticks))):
+            used = folders._overlapped((threading.get_ident, 0) for _ in seconds)
+            return [thread != threading.get_ident() for thread in used]
+
+    assert not any(threads_used([1, *[0] * 8, 1, 0, 0]))
+    assert threads_used([0, 1, 0, 1, 0, 0]) == [False] * 4 + [True] * 2
+
+
+def test_a_task_makes_each_folder_once(tmp_path):
+    files = Mock(wraps=fs.LocalFileSystem(), type_name="local")
+    batches = [pa.record_batch({"s3_key": [f"{n % 2}/{n}.json"], "payload": [b"{}"]}) for n in range(6)]
+    assert len(list(folders.store_batches(files, str(tmp_path), batches))) == 6
+    assert files.create_dir.call_count == 2 and len(list(tmp_path.glob("*/*.json"))) == 6

@@ -13,11 +13,12 @@ import math
 import os
 import posixpath
 import re
+import time
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import lru_cache, partial
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -35,6 +36,9 @@ _STAGE_DEPTHS = (3, 6, math.inf)
 _ENTRIES_PER_BATCH = 10_000
 # How many requests to the file system a task has under way. A remote one spends most of each on the round trip.
 REQUESTS_AT_ONCE = 16
+# A local disk answers faster than a request is handed to a thread. So requests overlap only once a file system has
+# shown itself slow: two of the last eight have each taken longer than this.
+SLOW_SECONDS = 0.001
 # What file systems allow for a name, and what object stores allow for a path less room for the folder's own.
 _MAX_NAME_BYTES, _MAX_KEY_BYTES = 255, 768
 _ESCAPED = re.compile(r"[0-9a-f]{64}\.escaped(-key)?")
@@ -54,11 +58,25 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return files, path.rstrip("/")
 
 
+def _while_quick(requests: Iterator[tuple[Callable, int]]) -> Iterator:
+    """Carry out requests one by one until they prove slow, and leave the rest in the iterator."""
+    were_slow = deque(maxlen=8)
+    for request, _ in requests:
+        began = time.perf_counter()
+        result = request()
+        were_slow.append(time.perf_counter() - began > SLOW_SECONDS)
+        yield result
+        if sum(were_slow) >= 2:
+            return
+
+
 def _overlapped(requests: Iterable[tuple[Callable, int]]) -> Iterator:
     """Carry out `(request, bytes that it brings)` pairs side by side, and give their results in order.
 
     At most `REQUESTS_AT_ONCE` are under way, and beyond the first only as many as bring `BATCH_BYTES` together.
     """
+    requests = iter(requests)
+    yield from _while_quick(requests)
     with ThreadPoolExecutor(REQUESTS_AT_ONCE) as pool:
         running, sizes = deque(), deque()
         for request, size in requests:
@@ -167,7 +185,7 @@ def _read(files: fs.FileSystem, path: str) -> bytes:
         return stream.read()
 
 
-def _write(files: fs.FileSystem, root: str, name: str, content: pa.Buffer) -> None:
+def _write(files: fs.FileSystem, root: str, make_folder: Callable[[str], None], name: str, content: pa.Buffer) -> None:
     """Store a file so that readers see all of it or none. Object stores do that by themselves.
 
     A file that has these bytes already is left as it is. The draft lies at the top, so that one left by a lost executor
@@ -177,7 +195,7 @@ def _write(files: fs.FileSystem, root: str, name: str, content: pa.Buffer) -> No
     if files.get_file_info(path).size == content.size and _read(files, path) == content.to_pybytes():
         return
     if files.type_name in ("local", "hdfs"):
-        files.create_dir(posixpath.dirname(path))
+        make_folder(posixpath.dirname(path))
         draft = f"{root}/.{uuid.uuid4().hex}.draft"
     with files.open_output_stream(draft, compression=None) as stream:
         stream.write(content)
@@ -200,18 +218,19 @@ def _stored_name(key: str) -> str:
     return posixpath.join(prefix if _is_plain(prefix) else "", f"{hashlib.sha256(key.encode()).hexdigest()}.escaped")
 
 
-def _store(files: fs.FileSystem, root: str, key: str, content: pa.Buffer) -> None:
+def _store(write: Callable[[str, pa.Buffer], None], key: str, content: pa.Buffer) -> None:
     if (name := _stored_name(key)) != key:
-        _write(files, root, f"{name}-key", pa.py_buffer(key.encode()))
-    _write(files, root, name, content)
+        write(f"{name}-key", pa.py_buffer(key.encode()))
+    write(name, content)
 
 
 def store_batches(files: fs.FileSystem, root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What a task does for `storing`. A batch's files are written side by side, and its rows follow when all are."""
+    write = partial(_write, files, root, lru_cache(files.create_dir))
     for batch in batches:
         wanted = batch.filter(batch["payload"].is_valid())
         contents = {key: payload.as_buffer() for key, payload in zip(wanted["s3_key"].to_pylist(), wanted["payload"])}
-        list(_overlapped((partial(_store, files, root, *content), 0) for content in contents.items()))
+        list(_overlapped((partial(_store, write, *content), 0) for content in contents.items()))
         yield batch.drop_columns("payload")
 
 
