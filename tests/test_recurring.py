@@ -1,6 +1,7 @@
 """A job that runs again costs what is new, and still gives what a run over everything would."""
 
 import json
+import threading
 from datetime import date, timedelta
 from pathlib import Path
 from unittest.mock import PropertyMock, patch
@@ -8,23 +9,25 @@ from unittest.mock import PropertyMock, patch
 import pytest
 from pyspark.sql import Observation
 
-from tests.support.loads import GOOD, Stopped, landed, table_calls
+from tests.support.loads import CUT_GZIP, GOOD, Stopped, landed, table_calls
 from tests.support.odd_tables import LAST_WEEK, NOW
 from tests.support.tables import assert_same_rows, frame, tuples
 from tillhouse import scratch
 from tillhouse.feeds import INVENTORY, SALES
 from tillhouse.operators.identity import latest_parents
-from tillhouse.plans import catalog, job_log, listings, sales, weekly
-from tillhouse.plans.overlap import side_by_side
+from tillhouse.plans import catalog, inventory, job_log, listings, loading, sales, sales_fact, weekly
+from tillhouse.plans.overlap import Milestone, side_by_side
 from tillhouse.plans.setup import set_up
 from tillhouse.plans.sold_products import sold_products
 from tillhouse.schemas import (
     CATALOG_RESPONSES,
     DIM_PRODUCT,
+    FCT_SALES,
     IDENTITY_MAP,
     JOB_EVENTS,
     MARKETPLACES,
     REPORT_FILES,
+    STG_CATALOG,
     STG_LISTINGS,
     STG_SALES,
 )
@@ -138,7 +141,76 @@ def test_the_weekly_run_takes_few_spark_jobs(spark, warehouse, inputs):
         assert not weekly.weekly_refresh(warehouse, *tables, NOW).errors
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
-    assert 50 < len(context.statusTracker().getJobIdsForGroup("weekly")) <= 110
+    assert 50 < len(context.statusTracker().getJobIdsForGroup("weekly")) <= 108
+
+
+def test_a_milestone_lets_others_go_on_or_hands_them_the_error():
+    with Milestone() as ended:
+        pass
+    with pytest.raises(Stopped), Milestone() as passed:
+        passed.reach()
+        raise Stopped
+    with pytest.raises(Stopped), Milestone() as missed:
+        raise Stopped
+    ended.wait()
+    passed.wait()
+    with pytest.raises(Stopped):
+        missed.wait()
+
+
+def test_weekly_steps_start_once_their_tables_are_final(warehouse, inputs, monkeypatch):
+    def hold_back(module, slow: str, until: str) -> None:
+        """Let the end of one step wait for the start of the next, which only works out if the two overlap."""
+        begun, finish, begin = threading.Event(), getattr(module, slow), getattr(weekly, until)
+
+        def finish_late(*arguments):
+            assert begun.wait(60), f"{until} waited for {slow}"
+            return finish(*arguments)
+
+        monkeypatch.setattr(module, slow, finish_late)
+        monkeypatch.setattr(weekly, until, lambda *arguments, **named: begun.set() or begin(*arguments, **named))
+
+    hold_back(loading, "log_outcomes", until="refresh_catalog")
+    hold_back(catalog, "build_identity_map", until="build_sales_fact")
+    run = weekly.weekly_refresh(warehouse, inputs[REPORT_FILES], inputs[CATALOG_RESPONSES], inputs[MARKETPLACES], NOW)
+    assert not run.errors and not run.fact_update.counts.isEmpty()
+
+    # The fact saw the final staging and dimension, so building it again has nothing to write.
+    with table_calls("_write") as writes:
+        again = sales_fact.build_sales_fact(warehouse, NOW)
+    assert not writes and again.counts.isEmpty()
+    assert_same_rows(again.fact.select(*FCT_SALES.columns), run.fact_update.fact)
+
+
+def test_no_step_goes_ahead_after_the_sales_load_was_stopped(warehouse, inputs):
+    with patch.object(weekly, "ingest_sales", side_effect=Stopped), table_calls("_write") as writes:
+        with patch.object(weekly, "ingest_inventory"), pytest.raises(Stopped):
+            weekly.weekly_refresh(warehouse, inputs[REPORT_FILES], inputs[CATALOG_RESPONSES], ["US"], NOW)
+    assert not writes
+
+
+def test_documents_are_staged_only_once_archived_and_only_while_new(spark, warehouse):
+    fetched = {"response_id": 1, "marketplace": "US", "asin": "A1", "fetched_at": NOW, "payload": "{}"}
+    responses = frame(spark, CATALOG_RESPONSES, [fetched])
+    with patch.object(catalog, "archive_files", side_effect=Stopped), pytest.raises(Stopped):
+        catalog.refresh_catalog(warehouse, responses, ["US"], NOW)
+    assert warehouse[STG_CATALOG].read().isEmpty()
+
+    for also_written in ({"archive_manifest", "stg_catalog"}, set()):
+        with table_calls("_write") as writes:
+            refresh = catalog.refresh_catalog(warehouse, responses, ["US"], NOW)
+        assert set(writes) == {"dim_product", "identity_map", *also_written}
+        assert tuples(refresh.fetches, "loaded", "failed") == [(1, 0)]
+
+
+@pytest.mark.parametrize("max_names", [0, 10])
+def test_the_stock_load_observes_its_marketplaces_only_if_they_are_few(spark, empty_warehouse, max_names):
+    files = landed(spark, ("US", "R1", b"sku\nS1"), ("CA", "R2", CUT_GZIP), feed="inventory", day=NOW.date())
+    requested = frame(spark, "marketplace string", [("US",), ("CA",)])
+    with patch("tillhouse.operators.marketplaces.MAX_NAMES", max_names):
+        load = inventory.ingest_inventory(set_up(empty_warehouse), files, requested, NOW)
+    assert load.staged.tally.marketplaces == (["US"] if max_names else None)
+    assert tuples(load.fact, "marketplace", "sku") == [("US", "S1")]
 
 
 @pytest.mark.parametrize("count", [0, 5])

@@ -1,7 +1,9 @@
 """From catalog documents to catalog staging, the product dimension and the identity map."""
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +17,7 @@ from tillhouse.plans.archiving import EXTENT, Extent, archive_files, as_files, q
 from tillhouse.plans.overlap import side_by_side
 from tillhouse.plans.sold_products import sold_products
 from tillhouse.reports.products import FETCH_ORDER, failed_fetches, fetch_states, identity_resolution_summary
-from tillhouse.schemas import ATTRIBUTES, DIM_PRODUCT, IDENTITY_MAP, PRODUCT_KEY, STG_CATALOG, STG_SALES
+from tillhouse.schemas import ATTRIBUTES, DIM_PRODUCT, IDENTITY_MAP, PRODUCT_KEY, QUARANTINE, STG_CATALOG, STG_SALES
 from tillhouse.scratch import materialize, materialize_observed, materialized_briefly
 from tillhouse.sources.catalog_items import parse_catalog_items
 from tillhouse.sources.warehouse import Warehouse
@@ -122,27 +124,49 @@ def _newer_documents(responses: DataFrame, active: DataFrame, staged: DataFrame)
     return newer if is_small(extent.id_bytes) else materialize(newer, "documents"), extent
 
 
+def _parsed(documents: DataFrame, extent: Extent) -> tuple[DataFrame, int, int]:
+    """The written items, and how many of them the write found readable and unreadable."""
+    items = parse_catalog_items(documents)
+    if not extent.id_bytes:
+        return items.limit(0), 0, 0
+    items, seen = materialize_observed(items, "catalog-items", good="count_if(readable)", bad="count_if(NOT readable)")
+    return items, seen.good, seen.bad
+
+
 def refresh_catalog(
-    warehouse: Warehouse, responses: DataFrame, marketplaces: Marketplaces, run_at: datetime
+    warehouse: Warehouse,
+    responses: DataFrame,
+    marketplaces: Marketplaces,
+    run_at: datetime,
+    upkeep: Iterable[Callable[[], object]] = (),
 ) -> CatalogRefresh:
     """Archive and stage the documents of the marketplaces' sold ASINs, then update dimension and identity map.
 
     A bad document is set aside and stops nothing. Only documents that are newer than their product's staged one are
     opened, since no other could take its place, and only the weeks of sales that were staged since the last refresh.
+    They are parsed while they are being archived, and staged only once they are. `upkeep` starts as soon as the
+    dimension is written.
     """
     warehouse.require(STG_SALES, DIM_PRODUCT, IDENTITY_MAP)
     active = within(sold_products(warehouse), marketplaces)
     staged = warehouse[STG_CATALOG].create().read().selectExpr(*PRODUCT_KEY, "updated_at AS fetched_at", "response_id")
     newer, extent = _newer_documents(responses, active, staged)
-    planned, _ = side_by_side(
-        warehouse.spark, lambda: parse_catalog_items(newer), lambda: archive_files(warehouse, as_files(newer), extent)
+    (items, readable, unreadable), _ = side_by_side(
+        warehouse.spark, partial(_parsed, newer, extent), lambda: archive_files(warehouse, as_files(newer), extent)
     )
-    items = materialize(planned, "catalog-items")
 
     def build() -> tuple[DataFrame, DataFrame]:
-        stage_catalog(warehouse, items)
-        return build_dim_product(warehouse, run_at), build_identity_map(warehouse, run_at)
-
-    tables, _ = side_by_side(warehouse.spark, build, lambda: quarantine_items(warehouse, items))
+        if readable:
+            stage_catalog(warehouse, items)
+        products = build_dim_product(warehouse, run_at)
+        identity_map, *_ = side_by_side(warehouse.spark, partial(build_identity_map, warehouse, run_at), *upkeep)
+        return products, identity_map
+
+    def set_aside() -> None:
+        warehouse.create(QUARANTINE)
+        if unreadable:
+            quarantine_items(warehouse, items)
+
+    tables, _ = side_by_side(warehouse.spark, build, set_aside)
     verdicts = items.select(*PRODUCT_KEY, *FETCH_ORDER, "readable", "reason")
     return CatalogRefresh(active, verdicts.union(staged.selectExpr("*", "true", "NULL")), *tables)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tillhouse.feeds import INVENTORY
 from tillhouse.functions.sql import as_utc, literal
 from tillhouse.operators.facts import inventory_facts
-from tillhouse.operators.marketplaces import Marketplaces, marketplace_outcomes, within
+from tillhouse.operators.marketplaces import Marketplaces, marketplace_outcomes, names_if_few, within
 from tillhouse.operators.merges import last_per_key, upsert
 from tillhouse.plans.archiving import EXTENT, Extent
 from tillhouse.plans.loading import Staged, audited_load, insert_absent
@@ -40,11 +40,13 @@ class InventoryLoad:
         return inventory_summary(self.fact)
 
 
-def stage_inventory(warehouse: Warehouse, files: DataFrame, run_at: datetime, gate: Gate = open_gate) -> Staged:
+def stage_inventory(
+    warehouse: Warehouse, files: DataFrame, run_at: datetime, gate: Gate = open_gate, few_marketplaces: bool = False
+) -> Staged:
     """Insert the files' rows whose day and SKU are new, so that a day's first report wins per SKU."""
     planned = parse_inventory_files(files)
     gate()
-    parsed = planned.materialized("snapshot_date")
+    parsed = planned.materialized("snapshot_date", names=few_marketplaces)
     return insert_absent(warehouse, STG_INVENTORY, parsed, run_at, parsed.tally.dates)
 
 
@@ -78,14 +80,13 @@ def ingest_inventory(
 ) -> InventoryLoad:
     """Stage one day's reports, by default those of the run's UTC day, and rebuild that day's fact where any loaded."""
     warehouse.require(STG_INVENTORY, DIM_PRODUCT, FCT_INVENTORY)
-    day = snapshot_date or as_utc(run_at).date()
+    day, marketplaces = snapshot_date or as_utc(run_at).date(), names_if_few(marketplaces)
     landed = landed_reports(report_files, INVENTORY).where(f"report_date = {literal(day)}")
     files, seen = materialize_observed(within(landed, marketplaces), "landed", **EXTENT)
 
     def stage_and_build(gate: Gate) -> Staged:
-        staged = stage_inventory(warehouse, files, run_at, gate)
-        succeeded = staged.verdicts.where("reason IS NULL").select("marketplace").distinct()
-        build_inventory_fact(warehouse, run_at, [day], succeeded)
+        staged = stage_inventory(warehouse, files, run_at, gate, not isinstance(marketplaces, DataFrame))
+        build_inventory_fact(warehouse, run_at, [day], staged.succeeded)
         return staged
 
     staged = audited_load(warehouse, INVENTORY, files, Extent(**vars(seen)), run_at, stage_and_build)

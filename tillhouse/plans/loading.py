@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from tillhouse.feeds import Feed
 from tillhouse.functions.numbers import hashed_id
 from tillhouse.functions.sql import literal, named
+from tillhouse.operators.marketplaces import Marketplaces
 from tillhouse.operators.merges import rows_to_insert
 from tillhouse.plans.archiving import Extent, archive_files, quarantine_rejected
 from tillhouse.plans.job_log import log_downloaded, log_outcomes
 from tillhouse.plans.overlap import Gate, side_by_side, started
 from tillhouse.schemas import ARRIVAL, TableSpec
-from tillhouse.sources.parsed import ParsedFiles
+from tillhouse.sources.parsed import ParsedFiles, Tally
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -24,13 +25,25 @@ class Staged:
     """The result of staging some files.
 
     `verdicts` has a row per file, `inserted` the rows that this run added, and `stored` the part of the staging table
-    in which any row of these files lies, whichever run added it. `accepted` counts the files without a `reason`.
+    in which any row of these files lies, whichever run added it. The `tally` is that of the parsed files.
     """
 
     verdicts: DataFrame
     inserted: DataFrame
     stored: DataFrame
-    accepted: int
+    tally: Tally
+
+    @property
+    def accepted(self) -> int:
+        """The number of files without a `reason`."""
+        return self.tally.accepted
+
+    @property
+    def succeeded(self) -> Marketplaces:
+        """The marketplaces that have an accepted file: their names if the parse observed them, and else a table."""
+        if self.tally.marketplaces is not None:
+            return sorted(self.tally.marketplaces)
+        return self.verdicts.where("reason IS NULL").select("marketplace").distinct()
 
     def file_counts(self, **totals: str) -> DataFrame:
         """The verdicts with `rows_inserted` and any further aggregates over a file's inserted rows, 0 without rows."""
@@ -71,7 +84,7 @@ def insert_absent(
         lambda: staging.append(new_rows, one_date=len(dates or ()) == 1),
         lambda: quarantine_rejected(warehouse, parsed),
     )
-    return Staged(parsed.files, inserted, before.union(inserted), parsed.tally.accepted)
+    return Staged(parsed.files, inserted, before.union(inserted), parsed.tally)
 
 
 def audited_load(

@@ -1,7 +1,8 @@
 """Independent Spark actions side by side, so that a small write never leaves the cluster idle."""
 
 from collections.abc import Callable
-from concurrent.futures import Future, ThreadPoolExecutor, wait
+from concurrent.futures import Future, InvalidStateError, ThreadPoolExecutor, wait
+from contextlib import suppress
 from contextvars import copy_context
 from typing import Any
 
@@ -16,6 +17,33 @@ def open_gate() -> None:
     """The gate of a step that need not wait for anything."""
 
 
+class Milestone:
+    """A point within one step that others wait for, so that they need not wait for all of it.
+
+    The step runs in `with milestone:`. Its end counts as reaching the point, and an error before that is raised in
+    those who wait. So nobody waits for ever.
+    """
+
+    def __init__(self):
+        self._reached = Future()
+
+    def reach(self) -> None:
+        with suppress(InvalidStateError):
+            self._reached.set_result(None)
+
+    def wait(self) -> None:
+        self._reached.result()
+
+    def __enter__(self) -> "Milestone":
+        return self
+
+    def __exit__(self, kind, error: BaseException | None, traceback) -> None:
+        if error is not None:
+            with suppress(InvalidStateError):
+                self._reached.set_exception(error)
+        self.reach()
+
+
 def started(spark: SparkSession, action: Callable[[], Any]) -> Future:
     """Start an action in a thread of its own, with the caller's job group and scratch folder."""
     pool = ThreadPoolExecutor(1)

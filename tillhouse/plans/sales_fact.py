@@ -1,7 +1,7 @@
 """The weekly transform from sales staging to the sales fact, and its correction."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +9,7 @@ from tillhouse.functions.sql import literal, named
 from tillhouse.operators.facts import new_sales_facts, repair_sales_facts, sales_corrections
 from tillhouse.operators.identity import products_by_asin
 from tillhouse.operators.joins import entry_bytes, is_small
+from tillhouse.plans.overlap import side_by_side
 from tillhouse.schemas import DIM_PRODUCT, FCT_SALES, REPLACED_SALES, SALES_WEEK_KEY, STG_SALES
 from tillhouse.scratch import materialize, materialize_observed
 from tillhouse.sources.warehouse import Warehouse
@@ -42,19 +43,25 @@ def build_sales_fact(warehouse: Warehouse, run_at: datetime, insert: bool = True
     """
     warehouse.require(STG_SALES, DIM_PRODUCT, FCT_SALES)
     staging, fact = warehouse[STG_SALES], warehouse[FCT_SALES]
-    before, taken_in = fact.read(), fact.version().built_from
+    before, staged, taken_in = fact.read(), staging.version(), fact.version().built_from
+    weeks, taken_in = (staged.dates_beyond(taken_in), staged.batches) if insert else ([], taken_in)
     by_asin = products_by_asin(warehouse[DIM_PRODUCT].read())
     by_asin, products = materialize_observed(by_asin, "products", size=entry_bytes(*by_asin.drop("product_id").columns))
     small = is_small(products.size)
-    waiting = repair_sales_facts(fact.read(only_open=True), by_asin, small)
-    waiting, repairs = materialize_observed(waiting, "repairs", weeks="collect_set(IF(repaired, start_date, NULL))")
-    to_repair = sorted(repairs.weeks)
-    rows = waiting.where(fact.on_dates(to_repair)).selectExpr("*", "false AS inserted")
-    if insert:
-        staged = staging.version()
-        weeks, taken_in = staged.dates_beyond(taken_in), staged.batches
+
+    def repairs() -> tuple[DataFrame, list[date]]:
+        waiting = repair_sales_facts(fact.read(only_open=True), by_asin, small)
+        waiting, seen = materialize_observed(waiting, "repairs", weeks="collect_set(IF(repaired, start_date, NULL))")
+        return waiting.where(fact.on_dates(seen.weeks)).selectExpr("*", "false AS inserted"), sorted(seen.weeks)
+
+    def inserts() -> DataFrame:
         new = new_sales_facts(staging.read(weeks), fact.read(weeks), by_asin, run_at, small)
-        rows = rows.unionByName(new.selectExpr(*FCT_SALES.columns, "true AS inserted", "false AS repaired"))
+        return new.selectExpr(*FCT_SALES.columns, "true AS inserted", "false AS repaired")
+
+    (repaired, to_repair), inserted = side_by_side(warehouse.spark, repairs, inserts)
+    if weeks == [] and not to_repair:
+        return FactUpdate(untouched(before))
+    rows = repaired.unionByName(inserted)
     written = fact.replace(rows, to_repair, only_open=True, flags=["inserted", "repaired"], built_from=taken_in)
     return FactUpdate(written.union(untouched(before.where(f"NOT {fact.on_dates(to_repair, only_open=True)}"))))
 

@@ -14,10 +14,9 @@ from tillhouse.operators.marketplaces import Marketplaces, marketplace_table, na
 from tillhouse.plans.catalog import refresh_catalog
 from tillhouse.plans.inventory import ingest_inventory
 from tillhouse.plans.listings import refresh_listings
-from tillhouse.plans.overlap import side_by_side
-from tillhouse.plans.sales import ingest_sales
+from tillhouse.plans.overlap import Milestone, side_by_side, started
+from tillhouse.plans.sales import SalesLoad, ingest_sales
 from tillhouse.plans.sales_fact import UPDATE_COUNTS, FactUpdate, build_sales_fact, untouched
-from tillhouse.plans.sold_products import sold_products
 from tillhouse.reports.jobs import step_statuses
 from tillhouse.reports.sales import sales_summary
 from tillhouse.schemas import FCT_INVENTORY, FCT_SALES
@@ -70,6 +69,9 @@ def weekly_refresh(
 ) -> WeeklyRun:
     """Run each step on the tables as the earlier ones left them. A step that raises stops no later one.
 
+    A step starts as soon as the tables that it reads are final: the catalog while the sales load writes its log, and
+    the fact while the catalog refresh writes the identity map.
+
     If sales succeeded nowhere, the fact gets no new rows but is still repaired. Without `listings`, new products have
     no SKU until the listings refresh is run.
     """
@@ -87,16 +89,27 @@ def weekly_refresh(
         run.outcomes[name] = result.marketplaces if by_marketplace else everywhere.selectExpr("*", "true AS ok")
         return result
 
-    def sales_and_catalog() -> bool:
-        load = partial(ingest_sales, upkeep=[partial(sold_products, warehouse)])
-        sales = step("sales", load, report_files, by_marketplace=True)
-        step("catalog", refresh_catalog, catalog_responses)
-        return sales is not None and sales.succeeded
-
+    def load_sales() -> SalesLoad | None:
+        with sales_staged:
+            return step("sales", partial(ingest_sales, upkeep=[sales_staged.reach]), report_files, by_marketplace=True)
+
+    def refresh_products() -> None:
+        with dimension_written:
+            sales_staged.wait()
+            upkeep = [] if listings else [dimension_written.reach]
+            step("catalog", partial(refresh_catalog, upkeep=upkeep), catalog_responses)
+            if listings:
+                stock.result()
+                step("listings", refresh_listings, report_files, by_marketplace=True)
+
+    def build_fact() -> None:
+        dimension_written.wait()
+        load = sales.result()
+        run.fact_update = step("sales_fact", partial(build_sales_fact, insert=load is not None and load.succeeded))
+
+    sales_staged, dimension_written = Milestone(), Milestone()
+    sales = started(warehouse.spark, load_sales)
     # Inventory finds its products by SKU, and the catalog neither sets nor changes one. So it need not come first.
-    inventory = partial(step, "inventory", ingest_inventory, report_files, by_marketplace=True)
-    has_sales, _ = side_by_side(warehouse.spark, sales_and_catalog, inventory)
-    if listings:
-        step("listings", refresh_listings, report_files, by_marketplace=True)
-    run.fact_update = step("sales_fact", partial(build_sales_fact, insert=has_sales))
+    stock = started(warehouse.spark, partial(step, "inventory", ingest_inventory, report_files, by_marketplace=True))
+    side_by_side(warehouse.spark, sales.result, stock.result, refresh_products, build_fact)
     return run

@@ -26,12 +26,16 @@ def spread(files: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tally:
-    """What the write of parsed files saw: their verdicts, and the dates and the size of the keys of their lines."""
+    """What the write of parsed files saw: their verdicts, and the dates and the size of the keys of their lines.
+
+    If they were asked for, `marketplaces` are those that have an accepted file.
+    """
 
     accepted: int
     rejected: int
     dates: list[date]
     key_bytes: int
+    marketplaces: list[str] | None = None
 
 
 @dataclass(frozen=True)
@@ -56,9 +60,13 @@ class ParsedFiles:
     def rows(self) -> DataFrame:
         return self.lines.where(self.is_row)
 
-    def materialized(self, day: str = "date(NULL)", key: Sequence[str] = ()) -> "ParsedFiles":
-        """Parse now, for a job that is going to read the result more than once, and tally the columns named."""
+    def materialized(self, day: str = "date(NULL)", key: Sequence[str] = (), names: bool = False) -> "ParsedFiles":
+        """Parse now, for a job that is going to read the result more than once, and tally the columns named.
+
+        Only a job that knows the files' marketplaces to be few asks for their `names`.
+        """
         is_file = "coalesce(row_pos, 0) = 0"
+        asked = {"marketplaces": f"collect_set(IF({is_file} AND reason IS NULL, marketplace, NULL))"} if names else {}
         lines, seen = materialize_observed(
             self.lines,
             "parsed",
@@ -66,5 +74,6 @@ class ParsedFiles:
             rejected=f"count_if({is_file} AND reason IS NOT NULL)",
             dates=f"sort_array(collect_set({day}))",
             key_bytes=entry_bytes(*key),
+            **asked,
         )
         return replace(self, lines=lines, tally=Tally(**vars(seen)))
