@@ -1,5 +1,6 @@
 """License scans against regular expressions and SQL. The holders and the altered licenses are made up for the tests."""
 
+import itertools
 import re
 from random import Random
 from unittest.mock import patch
@@ -11,7 +12,7 @@ import pytest
 from tests.llm.support import ODD_TEXTS, documents, multiset, records, table, with_clashing_columns
 from tillhouse.llm import templates
 from tillhouse.llm.arrays import Words
-from tillhouse.llm.license_templates import TEMPLATES, free, one_of, optional
+from tillhouse.llm.license_templates import TEMPLATES, free, one_of, optional, read_templates
 from tillhouse.llm.licenses import drop_licensed, find_licenses
 from tillhouse.llm.queries import LICENSE_NAMES_SQL, document_licenses
 from tillhouse.llm.templates import WORD_BYTES, TemplateAutomaton
@@ -30,6 +31,22 @@ ISC_HEADER = """/*
  */"""
 
 
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+that the following conditions are met:
+a) Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+b) Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+{}
+This software is provided by the Example Guild ``as is'' and any express or implied warranties, including, but not
+limited to, the implied warranties of merchantability and fitness for a particular purpose are disclaimed. In no event
+shall the Guild be liable for any direct, indirect, incidental, special, exemplary, or consequential damages (including,
+but not limited to, procurement of substitute goods or services; loss of use, data, or profits; or business
+interruption) however caused and on any theory of liability, whether in contract, strict liability, or tort (including
+negligence or otherwise) arising in any way out of the use of this software, even if advised of the possibility of such
+damage."""
+
+
 def matches(markups: list[str], texts: list[str], free_words: int = 3) -> list[list[int]]:
     return TemplateAutomaton(markups, free_words).matches(Words.of(pa.array(texts), WORD_BYTES)).tolist()
 
@@ -77,6 +94,32 @@ def test_free_regions_at_the_ends_take_no_words():
     assert matches([markup], ["q a b q", "x a b y"]) == [[1, 0, 3], [4, 0, 8]]
 
 
+@pytest.mark.parametrize("expression", ["ab?", "a(b|c)?c", "(?:a|b(c|a b)?)|cc", "(a )?b( c?)?", "(|a)b", "a?"])
+def test_a_spelled_out_region_takes_only_what_its_expression_matches(expression):
+    fillings = ["".join(letters) for size in range(5) for letters in itertools.product("abc ", repeat=size)]
+    allowed = {tuple(filling.split()) for filling in fillings if re.fullmatch(expression, filling)}
+    automaton = TemplateAutomaton([f'x <<var;match="{expression}">> y'])
+    for filling in fillings:
+        found = automaton.matches(Words.of(pa.array([f"x {filling} y"]), WORD_BYTES))
+        assert len(found) == (tuple(filling.split()) in allowed), filling
+
+
+def test_a_short_free_region_has_no_room_for_a_clause():
+    markup = 'x <<var;name="bullet";match=".{0,5}">> y'
+    assert [len(matches([markup], [f"x {'a ' * n}y"], free_words=30)) for n in range(5)] == [1, 1, 1, 1, 0]
+
+
+def test_templates_from_a_folder_match_long_texts_word_for_word(spark, tmp_path):
+    terms = " ".join(f"term{n}" for n in range(6000))
+    (tmp_path / "Long-1.0.template.txt").write_text(f"{optional('The Long License')} By {free('holder')}: {terms}")
+    (tmp_path / "Short.txt").write_text("Do as you please.")
+    texts = [f"By the Example Guild: {terms}. Do as you please!", f"By me: {terms.replace('term5000', 'never')}"]
+    rows = records(find_licenses(documents(spark, texts), read_templates(str(tmp_path))))
+    assert [[match["label"] for match in row["licenses"]] for row in rows] == [["long-1.0", "short"], []]
+    with pytest.raises(FileNotFoundError):
+        read_templates(f"{tmp_path}/absent")
+
+
 @pytest.mark.parametrize("markup", ["", free("all"), optional("a"), "a <<beginOptional>> b", "a <<endOptional>>"])
 def test_malformed_templates_are_refused(markup):
     with pytest.raises(ValueError, match="optional region"):
@@ -105,6 +148,30 @@ def test_a_license_matches_with_its_own_holder_but_not_with_other_terms(spark):
     assert found.startswith("Copyright (c) 2031") and found.endswith("performance of this software")
 
 
+def test_close_relatives_are_told_apart_by_their_clauses(spark):
+    three_clauses = "c) The name of the author may not be used to endorse or promote products derived from this "
+    three_clauses += "software without specific prior written permission."
+    advertising = "3. All advertising materials mentioning features or use of this software must display the following "
+    advertising += "acknowledgement: This product includes software developed by the Example Guild. "
+    neither = three_clauses.replace("c) The name of the author may not", "4. Neither the Guild nor its members may")
+    grant = "This is free software; you can redistribute it and/or modify it under the terms of the GNU"
+    published = "as published by the Free Software Foundation"
+    cases = {
+        BSD_TEXT.format(""): {"bsd-2-clause": 1.0},
+        BSD_TEXT.format(three_clauses): {"bsd-3-clause": 1.0},
+        BSD_TEXT.format(neither): {"bsd-3-clause": 1.0},
+        BSD_TEXT.format(advertising + neither): {"bsd-4-clause": 1.0},
+        BSD_TEXT.format(three_clauses.replace("may not", "may")): {},
+        BSD_TEXT.format("c) It must not be sold."): {},
+        re.sub(", provided that .* all copies", "", ISC_HEADER): {"0bsd": 1.0},
+        f"{grant} General Public License version 2 {published}.": {"gpl": 0.4, "gpl-2.0": 1.0},
+        f"{grant} Library General Public License {published}; either version 2": {"gpl": 0.4, "lgpl-2.0": 1.0},
+        "Licensed under the LGPL 2.1": {"lgpl-2.1": 0.8},
+        "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": {"gpl": 0.4, "lgpl-3.0": 0.8},
+    }
+    assert labels_of(spark, list(cases)) == list(cases.values())
+
+
 def test_statements_give_the_version_and_count_more_than_names(spark):
     cases = {
         "We weighed the MIT license against others.": {"mit": 0.4},

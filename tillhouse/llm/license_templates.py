@@ -1,9 +1,11 @@
 """The published wording of widespread licenses and of their standard notices, as templates.
 
-Labels are SPDX identifiers in lower case, or the family's name where the wording gives no version.
+Labels are SPDX identifiers in lower case, or the family's name where the wording gives no version. Licenses that run to
+many pages are known here by their notices and headings; `read_templates` takes their whole texts from a folder.
 """
 
 from dataclasses import dataclass
+from pathlib import Path
 
 # How surely a match shows that a text is under a license: it names it, says that it applies, or spells it out.
 NAME, STATEMENT, FULL_TEXT = 0.4, 0.8, 1.0
@@ -16,6 +18,17 @@ class Template:
     confidence: float = FULL_TEXT
 
 
+def read_templates(folder: str) -> list[Template]:
+    """A full-text template for each `<label>.template.txt` or `<label>.txt` in a local folder, by name.
+
+    That is how the SPDX license list names its templates. A plain text is a template in which all is mandatory.
+    """
+    files = sorted(Path(folder).glob("*.txt"))
+    if not files:
+        raise FileNotFoundError(f"There is no template in {folder}.")
+    return [Template(file.stem.removesuffix(".template").lower(), file.read_text("utf-8-sig")) for file in files]
+
+
 def optional(markup: str) -> str:
     return f"<<beginOptional>>{markup}<<endOptional>>"
 
@@ -38,6 +51,7 @@ _LICENSE = one_of("License", "Licence")
 _UNDER = f"""{one_of("licensed", "licenced", "released", "distributed", "published", "available")} under
     {optional("the terms of")} {one_of("the", "a", "an", "")}"""
 _COPYRIGHT = optional(f"Copyright {free('holder')}")
+_PUBLISHED = "as published by the Free Software Foundation"
 
 
 def _version(major: int, minor: int = 0) -> str:
@@ -45,20 +59,30 @@ def _version(major: int, minor: int = 0) -> str:
     return one_of(*(f"{before}{number}" for number in numbers for before in ("version ", "v ", "v", "")))
 
 
+def _item(*numbers: int) -> str:
+    """What may stand before a clause: one of its numbers, the letter in that place, or nothing."""
+    return one_of(*map(str, numbers), *("abcd"[number - 1] for number in numbers), "")
+
+
 def _statement(label: str, name: str) -> Template:
     return Template(label, f"{_UNDER} {name}", STATEMENT)
 
 
-def _gnu(short: str, kind: str, major: int, minor: int = 0) -> list[Template]:
+def _gnu(short: str, kind: str, major: int, minor: int = 0, abbreviated: bool = True) -> list[Template]:
     label, name, version = f"{short}-{major}.{minor}", f"{kind} General Public {_LICENSE}", _version(major, minor)
-    notice = f"""is free software: you can redistribute it and/or modify it under the terms of the GNU {name}
-        as published by the Free Software Foundation, {optional("either")} {version} {optional("of the License")}
-        {optional(f"or {optional('(at your option)')} any later version")}"""
+    grant = "is free software: you can redistribute it and/or modify it under the terms of"
+    later = optional(f"or {optional('(at your option)')} any later version")
+    short_names = [f"{short} {version}", f"{short}v{major} {minor or ''}"] if abbreviated else []
     return [
-        Template(label, notice),
+        Template(
+            label,
+            f"""{grant} the GNU {name} {_PUBLISHED}, {one_of("either", "in", "")} {version}
+            {optional("of the License")} {later}""",
+        ),
+        Template(label, f"{grant} the GNU {name} {version} {one_of('only', 'or later', '')} {_PUBLISHED}"),
+        Template(label, f"{grant} {version} of the GNU {name} {_PUBLISHED}"),
         _statement(label, f"{optional('GNU')} {name} {optional(short)} {version}"),
-        _statement(label, f"{optional('GNU')} {short} {version}"),
-        _statement(label, f"{optional('GNU')} {short}v{major} {minor or ''}"),
+        *(_statement(label, f"{optional('GNU')} {short_name}") for short_name in short_names),
     ]
 
 
@@ -97,14 +121,14 @@ _APACHE_NOTICE = f"""{_COPYRIGHT} Licensed under the Apache License, Version 2.0
     specific language governing permissions and limitations under the License."""
 
 
-def _bsd(third_clause: str) -> str:
+def _bsd(*further_clauses: str) -> str:
     return f"""{_COPYRIGHT} Redistribution and use in source and binary forms, with or without modification, are
     permitted provided that the following conditions are met:
-    {optional("1.")} Redistributions of source code must retain the above copyright notice, this list of conditions and
+    {_item(1)} Redistributions of source code must retain the above copyright notice, this list of conditions and
     the following disclaimer.
-    {optional("2.")} Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+    {_item(2)} Redistributions in binary form must reproduce the above copyright notice, this list of conditions
     and the following disclaimer in the documentation and/or other materials provided with the distribution.
-    {third_clause}
+    {" ".join(further_clauses)}
     THIS SOFTWARE IS PROVIDED {optional(f"BY {free('holders')}")} "AS IS" AND ANY {one_of("EXPRESS", "EXPRESSED")} OR
     IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
     PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL {free("holders")} BE LIABLE FOR ANY DIRECT, INDIRECT,
@@ -114,28 +138,87 @@ def _bsd(third_clause: str) -> str:
     OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
 
-_NO_ENDORSEMENT = f"""{optional("3.")} Neither the {one_of("name", "names")} of {free("organization")} nor the names of
-    {one_of("its", "their")} contributors may be used to endorse or promote products derived from this software without
-    specific prior written permission."""
+_ADVERTISING = f"""{_item(3)} All advertising materials mentioning features or use of this software must display the
+    following {one_of("acknowledgement", "acknowledgment")}: This product includes software developed by
+    {free("organization")}"""
+_NO_ENDORSEMENT = [
+    f"""{_item(3, 4)} {who} be used to endorse or promote products derived from this software without specific prior
+    written permission."""
+    for who in (
+        f"Neither {free('name')} nor {free('contributors')} may",
+        f"The {one_of('name', 'names')} of {free('authors')} may not",
+    )
+]
+
 
-_ISC = f"""{_COPYRIGHT} Permission to use, copy, modify, and{optional("/or")} distribute this software for any purpose
-    with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in
-    all copies.
+def _isc(condition: str) -> str:
+    return f"""{_COPYRIGHT} Permission to use, copy, modify, and{optional("/or")} distribute this software for any
+    purpose with or without fee is hereby granted{condition}.
     THE SOFTWARE IS PROVIDED "AS IS" AND {free("author")} DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
     INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL {free("author")} BE LIABLE FOR
     ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA
     OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION
     WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
+
+_KEEP_NOTICE = ", provided that the above copyright notice and this permission notice appear in all copies"
+
+_ZLIB = f"""{_COPYRIGHT} This software is provided 'as-is', without any express or implied warranty. In no event will
+    {free("authors")} be held liable for any damages arising from the use of this software.
+    Permission is granted to anyone to use this software for any purpose, including commercial applications, and to
+    alter it and redistribute it freely, subject to the following restrictions:
+    {_item(1)} The origin of this software must not be misrepresented; you must not claim that you wrote the original
+    software. If you use this software in a product, an {one_of("acknowledgment", "acknowledgement")} in the product
+    documentation would be appreciated but is not required.
+    {_item(2)} Altered source versions must be plainly marked as such, and must not be misrepresented as being the
+    original software.
+    {_item(3)} This notice may not be removed or altered from any source distribution."""
+
+_BOOST = f"""Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the
+    software and accompanying documentation covered by this license (the "Software") to use, reproduce, display,
+    distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit
+    third-parties to whom the Software is furnished to do so, all subject to the following:
+    The copyright notices in the Software and this entire statement, including the above license grant, this restriction
+    and the following disclaimer, must be included in all copies of the Software, in whole or in part, and all
+    derivative works of the Software, unless such copies or derivative works are solely in the form of
+    machine-executable object code generated by a source language processor.
+    THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+    WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE, TITLE AND NON-INFRINGEMENT. IN NO EVENT SHALL
+    {free("holders")} OR ANYONE DISTRIBUTING THE SOFTWARE BE LIABLE FOR ANY DAMAGES OR OTHER LIABILITY, WHETHER IN
+    CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN
+    THE SOFTWARE."""
+
+# How the long licenses begin. A heading shows which license follows, but not that all of it is unaltered.
+_HEADINGS = {
+    "agpl-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "apache-2.0": "Apache License Version 2.0, January 2004",
+    "cc0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+    "gfdl-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "gfdl-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "gpl-1.0": "GNU General Public License Version 1, February 1989",
+    "gpl-2.0": "GNU General Public License Version 2, June 1991",
+    "gpl-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "lgpl-2.0": "GNU Library General Public License Version 2, June 1991",
+    "lgpl-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "lgpl-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "mpl-1.1": "Mozilla Public License Version 1.1 1. Definitions",
+    "mpl-2.0": "Mozilla Public License Version 2.0 1. Definitions",
+}
+
 _MOZILLA_NOTICE = f"""This Source Code Form is subject to the terms of the Mozilla Public License, {_version(2)}.
     {optional("If a copy of the MPL was not distributed with this file, You can obtain one at")}"""
 
 _WORDINGS = (
     Template("mit", _MIT),
     Template("apache-2.0", _APACHE_NOTICE),
-    Template("bsd-2-clause", _bsd("")),
-    Template("bsd-3-clause", _bsd(_NO_ENDORSEMENT)),
-    Template("isc", _ISC),
+    Template("bsd-2-clause", _bsd()),
+    *(Template("bsd-3-clause", _bsd(clause)) for clause in _NO_ENDORSEMENT),
+    *(Template("bsd-4-clause", _bsd(_ADVERTISING, clause)) for clause in _NO_ENDORSEMENT),
+    Template("isc", _isc(_KEEP_NOTICE)),
+    Template("0bsd", _isc("")),
+    Template("zlib", _ZLIB),
+    Template("bsl-1.0", _BOOST),
+    *(Template(label, heading, STATEMENT) for label, heading in _HEADINGS.items()),
     Template("mpl-2.0", _MOZILLA_NOTICE),
     Template("unlicense", "This is free and unencumbered software released into the public domain.", STATEMENT),
     _statement("mit", f"MIT {_LICENSE}"),
@@ -145,8 +228,12 @@ _WORDINGS = (
     _statement("bsd-3-clause", one_of("BSD 3-Clause", "3-Clause BSD", "New BSD", "Modified BSD")),
     _statement("mpl-2.0", f"{one_of('Mozilla Public License', 'MPL')} {_version(2)}"),
     _statement("cc0-1.0", f"{optional('Creative Commons')} CC0 {optional('1.0')}"),
+    *(_statement(f"gfdl-1.{minor}", f"GNU Free Documentation {_LICENSE} {_version(1, minor)}") for minor in (1, 2, 3)),
+    *_gnu("gpl", "", 1),
     *_gnu("gpl", "", 2),
     *_gnu("gpl", "", 3),
+    # "LGPL 2" is also how "LGPL 2.1" begins.
+    *_gnu("lgpl", "Library", 2, abbreviated=False),
     *_gnu("lgpl", "Lesser", 2, 1),
     *_gnu("lgpl", "Lesser", 3),
     *_gnu("agpl", "Affero", 3),

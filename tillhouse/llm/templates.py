@@ -1,7 +1,7 @@
 """Text templates with the markup of the SPDX license list, compiled into one automaton over words.
 
     <<beginOptional>> ... <<endOptional>>     may be left out, and may be nested
-    <<var;name="who";match="author|owner">>   stands for one of the listed wordings; an empty one is allowed
+    <<var;name="who";match="authors?|owner">> stands for a wording that words, groups, `|` and `?` spell out
     <<var;name="holder";match=".+">>          with any other expression, stands for some words of any kind
 
 All other wording is mandatory. Words are the runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower
@@ -23,7 +23,9 @@ WORD_BYTES = byte_class(WORD_CHARACTER.encode())
 STARTS_AT_ONCE = 1 << 16
 
 _MARKUP = re.compile(r'<<(beginOptional|endOptional|var)\b((?:"[^"]*"|[^">])*)>>')
-_WORDINGS = re.compile(r"[\w |-]*")
+_SPELLED_OUT = re.compile(r"[\w ,'/|()?-]*")
+_INNERMOST_CHOICE = re.compile(r"\(([^()?]*)\)\??|([^()|?])\?")
+_LENGTH_LIMIT = re.compile(r"\.\{\d*,(\d+)}")
 _START, _ANY_WORD = 0, 0
 
 
@@ -31,11 +33,22 @@ def _words(text: str) -> list[str]:
     return re.findall(f"{WORD_CHARACTER}+", text.encode().lower().decode())
 
 
+def _wordings(expression: str) -> set[str]:
+    """All texts that an expression of words, groups, `|` and `?` matches."""
+    choice = _INNERMOST_CHOICE.search(expression)
+    if not choice:
+        return set(expression.split("|"))
+    before, after = expression[: choice.start()], expression[choice.end() :]
+    options = (choice[2] or choice[1]).split("|") + [""] * choice[0].endswith("?")
+    return {wording for option in options for wording in _wordings(before + option + after)}
+
+
 class TemplateAutomaton:
     """A state for each word of each template and for each word that a free region may take (Glushkov's construction).
 
-    A free region takes up to `free_words` words, and at least one unless its expression matches the empty text. At
-    either end of a template it takes none, since any text may surround a match.
+    A free region takes up to `free_words` words, but no more than fit into a length such as `.{0,20}`, and at least one
+    unless its expression matches the empty text. At either end of a template it takes none, since any text may
+    surround a match.
     """
 
     def __init__(self, markups: Sequence[str], free_words: int = 30):
@@ -76,24 +89,29 @@ class TemplateAutomaton:
             elif kind == "free":
                 reached = tails - {_START}
                 tails = tails if re.fullmatch(content, "") else tails & {_START}
-                for _ in range(self._free_words if reached else 0):
+                for _ in range(self._room(content) if reached else 0):
                     reached = follow(reached, [""])
                     tails = tails | reached
             else:
-                wordings = [_words(wording) for wording in (content.split("|") if kind == "choice" else [content])]
+                wordings = sorted(map(_words, _wordings(content) if kind == "choice" else [content]))
                 reached = {state for words in wordings if words for state in follow(tails, words)}
                 tails, ends = (reached, reached) if all(wordings) else (tails | reached, ends | reached)
         if optional or _START in ends:
             raise ValueError(f"A template needs mandatory wording, and an end for each optional region: {markup!r}")
         return ends
 
+    def _room(self, expression: str) -> int:
+        """The most words of a free region. Each takes a character, and so does each gap between them."""
+        limit = _LENGTH_LIMIT.fullmatch(expression)
+        return min(self._free_words, (int(limit[1]) + 1) // 2) if limit else self._free_words
+
     @staticmethod
     def _regions(markup: str) -> Iterator[tuple[str, str]]:
         first, *rest = _MARKUP.split(markup)
         yield "wording", first
         for tag, attributes, wording in zip(rest[::3], rest[1::3], rest[2::3]):
-            expression = next(iter(re.findall(r'\bmatch="([^"]*)"', attributes)), ".+")
-            yield tag if tag != "var" else "choice" if _WORDINGS.fullmatch(expression) else "free", expression
+            expression = next(iter(re.findall(r'\bmatch="([^"]*)"', attributes)), ".+").replace("(?:", "(")
+            yield tag if tag != "var" else "choice" if _SPELLED_OUT.fullmatch(expression) else "free", expression
             yield "wording", wording
 
     def matches(self, words: Words) -> np.ndarray:
