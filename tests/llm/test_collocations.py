@@ -89,6 +89,19 @@ def test_no_group_exceeds_the_budget_although_one_word_does(spark):
     assert max(sizes) <= budget < expected["the",] / 4 and len(sizes) > 15
 
 
+def test_groups_are_dealt_evenly_in_one_shuffle_to_as_many_tasks_as_they_need(spark, rows, settings):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    documents, dealt = table(spark, COLUMNS, rows), []
+    deal, rule = type(documents).repartitionById, PhraseRule(memory_bytes=200 * SUFFIX_BYTES)
+    with patch.object(type(documents), "repartitionById", lambda *how: dealt.append(deal(*how)) or dealt[-1]):
+        with patch.object(collocations, "materialize", wraps=collocations.materialize) as written:
+            count_phrases(documents, rule)
+    per_task = Counter(task for task, _ in multiset(dealt[0].select(F.spark_partition_id(), "group"))).values()
+    assert len(per_task) > 2 and max(per_task) <= min(collocations.GROUPS_PER_TASK, min(per_task) + 3)
+    (phrases,) = (call.args[0] for call in written.call_args_list if call.args[1] == "phrases")
+    assert phrases._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_a_very_long_text_counts_whole_with_overlaps(spark):
     rows = [("en", "la " * 2_000_000 + "fin " * 11)]
     assert multiset(mine_collocations(table(spark, COLUMNS, rows)), "phrase", "a", "l", "r", "n") == {

@@ -32,6 +32,8 @@ SUFFIX_BYTES = 256
 MAX_GROUPS = 1 << 20
 # Prefixes are too many to list, so they are packed by cells of their hashes.
 CELLS_PER_GROUP = 8
+# A task builds up to so many groups in turn. A corpus with more gets more tasks than the session asks for.
+GROUPS_PER_TASK = 16
 SLICE_BYTES = 4 << 20
 
 
@@ -67,6 +69,10 @@ class _Partitioning:
         return cls(places[is_extended], ((np.cumsum(loads) - loads) // group_suffixes).astype(np.int32))
 
 
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _per_slice(
     texts: DataFrame, depth: int, emit: Callable[[SuffixTree], Iterator[pa.RecordBatch]], columns: str
 ) -> DataFrame:
@@ -121,7 +127,8 @@ def _packets(tree: SuffixTree, level: int, nodes: np.ndarray, groups: np.ndarray
 def _count_subtrees(texts: DataFrame, partitionings: list[_Partitioning], rule: PhraseRule) -> DataFrame:
     """`(lang, phrase, count)` of the frequent phrases below the prefixes that were not extended.
 
-    A group's number leaves the level of its prefixes as the remainder by the depth.
+    A group's number leaves the level of its prefixes as the remainder by the depth. Groups are of about equal size, so
+    they are dealt to the tasks in turn; a hash would leave some tasks idle and give others several.
     """
     depth = rule.max_words
 
@@ -145,7 +152,11 @@ def _count_subtrees(texts: DataFrame, partitionings: list[_Partitioning], rule:
         )
 
     packets = _per_slice(texts, depth, deal_out, "group long, lang string, lines string, counts array<int>")
-    return packets.groupBy("group").applyInArrow(build, "lang string, phrase string, count long")
+    *firsts, n_groups = np.cumsum([0, *(own.groups[-1] + 1 for own in partitionings)]).tolist()
+    tasks = max(_tasks(texts), -(-n_groups // GROUPS_PER_TASK))
+    turn = F.get(F.lit(firsts), F.expr(f"int(group % {depth})")) + F.expr(f"group DIV {depth}")
+    dealt = packets.withColumn("task", (turn % tasks).cast("int")).repartitionById(tasks, "task")
+    return dealt.groupBy("task", "group").applyInArrow(build, "lang string, phrase string, count long")
 
 
 def count_phrases(documents: DataFrame, rule: PhraseRule = PhraseRule()) -> tuple[DataFrame, DataFrame]:
@@ -162,8 +173,7 @@ def count_phrases(documents: DataFrame, rule: PhraseRule = PhraseRule()) -> tupl
 
     # A group is filled up to half the budget and then takes one more cell, so a prefix may have the other half.
     max_suffixes = max(rule.memory_bytes // SUFFIX_BYTES // 2, n_words // MAX_GROUPS, 1)
-    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    group_suffixes = min(max_suffixes, n_words // tasks + 1)
+    group_suffixes = min(max_suffixes, n_words // _tasks(texts) + 1)
     cells, partitionings = CELLS_PER_GROUP * (n_words // group_suffixes + 1), []
     while len(partitionings) < min(len(prefixes), rule.max_words - 1):
         partitionings.append(_Partitioning.of(prefixes[-1], max_suffixes, group_suffixes, cells))
