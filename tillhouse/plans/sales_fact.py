@@ -9,7 +9,7 @@ from tillhouse.functions.sql import literal, named
 from tillhouse.operators.facts import new_sales_facts, repair_sales_facts, sales_corrections
 from tillhouse.operators.identity import products_by_asin
 from tillhouse.operators.joins import entry_bytes, is_small
-from tillhouse.plans.overlap import side_by_side
+from tillhouse.plans.overlap import Gate, open_gate, side_by_side
 from tillhouse.schemas import DIM_PRODUCT, FCT_SALES, REPLACED_SALES, SALES_WEEK_KEY, STG_SALES
 from tillhouse.scratch import materialize, materialize_observed
 from tillhouse.sources.warehouse import Warehouse
@@ -34,12 +34,13 @@ def untouched(fact: DataFrame) -> DataFrame:
     return fact.selectExpr("*", "false AS inserted", "false AS repaired")
 
 
-def build_sales_fact(warehouse: Warehouse, run_at: datetime, insert: bool = True) -> FactUpdate:
+def build_sales_fact(warehouse: Warehouse, run_at: datetime, insert: bool = True, gate: Gate = open_gate) -> FactUpdate:
     """Fill in rows whose product got its SKU late and, unless `insert` is off, add the staged rows that are missing.
 
     Figures in the fact are not restated, and repairs and new rows take effect together. Rows that wait for a SKU lie in
     folders of their own, and a repair neither reads nor rewrites any others. The fact remembers how far it has taken
     staging in, so after the first run only the weeks staged since are compared, not the whole history.
+    The changes are prepared at once, and written only behind the `gate`.
     """
     warehouse.require(STG_SALES, DIM_PRODUCT, FCT_SALES)
     staging, fact = warehouse[STG_SALES], warehouse[FCT_SALES]
@@ -58,10 +59,12 @@ def build_sales_fact(warehouse: Warehouse, run_at: datetime, insert: bool = True
         new = new_sales_facts(staging.read(weeks), fact.read(weeks), by_asin, run_at, small)
         return new.selectExpr(*FCT_SALES.columns, "true AS inserted", "false AS repaired")
 
-    (repaired, to_repair), inserted = side_by_side(warehouse.spark, repairs, inserts)
+    (rows, to_repair), inserted = side_by_side(warehouse.spark, repairs, inserts) if insert else (repairs(), None)
     if weeks == [] and not to_repair:
         return FactUpdate(untouched(before))
-    rows = repaired.unionByName(inserted)
+    if insert:
+        rows = rows.unionByName(inserted)
+    gate()
     written = fact.replace(rows, to_repair, only_open=True, flags=["inserted", "repaired"], built_from=taken_in)
     return FactUpdate(written.union(untouched(before.where(f"NOT {fact.on_dates(to_repair, only_open=True)}"))))
 

@@ -70,7 +70,7 @@ def weekly_refresh(
     """Run each step on the tables as the earlier ones left them. A step that raises stops no later one.
 
     A step starts as soon as the tables that it reads are final: the catalog while the sales load writes its log, and
-    the fact while the catalog refresh writes the identity map.
+    the fact while the catalog refresh writes the identity map. The fact is written only when that has ended.
 
     If sales succeeded nowhere, the fact gets no new rows but is still repaired. Without `listings`, new products have
     no SKU until the listings refresh is run.
@@ -105,11 +105,13 @@ def weekly_refresh(
     def build_fact() -> None:
         dimension_written.wait()
         load = sales.result()
-        run.fact_update = step("sales_fact", partial(build_sales_fact, insert=load is not None and load.succeeded))
+        has_sales = load is not None and load.succeeded
+        run.fact_update = step("sales_fact", partial(build_sales_fact, insert=has_sales, gate=products.result))
 
     sales_staged, dimension_written = Milestone(), Milestone()
     sales = started(warehouse.spark, load_sales)
     # Inventory finds its products by SKU, and the catalog neither sets nor changes one. So it need not come first.
     stock = started(warehouse.spark, partial(step, "inventory", ingest_inventory, report_files, by_marketplace=True))
-    side_by_side(warehouse.spark, sales.result, stock.result, refresh_products, build_fact)
+    products = started(warehouse.spark, refresh_products)
+    side_by_side(warehouse.spark, sales.result, stock.result, products.result, build_fact)
     return run
