@@ -6,6 +6,7 @@ from random import Random
 from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from tests.llm.support import ODD_TEXTS, multiset, prose, table, with_clashing_c
 from tillhouse.llm import collocations
 from tillhouse.llm.collocations import SUFFIX_BYTES, PhraseRule, count_phrases, mine_collocations, score_phrases
 from tillhouse.llm.queries import TOP_COLLOCATIONS_SQL, top_collocations
+from tillhouse.llm.suffix_trees import distinct
 
 COLUMNS = "lang string, text string"
 
@@ -76,6 +78,14 @@ def test_any_memory_budget_gives_the_ranks_of_plain_counting(spark, rows, rule,
     assert multiset(mine_collocations(documents, rule, top)) == brute_force(rows, rule, top)
 
 
+@pytest.mark.parametrize("size", [0, 1, 255, 256])
+@pytest.mark.parametrize("limit", [1, 200, 1 << 54, 1 << 55, 1 << 62])
+def test_branches_are_numbered_alike_whatever_the_size_of_their_keys(size, limit):
+    random = np.random.default_rng(size)
+    keys = random.choice(np.append(random.integers(0, limit, 50), limit - 1), size)
+    assert all(map(np.array_equal, distinct(keys), np.unique(keys, return_inverse=True)))
+
+
 def test_no_group_exceeds_the_budget_although_one_word_does(spark):
     random, budget = Random(5), 2000
     rows = [("en", " ".join(random.choice(["the", prose(random, 2)]) for _ in range(100))) for _ in range(200)]

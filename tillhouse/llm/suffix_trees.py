@@ -20,6 +20,24 @@ def joined(*parts: pa.Array | str, separator: str = " ") -> pa.Array:
     return pc.binary_join_element_wise(*(pc.cast(part, pa.large_string()) for part in (*parts, separator)))
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of non-negative keys in order, and each key's place among them, as `np.unique` gives these.
+
+    That sorts places by their keys. Counting small keys, or sorting keys that carry their places, is much faster.
+    """
+    largest, place_bits = int(keys.max(initial=0)), len(keys).bit_length()
+    if largest < len(keys):
+        occurs = np.bincount(keys) > 0
+        return np.flatnonzero(occurs), (np.cumsum(occurs) - 1)[keys]
+    if largest.bit_length() + place_bits > 63:
+        return np.unique(keys, return_inverse=True)
+    packed = np.sort(keys << place_bits | np.arange(len(keys)))
+    ordered, places = packed >> place_bits, np.empty(len(keys), np.int64)
+    is_first = np.diff(ordered, prepend=-1) > 0
+    places[packed & ((1 << place_bits) - 1)] = np.cumsum(is_first) - 1
+    return ordered[is_first], places
+
+
 @dataclass(frozen=True)
 class Level:
     """The nodes of one depth: each one's parent, last word, and `leaves`, the number of suffixes that end in it."""
@@ -59,7 +77,7 @@ class SuffixTree:
         roots, width, levels = languages.dictionary_encode(), max(len(words.vocabulary), 1), []
         nodes = roots.indices.to_numpy().astype(np.int64)[owners(words.offsets)[starts]]
         for level in range(depth):
-            branches, nodes = np.unique(nodes * width + words.ids[starts + level], return_inverse=True)
+            branches, nodes = distinct(nodes * width + words.ids[starts + level])
             goes_on = lengths > level + 1
             leaves = np.bincount(nodes, np.where(goes_on, 0, counts), len(branches)).astype(np.int64)
             levels.append(Level(*np.divmod(branches, width), leaves))
