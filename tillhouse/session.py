@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit this library. Results do not depend on any of them."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# Spark lets a task address this many memory pages.
+PAGES_PER_TASK = 8192
+MEGABYTES = {"m": 1, "g": 1 << 10, "t": 1 << 20}
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -33,10 +37,21 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def small_pages(settings: Mapping[str, str]) -> dict[str, str]:
+    """For a single machine of known heap, the smallest memory page with which a task can still use all of that heap.
+
+    Each sort and aggregation clears a whole page however few rows it has, and Spark's own choice is up to 64 MB.
+    """
+    heap = re.fullmatch(r"(\d+)([mgt])b?", settings.get("spark.driver.memory", "").lower())
+    if not heap or not re.fullmatch(r"local(\[.*])?", settings.get("spark.master", "")):
+        return {}
+    return {"spark.buffer.pageSize": f"{-(-int(heap[1]) * MEGABYTES[heap[2]] // PAGES_PER_TASK)}m"}
+
+
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create the session; `settings` override the defaults."""
     chosen = {**DEFAULT_SETTINGS, **(settings or {})}
-    spark = SparkSession.builder.appName("tillhouse").config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName("tillhouse").config(map=small_pages(chosen) | chosen).getOrCreate()
     if is_local(spark):
         # On a single machine a task per core is enough, and folders list faster without a job of their own.
         local = {
