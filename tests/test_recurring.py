@@ -25,6 +25,7 @@ from tillhouse.schemas import (
     FCT_SALES,
     IDENTITY_MAP,
     JOB_EVENTS,
+    JOB_LOG,
     MARKETPLACES,
     REPORT_FILES,
     STG_CATALOG,
@@ -134,6 +135,23 @@ def test_neither_logging_a_load_nor_merging_messages_reads_the_log(spark, empty_
     assert written.count() == 1 and written.inputFiles() == events.inputFiles()
 
 
+def test_the_mark_of_the_log_is_read_again_only_after_it_has_moved(spark, empty_warehouse, inputs):
+    files = landed_reports(landed(spark, ("US", "new", GOOD), feed="inventory"), INVENTORY)
+
+    def log_load() -> tuple[list[str], int]:
+        """The tables that logging a load reads, and the `seq` of its latest message."""
+        with table_calls("read") as reads:
+            job_log.log_downloaded(empty_warehouse, INVENTORY, files, NOW)
+        own = empty_warehouse[JOB_LOG].read().where("report_id = 'new'")
+        return list(reads), own.selectExpr("max(seq)").first()[0]
+
+    assert log_load()[1] == -(2**63)
+    for seq in (7, 2**63 - 1):
+        message = inputs[JOB_EVENTS].limit(1).selectExpr("* EXCEPT (seq)", f"{seq}L AS seq")
+        job_log.merge_events(empty_warehouse, message)
+        assert log_load() == (["job_log_mark"], seq) and log_load() == ([], seq)
+
+
 def test_the_weekly_run_takes_few_spark_jobs(spark, warehouse, inputs):
     context, tables = spark.sparkContext, (inputs[REPORT_FILES], inputs[CATALOG_RESPONSES], inputs[MARKETPLACES])
     context.setLocalProperty("spark.jobGroup.id", "weekly")

@@ -6,6 +6,7 @@ holds already: a stored mark tells a load where its messages belong. `read_log`
 
 from contextlib import suppress
 from datetime import datetime
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 
@@ -35,6 +36,12 @@ def _mark(warehouse: Warehouse) -> Table:
     return mark
 
 
+@lru_cache(maxsize=8)
+def _marked_seq(mark: Table, version: int) -> int:
+    """The number in a mark. It stays the same until the mark has a new `version`, so only then is it read again."""
+    return mark.read().first().seq
+
+
 def merge_events(warehouse: Warehouse, events: DataFrame, compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Merge status messages into the log, which is created if absent, and return the state of every job.
 
@@ -58,8 +65,9 @@ def _record(warehouse: Warehouse, feed: Feed, messages: DataFrame, run_at: datet
     shared = {"event_ts": run_at, "source_system": SOURCE_SYSTEM, "report_type": feed.report_type}
     stamped = messages.selectExpr("*", *(f"{literal(value)} AS {name}" for name, value in shared.items()))
     own_id = f"{LOAD_IDS_END - 1}L - shiftright({hashed_id(*JOB_KEY)}, 1) AS log_id"
-    placed = stamped.withColumn("seq", _mark(warehouse).read().scalar())
-    log.append(placed.selectExpr("*", f"{log.version().number}L AS step", own_id))
+    mark = _mark(warehouse)
+    seq = _marked_seq(mark, mark.version().number)
+    log.append(stamped.selectExpr("*", f"{seq}L AS seq", f"{log.version().number}L AS step", own_id))
 
 
 def log_downloaded(warehouse: Warehouse, feed: Feed, files: DataFrame, run_at: datetime) -> None:
