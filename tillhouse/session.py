@@ -40,7 +40,7 @@ def is_local(spark: SparkSession) -> bool:
 def small_pages(settings: Mapping[str, str]) -> dict[str, str]:
     """For a single machine of known heap, the smallest memory page with which a task can still use all of that heap.
 
-    Each sort and aggregation clears a whole page however few rows it has, and Spark's own choice is up to 64 MB.
+    Each sort and aggregation takes a whole page however few rows it has, and Spark's own choice is up to 64 MB.
     """
     heap = re.fullmatch(r"(\d+)([mgt])b?", settings.get("spark.driver.memory", "").lower())
     if not heap or not re.fullmatch(r"local(\[.*])?", settings.get("spark.master", "")):
