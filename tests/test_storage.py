@@ -24,6 +24,7 @@ from tillhouse.schemas import (
     TableSpec,
 )
 from tillhouse.scratch import materialize, scratch_root
+from tillhouse.sources import database as sink
 from tillhouse.sources import warehouse as storage
 from tillhouse.sources.database import Database, database_at
 from tillhouse.sources.folders import read_folder, write_folder
@@ -213,6 +214,54 @@ def test_the_sales_fact_is_mirrored_by_changed_weeks_even_after_a_stop(spark, wa
     assert weeks_sent() == [emptied] and weeks_sent() == []
 
 
+def test_the_database_is_free_for_other_tasks_while_one_waits_for_its_rows(spark, tmp_path, monkeypatch):
+    spec = TableSpec("counts", {"n": "bigint", "big": "bigint"}, ("n",))
+    rows = spark.range(3000).selectExpr("id AS n", f"IF(id % 3 = 0, NULL, {2**63 - 1} - id) AS big")
+    database = database_at(f"sqlite:{tmp_path}/db", connections=1)
+    database.create_table(spec, unique=False)
+    monkeypatch.setattr(sink, "ROWS_PER_COMMIT", 500)
+
+    def arriving(outgoing):
+        for batch in outgoing.toArrow().to_batches(max_chunksize=100):
+            with closing(sqlite3.connect(tmp_path / "db", timeout=0)) as other:
+                other.execute("BEGIN IMMEDIATE")
+            yield batch
+
+    with patch.object(type(rows), "mapInArrow", autospec=True) as mapping:
+        database.replace(rows, spec)
+    outgoing, task, _ = mapping.call_args.args
+    for _ in range(2):
+        list(task(arriving(outgoing)))
+    assert sorted(map(tuple, database.read(spark, spec).collect())) == sorted(map(tuple, rows.collect()))
+    assert tuples(database.read(spark, spec, ["n"])) == tuples(rows, "n")
+
+
+def test_a_change_too_large_to_hold_is_sent_in_parts_and_still_whole_or_not_at_all(tmp_path, monkeypatch):
+    monkeypatch.setattr(sink, "STATEMENTS_AHEAD", 2)
+
+    def change(number: int, stops: bool):
+        yield from [sink._Statement("INSERT INTO numbers VALUES (?)", [number], 1)] * 5
+        assert connection.in_transaction
+        if stops:
+            raise OSError("lost")
+
+    with closing(sqlite3.connect(tmp_path / "db")) as connection:
+        connection.execute("CREATE TABLE numbers (n INTEGER)")
+        with pytest.raises(OSError, match="lost"):
+            sink._apply(connection, [change(1, stops=False), change(2, stops=True)])
+        connection.rollback()
+        assert connection.execute("SELECT n FROM numbers").fetchall() == [(1,)] * 5
+
+
+def test_a_value_that_moves_to_a_null_column_is_published(spark, empty_warehouse, notes, tmp_path):
+    spec, database = replace(NOTES, key=("day",)), database_at(f"sqlite:{tmp_path}/db")
+    for row in ((MONDAY, "x", None), (MONDAY, None, "x")):
+        empty_warehouse[spec].create().replace(notes(row))
+        with patch("tillhouse.plans.publishing.MIRRORED_TABLES", [spec]):
+            publish(empty_warehouse, database, [spec])
+        assert tuples(database.read(spark, spec)) == [row]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)

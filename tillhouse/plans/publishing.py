@@ -7,10 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.numbers import money
-from tillhouse.functions.sql import named
+from tillhouse.functions.sql import listed, named
 from tillhouse.operators.merges import first_per_key
 from tillhouse.schemas import DIM_PRODUCT, FCT_INVENTORY, FCT_SALES, IDENTITY_MAP, TableSpec
-from tillhouse.sources.database import Database, as_sent
+from tillhouse.sources.database import Database
 from tillhouse.sources.warehouse import Warehouse
 
 # These are upserted by their natural keys, and nothing of them is deleted.
@@ -24,10 +24,11 @@ DASHBOARD_TABLES = (*KEYED_TABLES, *MIRRORED_TABLES)
 
 def _fingerprints(rows: DataFrame, spec: TableSpec) -> dict[str, str]:
     """A digest of each date's rows that does not depend on their order. A table without dates has one, under ''."""
-    digest = "concat(count(*), ':', sum(CAST(xxhash64(to_json(struct(*))) AS decimal(20,0))))"
-    return dict(
-        as_sent(rows, spec).groupBy(*named(day=spec.partition_date or "''")).agg(*named(digest=digest)).collect()
-    )
+    # The hash passes over nulls, so it is also told which values are null.
+    values = listed(f"{name}, {name} IS NULL" for name in spec.columns)
+    digest = f"concat(count(*), ':', sum(CAST(xxhash64({values}) AS decimal(20,0))))"
+    by_day = rows.groupBy(*named(day=spec.partition_date or "''")).agg(*named(digest=digest))
+    return dict(by_day.selectExpr("string(day)", "digest").collect())
 
 
 def publish(warehouse: Warehouse, database: Database, specs: Sequence[TableSpec] = DASHBOARD_TABLES) -> None:
@@ -65,8 +66,11 @@ def published_counts(spark: SparkSession, database: Database) -> DataFrame:
 
 def published_sales(spark: SparkSession, database: Database) -> DataFrame:
     """Counts and totals of the sales fact per marketplace and week, and of the identity map, read from the database."""
+    identity = ("marketplace", "child_asin", "product_id", "sku")
+    figures = ("start_date", "units_ordered", "ordered_product_sales_amount")
     fact, identities = (
-        database.read(spark, spec).selectExpr("*", f"'{spec.name}' table_name") for spec in MIRRORED_TABLES
+        database.read(spark, spec, columns).selectExpr("*", f"'{spec.name}' table_name")
+        for spec, columns in ((FCT_SALES, identity + figures), (IDENTITY_MAP, identity))
     )
     totals = named(
         row_count="count(*)",

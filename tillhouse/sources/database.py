@@ -12,9 +12,10 @@ from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
-from operator import itemgetter
-from typing import Any
+from operator import itemgetter, length_hint
+from typing import Any, NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +28,10 @@ from tillhouse.schemas import TableSpec
 SHARD = "publish_shard"
 SHARDS = 1024
 ROWS_PER_STATEMENT, ROWS_PER_FETCH, ROWS_PER_COMMIT = 200, 10_000, 50_000
+# A task has at most this many statements, and about this many characters of values, ready before a transaction begins.
+STATEMENTS_AHEAD, CHARACTERS_AHEAD = 1000, 64 * 2**20
+# A task sorts its rows in this many parts, so that it sorts while others write.
+PARTS_PER_TASK = 16
 # The table in which the database itself remembers what it was sent.
 FINGERPRINTS = "publish_fingerprints"
 
@@ -47,33 +52,77 @@ def as_sent(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.selectExpr(*values, f"int(pmod(xxhash64({listed(spec.key)}), {SHARDS})) AS {SHARD}")
 
 
-def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    return (record for batch in batches for record in zip(*(column.to_pylist() for column in batch.columns)))
+class _Statement(NamedTuple):
+    text: str
+    values: list
+    rows: int = 0
 
 
-def _insert(cursor, statement: str, placeholder: str, records: Iterable[tuple]) -> int:
-    """Run an INSERT whose `{}` stands for the values, with many rows at a time, and count them."""
-    count = 0
-    for rows in itertools.batched(records, ROWS_PER_STATEMENT):
-        values = listed([f"({listed([placeholder] * len(rows[0]))})"] * len(rows))
-        cursor.execute(statement.format(values), [value for row in rows for value in row])
-        count += len(rows)
-    return count
+def _records(batch: pa.RecordBatch) -> np.ndarray:
+    """A batch as rows of Python values. Nulls are left out of the conversion, where they would make integers floats."""
+    records = np.full((batch.num_rows, batch.num_columns), None, object)
+    for place, column in enumerate(batch.columns):
+        present = column.is_valid().to_numpy(zero_copy_only=False) if column.null_count else slice(None)
+        records[present, place] = column.drop_null().to_numpy(zero_copy_only=False)
+    return records
+
+
+def _inserts(statement: str, placeholder: str, records: np.ndarray) -> Iterator[_Statement]:
+    """An INSERT whose `{}` stands for the values, filled in for many rows at a time."""
+    row = f"({listed([placeholder] * records.shape[1])})"
+    for start in range(0, len(records), ROWS_PER_STATEMENT):
+        rows = records[start : start + ROWS_PER_STATEMENT]
+        yield _Statement(statement.format(listed([row] * len(rows))), rows.ravel().tolist(), len(rows))
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each batch's records, cut wherever the shard changes, and their shard."""
+    for batch in filter(len, batches):
+        shards = batch[SHARD].to_numpy()
+        cuts = np.flatnonzero(np.diff(shards)) + 1
+        yield from zip(shards[[0, *cuts]].tolist(), np.split(_records(batch), cuts))
+
+
+def _apply(connection, changes: Iterable[Iterable[_Statement]]) -> None:
+    """Run changes, each whole or not at all.
+
+    A transaction's statements are made before it begins, since a database may keep all other tasks waiting until it
+    ends. Only a change too large to hold is completed while it is being sent.
+    """
+    cursor, ready, rows, characters = connection.cursor(), [], 0, 0
+
+    def send(commit: bool) -> None:
+        for text, values, _ in ready:
+            cursor.execute(text, values)
+        if commit:
+            connection.commit()
+        ready.clear()
+
+    for change in changes:
+        has_begun = False
+        for statement in change:
+            ready.append(statement)
+            rows += statement.rows
+            characters += sum(map(length_hint, statement.values))
+            if len(ready) >= STATEMENTS_AHEAD or characters >= CHARACTERS_AHEAD:
+                send(commit=False)
+                has_begun, characters = True, 0
+        if has_begun or rows >= ROWS_PER_COMMIT:
+            send(commit=True)
+            rows = characters = 0
+    send(commit=True)
 
 
 def _send(
-    outgoing: DataFrame, connect: Callable[[], Any], write: Callable[[Any, Iterator[tuple]], Iterator[int]]
+    outgoing: DataFrame,
+    connect: Callable[[], Any],
+    changes: Callable[[Iterator[pa.RecordBatch]], Iterable[Iterable[_Statement]]],
 ) -> None:
-    """Give each task's rows to `write`, which yields a count of rows wherever a transaction may end."""
+    """Apply the `changes` that each task's rows stand for. A transaction may end after any of them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with closing(connect()) as connection:
-            uncommitted = 0
-            for count in write(connection.cursor(), _records(batches)):
-                if (uncommitted := uncommitted + count) >= ROWS_PER_COMMIT:
-                    connection.commit()
-                    uncommitted = 0
-            connection.commit()
+            _apply(connection, changes(batches))
         yield pa.record_batch({"done": [True]})
 
     outgoing.mapInArrow(run, "done boolean").write.format("noop").mode("append").save()
@@ -128,12 +177,11 @@ class Database:
             WHERE ({old}) IS DISTINCT FROM ({new})"""
         placeholder = self.placeholder
 
-        def write(cursor, records: Iterator[tuple]) -> Iterator[int]:
-            for rows in itertools.batched(records, ROWS_PER_STATEMENT):
-                yield _insert(cursor, statement, placeholder, rows)
+        def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[list[_Statement]]:
+            return ([insert] for batch in batches for insert in _inserts(statement, placeholder, _records(batch)))
 
         shared_out = as_sent(rows, spec).repartition(self.connections, SHARD)
-        _send(first_per_key(shared_out, [*spec.key, SHARD], spec.columns), self.connect, write)
+        _send(first_per_key(shared_out, [*spec.key, SHARD], spec.columns), self.connect, changes)
 
     def replace(self, rows: DataFrame, spec: TableSpec, dates: Sequence[date] | None = None) -> None:
         """Make the table, or some dates of it, hold exactly these rows, repeats included. A shard changes at once."""
@@ -141,39 +189,52 @@ class Database:
         delete, placeholder = f"DELETE FROM {spec.name} WHERE {SHARD} = {self.placeholder}{on_dates}", self.placeholder
         insert = f"INSERT INTO {spec.name} ({listed(spec.columns)}, {SHARD}) VALUES {{}}"
 
-        def write(cursor, records: Iterator[tuple]) -> Iterator[int]:
-            for shard, own in itertools.groupby(records, itemgetter(-2)):
-                cursor.execute(delete, [shard])
-                yield _insert(cursor, insert, placeholder, (record[:-1] for record in own if not record[-1]))
+        def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[_Statement]]:
+            for shard, runs in itertools.groupby(_runs(batches), itemgetter(0)):
+                unmarked = (records[~records[:, -1].astype(bool), :-1] for _, records in runs)
+                inserts = (statement for records in unmarked for statement in _inserts(insert, placeholder, records))
+                yield itertools.chain([_Statement(delete, [shard])], inserts)
 
         # A shard without new rows has to lose its old ones too.
         markers = rows.sparkSession.range(SHARDS).selectExpr(f"int(id) AS {SHARD}", "true AS is_marker")
         outgoing = as_sent(rows, spec).unionByName(markers, allowMissingColumns=True)
-        _send(outgoing.repartition(self.connections, SHARD).sortWithinPartitions(SHARD), self.connect, write)
+        parts = outgoing.repartition(self.connections * PARTS_PER_TASK, SHARD).sortWithinPartitions(SHARD)
+        _send(parts.coalesce(self.connections), self.connect, changes)
 
-    def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        """A published table with its declared types, fetched in parallel."""
-        travels_as = {name: kind if kind in _NATIVE_TYPES else "string" for name, kind in spec.columns.items()}
+    def read(self, spark: SparkSession, spec: TableSpec, columns: Sequence[str] = ()) -> DataFrame:
+        """A published table, or some `columns` of all its rows, with the declared types, fetched in parallel."""
+        declared = {name: spec.columns[name] for name in columns or spec.columns}
+        travels_as = {name: kind if kind in _NATIVE_TYPES else "string" for name, kind in declared.items()}
         schema = pa.schema({name: _NATIVE_TYPES[kind] for name, kind in travels_as.items()})
         selected = listed(f"CAST({name} AS TEXT)" if kind == "string" else name for name, kind in travels_as.items())
         statement, connect = f"SELECT {selected} FROM {spec.name} WHERE {SHARD} = {self.placeholder}", self.connect
 
+        def as_batch(records: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_struct_array(pa.array(records, pa.struct(schema)))
+
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with closing(connect()) as connection:
                 cursor, fetched = connection.cursor(), []
                 for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
                     cursor.execute(statement, (shard,))
                     while records := cursor.fetchmany(ROWS_PER_FETCH):
-                        fetched += records
+                        fetched += map(tuple, records)
                         if len(fetched) >= ROWS_PER_FETCH:
-                            yield pa.record_batch(list(zip(*fetched)), schema=schema)
+                            yield as_batch(fetched)
                             fetched = []
                 if fetched:
-                    yield pa.record_batch(list(zip(*fetched)), schema=schema)
+                    yield as_batch(fetched)
 
         shards = spark.range(SHARDS, numPartitions=self.connections)
         rows = shards.mapInArrow(fetch, listed(f"{name} {kind}" for name, kind in travels_as.items()))
-        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in spec.columns.items()))
+        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in declared.items()))
+
+
+def _connect_sqlite(path: str) -> sqlite3.Connection:
+    """A connection whose cache holds a whole transaction. A new file gets large pages, which take fewer writes."""
+    connection = sqlite3.connect(path, timeout=3600)
+    connection.executescript("PRAGMA page_size = 16384; PRAGMA cache_size = -65536")
+    return connection
 
 
 def database_at(url: str, connections: int | None = None) -> Database:
@@ -183,7 +244,7 @@ def database_at(url: str, connections: int | None = None) -> Database:
     """
     scheme, _, path = url.partition(":")
     if scheme == "sqlite":
-        connect = partial(sqlite3.connect, path, timeout=3600)
+        connect = partial(_connect_sqlite, path)
         return Database(connect, placeholder="?", connections=connections or 4, column_types={"decimal": "TEXT"})
     if scheme in ("postgres", "postgresql"):
         try:
