@@ -174,6 +174,25 @@ def test_quick_requests_stay_in_the_task_and_slow_ones_move_to_threads():
     assert threads_used([0, 1, 0, 1, 0, 0]) == [False] * 4 + [True] * 2
 
 
+def test_requests_return_to_the_task_after_a_stall():
+    ticks = [0, 1] * 2 + [0, 0] * 1000
+    with patch.object(folders, "time", Mock(perf_counter=Mock(side_effect=ticks))):
+        done = list(folders._overlapped((lambda n=n: (n, threading.get_ident()), 0) for n in range(1000)))
+    assert [n for n, _ in done] == list(range(1000))
+    assert {thread for _, thread in done[100:]} == {threading.get_ident()} != {done[2][1]}
+
+
+def test_a_draft_lies_beside_its_file_and_is_never_listed(spark, tmp_path):
+    like_a_draft = f"a/b/.{'0' * 32}.draft"
+    files = Mock(wraps=fs.LocalFileSystem(), type_name="local")
+    list(folders.store_batches(files, str(tmp_path), [pa.record_batch({"s3_key": [like_a_draft], "payload": [b"1"]})]))
+    files.move.side_effect = OSError("lost")
+    with pytest.raises(OSError, match="lost"):
+        list(folders.store_batches(files, str(tmp_path), [pa.record_batch({"s3_key": ["a/c/x"], "payload": [b"2"]})]))
+    assert [path.parent for path in tmp_path.rglob("*.draft")] == [tmp_path / "a/c"]
+    assert tuples(folders.read_folder(spark, str(tmp_path)), "s3_key", "payload") == [(like_a_draft, b"1")]
+
+
 def test_a_task_makes_each_folder_once(tmp_path):
     files = Mock(wraps=fs.LocalFileSystem(), type_name="local")
     batches = [pa.record_batch({"s3_key": [f"{n % 2}/{n}.json"], "payload": [b"{}"]}) for n in range(6)]

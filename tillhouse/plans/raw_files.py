@@ -65,11 +65,11 @@ class _FeedLoad:
 
     @property
     def events(self) -> DataFrame:
-        return (
-            self.verdicts.selectExpr("file_id", "reason", "false AS is_row", "false AS is_first")
-            .union(self.rows.selectExpr("file_id", "NULL", "true", "false"))
-            .union(self.first.selectExpr("file_id", "NULL", "false", "true"))
-        )
+        """A file's verdict and its counts. Rows are counted first, since a total beside a text would sort them all."""
+        marks = self.rows.selectExpr("file_id", "true AS is_row").union(self.first.selectExpr("file_id", "false"))
+        counts = marks.groupBy("file_id").agg(*named(parsed="count_if(is_row)", added="count_if(NOT is_row)"))
+        verdicts = self.verdicts.selectExpr("file_id", "reason", "0L AS parsed", "0L AS added")
+        return verdicts.unionByName(counts, allowMissingColumns=True)
 
 
 def _unseen(warehouse: Warehouse, listing: DataFrame) -> DataFrame:
@@ -141,8 +141,9 @@ def ingest_new_files(warehouse: Warehouse, folder: Archive, run_at: datetime) ->
     nothing = _FeedLoad(*[opened.selectExpr("file_id", "string(NULL) AS reason").limit(0)] * 3)
     loads = side_by_side(warehouse.spark, *(partial(load, feed) for feed in FEEDS if feed.name in seen.feeds))
     events = reduce(DataFrame.union, (done.events for done in loads), nothing.events)
-    counts = named(reason="max(reason)", rows_parsed="count_if(is_row)", keys_added="count_if(is_first)")
-    return opened.join(events.groupBy("file_id").agg(*counts), "file_id").selectExpr(
+    counts = named(reason="max(reason)", rows_parsed="sum(parsed)", keys_added="sum(added)")
+    outcomes = events.groupBy("file_id").agg(*counts).fillna(0, ["rows_parsed", "keys_added"])
+    return opened.join(outcomes, "file_id").selectExpr(
         *LISTING, "file_id", "feed", "marketplace", "reason IS NULL AS loaded", "reason", "rows_parsed", "keys_added"
     )
 

@@ -16,9 +16,10 @@ import re
 import time
 import uuid
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache, partial
+from time import thread_time
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -37,11 +38,15 @@ _ENTRIES_PER_BATCH = 10_000
 # How many requests to the file system a task has under way. A remote one spends most of each on the round trip.
 REQUESTS_AT_ONCE = 16
 # A local disk answers faster than a request is handed to a thread. So requests overlap only once a file system has
-# shown itself slow: two of the last eight have each taken longer than this.
+# shown itself slow: two of the last eight have each waited longer than this. Time on the processor is no waiting.
 SLOW_SECONDS = 0.001
+# A busy local disk stalls now and then, so it is timed again after this many overlapped requests.
+OVERLAPPED_STRETCH = 64
 # What file systems allow for a name, and what object stores allow for a path less room for the folder's own.
 _MAX_NAME_BYTES, _MAX_KEY_BYTES = 255, 768
 _ESCAPED = re.compile(r"[0-9a-f]{64}\.escaped(-key)?")
+_DRAFT = re.compile(r"\.[0-9a-f]{32}\.draft")
+_RESERVED_NAME = re.compile(rf"/(?:\.{{0,2}}|{_ESCAPED.pattern}|{_DRAFT.pattern})/")
 
 
 def local_path(folder: str) -> str | None:
@@ -58,35 +63,49 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return files, path.rstrip("/")
 
 
-def _while_quick(requests: Iterator[tuple[Callable, int]]) -> Iterator:
-    """Carry out requests one by one until they prove slow, and leave the rest in the iterator."""
+def _idle_clock() -> float:
+    """Seconds on a clock that stands still while this thread computes."""
+    return time.perf_counter() - thread_time()
+
+
+def _while_quick(requests: Iterator[tuple[Callable, int]]) -> Generator[object, None, bool]:
+    """Carry out requests one by one until they prove slow, leave the rest in the iterator, and say if all were slow."""
     were_slow = deque(maxlen=8)
     for request, _ in requests:
-        began = time.perf_counter()
+        began = _idle_clock()
         result = request()
-        were_slow.append(time.perf_counter() - began > SLOW_SECONDS)
+        were_slow.append(_idle_clock() - began > SLOW_SECONDS)
         yield result
         if sum(were_slow) >= 2:
-            return
+            break
+    return all(were_slow)
+
+
+def _in_threads(pool: ThreadPoolExecutor, requests: Iterable[tuple[Callable, int]]) -> Iterator:
+    running, sizes = deque(), deque()
+    for request, size in requests:
+        while running and (len(running) == REQUESTS_AT_ONCE or sum(sizes) + size > BATCH_BYTES):
+            sizes.popleft()
+            yield running.popleft().result()
+        running.append(pool.submit(request))
+        sizes.append(size)
+    while running:
+        yield running.popleft().result()
 
 
 def _overlapped(requests: Iterable[tuple[Callable, int]]) -> Iterator:
     """Carry out `(request, bytes that it brings)` pairs side by side, and give their results in order.
 
     At most `REQUESTS_AT_ONCE` are under way, and beyond the first only as many as bring `BATCH_BYTES` together.
+    A file system that stays slow is timed ever more rarely.
     """
-    requests = iter(requests)
+    requests, stretch = iter(requests), OVERLAPPED_STRETCH
     yield from _while_quick(requests)
     with ThreadPoolExecutor(REQUESTS_AT_ONCE) as pool:
-        running, sizes = deque(), deque()
-        for request, size in requests:
-            while running and (len(running) == REQUESTS_AT_ONCE or sum(sizes) + size > BATCH_BYTES):
-                sizes.popleft()
-                yield running.popleft().result()
-            running.append(pool.submit(request))
-            sizes.append(size)
-        while running:
-            yield running.popleft().result()
+        for first in requests:
+            yield from _in_threads(pool, itertools.chain([first], itertools.islice(requests, stretch - 1)))
+            stays_slow = yield from _while_quick(requests)
+            stretch = 2 * stretch if stays_slow else OVERLAPPED_STRETCH
 
 
 def _entry(key: str, info: fs.FileInfo | None = None) -> dict:
@@ -115,7 +134,8 @@ def _walk(files: fs.FileSystem, root: str, entries: Iterable[dict], depth: float
 
 
 def _describe(files: fs.FileSystem, root: str, entries: list[dict]) -> Iterator[dict]:
-    """The listed files under their own keys, each with size and time. One that has gone since is left out."""
+    """The listed files under their own keys, each with size and time. Drafts and vanished ones are left out."""
+    entries = [entry for entry in entries if not _DRAFT.fullmatch(entry["s3_key"].rpartition("/")[2])]
     unknown = [entry["s3_key"] for entry in entries if entry["size_bytes"] is None]
     infos = zip(unknown, files.get_file_info([f"{root}/{key}" for key in unknown]))
     known = (entry for entry in entries if entry["size_bytes"] is not None)
@@ -172,7 +192,8 @@ def with_payloads(listing: DataFrame, folder: str) -> DataFrame:
             reads = (partial(_read, files, f"{root}/{_stored_name(key)}") for key in keys)
             yield from binary_batches(_overlapped(zip(reads, sizes)))
 
-    return _over_all_tasks(listing).withColumn("payload", fetch(F.struct("s3_key", "size_bytes")))
+    by_folder = _over_all_tasks(listing).sortWithinPartitions("s3_key")
+    return by_folder.withColumn("payload", fetch(F.struct("s3_key", "size_bytes")))
 
 
 def read_folder(spark: SparkSession, folder: str, prefixes: Sequence[str] = ("",)) -> DataFrame:
@@ -188,15 +209,15 @@ def _read(files: fs.FileSystem, path: str) -> bytes:
 def _write(files: fs.FileSystem, root: str, make_folder: Callable[[str], None], name: str, content: pa.Buffer) -> None:
     """Store a file so that readers see all of it or none. Object stores do that by themselves.
 
-    A file that has these bytes already is left as it is. The draft lies at the top, so that one left by a lost executor
-    is never taken for a file of any feed.
+    A file that has these bytes already is left as it is. The draft lies beside its file: in a common folder, or when
+    moved between folders, the drafts of all tasks would wait for one lock. No listing shows a draft.
     """
     path = draft = f"{root}/{name}"
     if files.get_file_info(path).size == content.size and _read(files, path) == content.to_pybytes():
         return
     if files.type_name in ("local", "hdfs"):
-        make_folder(posixpath.dirname(path))
-        draft = f"{root}/.{uuid.uuid4().hex}.draft"
+        make_folder(parent := posixpath.dirname(path))
+        draft = f"{parent}/.{uuid.uuid4().hex}.draft"
     with files.open_output_stream(draft, compression=None) as stream:
         stream.write(content)
     if draft != path:
@@ -204,10 +225,9 @@ def _write(files: fs.FileSystem, root: str, make_folder: Callable[[str], None],
 
 
 def _is_plain(key: str) -> bool:
-    return len(key.encode()) <= _MAX_KEY_BYTES and not any(
-        name in ("", ".", "..") or "\0" in name or len(name.encode()) > _MAX_NAME_BYTES or _ESCAPED.fullmatch(name)
-        for name in key.split("/")
-    )
+    encoded = key.encode()
+    fits = len(encoded) <= _MAX_KEY_BYTES and max(map(len, encoded.split(b"/"))) <= _MAX_NAME_BYTES
+    return fits and "\0" not in key and not _RESERVED_NAME.search(f"/{key}/")
 
 
 def _stored_name(key: str) -> str:
@@ -230,7 +250,7 @@ def store_batches(files: fs.FileSystem, root: str, batches: Iterable[pa.RecordBa
     for batch in batches:
         wanted = batch.filter(batch["payload"].is_valid())
         contents = {key: payload.as_buffer() for key, payload in zip(wanted["s3_key"].to_pylist(), wanted["payload"])}
-        list(_overlapped((partial(_store, write, *content), 0) for content in contents.items()))
+        list(_overlapped((partial(_store, write, key, contents[key]), 0) for key in sorted(contents)))
         yield batch.drop_columns("payload")
 
 
